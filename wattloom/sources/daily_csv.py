@@ -1,0 +1,21 @@
+"""The daily table as CSV files, for tools that don't read Parquet."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattloom.sources.tables import SCHEMAS
+from wattloom.vocabulary import MISSING, VALUE_COLUMNS
+
+_FORMAT = {"header": True, "dateFormat": "yyyy-MM-dd"}
+
+
+def write_daily_csv(days: DataFrame, folder: str) -> None:
+    """Write the value columns with -1 for missing values, replacing an earlier export."""
+    filled = days.select("site_id", "obs_date", *VALUE_COLUMNS).fillna(MISSING, list(VALUE_COLUMNS))
+    filled.write.csv(folder, mode="overwrite", **_FORMAT)
+
+
+def read_daily_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read such an export as ``site_days``. Other headers or malformed lines fail the read."""
+    return spark.read.csv(folder, schema=SCHEMAS["site_days"], enforceSchema=False, mode="FAILFAST", **_FORMAT)
