@@ -1,0 +1,79 @@
+"""A regression forest as flat node arrays, evaluated for many rows at once."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from wattloom.kernels.lists import list_lengths, offsets
+
+# Rows are worked off in chunks of about this many array cells, which bounds memory and suits the CPU cache.
+CHUNK_CELLS = 1 << 17
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The nodes of all trees, numbered through. A leaf has itself as both children."""
+
+    roots: np.ndarray
+    input_pos: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    leaf_value: np.ndarray
+    samples: np.ndarray
+    centers: np.ndarray | float
+    spreads: np.ndarray | float
+
+    @classmethod
+    def from_trees(cls, trees: pa.ListArray, centers: list | None = None, spreads: list | None = None) -> Forest:
+        """Read the stored form, in which every tree is a list of nodes numbered from 0."""
+        sizes = list_lengths(trees)
+        roots = offsets(sizes)[:-1].astype(np.intp)
+        nodes = trees.flatten()
+        field = {item.name: values.to_numpy(zero_copy_only=False) for item, values in zip(nodes.type, nodes.flatten())}
+        is_leaf = np.isnan(field["input_pos"])
+        own, root = np.arange(len(nodes)), np.repeat(roots, sizes)
+        return cls(
+            roots=roots,
+            input_pos=np.where(is_leaf, 0, field["input_pos"]).astype(np.intp),
+            threshold=field["threshold"],
+            left=np.where(is_leaf, own, root + field["left_node"]).astype(np.intp),
+            right=np.where(is_leaf, own, root + field["right_node"]).astype(np.intp),
+            leaf_value=field["leaf_value"],
+            samples=field["samples"],
+            centers=0.0 if centers is None else np.array(centers, float),
+            spreads=1.0 if spreads is None else np.array(spreads, float),
+        )
+
+    @classmethod
+    def from_row(cls, models: pa.Table, row: int) -> Forest:
+        """Read one row of a table with ``trees``, ``centers`` and ``spreads``."""
+        return cls.from_trees(models["trees"][row].values, models["centers"][row].as_py(), models["spreads"][row].as_py())
+
+    def scale(self, inputs: np.ndarray) -> np.ndarray:
+        """Inputs as the trees see them."""
+        return (inputs - self.centers) / self.spreads
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The mean of the leaves that each row of unscaled inputs reaches."""
+        predictions = np.empty(len(inputs))
+        for chunk in chunks(len(inputs), len(self.roots)):
+            scaled = self.scale(inputs[chunk])
+            rows = np.arange(len(scaled))
+            node = self.roots[:, None]
+            while ((left := self.left[node]) != node).any():
+                node = np.where(scaled[rows, self.input_pos[node]] <= self.threshold[node], left, self.right[node])
+            # A running sum adds the trees in one order, so a row's result doesn't depend on the size of its batch.
+            leaves = self.leaf_value[node]
+            mean = leaves.cumsum(axis=0)[-1] / len(self.roots)
+            predictions[chunk] = np.clip(mean, leaves.min(axis=0), leaves.max(axis=0))
+        return predictions
+
+
+def chunks(row_count: int, cells_per_row: int) -> list[slice]:
+    """Consecutive slices of the rows, each of about ``CHUNK_CELLS`` cells."""
+    step = max(1, CHUNK_CELLS // max(1, cells_per_row))
+    return [slice(start, start + step) for start in range(0, row_count, step)]

@@ -1,0 +1,31 @@
+"""Bringing rows together with the models they need, one bounded group at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from wattloom.runtime import task_count
+
+
+def apply_cogrouped(
+    rows: DataFrame,
+    models: DataFrame,
+    keys: list[str],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``kernel`` with the rows and the models of each key.
+
+    The number of tasks is fixed, because adaptive execution would merge partitions by their few bytes and not by
+    the work that they cause.
+    """
+
+    def grouped(side: DataFrame):
+        # Both sides may stem from one table, and a cogroup can't tell their columns apart unless they are renamed.
+        return side.toDF(*side.columns).repartition(task_count(side.sparkSession), *keys).groupBy(keys)
+
+    return grouped(rows).cogroup(grouped(models)).applyInArrow(kernel, schema)
