@@ -373,6 +373,13 @@ class BruteForce:
                 values = (a.outcome(a.registry.producers[name])[1] for a in pair)
                 yield pair[0].row["request_id"], name, *values, *(a.fallbacks_among(a.reached_by(name)) for a in pair)
 
+    def request_fallback_log(self):
+        for request, run in self.runs:
+            for pos, item in enumerate(run.model.inputs):
+                if run.origins[pos] != "live":
+                    key = request["request_id"], request["registry_id"], run.model.id, pos
+                    yield *key, item["name"], item["source"], run.values[pos], run.origins[pos]
+
     def fallback_totals(self):
         origins = defaultdict(Counter)
         for request, run in self.runs:

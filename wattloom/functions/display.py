@@ -1,4 +1,4 @@
-"""Display texts for predictions."""
+"""Display texts for predictions and for what drove them."""
 
 from __future__ import annotations
 
@@ -20,5 +20,33 @@ def display_text(output_name: Column, value: Column) -> Column:
         "co2": F.format_string("%.0f PPM", value),
         "anomaly": F.format_string("%s (%.2f)", verdict, value),
     }
-    by_word = (F.when(output_name.rlike(word), text) for word, text in formats.items())
-    return F.when(value.isNotNull(), F.coalesce(*by_word, F.format_string("%.3f", value)))
+    return F.when(value.isNotNull(), _by_word(output_name, formats, F.format_string("%.3f", value)))
+
+
+def contribution_text(output_name: Column, input_name: Column, value: Column, contribution: Column) -> Column:
+    """A sentence such as ``kettle_power = 1800W increases the prediction by 240W``."""
+    size = F.abs(contribution)
+    share = F.when(value <= 1, F.format_string("%.0f%%", value * 100)).otherwise(F.format_string("%.1f", value))
+    # Formats of the input's value by words in its name, and of the effect by words in the output's name.
+    value_formats = {
+        "power": F.format_string("%.0fW", value),
+        "temp": F.format_string("%.1f°C", value),
+        "humidity|occupancy": share,
+    }
+    effect_formats = {"energy": F.format_string("%.0fW", size), "temp": F.format_string("%.2f°C", size)}
+    return F.format_string(
+        "%s = %s %s the prediction by %s",
+        input_name,
+        _by_word(F.lower(input_name), value_formats, F.format_string("%.2f", value)),
+        direction(contribution),
+        _by_word(output_name, effect_formats, F.format_string("%.3f", size)),
+    )
+
+
+def direction(contribution: Column) -> Column:
+    """Which way a contribution moves the prediction."""
+    return F.when(contribution > 0, "increases").otherwise("decreases")
+
+
+def _by_word(name: Column, texts: dict[str, Column], otherwise: Column) -> Column:
+    return F.coalesce(*(F.when(name.rlike(word), text) for word, text in texts.items()), otherwise)

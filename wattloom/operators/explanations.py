@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.functions.display import contribution_text, direction
 from wattloom.functions.numeric import NEGLIGIBLE, snap_to_zero
 from wattloom.functions.projection import with_columns_once
 from wattloom.kernels.shapley import ATTRIBUTION_FIELDS, attribute_shard
@@ -13,7 +14,7 @@ from wattloom.operators.answers import INPUT_KEY
 from wattloom.operators.cogroups import apply_cogrouped
 from wattloom.operators.scoring import SHARD_KEY, Scores
 from wattloom.runtime import checkpoint
-from wattloom.sources.registries import MODEL_KEY
+from wattloom.sources.registries import MODEL_KEY, declared_models
 
 
 def against_training_data(scores: Scores) -> DataFrame:
@@ -52,15 +53,22 @@ def top_inputs(attributed: DataFrame, limit: int) -> DataFrame:
     ranked = attributed.select("*", F.posexplode(_strongest(limit)).alias("rank", "input_pos"))
     return _pick_input(ranked).select(
         "request_id",
-        "model_id",
+        *MODEL_KEY,
         (F.col("rank") + 1).alias("place"),
         "input_name",
         "input_value",
         "contribution",
-        F.when(F.col("contribution") > 0, "increases").otherwise("decreases").alias("direction"),
+        direction(F.col("contribution")).alias("direction"),
     )
 
 
+def with_sentences(top: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add a ``sentence`` to the :func:`top_inputs`, in the units of the input and of the model's first output."""
+    outputs = declared_models(parsed).select(*MODEL_KEY, F.get("outputs", 0)["name"].alias("output_name"))
+    sentence = contribution_text(*map(F.col, ("output_name", "input_name", "input_value", "contribution")))
+    return top.join(outputs, MODEL_KEY).select(*top.columns, sentence.alias("sentence"))
+
+
 def input_importance(attributed: DataFrame) -> DataFrame:
     """Per model and input: its mean absolute contribution, and in how many runs it was the strongest."""
     return (

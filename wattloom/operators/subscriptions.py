@@ -11,6 +11,13 @@ from wattloom.operators.twin_state import STATE_FIELDS
 from wattloom.runtime import checkpoint
 
 
+def catalog_subscriptions(catalog: DataFrame) -> DataFrame:
+    """One subscription per site and entity type that watches all its catalogued properties. Ids are stable."""
+    subscription_id = F.shiftrightunsigned(F.xxhash64("site_id", "entity_type"), 1).alias("subscription_id")
+    watched = F.sort_array(F.collect_set("property_name")).alias("watched")
+    return catalog.groupBy("site_id", "entity_type").agg(watched).select(subscription_id, "*")
+
+
 def join_subscriptions(changes: DataFrame, subscriptions: DataFrame, how: str = "inner") -> DataFrame:
     """Join changes to the ``subscription_id`` of each subscription that watches them.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.dates import observed_date
 from wattloom.functions.entity_ids import series_entity_id, series_place_id
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, latest_per, with_values
+from wattloom.sources.notifications import entity_json
 from wattloom.vocabulary import DEVICE, POWER_PROPERTY, SENSOR
 
 # From the bottom up: each link and the type of place that it must lead to.
@@ -148,6 +149,21 @@ def power_rollup(readings: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
+def entity_documents(entities: DataFrame) -> DataFrame:
+    """Each entity as JSON text, with its name, links and properties, in the form that notifications use."""
+
+    def member(kind: str, field: str, column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.struct(F.lit(kind).alias("type"), F.col(column).alias(field)))
+
+    identity = F.struct(
+        F.col("entity_id").alias("id"),
+        F.col("entity_type").alias("type"),
+        F.when(~F.array_contains("attrs.property_name", "name"), member("Property", "value", "display_name")).alias("name"),
+        *(member("Relationship", "object", link).alias(f"ref{place_type}") for link, place_type in LINKS.items()),
+    )
+    return entities.select(*ENTITY_KEY, entity_json(identity, F.col("attrs")).alias("json_text"))
+
+
 def find_entities(
     entities: DataFrame,
     *,

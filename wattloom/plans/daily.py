@@ -69,6 +69,13 @@ def exports_to_daily_table(
     return out
 
 
+def refresh_daily_table(readings: DataFrame, output: str, batch_id: int) -> JobOutput:
+    """Merge one numbered batch of readings into a stored daily table, revising the days that it touches."""
+    out = JobOutput(output)
+    out.report["applied"] = DailyStore(readings.sparkSession, out.folder).merge(readings, batch_id)
+    return out
+
+
 def clean_daily_table(site_days: DataFrame, output: str, ignore_missing: bool = False) -> JobOutput:
     """Write the days without power outliers as ``cleaned``, and the ``outlier_summary`` of every site and column."""
     out = JobOutput(output)
@@ -106,10 +113,10 @@ class DailyStore:
         self._entity_days = UpsertTable(spark, f"{folder}/entity_days", [*SERIES_KEY, "obs_date"])
         self.days = UpsertTable(spark, f"{folder}/daily", DAY_KEY)
 
-    def merge(self, readings: DataFrame, batch_id: int) -> None:
-        """Apply a batch, unless it was applied before. Only the site-days that it touches are written."""
+    def merge(self, readings: DataFrame, batch_id: int) -> bool:
+        """Apply a batch, writing only the site-days that it touches. False if it was applied before."""
         if self._progress.is_done(batch_id):
-            return
+            return False
         arrived = daily.measured(with_values(readings)).select(*SERIES_KEY, "observed_at", "update_id", "reading")
         values = arrived
         if self._entity_days.exists(before=batch_id):
@@ -119,3 +126,4 @@ class DailyStore:
         entity_days = self._entity_days.upsert(daily.last_of_day(values, "update_id"), batch_id)
         self.days.upsert(daily.widen(daily.subject_totals(entity_days)).drop("has_power"), batch_id)
         self._progress.record(readings, batch_id)
+        return True

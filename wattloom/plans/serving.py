@@ -49,7 +49,8 @@ def explain_requests(
     out = JobOutput(output)
     cascades = scoring.load_cascades(registries, model_files, fallback_defaults)
     scores = scoring.score_requests(prediction_requests, cascades, with_inputs=True)
-    explained = explanations.top_inputs(explanations.against_training_data(scores), top)
+    strongest = explanations.top_inputs(explanations.against_training_data(scores), top)
+    explained = explanations.with_sentences(strongest, parse_registries(registries))
     out.write("explanations", explained, explained_runs=F.count_if(F.col("place") == 1))
     return out
 

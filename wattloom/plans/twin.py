@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.operators import twin_state, twin_structure
 from wattloom.operators.feed import SERIES_KEY, with_values
 from wattloom.operators.ordering import number_rows
+from wattloom.operators.subscriptions import catalog_subscriptions
 from wattloom.plans.output import JobOutput
 from wattloom.runtime import checkpoint
 from wattloom.sources import series_files as exports
@@ -45,6 +46,13 @@ def merge_catalog(series_catalog: DataFrame, twin_entities: DataFrame, output: s
     return out
 
 
+def subscribe(series_catalog: DataFrame, output: str) -> JobOutput:
+    """Write the ``subscriptions`` under which every catalogued property is notified, replacing earlier ones."""
+    out = JobOutput(output)
+    out.write("subscriptions", catalog_subscriptions(series_catalog), subscriptions=F.count("*"))
+    return out
+
+
 def replay_exports(
     series_catalog: DataFrame, series_files: DataFrame, twin_entities: DataFrame, output: str, limit: int | None = None
 ) -> JobOutput:
@@ -71,6 +79,13 @@ def replay_exports(
     return out
 
 
+def merge_updates(twin_entities: DataFrame, readings: DataFrame, output: str, batch_id: int) -> JobOutput:
+    """Merge one numbered batch of live updates into the twin's stored state; the last arrival wins."""
+    out = JobOutput(output)
+    out.report["applied"] = TwinStore(twin_entities, out.folder).merge(readings, batch_id)
+    return out
+
+
 class TwinStore:
     """The twin's state under batches of live updates, which must come in the order of their ``update_id``.
 
@@ -86,12 +101,12 @@ class TwinStore:
         self.state = UpsertTable(spark, f"{folder}/state", SERIES_KEY)
         self.rejected = AppendTable(spark, f"{folder}/rejected")
 
-    def merge(self, readings: DataFrame, batch_id: int) -> None:
-        """Apply a batch, unless it was applied before. Updates that the twin refuses are kept with the reason."""
+    def merge(self, readings: DataFrame, batch_id: int) -> bool:
+        """Apply a batch and keep the updates that the twin refuses. False if the batch was applied before."""
         if batch_id < 1:
             raise ValueError("Batches of updates are numbered from 1.")
         if self._progress.is_done(batch_id):
-            return
+            return False
         if not self.state.exists(before=1):
             self.state.upsert(self._initial, 0)
         updates = checkpoint(with_values(self._progress.unseen(readings, batch_id)).distinct())
@@ -101,6 +116,7 @@ class TwinStore:
         self.state.upsert(merged.withColumns(counters).select(self._initial.columns), batch_id)
         self.rejected.write(twin_state.rejected_updates(updates, self._entities), batch_id)
         self._progress.record(readings, batch_id)
+        return True
 
 
 def _write_links(out: JobOutput, catalog: DataFrame, entities: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from wattloom.queries.common_sql import (
     last_of_day,
     std_of,
 )
+from wattloom.queries.ingest_sql import NOTIFIED_PROPERTIES
 from wattloom.queries.twin_sql import WATCHES
 from wattloom.vocabulary import VALUE_COLUMNS
 
@@ -51,6 +52,15 @@ emitted AS (
 ),
 {last_of_day("emitted", "step")}, {WIDE_DAYS_OF_POWERED_SITES}"""
 
+NOTIFICATIONS_TO_DAILY_DATASET = f"""
+WITH {NOTIFIED_PROPERTIES},
+property_rows AS (
+    SELECT (notification_id, entity_pos) AS line_id, site_id, property_name, entity_id, observed_text,
+        coalesce(reading::VARCHAR, value_string) AS value_text
+    FROM properties
+),
+{_LAST_VALID_ROWS}, {WIDE_DAYS_OF_POWERED_SITES}"""
+
 REFRESH_DAILY_DATASET = f"WITH {UPDATES}, {last_of_day('updates', 'update_id')}, {WIDE_DAYS}"
 
 DAILY_CSV_ROUND_TRIP = f"""

@@ -53,6 +53,12 @@ def degradation_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.degradation_drill(*_requests_and_cascades(spark, data_dir), DRILL_LOST_OUTPUT, DRILL_OUTPUTS)
 
 
+def request_fallback_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input that was replaced while serving, with its source and the value and type of the fallback."""
+    requests, cascades = _requests_and_cascades(spark, data_dir)
+    return answers.fallback_log(scoring.score_requests(requests, cascades, with_inputs=True).rows, cascades)
+
+
 def fallback_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs of which models were replaced how often, per site, to find failing sensors and models."""
     requests, cascades = _requests_and_cascades(spark, data_dir)
@@ -73,7 +79,15 @@ def readings_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three inputs that contribute most to every prediction in each request's chain."""
-    return explanations.top_inputs(explanations.against_training_data(_scores(spark, data_dir)), serving.TOP_INPUTS)
+    attributed = explanations.against_training_data(_scores(spark, data_dir))
+    return explanations.top_inputs(attributed, serving.TOP_INPUTS).drop("registry_id")
+
+
+def explanation_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored explanations of all requests, as sentences with units."""
+    inputs = read_tables(spark, data_dir, "prediction_requests", *_MODEL_TABLES)
+    explained = serving.explain_requests(*inputs, scratch_folder(spark, "explanations"))["explanations"]
+    return explained.select("request_id", "model_id", "place", "sentence")
 
 
 def model_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,17 @@ def room_entity_lookup(
     return twin_structure.find_entities(entities, entity_types=list(entity_types), entity_id=entity_id, room=room)
 
 
+def export_twin_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored entity as a JSON document, ready for a context broker."""
+    return twin_structure.entity_documents(read_table(spark, data_dir, "twin_entities"))
+
+
+def create_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriptions under which every catalogued property of every site is notified."""
+    catalog = read_table(spark, data_dir, "series_catalog")
+    return twin.subscribe(catalog, scratch_folder(spark, "subscriptions"))["subscriptions"]
+
+
 def update_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many live updates the twin accepts per site and entity type, and why the others fail."""
     return twin_state.success_rates(*read_tables(spark, data_dir, "readings", "twin_entities"))

@@ -39,6 +39,28 @@ def read_property_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_listener_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``properties`` folder of the streaming listener in the shape of the ``property_rows`` table."""
+    schema = (
+        "notification_id bigint, entity_pos int, site_id bigint, property_name string, entity_id string,"
+        " reading double, value_string string, observed_text string, unit_code string"
+    )
+    return as_property_rows(spark.read.schema(schema).parquet(folder))
+
+
+def as_property_rows(notified: DataFrame) -> DataFrame:
+    """Properties from notifications as ``property_rows``. Their ``line_id`` is the pair of message and position."""
+    return notified.select(
+        F.struct("notification_id", "entity_pos").alias("line_id"),
+        "site_id",
+        "property_name",
+        "entity_id",
+        F.coalesce(F.col("reading").cast("string"), "value_string").alias("value_text"),
+        "observed_text",
+        "unit_code",
+    )
+
+
 def with_property_folder(rows: DataFrame) -> DataFrame:
     """Add the column by which rows are written into one folder per property."""
     return rows.withColumn(PROPERTY_FOLDER, folder_name(F.col("property_name")))
