@@ -7,7 +7,7 @@ import pytest
 from tests import odd_tables
 from wattloom.runtime import MAX_GROUP_ROWS_SETTING
 from wattloom.session import build_session
-from wattloom.sources.tables import read_table
+from wattloom.sources.tables import SCHEMAS, read_table
 
 
 @pytest.fixture(scope="session")
@@ -65,7 +65,7 @@ def odd(spark, odd_dir):
 @pytest.fixture(scope="session")
 def table(spark):
     """Makes an input table from tuples, or from dictionaries whose absent columns are null."""
-    return lambda name, rows: spark.createDataFrame(odd_tables.arrow_table(name, rows))
+    return lambda name, rows: spark.createDataFrame(odd_tables.arrow_table(name, rows), SCHEMAS[name])
 
 
 @pytest.fixture

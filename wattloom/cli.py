@@ -7,14 +7,18 @@ of its own, or from raw files.
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom import queries
 from wattloom.plans import daily, ingest, serving, training, twin
+from wattloom.plans.output import JobOutput
 from wattloom.session import build_session
 from wattloom.sources.daily_csv import read_daily_csv
 from wattloom.sources.model_store import read_model_store
@@ -23,7 +27,7 @@ from wattloom.sources.registries import read_registry_folder
 from wattloom.sources.series_files import read_export_folder
 from wattloom.sources.tables import SCHEMAS, read_table
 from wattloom.streaming import feed, listener, requests
-from wattloom.streaming.job import read_inbox
+from wattloom.streaming.job import StreamJob, read_inbox
 
 BATCH_JOBS: dict[str, Callable] = {
     "ingest-exports": ingest.ingest_exports,
@@ -81,32 +85,50 @@ RAW_FORMS: dict[str, dict[str, Callable]] = {
 }
 
 
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of :mod:`wattloom.queries` by name."""
+    topics = [module.name for module in pkgutil.iter_modules(queries.__path__) if not module.name.endswith("_sql")]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{queries.__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def main(argv: list[str] | None = None) -> None:
-    """Run one job. A batch job prints its report as a line of JSON."""
+    """Run one job or query. A batch job prints its report as a line of JSON."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
-    is_streaming = options["job"] in STREAMING_JOBS
-    job = (BATCH_JOBS | STREAMING_JOBS)[options["job"]]
-    names = list(inspect.signature(job).parameters)
-    for table in set(names) & set(SCHEMAS):
+    for table in set(options) & set(SCHEMAS):
         if not any(options[source] for source in ("tables", table, *RAW_FORMS.get(table, ()))):
             parser.error(f"give --tables or {_flag(table)}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
     spark = build_session(options["master"], dict(setting.split("=", 1) for setting in options["conf"]))
-    result = job(
-        **{
-            name: _read(spark, name, options, is_streaming and name == names[0]) if name in SCHEMAS else options[name]
-            for name in names
-        }
-    )
-    if not is_streaming:
-        print(json.dumps(result.report))
-    elif options["every"]:
-        result.start(options["every"]).awaitTermination()
+    if options["job"] in BATCH_JOBS:
+        print(json.dumps(_call(spark, BATCH_JOBS[options["job"]], options, streaming=False).report))
+    elif options["job"] in STREAMING_JOBS:
+        stream = _call(spark, STREAMING_JOBS[options["job"]], options, streaming=True)
+        if options["every"]:
+            stream.start(options["every"]).awaitTermination()
+        else:
+            stream.catch_up()
     else:
-        result.catch_up()
+        result = named_queries()[options["name"]](spark, options["tables"])
+        if options["output"]:
+            JobOutput(options["output"]).write(options["name"], result)
+        else:
+            result.show(truncate=False)
+
+
+def _call(spark: SparkSession, job: Callable, options: dict, *, streaming: bool) -> JobOutput | StreamJob:
+    arguments = [
+        _read(spark, name, options, as_stream=streaming and position == 0) if name in SCHEMAS else options[name]
+        for position, name in enumerate(inspect.signature(job).parameters)
+    ]
+    return job(*arguments)
 
 
 def _read(spark: SparkSession, table: str, options: dict, as_stream: bool) -> DataFrame:
@@ -138,6 +160,11 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         if command_name in STREAMING_JOBS:
             command.add_argument("--every", metavar="INTERVAL", help="keep running; otherwise catch up and stop")
+    query = commands.add_parser("query", help="Show or store the result of a ready-made query.")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--tables", metavar="FOLDER", required=True, help="holds the inputs as <table>.parquet")
+    query.add_argument("--output", metavar="FOLDER", help="store the result here instead of showing its first rows")
+    for command in commands.choices.values():
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
