@@ -38,8 +38,8 @@ def test_numbers_are_finite_decimals(apply):
 
 
 def test_cells_may_enclose_commas_and_quotes(apply):
-    expected = {'a,"b,c",,"say ""hi"""': ["a", "b,c", "", 'say "hi"'], "": [""], '"",': ["", ""]}
-    assert apply(lambda line: F.transform(text.split_cells(line), text.unquote), expected) == expected
+    expected = {'a,"b,c",,"d"",e"': ["a", "b,c", "", 'd"",e'], "": [""], '"",': ["", ""], '"1"2,3"': ['"1"2', '3"']}
+    assert apply(text.split_cells, expected) == expected
 
 
 def test_id_parts(apply):

@@ -12,15 +12,18 @@ import pytest
 from tests.brute_force import forest_output, shapley
 from tests.odd_tables import NODE, random_tree
 from wattloom.kernels.documents import with_metrics
-from wattloom.kernels.forest import Forest
+from wattloom.kernels.forests import Forests
 from wattloom.kernels.growing import grow_trees
-from wattloom.kernels.shapley import shapley_values
+from wattloom.kernels.shapley import leaf_paths, shapley_values
 
 
-def random_forest(seed: int, input_count: int, depth: int) -> tuple[list, Forest]:
+def random_forest(seed: int, input_count: int, depth: int) -> list:
     rng = random.Random(seed)
-    trees = [random_tree(rng, input_count, depth) for _ in range(4)]
-    return trees, Forest.from_trees(pa.array(trees, pa.list_(NODE)))
+    return [random_tree(rng, input_count, depth) for _ in range(2 + seed % 3)]
+
+
+def load(*forests: list) -> Forests:
+    return Forests.from_stored(pa.array(forests, pa.list_(pa.list_(NODE))))
 
 
 def random_rows(count: int, input_count: int) -> np.ndarray:
@@ -28,23 +31,24 @@ def random_rows(count: int, input_count: int) -> np.ndarray:
     return np.random.default_rng(0).uniform(-0.2, 1.2, (count, input_count)).round(1)
 
 
-@pytest.mark.parametrize("depth", [0, 1, 5, 8])
-def test_predictions_follow_the_trees_whatever_the_batch(depth):
-    trees, forest = random_forest(depth, 3, depth)
-    rows = random_rows(50, 3)
-    assert forest.predict(rows) == pytest.approx([forest_output(trees, row) for row in rows.tolist()], abs=1e-12)
-    assert forest.predict(rows).tolist() == [forest.predict(row[None])[0] for row in rows]
+def test_each_row_follows_its_own_forest_whatever_the_batch():
+    stored = [random_forest(depth, 3, depth) for depth in (0, 1, 5, 8)]
+    forests, rows, forest_of_row = load(*stored), random_rows(20_000, 3), np.arange(20_000) % 4
+    predictions = forests.predict(forest_of_row, rows)
+    assert predictions == pytest.approx([forest_output(stored[n % 4], row) for n, row in enumerate(rows.tolist())])
+    assert predictions[-8:].tolist() == [forests.predict(forest_of_row[[n]], rows[[n]])[0] for n in range(-8, 0)]
 
 
 @pytest.mark.parametrize("row_count", [2, 70])
 @pytest.mark.parametrize(("input_count", "depth"), [(1, 3), (2, 0), (3, 5), (7, 5), (6, 7)])
 def test_shapley_values_equal_the_sum_over_all_subsets(input_count, depth, row_count):
-    trees, forest = random_forest(input_count, input_count, depth)
+    trees = random_forest(input_count, input_count, depth)
+    _, paths, _ = leaf_paths(load(random_forest(0, 9, 6), trees, random_forest(1, 2, 2)))
     rows, background = random_rows(row_count, input_count), [0.45] * input_count
-    base, by_samples = shapley_values(forest, rows)
-    background_value, by_background = shapley_values(forest, rows, np.array(background))
+    base, by_samples = shapley_values(paths, rows)
+    background_value, by_background = shapley_values(paths, rows, np.array(background))
 
-    assert base + by_samples.sum(axis=1) == pytest.approx(forest.predict(rows))
+    assert base + by_samples.sum(axis=1) == pytest.approx([forest_output(trees, row) for row in rows.tolist()])
     assert background_value == pytest.approx(forest_output(trees, background))
     for index, row in enumerate(rows[:5].tolist()):
 
@@ -90,7 +94,7 @@ def test_constant_data_grows_single_leaves():
     flat_target = grow_trees(random_rows(20, 2), np.full(20, 0.1), 100, 5, rng)
     flat_inputs = grow_trees(np.zeros((20, 2)), np.arange(20.0), 100, 5, rng)
     assert len(flat_target.flatten()) == len(flat_inputs.flatten()) == 100
-    assert Forest.from_trees(flat_target).predict(np.zeros((1, 2))).tolist() == [0.1]
+    assert load(flat_target.to_pylist()).predict(np.zeros(1, int), np.zeros((1, 2))).tolist() == [0.1]
 
 
 def test_metrics_go_to_the_last_node_of_a_model_and_nothing_else_changes():

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 _TIME = r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?\z"
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_CELL_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+# A cell and its comma. The group is what stands between the quotes, or else the whole cell.
+_CELL = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 _END_OF_DOCUMENT = "wattloom:end-of-document"
 
 
@@ -23,14 +24,8 @@ def parse_number(text: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of a CSV line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
-
-
-def unquote(cell: Column) -> Column:
-    """The content of a CSV cell."""
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)
+    """The cells of a CSV line without their enclosing quotes. Quotes inside a cell stay doubled."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL))
 
 
 def parse_json_object(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Evaluating one registry's forests, one after the other, on a shard of rows that Spark has planned."""
+"""Evaluating the forests that Spark has planned for a bucket of rows, sources before their consumers."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wattloom.kernels.forest import Forest
-from wattloom.kernels.lists import list_lengths, list_values, offsets, to_lists, to_matrix
+from wattloom.kernels.forests import Forests, Scalers, find_models
+from wattloom.kernels.lists import list_lengths, list_matrix, offsets, owners, to_lists, to_matrix, to_numpy
 
 # Where the value of an input came from.
 LIVE, LAST_KNOWN, DEFAULT = 0, 1, 2
 
 # What a row must bring: its feature values and which of them are last-known ones, the ids of the models to
-# run, and the ids and predictions of models that ran before the shard's rows.
+# run, and the ids and predictions of models that ran in its history before the bucket's rows.
 PLAN_COLUMNS = ["features", "features_stale", "run_models", "earlier_models", "earlier_predictions"]
 
 
@@ -23,60 +23,75 @@ def runs_type(with_inputs: bool) -> str:
     return f"map<string, struct<prediction double, fallbacks int{inputs}>>"
 
 
-def run_shard(rows: pa.Table, steps: pa.Table, history: list[str], order: list[str], with_inputs: bool) -> pa.Table:
+def run_bucket(rows: pa.Table, models: pa.Table, history: list[str], order: list[str], with_inputs: bool) -> pa.Table:
     """The rows without their plan columns and with their ``runs``.
 
     Rows that agree in the ``history`` columns pass predictions on in ``order``; without any, none do.
     """
-    count = len(rows)
-    history_start = np.arange(count)
+    history_start = np.arange(len(rows))
     if history:
         rows = rows.sort_by([(name, "ascending") for name in history + order])
-        continues = np.all([np.diff(rows[name].to_numpy()) == 0 for name in history], axis=0)
+        continues = np.all([np.diff(to_numpy(rows[name])) == 0 for name in history], axis=0)
         history_start = np.maximum.accumulate(np.where(np.r_[False, continues], 0, history_start))
-    steps = steps.sort_by("ancestors")
-    model_ids, bindings = steps["model_id"].combine_chunks(), steps["inputs"].to_pylist()
-
-    def by_step(id_lists: str, values: np.ndarray | bool, elsewhere: float | bool) -> np.ndarray:
-        step = pc.index_in(pc.list_flatten(rows[id_lists]), model_ids).fill_null(len(steps)).to_numpy()
-        cells = np.full((count, len(steps) + 1), elsewhere)
-        cells[np.repeat(np.arange(count), list_lengths(rows[id_lists])), step] = values
-        return cells[:, :-1]
-
-    # Everything that an input can read: predictions, then features, then an empty slot for unbound inputs.
-    ran = by_step("run_models", True, False)
-    earlier = by_step("earlier_models", list_values(rows["earlier_predictions"]), np.nan)
-    values = np.hstack([earlier, to_matrix(rows["features"]), np.full((count, 1), np.nan)])
-    stale = np.hstack([~ran, to_matrix(rows["features_stale"]), np.zeros((count, 1), bool)])
-    step_of = {model_id: step for step, model_id in enumerate(model_ids.to_pylist())}
-
-    widths = list_lengths(steps["inputs"])
-    starts = offsets(widths)
-    used = np.empty((count, starts[-1]))
-    origins = np.empty((count, starts[-1]), np.int8)
-    fallbacks = np.zeros(ran.shape, np.int32)
-    for step in np.flatnonzero(ran.any(axis=0)):
-        slots = [
-            step_of.get(item["source_model"], -1) if item["feature_pos"] is None else len(steps) + item["feature_pos"]
-            for item in bindings[step]
-        ]
-        absent = np.isnan(values[:, slots])
-        span = slice(starts[step], starts[step + 1])
-        used[:, span] = np.where(absent, [item["default_value"] for item in bindings[step]], values[:, slots])
-        origins[:, span] = np.where(absent, DEFAULT, np.where(stale[:, slots], LAST_KNOWN, LIVE))
-        fallbacks[:, step] = (origins[:, span] != LIVE).sum(axis=1)
-
-        running = ran[:, step]
-        values[running, step] = Forest.from_row(steps, step).predict(used[running, span])
-        last_run = np.maximum.accumulate(np.where(running, np.arange(count), -1))
-        values[:, step] = np.where(last_run >= history_start, values[last_run, step], values[:, step])
-
-    step_of_run = np.nonzero(ran)[1]
-    fields = {"prediction": values[:, : len(steps)][ran], "fallbacks": fallbacks[ran]}
+    row, model, _ = _listed_models(rows, "run_models", models)
+
+    # One matrix row per run and one column per input. Position -1 reads the empty column behind the features.
+    widths = list_lengths(models["inputs"])
+    feature_pos, source, default = (binding[model] for binding in _bindings(models, widths))
+    padded_width = list_lengths(rows["features"]).max(initial=0) + 1
+    values = list_matrix(rows["features"], np.nan, padded_width)[row[:, None], feature_pos]
+    is_stale = list_matrix(rows["features_stale"], False, padded_width)[row[:, None], feature_pos]
+
+    # A model input reads its source's latest run in the history, or else the prediction from before the bucket.
+    run_keys, wanted_keys = model * len(rows) + row, source * len(rows) + row[:, None]
+    by_key = np.argsort(run_keys)
+    lender = by_key[np.searchsorted(run_keys[by_key], wanted_keys, side="right") - 1]
+    rows_back = wanted_keys - run_keys[lender]
+    is_lent = (rows_back >= 0) & (rows_back <= (row - history_start[row])[:, None])
+    values[source >= 0] = _earlier_predictions(rows, models, wanted_keys[source >= 0])
+    is_stale |= (source >= 0) & (rows_back != 0)
+
+    is_absent = np.isnan(values) & ~is_lent & (np.arange(values.shape[1]) < widths[model, None])
+    origins = np.select([is_absent, is_stale], [DEFAULT, LAST_KNOWN], LIVE).astype(np.int8)
+    values = np.where(is_absent, default, values)
+
+    forests, scalers = Forests.from_stored(models["trees"]), Scalers.from_stored(models, values.shape[1])
+    predictions, ancestors = np.zeros(len(row)), to_numpy(models["ancestors"])[model]
+    for count in np.unique(ancestors):
+        due = ancestors == count
+        values[due] = np.where(is_lent[due], predictions[lender[due]], values[due])
+        predictions[due] = forests.predict(model[due], scalers.scale(model[due], values[due]))
+
+    fields = {"prediction": predictions, "fallbacks": (origins != LIVE).sum(axis=1, dtype=np.int32)}
     if with_inputs:
-        of_runs = np.repeat(ran, widths, axis=1)
-        fields["input_values"] = to_lists(used[of_runs], widths[step_of_run])
-        fields["input_origins"] = to_lists(origins[of_runs], widths[step_of_run])
-    results = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    runs = pa.MapArray.from_arrays(offsets(ran.sum(axis=1)), model_ids.take(step_of_run), results)
+        fields |= {"input_values": to_lists(values, widths[model]), "input_origins": to_lists(origins, widths[model])}
+    runs = pa.MapArray.from_arrays(
+        offsets(np.bincount(row, minlength=len(rows))),
+        models["model_id"].combine_chunks().take(model),
+        pa.StructArray.from_arrays(list(fields.values()), list(fields)),
+    )
     return rows.drop_columns(PLAN_COLUMNS).append_column("runs", runs)
+
+
+def _listed_models(rows: pa.Table, column: str, models: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and model number of the ids in a list column that name a model, and which of the ids those are."""
+    row = owners(list_lengths(rows[column]))
+    model = find_models(models, rows["registry_id"].take(row), pc.list_flatten(rows[column]))
+    return row[model >= 0], model[model >= 0], model >= 0
+
+
+def _bindings(models: pa.Table, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per model and input: its feature position or -1, the number of its source model or -1, and its default."""
+    inputs = pc.list_flatten(models["inputs"])
+    sources = find_models(models, models["registry_id"].take(owners(widths)), pc.struct_field(inputs, "source_model"))
+    return (
+        to_matrix(to_numpy(pc.struct_field(inputs, "feature_pos").fill_null(-1)), widths, -1),
+        to_matrix(sources, widths, -1),
+        to_matrix(to_numpy(pc.struct_field(inputs, "default_value")), widths, 0.0),
+    )
+
+
+def _earlier_predictions(rows: pa.Table, models: pa.Table, wanted_keys: np.ndarray) -> np.ndarray:
+    row, model, is_known = _listed_models(rows, "earlier_models", models)
+    found = pc.index_in(pa.array(wanted_keys), pa.array(model * len(rows) + row))
+    return to_numpy(pc.list_flatten(rows["earlier_predictions"]).filter(is_known).take(found))

@@ -6,27 +6,44 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ArrowColumn = pa.Array | pa.ChunkedArray
+
+
+def to_numpy(column: ArrowColumn) -> np.ndarray:
+    """A flat column as an array. Null numbers become NaN."""
+    return column.to_numpy(zero_copy_only=False)
+
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of several lists starts when they are laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.intp)
 
 
-def list_lengths(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def list_lengths(column: ArrowColumn) -> np.ndarray:
     """The length of each list; 0 for null."""
-    return pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+    return to_numpy(pc.list_value_length(column).fill_null(0))
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For each element of lists laid end to end, the number of its list."""
+    return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def list_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The elements of all lists, end to end. Null numbers become NaN."""
-    return pc.list_flatten(column).to_numpy(zero_copy_only=False)
+def to_matrix(values: np.ndarray, lengths: np.ndarray, padding: float, width: int = 0) -> np.ndarray:
+    """Lists laid end to end as the rows of a matrix, padded to the longest of them and to at least ``width``."""
+    is_filled = np.arange(lengths.max(initial=width)) < lengths[:, None]
+    matrix = np.full(is_filled.shape, padding)
+    matrix[is_filled] = values
+    return matrix
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of equal length as the rows of a matrix."""
-    return list_values(column).reshape(len(column), -1 if len(column) else 0)
+def list_matrix(column: ArrowColumn, padding: float, width: int = 0) -> np.ndarray:
+    """A list column as a padded matrix."""
+    return to_matrix(to_numpy(pc.list_flatten(column)), list_lengths(column), padding, width)
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
-    """Cut flat values into lists of the given lengths."""
+    """Lists of the given lengths, cut from flat values or from the rows of a padded matrix."""
+    if isinstance(values, np.ndarray) and values.ndim == 2:
+        values = values[np.arange(values.shape[1]) < lengths[:, None]]
     return pa.ListArray.from_arrays(offsets(lengths), values)

@@ -16,17 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from wattloom.kernels.forest import Forest, chunks
-from wattloom.kernels.lists import list_lengths, list_values, offsets, to_lists
+from wattloom.kernels.forests import CHUNK_CELLS, Forests, Scalers, find_models
+from wattloom.kernels.lists import list_lengths, list_matrix, offsets, to_lists
 
 ATTRIBUTION_FIELDS = "base_value double, contributions array<double>"
 
+# Three points are exact for paths over up to six inputs, which covers trees of the usual depth.
+_THREE_POINT_RULE = np.polynomial.legendre.leggauss(3)
+
 
 @dataclass(frozen=True)
 class LeafPaths:
-    """Per leaf, one slot for each input on its path. Spare slots admit every value and change nothing."""
+    """One forest's leaves, with a slot for each input on their path. Spare slots admit all and change nothing."""
 
     value: np.ndarray
     input_pos: np.ndarray
@@ -35,82 +37,99 @@ class LeafPaths:
     sample_share: np.ndarray
 
     def followed_by(self, scaled: np.ndarray) -> np.ndarray:
-        """For each row, leaf and slot: whether the row's value lies on the path."""
-        values = scaled[..., self.input_pos]
+        """For each row, slot and leaf: whether the row's value lies on the path."""
+        values = scaled.take(self.input_pos, axis=-1)
         return (values > self.above) & (values <= self.up_to)
 
 
-def leaf_paths(forest: Forest, input_count: int) -> LeafPaths:
+def leaf_paths(forests: Forests) -> list[LeafPaths]:
     """Walk all trees level by level, narrowing each input's interval and sample share along the way."""
-    node = forest.roots
-    limits = np.tile(np.array([-np.inf, np.inf, 1.0])[:, None], (len(node), 1, input_count))
-    while (is_split := forest.left[node] != node).any():
-        parent = node[is_split]
-        path, split_input = np.arange(len(parent)), forest.input_pos[parent]
-        left, right = limits[is_split], limits[is_split]
-        left[path, 1, split_input] = np.minimum(left[path, 1, split_input], forest.threshold[parent])
-        right[path, 0, split_input] = np.maximum(right[path, 0, split_input], forest.threshold[parent])
-        left[path, 2, split_input] *= forest.samples[forest.left[parent]] / forest.samples[parent]
-        right[path, 2, split_input] *= forest.samples[forest.right[parent]] / forest.samples[parent]
-        node = np.concatenate([node[~is_split], forest.left[parent], forest.right[parent]])
-        limits = np.concatenate([limits[~is_split], left, right])
-    on_path = np.isfinite(limits[:, :2]).any(axis=1)
-    slots = np.argsort(~on_path, axis=1, kind="stable")[:, : max(1, on_path.sum(axis=1).max())]
-    above, up_to, share = np.take_along_axis(limits, slots[:, None, :], axis=2).transpose(1, 0, 2)
-    return LeafPaths(forest.leaf_value[node] / len(forest.roots), slots, above, up_to, share)
+    node = forests.roots
+    spare_slot = np.array([-1, -np.inf, np.inf, 1.0])
+    slots = np.empty((len(node), 0, len(spare_slot)))
+    while (is_split := forests.left[node] != node).any():
+        slots = np.concatenate([slots, np.tile(spare_slot, (len(node), 1, 1))], axis=1)
+        parent, left, right = node[is_split], slots[is_split], slots[is_split]
+        split_input, threshold = forests.input_pos[parent], forests.threshold[parent]
+        own = np.arange(len(parent)), ((left[..., 0] == split_input[:, None]) | (left[..., 0] < 0)).argmax(axis=1)
+        _, above, up_to, share = left[own].T
+        left_share, right_share = (
+            share * forests.samples[child[parent]] / forests.samples[parent] for child in (forests.left, forests.right)
+        )
+        left[own] = np.column_stack([split_input, above, np.minimum(up_to, threshold), left_share])
+        right[own] = np.column_stack([split_input, np.maximum(above, threshold), up_to, right_share])
+        node = np.concatenate([node[~is_split], forests.left[parent], forests.right[parent]])
+        slots = np.concatenate([slots[~is_split], left, right])
+
+    in_order = np.argsort(node)
+    first_leaves = np.searchsorted(node[in_order], forests.roots[offsets(forests.tree_counts)[1:-1]])
+    paths = []
+    for tree_count, leaves in zip(forests.tree_counts, np.split(in_order, first_leaves)):
+        own_slots = slots[leaves].T
+        input_pos, *limits = np.ascontiguousarray(own_slots[:, (own_slots[0] >= 0).any(axis=1)])
+        paths.append(LeafPaths(forests.leaf_value[node[leaves]] / tree_count, input_pos.clip(0).astype(int), *limits))
+    return paths
 
 
 def shapley_values(
-    forest: Forest, inputs: np.ndarray, background: np.ndarray | None = None
+    paths: LeafPaths, scaled: np.ndarray, background: np.ndarray | None = None
 ) -> tuple[float, np.ndarray]:
-    """The worth of the empty set and, for each row of unscaled inputs, every input's contribution."""
-    paths = leaf_paths(forest, inputs.shape[1])
-    absent = paths.sample_share if background is None else paths.followed_by(forest.scale(background)) * 1.0
-    leaves, depth = absent.shape
+    """The worth of the empty set and, for each row of inputs, every input's contribution."""
+    absent = paths.sample_share if background is None else paths.followed_by(background) * 1.0
+    (depth, leaves), width = absent.shape, scaled.shape[1]
 
     # With more rows than ways to follow a path, working out each way once is cheaper.
     table = None
-    if len(inputs) > 2**depth:
-        bits = 1 << np.arange(depth)
-        patterns = (np.arange(2**depth)[:, None] & bits) > 0
-        table = _slot_values(patterns[:, None, :], absent, paths.value)
-
-    contributions = np.empty(inputs.shape)
-    for chunk in chunks(len(inputs), absent.size):
-        present = paths.followed_by(forest.scale(inputs[chunk]))
+    if len(scaled) > 2**depth:
+        bits = (1 << np.arange(depth))[:, None].astype(np.min_scalar_type(2**depth))
+        table = _slot_values((np.arange(2**depth)[:, None, None] & bits) > 0, absent, paths.value)
+        cell_in_pattern = np.arange(absent.size).reshape(depth, leaves)
+
+    contributions = np.empty(scaled.shape)
+    step = min(len(scaled), max(1, CHUNK_CELLS // max(1, absent.size)))
+    target = (np.arange(step)[:, None] * width + paths.input_pos.ravel()).ravel()
+    for start in range(0, len(scaled), step):
+        present = paths.followed_by(scaled[start : start + step])
         if table is None:
             by_slot = _slot_values(present, absent, paths.value)
         else:
-            by_slot = table[present @ bits, np.arange(leaves)]
-        cell = np.arange(len(present))[:, None] * inputs.shape[1] + paths.input_pos.ravel()
-        totals = np.bincount(cell.ravel(), by_slot.ravel(), len(present) * inputs.shape[1])
-        contributions[chunk] = totals.reshape(len(present), -1)
-    return float((paths.value * absent.prod(axis=1)).sum()), contributions
-
-
-def attribute_shard(runs: pa.Table, models: pa.Table, carried: list[str]) -> pa.Table:
-    """Add the attribution fields, and the ``carried`` columns of its model, to every run."""
-    widths = list_lengths(runs["input_values"])
-    starts, values = offsets(widths), list_values(runs["input_values"])
-    model_of = pc.index_in(runs["model_id"], models["model_id"].combine_chunks()).to_numpy()
-    base_values, contributions = np.empty(len(runs)), np.empty(len(values))
-    for model in np.unique(model_of):
-        own = np.flatnonzero(model_of == model)
-        cells = starts[own, None] + np.arange(widths[own[0]])
-        background = np.array(models["background"][model].as_py()) if "background" in carried else None
-        base_values[own], contributions[cells] = shapley_values(Forest.from_row(models, model), values[cells], background)
-    for name in carried:
-        runs = runs.append_column(name, models[name].take(model_of))
-    return runs.append_column("base_value", pa.array(base_values)).append_column(
-        "contributions", to_lists(contributions, widths)
-    )
+            pattern = (present * bits).sum(axis=1, keepdims=True, dtype=bits.dtype).astype(np.intp)
+            by_slot = table.take(pattern * absent.size + cell_in_pattern)
+        totals = np.bincount(target[: by_slot.size], by_slot.ravel(), len(present) * width)
+        contributions[start : start + step] = totals.reshape(-1, width)
+    return float((paths.value * absent.prod(axis=0)).sum()), contributions
+
+
+def attribute_bucket(runs: pa.Table, models: pa.Table, carried: list[str]) -> pa.Table:
+    """Add the ``carried`` columns of its model and the attribution fields to every run.
+
+    If ``background`` is among those columns, absent inputs are at that background.
+    """
+    model_of_run = find_models(models, runs["registry_id"], runs["model_id"])
+    width = list_lengths(models["input_names"]).max(initial=0)
+    scalers = Scalers.from_stored(models, width)
+    scaled = scalers.scale(model_of_run, list_matrix(runs["input_values"], 0.0, width))
+    backgrounds = [None] * len(models)
+    if "background" in carried:
+        backgrounds = scalers.scale(np.arange(len(models)), list_matrix(models["background"], 0.0, width))
+
+    base_values, contributions = np.empty(len(runs)), np.empty(scaled.shape)
+    in_use = np.unique(model_of_run)
+    for model, paths in zip(in_use, leaf_paths(Forests.from_stored(models["trees"].take(in_use)))):
+        own = model_of_run == model
+        base_values[own], contributions[own] = shapley_values(paths, scaled[own], backgrounds[model])
+
+    added = {name: models[name].take(model_of_run) for name in carried}
+    added |= {"base_value": base_values, "contributions": to_lists(contributions, list_lengths(runs["input_values"]))}
+    return pa.table({name: runs[name] for name in runs.column_names} | added)
 
 
 def _slot_values(present: np.ndarray, absent: np.ndarray, leaf_value: np.ndarray) -> np.ndarray:
+    points = (len(absent) + 1) // 2
     gain = present - absent
     integral = 0.0
-    for point, weight in zip(*np.polynomial.legendre.leggauss((absent.shape[1] + 1) // 2)):
-        factor = absent + gain * (point + 1) / 2
+    for point, weight in zip(*(_THREE_POINT_RULE if points <= 3 else np.polynomial.legendre.leggauss(points))):
+        factor = absent + gain * ((point + 1) / 2)
         # A factor is 0 only together with its gain, so what stands in for it doesn't matter.
-        integral = integral + weight / 2 * factor.prod(axis=-1, keepdims=True) / np.where(factor > 0, factor, 1)
-    return leaf_value[:, None] * gain * integral
+        integral = integral + weight / 2 * factor.prod(axis=-2, keepdims=True) / np.where(factor > 0, factor, 1)
+    return leaf_value * gain * integral

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.dates import calendar_columns, observed_date
 from wattloom.functions.entity_ids import id_parts
+from wattloom.functions.lookups import look_up
 from wattloom.functions.numeric import count_true, sample_std
 from wattloom.functions.projection import named
 from wattloom.operators.feed import SERIES_KEY, latest_per
@@ -59,7 +60,7 @@ def mean_of_day(rows: DataFrame, arrival: str) -> DataFrame:
 def subject_totals(entity_days: DataFrame) -> DataFrame:
     """Number and sum of the entities' daily values per site, day, measure and subject."""
     parts = id_parts(F.col("entity_id"))
-    measure = F.map_from_arrays(F.lit(list(MEASURES)), F.lit(list(MEASURES.values())))[F.col("property_name")]
+    measure = look_up(MEASURES, F.col("property_name"))
     subject = F.when(measure == "power", parts["id_name"]).otherwise(parts["id_room"])
     return (
         measured(entity_days)

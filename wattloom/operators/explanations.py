@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from wattloom.functions.display import contribution_text, direction
 from wattloom.functions.numeric import NEGLIGIBLE, snap_to_zero
 from wattloom.functions.projection import with_columns_once
-from wattloom.kernels.shapley import ATTRIBUTION_FIELDS, attribute_shard
+from wattloom.kernels.shapley import ATTRIBUTION_FIELDS, attribute_bucket
 from wattloom.operators.answers import INPUT_KEY
-from wattloom.operators.cogroups import apply_cogrouped
-from wattloom.operators.scoring import SHARD_KEY, Scores
+from wattloom.operators.buckets import BUCKET, apply_cogrouped
+from wattloom.operators.scoring import Scores
 from wattloom.runtime import checkpoint
 from wattloom.sources.registries import MODEL_KEY, declared_models
 
@@ -83,18 +83,18 @@ def input_importance(attributed: DataFrame) -> DataFrame:
 
 
 def _runs(scores: Scores) -> DataFrame:
-    runs = scores.rows.select("request_id", *SHARD_KEY, F.explode("runs").alias("model_id", "run"))
-    return runs.select("request_id", *SHARD_KEY, "model_id", "run.prediction", "run.input_values")
+    runs = scores.rows.select("request_id", BUCKET, "registry_id", F.explode("runs").alias("model_id", "run"))
+    return runs.select("request_id", BUCKET, *MODEL_KEY, "run.prediction", "run.input_values")
 
 
 def _attribute(runs: DataFrame, models: DataFrame, extra: list[str]) -> DataFrame:
     carried = ["input_names", *extra]
     forests = models.withColumn("input_names", F.col("inputs.input_name")).select(
-        *SHARD_KEY, "model_id", "trees", "centers", "spreads", *carried
+        BUCKET, *MODEL_KEY, "trees", "centers", "spreads", *carried
     )
     fields = [*runs.schema, *(forests.schema[name] for name in carried), *StructType.fromDDL(ATTRIBUTION_FIELDS)]
     attributed = apply_cogrouped(
-        runs, forests, SHARD_KEY, lambda shard, own: attribute_shard(shard, own, carried), StructType(fields)
+        runs, forests, BUCKET, lambda bucket, own: attribute_bucket(bucket, own, carried), StructType(fields)
     )
     exact = attributed.withColumnRenamed("contributions", "raw")
     return with_columns_once(exact, contributions=F.transform("raw", snap_to_zero)).drop("raw")

@@ -82,7 +82,8 @@ def state_history(readings: DataFrame) -> DataFrame:
     values = {
         column: F.when(F.col("property_name") == name, F.col("reading")) for name, column in STATE_COLUMNS.items()
     }
-    states = carry_forward(slice_groups(updates, ENTITY_KEY, TIME_ORDER), ENTITY_KEY, TIME_ORDER, values)
+    histories = slice_groups(updates, ENTITY_KEY, TIME_ORDER, sizes=readings.groupBy(ENTITY_KEY).count())
+    states = carry_forward(histories, ENTITY_KEY, TIME_ORDER, values)
     return states.select("update_id", *ENTITY_KEY, "observed_at", *values)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wattloom.kernels.site_training import ForestSettings
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.holdout import SETTINGS, center_and_spread, split_all_sites
-from wattloom.runtime import checkpoint, scratch_folder, task_count
+from wattloom.runtime import checkpoint, scratch_folder, task_count, use_all_cores
 from wattloom.sources.model_store import read_mllib_forests
 from wattloom.sources.registries import MODEL_KEY
 from wattloom.vocabulary import TRAINING_FEATURES
@@ -58,7 +58,8 @@ class FleetModel:
         if self.forest is None:
             return days.withColumn(name, F.lit(None).cast("double"))
         predicted = self.forest.transform(days.withColumn("_inputs", self.vector()))
-        return predicted.select(*days.columns, F.when(_all_present(self.inputs), F.col("_prediction")).alias(name))
+        known = F.when(_all_present(self.inputs), F.col("_prediction"))
+        return predicted.withColumn(name, known).drop("_inputs", "_prediction")
 
 
 @dataclass(frozen=True)
@@ -88,12 +89,13 @@ def fit_model(
     if scaled:
         model.centers, model.spreads = scaler
 
-    # MLlib draws its samples per partition and position, so both are made a function of the day.
+    # MLlib draws its samples per partition and position, so both are made a function of the data. Days with like
+    # targets also take like paths through the trees, which the CPU cache rewards.
     partitions = min(task_count(days.sparkSession), math.ceil(split.samples / _MIN_ROWS_PER_TASK))
     examples = (
         training.select(*DAY_KEY, model.vector().alias("_inputs"), target.cast("double").alias("_target"))
         .repartition(partitions, *DAY_KEY)
-        .sortWithinPartitions(*DAY_KEY)
+        .sortWithinPartitions("_target", *DAY_KEY)
     )
     regressor = RandomForestRegressor(
         featuresCol="_inputs",
@@ -128,7 +130,7 @@ def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettin
     candidates = sorted(specs.where(F.col("status").isNull()).collect(), key=lambda spec: spec.model_level)
     number_of = {(spec.registry_id, spec.model_id): number for number, spec in enumerate(candidates)}
     fitted: dict[int, FleetModel] = {}
-    days = features
+    days = use_all_cores(features, "obs_date")
 
     def input_column(spec: Row, item: Row) -> Column:
         if item.feature_pos is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.lookups import position_in
 from wattloom.operators.lineage import traced_models
 from wattloom.sources.registries import MODEL_KEY
 from wattloom.vocabulary import TEMPORAL_FEATURES
@@ -50,15 +51,11 @@ def bind_inputs(models: DataFrame, defaults: DataFrame, sensor_features: tuple[s
     Inputs bind by exact name. ``feature_pos`` is the input's place among the sensor features followed by the
     temporal ones; ``source_model`` is the dependency that feeds it.
     """
-
-    def position(names: tuple[str, ...]) -> Column:
-        return F.nullif(F.array_position(F.lit(list(names)), F.col("input_name")), F.lit(0)).cast("int") - 1
-
-    kind, source = F.col("kind"), F.col("input_source")
+    kind, name, source = F.col("kind"), F.col("input_name"), F.col("input_source")
     is_fed = F.array_contains("dependencies", source) & F.array_contains(F.col("outputs_of")[source], F.col("attribute"))
     bindings = {
-        "feature_pos": F.when(kind == "sensor", position(sensor_features)).when(
-            kind == "temporal", len(sensor_features) + position(TEMPORAL_FEATURES)
+        "feature_pos": F.when(kind == "sensor", position_in(sensor_features, name)).when(
+            kind == "temporal", len(sensor_features) + position_in(TEMPORAL_FEATURES, name)
         ),
         "source_model": F.when((kind == "model") & is_fed, source),
         "default_value": default_value(),

@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.runtime import broadcast_if_small, checkpoint, max_group_rows, task_count
+from wattloom.runtime import broadcast_if_small, checkpoint, max_group_rows, measured_checkpoint, task_count
 
 SLICE = "slice_no"
+POSITION = "sorted_position"
 WHOLE_GROUP = -1
 
 # monotonically_increasing_id() holds the partition above these bits and the row's position in it below.
@@ -21,7 +22,10 @@ _POSITION_BITS = 33
 
 @dataclass(frozen=True)
 class SlicedRows:
-    """Rows with a ``slice_no`` that cuts long groups into consecutive stretches; short groups stay whole."""
+    """Rows with a ``slice_no`` that cuts long groups into consecutive stretches; short groups stay whole.
+
+    The rows of long groups also have a ``sorted_position``, a single number that grows with their order.
+    """
 
     rows: DataFrame
     any_cut: bool
@@ -34,39 +38,45 @@ def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     still in that order, partition after partition.
     """
     placed = _sorted_with_position(rows, order)
-    ranged = placed.withColumn("_range", F.shiftright("_position", _POSITION_BITS))
+    ranged = placed.withColumn("_range", F.shiftright(POSITION, _POSITION_BITS))
     sizes = ranged.groupBy("_range").count().toArrow().sort_by("_range")
     starts = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
     offsets = rows.sparkSession.createDataFrame(pa.table({"_range": sizes["_range"], "_start": starts}))
     return (
         ranged.join(broadcast_if_small(offsets, len(starts)), "_range")
-        .withColumn(name, F.col("_start") + F.col("_position") % 2**_POSITION_BITS + 1)
+        .withColumn(name, F.col("_start") + F.col(POSITION) % 2**_POSITION_BITS + 1)
         .select(*rows.columns, name)
     )
 
 
-def slice_groups(rows: DataFrame, keys: list[str], order: list[str], limit: int | None = None) -> SlicedRows:
+def slice_groups(
+    rows: DataFrame, keys: list[str], order: list[str], *, limit: int | None = None, sizes: DataFrame | None = None
+) -> SlicedRows:
     """Cut every group of more than ``limit`` rows into slices that follow each other in ``order``.
 
-    One pre-aggregated count finds the long groups. Only their rows are sorted across the cluster, so slices
-    are even whatever the spread of the order columns. For huge groups a slice grows to the square root of
-    their rows, which bounds the number of slices just as much as their size.
+    One pre-aggregated count finds the long groups; a caller who has a cheaper estimate of each key's ``count``
+    passes it as ``sizes``. Only the rows of long groups are sorted across the cluster, so slices are even
+    whatever the spread of the order columns. For huge groups a slice grows to the square root of their rows,
+    which bounds the number of slices just as much as their size.
     """
     limit = limit or max_group_rows(rows.sparkSession)
-    long_groups = rows.groupBy(keys).count().where(F.col("count") > limit)
-    group_count, row_count = long_groups.agg(F.count("*"), F.sum("count")).first()
+    sizes = rows.groupBy(keys).count() if sizes is None else sizes
+    long_groups, group_count, row_count = measured_checkpoint(
+        sizes.where(F.col("count") > limit), F.count("*"), F.sum("count")
+    )
     whole = unsliced(rows)
     if not group_count:
         return whole
-    long_keys = broadcast_if_small(checkpoint(long_groups.select(keys)), group_count)
+    long_keys = broadcast_if_small(long_groups.select(keys), group_count)
     placed = _sorted_with_position(rows.join(long_keys, keys, "left_semi"), [*keys, *order])
-    cut = placed.withColumn(SLICE, F.expr(f"_position div {max(limit, math.isqrt(row_count))}")).drop("_position")
+    cut = placed.withColumn(SLICE, F.expr(f"{POSITION} div {max(limit, math.isqrt(row_count))}"))
     return SlicedRows(whole.rows.join(long_keys, keys, "left_anti").unionByName(cut), any_cut=True)
 
 
 def unsliced(rows: DataFrame) -> SlicedRows:
     """Rows whose groups are all known to be short."""
-    return SlicedRows(rows.withColumn(SLICE, F.lit(WHOLE_GROUP).cast("long")), any_cut=False)
+    whole = rows.selectExpr("*", f"bigint({WHOLE_GROUP}) AS {SLICE}", f"bigint(NULL) AS {POSITION}")
+    return SlicedRows(whole, any_cut=False)
 
 
 def carry_forward(sliced: SlicedRows, keys: list[str], order: list[str], values: dict[str, Column]) -> DataFrame:
@@ -81,10 +91,8 @@ def carry_forward(sliced: SlicedRows, keys: list[str], order: list[str], values:
     if not sliced.any_cut:
         return filled
 
-    def latest(name: str) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
-
-    slice_ends = marked.where(F.col(SLICE) != WHOLE_GROUP).groupBy(slice_key).agg(*map(latest, values))
+    latest = [F.expr(f"max_by({name}, nvl2({name}, {POSITION}, NULL)) AS {name}") for name in values]
+    slice_ends = marked.where(F.col(SLICE) != WHOLE_GROUP).groupBy(slice_key).agg(*latest)
     earlier_slices = Window.partitionBy(keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     inherited = F.struct(*(F.last(name, ignorenulls=True).over(earlier_slices).alias(name) for name in values))
     return (
@@ -106,6 +114,6 @@ def arrival_batches(rows: DataFrame, id_column: str, count: int) -> list[DataFra
 
 
 def _sorted_with_position(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Add a ``_position`` that grows with ``order``. Range bounds are sampled, so the outcome is stored."""
+    """Add a position that grows with ``order``. Range bounds are sampled, so the outcome is stored."""
     ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order).sortWithinPartitions(*order)
-    return checkpoint(ranges.withColumn("_position", F.monotonically_increasing_id()))
+    return checkpoint(ranges.withColumn(POSITION, F.monotonically_increasing_id()))

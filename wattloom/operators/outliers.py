@@ -1,7 +1,6 @@
 """The three-sigma rule on the power columns of the daily table.
 
-Statistics are per site and taken once, before anything is removed. A site has at most one row per date, so
-its window is as long as the calendar, however much the site reports.
+Statistics are per site and taken once, before anything is removed.
 """
 
 from __future__ import annotations
@@ -9,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.lookups import position_in
 from wattloom.functions.numeric import add_up, sample_std, snap_to_zero
 from wattloom.operators.daily import DAY_KEY
 from wattloom.vocabulary import DEVICE_COLUMNS, DEVICE_NAMES, MISSING, POWER_COLUMNS
@@ -25,23 +25,12 @@ def is_outside(value: Column, lower_bound: Column, upper_bound: Column) -> Colum
     return F.coalesce((margin > 0) & ((value < lower_bound - margin) | (value > upper_bound + margin)), F.lit(False))
 
 
-def check_days(days: DataFrame, *, ignore_missing: bool = False, name: str = "checks") -> DataFrame:
-    """Add an array with value, bounds and verdict of every power column.
+def check_days(days: DataFrame, *, ignore_missing: bool = False) -> DataFrame:
+    """Add ``checks``: an array with value, bounds and verdict of every power column.
 
     The -1 marker counts as an ordinary value unless ``ignore_missing`` is set.
     """
-    site = Window.partitionBy("site_id")
-
-    def bounded(column: str) -> Column:
-        value = F.nullif(F.col(column), F.lit(MISSING)) if ignore_missing else F.col(column)
-        bounds = _bounds(F.avg(value).over(site), sample_std(value, site))
-        return F.struct(F.lit(column).alias("column_name"), value.alias("power"), *bounds)
-
-    def judged(check: Column) -> Column:
-        return check.withField("is_outlier", is_outside(check["power"], check["lower_bound"], check["upper_bound"]))
-
-    with_bounds = days.withColumn(name, F.array(*map(bounded, POWER_COLUMNS)))
-    return with_bounds.withColumn(name, F.transform(name, judged))
+    return _check(days, {"checks": ignore_missing})
 
 
 def kept_days(checked: DataFrame) -> DataFrame:
@@ -56,17 +45,17 @@ def outlier_values(checked: DataFrame) -> DataFrame:
 
 def column_summary(checked: DataFrame) -> DataFrame:
     """Per site and power column: its bounds and how many days, and which share of them, break them."""
-    outliers = F.count_if("is_outlier")
     return (
         checked.select("site_id", F.inline_outer("checks"))
         .groupBy("site_id", "column_name", "lower_bound", "upper_bound")
-        .agg(outliers.alias("outliers"), (100 * outliers / F.count("*")).alias("outlier_pct"))
+        .agg(F.count("*").alias("days"), F.count_if("is_outlier").alias("outliers"))
+        .withColumn("outlier_pct", 100 * F.col("outliers") / F.col("days"))
     )
 
 
 def worst_columns(checked: DataFrame, limit: int) -> DataFrame:
     """Each site's columns with the most outliers. Ties keep the order of the table's columns."""
-    table_order = F.array_position(F.lit(list(POWER_COLUMNS)), F.col("column_name"))
+    table_order = position_in(POWER_COLUMNS, F.col("column_name"))
     place = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("outliers"), table_order))
     return (
         column_summary(checked)
@@ -97,7 +86,7 @@ def before_and_after(checked: DataFrame) -> DataFrame:
 
 def marker_verdicts(days: DataFrame) -> DataFrame:
     """Per day: the verdict with missing values left out, beside the one in which -1 counts as a value."""
-    checked = check_days(check_days(days, ignore_missing=True), name="checks_with_marker")
+    checked = _check(days, {"checks": True, "checks_with_marker": False})
     return checked.select(
         *DAY_KEY,
         F.size(F.array_remove(F.col("checks.is_outlier"), False)).alias("outlier_columns"),
@@ -113,13 +102,43 @@ def device_bounds(days: DataFrame) -> DataFrame:
         days.unpivot("site_id", by_name, "device_name", "power")
         .where(F.col("power") != MISSING)
         .groupBy("site_id", "device_name")
-        .agg(*_bounds(F.avg("power"), sample_std(F.col("power"))))
+        .agg(*_bounds(F.col("power")))
         .where(F.col("lower_bound") < F.col("upper_bound"))
     )
 
 
-def _bounds(mean: Column, std: Column) -> list[Column]:
-    return [(mean - SIGMAS * std).alias("lower_bound"), (mean + SIGMAS * std).alias("upper_bound")]
+def _check(days: DataFrame, ignores_missing: dict[str, bool]) -> DataFrame:
+    """Add one array of checks per name. Bounds are aggregated to one row per site before they meet the days."""
+
+    def counted(power: Column, name: str) -> Column:
+        return F.when(power != MISSING, power) if ignores_missing[name] else power
+
+    def checks(name: str) -> Column:
+        def check(column: Column) -> Column:
+            power, bounds = counted(F.col("powers")[column["position"]], name), column[name]
+            return F.struct(
+                F.lit(list(POWER_COLUMNS))[column["position"]].alias("column_name"),
+                power.alias("power"),
+                *(bounds[side].alias(side) for side in ("lower_bound", "upper_bound")),
+                is_outside(power, bounds["lower_bound"], bounds["upper_bound"]).alias("is_outlier"),
+            )
+
+        return F.transform("power_columns", check).alias(name)
+
+    days = days.withColumn("powers", F.array(*POWER_COLUMNS))
+    sites = (
+        days.select("site_id", F.posexplode("powers").alias("position", "power"))
+        .groupBy("site_id", "position")
+        .agg(*(F.struct(*_bounds(counted(F.col("power"), name))).alias(name) for name in ignores_missing))
+        .groupBy("site_id")
+        .agg(F.collect_list(F.struct("position", *ignores_missing)).alias("power_columns"))
+    )
+    return days.join(sites, "site_id").select("*", *map(checks, ignores_missing)).drop("powers", "power_columns")
+
+
+def _bounds(value: Column) -> list[Column]:
+    mean, reach = F.avg(value), SIGMAS * sample_std(value)
+    return [(mean - reach).alias("lower_bound"), (mean + reach).alias("upper_bound")]
 
 
 def _is_kept(checks: str) -> Column:

@@ -1,28 +1,30 @@
 """Running cascades of stored models over requests or daily rows.
 
-Spark plans each row, fills in last-known sensor values and brings rows together with their registry's forests.
-A busy registry is dealt into shards that each get a copy of its forests. Nothing else is copied: forests are
-neither broadcast nor joined to single rows. All levels of a cascade are then evaluated in one pass per shard.
+Spark plans each row, fills in last-known sensor values and brings rows together with their registry's forests in
+buckets of even size. Forests are neither broadcast nor joined to single rows. All levels of all cascades in a
+bucket are then evaluated in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from wattloom.functions.dates import calendar_columns, weekday_cycle
-from wattloom.kernels.cascade import PLAN_COLUMNS, run_shard, runs_type
-from wattloom.operators.cogroups import apply_cogrouped
+from wattloom.kernels.cascade import PLAN_COLUMNS, run_bucket, runs_type
+from wattloom.operators.buckets import BUCKET, SHARD_KEY, Buckets, apply_cogrouped
 from wattloom.operators.daily import DAY_KEY
+from wattloom.operators.features import training_features
 from wattloom.operators.model_catalog import cascade_steps
-from wattloom.operators.ordering import SLICE, WHOLE_GROUP, SlicedRows, carry_forward, slice_groups, unsliced
+from wattloom.operators.ordering import POSITION, SLICE, WHOLE_GROUP, SlicedRows, carry_forward, slice_groups, unsliced
 from wattloom.operators.planning import is_runnable, plan, reached_models, serving_graphs
-from wattloom.runtime import broadcast_if_small, checkpoint, max_group_rows
-from wattloom.sources.registries import parse_registries
+from wattloom.runtime import checkpoint, measured_checkpoint
+from wattloom.sources.registries import MODEL_KEY, parse_registries
 from wattloom.vocabulary import HISTORY_FEATURES, REQUEST_FEATURES, TEMPORAL_FEATURES, VALUE_COLUMNS
 
 # Requests of one site to one registry form a history, along which last-known values are passed on.
@@ -30,12 +32,8 @@ HISTORY_KEY = ["site_id", "registry_id"]
 BY_TIME = ("requested_at", "request_id")
 BY_ARRIVAL = ("request_id",)
 
-SHARD_KEY = ["registry_id", "shard"]
 DAILY_FEATURES = (*VALUE_COLUMNS, *HISTORY_FEATURES)
 
-# Scoring a row costs far more than moving it through a window, so a shard is this much smaller than a group.
-_SHARDS_PER_GROUP = 10
-
 
 @dataclass(frozen=True)
 class Cascades:
@@ -47,7 +45,7 @@ class Cascades:
 
 @dataclass(frozen=True)
 class Scores:
-    """Scored ``rows``, each with a map of its ``runs`` by model id, and the ``models`` of every shard."""
+    """Scored ``rows``, each with a map of its ``runs`` by model id, and the ``models`` of every bucket."""
 
     rows: DataFrame
     models: DataFrame
@@ -80,108 +78,76 @@ def score_requests(
     :param keep: further columns of the request or the graph to keep
     :param with_inputs: whether each run lists the value and origin of its inputs
     """
-    shards = _Shards(requests)
-    live = [F.col(name) for name in REQUEST_FEATURES]
+    buckets = Buckets(requests.groupBy("registry_id").count())
     sliced = unsliced(requests)
     if order:
-        if shards.any_busy:
-            sliced = slice_groups(requests, HISTORY_KEY, list(order), shards.size)
-        latest = {f"latest_{name}": F.col(name) for name in REQUEST_FEATURES}
-        rows, values = carry_forward(sliced, HISTORY_KEY, list(order), latest), list(map(F.col, latest))
-        lot = F.hash("site_id") + F.col(SLICE)
+        if buckets.any_busy:
+            sliced = slice_groups(requests, HISTORY_KEY, list(order), limit=buckets.size)
+        latest = {f"latest_{name}": F.expr(name) for name in REQUEST_FEATURES}
+        rows, values = carry_forward(sliced, HISTORY_KEY, list(order), latest), list(latest)
+        lot = F.hash("site_id", SLICE)
     else:
-        rows, values, lot = sliced.rows, live, F.hash("request_id")
-    earlier = None
+        rows, values, lot = sliced.rows, REQUEST_FEATURES, F.hash("request_id")
+    earlier = "NULL"
     if memory is not None:
-        rows = rows.join(memory, HISTORY_KEY, "left")
-        values = [F.coalesce(value, F.col("known_features")[name]) for value, name in zip(values, REQUEST_FEATURES)]
-        earlier = F.col("known_predictions")
-
-    rows = rows.withColumns(_kernel_inputs(live, values, F.col("requested_at").cast("date"), earlier))
-    rows = shards.deal(rows, lot).join(shards.copy(cascades.graphs), SHARD_KEY, "left")
-    planned = plan(rows.withColumns(overrides or {})).withColumn("is_lent", F.lit(False))
+        rows, earlier = rows.join(memory, HISTORY_KEY, "left"), "known_predictions"
+        values = [f"coalesce({value}, known_features['{name}'])" for value, name in zip(values, REQUEST_FEATURES)]
+
+    rows = rows.withColumns(_kernel_inputs(REQUEST_FEATURES, values, F.col("requested_at").cast("date"), earlier))
+    rows = buckets.deal(rows, lot).join(buckets.copy(cascades.graphs).drop(BUCKET), SHARD_KEY, "left")
+    planned = plan(rows.withColumns(overrides or {})).withColumn("is_copy", F.lit(False))
+    kept = ["request_id", *HISTORY_KEY, BUCKET, "outputs", *keep]
+    sent = [*kept, "requested_at", SLICE, "is_copy", *PLAN_COLUMNS]
     if sliced.any_cut:
-        cut = checkpoint(planned.where(F.col(SLICE) != WHOLE_GROUP))
-        lent = shards.deal(_lenders(cut, list(order)), lot).withColumn("is_lent", F.lit(True))
-        planned = planned.where(F.col(SLICE) == WHOLE_GROUP).unionByName(cut).unionByName(lent)
-
-    kept = ["request_id", "site_id", *SHARD_KEY, "outputs", *keep]
-    models = shards.copy(_runnable(cascades.steps))
-    scored = _run(
-        planned.select(*kept, "requested_at", SLICE, "is_lent", *PLAN_COLUMNS),
-        models,
-        history=["site_id", SLICE] if order else [],
-        order=list(order or ()),
-        with_inputs=with_inputs,
-    )
-    return Scores(scored.where(~F.col("is_lent")).select(*kept, "runs"), models)
+        cut = checkpoint(planned.where(F.col(SLICE) != WHOLE_GROUP).select(*sent, POSITION, _model_uses()))
+        copies = buckets.deal(_lenders(cut), lot).withColumn("is_copy", F.lit(True))
+        parts = planned.where(F.col(SLICE) == WHOLE_GROUP), cut, copies
+        planned = reduce(DataFrame.union, (part.select(sent) for part in parts))
+
+    models = buckets.copy(_runnable(cascades.steps))
+    history = [*HISTORY_KEY, SLICE] if order else []
+    scored = _run(planned.select(sent), models, history, list(order or ()), with_inputs)
+    return Scores(scored.where(~F.col("is_copy")).select(*kept, "runs"), models)
 
 
 def score_days(
-    days: DataFrame, parsed: DataFrame, model_files: DataFrame, defaults: DataFrame, *keep: Column
+    site_days: DataFrame, parsed: DataFrame, model_files: DataFrame, defaults: DataFrame, *keep: Column
 ) -> DataFrame:
     """Run every model of each site's own registries on all its days: ``runs`` per registry and date.
 
-    ``days`` has true nulls and its history features. A missing feature takes its latest value on the site's
-    earlier days. ``keep`` are further columns, computed from the day and the parsed registry.
+    A missing feature takes its latest value on the site's earlier days. ``keep`` are further columns, computed
+    from the day's noise-free training features and the parsed registry.
     """
-    own = parsed.where(F.col("site_id").isNotNull())
-    so_far = Window.partitionBy("site_id").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
-    live = [F.col(name) for name in DAILY_FEATURES]
-    latest = [F.last(value, ignorenulls=True).over(so_far) for value in live]
-    # A registry has one row per date here, so it never needs more than one shard.
-    one_shard = F.lit(0).alias("shard")
+    own = checkpoint(parsed.where(F.col("site_id").isNotNull()))
+    buckets = Buckets(site_days.groupBy("site_id").count().join(own.select(HISTORY_KEY), "site_id"))
+    so_far = "(PARTITION BY site_id ORDER BY obs_date ROWS UNBOUNDED PRECEDING)"
+    latest = [f"last({name}, true) OVER {so_far}" for name in DAILY_FEATURES]
+    # The days are already sorted by site. The hint keeps them from being broadcast for their small files.
     rows = (
-        days.withColumns(_kernel_inputs(live, latest, F.col("obs_date")))
-        .join(own.withColumn("run_models", F.col("models.model_id")), "site_id")
-        .select("registry_id", one_shard, *DAY_KEY, *keep, *PLAN_COLUMNS)
+        training_features(site_days, noisy=False)
+        .withColumns(_kernel_inputs(DAILY_FEATURES, latest, F.col("obs_date")))
+        .join(own.withColumn("run_models", F.col("models.model_id")).hint("merge"), "site_id")
     )
-    models = _runnable(cascade_steps(own, model_files, defaults, DAILY_FEATURES)).select("*", one_shard)
-    return _run(rows, models, history=[], order=[], with_inputs=False).drop("shard")
-
-
-class _Shards:
-    """How many shards each registry gets. Only the busy registries are listed; all others have one."""
-
-    def __init__(self, requests: DataFrame) -> None:
-        self.size = max(1, max_group_rows(requests.sparkSession) // _SHARDS_PER_GROUP)
-        shard_count = F.ceil(F.least(F.col("count") / self.size, F.sqrt("count"))).cast("int")
-        loads = requests.groupBy("registry_id").count().where(F.col("count") > self.size)
-        busy_count = loads.count()
-        self.any_busy = busy_count > 0
-        if self.any_busy:
-            self._busy = broadcast_if_small(checkpoint(loads.select("registry_id", shard_count.alias("shards"))), busy_count)
-
-    def deal(self, rows: DataFrame, lot: Column) -> DataFrame:
-        """Give each row a ``shard``. Rows of a registry with the same ``lot`` number stay together."""
-        return self._with_shard(rows, F.pmod(lot, F.col("shards")).cast("int"))
-
-    def copy(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``shard`` of its registry."""
-        return self._with_shard(rows, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-
-    def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
-        if not self.any_busy:
-            return rows.withColumn("shard", F.lit(0))
-        counted = rows.join(self._busy, "registry_id", "left").fillna({"shards": 1})
-        return counted.withColumn("shard", shard).drop("shards")
+    dealt = buckets.deal(rows, F.unix_date("obs_date")).select("registry_id", BUCKET, *DAY_KEY, *keep, *PLAN_COLUMNS)
+    models = buckets.copy(_runnable(cascade_steps(own, model_files, defaults, DAILY_FEATURES)))
+    return _run(dealt, models, history=[], order=[], with_inputs=False).drop(BUCKET)
 
 
 def _runnable(steps: DataFrame) -> DataFrame:
-    return steps.where(is_runnable()).select("registry_id", "model_id", "ancestors", "inputs", "trees", "centers", "spreads")
+    return steps.where(is_runnable()).select(*MODEL_KEY, "ancestors", "inputs", "trees", "centers", "spreads")
 
 
-def _kernel_inputs(
-    live: list[Column], values: list[Column], date: Column, earlier: Column | None = None
-) -> dict[str, Column]:
-    temporal = calendar_columns(date) | weekday_cycle(date)
-    if earlier is None:
-        earlier = F.lit(None).cast("map<string, double>")
+def _kernel_inputs(live: Sequence[str], values: Sequence[str], date: Column, earlier: str = "NULL") -> dict[str, Column]:
+    """The kernel's columns from SQL expressions: each feature as it came and as filled, and earlier predictions."""
+    of_date = calendar_columns(date) | weekday_cycle(date)
+    temporal = F.array(*(of_date[name] for name in TEMPORAL_FEATURES))
+    stale = [f"{value} IS NULL" for value in live] + ["false"] * len(TEMPORAL_FEATURES)
+    predictions = F.expr(f"CAST({earlier} AS map<string, double>)")
     return {
-        "features": F.array(*values, *(temporal[name] for name in TEMPORAL_FEATURES)),
-        "features_stale": F.array(*(value.isNull() for value in live), *[F.lit(False)] * len(TEMPORAL_FEATURES)),
-        "earlier_models": F.map_keys(earlier),
-        "earlier_predictions": F.map_values(earlier),
+        "features": F.concat(F.expr(f"array({', '.join(values)})"), temporal),
+        "features_stale": F.expr(f"array({', '.join(stale)})"),
+        "earlier_models": F.map_keys(predictions),
+        "earlier_predictions": F.map_values(predictions),
     }
 
 
@@ -189,37 +155,39 @@ def _run(rows: DataFrame, models: DataFrame, history: list[str], order: list[str
     schema = StructType([field for field in rows.schema if field.name not in PLAN_COLUMNS])
     schema.add("runs", DataType.fromDDL(runs_type(with_inputs)))
     return apply_cogrouped(
-        rows, models, SHARD_KEY, lambda shard, steps: run_shard(shard, steps, history, order, with_inputs), schema
+        rows, models, BUCKET, lambda bucket, own: run_bucket(bucket, own, history, order, with_inputs), schema
     )
 
 
-def _lenders(cut: DataFrame, order: list[str]) -> DataFrame:
+def _model_uses() -> Column:
+    """The runnable models that a request reaches. One that isn't among its ``run_models`` was offline."""
+    return F.filter("runnable", lambda model: F.array_contains(reached_models(), model["model_id"])).alias("uses")
+
+
+def _lenders(cut: DataFrame) -> DataFrame:
     """Copies of the earlier requests that each slice of a long history needs in order to stand alone.
 
     A request whose source model is offline borrows that model's prediction from the last request in which it
     ran. If that lender lies in an earlier slice, it is copied into the borrower's and scored there again. It
     may have borrowed in turn, but only from models further upstream, so a slice needs a handful of copies.
     """
-    uses = (
-        cut.select("*", F.inline("runnable"))
-        .where(F.array_contains(reached_models(), F.col("model_id")))
-        .select(*HISTORY_KEY, SLICE, *order, "model_id", "ancestors", F.expr("array_contains(run_models, model_id) AS ran"))
+    ran = F.array_contains("run_models", F.col("model_id")).alias("ran")
+    uses = cut.select("*", F.inline("uses")).select(
+        *HISTORY_KEY, SLICE, POSITION, "request_id", "model_id", "ancestors", ran
     )
-    last_run = {"lender": F.when(F.col("ran"), F.struct("request_id", SLICE))}
+    last_run = {"lender_id": F.expr("if(ran, request_id, NULL)"), "lender_slice": F.expr(f"if(ran, {SLICE}, NULL)")}
     loans = checkpoint(
-        carry_forward(SlicedRows(uses, any_cut=True), [*HISTORY_KEY, "model_id"], order, last_run)
-        .where(~F.col("ran") & F.col("lender").isNotNull())
-        .select("request_id", SLICE, "ancestors", "lender")
+        carry_forward(SlicedRows(uses, any_cut=True), [*HISTORY_KEY, "model_id"], [POSITION], last_run)
+        .where("NOT ran AND lender_id IS NOT NULL")
+        .select("request_id", SLICE, "ancestors", *last_run)
     )
     found = []
-    open_loans = loans.where(F.col("lender")[SLICE] != F.col(SLICE))
-    while not found or not found[-1].isEmpty():
-        found.append(checkpoint(open_loans.select(SLICE, "lender.request_id", "ancestors").distinct()))
-        open_loans = (
-            found[-1]
-            .withColumnRenamed("ancestors", "needed_by")
-            .join(loans.drop(SLICE), "request_id")
-            .where(F.col("ancestors") < F.col("needed_by"))
-        )
-    copies = reduce(DataFrame.union, found).select(SLICE, "request_id").distinct()
-    return cut.drop(SLICE, "shard").join(copies, "request_id")
+    open_loans = loans.where(F.col("lender_slice") != F.col(SLICE))
+    while True:
+        needed = open_loans.selectExpr(SLICE, "lender_id AS request_id", "ancestors AS needed_for").distinct()
+        needed, count = measured_checkpoint(needed, F.count("*"))
+        found.append(needed)
+        if not count:
+            break
+        open_loans = needed.join(loans.drop(SLICE), "request_id").where("ancestors < needed_for")
+    return cut.drop(SLICE).join(reduce(DataFrame.union, found).select(SLICE, "request_id").distinct(), "request_id")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, distinct_updates
+from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, distinct_updates, latest_per
 from wattloom.operators.ordering import carry_forward, slice_groups
 from wattloom.operators.twin_state import STATE_FIELDS
-from wattloom.runtime import checkpoint
+from wattloom.operators.twin_structure import ATTR_FIELDS
+from wattloom.runtime import checkpoint, measured_checkpoint
 
 
 def catalog_subscriptions(catalog: DataFrame) -> DataFrame:
@@ -54,31 +55,53 @@ def match_counts(readings: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return everyone.join(matched, "subscription_id", "left").fillna(0, ["matches", "entities"])
 
 
-def notified_state(
+def notified_values(
     initial_state: DataFrame, changes: DataFrame, subscriptions: DataFrame, order: list[str]
 ) -> DataFrame:
-    """What subscribers get to see when ``changes`` are applied to ``initial_state`` in ``order``.
+    """Each value that reaches a subscriber when ``changes`` are applied to ``initial_state``, once.
 
-    One row per watched change and property that its entity has by then. ``cause`` holds the change's order
-    columns, entity type and property; the other columns are the state of the row's own property.
-
-    Each watched change puts a probe into the history of every property of its entity, and the state is
-    carried forward onto the probes. No change is ever paired with the earlier changes of its entity.
+    A watched change is always sent. Any other value is sent only if a watched change of its entity comes before
+    it is overwritten. ``position`` holds a change's ``order`` columns, and is null for an initial value.
     """
-    position = F.struct(*order).alias("position")
-    state = F.struct(*STATE_FIELDS).alias("state")
-    history = changes.select(*SERIES_KEY, position, state).unionByName(
-        initial_state.select(*SERIES_KEY, state), allowMissingColumns=True
+    values = changes.select(*SERIES_KEY, "entity_type", *STATE_FIELDS, F.struct(*order).alias("position"))
+    watched = join_subscriptions(values, subscriptions, "left_semi").drop("entity_type")
+    unwatched = checkpoint(join_subscriptions(values, subscriptions, "left_anti").drop("entity_type"))
+
+    # Between two notifications of an entity, only the last value of each unwatched property is left to be sent.
+    marks = watched.join(unwatched.select(ENTITY_KEY).distinct(), ENTITY_KEY, "left_semi")
+    timeline = marks.selectExpr(*ENTITY_KEY, "position").unionByName(unwatched, allowMissingColumns=True)
+    is_mark = F.col("property_name").isNull()
+    last_mark = {"notified_at": F.when(is_mark, F.col("position"))}
+    waiting = carry_forward(slice_groups(timeline, ENTITY_KEY, ["position"]), ENTITY_KEY, ["position"], last_mark)
+    waiting = waiting.where(~is_mark).unionByName(initial_state, allowMissingColumns=True)
+    left_over = latest_per(waiting, [*SERIES_KEY, "notified_at"], ["position"], *STATE_FIELDS)
+
+    notifications = watched.groupBy(ENTITY_KEY).agg(
+        F.min_by("property_name", "position").alias("first_cause"), F.max("position").alias("last_position")
     )
-    probes = (
-        join_subscriptions(changes, subscriptions, "left_semi")
-        .select(*ENTITY_KEY, position, F.struct(*order, "entity_type", "property_name").alias("cause"))
-        .join(history.select(SERIES_KEY).distinct(), ENTITY_KEY)
+    # An initial value is lost if the entity's very first notification is caused by overwriting it.
+    is_sent = F.coalesce(F.col("position") < F.col("last_position"), F.col("property_name") != F.col("first_cause"))
+    return watched.unionByName(left_over.join(notifications, ENTITY_KEY).where(is_sent).select(watched.columns))
+
+
+def with_entity_state(updates: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each distinct update with its entity's state after it as ``attrs``, and the ``subscription_ids`` it fires.
+
+    Updates apply in the order of their ids. The properties of each entity are numbered, so that one column per
+    number can carry them forward whatever they are called.
+    """
+    series_key = [*SERIES_KEY, "entity_type"]
+    series, slot_count = measured_checkpoint(
+        join_subscriptions(updates.groupBy(series_key).count(), subscriptions, "left")
+        .groupBy(*series_key, "count")
+        .agg(F.collect_list("subscription_id").alias("subscription_ids"))
+        .withColumn("slot", F.dense_rank().over(Window.partitionBy(ENTITY_KEY).orderBy("property_name"))),
+        F.max("slot"),
     )
-    timeline = checkpoint(
-        history.unionByName(probes, allowMissingColumns=True).withColumn("is_probe", F.col("cause").isNotNull())
+    slots = {f"slot_{n}": F.when(F.col("slot") == n, F.struct(*ATTR_FIELDS)) for n in range(1, max(1, slot_count) + 1)}
+    numbered = updates.distinct().join(series.drop("count"), series_key)
+    sizes = series.groupBy(ENTITY_KEY).agg(F.sum("count").alias("count"))
+    histories = slice_groups(numbered, ENTITY_KEY, ["update_id"], sizes=sizes)
+    return carry_forward(histories, ENTITY_KEY, ["update_id"], slots).select(
+        *updates.columns, F.array_compact(F.array(*slots)).alias("attrs"), "subscription_ids"
     )
-    # The initial state has no position and sorts first; a probe sorts right behind the change that caused it.
-    sequence = ["position", "is_probe"]
-    filled = carry_forward(slice_groups(timeline, SERIES_KEY, sequence), SERIES_KEY, sequence, {"state": F.col("state")})
-    return filled.where(F.col("is_probe") & F.col("state").isNotNull()).select(*SERIES_KEY, "state.*", "cause")

@@ -9,7 +9,7 @@ from wattloom.functions.dates import observed_date
 from wattloom.operators import daily, outliers
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.feed import SERIES_KEY, with_values
-from wattloom.operators.subscriptions import notified_state
+from wattloom.operators.subscriptions import notified_values
 from wattloom.operators.twin_state import stored_state
 from wattloom.plans.output import JobOutput
 from wattloom.plans.twin import replay_exports
@@ -57,14 +57,14 @@ def exports_to_daily_table(
     """The whole telemetry path: the twin's ``state``, the ``properties`` its subscribers hear of, the ``daily`` table."""
     out = replay_exports(series_catalog, series_files, twin_entities, output)
     accepted = out["events"].where(F.col("outcome") == "accepted").withColumn("entity_type", F.col("stored_type"))
-    notified = notified_state(stored_state(twin_entities), accepted, twin_subscriptions, EVENT_ORDER)
+    notified = notified_values(stored_state(twin_entities), accepted, twin_subscriptions, EVENT_ORDER)
     properties = out.write(
         "properties",
         with_property_folder(notified.dropna(subset=["reading", "observed_at"])),
         partition_by=PROPERTY_FOLDER,
         property_rows=F.count("*"),
     )
-    days = daily.widen(daily.subject_totals(daily.last_of_day(daily.measured(properties), "cause")))
+    days = daily.widen(daily.subject_totals(daily.last_of_day(daily.measured(properties), "position")))
     write_daily(out, daily.days_of_powered_sites(days))
     return out
 

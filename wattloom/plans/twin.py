@@ -10,7 +10,6 @@ from wattloom.operators.feed import SERIES_KEY, with_values
 from wattloom.operators.ordering import number_rows
 from wattloom.operators.subscriptions import catalog_subscriptions
 from wattloom.plans.output import JobOutput
-from wattloom.runtime import checkpoint
 from wattloom.sources import series_files as exports
 from wattloom.sources.batch_tables import AppendTable, Progress, UpsertTable
 
@@ -109,12 +108,12 @@ class TwinStore:
             return False
         if not self.state.exists(before=1):
             self.state.upsert(self._initial, 0)
-        updates = checkpoint(with_values(self._progress.unseen(readings, batch_id)).distinct())
-        changes = twin_state.net_changes(updates, F.col("update_id"))
+        updates = with_values(self._progress.unseen(readings, batch_id))
+        changes = twin_state.net_changes(updates.distinct(), F.col("update_id"))
         merged = twin_state.apply_changes(self.state.read(before=batch_id), changes).where(F.col("applied") > 0)
         counters = {"last_update_id": F.col("last_applied"), "updates": F.col("updates") + F.col("applied")}
         self.state.upsert(merged.withColumns(counters).select(self._initial.columns), batch_id)
-        self.rejected.write(twin_state.rejected_updates(updates, self._entities), batch_id)
+        self.rejected.write(twin_state.rejected_updates(updates, self._entities).distinct(), batch_id)
         self._progress.record(readings, batch_id)
         return True
 

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.wattloom.maxGroupRows"
@@ -44,6 +44,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *figures: Column) -> tuple:
+    """A :func:`checkpoint`, followed by the values of some aggregates that are taken in the same pass."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, *(figure.alias(str(n)) for n, figure in enumerate(figures))))
+    return stored, *(observation.get.get(str(n)) or 0 for n in range(len(figures)))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions to give work that is heavy for its size, which adaptive execution would merge."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

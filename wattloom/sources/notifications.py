@@ -51,16 +51,17 @@ def body_properties(bodies: DataFrame) -> DataFrame:
     """One row per property of every entity. A JSON number goes to ``reading``, a string to ``value_string``."""
     members = body_entities(bodies).select("*", F.explode_outer("properties").alias("property_name", "member"))
     value = F.col("member.value")
-    typed = members.where(F.col("member").isNotNull()).withColumn("json_type", F.schema_of_variant(value))
-    return typed.select(
+    # Of all JSON values only strings cast to binary, and of the others only numbers start like one.
+    is_string, text = value.try_cast("binary").isNotNull(), value.try_cast("string")
+    return members.where(F.col("member").isNotNull()).select(
         "notification_id",
         "entity_pos",
         "property_name",
         "site_id",
         "entity_id",
         "entity_type",
-        F.when(F.col("json_type").rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double")).alias("reading"),
-        F.when(F.col("json_type") == "STRING", value.try_cast("string")).alias("value_string"),
+        F.when(~is_string & text.rlike(r"\A-?\d"), text.try_cast("double")).alias("reading"),
+        F.when(is_string, text).alias("value_string"),
         F.col("member.observedAt").alias("observed_text"),
         F.col("member.unitCode").alias("unit_code"),
     )
@@ -95,15 +96,17 @@ def entity_json(identity: Column, attrs: Column) -> Column:
         )
         return F.struct(attr["property_name"], content)
 
-    def members_of(value: Column) -> Column:
-        text = F.to_json(value, {"ignoreNullFields": "true"})
-        return F.nullif(F.regexp_replace(text, r"\A\{|\}\z", ""), F.lit(""))
-
     nameable = F.filter(attrs, lambda attr: ~attr["property_name"].isin(RESERVED_MEMBERS))
-    properties = F.map_from_entries(F.transform(nameable, member))
-    return F.concat(F.lit("{"), F.concat_ws(",", members_of(identity), members_of(properties)), F.lit("}"))
+    head, properties = (
+        F.to_json(value, {"ignoreNullFields": "true"})
+        for value in (identity, F.map_from_entries(F.transform(nameable, member)))
+    )
+    # The two objects become one by dropping the braces between them.
+    joined = F.concat(F.regexp_replace(head, r"\}\z", ","), F.substr(properties, F.lit(2)))
+    return F.when(F.size(nameable) > 0, joined).otherwise(head)
 
 
 def notification_json(subscription_id: Column, entity: Column) -> Column:
     """The body that tells one subscription about one entity, given as JSON text."""
-    return F.format_string('{"type":"Notification","subscriptionId":"%d","data":[%s]}', subscription_id, entity)
+    opening = F.concat(F.lit('{"type":"Notification","subscriptionId":"'), subscription_id.cast("string"))
+    return F.concat(opening, F.lit('","data":['), entity, F.lit("]}"))

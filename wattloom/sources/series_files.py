@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.entity_ids import series_entity_id
 from wattloom.functions.projection import with_columns_once
-from wattloom.functions.text import parse_number, parse_time, split_cells, unquote
+from wattloom.functions.text import parse_number, parse_time, split_cells
 from wattloom.runtime import task_count
 from wattloom.sources.files import read_text_files
 from wattloom.vocabulary import DEVICE
@@ -140,8 +140,12 @@ def initial_values(catalog: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    split = with_columns_once(files, lines=F.split("csv_text", "\r?\n"))
-    return with_columns_once(split, header=F.transform(split_cells(F.col("lines")[0]), unquote))
+    split = with_columns_once(files, lines=F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n"))
+    return with_columns_once(split, header=F.transform(split_cells(F.col("lines")[0]), _undoubled))
+
+
+def _undoubled(name: Column) -> Column:
+    return F.replace(name, F.lit('""'), F.lit('"'))
 
 
 def _time_column() -> Column:
@@ -168,7 +172,7 @@ def _data_lines(catalog: DataFrame, files: DataFrame, time_column: Column, value
         return F.array_position("header", name).cast("int") - 1
 
     def cell(index: Column) -> Column:
-        return F.coalesce(unquote(F.get("cells", index)), F.lit(""))
+        return F.coalesce(F.get("cells", index), F.lit(""))
 
     first_line_numbers = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(_BLOCK_LINES))
     line_blocks = F.transform(

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from wattloom.functions.dates import instant_as_date, wall_time_as_instant
 from wattloom.functions.entity_ids import id_parts
 from wattloom.operators import daily, outliers
-from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, distinct_updates, latest_per, with_values
-from wattloom.operators.subscriptions import join_subscriptions, notified_state
+from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, latest_per, with_values
+from wattloom.operators.subscriptions import with_entity_state
 from wattloom.operators.twin_state import STATE_FIELDS
-from wattloom.operators.twin_structure import ATTR_FIELDS
 from wattloom.runtime import checkpoint
 from wattloom.sources import series_files as exports
 from wattloom.sources.batch_tables import AppendTable, Progress, UpsertTable
@@ -99,33 +98,27 @@ def change_notifications(readings: DataFrame, twin_subscriptions: DataFrame, out
     messages = AppendTable(spark, f"{output}/messages")
 
     def notify(batch: DataFrame, batch_id: int) -> None:
-        fresh = progress.unseen(batch, batch_id)
-        updates = checkpoint(distinct_updates(fresh, *SERIES_KEY, "entity_type", *STATE_FIELDS))
-        before = updates.limit(0)
+        updates = with_values(progress.unseen(batch, batch_id))
+        history = updates.withColumn("is_new", F.lit(True))
         if state.exists(before=batch_id):
             entities = updates.select(ENTITY_KEY).distinct()
-            before = state.read(batch_id, only=lambda rows: rows.join(entities, ENTITY_KEY, "left_semi"))
-        notified = notified_state(before, updates, twin_subscriptions, ["update_id"])
-        messages.write(_messages(notified, twin_subscriptions), batch_id)
-        state.upsert(latest_per(updates, SERIES_KEY, ["update_id"], *STATE_FIELDS), batch_id)
+            earlier = state.read(batch_id, only=lambda rows: rows.join(entities, ENTITY_KEY, "left_semi"))
+            history = history.unionByName(checkpoint(earlier), allowMissingColumns=True)
+        messages.write(_messages(with_entity_state(history, twin_subscriptions).where("is_new")), batch_id)
+        state.upsert(latest_per(updates, SERIES_KEY, ["update_id"], "entity_type", *STATE_FIELDS), batch_id)
         progress.record(updates, batch_id)
 
     return StreamJob(checkpointed(readings, output).foreachBatch(notify), messages.read)
 
 
-def _messages(notified: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def _messages(changes: DataFrame) -> DataFrame:
     identity = F.struct(F.col("entity_id").alias("id"), F.col("entity_type").alias("type"))
-    changes = (
-        notified.groupBy(*ENTITY_KEY, "cause")
-        .agg(F.sort_array(F.collect_list(F.struct(*ATTR_FIELDS))).alias("attrs"))
-        .select(*ENTITY_KEY, "cause.*", "attrs")
-        .withColumn("entity", entity_json(identity, F.col("attrs")))
-    )
-    return join_subscriptions(changes, subscriptions).select(
+    fired = changes.withColumn("subscription_id", F.explode("subscription_ids"))
+    return fired.select(
         "subscription_id",
         "update_id",
         *ENTITY_KEY,
         F.col("property_name").alias("changed_property"),
         "attrs",
-        notification_json(F.col("subscription_id"), F.col("entity")).alias("json_text"),
+        notification_json(F.col("subscription_id"), entity_json(identity, F.col("attrs"))).alias("json_text"),
     )
