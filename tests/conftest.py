@@ -70,7 +70,7 @@ def table(spark):
 
 @pytest.fixture
 def tiny_groups(spark):
-    """Makes a few dozen rows count as a hot key, so that small tables take the paths meant for skew."""
-    spark.conf.set(MAX_GROUP_ROWS_SETTING, "30")
+    """Makes more than twenty rows count as a hot key, so that small tables take the paths meant for skew."""
+    spark.conf.set(MAX_GROUP_ROWS_SETTING, "20")
     yield
     spark.conf.unset(MAX_GROUP_ROWS_SETTING)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -13,16 +15,16 @@ def hot_rows(spark):
     return spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 100 + 1) AS key", "0 AS time")
 
 
-def test_only_long_groups_are_cut_and_no_slice_is_longer_than_the_limit(spark):
-    sliced = slice_groups(hot_rows(spark), ["key"], ["time", "id"], limit=50)
+def test_only_long_groups_are_cut_and_no_slice_is_longer_than_the_root_of_its_group(spark, tiny_groups):
+    sliced = slice_groups(hot_rows(spark), ["key"], ["time", "id"])
     slices = sliced.rows.groupBy("key", SLICE).count().collect()
     assert sum(row["count"] for row in slices) == 3000
-    assert max(row["count"] for row in slices) <= 50
+    assert max(row["count"] for row in slices) <= math.isqrt(1000)
     assert {row.key for row in slices if row[SLICE] != WHOLE_GROUP} == {0}
 
 
-def test_a_value_is_carried_across_slices_that_have_none(spark):
-    sliced = slice_groups(hot_rows(spark), ["key"], ["time", "id"], limit=50)
+def test_a_value_is_carried_across_slices_that_have_none(spark, tiny_groups):
+    sliced = slice_groups(hot_rows(spark), ["key"], ["time", "id"])
     filled = carry_forward(sliced, ["key"], ["time", "id"], {"seen": F.when(F.col("id").isin(30, 2400), F.col("id"))})
     expected = [(n, None if n % 3 or n < 30 else 30 if n < 2400 else 2400) for n in range(3000)]
     assert_same_rows(filled.select("id", "seen"), expected)

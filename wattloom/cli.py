@@ -25,7 +25,7 @@ from wattloom.sources.model_store import read_model_store
 from wattloom.sources.property_tables import read_listener_tables, read_property_folder
 from wattloom.sources.registries import read_registry_folder
 from wattloom.sources.series_files import read_export_folder
-from wattloom.sources.tables import SCHEMAS, read_table
+from wattloom.sources.tables import SCHEMAS, table_location
 from wattloom.streaming import feed, listener, requests
 from wattloom.streaming.job import StreamJob, read_inbox
 
@@ -135,11 +135,8 @@ def _read(spark: SparkSession, table: str, options: dict, as_stream: bool) -> Da
     for form, reader in RAW_FORMS.get(table, {}).items():
         if options[form]:
             return reader(spark, options[form], streaming=True) if as_stream else reader(spark, options[form])
-    if as_stream:
-        return read_inbox(spark, options[table] or f"{options['tables']}/{table}.parquet", table)
-    if options[table]:
-        return spark.read.schema(SCHEMAS[table]).parquet(options[table])
-    return read_table(spark, options["tables"], table)
+    location = options[table] or table_location(options["tables"], table)
+    return read_inbox(spark, location, table) if as_stream else spark.read.schema(SCHEMAS[table]).parquet(location)
 
 
 def _flag(name: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body or its lambdas use it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are computed exactly once per row.
 

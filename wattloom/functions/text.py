@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.projection import let
+
 _TIME = r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?\z"
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 # A cell and its comma. The group is what stands between the quotes, or else the whole cell.
@@ -34,10 +36,13 @@ def parse_json_object(text: Column) -> Column:
     Spark's parser stops after the first value and would accept anything behind it. The text is therefore
     parsed as the first element of a list, whose second element must be the marker appended here.
     """
+
+    def first_if_whole(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_OF_DOCUMENT
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_OF_DOCUMENT}"]'))
-    parsed = F.when(text.rlike(r"\A\s*+\{"), F.try_parse_json(wrapped))
-    whole = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_OF_DOCUMENT)
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+    return F.when(text.rlike(r"\A\s*+\{"), let(F.try_parse_json(wrapped), first_if_whole))
 
 
 def folder_name(name: Column) -> Column:

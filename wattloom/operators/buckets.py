@@ -31,19 +31,20 @@ class Buckets:
         self.size = max(1, max_group_rows(loads.sparkSession) // _BUCKETS_PER_GROUP)
         # Beyond size squared rows the shards grow too, or the copies of the models would outweigh the rows.
         shards = F.ceil(F.least(F.col("count") / self.size, F.sqrt("count"))).cast("int").alias("shards")
-        self._shards, registries, busy, fill = measured_checkpoint(
+        self._shards, registries, busy, fill, self.greatest_load = measured_checkpoint(
             loads.select("registry_id", "count", shards),
             F.count("*"),
             F.count_if(F.col("shards") > 1),
             F.sum(F.least("shards", F.col("count") / self.size)),
+            F.max("count"),
         )
         self._busy = broadcast_if_small(self._shards.where(F.col("shards") > 1).drop("count"), busy)
         self._count = math.ceil(max(1, fill, registries / _REGISTRIES_PER_BUCKET))
-        self.any_busy = busy > 0
+        self._any_busy = busy > 0
 
     def deal(self, rows: DataFrame, lot: Column) -> DataFrame:
         """Give each row its ``shard`` and ``bucket``. A registry's rows with the same ``lot`` number stay together."""
-        if not self.any_busy:
+        if not self._any_busy:
             return self._place(rows, F.lit(0))
         shard = F.coalesce(F.pmod(lot, F.col("shards")), F.lit(0))
         return self._place(rows.join(self._busy, "registry_id", "left"), shard)

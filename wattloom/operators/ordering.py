@@ -50,16 +50,16 @@ def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
 
 
 def slice_groups(
-    rows: DataFrame, keys: list[str], order: list[str], *, limit: int | None = None, sizes: DataFrame | None = None
+    rows: DataFrame, keys: list[str], order: list[str], *, slice_rows: int = 0, sizes: DataFrame | None = None
 ) -> SlicedRows:
-    """Cut every group of more than ``limit`` rows into slices that follow each other in ``order``.
+    """Cut every group that is too long for one task into slices that follow each other in ``order``.
 
     One pre-aggregated count finds the long groups; a caller who has a cheaper estimate of each key's ``count``
     passes it as ``sizes``. Only the rows of long groups are sorted across the cluster, so slices are even
-    whatever the spread of the order columns. For huge groups a slice grows to the square root of their rows,
-    which bounds the number of slices just as much as their size.
+    whatever the spread of the order columns. A slice is as long as a group may be, or has ``slice_rows``. For
+    huge groups it grows to the square root of their rows, which bounds the number of slices just as much.
     """
-    limit = limit or max_group_rows(rows.sparkSession)
+    limit = max_group_rows(rows.sparkSession)
     sizes = rows.groupBy(keys).count() if sizes is None else sizes
     long_groups, group_count, row_count = measured_checkpoint(
         sizes.where(F.col("count") > limit), F.count("*"), F.sum("count")
@@ -69,7 +69,7 @@ def slice_groups(
         return whole
     long_keys = broadcast_if_small(long_groups.select(keys), group_count)
     placed = _sorted_with_position(rows.join(long_keys, keys, "left_semi"), [*keys, *order])
-    cut = placed.withColumn(SLICE, F.expr(f"{POSITION} div {max(limit, math.isqrt(row_count))}"))
+    cut = placed.withColumn(SLICE, F.expr(f"{POSITION} div {max(slice_rows or limit, math.isqrt(row_count))}"))
     return SlicedRows(whole.rows.join(long_keys, keys, "left_anti").unionByName(cut), any_cut=True)
 
 

@@ -11,42 +11,55 @@ from pyspark.sql import functions as F
 from wattloom.functions.lookups import position_in
 from wattloom.functions.numeric import add_up, sample_std, snap_to_zero
 from wattloom.operators.daily import DAY_KEY
+from wattloom.runtime import broadcast_if_small, measured_checkpoint
 from wattloom.vocabulary import DEVICE_COLUMNS, DEVICE_NAMES, MISSING, POWER_COLUMNS
 
 SIGMAS = 3
 
 # A value that lies on a bound must not become an outlier through the rounding of the deviation.
-_ROUNDING_MARGIN = 1e-12
+_ROUNDING_MARGIN = 2e-12
 
 
-def is_outside(value: Column, lower_bound: Column, upper_bound: Column) -> Column:
+def is_outside(value: Column, bounds: Column) -> Column:
     """Whether a value lies strictly outside its bounds. Bounds without width flag nothing."""
-    margin = (upper_bound - lower_bound) * _ROUNDING_MARGIN
-    return F.coalesce((margin > 0) & ((value < lower_bound - margin) | (value > upper_bound + margin)), F.lit(False))
+    return (F.abs(value - bounds["mean"]) > bounds["tolerated"]).eqNullSafe(True)
 
 
 def check_days(days: DataFrame, *, ignore_missing: bool = False) -> DataFrame:
-    """Add ``checks``: an array with value, bounds and verdict of every power column.
+    """Add the arrays ``powers``, ``bounds`` and ``is_outlier``, each with one entry per power column.
 
     The -1 marker counts as an ordinary value unless ``ignore_missing`` is set.
     """
-    return _check(days, {"checks": ignore_missing})
+    powers = [F.expr(f"nullif({name}, {MISSING})" if ignore_missing else name) for name in POWER_COLUMNS]
+    sites, bound_count = measured_checkpoint(
+        days.select("site_id", F.posexplode(F.array(*powers)).alias("position", "power"))
+        .groupBy("site_id", "position")
+        .agg(_bounds(F.col("power")))
+        .groupBy("site_id")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "bounds")))["bounds"].alias("bounds")),
+        F.sum(F.size("bounds")),
+    )
+    bounds = F.col("bounds")
+    verdicts = [is_outside(power, bounds[position]) for position, power in enumerate(powers)]
+    bounded = days.join(broadcast_if_small(sites, bound_count), "site_id")
+    return bounded.withColumns({"powers": F.array(*powers), "is_outlier": F.array(*verdicts)})
 
 
 def kept_days(checked: DataFrame) -> DataFrame:
-    """The checked days without any outlier, with ``total_power`` summed anew from the device columns."""
-    return checked.where(_is_kept("checks")).withColumn("total_power", _device_total()).drop("checks")
+    """The checked days without any outlier, with ``total_power`` summed anew from the counted device columns."""
+    return _without_checks(checked.where(_is_kept()).withColumn("total_power", _device_total()))
 
 
 def outlier_values(checked: DataFrame) -> DataFrame:
     """Every outlier with the bounds it breaks."""
-    return checked.select(*DAY_KEY, F.inline_outer("checks")).where("is_outlier").drop("is_outlier")
+    cells = _cells(checked.where(~_is_kept()), "obs_date").where("is_outlier")
+    return cells.select(*DAY_KEY, "column_name", "power", "lower_bound", "upper_bound")
 
 
 def column_summary(checked: DataFrame) -> DataFrame:
     """Per site and power column: its bounds and how many days, and which share of them, break them."""
     return (
-        checked.select("site_id", F.inline_outer("checks"))
+        _cells(checked)
         .groupBy("site_id", "column_name", "lower_bound", "upper_bound")
         .agg(F.count("*").alias("days"), F.count_if("is_outlier").alias("outliers"))
         .withColumn("outlier_pct", 100 * F.col("outliers") / F.col("days"))
@@ -67,8 +80,6 @@ def worst_columns(checked: DataFrame, limit: int) -> DataFrame:
 
 def before_and_after(checked: DataFrame) -> DataFrame:
     """Per site and power column: mean, deviation and maximum with and without the outlier days."""
-    days = checked.withColumns({"kept": _is_kept("checks"), "device_total": _device_total()})
-    cells = days.select("site_id", "kept", "device_total", F.inline_outer("checks"))
     cleaned = F.when(F.col("column_name") == "total_power", F.col("device_total")).otherwise(F.col("power"))
     stages = {"before": F.col("power"), "after": F.when(F.col("kept"), cleaned)}
     statistics = [
@@ -78,7 +89,8 @@ def before_and_after(checked: DataFrame) -> DataFrame:
     ]
     reduction = F.try_divide(100 * (F.col("before_std") - F.col("after_std")), F.col("before_std"))
     return (
-        cells.groupBy("site_id", "column_name")
+        _cells(checked.withColumns({"kept": _is_kept(), "device_total": _device_total()}), "kept", "device_total")
+        .groupBy("site_id", "column_name")
         .agg(F.count_if("is_outlier").alias("outliers"), *statistics)
         .withColumn("std_reduction_pct", snap_to_zero(reduction))
     )
@@ -86,64 +98,44 @@ def before_and_after(checked: DataFrame) -> DataFrame:
 
 def marker_verdicts(days: DataFrame) -> DataFrame:
     """Per day: the verdict with missing values left out, beside the one in which -1 counts as a value."""
-    checked = _check(days, {"checks": True, "checks_with_marker": False})
-    return checked.select(
-        *DAY_KEY,
-        F.size(F.array_remove(F.col("checks.is_outlier"), False)).alias("outlier_columns"),
-        _is_kept("checks").alias("kept"),
-        _is_kept("checks_with_marker").alias("kept_with_marker"),
+    judged_once = _without_checks(check_days(days).withColumn("kept_with_marker", _is_kept()))
+    outlier_columns = F.size(F.array_remove("is_outlier", False)).alias("outlier_columns")
+    return check_days(judged_once, ignore_missing=True).select(
+        *DAY_KEY, outlier_columns, _is_kept().alias("kept"), "kept_with_marker"
     )
 
 
 def device_bounds(days: DataFrame) -> DataFrame:
-    """Bounds per site and ``device_name`` from the days with data; none for a history without spread."""
+    """The ``bounds`` per site and ``device_name``, from the days with data."""
     by_name = [F.col(column).alias(name) for name, column in zip(DEVICE_NAMES, DEVICE_COLUMNS)]
-    return (
-        days.unpivot("site_id", by_name, "device_name", "power")
-        .where(F.col("power") != MISSING)
-        .groupBy("site_id", "device_name")
-        .agg(*_bounds(F.col("power")))
-        .where(F.col("lower_bound") < F.col("upper_bound"))
-    )
-
+    powers = days.unpivot("site_id", by_name, "device_name", "power").where(F.col("power") != MISSING)
+    return powers.groupBy("site_id", "device_name").agg(_bounds(F.col("power")))
 
-def _check(days: DataFrame, ignores_missing: dict[str, bool]) -> DataFrame:
-    """Add one array of checks per name. Bounds are aggregated to one row per site before they meet the days."""
 
-    def counted(power: Column, name: str) -> Column:
-        return F.when(power != MISSING, power) if ignores_missing[name] else power
-
-    def checks(name: str) -> Column:
-        def check(column: Column) -> Column:
-            power, bounds = counted(F.col("powers")[column["position"]], name), column[name]
-            return F.struct(
-                F.lit(list(POWER_COLUMNS))[column["position"]].alias("column_name"),
-                power.alias("power"),
-                *(bounds[side].alias(side) for side in ("lower_bound", "upper_bound")),
-                is_outside(power, bounds["lower_bound"], bounds["upper_bound"]).alias("is_outlier"),
-            )
+def _bounds(value: Column) -> Column:
+    mean, reach = F.avg(value), SIGMAS * sample_std(value)
+    return F.struct(
+        (mean - reach).alias("lower_bound"),
+        (mean + reach).alias("upper_bound"),
+        mean.alias("mean"),
+        F.when(reach > 0, reach * (1 + _ROUNDING_MARGIN)).alias("tolerated"),
+    ).alias("bounds")
 
-        return F.transform("power_columns", check).alias(name)
 
-    days = days.withColumn("powers", F.array(*POWER_COLUMNS))
-    sites = (
-        days.select("site_id", F.posexplode("powers").alias("position", "power"))
-        .groupBy("site_id", "position")
-        .agg(*(F.struct(*_bounds(counted(F.col("power"), name))).alias(name) for name in ignores_missing))
-        .groupBy("site_id")
-        .agg(F.collect_list(F.struct("position", *ignores_missing)).alias("power_columns"))
-    )
-    return days.join(sites, "site_id").select("*", *map(checks, ignores_missing)).drop("powers", "power_columns")
+def _cells(checked: DataFrame, *day_columns: str) -> DataFrame:
+    """One row per checked day and power column."""
+    named = checked.withColumns({"column_name": F.lit(list(POWER_COLUMNS)), "power": F.col("powers")})
+    cells = F.inline(F.arrays_zip("column_name", "power", "bounds", "is_outlier"))
+    return named.select("site_id", *day_columns, cells).select("*", "bounds.*")
 
 
-def _bounds(value: Column) -> list[Column]:
-    mean, reach = F.avg(value), SIGMAS * sample_std(value)
-    return [(mean - reach).alias("lower_bound"), (mean + reach).alias("upper_bound")]
+def _without_checks(checked: DataFrame) -> DataFrame:
+    return checked.drop("powers", "bounds", "is_outlier")
 
 
-def _is_kept(checks: str) -> Column:
-    return ~F.array_contains(F.col(checks)["is_outlier"], True)
+def _is_kept() -> Column:
+    return ~F.array_contains("is_outlier", True)
 
 
 def _device_total() -> Column:
-    return add_up(map(F.col, DEVICE_COLUMNS))
+    return add_up(F.expr(f"coalesce(powers[{position}], 0)") for position in range(len(DEVICE_COLUMNS)))

@@ -23,7 +23,7 @@ from wattloom.operators.features import training_features
 from wattloom.operators.model_catalog import cascade_steps
 from wattloom.operators.ordering import POSITION, SLICE, WHOLE_GROUP, SlicedRows, carry_forward, slice_groups, unsliced
 from wattloom.operators.planning import is_runnable, plan, reached_models, serving_graphs
-from wattloom.runtime import checkpoint, measured_checkpoint
+from wattloom.runtime import checkpoint, max_group_rows, measured_checkpoint
 from wattloom.sources.registries import MODEL_KEY, parse_registries
 from wattloom.vocabulary import HISTORY_FEATURES, REQUEST_FEATURES, TEMPORAL_FEATURES, VALUE_COLUMNS
 
@@ -81,8 +81,8 @@ def score_requests(
     buckets = Buckets(requests.groupBy("registry_id").count())
     sliced = unsliced(requests)
     if order:
-        if buckets.any_busy:
-            sliced = slice_groups(requests, HISTORY_KEY, list(order), limit=buckets.size)
+        if buckets.greatest_load > max_group_rows(requests.sparkSession):
+            sliced = slice_groups(requests, HISTORY_KEY, list(order), slice_rows=buckets.size)
         latest = {f"latest_{name}": F.expr(name) for name in REQUEST_FEATURES}
         rows, values = carry_forward(sliced, HISTORY_KEY, list(order), latest), list(latest)
         lot = F.hash("site_id", SLICE)

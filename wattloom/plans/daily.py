@@ -81,8 +81,9 @@ def clean_daily_table(site_days: DataFrame, output: str, ignore_missing: bool =
     out = JobOutput(output)
     checked = outliers.check_days(site_days, ignore_missing=ignore_missing)
     out.write("cleaned", outliers.kept_days(checked), rows_kept=F.count("*"))
-    out.write("outlier_summary", outliers.column_summary(checked), outliers=F.sum("outliers"))
-    rows = site_days.count()
+    rows_checked = F.coalesce(F.sum(F.when(F.col("column_name") == "total_power", F.col("days"))), F.lit(0))
+    out.write("outlier_summary", outliers.column_summary(checked), rows=rows_checked, outliers=F.sum("outliers"))
+    rows = out.report["rows"]
     removed = rows - out.report["rows_kept"]
     out.report.update(rows_removed=removed, lost_pct=100 * removed / rows if rows else 0.0)
     return out

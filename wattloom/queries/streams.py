@@ -1,4 +1,4 @@
-"""The streaming jobs, fed from an archived table. The job is stopped and resumed between its parts."""
+"""The streaming jobs, each run over an archived table in several batches."""
 
 from __future__ import annotations
 
@@ -10,36 +10,31 @@ from pyspark.sql import functions as F
 from wattloom.functions.dates import observed_date
 from wattloom.queries import REPLAY_BATCHES
 from wattloom.runtime import scratch_folder
-from wattloom.sources.tables import read_table, read_tables
+from wattloom.sources.tables import read_table, read_tables, table_location
 from wattloom.streaming import feed, listener, requests
-from wattloom.streaming.job import StreamJob, read_inbox, replay_archive
+from wattloom.streaming.job import StreamJob, read_archive, read_inbox, replay_archive
 
-_ARRIVAL_COLUMNS = {
-    "series_files": "file_id",
-    "readings": "update_id",
-    "notifications": "notification_id",
-    "prediction_requests": "request_id",
-}
+_ARRIVAL_COLUMNS = {"readings": "update_id", "prediction_requests": "request_id"}
 
 
 def export_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listener's per-property tables after all notifications."""
-    return _replay(spark, data_dir, listener.export_properties, "notifications")
+    return _run(spark, data_dir, listener.export_properties, "notifications")
 
 
 def stream_dedup_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings from the notifications, without re-sent properties and redelivered messages."""
-    return _replay(spark, data_dir, listener.distinct_readings, "notifications")
+    return _run(spark, data_dir, listener.distinct_readings, "notifications")
 
 
 def stream_listener_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listener's counts of notifications, updates and errors per site."""
-    return _replay(spark, data_dir, listener.counters, "notifications")
+    return _run(spark, data_dir, listener.counters, "notifications")
 
 
 def stream_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per series and day, after the CSV exports were picked up as they arrived."""
-    events = _replay(spark, data_dir, feed.export_events, "series_files", "series_catalog")
+    events = _run(spark, data_dir, feed.export_events, "series_files", "series_catalog")
     return events.groupBy("series_id", observed_date(), "site_id", "property_name").agg(
         F.count("*").alias("events"), F.max_by("reading", F.struct("observed_at", "line_no")).alias("last_reading")
     )
@@ -47,32 +42,32 @@ def stream_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value of every entity and property, unharmed by late rows."""
-    return _replay(spark, data_dir, feed.latest_state, "readings")
+    return _run(spark, data_dir, feed.latest_state, "readings")
 
 
 def stream_daily_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last reading of every entity, property and day, revised when late rows come."""
-    return _replay(spark, data_dir, feed.daily_last, "readings")
+    return _run(spark, data_dir, feed.daily_last, "readings")
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily last readings, each emitted once after a day's grace. The newest days are still open."""
-    return _replay(spark, data_dir, feed.closed_days, "readings")
+    return _run_in_order(spark, data_dir, feed.closed_days, "readings")
 
 
 def stream_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed reduced to the fixed-width bucket means that the CSV exports hold."""
-    return _replay(spark, data_dir, feed.bucket_means, "readings")
+    return _run(spark, data_dir, feed.bucket_means, "readings")
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live power readings outside the three-sigma bounds of their device's daily history."""
-    return _replay(spark, data_dir, feed.outlier_alerts, "readings", "site_days")
+    return _run(spark, data_dir, feed.outlier_alerts, "readings", "site_days")
 
 
 def stream_change_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """What subscribers were sent: one row per message and property of the changed entity."""
-    messages = _replay(spark, data_dir, feed.change_notifications, "readings", "twin_subscriptions")
+    messages = _run_in_order(spark, data_dir, feed.change_notifications, "readings", "twin_subscriptions")
     changed = (F.col("property_name") == F.col("changed_property")).alias("changed")
     return messages.select("*", F.inline("attrs")).select(
         "subscription_id", "update_id", "property_name", "entity_id", "reading", "observed_at", changed
@@ -82,10 +77,19 @@ def stream_change_notifications(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to requests served in order of arrival, with last-known values carried between batches."""
     static = ("registries", "model_files", "fallback_defaults")
-    return _replay(spark, data_dir, requests.serve_requests, "prediction_requests", *static)
+    return _run_in_order(spark, data_dir, requests.serve_requests, "prediction_requests", *static)
 
 
-def _replay(spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], table: str, *static: str) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], table: str, *static: str) -> DataFrame:
+    stream = read_archive(spark, table_location(data_dir, table), table, REPLAY_BATCHES)
+    job = make_job(stream, *read_tables(spark, data_dir, *static), scratch_folder(spark, "stream"))
+    job.catch_up()
+    return job.read()
+
+
+def _run_in_order(
+    spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], table: str, *static: str
+) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     inbox = f"{folder}/inbox"
     job = make_job(read_inbox(spark, inbox, table), *read_tables(spark, data_dir, *static), f"{folder}/output")

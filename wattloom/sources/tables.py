@@ -52,9 +52,14 @@ SCHEMAS = {
 }
 
 
+def table_location(data_dir: str, name: str) -> str:
+    """Where a table lies in a folder of tables. It may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of a folder of tables."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -11,7 +11,7 @@ from wattloom.operators import daily, outliers
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, latest_per, with_values
 from wattloom.operators.subscriptions import with_entity_state
 from wattloom.operators.twin_state import STATE_FIELDS
-from wattloom.runtime import checkpoint
+from wattloom.runtime import broadcast_if_small, checkpoint, measured_checkpoint
 from wattloom.sources import series_files as exports
 from wattloom.sources.batch_tables import AppendTable, Progress, UpsertTable
 from wattloom.sources.notifications import entity_json, notification_json
@@ -66,15 +66,15 @@ def bucket_means(readings: DataFrame, output: str) -> StreamJob:
 
 def outlier_alerts(readings: DataFrame, site_days: DataFrame, output: str) -> StreamJob:
     """Append to ``alerts``, once per update, each power reading outside the bounds of its device's daily history."""
-    bounds = checkpoint(outliers.device_bounds(site_days))
+    bounds = broadcast_if_small(*measured_checkpoint(outliers.device_bounds(site_days), F.count("*")))
     alerts = AppendTable(readings.sparkSession, f"{output}/alerts")
-    columns = ["update_id", *ENTITY_KEY, "observed_at", "reading", "lower_bound", "upper_bound"]
+    columns = ["update_id", *ENTITY_KEY, "observed_at", "reading", "bounds.lower_bound", "bounds.upper_bound"]
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         raised = (
             batch.withColumn("device_name", id_parts(F.col("entity_id"))["id_name"])
             .join(bounds, ["site_id", "device_name"])
-            .where(outliers.is_outside(F.col("reading"), F.col("lower_bound"), F.col("upper_bound")))
+            .where(outliers.is_outside(F.col("reading"), F.col("bounds")))
             .select(columns)
             .distinct()
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.operators.ordering import arrival_batches
+from wattloom.runtime import scratch_folder
 from wattloom.sources.batch_tables import UpsertTable
-from wattloom.sources.files import make_folder
+from wattloom.sources.files import make_folder, matching_paths
 from wattloom.sources.tables import SCHEMAS
 
 
@@ -55,6 +57,20 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def read_archive(spark: SparkSession, location: str, table: str, batches: int) -> DataFrame:
+    """An archived table as a stream of about ``batches`` batches, for jobs that take rows in any order.
+
+    It is read where it lies. Only an archive of too few files is first copied into more of them.
+    """
+    archive = spark.read.schema(SCHEMAS[table]).parquet(location)
+    files = len(archive.inputFiles())
+    if files < batches:
+        location = scratch_folder(spark, table)
+        archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / batches)).parquet(location)
+        files = len(matching_paths(spark, f"{location}/part-*"))
+    return read_inbox(spark, location, table, files_per_batch=max(1, round(files / batches)))
+
+
 def replay_archive(archive: DataFrame, arrival: str, inbox: str, job: StreamJob, batches: int) -> None:
     """Deliver an archived table to a job's inbox in order of arrival, letting the job catch up after each part."""
     for batch in arrival_batches(archive, arrival, batches):
