@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql, stored_records
-from tests.test_sources import write_file
+from tests.odd_tables import write_file
 from wattloom import cli
 from wattloom.queries import cleaning_sql, daily_sql, ingest_sql
 

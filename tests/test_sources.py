@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import json
+from contextlib import contextmanager
 
 import pytest
 
 from tests.comparing import assert_same_rows, stored_records
-from tests.odd_tables import KETTLE
+from tests.odd_tables import KETTLE, MODEL, model_node, write_file
 from wattloom.operators.daily import last_of_day
-from wattloom.sources import property_tables, registries, series_files
+from wattloom.sources import registries, series_files
 from wattloom.sources.batch_tables import AppendTable, Progress, UpsertTable
+from wattloom.sources.property_tables import classify_rows, read_property_folder, valid_rows
 
 
-def write_file(path: Path, text: str) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode())
+@contextmanager
+def changed_settings(spark, settings: dict[str, str]):
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def test_exports_in_site_folders_give_the_same_lines_as_the_table(spark, odd, odd_dir, tmp_path):
@@ -35,17 +43,25 @@ def test_registry_files_belong_to_the_site_of_their_folder(spark, odd_dir, tmp_p
     assert_same_rows(parsed.select("site_id", "registry_name", "readable"), [(None, "fleet", True), (7, "own.v2", False)])
 
 
+def test_registries_may_use_another_id_prefix_and_capitalised_inputs(spark, table):
+    node = model_node("Load", ["Kettle_power", ("Presence", "predicted_occupancy")], ["predicted_energy"])
+    documents = table("registries", [(1, None, "main", json.dumps({"@graph": [node]}).replace(MODEL, "urn:other:"))])
+    settings = {registries.MODEL_ID_PREFIX_SETTING: "urn:other:", registries.LOWER_CASE_INPUTS_SETTING: "true"}
+    with changed_settings(spark, settings):
+        models = registries.declared_models(registries.parse_registries(documents))
+    expected = [(["kettle_power", "predicted_occupancy"], ["urn:other:Presence"])]
+    assert_same_rows(models.select("inputs.input_name", "dependencies"), expected)
+
+
 def test_the_later_line_of_a_property_file_wins_even_if_the_file_is_split(spark, tmp_path):
     header = "entity_id,activePower,observedAt,unit\r\n"
     lines = [f"{KETTLE},{value},2025-03-30T02:30:00.000Z,WTT\r\n" for value in range(400, 0, -1)]
-    write_file(tmp_path / "3" / "activePower_data.csv", "".join([header, *lines[:9], header, *lines[9:]]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        rows = property_tables.valid_rows(property_tables.classify_rows(property_tables.read_property_folder(spark, str(tmp_path))))
+    write_file(tmp_path / "a b+c" / "3" / "activePower_data.csv", "".join([header, *lines[:9], header, *lines[9:]]))
+    rows = valid_rows(classify_rows(read_property_folder(spark, str(tmp_path / "a b+c"))))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         assert [row.reading for row in rows.orderBy("line_id").collect()] == list(range(400, 0, -1))
-        assert_same_rows(last_of_day(rows, "line_id").select("site_id", "property_name", "reading"), [(3, "activePower", 1.0)])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        last = last_of_day(rows, "line_id").select("site_id", "property_name", "reading")
+        assert_same_rows(last, [(3, "activePower", 1.0)])
 
 
 def test_a_repeated_batch_replaces_itself_and_an_unfinished_one_is_invisible(spark, tmp_path):

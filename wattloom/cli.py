@@ -13,6 +13,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,11 @@ from wattloom import queries
 from wattloom.plans import daily, ingest, serving, training, twin
 from wattloom.plans.output import JobOutput
 from wattloom.session import build_session
-from wattloom.sources.daily_csv import read_daily_csv
 from wattloom.sources.model_store import read_model_store
 from wattloom.sources.property_tables import read_listener_tables, read_property_folder
 from wattloom.sources.registries import read_registry_folder
 from wattloom.sources.series_files import read_export_folder
-from wattloom.sources.tables import SCHEMAS, table_location
+from wattloom.sources.tables import SCHEMAS, read_csv_table, table_location
 from wattloom.streaming import feed, listener, requests
 from wattloom.streaming.job import StreamJob, read_inbox
 
@@ -75,11 +75,13 @@ STREAMING_JOBS: dict[str, Callable] = {
     "stream-requests": requests.serve_requests,
 }
 
-# Other forms in which an input table may come: the option that names such a folder, and its reader.
+# Other forms in which an input table may come: the option that names its location, and its reader.
 RAW_FORMS: dict[str, dict[str, Callable]] = {
     "series_files": {"exports": read_export_folder},
     "property_rows": {"property_csv": read_property_folder, "listener_tables": read_listener_tables},
-    "site_days": {"daily_csv": read_daily_csv},
+    "series_catalog": {"catalog_csv": partial(read_csv_table, name="series_catalog")},
+    "site_days": {"daily_csv": partial(read_csv_table, name="site_days")},
+    "fallback_defaults": {"defaults_csv": partial(read_csv_table, name="fallback_defaults")},
     "registries": {"registry_files": read_registry_folder},
     "model_files": {"saved_models": read_model_store},
 }
@@ -144,7 +146,7 @@ def _flag(name: str) -> str:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+    return inspect.getdoc(getattr(function, "func", function)).splitlines()[0].replace("``", "")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -173,7 +175,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         forms = command.add_mutually_exclusive_group()
         forms.add_argument(flag, metavar="PATH", help="this input as Parquet; for a stream, the folder where it arrives")
         for form, reader in RAW_FORMS.get(parameter.name, {}).items():
-            forms.add_argument(_flag(form), metavar="FOLDER", help=_summary(reader))
+            forms.add_argument(_flag(form), metavar="PATH", help=_summary(reader))
     elif parameter.annotation == "bool":
         command.add_argument(flag, action="store_true")
     else:

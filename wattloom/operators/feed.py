@@ -61,6 +61,8 @@ def profile(readings: DataFrame) -> DataFrame:
     """Event counts and time ranges per site and property, per property, and in total."""
     event_time = F.when(F.col("reading").isNotNull(), F.col("observed_at")).alias("event_time")
     updates = readings.select("update_id", "site_id", "property_name", event_time).distinct()
+    # A rollup of nothing has no total. This row of nulls counts nowhere and makes sure of one.
+    updates = updates.union(readings.sparkSession.sql("SELECT NULL, NULL, NULL, NULL"))
     grain = (
         F.when(F.grouping("property_name") == 1, "total")
         .when(F.grouping("site_id") == 1, "property")
@@ -68,12 +70,13 @@ def profile(readings: DataFrame) -> DataFrame:
     )
     figures = {
         "events": F.count("event_time"),
-        "empty_updates": F.count_if(F.col("event_time").isNull()),
+        "empty_updates": F.count("update_id") - F.count("event_time"),
         "first_at": F.min("event_time"),
         "last_at": F.max("event_time"),
     }
     totals = updates.rollup("property_name", "site_id").agg(grain.alias("grain"), *named(figures))
-    return totals.select("grain", "site_id", "property_name", *figures)
+    real = totals.where("grain = 'total' OR property_name IS NOT NULL")
+    return real.select("grain", "site_id", "property_name", *figures)
 
 
 def state_history(readings: DataFrame) -> DataFrame:

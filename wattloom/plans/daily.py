@@ -16,9 +16,10 @@ from wattloom.plans.twin import replay_exports
 from wattloom.runtime import checkpoint
 from wattloom.sources import property_tables
 from wattloom.sources.batch_tables import Progress, UpsertTable
-from wattloom.sources.daily_csv import read_daily_csv, write_daily_csv
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
 from wattloom.sources.series_files import EVENT_ORDER
+from wattloom.sources.tables import read_csv_table
+from wattloom.vocabulary import MISSING, VALUE_COLUMNS
 
 
 def build_daily_table(
@@ -90,10 +91,11 @@ def clean_daily_table(site_days: DataFrame, output: str, ignore_missing: bool =
 
 
 def export_daily_csv(site_days: DataFrame, output: str) -> JobOutput:
-    """Write the daily table as the CSV folder ``daily_csv``."""
+    """Write the daily table as the CSV folder ``daily_csv``, with headers and -1 for missing values."""
     out = JobOutput(output)
-    write_daily_csv(site_days, out.path("daily_csv"))
-    out.tables["daily_csv"] = read_daily_csv(site_days.sparkSession, out.path("daily_csv"))
+    filled = site_days.select(*DAY_KEY, *VALUE_COLUMNS).fillna(MISSING, list(VALUE_COLUMNS))
+    filled.write.csv(out.path("daily_csv"), mode="overwrite", header=True)
+    out.tables["daily_csv"] = read_csv_table(site_days.sparkSession, out.path("daily_csv"), "site_days")
     return out
 
 

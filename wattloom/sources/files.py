@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The site of telemetry files that lie in no site folder, as those of a single building do.
+ONLY_SITE = 1
+
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -25,14 +28,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def site_and_path(spark: SparkSession, folder: str, path: Column) -> tuple[Column, Column]:
+    """Split the full path of a file under ``folder``. A numeric top-level folder names its site, else it has none."""
+    file_system, root = _locate(spark, folder)
+    relative = F.substr(path, F.lit(len(file_system.makeQualified(root).toString().rstrip("/")) + 2))
+    return F.regexp_extract(relative, r"\A(\d+)/", 1).try_cast("long"), F.regexp_replace(relative, r"\A\d+/", "")
+
+
 def read_text_files(spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False) -> DataFrame:
-    """Every UTF-8 file under ``folder`` whose name matches, as ``file_id, site_id, file_path, text``.
+    """Every non-empty UTF-8 file under ``folder`` whose name matches, as ``file_id, site_id, file_path, text``.
 
-    A numeric top-level folder names the site, and ``file_path`` is relative to it. Files anywhere else have
-    no site. ``file_id`` is a hash of both, so it survives moving the whole folder.
+    ``file_id`` is a hash of the :func:`site_and_path`, so it survives moving the whole folder.
     """
-    file_system, path = _locate(spark, folder)
-    root = file_system.makeQualified(path).toString().rstrip("/")
     reader = spark.readStream if streaming else spark.read
     files = (
         reader.format("binaryFile")
@@ -40,10 +47,10 @@ def read_text_files(spark: SparkSession, folder: str, pattern: str, *, streaming
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .load(folder)
     )
-    relative = F.substr(F.col("path"), F.lit(len(root) + 2))
+    site_id, file_path = site_and_path(spark, folder, F.col("path"))
     return files.select(
-        F.shiftrightunsigned(F.xxhash64(relative), 1).alias("file_id"),
-        F.regexp_extract(relative, r"\A(\d+)/", 1).try_cast("long").alias("site_id"),
-        F.regexp_replace(relative, r"\A\d+/", "").alias("file_path"),
-        F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")).alias("text"),
+        F.shiftrightunsigned(F.xxhash64(site_id, file_path), 1).alias("file_id"),
+        site_id.alias("site_id"),
+        file_path.alias("file_path"),
+        F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("text"),
     )

@@ -7,34 +7,36 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import folder_name, parse_number, parse_time
+from wattloom.sources.files import ONLY_SITE, site_and_path
 
 # A header line that was appended among the data shows itself by this text in its time cell.
 HEADER_TIME_TEXT = "observedAt"
 PROPERTY_FOLDER = "property_folder"
 
 _CLASSES = ("header_row", "bad_time", "empty_value", "bad_value", "valid_row")
-_ROW_IN_PARTITION_BITS = 33
+_ROW_BITS = 28
 
 
 def read_property_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<site_id>/<property>_data.csv`` in the shape of the ``property_rows`` table.
+    """``<property>_data.csv`` files, in one folder per site id or all of one building, as ``property_rows``.
 
-    Their columns are entity id, value, time and perhaps a unit. ``line_id`` grows along each file, also
-    when Spark splits it, but is not a line number and says nothing across files.
+    Their columns are entity id, value, time and perhaps a unit. ``line_id`` is made of where a split starts in
+    its file and of a row counter, so it grows along each file however Spark splits it. It is no line number.
     """
     lines = spark.read.csv(
-        f"{folder}/*/*_data.csv",
+        folder,
         schema="entity_id string, value_text string, observed_text string, unit_code string",
         escape='"',
+        recursiveFileLookup=True,
+        pathGlobFilter="*_data.csv",
     )
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    site_and_property = r"/(\d+)/([^/]+)_data\.csv\z"
-    row_in_task = F.monotonically_increasing_id() % 2**_ROW_IN_PARTITION_BITS
+    full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    site_id, file_path = site_and_path(spark, folder, full_path)
     split_start_kib = F.shiftright(F.col("_metadata.file_block_start"), 10)
     return lines.select(
-        (F.shiftleft(split_start_kib, 28) + row_in_task).alias("line_id"),
-        F.regexp_extract(path, site_and_property, 1).try_cast("long").alias("site_id"),
-        F.regexp_extract(path, site_and_property, 2).alias("property_name"),
+        (F.shiftleft(split_start_kib, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS).alias("line_id"),
+        F.coalesce(site_id, F.lit(ONLY_SITE)).alias("site_id"),
+        F.regexp_extract(file_path, r"([^/]*)_data\.csv\z", 1).alias("property_name"),
         *lines.columns,
     )
 

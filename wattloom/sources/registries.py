@@ -6,7 +6,7 @@ array expressions on that row, so any number of registries is handled without a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
@@ -20,6 +20,9 @@ MODEL_KEY = ["registry_id", "model_id"]
 MODEL_ID_PREFIX_SETTING = "spark.wattloom.modelIdPrefix"
 DEFAULT_MODEL_ID_PREFIX = "urn:ml:MLModel:"
 
+# Inputs bind to the lower-case feature columns by exact name, unless this setting has their names folded first.
+LOWER_CASE_INPUTS_SETTING = "spark.wattloom.lowerCaseInputNames"
+
 _GRAPH_TYPE = """array<struct<
     id string,
     type string,
@@ -49,7 +52,7 @@ _MODELS = """
         entry.node.name.value AS model_name,
         entry.node.modelType.value AS model_type,
         transform(coalesce(entry.node.inputs.value, array()), input -> struct(
-            input.name AS input_name,
+            {input_name} AS input_name,
             input.source AS input_source,
             input.attribute AS attribute,
             CASE WHEN to_json(input.fromModel) = 'true' THEN 'model'
@@ -103,23 +106,29 @@ def parse_registries(registries: DataFrame) -> DataFrame:
     Beside the arrays ``models``, ``applications`` and ``repeated_ids`` come two maps: ``edges`` from a model
     id to its dependencies, and ``producers`` from an output name to the last model that declares it.
     """
-    prefix = registries.sparkSession.conf.get(MODEL_ID_PREFIX_SETTING, DEFAULT_MODEL_ID_PREFIX)
-    identity = ["registry_id", "site_id", "registry_name"]
+    settings = registries.sparkSession.conf
+    prefix = settings.get(MODEL_ID_PREFIX_SETTING, DEFAULT_MODEL_ID_PREFIX)
+    input_name = "lower(input.name)" if settings.get(LOWER_CASE_INPUTS_SETTING, "false") == "true" else "input.name"
+
+    def names_a_model(item: Column) -> Column:
+        return (item["kind"] == "model") & item["input_source"].startswith(prefix)
 
-    def with_dependencies(model):
-        fed = F.filter(model["inputs"], lambda item: (item["kind"] == "model") & item["input_source"].startswith(prefix))
-        implicit = fed["input_source"]
-        return model.withField("implicit", implicit).withField("dependencies", F.array_union(model["explicit"], implicit))
+    def with_dependencies(model: Column) -> Column:
+        implicit = F.filter(model["inputs"], names_a_model)["input_source"]
+        dependencies = F.array_union(model["explicit"], implicit)
+        return model.withField("implicit", implicit).withField("dependencies", dependencies)
 
     nodes = F.try_variant_get(parse_json_object(F.col("json_text")), '$["@graph"]', _GRAPH_TYPE)
     documents = with_columns_once(use_all_cores(registries, "registry_id"), nodes=nodes)
     keyed = with_columns_once(documents, node_keys=F.expr("transform(nodes, node -> struct(node.id, node.type))"))
     declared = with_columns_once(
         with_columns_once(keyed, current=F.expr(_CURRENT_NODES)),
-        models=F.transform(F.expr(_MODELS), with_dependencies),
+        models=F.transform(F.expr(_MODELS.format(input_name=input_name)), with_dependencies),
     )
     return declared.select(
-        *identity,
+        "registry_id",
+        "site_id",
+        "registry_name",
         F.col("nodes").isNotNull().alias("readable"),
         "models",
         F.expr(_APPLICATIONS).alias("applications"),

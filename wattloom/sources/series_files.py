@@ -9,7 +9,7 @@ from wattloom.functions.entity_ids import series_entity_id
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import parse_number, parse_time, split_cells
 from wattloom.runtime import task_count
-from wattloom.sources.files import read_text_files
+from wattloom.sources.files import ONLY_SITE, read_text_files
 from wattloom.vocabulary import DEVICE
 
 # Header names in order of preference. Names with the suffix are value columns of last resort.
@@ -36,8 +36,9 @@ _BLOCK_LINES = 1_000
 
 
 def read_export_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
-    """The files ``<folder>/<site_id>/**/*.csv`` in the shape of the ``series_files`` table."""
-    return read_text_files(spark, folder, "*.csv", streaming=streaming).withColumnRenamed("text", "csv_text")
+    """CSV exports, in one folder per site id or all of one building, as the ``series_files`` table."""
+    files = read_text_files(spark, folder, "*.csv", streaming=streaming)
+    return files.withColumnRenamed("text", "csv_text").fillna({"site_id": ONLY_SITE})
 
 
 def describe_files(files: DataFrame, catalog: DataFrame) -> DataFrame:

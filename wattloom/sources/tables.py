@@ -62,6 +62,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
+def read_csv_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A flat table from CSV with a header line. Other headers or malformed lines fail the read."""
+    return spark.read.csv(location, schema=SCHEMAS[name], header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
