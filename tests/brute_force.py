@@ -22,7 +22,12 @@ from wattloom.vocabulary import HISTORY_FEATURES, REQUEST_FEATURES, TRAINING_FEA
 def temporal_values(date) -> dict[str, float]:
     angle = 2 * math.pi * date.weekday() / 7
     weekend = float(date.weekday() >= 5)
-    return {"day_of_week": float(date.weekday()), "is_weekend": weekend, "day_sin": math.sin(angle), "day_cos": math.cos(angle)}
+    return {
+        "day_of_week": float(date.weekday()),
+        "is_weekend": weekend,
+        "day_sin": math.sin(angle),
+        "day_cos": math.cos(angle),
+    }
 
 
 def shapley(count: int, worth) -> list[float]:
@@ -63,11 +68,14 @@ class Model:
         self.name, self.type, self.metrics = member("name"), member("modelType"), member("metrics") or {}
         self.inputs, self.outputs = member("inputs"), member("outputs")
         for item in self.inputs:
-            item["kind"] = "model" if item.get("fromModel") is True else "temporal" if item["source"] == "temporal" else "sensor"
+            by_source = "temporal" if item["source"] == "temporal" else "sensor"
+            item["kind"] = "model" if item.get("fromModel") is True else by_source
         self.output_names = [output["name"] for output in self.outputs]
         stated = node.get("dependsOn", {}).get("object", [])
         self.explicit = {stated} if isinstance(stated, str) else set(stated)
-        self.implicit = {i["source"] for i in self.inputs if i["kind"] == "model" and i["source"].startswith("urn:ml:MLModel:")}
+        self.implicit = {
+            i["source"] for i in self.inputs if i["kind"] == "model" and i["source"].startswith("urn:ml:MLModel:")
+        }
         self.dependencies = self.explicit | self.implicit
         self.forest_file = member("modelPath").split("/")[-1]
         self.scaler_file = member("scalerPath") and member("scalerPath").split("/")[-1]
@@ -141,8 +149,8 @@ class Registry:
         return max((self.level(other) + 1 for other in self.models[model_id].dependencies), default=0)
 
     def feeds(self, model: Model, item: dict) -> bool:
-        source = self.models.get(item["source"])
-        return item["source"] in model.dependencies and source is not None and item.get("attribute") in source.output_names
+        source = self.models.get(item["source"]) if item["source"] in model.dependencies else None
+        return source is not None and item.get("attribute") in source.output_names
 
 
 @dataclass
@@ -167,7 +175,9 @@ class Answer:
 
     def outcome(self, model_id: str) -> tuple[str, float | None, int]:
         run = self.runs.get(model_id)
-        return ("degraded" if run.fallbacks else "complete", run.prediction, run.fallbacks) if run else ("unavailable", None, 0)
+        if run is None:
+            return "unavailable", None, 0
+        return "degraded" if run.fallbacks else "complete", run.prediction, run.fallbacks
 
     def reached_by(self, output: str) -> set[str]:
         producer = self.registry.producers.get(output)
@@ -194,8 +204,8 @@ class BruteForce:
 
     def load_registries(self):
         for r, m in self.models:
-            names = [item["name"] for item in m.inputs]
-            yield r.id, m.id, m.position, m.name, m.type, names, m.output_names, m.forest_file, m.scaler_file, *m.recorded
+            names, files = [item["name"] for item in m.inputs], (m.forest_file, m.scaler_file)
+            yield r.id, m.id, m.position, m.name, m.type, names, m.output_names, *files, *m.recorded
 
     def bind_model_inputs(self):
         known = {"sensor": REQUEST_FEATURES, "temporal": ("day_of_week", "is_weekend", "day_sin", "day_cos")}
@@ -362,7 +372,8 @@ class BruteForce:
                 for name in outputs:
                     status, prediction, _ = a.outcome(a.registry.producers.get(name))
                     status = "degraded" if a.fallbacks_among(a.reached_by(name)) else status
-                    yield a.row["request_id"], application, name, prediction, status if a.reached_by(name) else "unknown"
+                    status = status if name in a.registry.producers else "unknown"
+                    yield a.row["request_id"], application, name, prediction, status
 
     def degradation_drill(self):
         outputs = {"predicted_energy", "hvac_setpoint", "predicted_comfort_index"}
@@ -417,7 +428,9 @@ class BruteForce:
         seen = defaultdict(list)
         for request, run, shares, ranking in self.explained:
             for pos, item in enumerate(run.model.inputs):
-                seen[request["registry_id"], run.model.id, pos, item["name"]].append((abs(shares[pos]), ranking[0] == pos))
+                seen[request["registry_id"], run.model.id, pos, item["name"]].append(
+                    (abs(shares[pos]), ranking[0] == pos)
+                )
         for key, found in seen.items():
             sizes, firsts = zip(*found)
             yield *key, len(found), fmean(sizes), sum(firsts)
@@ -432,10 +445,13 @@ class BruteForce:
             for request, run in runs:
 
                 def worth(known, model=model, run=run, background=background):
-                    return model.predict([run.values[pos] if pos in known else mean for pos, mean in enumerate(background)])
+                    return model.predict(
+                        [run.values[pos] if pos in known else mean for pos, mean in enumerate(background)]
+                    )
 
                 for pos, share in enumerate(shapley(len(background), worth)):
-                    yield request["request_id"], model.id, pos, model.inputs[pos]["name"], run.values[pos], background[pos], share
+                    name = model.inputs[pos]["name"]
+                    yield request["request_id"], model.id, pos, name, run.values[pos], background[pos], share
 
     def wide_model_attributions(self):
         return ((*row[:5], row[6]) for row in self.baseline_attributions(min_inputs=11))
@@ -455,7 +471,9 @@ class BruteForce:
 
     def backfill_daily_predictions(self):
         for a in self.daily_answers:
-            yield from ((a.registry.id, a.row["obs_date"], m, a.registry.site, *a.outcome(m)) for m in a.registry.models)
+            yield from (
+                (a.registry.id, a.row["obs_date"], m, a.registry.site, *a.outcome(m)) for m in a.registry.models
+            )
 
     def daily_outputs(self):
         for a in self.daily_answers:
@@ -473,7 +491,9 @@ class BruteForce:
             if len(pairs[m]) < 20:
                 yield r.id, m.id, False, *m.recorded
                 continue
-            actuals, errors = [actual for actual, _ in pairs[m]], [abs(actual - predicted) for actual, predicted in pairs[m]]
+            actuals, errors = [actual for actual, _ in pairs[m]], [
+                abs(actual - predicted) for actual, predicted in pairs[m]
+            ]
             mean = fmean(actuals)
             variation = sum((actual - mean) ** 2 for actual in actuals)
             r2 = float(not any(errors)) if len(set(actuals)) == 1 else 1 - sum(e * e for e in errors) / variation

@@ -1,4 +1,4 @@
-"""Small input tables in which nearly every row is an edge case. All of it, broken texts too, is made up for the tests."""
+"""Small input tables full of edge cases. All of it, broken texts too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -22,7 +22,14 @@ START = datetime(2025, 3, 29)
 _TEXT, _LONG, _INT, _DOUBLE, _TIME = pa.string(), pa.int64(), pa.int32(), pa.float64(), pa.timestamp("us")
 _ATTR = pa.struct({"property_name": _TEXT, "reading": _DOUBLE, "unit_code": _TEXT, "observed_at": _TIME})
 NODE = pa.struct(
-    {"input_pos": _INT, "threshold": _DOUBLE, "left_node": _INT, "right_node": _INT, "leaf_value": _DOUBLE, "samples": _INT}
+    {
+        "input_pos": _INT,
+        "threshold": _DOUBLE,
+        "left_node": _INT,
+        "right_node": _INT,
+        "leaf_value": _DOUBLE,
+        "samples": _INT,
+    }
 )
 
 
@@ -38,7 +45,10 @@ _SCHEMAS = {
     "twin_entities": {"site_id": _LONG}
     | _columns(_TEXT, "entity_id entity_type display_name notes ref_building ref_floor ref_room")
     | {"attrs": pa.list_(_ATTR)},
-    "twin_subscriptions": _columns(_LONG, "subscription_id site_id") | {"entity_type": _TEXT, "watched": pa.list_(_TEXT)},
+    "twin_subscriptions": _columns(_LONG, "subscription_id site_id") | {
+        "entity_type": _TEXT,
+        "watched": pa.list_(_TEXT),
+    },
     "readings": _columns(_LONG, "update_id site_id")
     | _columns(_TEXT, "entity_id entity_type property_name")
     | {"reading": _DOUBLE, "unit_code": _TEXT, "observed_at": _TIME},
@@ -60,7 +70,9 @@ _SCHEMAS = {
 
 def arrow_table(name: str, rows: list[tuple] | list[dict]) -> pa.Table:
     columns = _SCHEMAS[name]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows], pa.schema(columns))
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows], pa.schema(columns)
+    )
 
 
 def write_file(path: Path, text: str) -> None:
@@ -96,7 +108,17 @@ def write_all(folder: Path, empty: bool = False) -> None:
 
 def _catalog() -> list[tuple]:
     series = [
-        (1, "Ground", "Kitchen", "EnergyDevice", "Kettle", "activePower", "WTT", "W.mean_value", "power (W)/100% a+b.csv"),
+        (
+            1,
+            "Ground",
+            "Kitchen",
+            "EnergyDevice",
+            "Kettle",
+            "activePower",
+            "WTT",
+            "W.mean_value",
+            "power (W)/100% a+b.csv",
+        ),
         (1, "Ground", "Kitchen", "EnergyDevice", "Kettle", "apparentPower", "", "VA.mean_value", "ranked.csv"),
         (1, "Ground", "Kitchen", "EnergyDevice", "Kettle", "dailyEnergyConsumed", "KWH", "kWh.mean_value", "long.csv"),
         (1, "Upper", "Lab", "EnergyDevice", "Kettle", "activePower", None, "kWh.mean_value", "long.csv"),
@@ -159,7 +181,13 @@ def _files() -> list[tuple]:
 
 def _entities() -> list[dict]:
     def entity(entity_id: str, *attrs: tuple, site: int = 1, **links: str) -> dict:
-        return {"site_id": site, "entity_id": entity_id, "entity_type": entity_id.split(":")[2], "attrs": attrs, **links}
+        return {
+            "site_id": site,
+            "entity_id": entity_id,
+            "entity_type": entity_id.split(":")[2],
+            "attrs": attrs,
+            **links,
+        }
 
     return [
         entity("urn:b1:Building:Hall"),
@@ -173,8 +201,18 @@ def _entities() -> list[dict]:
             ("apparentPower", None, "VA", datetime(2026, 1, 1)),
             ref_room="urn:b1:Room:Kitchen",
         ),
-        entity(LAB_KETTLE, ("activePower", 1.0, "WTT", None), ("apparentPower", 2.0, None, None), ref_room="urn:b1:Room:Lab"),
-        entity(THERMOMETER, ("temperature", 20.0, "CEL", START), ("occupancy", 1.0, None, START), ref_room="urn:b1:room:kitchen"),
+        entity(
+            LAB_KETTLE,
+            ("activePower", 1.0, "WTT", None),
+            ("apparentPower", 2.0, None, None),
+            ref_room="urn:b1:Room:Lab",
+        ),
+        entity(
+            THERMOMETER,
+            ("temperature", 20.0, "CEL", START),
+            ("occupancy", 1.0, None, START),
+            ref_room="urn:b1:room:kitchen",
+        ),
         entity(MOTION, ("occupancy", 0.0, None, START), ref_room="urn:b1:Room:Büro_2"),
         entity("urn:b1:EnergyDevice:Cellar:Retired", ref_room="urn:b1:Floor:Ground"),
         entity("urn:b2:Sensor:Lab_Temperature", site=2, ref_room="urn:b1:Room:Kitchen"),
@@ -216,7 +254,9 @@ def _readings() -> list[tuple]:
     for number in range(400):
         observed_at = START + timedelta(minutes=30 * (number // 2), days=-rng.choice([0] * 9 + [3]))
         reading = rng.choice([None, -1.0, 0.0, 9000.0, *(round(rng.uniform(1, 300), 2) for _ in range(8))])
-        rows.append((2**53 + number, *rng.choice(_ODD_SERIES), reading, rng.choice(["WTT", "KWT", "", None]), observed_at))
+        rows.append(
+            (2**53 + number, *rng.choice(_ODD_SERIES), reading, rng.choice(["WTT", "KWT", "", None]), observed_at)
+        )
     rows += rng.choices(rows, k=60)
     rng.shuffle(rows)
     return rows
@@ -240,12 +280,20 @@ def _notifications() -> list[tuple]:
         "firmware": "1.2",
         "tags": [1, 2],
     }
-    odd_values = {"a/b=ü %": timed(True), "": timed([1]), "007": timed(None), "x" * 300: timed({"value": 3}), "o": timed('"7"')}
+    odd_values = {
+        "a/b=ü %": timed(True),
+        "": timed([1]),
+        "007": timed(None),
+        "x" * 300: timed({"value": 3}),
+        "o": timed('"7"'),
+    }
     texts = [
         body(kettle),
         body(kettle, indent=2, sort_keys=True),
         body(kettle | {"activePower": timed(3, "2025-03-30 02:30:00+04:00")}, kettle | {"activePower": timed(4.5)}),
-        body({"type": "Sensor", "temperature": timed("21.5"), "occupancy": timed(1, ""), "doorState": timed(0, "soon")}),
+        body(
+            {"type": "Sensor", "temperature": timed("21.5"), "occupancy": timed(1, ""), "doorState": timed(0, "soon")}
+        ),
         body({"id": MOTION, **odd_values}, {"id": "bare", "type": "Sensor"}, {}),
         body(),
         "{}",
@@ -269,7 +317,8 @@ def _property_rows() -> list[tuple]:
         site, entity_id, _, name = rng.choice(_ODD_SERIES)
         time = (START + timedelta(hours=rng.randrange(0, 96, 13), minutes=30)).isoformat()
         time = rng.choice([time + "Z", time + ".000+14:00", time.replace("T", " "), time + " UTC", "observedAt", time])
-        rows.append((site, name, entity_id, rng.choice(["2.5e1", " 25 ", "25.0", "-1", "7", "0.3", "", " ", None, "7,5"]), time, None))
+        value = rng.choice(["2.5e1", " 25 ", "25.0", "-1", "7", "0.3", "", " ", None, "7,5"])
+        rows.append((site, name, entity_id, value, time, None))
     rows.append((3, "activePower", KETTLE, "NaN", "2025-03-29T00:00:00Z", "WTT"))
     return [(line_id, *row) for line_id, row in enumerate(rows)]
 
@@ -281,7 +330,9 @@ def _site_days() -> list[dict]:
         busy = rng.random()
         values = {name: round(rng.uniform(0, 50) + 200 * busy, 2) for name in DEVICE_COLUMNS}
         for suffix, base, scale in ("temperature", 18, 8), ("humidity", 20, 70), ("occupancy", 0, 1.4):
-            values |= {name: round(base + scale * (busy + rng.gauss(0, 0.05)), 3) for name in VALUE_COLUMNS if suffix in name}
+            values |= {
+                name: round(base + scale * (busy + rng.gauss(0, 0.05)), 3) for name in VALUE_COLUMNS if suffix in name
+            }
         values["total_power"] = sum(values[name] for name in DEVICE_COLUMNS)
         values = {name: -1.0 if rng.random() < 0.04 else value for name, value in values.items()}
         return {"site_id": site, "obs_date": date(2024, 12, 20) + timedelta(number), **values, **fixed}
@@ -309,7 +360,9 @@ def model_node(name: str, inputs: list, outputs: list[str], depends_on=None, sca
         "modelPath": f"models/v1/{name}.forest",
         **({"scalerPath": f"{name}.scaler"} if scaled else {}),
     }
-    node = {"id": MODEL + name, "type": "MLModel"} | {key: {"type": "Property", "value": v} for key, v in members.items()}
+    node = {"id": MODEL + name, "type": "MLModel"} | {
+        key: {"type": "Property", "value": v} for key, v in members.items()
+    }
     return node if depends_on is None else node | {"dependsOn": {"type": "Relationship", "object": depends_on}}
 
 
@@ -323,8 +376,12 @@ def random_tree(rng: random.Random, input_count: int, depth: int) -> list[dict]:
             nodes[index].update(leaf_value=rng.uniform(-0.2, 1.2), samples=rng.randint(1, 9))
         else:
             left, right = grow(levels - 1), grow(levels - 1)
-            nodes[index].update(input_pos=rng.randrange(input_count), threshold=rng.choice([0.0, 1.0, rng.random(), rng.random()]))
-            nodes[index].update(left_node=left, right_node=right, samples=nodes[left]["samples"] + nodes[right]["samples"])
+            nodes[index].update(
+                input_pos=rng.randrange(input_count), threshold=rng.choice([0.0, 1.0, rng.random(), rng.random()])
+            )
+            nodes[index].update(
+                left_node=left, right_node=right, samples=nodes[left]["samples"] + nodes[right]["samples"]
+            )
         return index
 
     grow(depth)
@@ -342,8 +399,11 @@ def _registries_and_files() -> tuple[list[tuple], list[tuple]]:
     recorded = {"metrics": {"type": "Property", "value": {"r2_score": 1, "mae": 0.25, "trainingSamples": 7}}}
     sound = [
         model_node("Setpoint", [energy, occupancy, temporal("day_sin")], ["hvac_setpoint"]) | recorded,
-        model_node("Presence", ["lab_occupancy", "occ_lag1", temporal("is_weekend")], ["predicted_occupancy"]) | recorded,
-        model_node("Load", ["kettle_power", occupancy], ["predicted_energy", "co2_twin"], MODEL + "Presence", scaled=True),
+        model_node("Presence", ["lab_occupancy", "occ_lag1", temporal("is_weekend")], ["predicted_occupancy"])
+        | recorded,
+        model_node(
+            "Load", ["kettle_power", occupancy], ["predicted_energy", "co2_twin"], MODEL + "Presence", scaled=True
+        ),
         model_node("Damp", ["kitchen_humidity", "Kettle_Power", temporal("hour")], ["predicted_humidity"]),
         model_node("Aimless", ["month"], ["anomaly_index"]),
         application("Climate", ["hvac_setpoint", "hvac_setpoint", "predicted_humidity", "nothing"]),
@@ -373,11 +433,24 @@ def _registries_and_files() -> tuple[list[tuple], list[tuple]]:
     ]
     # With no data for the first stage, whether each later one is trainable depends on the one before.
     chain = [model_node("Stage0", ["lab_occupancy"], ["total_power", "stage_0"])] + [
-        model_node(f"Stage{n}", [(f"Stage{n - 1}", f"stage_{n - 1}"), REQUEST_FEATURES[n + 8]], ["total_power", f"stage_{n}"])
+        model_node(
+            f"Stage{n}", [(f"Stage{n - 1}", f"stage_{n - 1}"), REQUEST_FEATURES[n + 8]], ["total_power", f"stage_{n}"]
+        )
         for n in range(1, 12)
     ]
-    graphs = [(1, None, sound), (2, 1, sound), (3, 1, faulty), (4, 2, chain[::-1]), (5, 2, sound), (6, 9, sound), (7, 3, [])]
-    registries = [(id_, site, f"registry {id_}", json.dumps({"@graph": nodes}, indent=id_ % 2 or None)) for id_, site, nodes in graphs]
+    graphs = [
+        (1, None, sound),
+        (2, 1, sound),
+        (3, 1, faulty),
+        (4, 2, chain[::-1]),
+        (5, 2, sound),
+        (6, 9, sound),
+        (7, 3, []),
+    ]
+    registries = [
+        (id_, site, f"registry {id_}", json.dumps({"@graph": nodes}, indent=id_ % 2 or None))
+        for id_, site, nodes in graphs
+    ]
     unreadable = [registries[1][3][:-2], registries[1][3] + "}", '{"@graph": {}}', "[]", ""]
     registries += [(20 + number, 1, f"broken {number}", text) for number, text in enumerate(unreadable)]
 
@@ -398,8 +471,22 @@ def _registries_and_files() -> tuple[list[tuple], list[tuple]]:
 
 def _requests() -> list[tuple]:
     rng = random.Random(5)
-    sound = ["hvac_setpoint", "predicted_energy", "predicted_occupancy", "predicted_humidity", "co2_twin", "anomaly_index"]
-    faulty = ["predicted_comfort_index", "predicted_predicted_co2", "predicted_temperature", "hvac_setpoint", "shared", "egg"]
+    sound = [
+        "hvac_setpoint",
+        "predicted_energy",
+        "predicted_occupancy",
+        "predicted_humidity",
+        "co2_twin",
+        "anomaly_index",
+    ]
+    faulty = [
+        "predicted_comfort_index",
+        "predicted_predicted_co2",
+        "predicted_temperature",
+        "hvac_setpoint",
+        "shared",
+        "egg",
+    ]
     choices = {
         (1, 1): (sound, ["Presence", "Load"]),
         (2, 1): (sound, ["Presence", "Load"]),

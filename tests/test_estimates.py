@@ -27,7 +27,9 @@ def test_fleet_coverage_is_close_to_the_exact_counts(spark, folder):
             count(DISTINCT site_id) AS sites
         FROM readings WHERE reading IS NOT NULL GROUP BY GROUPING SETS ((1, 2), (1))"""
     truth = {(row["property_name"], row["obs_date"]): row for row in records(run_sql(folder, exact))}
-    estimates = {(row["property_name"], row["obs_date"]): row for row in records(ingest.approx_fleet_coverage(spark, folder))}
+    estimates = {
+        (row["property_name"], row["obs_date"]): row for row in records(ingest.approx_fleet_coverage(spark, folder))
+    }
     assert estimates.keys() == truth.keys()
     for key, row in truth.items():
         for column in "entities", "sites":
@@ -38,7 +40,9 @@ def test_quantiles_are_readings_of_nearly_the_right_rank(spark, folder):
     exact = """
         SELECT property_name, observed_at::DATE AS obs_date, list(reading) AS readings
         FROM (SELECT DISTINCT * FROM readings WHERE reading IS NOT NULL) GROUP BY ALL"""
-    groups = {(row["property_name"], row["obs_date"]): np.array(row["readings"]) for row in records(run_sql(folder, exact))}
+    groups = {
+        (row["property_name"], row["obs_date"]): np.array(row["readings"]) for row in records(run_sql(folder, exact))
+    }
     for row in records(ingest.approx_reading_quantiles(spark, folder)):
         values = groups.pop((row["property_name"], row["obs_date"]))
         assert (row["events"], row["min_value"], row["max_value"]) == (len(values), values.min(), values.max())
@@ -56,25 +60,33 @@ def test_each_site_holds_out_a_fifth_whatever_the_row_order(spark, folder):
         sites[row["site_id"], row["site_rows"], row["test_rows"]].append(row["held_out"])
     for (_, site_rows, test_rows), flags in sites.items():
         assert site_rows == len(flags) and test_rows == sum(flags) == math.ceil(len(flags) / 5)
-    assert_same_rows(holdout.split_each_site(read_table(spark, folder, "site_days").repartition(5, "total_power")), split)
+    assert_same_rows(
+        holdout.split_each_site(read_table(spark, folder, "site_days").repartition(5, "total_power")), split
+    )
 
 
 def test_the_split_favours_no_weekday(spark, sample_dir):
-    shares = features.holdout_split(spark, sample_dir).groupBy(F.weekday("obs_date")).agg(F.avg(F.col("held_out").cast("int")))
+    shares = features.holdout_split(spark, sample_dir).groupBy(F.weekday("obs_date")).agg(
+        F.avg(F.col("held_out").cast("int"))
+    )
     assert all(0.15 < share < 0.25 for _, share in shares.collect())
 
 
 @pytest.mark.parametrize("rows", [0, 1, 21, 30_001])
 def test_the_fleet_holds_out_exactly_a_fifth(spark, rows, monkeypatch):
     monkeypatch.setattr(holdout, "_MAX_COLLECTED_KEYS", 3)
-    days = spark.range(rows).selectExpr("id div 100 AS site_id", "date_add(DATE'2025-01-01', int(id % 100)) AS obs_date")
+    days = spark.range(rows).selectExpr(
+        "id div 100 AS site_id", "date_add(DATE'2025-01-01', int(id % 100)) AS obs_date"
+    )
     split = holdout.split_all_sites(days)
     assert (split.samples, days.where(split.held_out).count()) == (rows, math.ceil(rows / 5))
 
 
 def test_features_without_noise_equal_their_sql(spark, folder):
     expected = run_sql(folder, features_sql.NOISE_FREE_FEATURES)
-    assert_same_rows(training_features(read_table(spark, folder, "site_days"), noisy=False).select(expected.column_names), expected)
+    assert_same_rows(
+        training_features(read_table(spark, folder, "site_days"), noisy=False).select(expected.column_names), expected
+    )
 
 
 def test_noise_is_gaussian_independent_and_repeatable(spark, sample_dir):
@@ -82,7 +94,10 @@ def test_noise_is_gaussian_independent_and_repeatable(spark, sample_dir):
     stored = features.training_feature_table(spark, sample_dir)
     assert_same_rows(training_features(days.repartition(3, "total_power")), stored)
 
-    noisy, plain = (rows.orderBy("site_id", "obs_date").toArrow().to_pandas() for rows in (stored, training_features(days, noisy=False)))
+    noisy, plain = (
+        rows.orderBy("site_id", "obs_date").toArrow().to_pandas()
+        for rows in (stored, training_features(days, noisy=False))
+    )
     assert noisy.isna().equals(plain.isna())
     affected = [*NOISE_STD, "synthetic_air_quality"]
     assert noisy.drop(columns=affected).equals(plain.drop(columns=affected))

@@ -27,13 +27,19 @@ def test_times_keep_their_wall_clock(apply):
     expected = {
         "2025-03-30T02:30:00.5+04:00": datetime(2025, 3, 30, 2, 30, 0, 500000),
         "2024-02-29 23:59:59Z": datetime(2024, 2, 29, 23, 59, 59),
-        **dict.fromkeys(["2025-02-29T00:00:00", "2025-01-01T00:00:60", "2025-01-01", "2025-01-01T00:00:00\n", "", None]),
+        **dict.fromkeys(
+            ["2025-02-29T00:00:00", "2025-01-01T00:00:60", "2025-01-01", "2025-01-01T00:00:00\n", "", None]
+        ),
     }
     assert apply(text.parse_time, expected) == expected
 
 
 def test_numbers_are_finite_decimals(apply):
-    expected = {" -1. ": -1.0, "+.5E1": 5.0, **dict.fromkeys(["NaN", "inf", "1d", "0x10", "1e999", "\t1", ".", "", None])}
+    expected = {
+        " -1. ": -1.0,
+        "+.5E1": 5.0,
+        **dict.fromkeys(["NaN", "inf", "1d", "0x10", "1e999", "\t1", ".", "", None]),
+    }
     assert apply(text.parse_number, expected) == expected
 
 
@@ -88,7 +94,7 @@ def test_the_first_word_in_an_output_name_decides_its_unit(apply):
 def test_contributions_read_as_sentences(apply):
     expected = {
         ("predicted_energy", "Kettle_Power", 1800.2, 239.7): "Kettle_Power = 1800W increases the prediction by 240W",
-        ("predicted_temperature", "lab_occupancy", 0.4, -0.126): "lab_occupancy = 40% decreases the prediction by 0.13°C",
+        ("next_temperature", "lab_occupancy", 0.4, -0.126): "lab_occupancy = 40% decreases the prediction by 0.13°C",
         ("hvac_setpoint", "avg_humidity", 45.0, 0.0): "avg_humidity = 45.0 decreases the prediction by 0.000",
     }
     assert apply(display.contribution_text, expected) == expected

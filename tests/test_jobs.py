@@ -19,7 +19,9 @@ from wattloom.queries import twin as twin_queries
 
 
 def test_ingest_splits_by_property_reports_and_replaces_its_output(odd, odd_dir, tmp_path):
-    ingest.ingest_exports(odd("series_catalog").withColumn("property_name", F.lit("old")), odd("series_files"), str(tmp_path))
+    ingest.ingest_exports(
+        odd("series_catalog").withColumn("property_name", F.lit("old")), odd("series_files"), str(tmp_path)
+    )
     out = ingest.ingest_exports(odd("series_catalog"), odd("series_files"), str(tmp_path))
     folders = {path.name.split("=")[1] for path in (tmp_path / "events").glob("*=*")}
     assert folders == {"activePower", "apparentPower", "dailyEnergyConsumed", "temperature"}
@@ -33,7 +35,9 @@ def test_ingest_splits_by_property_reports_and_replaces_its_output(odd, odd_dir,
 
 def test_the_replay_files_are_in_sequence(odd, tmp_path):
     out = ingest.sequence_readings(odd("readings"), str(tmp_path))
-    stored = [n for file in sorted((tmp_path / "events").glob("part-*")) for n in pq.read_table(file)["seq_no"].to_pylist()]
+    stored = [
+        n for file in sorted((tmp_path / "events").glob("part-*")) for n in pq.read_table(file)["seq_no"].to_pylist()
+    ]
     assert stored == list(range(1, out.report["events"] + 1))
 
 
@@ -47,7 +51,13 @@ def test_unreadable_registries_are_quarantined(odd, tmp_path):
 def test_a_bootstrapped_twin_is_sound_and_accepts_all_its_exports(odd, tmp_path):
     catalog, files = odd("series_catalog"), odd("series_files")
     out = twin.bootstrap_twin(catalog.withColumn("floor_name", F.lit("Ground")), files, str(tmp_path / "twin"))
-    assert out.report == {"series": 11, "series_with_missing_data": 6, "created_entities": 16, "links": 14, "broken_links": 0}
+    assert out.report == {
+        "series": 11,
+        "series_with_missing_data": 6,
+        "created_entities": 16,
+        "links": 14,
+        "broken_links": 0,
+    }
     assert twin.replay_exports(catalog, files, out["entities"], str(tmp_path / "replay")).report["success_pct"] == 100
 
 
@@ -72,12 +82,19 @@ def test_a_limited_replay_takes_the_earliest_events(odd, odd_dir, tmp_path):
 
 
 def test_catalog_subscriptions_watch_every_property(spark, odd_dir):
-    expected = "SELECT site_id, entity_type, list_sort(list(DISTINCT property_name)) AS watched FROM series_catalog GROUP BY ALL"
-    assert_same_rows(twin_queries.create_subscriptions(spark, odd_dir).drop("subscription_id"), run_sql(odd_dir, expected))
+    expected = """
+        SELECT site_id, entity_type, list_sort(list(DISTINCT property_name)) AS watched
+        FROM series_catalog GROUP BY ALL"""
+    assert_same_rows(
+        twin_queries.create_subscriptions(spark, odd_dir).drop("subscription_id"), run_sql(odd_dir, expected)
+    )
 
 
 def test_entities_are_exported_as_json(spark, odd_dir):
-    documents = {row["entity_id"]: json.loads(row["json_text"]) for row in records(twin_queries.export_twin_documents(spark, odd_dir))}
+    documents = {
+        row["entity_id"]: json.loads(row["json_text"])
+        for row in records(twin_queries.export_twin_documents(spark, odd_dir))
+    }
     assert len(documents) == len(stored_records(odd_dir, "twin_entities"))
     assert documents["urn:b1:Room:Kitchen"]["name"] == {"type": "Property", "value": 'The "big" kitchen'}
     assert documents[KETTLE] == {
@@ -92,7 +109,9 @@ def test_entities_are_exported_as_json(spark, odd_dir):
 def test_the_twin_ignores_repeated_batches_and_redelivered_updates(odd, odd_dir, tmp_path):
     early, _ = arrival_batches(odd("readings"), "update_id", 2)
     deliveries = [(early, 1), (early, 1), (odd("readings"), 2)]
-    reports = [twin.merge_updates(odd("twin_entities"), batch, str(tmp_path), number).report for batch, number in deliveries]
+    reports = [
+        twin.merge_updates(odd("twin_entities"), batch, str(tmp_path), number).report for batch, number in deliveries
+    ]
     assert [report["applied"] for report in reports] == [True, False, True]
 
     # A crash between storing the state and recording the batch makes the batch run again.
@@ -110,7 +129,9 @@ def test_a_refresh_writes_only_the_days_it_touches(spark, odd, odd_dir, tmp_path
     for number, batch in enumerate([odd("readings").where(~is_late), *[odd("readings").where(is_late)] * 2]):
         daily.refresh_daily_table(batch, str(tmp_path), number)
     assert len(pq.read_table(tmp_path / "daily" / "changes" / "batch_id=1")) == 1
-    assert_same_rows(daily.DailyStore(spark, str(tmp_path)).days.read(), run_sql(odd_dir, daily_sql.REFRESH_DAILY_DATASET))
+    assert_same_rows(
+        daily.DailyStore(spark, str(tmp_path)).days.read(), run_sql(odd_dir, daily_sql.REFRESH_DAILY_DATASET)
+    )
 
 
 def test_the_daily_build_reports_what_it_left_out(odd, odd_dir, tmp_path):
@@ -164,7 +185,9 @@ def test_each_explanation_has_its_sentence(spark, odd_dir):
 
 
 def test_new_registry_versions_differ_only_in_metrics(odd, odd_dir, tmp_path):
-    out = training.refresh_metrics(*map(odd, ("registries", "model_files", "site_days", "fallback_defaults")), str(tmp_path))
+    out = training.refresh_metrics(
+        *map(odd, ("registries", "model_files", "site_days", "fallback_defaults")), str(tmp_path)
+    )
     written = {row["registry_id"]: row["json_text"] for row in records(out["registries"])}
     refreshed = {row["registry_id"] for row in records(out["metrics"])}
     assert refreshed

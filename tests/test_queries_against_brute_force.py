@@ -31,7 +31,13 @@ def test_query_equals_brute_force(spark, data_dir, name):
 
 @pytest.mark.usefixtures("tiny_groups")
 @pytest.mark.parametrize(
-    "name", ["score_requests", "score_applications", "degradation_drill", "baseline_attributions", "stream_score_requests"]
+    "name", [
+        "score_requests",
+        "score_applications",
+        "degradation_drill",
+        "baseline_attributions",
+        "stream_score_requests",
+    ]
 )
 def test_sharding_registries_and_cutting_histories_changes_nothing(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), list(getattr(brute_force(odd_dir), name)()))
@@ -39,5 +45,7 @@ def test_sharding_registries_and_cutting_histories_changes_nothing(spark, odd_di
 
 def test_predictions_from_the_live_feed(spark, data_dir):
     slow = BruteForce(data_dir)
-    slow.days = records(run_sql(data_dir, f"WITH site_days AS ({REFRESH_DAILY_DATASET}) {NOISE_FREE_FEATURES} ORDER BY obs_date"))
+    slow.days = records(
+        run_sql(data_dir, f"WITH site_days AS ({REFRESH_DAILY_DATASET}) {NOISE_FREE_FEATURES} ORDER BY obs_date")
+    )
     assert_same_rows(serving.readings_to_predictions(spark, data_dir), list(slow.daily_outputs()))

@@ -40,7 +40,9 @@ def test_registry_files_belong_to_the_site_of_their_folder(spark, odd_dir, tmp_p
     write_file(tmp_path / "7" / "own.v2.json", text[:-5])
     write_file(tmp_path / "7" / "notes.txt", "")
     parsed = registries.parse_registries(registries.read_registry_folder(spark, str(tmp_path)))
-    assert_same_rows(parsed.select("site_id", "registry_name", "readable"), [(None, "fleet", True), (7, "own.v2", False)])
+    assert_same_rows(
+        parsed.select("site_id", "registry_name", "readable"), [(None, "fleet", True), (7, "own.v2", False)]
+    )
 
 
 def test_registries_may_use_another_id_prefix_and_capitalised_inputs(spark, table):
@@ -75,7 +77,9 @@ def test_a_repeated_batch_replaces_itself_and_an_unfinished_one_is_invisible(spa
 def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"], snapshot_every=2)
     for batch_id in 0, 1, 2, 2, 3:
-        table.upsert(spark.range(batch_id, 5, numPartitions=1).selectExpr("id", f"nullif({batch_id}, 1) AS value"), batch_id)
+        table.upsert(
+            spark.range(batch_id, 5, numPartitions=1).selectExpr("id", f"nullif({batch_id}, 1) AS value"), batch_id
+        )
     assert (tmp_path / "snapshots" / "batch_id=2").exists()
     assert_same_rows(table.read(), [(0, 0), (1, None), (2, 2), (3, 3), (4, 3)])
     assert_same_rows(table.read(before=3, only=lambda rows: rows.where("id > 2")), [(3, 2), (4, 2)])

@@ -82,7 +82,8 @@ def test_the_listener_keeps_a_folder_per_property_and_a_quarantine(spark, delive
     batches = [odd("notifications").where(f"notification_id % 2 = {rest}") for rest in (0, 1)]
     stored = deliver(listener.export_properties, ["notifications"], batches, crash=True)
     assert_same_rows(stored, run_sql(odd_dir, streams_sql.EXPORT_NOTIFICATIONS))
-    assert len(list((tmp_path / "output" / "properties").glob("*=*"))) == stored.select("property_name").distinct().count()
+    folders = list((tmp_path / "output" / "properties").glob("*=*"))
+    assert len(folders) == stored.select("property_name").distinct().count()
     quarantine = spark.read.parquet(str(tmp_path / "output" / "quarantine"))
     assert_same_rows(quarantine.select("notification_id"), [(number,) for number in range(8, 16)])
 
@@ -95,12 +96,19 @@ def test_a_crash_loads_no_export_twice(deliver, odd, odd_dir):
 
 def test_the_listener_can_read_what_subscribers_are_sent_exactly_once(deliver, odd, odd_dir):
     early, _ = arrival_batches(odd("readings"), "update_id", 2)
-    messages = deliver(feed.change_notifications, ["readings", "twin_subscriptions"], [early, odd("readings")], crash=True)
-    heard = body_properties(parse_bodies(messages.withColumn("notification_id", F.struct("subscription_id", "update_id"))))
+    messages = deliver(
+        feed.change_notifications, ["readings", "twin_subscriptions"], [early, odd("readings")], crash=True
+    )
+    heard = body_properties(
+        parse_bodies(messages.withColumn("notification_id", F.struct("subscription_id", "update_id")))
+    )
     expected = f"""
         SELECT * EXCLUDE (observed_at, changed), strftime(observed_at, '%Y-%m-%dT%H:%M:%SZ') AS observed_text
         FROM ({streams_sql.STREAM_CHANGE_NOTIFICATIONS}) WHERE property_name <> 'type'"""
-    assert_same_rows(heard.select("notification_id.*", "property_name", "entity_id", "reading", "observed_text"), run_sql(odd_dir, expected))
+    assert_same_rows(
+        heard.select("notification_id.*", "property_name", "entity_id", "reading", "observed_text"),
+        run_sql(odd_dir, expected),
+    )
 
 
 def test_no_request_is_answered_twice(deliver, odd, odd_dir):
@@ -112,7 +120,9 @@ def test_no_request_is_answered_twice(deliver, odd, odd_dir):
 
 def test_a_day_closes_once_after_its_grace(deliver, table):
     def batch(*updates: tuple[int, datetime]):
-        return table("readings", [(n, 1, KETTLE, "EnergyDevice", "activePower", float(n), None, time) for n, time in updates])
+        return table(
+            "readings", [(n, 1, KETTLE, "EnergyDevice", "activePower", float(n), None, time) for n, time in updates]
+        )
 
     within_grace = [
         batch((1, datetime(2025, 3, 30, 0, 0)), (2, datetime(2025, 3, 31, 23, 59))),

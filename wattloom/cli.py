@@ -153,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattloom", description="Building telemetry jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for command_name, job in (BATCH_JOBS | STREAMING_JOBS).items():
-        command = commands.add_parser(command_name, help=_summary(job), description=inspect.getdoc(job).replace("``", ""))
+        command = commands.add_parser(
+            command_name, help=_summary(job), description=inspect.getdoc(job).replace("``", "")
+        )
         command.add_argument("--tables", metavar="FOLDER", help="holds the inputs as <table>.parquet")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
@@ -173,7 +175,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = _flag(parameter.name)
     if parameter.name in SCHEMAS:
         forms = command.add_mutually_exclusive_group()
-        forms.add_argument(flag, metavar="PATH", help="this input as Parquet; for a stream, the folder where it arrives")
+        forms.add_argument(
+            flag, metavar="PATH", help="this input as Parquet; for a stream, the folder where it arrives"
+        )
         for form, reader in RAW_FORMS.get(parameter.name, {}).items():
             forms.add_argument(_flag(form), metavar="PATH", help=_summary(reader))
     elif parameter.annotation == "bool":

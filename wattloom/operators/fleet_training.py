@@ -12,7 +12,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,6 +33,19 @@ _FITTED_SCHEMA = (
 )
 
 
+class _Forest(RandomForestRegressionModel):
+    """Wraps its trees for Python only when asked. PySpark does so at once, which takes longer than a small fit."""
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return super().trees
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 @dataclass
 class FleetModel:
     """A model over all sites. With too few complete rows it has no forest and predicts null."""
@@ -97,7 +110,7 @@ def fit_model(
         .repartition(partitions, *DAY_KEY)
         .sortWithinPartitions("_target", *DAY_KEY)
     )
-    regressor = RandomForestRegressor(
+    regressor = _Regressor(
         featuresCol="_inputs",
         labelCol="_target",
         predictionCol="_prediction",

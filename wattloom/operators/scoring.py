@@ -137,7 +137,9 @@ def _runnable(steps: DataFrame) -> DataFrame:
     return steps.where(is_runnable()).select(*MODEL_KEY, "ancestors", "inputs", "trees", "centers", "spreads")
 
 
-def _kernel_inputs(live: Sequence[str], values: Sequence[str], date: Column, earlier: str = "NULL") -> dict[str, Column]:
+def _kernel_inputs(
+    live: Sequence[str], values: Sequence[str], date: Column, earlier: str = "NULL"
+) -> dict[str, Column]:
     """The kernel's columns from SQL expressions: each feature as it came and as filled, and earlier predictions."""
     of_date = calendar_columns(date) | weekday_cycle(date)
     temporal = F.array(*(of_date[name] for name in TEMPORAL_FEATURES))

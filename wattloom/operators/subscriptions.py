@@ -9,7 +9,7 @@ from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, distinct_updates, la
 from wattloom.operators.ordering import carry_forward, slice_groups
 from wattloom.operators.twin_state import STATE_FIELDS
 from wattloom.operators.twin_structure import ATTR_FIELDS
-from wattloom.runtime import checkpoint, measured_checkpoint
+from wattloom.runtime import broadcast_if_small, checkpoint, measured_checkpoint
 
 
 def catalog_subscriptions(catalog: DataFrame) -> DataFrame:
@@ -85,21 +85,22 @@ def notified_values(
 
 
 def with_entity_state(updates: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each distinct update with its entity's state after it as ``attrs``, and the ``subscription_ids`` it fires.
+    """Each update with its entity's state after it as ``attrs``, and the ``subscription_ids`` it fires.
 
-    Updates apply in the order of their ids. The properties of each entity are numbered, so that one column per
-    number can carry them forward whatever they are called.
+    Updates must be distinct, and apply in the order of their ids. The properties of each entity are numbered, so
+    that one column per number can carry them forward whatever they are called.
     """
     series_key = [*SERIES_KEY, "entity_type"]
-    series, slot_count = measured_checkpoint(
+    series, series_count, slot_count = measured_checkpoint(
         join_subscriptions(updates.groupBy(series_key).count(), subscriptions, "left")
         .groupBy(*series_key, "count")
         .agg(F.collect_list("subscription_id").alias("subscription_ids"))
         .withColumn("slot", F.dense_rank().over(Window.partitionBy(ENTITY_KEY).orderBy("property_name"))),
+        F.count("*"),
         F.max("slot"),
     )
     slots = {f"slot_{n}": F.when(F.col("slot") == n, F.struct(*ATTR_FIELDS)) for n in range(1, max(1, slot_count) + 1)}
-    numbered = updates.distinct().join(series.drop("count"), series_key)
+    numbered = updates.join(broadcast_if_small(series.drop("count"), series_count), series_key)
     sizes = series.groupBy(ENTITY_KEY).agg(F.sum("count").alias("count"))
     histories = slice_groups(numbered, ENTITY_KEY, ["update_id"], sizes=sizes)
     return carry_forward(histories, ENTITY_KEY, ["update_id"], slots).select(

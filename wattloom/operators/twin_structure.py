@@ -155,10 +155,11 @@ def entity_documents(entities: DataFrame) -> DataFrame:
     def member(kind: str, field: str, column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.struct(F.lit(kind).alias("type"), F.col(column).alias(field)))
 
+    name_is_free = ~F.array_contains("attrs.property_name", "name")
     identity = F.struct(
         F.col("entity_id").alias("id"),
         F.col("entity_type").alias("type"),
-        F.when(~F.array_contains("attrs.property_name", "name"), member("Property", "value", "display_name")).alias("name"),
+        F.when(name_is_free, member("Property", "value", "display_name")).alias("name"),
         *(member("Relationship", "object", link).alias(f"ref{place_type}") for link, place_type in LINKS.items()),
     )
     return entities.select(*ENTITY_KEY, entity_json(identity, F.col("attrs")).alias("json_text"))

@@ -55,7 +55,7 @@ def exports_to_daily_table(
     twin_subscriptions: DataFrame,
     output: str,
 ) -> JobOutput:
-    """The whole telemetry path: the twin's ``state``, the ``properties`` its subscribers hear of, the ``daily`` table."""
+    """The whole telemetry path: the twin's ``state``, the notified ``properties`` and the ``daily`` table."""
     out = replay_exports(series_catalog, series_files, twin_entities, output)
     accepted = out["events"].where(F.col("outcome") == "accepted").withColumn("entity_type", F.col("stored_type"))
     notified = notified_values(stored_state(twin_entities), accepted, twin_subscriptions, EVENT_ORDER)

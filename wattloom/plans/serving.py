@@ -16,7 +16,11 @@ TOP_INPUTS = 3
 
 
 def answer_requests(
-    prediction_requests: DataFrame, registries: DataFrame, model_files: DataFrame, fallback_defaults: DataFrame, output: str
+    prediction_requests: DataFrame,
+    registries: DataFrame,
+    model_files: DataFrame,
+    fallback_defaults: DataFrame,
+    output: str,
 ) -> JobOutput:
     """Answer every request with the stored models that it needs.
 
@@ -60,7 +64,9 @@ def backfill_predictions(
 ) -> JobOutput:
     """Write the ``predictions`` of every site's own models for all its days."""
     out = JobOutput(output)
-    predictions = evaluation.daily_model_predictions(site_days, parse_registries(registries), model_files, fallback_defaults)
+    predictions = evaluation.daily_model_predictions(
+        site_days, parse_registries(registries), model_files, fallback_defaults
+    )
     out.write("predictions", predictions, **_status_counts())
     return out
 
@@ -72,7 +78,9 @@ def predict_from_readings(
     out = JobOutput(output)
     entity_days = daily.last_of_day(daily.measured(with_values(readings)), "update_id")
     days = write_daily(out, daily.widen(daily.subject_totals(entity_days)).drop("has_power"))
-    predictions = evaluation.daily_output_predictions(days, parse_registries(registries), model_files, fallback_defaults)
+    predictions = evaluation.daily_output_predictions(
+        days, parse_registries(registries), model_files, fallback_defaults
+    )
     out.write("predictions", predictions, **_status_counts())
     return out
 

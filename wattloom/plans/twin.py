@@ -23,7 +23,9 @@ def bootstrap_twin(series_catalog: DataFrame, series_files: DataFrame, output: s
         series=F.count("*"),
         series_with_missing_data=F.count_if("missing_data"),
     )
-    entities = out.write("entities", twin_structure.build_entities(series_catalog, initial), created_entities=F.count("*"))
+    entities = out.write(
+        "entities", twin_structure.build_entities(series_catalog, initial), created_entities=F.count("*")
+    )
     _write_links(out, series_catalog, entities)
     return out
 

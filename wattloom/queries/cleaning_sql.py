@@ -52,10 +52,13 @@ FROM originally LEFT JOIN afterwards USING (site_id, column_name)"""
 
 OUTLIER_TOP_COLUMNS = f"""
 WITH {_CHECKS},
-counts AS (SELECT site_id, column_name, count(*) FILTER (is_outlier) AS outliers, count(*) AS days FROM checks GROUP BY ALL)
+counts AS (
+    SELECT site_id, column_name, count(*) FILTER (is_outlier) AS outliers, count(*) AS days FROM checks GROUP BY ALL
+)
 SELECT site_id,
     (row_number() OVER (
-        PARTITION BY site_id ORDER BY outliers DESC, list_position([{quoted(POWER_COLUMNS)}], column_name)))::INT AS place,
+        PARTITION BY site_id ORDER BY outliers DESC, list_position([{quoted(POWER_COLUMNS)}], column_name)
+    ))::INT AS place,
     column_name, outliers, 100 * outliers / days AS outlier_pct
 FROM counts WHERE outliers > 0 QUALIFY place <= 5"""
 

@@ -85,7 +85,7 @@ data_lines AS (SELECT * FROM file_lines WHERE line_no > 1 AND line_text <> '')""
 EXPORT_EVENTS = f"""{SERIES}, {FILE_LINES},
 series_lines AS (
     SELECT *, {time_of("time_cell")} AS observed_at,
-        list_filter(list_transform(value_cells, lambda cell: {number_of("cell")}), lambda x: x IS NOT NULL)[1] AS reading
+        list_any_value(list_transform(value_cells, lambda cell: {number_of("cell")})) AS reading
     FROM (
         SELECT series.*, line_no, line_text, time_column, cells[list_position(header, time_column)] AS time_cell,
             list_transform(
@@ -138,9 +138,12 @@ _MEAN_COLUMNS = [
 
 # Ends a WITH clause that has defined entity_days.
 WIDE_DAYS = f"""{SUBJECT_VALUES},
-shares AS (SELECT *, reading / count(*) OVER (PARTITION BY site_id, obs_date, measure, subject) AS share FROM subject_values)
+shares AS (
+    SELECT *, reading / count(*) OVER (PARTITION BY site_id, obs_date, measure, subject) AS share FROM subject_values
+)
 SELECT site_id, obs_date, {", ".join(_MEAN_COLUMNS)}, {CALENDAR},
     coalesce(sum(share) FILTER (measure = 'power'), 0) AS total_power
 FROM shares GROUP BY site_id, obs_date"""
 
-WIDE_DAYS_OF_POWERED_SITES = f"{WIDE_DAYS} HAVING site_id IN (SELECT site_id FROM subject_values WHERE measure = 'power')"
+WIDE_DAYS_OF_POWERED_SITES = f"""{WIDE_DAYS}
+HAVING site_id IN (SELECT site_id FROM subject_values WHERE measure = 'power')"""

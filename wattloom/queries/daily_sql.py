@@ -24,10 +24,12 @@ BUILD_DAILY_DATASET = f"WITH {_LAST_VALID_ROWS}, {WIDE_DAYS_OF_POWERED_SITES}"
 DAILY_MEAN_DATASET = f"""
 WITH {TYPED_ROWS},
 per_time AS (
-    SELECT site_id, entity_id, property_name, observed_at, arg_max(reading, line_id) AS reading FROM valid_rows GROUP BY ALL
+    SELECT site_id, entity_id, property_name, observed_at, arg_max(reading, line_id) AS reading
+    FROM valid_rows GROUP BY ALL
 ),
 entity_days AS (
-    SELECT site_id, entity_id, property_name, observed_at::DATE AS obs_date, avg(reading) AS reading FROM per_time GROUP BY ALL
+    SELECT site_id, entity_id, property_name, observed_at::DATE AS obs_date, avg(reading) AS reading
+    FROM per_time GROUP BY ALL
 ),
 {WIDE_DAYS_OF_POWERED_SITES}"""
 

@@ -3,7 +3,8 @@
 from wattloom.queries.common_sql import CALENDAR, snapped, std_of
 from wattloom.vocabulary import VALUE_COLUMNS
 
-_DAYS = f"(SELECT site_id, obs_date, {', '.join(f'nullif({name}, -1) AS {name}' for name in VALUE_COLUMNS)} FROM site_days)"
+_PRESENT_VALUES = ", ".join(f"nullif({name}, -1) AS {name}" for name in VALUE_COLUMNS)
+_DAYS = f"(SELECT site_id, obs_date, {_PRESENT_VALUES} FROM site_days)"
 
 _WINDOWS = """WINDOW history AS (PARTITION BY site_id ORDER BY obs_date),
     last3 AS (PARTITION BY site_id ORDER BY obs_date ROWS 2 PRECEDING),
@@ -56,7 +57,9 @@ JOIN ({CALENDAR_FEATURES}) USING (site_id, obs_date) JOIN ({LAG_ROLLING_FEATURES
 JOIN ({POWER_ANOMALY_LABELS}) USING (site_id, obs_date) JOIN ({SYNTHETIC_TARGETS}) USING (site_id, obs_date)"""
 
 STANDARD_SCALING = f"""
-WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY obs_date) % 5 = 1 AS held_out FROM site_days),
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY obs_date) % 5 = 1 AS held_out FROM site_days
+),
 cells AS (FROM (UNPIVOT numbered ON {", ".join(VALUE_COLUMNS)} INTO NAME column_name VALUE value) WHERE value <> -1),
 scalers AS (
     SELECT site_id, column_name, avg(value) AS center,

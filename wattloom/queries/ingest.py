@@ -56,7 +56,8 @@ def parse_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates of all sites as one numbered sequence in event time."""
-    events = ingest.sequence_readings(read_table(spark, data_dir, "readings"), scratch_folder(spark, "replay"))["events"]
+    readings = read_table(spark, data_dir, "readings")
+    events = ingest.sequence_readings(readings, scratch_folder(spark, "replay"))["events"]
     return events.select("update_id", "seq_no", "site_id", "observed_at")
 
 

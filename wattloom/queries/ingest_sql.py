@@ -98,7 +98,8 @@ SELECT site_id, (row_number() OVER (PARTITION BY site_id ORDER BY observed_at, u
 FROM updates QUALIFY seq_no <= 200"""
 
 READING_PROFILE = """
-SELECT CASE grouping(property_name, site_id) WHEN 0 THEN 'site_property' WHEN 1 THEN 'property' ELSE 'total' END AS grain,
+SELECT
+    CASE grouping(property_name, site_id) WHEN 0 THEN 'site_property' WHEN 1 THEN 'property' ELSE 'total' END AS grain,
     site_id, property_name, count(reading) AS events, count(*) - count(reading) AS empty_updates,
     min(observed_at) FILTER (reading IS NOT NULL) AS first_at, max(observed_at) FILTER (reading IS NOT NULL) AS last_at
 FROM (SELECT DISTINCT * FROM readings) GROUP BY ROLLUP (property_name, site_id)"""

@@ -15,7 +15,8 @@ from wattloom.vocabulary import REQUEST_FEATURES
 
 def load_registries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared model with its inputs, outputs, files and recorded metrics."""
-    return ingest.load_registries(read_table(spark, data_dir, "registries"), scratch_folder(spark, "registries"))["models"]
+    documents = read_table(spark, data_dir, "registries")
+    return ingest.load_registries(documents, scratch_folder(spark, "registries"))["models"]
 
 
 def bind_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ STREAM_LISTENER_COUNTERS = f"""
 WITH {NOTIFIED_PROPERTIES},
 bare AS (FROM body_entities ANTI JOIN properties USING (notification_id, entity_pos))
 SELECT site_id, count(*) AS total_notifications,
-    (SELECT count(*) FROM body_entities e WHERE e.site_id = b.site_id AND entity_type = 'EnergyDevice') AS energy_device_updates,
+    (SELECT count(*) FROM body_entities e WHERE e.site_id = b.site_id AND entity_type = 'EnergyDevice')
+        AS energy_device_updates,
     (SELECT count(*) FROM body_entities e WHERE e.site_id = b.site_id AND entity_type = 'Sensor') AS sensor_updates,
     count(*) - count(body) + (SELECT count(*) FROM bare e WHERE e.site_id = b.site_id) AS errors
 FROM bodies b GROUP BY site_id"""
@@ -33,7 +34,8 @@ FROM export_events GROUP BY ALL"""
 STREAM_LATEST_STATE = f"""
 WITH {UPDATES}
 SELECT site_id, entity_id, property_name, reading, unit_code, observed_at, update_id FROM updates
-QUALIFY row_number() OVER (PARTITION BY site_id, entity_id, property_name ORDER BY observed_at DESC, update_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY site_id, entity_id, property_name ORDER BY observed_at DESC, update_id DESC) = 1"""
 
 STREAM_DAILY_LAST = f"""
 WITH {UPDATES}, {last_of_day("updates", "update_id")}
@@ -57,13 +59,15 @@ bounds AS (
     WHERE power <> -1 GROUP BY site_id, device HAVING min(power) < max(power)
 )
 SELECT update_id, site_id, entity_id, observed_at, reading, lower_bound, upper_bound
-FROM (SELECT *, {ID_NAME} AS device FROM updates WHERE property_name = 'activePower') JOIN bounds USING (site_id, device)
+FROM (SELECT *, {ID_NAME} AS device FROM updates WHERE property_name = 'activePower')
+JOIN bounds USING (site_id, device)
 WHERE reading < lower_bound - margin OR reading > upper_bound + margin"""
 
 STREAM_CHANGE_NOTIFICATIONS = f"""
 WITH {UPDATES},
 asked AS (
-    SELECT subscription_id, update_id, u.site_id, u.entity_id, p.property_name, p.property_name = u.property_name AS changed
+    SELECT subscription_id, update_id, u.site_id, u.entity_id, p.property_name,
+        p.property_name = u.property_name AS changed
     FROM updates u JOIN twin_subscriptions s ON {WATCHES}
     JOIN (SELECT DISTINCT site_id, entity_id, property_name FROM updates) p
         ON p.site_id = u.site_id AND p.entity_id = u.entity_id

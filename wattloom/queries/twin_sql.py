@@ -76,7 +76,8 @@ declared AS (
 )
 SELECT site_id, entity_id, coalesce(t.entity_type, d.entity_type) AS entity_type,
     CASE WHEN t.entity_type IS NULL THEN d.parent_id ELSE coalesce(ref_room, ref_floor, ref_building) END AS parent_id,
-    CASE WHEN t.entity_type IS NULL THEN 'created' WHEN d.series_id IS NULL THEN 'uncatalogued' ELSE 'kept' END AS outcome
+    CASE WHEN t.entity_type IS NULL THEN 'created' WHEN d.series_id IS NULL THEN 'uncatalogued'
+        ELSE 'kept' END AS outcome
 FROM declared d FULL JOIN twin_entities t USING (site_id, entity_id)"""
 
 VERIFY_RELATIONSHIPS = f"""
@@ -87,7 +88,8 @@ expected AS (
     UNION SELECT site_id, floor_id, 'ref_building', building_id FROM series
 )
 SELECT x.*,
-    CASE link_name WHEN 'ref_room' THEN e.ref_room WHEN 'ref_floor' THEN e.ref_floor ELSE e.ref_building END AS actual_target,
+    CASE link_name WHEN 'ref_room' THEN e.ref_room WHEN 'ref_floor' THEN e.ref_floor
+        ELSE e.ref_building END AS actual_target,
     CASE WHEN e.entity_id IS NULL THEN 'entity_missing' WHEN actual_target IS NULL THEN 'relationship_missing'
         WHEN actual_target <> expected_target THEN 'mismatch' WHEN t.entity_id IS NULL THEN 'target_missing'
         ELSE 'valid' END AS status

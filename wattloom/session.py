@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Fixed when the session starts. Recording Python call sites would triple the time it takes to build a plan,
-# and the generated code of one batch should still be cached when the next one comes.
+# Fixed when the session starts. Recording Python call sites would triple the time it takes to build a plan.
+# The generated code of one batch should still be cached when the next one comes, and its checkpoints should go.
 _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Used unless the cluster or the caller says otherwise. RocksDB keeps streaming state off the executors' heaps.

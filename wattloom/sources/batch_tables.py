@@ -83,7 +83,9 @@ class UpsertTable:
 
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batch_ids(before)[-1:]
-        return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > max(snapshot, default=-1)]
+        return snapshot, [
+            batch_id for batch_id in self._changes.batch_ids(before) if batch_id > max(snapshot, default=-1)
+        ]
 
     def _versions(self, before: int | None) -> DataFrame:
         snapshot, since = self._live_batches(before)

@@ -13,9 +13,9 @@ from wattloom.operators.subscriptions import with_entity_state
 from wattloom.operators.twin_state import STATE_FIELDS
 from wattloom.runtime import broadcast_if_small, checkpoint, measured_checkpoint
 from wattloom.sources import series_files as exports
-from wattloom.sources.batch_tables import AppendTable, Progress, UpsertTable
+from wattloom.sources.batch_tables import AppendTable, UpsertTable
 from wattloom.sources.notifications import entity_json, notification_json
-from wattloom.streaming.job import StreamJob, append, checkpointed, maintain
+from wattloom.streaming.job import StreamJob, append, checkpointed, in_arrival_order, maintain
 from wattloom.vocabulary import POWER_PROPERTY
 
 # The exports hold means of 684-minute buckets, counted from 04:00 wall time on 1 January 1970.
@@ -55,9 +55,10 @@ def closed_days(readings: DataFrame, output: str, grace: str = "1 day") -> Strea
 
 def bucket_means(readings: DataFrame, output: str) -> StreamJob:
     """Keep the mean of every series per fixed-width time bucket in ``means``, counting each update once."""
-    updates = with_values(readings).select("update_id", *SERIES_KEY, "observed_at", "reading").dropDuplicates(["update_id"])
+    updates = with_values(readings).select("update_id", *SERIES_KEY, "observed_at", "reading")
     means = (
-        updates.groupBy(*SERIES_KEY, F.window("observed_at", BUCKET_WIDTH, startTime=BUCKET_OFFSET))
+        updates.dropDuplicates(["update_id"])
+        .groupBy(*SERIES_KEY, F.window("observed_at", BUCKET_WIDTH, startTime=BUCKET_OFFSET))
         .agg(F.count("*").alias("updates"), F.avg("reading").alias("mean_value"))
         .select(*SERIES_KEY, F.col("window.start").alias("bucket_start"), "updates", "mean_value")
     )
@@ -93,12 +94,10 @@ def change_notifications(readings: DataFrame, twin_subscriptions: DataFrame, out
     The state between them is a table rather than a state store, so that one busy entity can be split over tasks.
     """
     spark = readings.sparkSession
-    progress = Progress(spark, f"{output}/progress", "update_id")
     state = UpsertTable(spark, f"{output}/state", SERIES_KEY)
     messages = AppendTable(spark, f"{output}/messages")
 
-    def notify(batch: DataFrame, batch_id: int) -> None:
-        updates = with_values(progress.unseen(batch, batch_id))
+    def notify(updates: DataFrame, batch_id: int) -> None:
         history = updates.withColumn("is_new", F.lit(True))
         if state.exists(before=batch_id):
             entities = updates.select(ENTITY_KEY).distinct()
@@ -106,9 +105,8 @@ def change_notifications(readings: DataFrame, twin_subscriptions: DataFrame, out
             history = history.unionByName(checkpoint(earlier), allowMissingColumns=True)
         messages.write(_messages(with_entity_state(history, twin_subscriptions).where("is_new")), batch_id)
         state.upsert(latest_per(updates, SERIES_KEY, ["update_id"], "entity_type", *STATE_FIELDS), batch_id)
-        progress.record(updates, batch_id)
 
-    return StreamJob(checkpointed(readings, output).foreachBatch(notify), messages.read)
+    return StreamJob(in_arrival_order(with_values(readings), "update_id", output, notify), messages.read)
 
 
 def _messages(changes: DataFrame) -> DataFrame:

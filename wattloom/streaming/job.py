@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.operators.ordering import arrival_batches
 from wattloom.runtime import scratch_folder
-from wattloom.sources.batch_tables import UpsertTable
+from wattloom.sources.batch_tables import Progress, UpsertTable
 from wattloom.sources.files import make_folder, matching_paths
 from wattloom.sources.tables import SCHEMAS
 
@@ -50,6 +50,27 @@ def append(rows: DataFrame, output: str, name: str, *partition_by: str) -> Strea
     return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
+def in_arrival_order(
+    stream: DataFrame, id_column: str, output: str, process: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that hands ``process`` the new rows of each batch, each once. Batches must follow ``id_column``.
+
+    The rows are staged as a table first. Unlike a micro-batch, that can be scanned often and column by column,
+    and it belongs to the job's own session, whose Python workers and generated code outlast a restart.
+    """
+    spark = stream.sparkSession
+    progress = Progress(spark, f"{output}/progress", id_column)
+    staging = f"{output}/current_batch"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        progress.unseen(batch, batch_id).distinct().write.parquet(staging, mode="overwrite")
+        rows = spark.read.schema(batch.schema).parquet(staging)
+        process(rows, batch_id)
+        progress.record(rows, batch_id)
+
+    return checkpointed(stream, output).foreachBatch(run)
+
+
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of one of the input tables."""
     make_folder(spark, folder)

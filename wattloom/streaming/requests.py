@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from wattloom.operators import answers, scoring
 from wattloom.operators.scoring import BY_ARRIVAL, HISTORY_KEY, Cascades
 from wattloom.runtime import checkpoint
-from wattloom.sources.batch_tables import AppendTable, Progress, UpsertTable
-from wattloom.streaming.job import StreamJob, checkpointed
+from wattloom.sources.batch_tables import AppendTable, UpsertTable
+from wattloom.streaming.job import StreamJob, in_arrival_order
 from wattloom.vocabulary import REQUEST_FEATURES
 
 _MEMORY_KEY = [*HISTORY_KEY, "is_prediction", "name"]
 
 
 def serve_requests(
-    prediction_requests: DataFrame, registries: DataFrame, model_files: DataFrame, fallback_defaults: DataFrame, output: str
+    prediction_requests: DataFrame,
+    registries: DataFrame,
+    model_files: DataFrame,
+    fallback_defaults: DataFrame,
+    output: str,
 ) -> StreamJob:
     """Append the ``answers`` to requests that arrive in the order of their ids, each request once.
 
@@ -25,22 +29,21 @@ def serve_requests(
     spark = prediction_requests.sparkSession
     loaded = scoring.load_cascades(registries, model_files, fallback_defaults)
     cascades = Cascades(loaded.steps, checkpoint(loaded.graphs))
-    progress = Progress(spark, f"{output}/progress", "request_id")
     last_known = UpsertTable(spark, f"{output}/last_known", _MEMORY_KEY)
     answered = AppendTable(spark, f"{output}/answers")
 
-    def serve(batch: DataFrame, batch_id: int) -> None:
-        requests = checkpoint(progress.unseen(batch, batch_id).dropDuplicates(["request_id"]))
+    def serve(requests: DataFrame, batch_id: int) -> None:
         memory = None
         if last_known.exists(before=batch_id):
             histories = requests.select(HISTORY_KEY).distinct()
-            memory = _as_maps(last_known.read(batch_id, only=lambda rows: rows.join(histories, HISTORY_KEY, "left_semi")))
+            memory = _as_maps(
+                last_known.read(batch_id, only=lambda rows: rows.join(histories, HISTORY_KEY, "left_semi"))
+            )
         scored = checkpoint(scoring.score_requests(requests, cascades, order=BY_ARRIVAL, memory=memory).rows)
         answered.write(answers.by_output(scored), batch_id)
         last_known.upsert(_latest_values(requests, scored), batch_id)
-        progress.record(requests, batch_id)
 
-    return StreamJob(checkpointed(prediction_requests, output).foreachBatch(serve), answered.read)
+    return StreamJob(in_arrival_order(prediction_requests, "request_id", output, serve), answered.read)
 
 
 def _latest_values(requests: DataFrame, scored: DataFrame) -> DataFrame:
