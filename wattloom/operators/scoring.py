@@ -1,8 +1,8 @@
 """Running cascades of stored models over requests or daily rows.
 
 Spark plans each row, fills in last-known sensor values and brings rows together with their registry's forests in
-buckets of even size. Forests are neither broadcast nor joined to single rows. All levels of all cascades in a
-bucket are then evaluated in one pass.
+buckets of even size. No forest is ever joined to single rows. All levels of all cascades in a bucket are then
+evaluated in one pass.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from wattloom.operators.subscriptions import notified_values
 from wattloom.operators.twin_state import stored_state
 from wattloom.plans.output import JobOutput
 from wattloom.plans.twin import replay_exports
-from wattloom.runtime import checkpoint
+from wattloom.runtime import broadcast_if_small, checkpoint, measured_checkpoint
 from wattloom.sources import property_tables
 from wattloom.sources.batch_tables import Progress, UpsertTable
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
@@ -121,12 +121,20 @@ class DailyStore:
         if self._progress.is_done(batch_id):
             return False
         arrived = daily.measured(with_values(readings)).select(*SERIES_KEY, "observed_at", "update_id", "reading")
-        values = arrived
         if self._entity_days.exists(before=batch_id):
-            touched = arrived.select("site_id", observed_date()).distinct()
-            stored = self._entity_days.read(batch_id, only=lambda rows: rows.join(touched, DAY_KEY, "left_semi"))
-            values = arrived.unionByName(stored.drop("obs_date"))
-        entity_days = self._entity_days.upsert(daily.last_of_day(values, "update_id"), batch_id)
+            arrived = arrived.unionByName(self._stored_days_of(arrived, batch_id).drop("obs_date"))
+        entity_days = self._entity_days.upsert(daily.last_of_day(arrived, "update_id"), batch_id)
         self.days.upsert(daily.widen(daily.subject_totals(entity_days)).drop("has_power"), batch_id)
         self._progress.record(readings, batch_id)
         return True
+
+    def _stored_days_of(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The stored values of the site-days in a batch. The bound on the date lets the scan skip older files."""
+        site_days = arrived.select("site_id", observed_date()).distinct()
+        touched, count, first_day = measured_checkpoint(site_days, F.count("*"), F.min(F.unix_date("obs_date")))
+
+        def of_touched_days(rows: DataFrame) -> DataFrame:
+            recent = rows.where(F.col("obs_date") >= F.date_from_unix_date(F.lit(first_day)))
+            return recent.join(broadcast_if_small(touched, count), DAY_KEY, "left_semi")
+
+        return self._entity_days.read(batch_id, only=of_touched_days)

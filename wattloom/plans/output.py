@@ -26,14 +26,22 @@ class JobOutput:
         """Where a table lies."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame, /, partition_by: str | None = None, **figures: Column) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        /,
+        partition_by: str | None = None,
+        options: dict[str, object] | None = None,
+        **figures: Column,
+    ) -> DataFrame:
         """Store a table and return it as stored, so that later steps start from there.
 
         ``figures`` are aggregates for the report. They are taken while the rows are written, at no further pass.
         """
         observation = Observation()
         observed = rows.observe(observation, *named(figures)) if figures else rows
-        observed.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        observed.write.options(**options or {}).parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         measured = observation.get if figures else {}
         log.info("Wrote %s %s", self.path(name), measured or "")
         self.report.update(measured)

@@ -10,6 +10,7 @@ from wattloom.operators.feed import SERIES_KEY, with_values
 from wattloom.operators.ordering import number_rows
 from wattloom.operators.subscriptions import catalog_subscriptions
 from wattloom.plans.output import JobOutput
+from wattloom.runtime import broadcast_if_small, measured_checkpoint
 from wattloom.sources import series_files as exports
 from wattloom.sources.batch_tables import AppendTable, Progress, UpsertTable
 
@@ -111,11 +112,19 @@ class TwinStore:
         if not self.state.exists(before=1):
             self.state.upsert(self._initial, 0)
         updates = with_values(self._progress.unseen(readings, batch_id))
-        changes = twin_state.net_changes(updates.distinct(), F.col("update_id"))
-        merged = twin_state.apply_changes(self.state.read(before=batch_id), changes).where(F.col("applied") > 0)
+        changes, count = measured_checkpoint(
+            twin_state.net_changes(updates.distinct(), F.col("update_id")), F.count("*")
+        )
+        touched = broadcast_if_small(changes.select(SERIES_KEY), count)
+        before = self.state.read(batch_id, only=lambda rows: rows.join(touched, SERIES_KEY, "left_semi"))
         counters = {"last_update_id": F.col("last_applied"), "updates": F.col("updates") + F.col("applied")}
-        self.state.upsert(merged.withColumns(counters).select(self._initial.columns), batch_id)
-        self.rejected.write(twin_state.rejected_updates(updates, self._entities).distinct(), batch_id)
+        self.state.upsert(
+            twin_state.apply_changes(before, changes).withColumns(counters).select(before.columns), batch_id
+        )
+
+        # The verdict is taken once per property; only the few refused ones meet the updates again.
+        refused = twin_state.rejected_updates(changes.select(SERIES_KEY), self._entities)
+        self.rejected.write(updates.join(broadcast_if_small(refused, count), SERIES_KEY).distinct(), batch_id)
         self._progress.record(readings, batch_id)
         return True
 

@@ -45,7 +45,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def measured_checkpoint(rows: DataFrame, *figures: Column) -> tuple:
-    """A :func:`checkpoint`, followed by the values of some aggregates that are taken in the same pass."""
+    """A :func:`checkpoint`, followed by the values of numeric aggregates taken in the same pass; 0 for no rows."""
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(figure.alias(str(n)) for n, figure in enumerate(figures))))
     return stored, *(observation.get.get(str(n)) or 0 for n in range(len(figures)))
