@@ -21,7 +21,7 @@ def add_up(columns: Iterable[Column]) -> Column:
 
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row; null counts as false."""
-    return add_up(F.when(condition, 1).otherwise(0) for condition in conditions)
+    return F.size(F.filter(F.array(*conditions), lambda holds: holds))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

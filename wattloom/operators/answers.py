@@ -176,4 +176,4 @@ def _used_inputs(scored: DataFrame) -> DataFrame:
 
 
 def _declared_inputs(cascades: Cascades) -> DataFrame:
-    return cascades.steps.select(*MODEL_KEY, F.inline("inputs")).select(*INPUT_KEY, "input_name", "input_source")
+    return cascades.models.select(*MODEL_KEY, F.inline("inputs")).select(*INPUT_KEY, "input_name", "input_source")

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import math
 import operator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -21,13 +19,12 @@ from pyspark.sql.types import StructType
 from wattloom.kernels.site_training import ForestSettings
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.holdout import SETTINGS, center_and_spread, split_all_sites
-from wattloom.runtime import checkpoint, scratch_folder, task_count, use_all_cores
+from wattloom.runtime import checkpoint, concurrently, scratch_folder, task_count, use_all_cores
 from wattloom.sources.model_store import read_mllib_forests
 from wattloom.sources.registries import MODEL_KEY
 from wattloom.vocabulary import TRAINING_FEATURES
 
 _MIN_ROWS_PER_TASK = 10_000
-_CONCURRENT_FITS = 8
 _FITTED_SCHEMA = (
     "forest_no int, samples bigint, training_mean double, centers array<double>, spreads array<double>"
 )
@@ -127,7 +124,7 @@ def stored_form(spark: SparkSession, models: dict[int, FleetModel]) -> DataFrame
     """One row per numbered model: ``forest_no``, sample count, training mean, scaler and ``trees``."""
     folder = scratch_folder(spark, "mllib")
     forests = {number: model.forest for number, model in models.items() if model.forest}
-    _concurrently(spark, lambda number: forests[number].save(f"{folder}/{number}"), forests)
+    concurrently(spark, [partial(forest.save, f"{folder}/{number}") for number, forest in forests.items()])
     rows = [{"forest_no": number, **vars(model)} for number, model in models.items()]
     fitted = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(_FITTED_SCHEMA))))
     return fitted.join(read_mllib_forests(spark, folder, list(forests)), "forest_no", "left")
@@ -158,7 +155,7 @@ def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettin
 
     for _, level in groupby(number_of.values(), key=lambda number: candidates[number].model_level):
         numbers = list(level)
-        fitted.update(zip(numbers, _concurrently(spark, fit, numbers)))
+        fitted.update(zip(numbers, concurrently(spark, [partial(fit, number) for number in numbers])))
         for number in numbers:
             days = fitted[number].predict(days, f"predicted_{number}")
         days = checkpoint(days)
@@ -188,10 +185,3 @@ def _complete_rows(days: DataFrame, fitted: dict[int, FleetModel]) -> DataFrame:
 
 def _all_present(values: list[Column]) -> Column:
     return reduce(operator.and_, (value.isNotNull() for value in values))
-
-
-def _concurrently(spark: SparkSession, work, items) -> list:
-    """Run jobs side by side: one small fit leaves most of a cluster idle."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

@@ -77,7 +77,7 @@ def default_value() -> Column:
     return F.coalesce("domain_default", "sensor_default", F.lit(0.0))
 
 
-def cascade_steps(
+def prepare_models(
     parsed: DataFrame, model_files: DataFrame, defaults: DataFrame, sensor_features: tuple[str, ...]
 ) -> DataFrame:
     """One row per model with all that running it takes.

@@ -20,7 +20,7 @@ from wattloom.kernels.cascade import PLAN_COLUMNS, run_bucket, runs_type
 from wattloom.operators.buckets import BUCKET, SHARD_KEY, Buckets, apply_cogrouped
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.features import training_features
-from wattloom.operators.model_catalog import cascade_steps
+from wattloom.operators.model_catalog import prepare_models
 from wattloom.operators.ordering import POSITION, SLICE, WHOLE_GROUP, SlicedRows, carry_forward, slice_groups, unsliced
 from wattloom.operators.planning import is_runnable, plan, reached_models, serving_graphs
 from wattloom.runtime import checkpoint, max_group_rows, measured_checkpoint
@@ -37,9 +37,9 @@ DAILY_FEATURES = (*VALUE_COLUMNS, *HISTORY_FEATURES)
 
 @dataclass(frozen=True)
 class Cascades:
-    """Registries made ready to run: one row per model in ``steps``, one per registry in ``graphs``."""
+    """Registries made ready to run: one row per model in ``models``, one per registry in ``graphs``."""
 
-    steps: DataFrame
+    models: DataFrame
     graphs: DataFrame
 
 
@@ -53,9 +53,9 @@ class Scores:
 
 def load_cascades(registries: DataFrame, model_files: DataFrame, defaults: DataFrame) -> Cascades:
     """Parse the registries, bind their inputs to what a request carries and attach their stored files."""
-    parsed = parse_registries(registries)
-    steps = checkpoint(cascade_steps(parsed, model_files, defaults, REQUEST_FEATURES))
-    return Cascades(steps, serving_graphs(parsed, steps))
+    parsed = checkpoint(parse_registries(registries))
+    models = checkpoint(prepare_models(parsed, model_files, defaults, REQUEST_FEATURES))
+    return Cascades(models, serving_graphs(parsed, models))
 
 
 def score_requests(
@@ -80,22 +80,14 @@ def score_requests(
     """
     buckets = Buckets(requests.groupBy("registry_id").count())
     sliced = unsliced(requests)
-    if order:
-        if buckets.greatest_load > max_group_rows(requests.sparkSession):
-            sliced = slice_groups(requests, HISTORY_KEY, list(order), slice_rows=buckets.size)
-        latest = {f"latest_{name}": F.expr(name) for name in REQUEST_FEATURES}
-        rows, values = carry_forward(sliced, HISTORY_KEY, list(order), latest), list(latest)
-        lot = F.hash("site_id", SLICE)
-    else:
-        rows, values, lot = sliced.rows, REQUEST_FEATURES, F.hash("request_id")
-    earlier = "NULL"
-    if memory is not None:
-        rows, earlier = rows.join(memory, HISTORY_KEY, "left"), "known_predictions"
-        values = [f"coalesce({value}, known_features['{name}'])" for value, name in zip(values, REQUEST_FEATURES)]
+    if order and buckets.greatest_load > max_group_rows(requests.sparkSession):
+        sliced = slice_groups(requests, HISTORY_KEY, list(order), slice_rows=buckets.size)
+    # A slice of a history must stay in one shard; without last-known values any request may go anywhere.
+    lot = F.hash("site_id", SLICE) if order else F.hash("request_id")
+    dealt = buckets.deal(_with_features(sliced, order, memory), lot)
+    with_graph = dealt.join(buckets.copy(cascades.graphs).drop(BUCKET), SHARD_KEY, "left")
+    planned = plan(with_graph.withColumns(overrides or {})).withColumn("is_copy", F.lit(False))
 
-    rows = rows.withColumns(_kernel_inputs(REQUEST_FEATURES, values, F.col("requested_at").cast("date"), earlier))
-    rows = buckets.deal(rows, lot).join(buckets.copy(cascades.graphs).drop(BUCKET), SHARD_KEY, "left")
-    planned = plan(rows.withColumns(overrides or {})).withColumn("is_copy", F.lit(False))
     kept = ["request_id", *HISTORY_KEY, BUCKET, "outputs", *keep]
     sent = [*kept, "requested_at", SLICE, "is_copy", *PLAN_COLUMNS]
     if sliced.any_cut:
@@ -104,7 +96,7 @@ def score_requests(
         parts = planned.where(F.col(SLICE) == WHOLE_GROUP), cut, copies
         planned = reduce(DataFrame.union, (part.select(sent) for part in parts))
 
-    models = buckets.copy(_runnable(cascades.steps))
+    models = buckets.copy(_runnable(cascades.models))
     history = [*HISTORY_KEY, SLICE] if order else []
     scored = _run(planned.select(sent), models, history, list(order or ()), with_inputs)
     return Scores(scored.where(~F.col("is_copy")).select(*kept, "runs"), models)
@@ -129,12 +121,24 @@ def score_days(
         .join(own.withColumn("run_models", F.col("models.model_id")).hint("merge"), "site_id")
     )
     dealt = buckets.deal(rows, F.unix_date("obs_date")).select("registry_id", BUCKET, *DAY_KEY, *keep, *PLAN_COLUMNS)
-    models = buckets.copy(_runnable(cascade_steps(own, model_files, defaults, DAILY_FEATURES)))
+    models = buckets.copy(_runnable(prepare_models(own, model_files, defaults, DAILY_FEATURES)))
     return _run(dealt, models, history=[], order=[], with_inputs=False).drop(BUCKET)
 
 
-def _runnable(steps: DataFrame) -> DataFrame:
-    return steps.where(is_runnable()).select(*MODEL_KEY, "ancestors", "inputs", "trees", "centers", "spreads")
+def _with_features(requests: SlicedRows, order: tuple[str, ...] | None, memory: DataFrame | None) -> DataFrame:
+    """Add the kernel's inputs. A sensor value comes from the request, else its history, else the memory."""
+    rows, values, earlier = requests.rows, REQUEST_FEATURES, "NULL"
+    if order:
+        latest = {f"latest_{name}": F.expr(name) for name in REQUEST_FEATURES}
+        rows, values = carry_forward(requests, HISTORY_KEY, list(order), latest), list(latest)
+    if memory is not None:
+        rows, earlier = rows.join(memory, HISTORY_KEY, "left"), "known_predictions"
+        values = [f"coalesce({value}, known_features['{name}'])" for value, name in zip(values, REQUEST_FEATURES)]
+    return rows.withColumns(_kernel_inputs(REQUEST_FEATURES, values, F.col("requested_at").cast("date"), earlier))
+
+
+def _runnable(models: DataFrame) -> DataFrame:
+    return models.where(is_runnable()).select(*MODEL_KEY, "ancestors", "inputs", "trees", "centers", "spreads")
 
 
 def _kernel_inputs(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.dates import observed_date
@@ -32,8 +32,6 @@ def build_daily_table(
     """
     out = JobOutput(output)
     classified = property_tables.classify_rows(daily.measured(property_rows))
-    out.write("quarantine", property_tables.malformed_rows(classified), quarantined_rows=F.count("*"))
-
     reduce_day = daily.mean_of_day if daily_means else daily.last_of_day
     totals = daily.subject_totals(reduce_day(property_tables.valid_rows(classified), "line_id"))
     layout = daily.STANDARD_LAYOUT
@@ -42,8 +40,10 @@ def build_daily_table(
         layout = daily.discover_layout(totals)
     days = checkpoint(daily.widen(totals, layout))
 
-    write_daily(out, daily.days_of_powered_sites(days))
-    out.write("sites_without_power", daily.sites_without_power(property_rows, days), sites_without_power=F.count("*"))
+    with out.side_by_side() as write:
+        write("daily", daily.days_of_powered_sites(days), **daily_figures(days))
+        write("quarantine", property_tables.malformed_rows(classified), quarantined_rows=F.count("*"))
+        write("sites_without_power", daily.sites_without_power(property_rows, days), sites_without_power=F.count("*"))
     out.warn_if("sites_without_power", "%d sites have no power data and get no daily rows")
     return out
 
@@ -66,7 +66,7 @@ def exports_to_daily_table(
         property_rows=F.count("*"),
     )
     days = daily.widen(daily.subject_totals(daily.last_of_day(daily.measured(properties), "position")))
-    write_daily(out, daily.days_of_powered_sites(days))
+    out.write("daily", daily.days_of_powered_sites(days), **daily_figures(days))
     return out
 
 
@@ -81,9 +81,10 @@ def clean_daily_table(site_days: DataFrame, output: str, ignore_missing: bool =
     """Write the days without power outliers as ``cleaned``, and the ``outlier_summary`` of every site and column."""
     out = JobOutput(output)
     checked = outliers.check_days(site_days, ignore_missing=ignore_missing)
-    out.write("cleaned", outliers.kept_days(checked), rows_kept=F.count("*"))
     rows_checked = F.coalesce(F.sum(F.when(F.col("column_name") == "total_power", F.col("days"))), F.lit(0))
-    out.write("outlier_summary", outliers.column_summary(checked), rows=rows_checked, outliers=F.sum("outliers"))
+    with out.side_by_side() as write:
+        write("cleaned", outliers.kept_days(checked), rows_kept=F.count("*"))
+        write("outlier_summary", outliers.column_summary(checked), rows=rows_checked, outliers=F.sum("outliers"))
     rows = out.report["rows"]
     removed = rows - out.report["rows_kept"]
     out.report.update(rows_removed=removed, lost_pct=100 * removed / rows if rows else 0.0)
@@ -99,10 +100,10 @@ def export_daily_csv(site_days: DataFrame, output: str) -> JobOutput:
     return out
 
 
-def write_daily(out: JobOutput, days: DataFrame) -> DataFrame:
-    """Store a job's ``daily`` table and report how many of its cells hold the -1 marker."""
+def daily_figures(days: DataFrame) -> dict[str, Column]:
+    """What is reported of a daily table: its rows, and how many of its cells hold the -1 marker."""
     values = [name for name, kind in days.dtypes if kind == "double" and name != "total_power"]
-    return out.write("daily", days, days=F.count("*"), filled_cells=F.sum(daily.missing_cells(values)))
+    return {"days": F.count("*"), "filled_cells": F.sum(daily.missing_cells(values))}
 
 
 class DailyStore:

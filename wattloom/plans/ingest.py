@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 from wattloom.operators import feed
 from wattloom.plans.output import JobOutput
 from wattloom.runtime import checkpoint
-from wattloom.sources import property_tables, registries as documents, series_files as exports
+from wattloom.sources import property_tables
+from wattloom.sources import registries as documents
+from wattloom.sources import series_files as exports
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
 
 
 def ingest_exports(series_catalog: DataFrame, series_files: DataFrame, output: str) -> JobOutput:
     """Load all catalogued CSV exports into ``events``, split by property, and list the ``missing_files``."""
     out = JobOutput(output)
-    out.write(
-        "events",
-        with_property_folder(exports.events(exports.parse_lines(series_catalog, series_files))),
-        partition_by=PROPERTY_FOLDER,
-        events=F.count("*"),
-        first_at=F.min("observed_at").cast("string"),
-        last_at=F.max("observed_at").cast("string"),
-    )
     missing = series_catalog.join(series_files, exports.FILE_KEY, "left_anti").select("series_id", *exports.FILE_KEY)
-    out.write("missing_files", missing, missing_files=F.count("*"))
+    with out.side_by_side() as write:
+        write(
+            "events",
+            with_property_folder(exports.events(exports.parse_lines(series_catalog, series_files))),
+            partition_by=PROPERTY_FOLDER,
+            events=F.count("*"),
+            first_at=F.min("observed_at").cast("string"),
+            last_at=F.max("observed_at").cast("string"),
+        )
+        write("missing_files", missing, missing_files=F.count("*"))
     out.warn_if("missing_files", "%d catalogued files are missing")
     return out
 
@@ -41,9 +44,10 @@ def validate_property_tables(property_rows: DataFrame, output: str) -> JobOutput
     """Split the listener's tables into ``valid_rows`` and ``quarantine``, and report each table's ``health``."""
     out = JobOutput(output)
     classified = property_tables.classify_rows(property_rows)
-    out.write("valid_rows", property_tables.valid_rows(classified), valid_rows=F.count("*"))
-    out.write("quarantine", property_tables.malformed_rows(classified), quarantined_rows=F.count("*"))
-    out.write("health", property_tables.table_health(classified), refused_tables=F.count_if(~F.col("strict_ok")))
+    with out.side_by_side() as write:
+        write("valid_rows", property_tables.valid_rows(classified), valid_rows=F.count("*"))
+        write("quarantine", property_tables.malformed_rows(classified), quarantined_rows=F.count("*"))
+        write("health", property_tables.table_health(classified), refused_tables=F.count_if(~F.col("strict_ok")))
     return out
 
 
@@ -58,12 +62,13 @@ def load_registries(registries: DataFrame, output: str) -> JobOutput:
     """Flatten registry documents into five tables, and put the unreadable ones in ``quarantine``."""
     out = JobOutput(output)
     parsed = checkpoint(documents.parse_registries(registries))
-    out.write("models", documents.model_table(parsed), models=F.count("*"))
-    out.write("inputs", documents.input_table(parsed))
-    out.write("outputs", documents.output_table(parsed))
-    out.write("dependencies", documents.dependency_table(parsed))
-    out.write("applications", documents.application_table(parsed), applications=F.count("*"))
     unreadable = registries.join(parsed.where(~F.col("readable")), "registry_id", "left_semi")
-    out.write("quarantine", unreadable, unreadable_registries=F.count("*"))
+    with out.side_by_side() as write:
+        write("models", documents.model_table(parsed), models=F.count("*"))
+        write("inputs", documents.input_table(parsed))
+        write("outputs", documents.output_table(parsed))
+        write("dependencies", documents.dependency_table(parsed))
+        write("applications", documents.application_table(parsed), applications=F.count("*"))
+        write("quarantine", unreadable, unreadable_registries=F.count("*"))
     out.warn_if("unreadable_registries", "%d registries are unreadable")
     return out

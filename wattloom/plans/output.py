@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wattloom.functions.projection import named
+from wattloom.runtime import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +52,13 @@ class JobOutput:
         self.tables[name] = rows.sparkSession.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
         return self.tables[name]
 
+    @contextmanager
+    def side_by_side(self) -> Iterator[Callable[..., None]]:
+        """Gives a function like :meth:`write`. Its tables are all written at once, at the end of the block."""
+        writes = []
+        yield lambda *arguments, **figures: writes.append(partial(self.write, *arguments, **figures))
+        concurrently(SparkSession.active(), writes)
+
     def warn_if(self, figure: str, message: str) -> None:
         """Log a warning if a reported count isn't 0. The message has one ``%d`` for it."""
         if self.report.get(figure):

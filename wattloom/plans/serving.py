@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators import answers, daily, evaluation, explanations, scoring
 from wattloom.operators.feed import with_values
-from wattloom.plans.daily import write_daily
+from wattloom.plans.daily import daily_figures
 from wattloom.plans.output import JobOutput
 from wattloom.runtime import checkpoint
 from wattloom.sources.registries import MODEL_KEY, parse_registries
@@ -29,14 +29,14 @@ def answer_requests(
     """
     out = JobOutput(output)
     cascades = scoring.load_cascades(registries, model_files, fallback_defaults)
-    unloadable = cascades.steps.where(~F.col("loadable")).select(*MODEL_KEY, "load_status")
-    out.write("unloadable_models", unloadable, unloadable_models=F.count("*"))
-    out.warn_if("unloadable_models", "%d models can't be loaded; their consumers will use fallbacks")
-
+    unloadable = cascades.models.where(~F.col("loadable")).select(*MODEL_KEY, "load_status")
     scored = checkpoint(scoring.score_requests(prediction_requests, cascades, with_inputs=True).rows)
-    out.write("predictions", answers.by_model(scored), **_status_counts())
-    out.write("fallbacks", answers.fallback_log(scored, cascades), fallbacks=F.count("*"))
-    out.write("unproduced_outputs", answers.unproduced_outputs(scored), unproduced_outputs=F.sum("requests"))
+    with out.side_by_side() as write:
+        write("predictions", answers.by_model(scored), **_status_counts())
+        write("fallbacks", answers.fallback_log(scored, cascades), fallbacks=F.count("*"))
+        write("unloadable_models", unloadable, unloadable_models=F.count("*"))
+        write("unproduced_outputs", answers.unproduced_outputs(scored), unproduced_outputs=F.sum("requests"))
+    out.warn_if("unloadable_models", "%d models can't be loaded; their consumers used fallbacks")
     out.warn_if("unproduced_outputs", "%d wanted outputs have no model")
     return out
 
@@ -77,7 +77,8 @@ def predict_from_readings(
     """Reduce the live feed to the ``daily`` table and write the ``predictions`` of every output for its days."""
     out = JobOutput(output)
     entity_days = daily.last_of_day(daily.measured(with_values(readings)), "update_id")
-    days = write_daily(out, daily.widen(daily.subject_totals(entity_days)).drop("has_power"))
+    wide = daily.widen(daily.subject_totals(entity_days)).drop("has_power")
+    days = out.write("daily", wide, **daily_figures(wide))
     predictions = evaluation.daily_output_predictions(
         days, parse_registries(registries), model_files, fallback_defaults
     )
@@ -85,5 +86,5 @@ def predict_from_readings(
     return out
 
 
-def _status_counts() -> dict:
+def _status_counts() -> dict[str, Column]:
     return {status: F.count_if(F.col("status") == status) for status in ("complete", "degraded", "unavailable")}

@@ -8,7 +8,7 @@ from wattloom.operators import daily
 from wattloom.operators.ordering import arrival_batches
 from wattloom.plans import daily as jobs
 from wattloom.queries import REPLAY_BATCHES
-from wattloom.runtime import scratch_folder
+from wattloom.runtime import scratch_folder, use_all_cores
 from wattloom.sources.notifications import body_properties, is_timed, parse_bodies
 from wattloom.sources.property_tables import as_property_rows, classify_rows, valid_rows
 from wattloom.sources.tables import read_table, read_tables
@@ -39,7 +39,8 @@ def files_to_daily_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notifications_to_daily_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table straight from archived notifications, as if the listener had written its tables first."""
-    properties = body_properties(parse_bodies(read_table(spark, data_dir, "notifications"))).where(is_timed())
+    messages = use_all_cores(read_table(spark, data_dir, "notifications"), "notification_id")
+    properties = body_properties(parse_bodies(messages)).where(is_timed())
     last_values = daily.last_of_day(valid_rows(classify_rows(daily.measured(as_property_rows(properties)))), "line_id")
     return daily.days_of_powered_sites(daily.widen(daily.subject_totals(last_values)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators import feed
 from wattloom.plans import ingest
-from wattloom.runtime import scratch_folder
+from wattloom.runtime import scratch_folder, use_all_cores
 from wattloom.sources import notifications, series_files
 from wattloom.sources.tables import read_table, read_tables
 
@@ -45,7 +45,7 @@ def validate_property_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notification_property_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which properties each entity type really sends, static and unexpected ones included."""
-    bodies = notifications.parse_bodies(read_table(spark, data_dir, "notifications"))
+    bodies = notifications.parse_bodies(use_all_cores(read_table(spark, data_dir, "notifications"), "notification_id"))
     return notifications.property_inventory(notifications.body_properties(bodies))
 
 

@@ -6,13 +6,20 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.wattloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 MAX_BROADCAST_ROWS = 200_000
+_CONCURRENT_JOBS = 8
+
+Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,3 +79,10 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, key)
+
+
+def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent actions side by side, so that small jobs and the tails of large ones leave no core idle."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        return [future.result() for future in futures]

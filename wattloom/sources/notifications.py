@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import parse_json_object
-from wattloom.runtime import use_all_cores
 
 # Members of an entity that are never properties, whatever they hold.
 RESERVED_MEMBERS = ["id", "type", "@context", "refRoom", "refFloor", "refBuilding"]
@@ -18,8 +17,7 @@ _MEMBERS_TYPE = "map<string, struct<type string, value variant, observedAt strin
 
 def parse_bodies(notifications: DataFrame) -> DataFrame:
     """Add ``readable`` and the body's ``entities``. A body that is cut off has none, not even its first."""
-    messages = use_all_cores(notifications, "notification_id")
-    parsed = with_columns_once(messages, body=parse_json_object(F.col("json_text")))
+    parsed = with_columns_once(notifications, body=parse_json_object(F.col("json_text")))
     return parsed.select(
         *notifications.columns,
         F.col("body").isNotNull().alias("readable"),

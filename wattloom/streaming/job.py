@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.operators.ordering import arrival_batches
-from wattloom.runtime import scratch_folder
+from wattloom.runtime import scratch_folder, task_count
 from wattloom.sources.batch_tables import Progress, UpsertTable
 from wattloom.sources.files import make_folder, matching_paths
 from wattloom.sources.tables import SCHEMAS
 
+_MIN_ROWS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -86,8 +88,9 @@ def read_archive(spark: SparkSession, location: str, table: str, batches: int) -
     archive = spark.read.schema(SCHEMAS[table]).parquet(location)
     files = len(archive.inputFiles())
     if files < batches:
-        location = scratch_folder(spark, table)
-        archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / batches)).parquet(location)
+        location, batch_rows = scratch_folder(spark, table), archive.count() / batches
+        tasks = min(task_count(spark), max(1, batch_rows // _MIN_ROWS_PER_FILE))
+        archive.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(location)
         files = len(matching_paths(spark, f"{location}/part-*"))
     return read_inbox(spark, location, table, files_per_batch=max(1, round(files / batches)))
 

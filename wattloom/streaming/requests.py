@@ -28,7 +28,7 @@ def serve_requests(
     """
     spark = prediction_requests.sparkSession
     loaded = scoring.load_cascades(registries, model_files, fallback_defaults)
-    cascades = Cascades(loaded.steps, checkpoint(loaded.graphs))
+    cascades = Cascades(loaded.models, checkpoint(loaded.graphs))
     last_known = UpsertTable(spark, f"{output}/last_known", _MEMORY_KEY)
     answered = AppendTable(spark, f"{output}/answers")
 
