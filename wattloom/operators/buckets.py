@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from wattloom.runtime import broadcast_if_small, max_group_rows, measured_checkpoint, task_count
 
 BUCKET = "bucket"
-SHARD_KEY = ["registry_id", "shard"]
 
 # Scoring a row costs far more than moving it through a window, so a bucket is this much smaller than a group.
 _BUCKETS_PER_GROUP = 10
@@ -54,6 +53,10 @@ class Buckets:
         in_use = rows.join(self._shards.drop("count"), "registry_id")
         return self._place(in_use, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
 
+    def join(self, rows: DataFrame, registries: DataFrame, lot: Column) -> DataFrame:
+        """Deal the rows and outer-join each with its registry's row, shard by shard."""
+        return self.deal(rows, lot).join(self.copy(registries).drop(BUCKET), ["registry_id", "shard"], "left")
+
     def _place(self, rows: DataFrame, shard: Column) -> DataFrame:
         bucket = F.expr(f"pmod(bigint(hash(registry_id)) + shard, {self._count})")
         return rows.withColumn("shard", shard).withColumn(BUCKET, bucket).drop("shards")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.lookups import position_in
 from wattloom.functions.numeric import add_up, sample_std, snap_to_zero
 from wattloom.operators.daily import DAY_KEY
-from wattloom.runtime import broadcast_if_small, measured_checkpoint
+from wattloom.runtime import lookup_table
 from wattloom.vocabulary import DEVICE_COLUMNS, DEVICE_NAMES, MISSING, POWER_COLUMNS
 
 SIGMAS = 3
@@ -31,18 +31,17 @@ def check_days(days: DataFrame, *, ignore_missing: bool = False) -> DataFrame:
     The -1 marker counts as an ordinary value unless ``ignore_missing`` is set.
     """
     powers = [F.expr(f"nullif({name}, {MISSING})" if ignore_missing else name) for name in POWER_COLUMNS]
-    sites, bound_count = measured_checkpoint(
+    sites = lookup_table(
         days.select("site_id", F.posexplode(F.array(*powers)).alias("position", "power"))
         .groupBy("site_id", "position")
         .agg(_bounds(F.col("power")))
         .groupBy("site_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "bounds")))["bounds"].alias("bounds")),
-        F.sum(F.size("bounds")),
+        entries=F.size("bounds"),
     )
     bounds = F.col("bounds")
     verdicts = [is_outside(power, bounds[position]) for position, power in enumerate(powers)]
-    bounded = days.join(broadcast_if_small(sites, bound_count), "site_id")
-    return bounded.withColumns({"powers": F.array(*powers), "is_outlier": F.array(*verdicts)})
+    return days.join(sites, "site_id").withColumns({"powers": F.array(*powers), "is_outlier": F.array(*verdicts)})
 
 
 def kept_days(checked: DataFrame) -> DataFrame:

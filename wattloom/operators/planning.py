@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
+from wattloom.operators.buckets import Buckets
 
 
 def serving_graphs(parsed: DataFrame, models: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def reached_models() -> Column:
 
 def output_plans(requests: DataFrame, graphs: DataFrame) -> DataFrame:
     """Per request and wanted output: its producer, the models that run for it and the unavailable ones in its way."""
-    planned = plan(requests.join(graphs, "registry_id", "left"))
+    buckets = Buckets(requests.groupBy("registry_id").count())
+    planned = plan(buckets.join(requests, graphs, lot=F.hash("request_id")))
     return planned.select("request_id", "run_models", F.inline("outputs")).select(
         "request_id",
         "output_name",

@@ -17,13 +17,13 @@ from pyspark.sql.types import DataType, StructType
 
 from wattloom.functions.dates import calendar_columns, weekday_cycle
 from wattloom.kernels.cascade import PLAN_COLUMNS, run_bucket, runs_type
-from wattloom.operators.buckets import BUCKET, SHARD_KEY, Buckets, apply_cogrouped
+from wattloom.operators.buckets import BUCKET, Buckets, apply_cogrouped
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.features import training_features
 from wattloom.operators.model_catalog import prepare_models
 from wattloom.operators.ordering import POSITION, SLICE, WHOLE_GROUP, SlicedRows, carry_forward, slice_groups, unsliced
 from wattloom.operators.planning import is_runnable, plan, reached_models, serving_graphs
-from wattloom.runtime import checkpoint, max_group_rows, measured_checkpoint
+from wattloom.runtime import checkpoint, lookup_table, max_group_rows, measured_checkpoint
 from wattloom.sources.registries import MODEL_KEY, parse_registries
 from wattloom.vocabulary import HISTORY_FEATURES, REQUEST_FEATURES, TEMPORAL_FEATURES, VALUE_COLUMNS
 
@@ -84,8 +84,7 @@ def score_requests(
         sliced = slice_groups(requests, HISTORY_KEY, list(order), slice_rows=buckets.size)
     # A slice of a history must stay in one shard; without last-known values any request may go anywhere.
     lot = F.hash("site_id", SLICE) if order else F.hash("request_id")
-    dealt = buckets.deal(_with_features(sliced, order, memory), lot)
-    with_graph = dealt.join(buckets.copy(cascades.graphs).drop(BUCKET), SHARD_KEY, "left")
+    with_graph = buckets.join(_with_features(sliced, order, memory), cascades.graphs, lot)
     planned = plan(with_graph.withColumns(overrides or {})).withColumn("is_copy", F.lit(False))
 
     kept = ["request_id", *HISTORY_KEY, BUCKET, "outputs", *keep]
@@ -132,7 +131,8 @@ def _with_features(requests: SlicedRows, order: tuple[str, ...] | None, memory:
         latest = {f"latest_{name}": F.expr(name) for name in REQUEST_FEATURES}
         rows, values = carry_forward(requests, HISTORY_KEY, list(order), latest), list(latest)
     if memory is not None:
-        rows, earlier = rows.join(memory, HISTORY_KEY, "left"), "known_predictions"
+        known = lookup_table(memory, entries=F.size("known_features") + F.size("known_predictions"))
+        rows, earlier = rows.join(known, HISTORY_KEY, "left"), "known_predictions"
         values = [f"coalesce({value}, known_features['{name}'])" for value, name in zip(values, REQUEST_FEATURES)]
     return rows.withColumns(_kernel_inputs(REQUEST_FEATURES, values, F.col("requested_at").cast("date"), earlier))
 

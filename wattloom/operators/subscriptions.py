@@ -9,7 +9,7 @@ from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, distinct_updates, la
 from wattloom.operators.ordering import carry_forward, slice_groups
 from wattloom.operators.twin_state import STATE_FIELDS
 from wattloom.operators.twin_structure import ATTR_FIELDS
-from wattloom.runtime import broadcast_if_small, checkpoint, measured_checkpoint
+from wattloom.runtime import broadcast_if_small, checkpoint, lookup_table, measured_checkpoint
 
 
 def catalog_subscriptions(catalog: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def notified_values(
     unwatched = checkpoint(join_subscriptions(values, subscriptions, "left_anti").drop("entity_type"))
 
     # Between two notifications of an entity, only the last value of each unwatched property is left to be sent.
-    marks = watched.join(unwatched.select(ENTITY_KEY).distinct(), ENTITY_KEY, "left_semi")
+    marks = watched.join(lookup_table(unwatched.select(ENTITY_KEY).distinct()), ENTITY_KEY, "left_semi")
     timeline = marks.selectExpr(*ENTITY_KEY, "position").unionByName(unwatched, allowMissingColumns=True)
     is_mark = F.col("property_name").isNull()
     last_mark = {"notified_at": F.when(is_mark, F.col("position"))}

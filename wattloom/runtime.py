@@ -73,6 +73,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def lookup_table(rows: DataFrame, entries: Column | None = None) -> DataFrame:
+    """The small side of a join with skewed rows. ``entries`` is how many narrow rows each of its rows amounts to.
+
+    It is stored and counted, and broadcast if short. Otherwise it is shuffled afresh, without which adaptive
+    execution could not split the hot keys of the other side.
+    """
+    return broadcast_if_small(*measured_checkpoint(rows, F.count("*") if entries is None else F.sum(entries)))
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, ahead of costly parsing. Large scans stay put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

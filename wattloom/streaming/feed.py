@@ -11,7 +11,7 @@ from wattloom.operators import daily, outliers
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, latest_per, with_values
 from wattloom.operators.subscriptions import with_entity_state
 from wattloom.operators.twin_state import STATE_FIELDS
-from wattloom.runtime import broadcast_if_small, checkpoint, measured_checkpoint
+from wattloom.runtime import checkpoint, lookup_table
 from wattloom.sources import series_files as exports
 from wattloom.sources.batch_tables import AppendTable, UpsertTable
 from wattloom.sources.notifications import entity_json, notification_json
@@ -67,7 +67,7 @@ def bucket_means(readings: DataFrame, output: str) -> StreamJob:
 
 def outlier_alerts(readings: DataFrame, site_days: DataFrame, output: str) -> StreamJob:
     """Append to ``alerts``, once per update, each power reading outside the bounds of its device's daily history."""
-    bounds = broadcast_if_small(*measured_checkpoint(outliers.device_bounds(site_days), F.count("*")))
+    bounds = lookup_table(outliers.device_bounds(site_days))
     alerts = AppendTable(readings.sparkSession, f"{output}/alerts")
     columns = ["update_id", *ENTITY_KEY, "observed_at", "reading", "bounds.lower_bound", "bounds.upper_bound"]
 
