@@ -9,6 +9,9 @@ from wattloom.runtime import MAX_GROUP_ROWS_SETTING
 from wattloom.session import build_session
 from wattloom.sources.tables import SCHEMAS, read_table
 
+# The tests run thousands of tiny jobs, none long enough to repay the optimising compiler.
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_START_JVM,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

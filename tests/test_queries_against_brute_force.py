@@ -19,6 +19,16 @@ QUERIES = {
     if callable(query) and not name.startswith("_") and name in vars(BruteForce)
 }
 
+SHARDED_QUERIES = [
+    "plan_requests",
+    "score_requests",
+    "score_applications",
+    "degradation_drill",
+    "baseline_attributions",
+    "backfill_daily_predictions",
+    "stream_score_requests",
+]
+
 brute_force = cache(BruteForce)
 
 
@@ -30,15 +40,7 @@ def test_query_equals_brute_force(spark, data_dir, name):
 
 
 @pytest.mark.usefixtures("tiny_groups")
-@pytest.mark.parametrize(
-    "name", [
-        "score_requests",
-        "score_applications",
-        "degradation_drill",
-        "baseline_attributions",
-        "stream_score_requests",
-    ]
-)
+@pytest.mark.parametrize("name", SHARDED_QUERIES)
 def test_sharding_registries_and_cutting_histories_changes_nothing(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), list(getattr(brute_force(odd_dir), name)()))
 

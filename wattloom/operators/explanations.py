@@ -121,8 +121,7 @@ def _strongest(limit: int) -> Column:
         return F.when(size(position) <= size(best) + NEGLIGIBLE, best).otherwise(position)
 
     def pick_next(picked: Column, _: Column) -> Column:
-        return F.array_append(
-            picked, F.aggregate(F.array_except(_positions(), picked), F.lit(None).cast("int"), stronger)
-        )
+        remaining = F.array_except(_positions(), picked)
+        return F.array_append(picked, F.aggregate(remaining, F.lit(None).cast("int"), stronger))
 
     return F.aggregate(F.slice("contributions", 1, limit), F.array().cast("array<int>"), pick_next)

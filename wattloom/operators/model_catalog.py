@@ -52,9 +52,8 @@ def bind_inputs(models: DataFrame, defaults: DataFrame, sensor_features: tuple[s
     temporal ones; ``source_model`` is the dependency that feeds it.
     """
     kind, name, source = F.col("kind"), F.col("input_name"), F.col("input_source")
-    is_fed = F.array_contains("dependencies", source) & F.array_contains(
-        F.col("outputs_of")[source], F.col("attribute")
-    )
+    is_declared_output = F.array_contains(F.col("outputs_of")[source], F.col("attribute"))
+    is_fed = F.array_contains("dependencies", source) & is_declared_output
     bindings = {
         "feature_pos": F.when(kind == "sensor", position_in(sensor_features, name)).when(
             kind == "temporal", len(sensor_features) + position_in(TEMPORAL_FEATURES, name)

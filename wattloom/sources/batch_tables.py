@@ -82,10 +82,10 @@ class UpsertTable:
         return self._latest(only(versions).select(versions.columns) if only else versions)
 
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the batches after it."""
         snapshot = self._snapshots.batch_ids(before)[-1:]
-        return snapshot, [
-            batch_id for batch_id in self._changes.batch_ids(before) if batch_id > max(snapshot, default=-1)
-        ]
+        covered = max(snapshot, default=-1)
+        return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > covered]
 
     def _versions(self, before: int | None) -> DataFrame:
         snapshot, since = self._live_batches(before)
