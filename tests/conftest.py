@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -72,6 +73,23 @@ def table(spark):
     return lambda name, rows: spark.createDataFrame(odd_tables.arrow_table(name, rows), SCHEMAS[name])
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Futures of the ``QUERIES`` that a module's selected tests name. One tiny query alone leaves most cores idle."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+
+    def run(name: str):
+        return request.module.QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tiny_groups(spark):
     """Makes more than twenty rows count as a hot key, so that small tables take the paths meant for skew."""

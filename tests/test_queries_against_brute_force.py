@@ -33,10 +33,10 @@ brute_force = cache(BruteForce)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_brute_force(spark, data_dir, name):
+def test_query_equals_brute_force(results, data_dir, name):
     expected = list(getattr(brute_force(data_dir), name)())
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.usefixtures("tiny_groups")

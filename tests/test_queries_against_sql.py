@@ -8,21 +8,19 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 
-CASES = {
-    name.lower(): (getattr(queries, name.lower()), sql)
-    for topic in ("ingest", "twin", "daily", "cleaning", "features", "serving", "streams")
-    for queries in [import_module(f"wattloom.queries.{topic}")]
-    for name, sql in vars(import_module(f"wattloom.queries.{topic}_sql")).items()
-    if name.isupper() and callable(getattr(queries, name.lower(), None))
-}
-
-
-@pytest.mark.parametrize("name", CASES)
-def test_query_equals_its_sql(spark, data_dir, name):
-    query, sql = CASES[name]
-    expected = run_sql(data_dir, sql)
+QUERIES, SQL = {}, {}
+for topic in "ingest", "twin", "daily", "cleaning", "features", "serving", "streams":
+    statements = vars(import_module(f"wattloom.queries.{topic}_sql"))
+    for query_name, query in vars(import_module(f"wattloom.queries.{topic}")).items():
+        if callable(query) and not query_name.startswith("_") and query_name.upper() in statements:
+            QUERIES[query_name], SQL[query_name] = query, statements[query_name.upper()]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_sql(results, data_dir, name):
+    expected = run_sql(data_dir, SQL[name])
     assert len(expected) > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.usefixtures("tiny_groups")
@@ -30,5 +28,4 @@ def test_query_equals_its_sql(spark, data_dir, name):
     "name", ["entity_state_history", "fill_missing_inputs", "files_to_daily_dataset", "stream_change_notifications"]
 )
 def test_cutting_hot_keys_changes_nothing(spark, odd_dir, name):
-    query, sql = CASES[name]
-    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, sql))
+    assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(odd_dir, SQL[name]))

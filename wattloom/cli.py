@@ -25,7 +25,7 @@ from wattloom.sources.model_store import read_model_store
 from wattloom.sources.property_tables import read_listener_tables, read_property_folder
 from wattloom.sources.registries import read_registry_folder
 from wattloom.sources.series_files import read_export_folder
-from wattloom.sources.tables import SCHEMAS, read_csv_table, table_location
+from wattloom.sources.tables import SCHEMAS, read_csv_table, read_json_table, table_location
 from wattloom.streaming import feed, listener, requests
 from wattloom.streaming.job import StreamJob, read_inbox
 
@@ -82,6 +82,8 @@ RAW_FORMS: dict[str, dict[str, Callable]] = {
     "series_catalog": {"catalog_csv": partial(read_csv_table, name="series_catalog")},
     "site_days": {"daily_csv": partial(read_csv_table, name="site_days")},
     "fallback_defaults": {"defaults_csv": partial(read_csv_table, name="fallback_defaults")},
+    "twin_subscriptions": {"subscriptions_json": partial(read_json_table, name="twin_subscriptions")},
+    "prediction_requests": {"requests_json": partial(read_json_table, name="prediction_requests")},
     "registries": {"registry_files": read_registry_folder},
     "model_files": {"saved_models": read_model_store},
 }

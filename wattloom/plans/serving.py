@@ -35,7 +35,7 @@ def answer_requests(
         write("predictions", answers.by_model(scored), **_status_counts())
         write("fallbacks", answers.fallback_log(scored, cascades), fallbacks=F.count("*"))
         write("unloadable_models", unloadable, unloadable_models=F.count("*"))
-        write("unproduced_outputs", answers.unproduced_outputs(scored), unproduced_outputs=F.sum("requests"))
+        write("unproduced_outputs", answers.unproduced_outputs(scored), unproduced_outputs=F.count("*"))
     out.warn_if("unloadable_models", "%d models can't be loaded; their consumers used fallbacks")
     out.warn_if("unproduced_outputs", "%d wanted outputs have no model")
     return out

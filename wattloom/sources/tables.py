@@ -67,6 +67,12 @@ def read_csv_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.csv(location, schema=SCHEMAS[name], header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 
 
+def read_json_table(spark: SparkSession, location: str, name: str, *, streaming: bool = False) -> DataFrame:
+    """A table from JSON lines, in which absent columns are null. Malformed lines fail the read."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.json(location, schema=SCHEMAS[name], mode="FAILFAST")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
