@@ -163,16 +163,22 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         if command_name in STREAMING_JOBS:
             command.add_argument("--every", metavar="INTERVAL", help="keep running; otherwise catch up and stop")
-    query = commands.add_parser("query", help="Show or store the result of a ready-made query.")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--tables", metavar="FOLDER", required=True, help="holds the inputs as <table>.parquet")
-    query.add_argument("--output", metavar="FOLDER", help="store the result here instead of showing its first rows")
+    _describe_queries(commands.add_parser("query", help="Show or store the result of a ready-made query."))
     for command in commands.choices.values():
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
+def _describe_queries(command: argparse.ArgumentParser) -> None:
+    known = dict(sorted(named_queries().items()))
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "queries:\n" + "\n".join(f"  {name:<34}{_summary(query)}" for name, query in known.items())
+    command.add_argument("name", choices=known, metavar="NAME", help="one of the queries below")
+    command.add_argument("--tables", metavar="FOLDER", required=True, help="holds the inputs as <table>.parquet")
+    command.add_argument("--output", metavar="FOLDER", help="store the result here instead of showing its first rows")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = _flag(parameter.name)
     if parameter.name in SCHEMAS:

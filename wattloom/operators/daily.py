@@ -161,12 +161,22 @@ def column_profile(days: DataFrame) -> DataFrame:
 def coverage(rows: DataFrame) -> DataFrame:
     """Per site and property: the entities, days, rooms and names that timed rows cover."""
     parts = id_parts(F.col("entity_id"))
-    entity_days = rows.select(*SERIES_KEY, observed_date()).distinct()
-    return entity_days.groupBy("site_id", "property_name").agg(
-        F.count_distinct("entity_id").alias("entities"),
-        F.size(F.collect_set("obs_date")).cast("long").alias("days"),
+    table = ["site_id", "property_name"]
+    # One pass gives a row for each entity of a table, without a date, and one for each date, without an entity.
+    seen = (
+        rows.select(*SERIES_KEY, observed_date())
+        .groupingSets([[*table, "entity_id"], [*table, "obs_date"]], *table, "entity_id", "obs_date")
+        .count()
+    )
+
+    def distinct_parts(name: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("entity_id").isNotNull(), parts[name])))
+
+    return seen.groupBy(table).agg(
+        F.count("entity_id").alias("entities"),
+        F.count("obs_date").alias("days"),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
-        F.sort_array(F.collect_set(parts["id_room"])).alias("rooms"),
-        F.sort_array(F.collect_set(parts["id_name"])).alias("id_names"),
+        distinct_parts("id_room").alias("rooms"),
+        distinct_parts("id_name").alias("id_names"),
     )
