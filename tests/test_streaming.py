@@ -15,7 +15,7 @@ from wattloom.operators.ordering import arrival_batches
 from wattloom.queries import ingest_sql, streams_sql
 from wattloom.sources.notifications import body_properties, parse_bodies
 from wattloom.streaming import feed, listener, requests
-from wattloom.streaming.job import read_inbox
+from wattloom.streaming.job import StreamJob, checkpointed, read_archive, read_inbox
 
 
 @pytest.fixture
@@ -118,6 +118,15 @@ def test_no_request_is_answered_twice(deliver, odd, odd_dir):
     assert_same_rows(answered, list(BruteForce(odd_dir).stream_score_requests()))
 
 
+@pytest.mark.parametrize("files", [1, 7])
+def test_an_archive_is_streamed_whole_in_several_batches(spark, odd, tmp_path, files):
+    archive, sizes = str(tmp_path / "archive"), []
+    odd("readings").repartition(files).write.parquet(archive)
+    writer = checkpointed(read_archive(spark, archive, "readings", batches=3), str(tmp_path / "output"))
+    StreamJob(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())), read=None).catch_up()
+    assert len(sizes) >= 3 and sum(sizes) == odd("readings").count()
+
+
 def test_a_day_closes_once_after_its_grace(deliver, table):
     def batch(*updates: tuple[int, datetime]):
         return table(

@@ -24,9 +24,9 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return F.size(F.filter(F.array(*conditions), lambda holds: holds))
 
 
-def clip(value: Column, low: float, high: float) -> Column:
+def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     """Limit a value to a range. Null stays null, whereas ``least`` and ``greatest`` would return a bound."""
-    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def snap_to_zero(value: Column) -> Column:

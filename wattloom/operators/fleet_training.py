@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattloom.functions.numeric import clip
 from wattloom.kernels.site_training import ForestSettings
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.holdout import SETTINGS, center_and_spread, split_all_sites
@@ -26,7 +27,8 @@ from wattloom.vocabulary import TRAINING_FEATURES
 
 _MIN_ROWS_PER_TASK = 10_000
 _FITTED_SCHEMA = (
-    "forest_no int, samples bigint, training_mean double, centers array<double>, spreads array<double>"
+    "forest_no int, samples bigint, training_mean double, target_range array<double>,"
+    " centers array<double>, spreads array<double>"
 )
 
 
@@ -52,6 +54,7 @@ class FleetModel:
     samples: int
     held_out: Column
     training_mean: float | None = None
+    target_range: list[float] | None = None
     centers: list[float] | None = None
     spreads: list[float] | None = None
     forest: RandomForestRegressionModel | None = None
@@ -68,7 +71,7 @@ class FleetModel:
         if self.forest is None:
             return days.withColumn(name, F.lit(None).cast("double"))
         predicted = self.forest.transform(days.withColumn("_inputs", self.vector()))
-        known = F.when(_all_present(self.inputs), F.col("_prediction"))
+        known = F.when(_all_present(self.inputs), clip(F.col("_prediction"), *self.target_range))
         return predicted.withColumn(name, known).drop("_inputs", "_prediction")
 
 
@@ -95,7 +98,8 @@ def fit_model(
 
     training = days.where(~model.held_out)
     centers, spreads = zip(*map(center_and_spread, inputs))
-    model.training_mean, *scaler = training.agg(F.avg(target), F.array(*centers), F.array(*spreads)).first()
+    statistics = F.avg(target), F.array(F.min(target), F.max(target)), F.array(*centers), F.array(*spreads)
+    model.training_mean, model.target_range, *scaler = training.agg(*statistics).first()
     if scaled:
         model.centers, model.spreads = scaler
 
@@ -127,7 +131,15 @@ def stored_form(spark: SparkSession, models: dict[int, FleetModel]) -> DataFrame
     concurrently(spark, [partial(forest.save, f"{folder}/{number}") for number, forest in forests.items()])
     rows = [{"forest_no": number, **vars(model)} for number, model in models.items()]
     fitted = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(_FITTED_SCHEMA))))
-    return fitted.join(read_mllib_forests(spark, folder, list(forests)), "forest_no", "left")
+
+    # MLlib finds a leaf's mean by subtracting sums, which can leave it a hair outside the targets' range.
+    def within_range(node: Column) -> Column:
+        low, high = F.col("target_range")[0], F.col("target_range")[1]
+        return node.withField("leaf_value", clip(node["leaf_value"], low, high))
+
+    stored = fitted.join(read_mllib_forests(spark, folder, list(forests)), "forest_no", "left")
+    trees = F.transform("trees", lambda tree: F.transform(tree, within_range))
+    return stored.withColumn("trees", trees).drop("target_range")
 
 
 def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettings = SETTINGS) -> TrainedCascades:
