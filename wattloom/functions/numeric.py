@@ -19,11 +19,6 @@ def add_up(columns: Iterable[Column]) -> Column:
     return reduce(operator.add, columns)
 
 
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of the conditions hold in a row; null counts as false."""
-    return F.size(F.filter(F.array(*conditions), lambda holds: holds))
-
-
 def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     """Limit a value to a range. Null stays null, whereas ``least`` and ``greatest`` would return a bound."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

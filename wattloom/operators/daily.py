@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from wattloom.functions.dates import calendar_columns, observed_date
 from wattloom.functions.entity_ids import id_parts
 from wattloom.functions.lookups import look_up
-from wattloom.functions.numeric import count_true, sample_std
-from wattloom.functions.projection import named
+from wattloom.functions.numeric import sample_std
+from wattloom.functions.projection import named, with_columns_once
 from wattloom.operators.feed import SERIES_KEY, latest_per
 from wattloom.vocabulary import CLIMATE_MEASURES, DEVICE_NAMES, MEASURES, MISSING, ROOM_NAMES, VALUE_COLUMNS
 
@@ -102,19 +103,26 @@ def widen(totals: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     def of_measure(measure: str, value: Column) -> Column:
         return F.sum(F.when(F.col("measure") == measure, value))
 
-    values = {}
+    # A day collects only the means it has, so that the aggregation doesn't grow with the width of the layout.
+    key = F.concat_ws("/", "measure", "subject")
+    keys = [f"{measure}/{subject}" for measure, columns in layout.items() for subject in columns]
+    figures = {
+        "means": F.map_from_entries(F.collect_list(F.when(key.isin(keys), F.struct(key, mean)))),
+        "power": of_measure("power", mean),
+    }
+    projection, positions = [], itertools.count()
     for measure, columns in layout.items():
-        for subject, column in columns.items():
-            values[column] = of_measure(measure, F.when(F.col("subject") == subject, mean))
+        projection += [f"coalesce(cells[{next(positions)}], {MISSING}) AS `{name}`" for name in columns.values()]
         if measure in CLIMATE_MEASURES:
-            values[f"avg_{measure}"] = of_measure(measure, F.col("total")) / of_measure(measure, F.col("entities"))
-    days = totals.groupBy(DAY_KEY).agg(*named(values), of_measure("power", mean).alias("power"))
-    return days.fillna(MISSING, list(values)).select(
-        *DAY_KEY,
-        *values,
-        *named(calendar_columns(F.col("obs_date"))),
-        F.coalesce("power", F.lit(0.0)).alias("total_power"),
-        F.col("power").isNotNull().alias("has_power"),
+            figures[measure] = of_measure(measure, F.col("total")) / of_measure(measure, F.col("entities"))
+            projection.append(f"coalesce({measure}, {MISSING}) AS avg_{measure}")
+
+    cells = F.transform(F.lit(keys).cast("array<string>"), lambda wanted: F.col("means")[wanted])
+    calendar = calendar_columns(F.col("obs_date"))
+    return (
+        with_columns_once(totals.groupBy(DAY_KEY).agg(*named(figures)), cells=cells)
+        .withColumns(calendar | {"total_power": F.coalesce("power", F.lit(0.0)), "has_power": F.isnotnull("power")})
+        .selectExpr(*DAY_KEY, *projection, *calendar, "total_power", "has_power")
     )
 
 
@@ -137,7 +145,8 @@ def missing_as_null(days: DataFrame) -> DataFrame:
 
 def missing_cells(columns: list[str] | tuple[str, ...] = VALUE_COLUMNS) -> Column:
     """How many of a daily row's columns hold the -1 marker."""
-    return count_true(F.col(name) == MISSING for name in columns)
+    cells = F.expr(f"array({', '.join(f'`{name}`' for name in columns)})")
+    return len(columns) - F.size(F.array_remove(cells, MISSING))
 
 
 def column_profile(days: DataFrame) -> DataFrame:
