@@ -9,7 +9,7 @@ from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, distinct_updates, la
 from wattloom.operators.ordering import carry_forward, slice_groups
 from wattloom.operators.twin_state import STATE_FIELDS
 from wattloom.operators.twin_structure import ATTR_FIELDS
-from wattloom.runtime import broadcast_if_small, checkpoint, lookup_table, measured_checkpoint
+from wattloom.runtime import broadcast_if_small, lookup_table, measured_checkpoint
 
 
 def catalog_subscriptions(catalog: DataFrame) -> DataFrame:
@@ -55,17 +55,14 @@ def match_counts(readings: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return everyone.join(matched, "subscription_id", "left").fillna(0, ["matches", "entities"])
 
 
-def notified_values(
-    initial_state: DataFrame, changes: DataFrame, subscriptions: DataFrame, order: list[str]
-) -> DataFrame:
+def notified_values(initial_state: DataFrame, changes: DataFrame, order: list[str]) -> DataFrame:
     """Each value that reaches a subscriber when ``changes`` are applied to ``initial_state``, once.
 
-    A watched change is always sent. Any other value is sent only if a watched change of its entity comes before
-    it is overwritten. ``position`` holds a change's ``order`` columns, and is null for an initial value.
+    A change that ``is_watched`` is always sent. Any other value is sent only if a watched change of its entity comes
+    before it is overwritten. ``position`` holds a change's ``order`` columns, and is null for an initial value.
     """
-    values = changes.select(*SERIES_KEY, "entity_type", *STATE_FIELDS, F.struct(*order).alias("position"))
-    watched = join_subscriptions(values, subscriptions, "left_semi").drop("entity_type")
-    unwatched = checkpoint(join_subscriptions(values, subscriptions, "left_anti").drop("entity_type"))
+    columns = [*SERIES_KEY, *STATE_FIELDS, F.struct(*order).alias("position")]
+    watched, unwatched = changes.where("is_watched").select(columns), changes.where("NOT is_watched").select(columns)
 
     # Between two notifications of an entity, only the last value of each unwatched property is left to be sent.
     marks = watched.join(lookup_table(unwatched.select(ENTITY_KEY).distinct()), ENTITY_KEY, "left_semi")

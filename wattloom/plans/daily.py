@@ -9,10 +9,10 @@ from wattloom.functions.dates import observed_date
 from wattloom.operators import daily, outliers
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.feed import SERIES_KEY, with_values
-from wattloom.operators.subscriptions import notified_values
+from wattloom.operators.subscriptions import join_subscriptions, notified_values
 from wattloom.operators.twin_state import stored_state
 from wattloom.plans.output import JobOutput
-from wattloom.plans.twin import replay_exports
+from wattloom.plans.twin import judge_series, replay_series
 from wattloom.runtime import broadcast_if_small, checkpoint, measured_checkpoint
 from wattloom.sources import property_tables
 from wattloom.sources.batch_tables import Progress, UpsertTable
@@ -56,9 +56,14 @@ def exports_to_daily_table(
     output: str,
 ) -> JobOutput:
     """The whole telemetry path: the twin's ``state``, the notified ``properties`` and the ``daily`` table."""
-    out = replay_exports(series_catalog, series_files, twin_entities, output)
-    accepted = out["events"].where(F.col("outcome") == "accepted").withColumn("entity_type", F.col("stored_type"))
-    notified = notified_values(stored_state(twin_entities), accepted, twin_subscriptions, EVENT_ORDER)
+    judged = judge_series(series_catalog, twin_entities)
+    as_stored = judged.withColumn("entity_type", F.col("stored_type"))
+    watched = join_subscriptions(as_stored, twin_subscriptions, "left_semi")
+    series = judged.join(watched.selectExpr("series_id", "true AS is_watched"), "series_id", "left")
+    out = replay_series(series.fillna({"is_watched": False}), series_files, twin_entities, output, "is_watched")
+
+    accepted = out["events"].where(F.col("outcome") == "accepted")
+    notified = notified_values(stored_state(twin_entities), accepted, EVENT_ORDER)
     properties = out.write(
         "properties",
         with_property_folder(notified.dropna(subset=["reading", "observed_at"])),

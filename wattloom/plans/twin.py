@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.entity_ids import series_entity_id
 from wattloom.operators import twin_state, twin_structure
 from wattloom.operators.feed import SERIES_KEY, with_values
 from wattloom.operators.ordering import number_rows
@@ -62,14 +63,31 @@ def replay_exports(
 
     Writes the resulting ``state``, and the ``events`` in one folder per outcome: accepted, or why not.
     """
+    return replay_series(judge_series(series_catalog, twin_entities), series_files, twin_entities, output, limit=limit)
+
+
+def judge_series(series_catalog: DataFrame, twin_entities: DataFrame) -> DataFrame:
+    """The catalog with the twin's verdict on each series, which holds for all its events."""
+    return twin_state.with_outcome(series_catalog.withColumn("entity_id", series_entity_id()), twin_entities)
+
+
+def replay_series(
+    series: DataFrame,
+    series_files: DataFrame,
+    twin_entities: DataFrame,
+    output: str,
+    *keep: str,
+    limit: int | None = None,
+) -> JobOutput:
+    """:func:`replay_exports` for series that are already judged. The events also get their ``keep`` columns."""
     out = JobOutput(output)
-    events = exports.events(exports.parse_lines(series_catalog, series_files))
+    events = exports.events(exports.parse_lines(series, series_files, "outcome", *keep))
     if limit is not None:
         events = number_rows(events, exports.EVENT_ORDER, "seq_no").where(F.col("seq_no") <= limit).drop("seq_no")
     is_accepted = F.col("outcome") == "accepted"
     judged = out.write(
         "events",
-        twin_state.with_outcome(events, twin_entities),
+        events,
         partition_by="outcome",
         sent=F.count("*"),
         accepted=F.count_if(is_accepted),

@@ -25,6 +25,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _locate(spark, folder)
+    if file_system.isFile(path):
+        raise NotADirectoryError(f"{folder} is a file, but a folder is needed there.")
     file_system.mkdirs(path)
 
 

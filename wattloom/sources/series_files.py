@@ -54,15 +54,16 @@ def describe_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
     return headers.join(named_files, FILE_KEY, "left").drop(*FILE_KEY).fillna({"catalogued": False})
 
 
-def parse_lines(catalog: DataFrame, files: DataFrame) -> DataFrame:
+def parse_lines(catalog: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
     """Every data line of every series, typed. ``reason`` says why a line is no event, and is null if it is one.
 
     A device takes the first number among all the value columns of its file, one named after the device
-    included. Any other series reads only the column that the catalog names.
+    included. Any other series reads only the column that the catalog names. ``keep`` names further catalog columns
+    to pass on, which spares a join of all lines with what is known per series.
     """
     device_columns = _value_columns(F.col("short_name"))
     value_columns = F.when(F.col("entity_type") == DEVICE, device_columns).otherwise(_catalogued_column())
-    lines = _data_lines(catalog, files, _time_column(), value_columns)
+    lines = _data_lines(catalog, files, _time_column(), value_columns, *keep)
     typed = with_columns_once(
         lines,
         observed_at=parse_time(F.col("time_cell")),
@@ -76,12 +77,12 @@ def parse_lines(catalog: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.trim(F.concat_ws("", "value_cells")) == "", "empty_value")
         .otherwise("bad_value")
     )
-    return typed.select(*EVENT_COLUMNS, reason.alias("reason"), "line_text")
+    return typed.select(*EVENT_COLUMNS, *keep, reason.alias("reason"), "line_text")
 
 
 def events(lines: DataFrame) -> DataFrame:
     """The parsed lines that have a time and a value."""
-    return lines.where(F.col("reason").isNull()).select(EVENT_COLUMNS)
+    return lines.where(F.col("reason").isNull()).drop("reason", "line_text")
 
 
 def skipped_lines(lines: DataFrame) -> DataFrame:
@@ -162,7 +163,9 @@ def _catalogued_column() -> Column:
     return F.array_intersect(F.array("value_column"), "header")
 
 
-def _data_lines(catalog: DataFrame, files: DataFrame, time_column: Column, value_columns: Column) -> DataFrame:
+def _data_lines(
+    catalog: DataFrame, files: DataFrame, time_column: Column, value_columns: Column, *keep: str
+) -> DataFrame:
     """The non-empty lines of each series with the cells under the given headers.
 
     ``time_cell`` is null only if the header lacks the time column. Files are dealt out in blocks of lines,
@@ -183,12 +186,13 @@ def _data_lines(catalog: DataFrame, files: DataFrame, time_column: Column, value
     blocks = (
         _with_header(files.join(catalog.withColumn("entity_id", series_entity_id()), FILE_KEY))
         .withColumns({"time_pos": position(time_column), "value_pos": F.transform(value_columns, position)})
-        .select(*_SERIES_COLUMNS, "time_pos", "value_pos", F.inline(line_blocks))
+        .select(*_SERIES_COLUMNS, *keep, "time_pos", "value_pos", F.inline(line_blocks))
         .repartition(task_count(files.sparkSession), "series_id", "first_line_no")
     )
     lines = blocks.select("*", F.posexplode("block").alias("offset", "line_text")).where(F.col("line_text") != "")
     return with_columns_once(lines, cells=split_cells(F.col("line_text"))).select(
         *_SERIES_COLUMNS,
+        *keep,
         (F.col("first_line_no") + F.col("offset")).alias("line_no"),
         "line_text",
         F.when(F.col("time_pos") >= 0, cell(F.col("time_pos"))).alias("time_cell"),
