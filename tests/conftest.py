@@ -16,9 +16,12 @@ _QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone whose clocks skip 02:00 on 30 March 2025, so that any conversion of wall time shows."""
+    """A session in a zone whose clocks skip 02:00 on 30 March 2025, so that any conversion of wall time shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -1,12 +1,16 @@
-"""Scratch space and guarded broadcasts."""
+"""Scratch space, guarded broadcasts and retried tasks."""
 
 from __future__ import annotations
 
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
+from tests.comparing import assert_same_rows, run_sql
 from wattloom import runtime
+from wattloom.plans.daily import clean_daily_table
+from wattloom.queries.cleaning_sql import REMOVE_OUTLIER_DAYS
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -22,3 +26,16 @@ def test_a_lookup_table_is_broadcast_only_up_to_the_limit(spark, monkeypatch, ca
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 10)
     runtime.lookup_table(spark.range(rows)).explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+
+
+def test_retried_tasks_double_neither_rows_nor_reported_counts(odd, odd_dir, tmp_path):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for this test.")
+
+    days = odd("site_days")
+    out = clean_daily_table(days.mapInArrow(fail_at_the_end_of_the_first_attempt, days.schema), str(tmp_path))
+    expected = run_sql(odd_dir, REMOVE_OUTLIER_DAYS)
+    assert_same_rows(out["cleaned"], expected)
+    assert (out.report["rows"], out.report["rows_kept"]) == (days.count(), len(expected))
