@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. It must not exist yet."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def site_and_path(spark: SparkSession, folder: str, path: Column) -> tuple[Column, Column]:
     """Split the full path of a file under ``folder``. A numeric top-level folder names its site, else it has none."""
     file_system, root = _locate(spark, folder)
@@ -37,18 +52,23 @@ def site_and_path(spark: SparkSession, folder: str, path: Column) -> tuple[Colum
     return F.regexp_extract(relative, r"\A(\d+)/", 1).try_cast("long"), F.regexp_replace(relative, r"\A\d+/", "")
 
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False) -> DataFrame:
-    """Every non-empty UTF-8 file under ``folder`` whose name matches, as ``file_id, site_id, file_path, text``.
-
-    ``file_id`` is a hash of the :func:`site_and_path`, so it survives moving the whole folder.
-    """
+def read_whole_files(spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False) -> DataFrame:
+    """Every non-empty file under ``folder`` whose name matches, with its ``path``, ``length`` and ``content``."""
     reader = spark.readStream if streaming else spark.read
-    files = (
+    return (
         reader.format("binaryFile")
         .schema(_WHOLE_FILE_SCHEMA)
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .load(folder)
     )
+
+
+def read_text_files(spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False) -> DataFrame:
+    """Every non-empty UTF-8 file under ``folder`` whose name matches, as ``file_id, site_id, file_path, text``.
+
+    ``file_id`` is a hash of the :func:`site_and_path`, so it survives moving the whole folder.
+    """
+    files = read_whole_files(spark, folder, pattern, streaming=streaming)
     site_id, file_path = site_and_path(spark, folder, F.col("path"))
     return files.select(
         F.shiftrightunsigned(F.xxhash64(site_id, file_path), 1).alias("file_id"),
