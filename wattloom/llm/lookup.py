@@ -1,0 +1,59 @@
+"""Joining figures per key back to their rows, when one key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from wattloom.runtime import measured_checkpoint
+
+USES = "uses"
+MAX_BROADCAST_BYTES = 4 * 2**20
+MAX_HOT_KEYS = 10_000
+_BYTES_PER_FIELD = 16
+
+
+class Lookup:
+    """A stored table with one row per key, whose ``uses`` column says how many rows will ask for that key.
+
+    The table is broadcast if its measured size allows. Otherwise only the keys with over 1 / ``MAX_HOT_KEYS`` of
+    all uses are, of which there can't be more than that number, and the others meet their rows in a shuffle.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str) -> None:
+        self.keys = keys
+        self.table, self.size_in_bytes, self.total_uses = measured_checkpoint(
+            table, F.sum(_row_bytes(table)), F.sum(USES)
+        )
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self.size_in_bytes
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """Add the table's other columns to ``rows``; null where it lacks the key. Null keys match each other."""
+        values = [name for name in self.table.columns if name not in (*self.keys, USES)]
+        key = F.struct(*self.keys).alias("_key")
+        entries = self.table.select(key, F.struct(*values).alias("_found"))
+        keyed = rows.select("*", key)
+        if self.size_in_bytes <= MAX_BROADCAST_BYTES:
+            return keyed.join(F.broadcast(entries), "_key", "left").select(*rows.columns, "_found.*")
+
+        is_hot = F.col(USES) > self.total_uses / MAX_HOT_KEYS
+        hot_entries = self.table.where(is_hot).select(key, F.struct(*values).alias("_hot"))
+        salt = F.when(F.col("_hot").isNotNull(), F.spark_partition_id()).otherwise(-1)
+        return (
+            keyed.join(F.broadcast(hot_entries), "_key", "left")
+            .withColumn("_salt", salt)
+            .join(entries.withColumn("_salt", F.lit(-1)).hint("merge"), ["_key", "_salt"], "left")
+            .withColumn("_found", F.coalesce("_hot", "_found"))
+            .select(*rows.columns, "_found.*")
+        )
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    contents = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
+    return F.octet_length(contents) + _BYTES_PER_FIELD * len(table.columns)
