@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattloom.llm import lookup
+from wattloom.operators import lookup
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -11,12 +12,12 @@ from tests.comparing import assert_same_rows
 from wattloom.llm import arrays
 from wattloom.llm.columns import restored, set_aside
 from wattloom.llm.components import connected_components
-from wattloom.llm.lookup import Lookup
 from wattloom.llm.prefix_scan import prefix_scan
+from wattloom.operators.lookup import Lookup
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
-def test_lookup_serves_hot_cold_null_and_missing_keys(frame, request, broadcast):
+def test_lookup_serves_hot_cold_null_and_missing_keys(frame, request, capsys, broadcast):
     if not broadcast:
         request.getfixturevalue("shuffled_lookups")
     keys = ["hot"] * 30 + [None] * 20 + ["cold", "cold", "blank", "missing"]
@@ -24,6 +25,8 @@ def test_lookup_serves_hot_cold_null_and_missing_keys(frame, request, broadcast)
     table = frame("key string, uses long, value int", [(key, keys.count(key), values[key]) for key in values])
     joined = Lookup(table, "key").attach_to(frame("key string", [(key,) for key in keys]))
     assert_same_rows(joined, [(key, values.get(key)) for key in keys])
+    joined.explain()
+    assert bool(re.search(r"hashpartitioning\(.*salt", capsys.readouterr().out)) != broadcast
 
 
 def test_prefix_scan_equals_a_loop(frame, shuffled_lookups):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.lookup import USES, Lookup
+from wattloom.operators.lookup import USES, Lookup
 from wattloom.runtime import task_count
 
 BYTES = 8

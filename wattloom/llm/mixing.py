@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.projection import let, with_columns_once
 from wattloom.llm.columns import array_sum, restored, set_aside
-from wattloom.llm.lookup import USES, Lookup
 from wattloom.llm.prefix_scan import shuffled_scan
+from wattloom.operators.lookup import USES, Lookup
 from wattloom.operators.ordering import number_rows
 from wattloom.runtime import measured_checkpoint
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.projection import named
 from wattloom.llm.columns import aside_columns
-from wattloom.llm.lookup import USES, Lookup
+from wattloom.operators.lookup import USES, Lookup
 from wattloom.runtime import task_count
 
 _BUCKETS_PER_TASK = 8

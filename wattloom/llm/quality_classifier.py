@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import lists_by_owner, slices
 from wattloom.llm.columns import or_empty
-from wattloom.llm.lookup import USES, Lookup
 from wattloom.llm.ngrams import FEATURES, indicators
 from wattloom.llm.svm import calibrate, fit_hinge, sigmoid
+from wattloom.operators.lookup import USES, Lookup
 
 SAMPLE_ROWS = 20_000
 SAMPLE_INDICATORS = 8_000_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.projection import let, with_columns_once
 from wattloom.llm.columns import WORD_PATTERN, array_sum, or_empty, restored, set_aside, words_of
-from wattloom.llm.lookup import USES, Lookup
+from wattloom.operators.lookup import USES, Lookup
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW_WORDS = 5

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from wattloom.llm import mixing, neighbours, quality_classifier, quality_rules, sharding, simhash, url_filter
 from wattloom.llm.bpe import BytePairCodec, with_lexicon
 from wattloom.llm.columns import or_empty, words_of
-from wattloom.llm.lookup import USES, Lookup
 from wattloom.llm.tables import read_documents, read_table
 from wattloom.llm.url_filter import ALLOW, BLOCK, UrlRule
+from wattloom.operators.lookup import Lookup
 from wattloom.runtime import checkpoint
 
 MIN_QUALITY_SCORE = 0.3
@@ -105,8 +105,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract("url", r"\A[^?#]*/(\d+)(?:/|\.\w+)?(?:[?#]|\z)", 1).try_cast("long")
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
     is_unwanted = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
-    cited = pages.groupBy("doc_id").agg(F.count("*").alias(USES))
-    labels = Lookup(cited.join(read_table(spark, data_dir, "labels").select("doc_id", is_unwanted), "doc_id"), "doc_id")
+    labels = Lookup.for_rows(pages, read_table(spark, data_dir, "labels").select("doc_id", is_unwanted), "doc_id")
     judged = url_filter.judge_urls(labels.attach_to(pages), F.col("unwanted"), URL_RULES)
     return judged.drop("url", "doc_id", "unwanted")
 

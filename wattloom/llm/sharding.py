@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.columns import restored, set_aside
-from wattloom.llm.lookup import USES, Lookup
 from wattloom.llm.prefix_scan import fraction_bucket, prefix_scan, shuffled_scan
+from wattloom.operators.lookup import USES, Lookup
 
 
 def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame:

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from wattloom.llm.byte_index import spanning_links
 from wattloom.llm.columns import aside_columns, or_empty, restored, set_aside
 from wattloom.llm.components import connected_components
-from wattloom.llm.lookup import USES, Lookup
+from wattloom.operators.lookup import USES, Lookup
 from wattloom.runtime import checkpoint
 
 SHINGLE_WORDS = 4

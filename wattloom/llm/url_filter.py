@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.columns import or_empty, restored, set_aside
-from wattloom.llm.lookup import USES, Lookup
+from wattloom.operators.lookup import USES, Lookup
 from wattloom.runtime import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
