@@ -4,8 +4,9 @@ Fingerprints at most ``d`` bits apart have equal bytes in at least ``8 - d`` pos
 fingerprints by position and byte. Within a list, each pair's shared bytes are tallied, and only the pairs that reach
 that minimum have their bits compared.
 
-Tallying costs the square of a list's length, so a long list is first intersected with the lists of later positions.
-A list that is still long when it stands for the whole minimum is cut into tiles. Neither step can lose a pair.
+Tallying costs the square of a list's length, so lists are first intersected with those of later positions: always
+once, and again while they are long. A list that is still long when it stands for the whole minimum is cut into tiles.
+Neither step can lose a pair.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.lookup import USES, Lookup
-from wattloom.runtime import task_count
+from wattloom.runtime import checkpoint, task_count
 
 BYTES = 8
 LONG_LIST_ENTRIES = 256
@@ -44,21 +45,24 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def _bounded_lists(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Postings ``list_id, fingerprint`` in which every close pair shares a list. Lists with equal ids just merge."""
+    minimum = BYTES - max_distance
     postings = fingerprints.select("fingerprint", F.lit(0).alias("list_id"), F.lit(-1).alias("position"))
     bounded = []
-    for shared_before in range(BYTES - max_distance):
+    for shared in range(1, minimum + 1):
         # A close pair's next shared byte can't lie further on than all its differing bytes allow.
-        later = F.sequence(F.col("position") + 1, F.lit(shared_before + max_distance))
+        later = F.sequence(F.col("position") + 1, F.lit(shared - 1 + max_distance))
         postings = postings.select("fingerprint", "list_id", F.explode(later).alias("position")).withColumn(
             "list_id", F.xxhash64("list_id", "position", F.expr("shiftright(fingerprint, 8 * position) & 255"))
         )
+        if shared == 1 < minimum:
+            continue
         lengths = postings.groupBy("list_id").agg(F.count("*").alias(USES), F.count("*").alias("entries"))
         long_lists = Lookup(lengths.where(F.col("entries") > LONG_LIST_ENTRIES), "list_id")
         if long_lists.is_empty:
             break
         measured = long_lists.attach_to(postings)
         bounded.append(measured.where(F.col("entries").isNull()))
-        postings = measured.where(F.col("entries").isNotNull())
+        postings = checkpoint(measured.where(F.col("entries").isNotNull()))
     else:
         postings = _tiled(postings)
     return reduce(DataFrame.union, (part.select("list_id", "fingerprint") for part in [*bounded, postings]))
