@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"\x20\x09-\x0D"
 _ASIDE = "_input_"
 
 
@@ -16,7 +16,7 @@ def or_empty(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD_PATTERN), 0)
+    return F.array_remove(F.split(or_empty(text), f"[{WHITE_SPACE}]+"), "")
 
 
 def array_sum(numbers: Column, kind: str = "long") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.projection import let, with_columns_once
-from wattloom.llm.columns import WORD_PATTERN, array_sum, or_empty, restored, set_aside, words_of
+from wattloom.llm.columns import WHITE_SPACE, array_sum, or_empty, restored, set_aside, words_of
 from wattloom.operators.lookup import USES, Lookup
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -22,7 +22,7 @@ _SYMBOL = "[#*$%&|<>]"
 _BULK = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # Capitals, digits, other white space, and the punctuation of plain prose. Whatever is left is one more class.
 _MINOR_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"[\s\p{Z}]+", r"[.,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，]+")
-_CLASS_COUNT = len(_MINOR_CLASSES) + 3
+_CLASS_COUNT = len(_MINOR_CLASSES) + 2
 
 
 @dataclass(frozen=True)
@@ -68,8 +68,8 @@ def judge_quality(
     references = language_references(documents, rules) if references is None else references
     rows = Lookup(references, "lang").attach_to(set_aside(documents, lang=F.col("lang"), text=or_empty("text")))
     text, words, minor = F.col("text"), F.col("words"), F.col("minor")
-    rows = with_columns_once(rows, words=words_of(text), minor=F.regexp_replace(text, _BULK, ""))
-    char_distance = jensen_shannon_distance(_class_counts(text, minor), F.col("class_shares"))
+    rows = with_columns_once(rows, words=words_of(text), minor=F.regexp_replace(text, _BULK, ""), chars=F.length(text))
+    char_distance = jensen_shannon_distance(_class_counts(F.col("chars"), minor), F.col("class_shares"))
     word_distance = jensen_shannon_distance(_word_counts(words, F.col("common_words")), F.col("word_shares"))
     measured = with_columns_once(
         rows,
@@ -78,7 +78,7 @@ def judge_quality(
         n_symbols=_characters_in(minor, f"{_SYMBOL}+").cast("long"),
         n_dup_lines=_duplicate_lines(text).cast("long"),
         n_repeat_words=_repeated_words(words),
-        char_distance=F.when(F.length(text) >= rules.min_chars_to_compare, char_distance),
+        char_distance=F.when(F.col("chars") >= rules.min_chars_to_compare, char_distance),
         word_distance=F.when(F.size(words) >= rules.min_words_to_compare, word_distance),
     )
 
@@ -120,8 +120,8 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 
 def _class_references(texts: DataFrame) -> DataFrame:
     """Shares are rounded to thousandths, so an exact median needs about a thousand counters at most."""
-    counted = with_columns_once(texts, minor=F.regexp_replace("text", _BULK, ""))
-    counted = with_columns_once(counted, counts=_class_counts(F.col("text"), F.col("minor")), chars=F.length("text"))
+    counted = with_columns_once(texts, minor=F.regexp_replace("text", _BULK, ""), chars=F.length("text"))
+    counted = with_columns_once(counted, counts=_class_counts(F.col("chars"), F.col("minor")))
     medians = [F.median(F.rint(1000.0 * F.col("counts")[n] / F.col("chars"))) / 1000 for n in range(_CLASS_COUNT)]
     return counted.groupBy("lang").agg(F.count("*").alias(USES), F.array(*medians).alias("class_shares"))
 
@@ -155,12 +155,10 @@ def _characters_in(text: Column, runs: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, runs, ""))
 
 
-def _class_counts(text: Column, minor: Column) -> Column:
-    """How many characters are small letters, spaces, of each minor class, and anything else."""
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    bulk = let(spaces, lambda count: F.array(F.length(text) - F.length(minor) - count, count))
-    known = F.array(*(_characters_in(minor, runs) for runs in _MINOR_CLASSES))
-    return F.concat(bulk, let(known, lambda counts: F.array_append(counts, F.length(minor) - array_sum(counts, "int"))))
+def _class_counts(chars: Column, minor: Column) -> Column:
+    """How many of a text's characters are of the bulk, of each minor class, and anything else."""
+    known = F.array(chars - F.length(minor), *(_characters_in(minor, runs) for runs in _MINOR_CLASSES))
+    return let(known, lambda counts: F.array_append(counts, chars - array_sum(counts, "int")))
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -175,7 +173,7 @@ def _word_counts(words: Column, common: Column) -> Column:
 
 
 def _duplicate_lines(text: Column) -> Column:
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
@@ -197,6 +195,9 @@ def _repeated_words(words: Column) -> Column:
         covered = let(let(F.sort_array(placed), repeated_starts), words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered)
 
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
+    # Inside a lambda, slice() would copy all the words for every window.
+    def window_at(start: Column) -> Column:
+        return F.concat_ws(" ", words[start], *(words[start + step] for step in range(1, WINDOW_WORDS)))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_at)
     return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, count)), F.lit(0).cast("long"))
