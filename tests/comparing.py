@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,22 @@ from pyspark.sql import DataFrame
 from wattloom.sources.tables import SCHEMAS
 
 
+@contextmanager
+def changed_settings(spark, settings: dict[str, str]):
+    """Run a block under other session settings."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries."""
     return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()

@@ -42,13 +42,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of twenty sites."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables of two sites."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -99,3 +99,9 @@ def tiny_groups(spark):
     spark.conf.set(MAX_GROUP_ROWS_SETTING, "20")
     yield
     spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"

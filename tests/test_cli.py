@@ -42,6 +42,14 @@ def test_a_query_is_stored_under_its_name(spark, run, odd_dir, tmp_path):
     assert_same_rows(stored, run_sql(odd_dir, cleaning_sql.OUTLIER_VALUES))
 
 
+def test_a_query_takes_parameters(spark, run, tmp_path):
+    run("query", "room_entity_lookup", "--set", "room=", "--set", "entity_types=Room,Floor")
+    stored = spark.read.parquet(str(tmp_path / "query" / "room_entity_lookup"))
+    assert_same_rows(stored.select("entity_type").distinct(), [("Room",), ("Floor",)])
+    with pytest.raises(SystemExit, match="2"):
+        run("query", "room_entity_lookup", "--set", "colour=red")
+
+
 def test_a_daily_csv_export_can_be_cleaned(spark, run, odd_dir, tmp_path):
     run("export-daily-csv")
     report = run("clean-daily", "--daily-csv", tmp_path / "export-daily-csv" / "daily_csv")

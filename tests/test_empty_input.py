@@ -24,6 +24,8 @@ def empty_dir(tmp_path_factory) -> str:
         cleaning.remove_outlier_days,
         training.training_sample_counts,
         training.train_model_cascade,
+        training.train_discovered_room_models,
+        streams.stream_bucket_means,
         serving.explain_predictions,
         streams.export_notifications,
     ],

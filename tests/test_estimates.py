@@ -65,8 +65,9 @@ def test_each_site_holds_out_a_fifth_whatever_the_row_order(spark, folder):
     )
 
 
-def test_the_split_favours_no_weekday(spark, sample_dir):
-    shares = features.holdout_split(spark, sample_dir).groupBy(F.weekday("obs_date")).agg(
+@pytest.mark.parametrize("period", [F.weekday, F.month])
+def test_the_split_favours_no_weekday_or_month(spark, sample_dir, period):
+    shares = features.holdout_split(spark, sample_dir).groupBy(period("obs_date")).agg(
         F.avg(F.col("held_out").cast("int"))
     )
     assert all(0.15 < share < 0.25 for _, share in shares.collect())

@@ -64,14 +64,6 @@ def test_clipping_keeps_null(apply):
     assert apply(lambda value: numeric.clip(value, 0, 1), expected) == expected
 
 
-def test_instants_keep_the_date_of_the_wall_time(apply):
-    def there_and_back(time):
-        return dates.instant_as_date(dates.wall_time_as_instant(text.parse_time(time))).cast("string")
-
-    times = ["2025-03-30 00:00:00", "2025-03-30 23:59:59.999999", "1969-12-31 12:00:00"]
-    assert apply(there_and_back, times) == {time: time[:10] for time in times}
-
-
 def test_weeks_start_on_monday(apply):
     expected = {date(2025, 3, 30): "6 Sunday 1 3 30", date(2025, 3, 31): "0 Monday 0 3 31"}
     assert apply(lambda day: F.concat_ws(" ", *dates.calendar_columns(day).values()), expected) == expected
@@ -93,8 +85,9 @@ def test_the_first_word_in_an_output_name_decides_its_unit(apply):
 
 def test_contributions_read_as_sentences(apply):
     expected = {
-        ("predicted_energy", "Kettle_Power", 1800.2, 239.7): "Kettle_Power = 1800W increases the prediction by 240W",
-        ("next_temperature", "lab_occupancy", 0.4, -0.126): "lab_occupancy = 40% decreases the prediction by 0.13°C",
-        ("hvac_setpoint", "avg_humidity", 45.0, 0.0): "avg_humidity = 45.0 decreases the prediction by 0.000",
+        ("WTT", "Kettle_Power", 1800.2, 239.7): "Kettle_Power = 1800 W increases the prediction by 240 W",
+        ("CEL", "lab_occupancy", 0.4, -0.126): "lab_occupancy = 40.0 % decreases the prediction by 0.126 °C",
+        ("ppm", "avg_humidity", 45.0, 0.0): "avg_humidity = 45.0 % has no effect on the prediction",
+        (None, "is_weekend", 1.0, 2.5): "is_weekend = 1.0 increases the prediction by 2.5",
     }
     assert apply(display.contribution_text, expected) == expected

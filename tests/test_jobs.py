@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, records, run_sql, stored_records
 from tests.odd_tables import KETTLE, MODEL
-from wattloom.operators.daily import column_layout
+from wattloom.operators import twin_structure
 from wattloom.operators.ordering import arrival_batches
 from wattloom.plans import daily, ingest, serving, training, twin
 from wattloom.queries import daily_sql, ingest_sql, twin_sql
@@ -18,12 +18,13 @@ from wattloom.queries import serving as serving_queries
 from wattloom.queries import twin as twin_queries
 
 
-def test_ingest_splits_by_property_reports_and_replaces_its_output(odd, odd_dir, tmp_path):
+def test_ingest_splits_by_property_reports_and_keeps_its_earlier_output(odd, odd_dir, tmp_path):
     ingest.ingest_exports(
         odd("series_catalog").withColumn("property_name", F.lit("old")), odd("series_files"), str(tmp_path)
     )
     out = ingest.ingest_exports(odd("series_catalog"), odd("series_files"), str(tmp_path))
-    folders = {path.name.split("=")[1] for path in (tmp_path / "events").glob("*=*")}
+    assert [path.name.split("=")[1] for path in (tmp_path / "events").glob("*=*")] == ["old"]
+    folders = {path.name.split("=")[1] for path in (tmp_path / "events.2").glob("*=*")}
     assert folders == {"activePower", "apparentPower", "dailyEnergyConsumed", "temperature"}
     assert out.report == {
         "events": len(run_sql(odd_dir, ingest_sql.INGEST_SERIES_FILES)),
@@ -102,10 +103,26 @@ def test_entities_are_exported_as_json(spark, odd_dir):
         "type": "EnergyDevice",
         "refRoom": {"type": "Relationship", "object": "urn:b1:Room:Kitchen"},
         "activePower": {"type": "Property", "value": 5.0, "unitCode": "W", "observedAt": "2025-03-01T00:00:00Z"},
-        "apparentPower": {"type": "Property", "unitCode": "VA", "observedAt": "2026-01-01T00:00:00Z"},
     }
 
 
+def test_categories_reach_new_twins_documents_and_searches(odd):
+    catalog = odd("series_catalog").withColumn("category", F.when(F.col("series_id") > 1, F.col("short_name")))
+    entities = twin_structure.build_entities(catalog)
+    found = twin_structure.find_entities(entities, category="Kettle", entity_id=KETTLE).where("site_id = 1")
+    (row,) = records(twin_structure.entity_documents(found))
+    assert json.loads(row["json_text"])["deviceCategory"] == {"type": "Property", "value": "Kettle"}
+
+
+@pytest.mark.parametrize("cut", ["site_id % 2 = 0", "update_id % 2 = 0", None])
+def test_the_twin_is_the_same_however_the_updates_are_cut(odd, odd_dir, tmp_path, cut):
+    readings, store = odd("readings"), twin.TwinStore(odd("twin_entities"), str(tmp_path))
+    backwards = arrival_batches(readings, "update_id", 2)[::-1]
+    for batch_id, batch in enumerate([readings.where(cut), readings.where(f"NOT ({cut})")] if cut else backwards, 1):
+        store.merge(batch, batch_id)
+    assert_same_rows(store.read(), run_sql(odd_dir, twin_sql.UPSERT_TWIN_STATE))
+
+
 def test_the_twin_ignores_repeated_batches_and_redelivered_updates(odd, odd_dir, tmp_path):
     early, _ = arrival_batches(odd("readings"), "update_id", 2)
     deliveries = [(early, 1), (early, 1), (odd("readings"), 2)]
@@ -118,7 +135,7 @@ def test_the_twin_ignores_repeated_batches_and_redelivered_updates(odd, odd_dir,
     (tmp_path / "progress" / "batch_id=2" / "_SUCCESS").unlink()
     store = twin.TwinStore(odd("twin_entities"), str(tmp_path))
     assert store.merge(odd("readings"), 2)
-    assert_same_rows(store.state.read(), run_sql(odd_dir, twin_sql.UPSERT_TWIN_STATE))
+    assert_same_rows(store.read(), run_sql(odd_dir, twin_sql.UPSERT_TWIN_STATE))
     rates = records(run_sql(odd_dir, twin_sql.UPDATE_SUCCESS_RATES))
     refusals = [(reason, sum(row[reason] for row in rates)) for reason in ("unknown_entity", "unknown_property")]
     assert_same_rows(store.rejected.read().groupBy("reason").count(), refusals)
@@ -144,18 +161,12 @@ def test_the_daily_build_reports_what_it_left_out(odd, odd_dir, tmp_path):
 
 
 def test_discovered_columns_hold_every_subject(odd, odd_dir, tmp_path):
-    table = daily.build_daily_table(odd("property_rows"), str(tmp_path), discover_columns=True)["daily"]
-    days = {day["obs_date"]: day for day in records(table)}
-    values = records(run_sql(odd_dir, f"FROM ({daily_sql.DAILY_DEVICE_ROOM_VALUES}) WHERE site_id = 1"))
-    stems = {"Kettle ": "kettle_", "total": "total_2", "Kitchen": "kitchen", "kitchen": "kitchen_2", "": "unnamed"}
-    for row in values:
-        column = f"{stems.get(row['subject'], row['subject'].lower())}_{row['measure']}"
-        assert days[row["obs_date"]][column] == pytest.approx(row["mean_value"])
-
-
-def test_column_names_never_collide():
-    columns = column_layout({"power": ["a b", "a.b", "A_B_2", "avg"]})["power"]
-    assert list(columns.values()) == ["a_b_power", "a_b_2_power", "a_b_2_2_power", "avg_2_power"]
+    out = daily.build_daily_table(odd("property_rows"), str(tmp_path), discover_columns=True)
+    days = {day["obs_date"]: day for day in records(out["daily"])}
+    names = {(row["measure"], row["subject"]): row["column_name"] for row in records(out["column_names"])}
+    assert names["power", "Kettle"] == "kettle_power" != names["power", "Kettle "]
+    for row in records(run_sql(odd_dir, f"FROM ({daily_sql.DAILY_DEVICE_ROOM_VALUES}) WHERE site_id = 1")):
+        assert days[row["obs_date"]][names[row["measure"], row["subject"]]] == pytest.approx(row["mean_value"])
 
 
 def test_cleaning_reports_its_losses_and_keeps_values_on_a_bound(odd, tmp_path):
@@ -181,13 +192,18 @@ def test_serving_goes_on_without_broken_models_and_says_so(odd, tmp_path, caplog
 def test_each_explanation_has_its_sentence(spark, odd_dir):
     facts = serving_queries.explain_predictions(spark, odd_dir)
     for row in records(facts.join(serving_queries.explanation_sentences(spark, odd_dir), facts.columns[:3], "full")):
-        assert row["sentence"].startswith(f"{row['input_name']} = ") and f" {row['direction']} " in row["sentence"]
+        effect = f" {row['direction']} " if row["contribution"] else " has no effect "
+        assert row["sentence"].startswith(f"{row['input_name']} = ") and effect in row["sentence"]
+        assert row["sentence"].endswith("unit 0") or not row["contribution"]
 
 
-def test_new_registry_versions_differ_only_in_metrics(odd, odd_dir, tmp_path):
+def test_new_registry_versions_differ_only_in_metrics_and_spare_their_input(spark, odd, odd_dir, tmp_path):
+    folder = str(tmp_path / "registries")
+    odd("registries").write.parquet(folder)
     out = training.refresh_metrics(
-        *map(odd, ("registries", "model_files", "site_days", "fallback_defaults")), str(tmp_path)
+        spark.read.parquet(folder), *map(odd, ("model_files", "site_days", "fallback_defaults")), str(tmp_path)
     )
+    assert_same_rows(spark.read.parquet(folder), odd("registries"))
     written = {row["registry_id"]: row["json_text"] for row in records(out["registries"])}
     refreshed = {row["registry_id"] for row in records(out["metrics"])}
     assert refreshed

@@ -111,10 +111,10 @@ def test_the_listener_can_read_what_subscribers_are_sent_exactly_once(deliver, o
     )
 
 
-def test_no_request_is_answered_twice(deliver, odd, odd_dir):
+def test_no_request_is_answered_twice_or_passed_over(deliver, odd, odd_dir):
     tables = ["prediction_requests", "registries", "model_files", "fallback_defaults"]
     early, _ = arrival_batches(odd(tables[0]), "request_id", 2)
-    answered = deliver(requests.serve_requests, tables, [early, odd(tables[0])], crash=True)
+    answered = deliver(requests.serve_requests, tables, [early.where("site_id = 1"), odd(tables[0])], crash=True)
     assert_same_rows(answered, list(BruteForce(odd_dir).stream_score_requests()))
 
 
@@ -127,7 +127,7 @@ def test_an_archive_is_streamed_whole_in_several_batches(spark, odd, tmp_path, f
     assert len(sizes) >= 3 and sum(sizes) == odd("readings").count()
 
 
-def test_a_day_closes_once_after_its_grace(deliver, table):
+def test_a_day_closes_once_after_its_grace_and_late_rows_are_kept(spark, deliver, table, tmp_path):
     def batch(*updates: tuple[int, datetime]):
         return table(
             "readings", [(n, 1, KETTLE, "EnergyDevice", "activePower", float(n), None, time) for n, time in updates]
@@ -141,3 +141,11 @@ def test_a_day_closes_once_after_its_grace(deliver, table):
     closing_then_too_late = [batch((4, datetime(2025, 4, 1, 0, 1))), batch((5, datetime(2025, 3, 30, 23, 45)))]
     closed = deliver(feed.closed_days, ["readings"], closing_then_too_late)
     assert_same_rows(closed, [(1, KETTLE, "activePower", date(2025, 3, 30), 3.0, datetime(2025, 3, 30, 23, 30))])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "output" / "late_rows")).select("update_id"), [(5,)])
+
+
+def test_sites_may_deliver_their_updates_one_after_the_other(deliver, odd, odd_dir):
+    by_site = [odd("readings").where(f"site_id % 2 = {rest}") for rest in (0, 1)]
+    messages = deliver(feed.change_notifications, ["readings", "twin_subscriptions"], by_site)
+    sent = messages.select("subscription_id", "update_id", F.inline("attrs")).drop("unit_code")
+    assert_same_rows(sent, run_sql(odd_dir, streams_sql.STREAM_CHANGE_NOTIFICATIONS).select(sent.columns))

@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import queries
+from wattloom.operators.own_columns import CELLS_SCHEMA
 from wattloom.plans import daily, ingest, serving, training, twin
 from wattloom.plans.output import JobOutput
 from wattloom.session import build_session
@@ -25,10 +26,12 @@ from wattloom.sources.model_store import read_model_store
 from wattloom.sources.property_tables import read_listener_tables, read_property_folder
 from wattloom.sources.registries import read_registry_folder
 from wattloom.sources.series_files import read_export_folder
-from wattloom.sources.tables import SCHEMAS, read_csv_table, read_json_table, table_location
+from wattloom.sources.tables import SCHEMAS, read_csv_table, read_daily_csv, read_json_table, table_location
 from wattloom.streaming import feed, listener, requests
 from wattloom.streaming.job import StreamJob, read_inbox
 
+INPUTS = SCHEMAS | {"daily_cells": CELLS_SCHEMA}
+
 BATCH_JOBS: dict[str, Callable] = {
     "ingest-exports": ingest.ingest_exports,
     "quarantine-lines": ingest.quarantine_export_lines,
@@ -37,6 +40,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "load-registries": ingest.load_registries,
     "bootstrap-twin": twin.bootstrap_twin,
     "merge-catalog": twin.merge_catalog,
+    "categorise-twin": twin.categorise_twin,
     "verify-links": twin.verify_links,
     "subscribe": twin.subscribe,
     "replay-exports": twin.replay_exports,
@@ -45,12 +49,15 @@ BATCH_JOBS: dict[str, Callable] = {
     "exports-to-daily": daily.exports_to_daily_table,
     "refresh-daily": daily.refresh_daily_table,
     "clean-daily": daily.clean_daily_table,
+    "clean-cells": daily.clean_daily_cells,
     "export-daily-csv": daily.export_daily_csv,
     "build-features": training.build_feature_table,
     "fit-scalers": training.fit_site_scalers,
     "train-shared": training.train_shared_registries,
     "clean-and-train": training.clean_and_train,
     "train-sites": training.train_site_registries,
+    "train-rooms": training.train_room_models,
+    "exports-to-models": training.exports_to_trained_models,
     "train-temperature": training.train_temperature_model,
     "train-occupancy-energy": training.train_occupancy_energy_chain,
     "refresh-metrics": training.refresh_metrics,
@@ -80,7 +87,7 @@ RAW_FORMS: dict[str, dict[str, Callable]] = {
     "series_files": {"exports": read_export_folder},
     "property_rows": {"property_csv": read_property_folder, "listener_tables": read_listener_tables},
     "series_catalog": {"catalog_csv": partial(read_csv_table, name="series_catalog")},
-    "site_days": {"daily_csv": partial(read_csv_table, name="site_days")},
+    "site_days": {"daily_csv": read_daily_csv},
     "fallback_defaults": {"defaults_csv": partial(read_csv_table, name="fallback_defaults")},
     "twin_subscriptions": {"subscriptions_json": partial(read_json_table, name="twin_subscriptions")},
     "prediction_requests": {"requests_json": partial(read_json_table, name="prediction_requests")},
@@ -104,7 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     """Run one job or query. A batch job prints its report as a line of JSON."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
-    for table in set(options) & set(SCHEMAS):
+    for table in set(options) & set(INPUTS):
         if not any(options[source] for source in ("tables", table, *RAW_FORMS.get(table, ()))):
             parser.error(f"give --tables or {_flag(table)}")
 
@@ -120,7 +127,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             stream.catch_up()
     else:
-        result = named_queries()[options["name"]](spark, options["tables"])
+        query = named_queries()[options["name"]]
+        result = query(spark, options["tables"], **_query_parameters(parser, query, options["set"]))
         if options["output"]:
             JobOutput(options["output"]).write(options["name"], result)
         else:
@@ -129,7 +137,7 @@ def main(argv: list[str] | None = None) -> None:
 
 def _call(spark: SparkSession, job: Callable, options: dict, *, streaming: bool) -> JobOutput | StreamJob:
     arguments = [
-        _read(spark, name, options, as_stream=streaming and position == 0) if name in SCHEMAS else options[name]
+        _read(spark, name, options, as_stream=streaming and position == 0) if name in INPUTS else options[name]
         for position, name in enumerate(inspect.signature(job).parameters)
     ]
     return job(*arguments)
@@ -140,7 +148,20 @@ def _read(spark: SparkSession, table: str, options: dict, as_stream: bool) -> Da
         if options[form]:
             return reader(spark, options[form], streaming=True) if as_stream else reader(spark, options[form])
     location = options[table] or table_location(options["tables"], table)
-    return read_inbox(spark, location, table) if as_stream else spark.read.schema(SCHEMAS[table]).parquet(location)
+    if as_stream:
+        return read_inbox(spark, location, table)
+    # A daily table has whatever columns its buildings have.
+    return (spark.read if table == "site_days" else spark.read.schema(INPUTS[table])).parquet(location)
+
+
+def _query_parameters(parser: argparse.ArgumentParser, query: Callable, settings: list[str]) -> dict:
+    """Keyword arguments from ``NAME=VALUE``. A list is separated by commas, and an empty value unsets."""
+    defaults, arguments = query.__kwdefaults__ or {}, {}
+    for name, _, value in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            parser.error(f"{query.__name__} has no parameter {name}; it takes: {', '.join(defaults) or 'none'}")
+        arguments[name] = tuple(filter(None, value.split(","))) if isinstance(defaults[name], tuple) else value or None
+    return arguments
 
 
 def _flag(name: str) -> str:
@@ -176,12 +197,13 @@ def _describe_queries(command: argparse.ArgumentParser) -> None:
     command.epilog = "queries:\n" + "\n".join(f"  {name:<34}{_summary(query)}" for name, query in known.items())
     command.add_argument("name", choices=known, metavar="NAME", help="one of the queries below")
     command.add_argument("--tables", metavar="FOLDER", required=True, help="holds the inputs as <table>.parquet")
+    command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     command.add_argument("--output", metavar="FOLDER", help="store the result here instead of showing its first rows")
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = _flag(parameter.name)
-    if parameter.name in SCHEMAS:
+    if parameter.name in INPUTS:
         forms = command.add_mutually_exclusive_group()
         forms.add_argument(
             flag, metavar="PATH", help="this input as Parquet; for a stream, the folder where it arrives"

@@ -1,4 +1,4 @@
-"""Calendar columns and wall-time arithmetic that depend on neither time zone nor locale."""
+"""Calendar columns that depend on neither time zone nor locale."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-_SECONDS_PER_DAY = 86_400
 
 
 def calendar_columns(date: Column) -> dict[str, Column]:
@@ -32,15 +31,3 @@ def weekday_cycle(date: Column) -> dict[str, Column]:
 def observed_date() -> Column:
     """``obs_date``: the date of a row's ``observed_at``."""
     return F.col("observed_at").cast("date").alias("obs_date")
-
-
-def wall_time_as_instant(wall_time: Column) -> Column:
-    """The instant at which a UTC clock shows this wall time, to the second. Watermarks need an instant."""
-    midnight = F.unix_date(wall_time.cast("date")).cast("long") * _SECONDS_PER_DAY
-    since_midnight = F.hour(wall_time) * 3600 + F.minute(wall_time) * 60 + F.second(wall_time)
-    return F.timestamp_seconds(midnight + since_midnight)
-
-
-def instant_as_date(instant: Column) -> Column:
-    """The date of an instant made by :func:`wall_time_as_instant`."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.lookups import look_up
+
 ANOMALY_THRESHOLD = 0.5
 
+# UN/CEFACT unit codes and their symbols.
+_SYMBOL_OF_CODE = {"WTT": "W", "KWH": "kWh", "CEL": "°C", "P1": "%"}
+# Words in an input's name and the unit they imply. Occupancy is a share, which is shown in percent.
+_SHARE_INPUTS = "occupancy|occ_"
+_UNIT_OF_INPUT = {_SHARE_INPUTS: "%", "humidity": "%", "power|energy": "W", "temp|setpoint": "°C", "co2": "PPM"}
+
 
 def display_text(output_name: Column, value: Column) -> Column:
     """A value in the unit that its output's name suggests, such as ``812.0 W`` or ``NORMAL (0.31)``."""
@@ -23,24 +31,18 @@ def display_text(output_name: Column, value: Column) -> Column:
     return F.when(value.isNotNull(), _by_word(output_name, formats, F.format_string("%.3f", value)))
 
 
-def contribution_text(output_name: Column, input_name: Column, value: Column, contribution: Column) -> Column:
-    """A sentence such as ``kettle_power = 1800W increases the prediction by 240W``."""
-    size = F.abs(contribution)
-    share = F.when(value <= 1, F.format_string("%.0f%%", value * 100)).otherwise(F.format_string("%.1f", value))
-    # Formats of the input's value by words in its name, and of the effect by words in the output's name.
-    value_formats = {
-        "power": F.format_string("%.0fW", value),
-        "temp": F.format_string("%.1f°C", value),
-        "humidity|occupancy": share,
-    }
-    effect_formats = {"energy": F.format_string("%.0fW", size), "temp": F.format_string("%.2f°C", size)}
-    return F.format_string(
-        "%s = %s %s the prediction by %s",
-        input_name,
-        _by_word(F.lower(input_name), value_formats, F.format_string("%.2f", value)),
-        direction(contribution),
-        _by_word(output_name, effect_formats, F.format_string("%.3f", size)),
-    )
+def contribution_text(output_unit: Column, input_name: Column, value: Column, contribution: Column) -> Column:
+    """A sentence such as ``kettle_power = 1800 W increases the prediction by 240 W``.
+
+    The effect is in the unit that the registry declares for the output. Inputs declare none, so their names tell.
+    """
+    name = F.lower(input_name)
+    input_unit = _by_word(name, {word: F.lit(unit) for word, unit in _UNIT_OF_INPUT.items()}, F.lit(None))
+    shown = _quantity(F.when(name.rlike(_SHARE_INPUTS), value * 100).otherwise(value), input_unit)
+    effect = _quantity(F.abs(contribution), F.coalesce(look_up(_SYMBOL_OF_CODE, output_unit), output_unit))
+    moved = F.format_string("%s the prediction by %s", direction(contribution), effect)
+    outcome = F.when(contribution == 0, "has no effect on the prediction").otherwise(moved)
+    return F.format_string("%s = %s %s", input_name, shown, outcome)
 
 
 def direction(contribution: Column) -> Column:
@@ -50,3 +52,8 @@ def direction(contribution: Column) -> Column:
 
 def _by_word(name: Column, texts: dict[str, Column], otherwise: Column) -> Column:
     return F.coalesce(*(F.when(name.rlike(word), text) for word, text in texts.items()), otherwise)
+
+
+def _quantity(value: Column, unit: Column) -> Column:
+    pattern = F.when(F.abs(value) >= 100, "%.0f").when(F.abs(value) >= 1, "%.1f").otherwise("%.3f")
+    return F.concat_ws(" ", F.printf(pattern, value), unit)

@@ -16,7 +16,7 @@ _END_OF_DOCUMENT = "wattloom:end-of-document"
 
 def parse_time(text: Column) -> Column:
     """The wall time written in an ISO timestamp. An offset is dropped, never converted."""
-    return F.nullif(F.regexp_extract(text, _TIME, 1), F.lit("")).try_cast("timestamp_ntz")
+    return F.get(F.regexp_extract_all(text, F.lit(_TIME)), 0).try_cast("timestamp_ntz")
 
 
 def parse_number(text: Column) -> Column:

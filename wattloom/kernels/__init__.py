@@ -1,4 +1,4 @@
-"""The little that runs in Python inside tasks: array arithmetic on forests, and patching a JSON document.
+"""The little that runs in Python inside tasks: array arithmetic on forests, and a little JSON.
 
 Spark decides which rows meet which forests; a kernel only sees the bounded batch that it is handed. The kernels
 travel with their tasks, so executors need NumPy and PyArrow but not this package. They must therefore import

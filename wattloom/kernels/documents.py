@@ -1,8 +1,11 @@
-"""Patching metrics into a registry document. People edit these by hand, so the order of members is kept."""
+"""What Spark's JSON functions can't do: patch a document in place, and read the bodies that they refuse."""
 
 from __future__ import annotations
 
 import json
+import re
+
+import pyarrow as pa
 
 
 def with_metrics(json_text: str, metrics_json: str) -> str:
@@ -16,6 +19,37 @@ def with_metrics(json_text: str, metrics_json: str) -> str:
     return json.dumps(document, indent=2 if "\n" in json_text else None, ensure_ascii=json_text.isascii())
 
 
+def body_members(texts: pa.Array) -> pa.Array:
+    """For each text that is a JSON object, the flattened members of each entity in its ``data``; else null."""
+    names = ("name", "type", "number", "text", "observedAt", "unitCode")
+    member = pa.struct([(name, pa.float64() if name == "number" else pa.string()) for name in names])
+    return pa.array([text and _entities(text) for text in texts.to_pylist()], pa.list_(pa.list_(member)))
+
+
+def _entities(text: str) -> list | None:
+    try:
+        body = json.loads(text, parse_int=float, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(body, dict):
+        return None
+    listed = body["data"] if isinstance(body.get("data"), list) else []
+    return [[_flat(*member) for member in entity.items()] if isinstance(entity, dict) else None for entity in listed]
+
+
+def _flat(name: str, content: object) -> tuple:
+    def text(value: object) -> str | None:
+        return re.sub(r"[\ud800-\udfff]", "?", value) if isinstance(value, str) else None
+
+    fields = content if isinstance(content, dict) else {"value": content}
+    kind, value, *labels = map(fields.get, ("type", "value", "observedAt", "unitCode"))
+    return text(name), text(kind), value if isinstance(value, float) else None, text(value), *map(text, labels)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON.")
+
+
 def _member(parent: dict, name: str) -> dict:
     if not isinstance(parent.get(name), dict):
         parent[name] = {}

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.display import display_text
 from wattloom.kernels.cascade import DEFAULT, LAST_KNOWN, LIVE
-from wattloom.operators.model_catalog import default_value
+from wattloom.operators.buckets import BUCKET
+from wattloom.operators.model_catalog import default_value, defaults_as_bound
 from wattloom.operators.ordering import carry_forward, slice_groups
 from wattloom.operators.planning import reached_models
-from wattloom.operators.scoring import BY_TIME, HISTORY_KEY, Cascades, score_requests
+from wattloom.operators.scoring import BY_TIME, HISTORY_KEY, Cascades, Scores, score_requests
 from wattloom.sources.registries import MODEL_KEY
 from wattloom.vocabulary import REQUEST_FEATURES
 
@@ -58,10 +59,13 @@ def unproduced_outputs(scored: DataFrame) -> DataFrame:
     )
 
 
-def fallback_log(scored: DataFrame, cascades: Cascades) -> DataFrame:
-    """Every replaced input with its declared source and the value and type of the replacement."""
-    replaced = _used_inputs(scored).where(F.col("origin") != LIVE)
-    return replaced.join(_declared_inputs(cascades), INPUT_KEY).select(
+def fallback_log(scores: Scores) -> DataFrame:
+    """Every replaced input with its declared source and the value and type of the replacement.
+
+    Rows meet the declarations bucket by bucket, so a busy registry is no hot key.
+    """
+    replaced = _used_inputs(scores.rows).where(F.col("origin") != LIVE)
+    return replaced.join(scores.buckets.copy(_declared_inputs(scores.models)), [BUCKET, *INPUT_KEY]).select(
         "request_id",
         *INPUT_KEY,
         "input_name",
@@ -83,7 +87,7 @@ def fallback_totals(scored: DataFrame, cascades: Cascades) -> DataFrame:
         )
         .where(F.col("last_known") + F.col("defaulted") > 0)
     )
-    return totals.join(_declared_inputs(cascades), INPUT_KEY).select(
+    return totals.join(_declared_inputs(cascades.models), INPUT_KEY).select(
         "site_id", *INPUT_KEY, "input_name", "input_source", "runs", "last_known", "defaulted"
     )
 
@@ -101,7 +105,7 @@ def missing_sensor_values(requests: DataFrame, defaults: DataFrame) -> DataFrame
         carry_forward(histories, HISTORY_KEY, order, sightings)
         .unpivot("request_id", latest, "feature_name", "latest")
         .where(~F.col("latest.request_id").eqNullSafe(F.col("request_id")))
-        .join(defaults, "feature_name", "left")
+        .join(defaults_as_bound(defaults), "feature_name", "left")
         .select(
             "request_id",
             "feature_name",
@@ -170,10 +174,10 @@ def _fallback_type(is_last_known: Column) -> Column:
 
 
 def _used_inputs(scored: DataFrame) -> DataFrame:
-    runs = scored.select("request_id", *HISTORY_KEY, F.explode("runs").alias("model_id", "run"))
+    runs = scored.select("request_id", *HISTORY_KEY, BUCKET, F.explode("runs").alias("model_id", "run"))
     inputs = runs.select("*", F.posexplode("run.input_origins").alias("input_pos", "origin"))
     return inputs.withColumn("input_value", F.col("run.input_values")[F.col("input_pos")]).drop("run")
 
 
-def _declared_inputs(cascades: Cascades) -> DataFrame:
-    return cascades.models.select(*MODEL_KEY, F.inline("inputs")).select(*INPUT_KEY, "input_name", "input_source")
+def _declared_inputs(models: DataFrame) -> DataFrame:
+    return models.select(*MODEL_KEY, F.inline("inputs")).select(*INPUT_KEY, "input_name", "input_source")

@@ -17,6 +17,7 @@ BUCKET = "bucket"
 # Scoring a row costs far more than moving it through a window, so a bucket is this much smaller than a group.
 _BUCKETS_PER_GROUP = 10
 _REGISTRIES_PER_BUCKET = 24
+_COPIES_PER_TASK = 16
 
 
 class Buckets:
@@ -51,7 +52,14 @@ class Buckets:
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat rows that describe registries for each ``shard`` and its ``bucket``. Idle registries drop out."""
         in_use = rows.join(self._shards.drop("count"), "registry_id")
-        return self._place(in_use, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        if self.greatest_load <= self.size * _COPIES_PER_TASK:
+            return self._place(in_use, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        # One task makes only the square root of a registry's copies; they are spread out and copied on from there.
+        stride, first = F.ceil(F.sqrt("shards")).cast("int"), F.col("first_shard")
+        seeds = in_use.withColumn("first_shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1, stride)))
+        spread = seeds.repartition(task_count(rows.sparkSession), "registry_id", first)
+        own_shards = F.sequence(first, F.least(first + stride, F.col("shards")) - 1)
+        return self._place(spread, F.explode(own_shards)).drop("first_shard")
 
     def join(self, rows: DataFrame, registries: DataFrame, lot: Column) -> DataFrame:
         """Deal the rows and outer-join each with its registry's row, shard by shard."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,27 +18,10 @@ from wattloom.vocabulary import CLIMATE_MEASURES, DEVICE_NAMES, MEASURES, MISSIN
 DAY_KEY = ["site_id", "obs_date"]
 
 # For each measure, the column of every subject: a device name for power, a room for the others.
-Layout = dict[str, dict[str, str]]
-
-
-def column_layout(subjects: dict[str, list[str]]) -> Layout:
-    """Name a column ``<subject>_<measure>`` in lower case, numbering subjects that would share a name."""
-    layout: Layout = {}
-    for measure in MEASURES.values():
-        taken = {"avg", "total"}
-        layout[measure] = {}
-        for subject in subjects.get(measure, []):
-            plain = re.sub(r"\W+", "_", subject.lower()) or "unnamed"
-            stem, number = plain, 1
-            while stem in taken:
-                number += 1
-                stem = f"{plain}_{number}"
-            taken.add(stem)
-            layout[measure][subject] = f"{stem}_{measure}"
-    return layout
-
-
-STANDARD_LAYOUT = column_layout({"power": list(DEVICE_NAMES)} | dict.fromkeys(CLIMATE_MEASURES, list(ROOM_NAMES)))
+STANDARD_LAYOUT = {
+    measure: {name: f"{name.lower()}_{measure}" for name in (DEVICE_NAMES if measure == "power" else ROOM_NAMES)}
+    for measure in MEASURES.values()
+}
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -78,21 +60,7 @@ def subject_means(totals: DataFrame) -> DataFrame:
     return totals.join(site_means, site_measure).select(*site_measure, "subject", "entities", mean, "site_mean")
 
 
-def discover_layout(totals: DataFrame) -> Layout:
-    """A layout with a column for every subject that occurs. Like a pivot, it refuses an absurd number."""
-    limit = int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = totals.select("measure", "subject").distinct().take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(
-            f"More than {limit} device names and rooms: raise spark.sql.pivotMaxValues or use subject_means()."
-        )
-    subjects: dict[str, list[str]] = {}
-    for measure, subject in sorted(found):
-        subjects.setdefault(measure, []).append(subject)
-    return column_layout(subjects)
-
-
-def widen(totals: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+def widen(totals: DataFrame) -> DataFrame:
     """One row per site and day from its :func:`subject_totals`, with -1 for missing values.
 
     ``total_power`` adds the means of all device names, also of those without a column. The extra column
@@ -105,13 +73,13 @@ def widen(totals: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
 
     # A day collects only the means it has, so that the aggregation doesn't grow with the width of the layout.
     key = F.concat_ws("/", "measure", "subject")
-    keys = [f"{measure}/{subject}" for measure, columns in layout.items() for subject in columns]
+    keys = [f"{measure}/{subject}" for measure, columns in STANDARD_LAYOUT.items() for subject in columns]
     figures = {
         "means": F.map_from_entries(F.collect_list(F.when(key.isin(keys), F.struct(key, mean)))),
         "power": of_measure("power", mean),
     }
     projection, positions = [], itertools.count()
-    for measure, columns in layout.items():
+    for measure, columns in STANDARD_LAYOUT.items():
         projection += [f"coalesce(cells[{next(positions)}], {MISSING}) AS `{name}`" for name in columns.values()]
         if measure in CLIMATE_MEASURES:
             figures[measure] = of_measure(measure, F.col("total")) / of_measure(measure, F.col("entities"))
@@ -138,9 +106,15 @@ def sites_without_power(site_rows: DataFrame, wide_days: DataFrame) -> DataFrame
     return site_rows.select("site_id").distinct().join(powered, "site_id", "left_anti")
 
 
+def value_columns(days: DataFrame) -> list[str]:
+    """The columns of a daily table that hold measurements, whatever its devices and rooms."""
+    return [name for name, kind in days.dtypes if kind == "double"]
+
+
 def missing_as_null(days: DataFrame) -> DataFrame:
-    """Turn the -1 markers of the value columns into true nulls."""
-    return days.replace(MISSING, None, list(VALUE_COLUMNS))
+    """Turn the -1 markers of the value columns into true nulls. Standard columns that are absent become null too."""
+    absent = {name: F.lit(None).cast("double") for name in VALUE_COLUMNS if name not in days.columns}
+    return days.replace(MISSING, None, value_columns(days)).withColumns(absent)
 
 
 def missing_cells(columns: list[str] | tuple[str, ...] = VALUE_COLUMNS) -> Column:

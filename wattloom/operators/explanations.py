@@ -14,7 +14,7 @@ from wattloom.operators.answers import INPUT_KEY
 from wattloom.operators.buckets import BUCKET, apply_cogrouped
 from wattloom.operators.scoring import Scores
 from wattloom.runtime import checkpoint
-from wattloom.sources.registries import MODEL_KEY, declared_models
+from wattloom.sources.registries import MODEL_KEY
 
 
 def against_training_data(scores: Scores) -> DataFrame:
@@ -22,7 +22,7 @@ def against_training_data(scores: Scores) -> DataFrame:
 
     The scores must have been taken ``with_inputs``.
     """
-    return _attribute(_runs(scores), scores.models, [])
+    return _attribute(_runs(scores), scores.buckets.copy(scores.models), [])
 
 
 def against_average_input(scores: Scores, min_inputs: int = 1) -> DataFrame:
@@ -40,7 +40,7 @@ def against_average_input(scores: Scores, min_inputs: int = 1) -> DataFrame:
         .groupBy(MODEL_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("input_pos", "mean")))["mean"].alias("background"))
     )
-    return _attribute(runs, scores.models.join(backgrounds, MODEL_KEY), ["background"])
+    return _attribute(runs, scores.buckets.copy(scores.models.join(backgrounds, MODEL_KEY)), ["background"])
 
 
 def by_input(attributed: DataFrame) -> DataFrame:
@@ -48,8 +48,9 @@ def by_input(attributed: DataFrame) -> DataFrame:
     return _pick_input(attributed.select("*", F.explode(_positions()).alias("input_pos")))
 
 
-def top_inputs(attributed: DataFrame, limit: int) -> DataFrame:
-    """The inputs that moved each prediction most, and in which direction."""
+def top_inputs(attributed: DataFrame, limit: int, *, worded: bool = False) -> DataFrame:
+    """The inputs that moved each prediction most, and in which direction; if ``worded``, also as a ``sentence``."""
+    sentence = contribution_text(*map(F.col, ("output_unit", "input_name", "input_value", "contribution")))
     ranked = attributed.select("*", F.posexplode(_strongest(limit)).alias("rank", "input_pos"))
     return _pick_input(ranked).select(
         "request_id",
@@ -59,16 +60,10 @@ def top_inputs(attributed: DataFrame, limit: int) -> DataFrame:
         "input_value",
         "contribution",
         direction(F.col("contribution")).alias("direction"),
+        *([sentence.alias("sentence")] if worded else []),
     )
 
 
-def with_sentences(top: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Add a ``sentence`` to the :func:`top_inputs`, in the units of the input and of the model's first output."""
-    outputs = declared_models(parsed).select(*MODEL_KEY, F.get("outputs", 0)["name"].alias("output_name"))
-    sentence = contribution_text(*map(F.col, ("output_name", "input_name", "input_value", "contribution")))
-    return top.join(outputs, MODEL_KEY).select(*top.columns, sentence.alias("sentence"))
-
-
 def input_importance(attributed: DataFrame) -> DataFrame:
     """Per model and input: its mean absolute contribution, and in how many runs it was the strongest."""
     return (
@@ -88,7 +83,7 @@ def _runs(scores: Scores) -> DataFrame:
 
 
 def _attribute(runs: DataFrame, models: DataFrame, extra: list[str]) -> DataFrame:
-    carried = ["input_names", *extra]
+    carried = ["input_names", "output_unit", *extra]
     forests = models.withColumn("input_names", F.col("inputs.input_name")).select(
         BUCKET, *MODEL_KEY, "trees", "centers", "spreads", *carried
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.dates import calendar_columns, weekday_cycle
 from wattloom.functions.display import ANOMALY_THRESHOLD
 from wattloom.functions.numeric import clip, gaussian_noise, sample_std, snap_to_zero
-from wattloom.operators.daily import DAY_KEY, missing_as_null
+from wattloom.operators.daily import DAY_KEY, missing_as_null, value_columns
 from wattloom.vocabulary import TRAINING_FEATURES
 
 # Standard deviations of the noise on the targets that stand in for sensors the buildings lack.
@@ -87,9 +87,15 @@ def with_synthetic_targets(days: DataFrame, *, noisy: bool) -> DataFrame:
 
 
 def training_features(site_days: DataFrame, *, noisy: bool = True) -> DataFrame:
-    """The table that all training reads, from a daily table with -1 markers."""
+    """The table that all training reads, from a daily table with -1 markers. Its own further columns are kept."""
+    own = [name for name in value_columns(site_days) if name not in TRAINING_FEATURES]
     days = with_anomaly_label(with_history(missing_as_null(site_days)))
-    return with_synthetic_targets(with_calendar(days), noisy=noisy).select(*DAY_KEY, *TRAINING_FEATURES)
+    return with_synthetic_targets(with_calendar(days), noisy=noisy).select(*DAY_KEY, *TRAINING_FEATURES, *own)
+
+
+def feature_names(features: DataFrame) -> list[str]:
+    """The columns of a feature table that models may name as inputs or targets."""
+    return [name for name, kind in features.dtypes if kind in ("double", "int")]
 
 
 def _site_history() -> WindowSpec:

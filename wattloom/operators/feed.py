@@ -49,12 +49,10 @@ def replay_sequence(readings: DataFrame) -> DataFrame:
 def first_events(readings: DataFrame, limit: int) -> DataFrame:
     """Each site's earliest updates. Spark keeps only ``limit`` rows per site and task ahead of the shuffle."""
     details = ["entity_id", "property_name", "reading", "observed_at"]
-    seq_no = F.row_number().over(Window.partitionBy("site_id").orderBy(TIME_ORDER))
-    return (
-        distinct_updates(readings, "site_id", *details)
-        .select("site_id", seq_no.alias("seq_no"), "update_id", *details)
-        .where(F.col("seq_no") <= limit)
-    )
+    # Copies tie, so they can be dropped after the limit.
+    seq_no = F.dense_rank().over(Window.partitionBy("site_id").orderBy(TIME_ORDER))
+    ranked = with_values(readings).select("site_id", seq_no.alias("seq_no"), "update_id", *details)
+    return ranked.where(F.col("seq_no") <= limit).distinct()
 
 
 def profile(readings: DataFrame) -> DataFrame:

@@ -20,12 +20,13 @@ from wattloom.functions.numeric import clip
 from wattloom.kernels.site_training import ForestSettings
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.holdout import SETTINGS, center_and_spread, split_all_sites
-from wattloom.runtime import checkpoint, concurrently, scratch_folder, task_count, use_all_cores
+from wattloom.runtime import checkpoint, concurrently, scratch_folder, scratch_table, use_all_cores
 from wattloom.sources.model_store import read_mllib_forests
 from wattloom.sources.registries import MODEL_KEY
-from wattloom.vocabulary import TRAINING_FEATURES
 
 _MIN_ROWS_PER_TASK = 10_000
+# Tasks grow in number and in size alike: a million rows get 40 of them, and ten billion 4,000.
+_ROOT_ROWS_PER_TASK = 25
 _FITTED_SCHEMA = (
     "forest_no int, samples bigint, training_mean double, target_range array<double>,"
     " centers array<double>, spreads array<double>"
@@ -105,7 +106,7 @@ def fit_model(
 
     # MLlib draws its samples per partition and position, so both are made a function of the data. Days with like
     # targets also take like paths through the trees, which the CPU cache rewards.
-    partitions = min(task_count(days.sparkSession), math.ceil(split.samples / _MIN_ROWS_PER_TASK))
+    partitions = math.ceil(min(split.samples / _MIN_ROWS_PER_TASK, math.sqrt(split.samples) / _ROOT_ROWS_PER_TASK))
     examples = (
         training.select(*DAY_KEY, model.vector().alias("_inputs"), target.cast("double").alias("_target"))
         .repartition(partitions, *DAY_KEY)
@@ -152,11 +153,12 @@ def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettin
     candidates = sorted(specs.where(F.col("status").isNull()).collect(), key=lambda spec: spec.model_level)
     number_of = {(spec.registry_id, spec.model_id): number for number, spec in enumerate(candidates)}
     fitted: dict[int, FleetModel] = {}
-    days = use_all_cores(features, "obs_date")
+    inputs_read = {item.input_name for spec in candidates for item in spec.inputs if item.feature_pos is not None}
+    days = features.select(*DAY_KEY, *sorted(inputs_read | {spec.target for spec in candidates}))
 
     def input_column(spec: Row, item: Row) -> Column:
         if item.feature_pos is not None:
-            return F.col(TRAINING_FEATURES[item.feature_pos])
+            return F.col(item.input_name)
         source = number_of.get((spec.registry_id, item.source_model))
         return F.col(f"predicted_{source}") if source in fitted and fitted[source].forest else F.lit(0.0)
 
@@ -168,9 +170,10 @@ def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettin
     for _, level in groupby(number_of.values(), key=lambda number: candidates[number].model_level):
         numbers = list(level)
         fitted.update(zip(numbers, concurrently(spark, [partial(fit, number) for number in numbers])))
+        days = use_all_cores(days, "obs_date")
         for number in numbers:
             days = fitted[number].predict(days, f"predicted_{number}")
-        days = checkpoint(days)
+        days = scratch_table(days, "level")
 
     keys = [dict(zip([*MODEL_KEY, "forest_no"], (*key, number))) for key, number in number_of.items()]
     key_schema = pa.schema({"registry_id": pa.int64(), "model_id": pa.string(), "forest_no": pa.int32()})

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numeric import shuffle_key, snap_to_zero
 from wattloom.kernels.site_training import ForestSettings
-from wattloom.operators.daily import DAY_KEY
-from wattloom.vocabulary import MISSING, VALUE_COLUMNS
+from wattloom.operators.daily import DAY_KEY, value_columns
+from wattloom.vocabulary import MISSING
 
 SETTINGS = ForestSettings()
 
@@ -78,7 +78,7 @@ def present_values(days: DataFrame) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("site_id").orderBy("obs_date"))
     return (
         days.withColumn("held_out", position % SETTINGS.hold_out_one_in == 1)
-        .unpivot([*DAY_KEY, "held_out"], list(VALUE_COLUMNS), "column_name", "value")
+        .unpivot([*DAY_KEY, "held_out"], value_columns(days), "column_name", "value")
         .where(F.col("value") != MISSING)
     )
 

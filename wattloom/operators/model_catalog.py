@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.lookups import position_in
 from wattloom.operators.lineage import traced_models
-from wattloom.sources.registries import MODEL_KEY
+from wattloom.sources.registries import MODEL_KEY, folds_input_names
 from wattloom.vocabulary import TEMPORAL_FEATURES
 
 
@@ -64,13 +64,21 @@ def bind_inputs(models: DataFrame, defaults: DataFrame, sensor_features: tuple[s
     return (
         models.select("*", F.posexplode("inputs").alias("input_pos", "input"))
         .select("*", "input.*")
-        .join(defaults, F.col("input_name") == F.col("feature_name"), "left")
+        .join(defaults_as_bound(defaults), F.col("input_name") == F.col("feature_name"), "left")
         .withColumns(bindings)
         .withColumn("bound", F.col("feature_pos").isNotNull() | F.col("source_model").isNotNull())
         .drop("input", *defaults.columns)
     )
 
 
+def defaults_as_bound(defaults: DataFrame) -> DataFrame:
+    """The defaults, with their names folded if those of inputs are. A name already in lower case wins a clash."""
+    if not folds_input_names(defaults.sparkSession):
+        return defaults
+    values = (F.max_by(name, "feature_name").alias(name) for name in ("domain_default", "sensor_default"))
+    return defaults.groupBy(F.lower("feature_name").alias("feature_name")).agg(*values)
+
+
 def default_value() -> Column:
     """The default of a name that was outer-joined with ``fallback_defaults``."""
     return F.coalesce("domain_default", "sensor_default", F.lit(0.0))
@@ -87,7 +95,7 @@ def prepare_models(
     binding = F.struct("input_pos", "input_name", "input_source", "feature_pos", "source_model", "default_value")
     bound = (
         bind_inputs(traced_models(parsed), defaults, sensor_features)
-        .groupBy(model)
+        .groupBy(*model, F.get("outputs", 0)["unit"].alias("output_unit"))
         .agg(F.sort_array(F.collect_list(binding)).alias("inputs"))
     )
     return attach_files(bound, model_files)

@@ -103,11 +103,11 @@ def carry_forward(sliced: SlicedRows, keys: list[str], order: list[str], values:
 
 
 def arrival_batches(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` batches of about equal size that follow each other by ``id_column``."""
-    shares = [batch / count for batch in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(id_column, shares, 100)).first()[0] if shares else None
-    if not cuts:
+    """Cut a table into ``count`` batches that follow each other, each with an equal range of ``id_column``."""
+    first, last = rows.agg(F.min(id_column), F.max(id_column)).first()
+    if first is None or count < 2:
         return [rows]
+    cuts = [first + (last - first) * batch // count for batch in range(1, count)]
     arrival = F.col(id_column)
     middle = [rows.where((arrival > low) & (arrival <= high)) for low, high in zip(cuts, cuts[1:])]
     return [rows.where(arrival <= cuts[0]), *middle, rows.where(arrival > cuts[-1])]

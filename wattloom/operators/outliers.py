@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.lookups import position_in
-from wattloom.functions.numeric import add_up, sample_std, snap_to_zero
-from wattloom.operators.daily import DAY_KEY
+from wattloom.functions.numeric import sample_std, snap_to_zero
+from wattloom.operators.daily import DAY_KEY, missing_as_null
 from wattloom.runtime import lookup_table
-from wattloom.vocabulary import DEVICE_COLUMNS, DEVICE_NAMES, MISSING, POWER_COLUMNS
+from wattloom.vocabulary import DEVICE_COLUMNS, DEVICE_NAMES, MISSING
 
 SIGMAS = 3
 
@@ -28,9 +28,10 @@ def is_outside(value: Column, bounds: Column) -> Column:
 def check_days(days: DataFrame, *, ignore_missing: bool = False) -> DataFrame:
     """Add the arrays ``powers``, ``bounds`` and ``is_outlier``, each with one entry per power column.
 
-    The -1 marker counts as an ordinary value unless ``ignore_missing`` is set.
+    Every column ending in ``_power`` is one. The -1 marker counts as an ordinary value unless ``ignore_missing``
+    is set. Null, which stands for a column that the site doesn't have, never counts.
     """
-    powers = [F.expr(f"nullif({name}, {MISSING})" if ignore_missing else name) for name in POWER_COLUMNS]
+    powers = [_counted(F.col(f"`{name}`"), ignore_missing) for name in _power_columns(days)]
     sites = lookup_table(
         days.select("site_id", F.posexplode(F.array(*powers)).alias("position", "power"))
         .groupBy("site_id", "position")
@@ -49,6 +50,25 @@ def kept_days(checked: DataFrame) -> DataFrame:
     return _without_checks(checked.where(_is_kept()).withColumn("total_power", _device_total()))
 
 
+def check_cells(cells: DataFrame, *, ignore_missing: bool = False) -> DataFrame:
+    """The power cells of a daily table in long form, each with its counted ``power``, its bounds and ``is_outlier``."""
+    column = ["site_id", "column_name"]
+    powers = cells.where(F.col("column_name").endswith("_power"))
+    powers = powers.withColumn("power", _counted(F.col("cell_value"), ignore_missing))
+    bounded = powers.join(powers.groupBy(column).agg(_bounds(F.col("power"))), column)
+    return bounded.select("*", "bounds.*", is_outside(F.col("power"), F.col("bounds")).alias("is_outlier"))
+
+
+def kept_cells(cells: DataFrame, checked_cells: DataFrame) -> DataFrame:
+    """All cells of the days without an outlier, with ``total_power`` summed anew from the site's own devices."""
+    is_total = F.col("column_name") == "total_power"
+    days = checked_cells.groupBy(DAY_KEY).agg(
+        F.bool_or("is_outlier").alias("has_outlier"), F.sum(F.when(~is_total, F.col("power"))).alias("device_total")
+    )
+    value = F.when(is_total, F.coalesce("device_total", F.lit(0.0))).otherwise(F.col("cell_value"))
+    return cells.join(days.where("NOT has_outlier"), DAY_KEY).withColumn("cell_value", value).select(cells.columns)
+
+
 def outlier_values(checked: DataFrame) -> DataFrame:
     """Every outlier with the bounds it breaks."""
     cells = _cells(checked.where(~_is_kept()), "obs_date").where("is_outlier")
@@ -57,9 +77,13 @@ def outlier_values(checked: DataFrame) -> DataFrame:
 
 def column_summary(checked: DataFrame) -> DataFrame:
     """Per site and power column: its bounds and how many days, and which share of them, break them."""
+    return cell_summary(_cells(checked))
+
+
+def cell_summary(checked_cells: DataFrame) -> DataFrame:
+    """The :func:`column_summary` of a table in long form."""
     return (
-        _cells(checked)
-        .groupBy("site_id", "column_name", "lower_bound", "upper_bound")
+        checked_cells.groupBy("site_id", "column_name", "lower_bound", "upper_bound")
         .agg(F.count("*").alias("days"), F.count_if("is_outlier").alias("outliers"))
         .withColumn("outlier_pct", 100 * F.col("outliers") / F.col("days"))
     )
@@ -67,7 +91,7 @@ def column_summary(checked: DataFrame) -> DataFrame:
 
 def worst_columns(checked: DataFrame, limit: int) -> DataFrame:
     """Each site's columns with the most outliers. Ties keep the order of the table's columns."""
-    table_order = position_in(POWER_COLUMNS, F.col("column_name"))
+    table_order = position_in(_power_columns(checked), F.col("column_name"))
     place = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("outliers"), table_order))
     return (
         column_summary(checked)
@@ -107,7 +131,7 @@ def marker_verdicts(days: DataFrame) -> DataFrame:
 def device_bounds(days: DataFrame) -> DataFrame:
     """The ``bounds`` per site and ``device_name``, from the days with data."""
     by_name = [F.col(column).alias(name) for name, column in zip(DEVICE_NAMES, DEVICE_COLUMNS)]
-    powers = days.unpivot("site_id", by_name, "device_name", "power").where(F.col("power") != MISSING)
+    powers = missing_as_null(days).unpivot("site_id", by_name, "device_name", "power").dropna(subset="power")
     return powers.groupBy("site_id", "device_name").agg(_bounds(F.col("power")))
 
 
@@ -123,7 +147,7 @@ def _bounds(value: Column) -> Column:
 
 def _cells(checked: DataFrame, *day_columns: str) -> DataFrame:
     """One row per checked day and power column."""
-    named = checked.withColumns({"column_name": F.lit(list(POWER_COLUMNS)), "power": F.col("powers")})
+    named = checked.withColumns({"column_name": F.lit(_power_columns(checked)), "power": F.col("powers")})
     cells = F.inline(F.arrays_zip("column_name", "power", "bounds", "is_outlier"))
     return named.select("site_id", *day_columns, cells).select("*", "bounds.*")
 
@@ -137,4 +161,13 @@ def _is_kept() -> Column:
 
 
 def _device_total() -> Column:
-    return add_up(F.expr(f"coalesce(powers[{position}], 0)") for position in range(len(DEVICE_COLUMNS)))
+    devices = F.array_compact(F.slice("powers", 1, F.size("powers") - 1))
+    return F.aggregate(devices, F.lit(0.0), lambda total, power: total + power)
+
+
+def _power_columns(days: DataFrame) -> list[str]:
+    return [*(name for name in days.columns if name.endswith("_power") and name != "total_power"), "total_power"]
+
+
+def _counted(value: Column, ignore_missing: bool) -> Column:
+    return F.when(value != MISSING, value) if ignore_missing else value

@@ -45,10 +45,11 @@ class Cascades:
 
 @dataclass(frozen=True)
 class Scores:
-    """Scored ``rows``, each with a map of its ``runs`` by model id, and the ``models`` of every bucket."""
+    """Scored ``rows``, each with a map of its ``runs`` by model id, the runnable ``models`` and their ``buckets``."""
 
     rows: DataFrame
     models: DataFrame
+    buckets: Buckets
 
 
 def load_cascades(registries: DataFrame, model_files: DataFrame, defaults: DataFrame) -> Cascades:
@@ -95,10 +96,10 @@ def score_requests(
         parts = planned.where(F.col(SLICE) == WHOLE_GROUP), cut, copies
         planned = reduce(DataFrame.union, (part.select(sent) for part in parts))
 
-    models = buckets.copy(_runnable(cascades.models))
+    models = _runnable(cascades.models)
     history = [*HISTORY_KEY, SLICE] if order else []
-    scored = _run(planned.select(sent), models, history, list(order or ()), with_inputs)
-    return Scores(scored.where(~F.col("is_copy")).select(*kept, "runs"), models)
+    scored = _run(planned.select(sent), buckets.copy(models), history, list(order or ()), with_inputs)
+    return Scores(scored.where(~F.col("is_copy")).select(*kept, "runs"), models, buckets)
 
 
 def score_days(
@@ -138,7 +139,8 @@ def _with_features(requests: SlicedRows, order: tuple[str, ...] | None, memory:
 
 
 def _runnable(models: DataFrame) -> DataFrame:
-    return models.where(is_runnable()).select(*MODEL_KEY, "ancestors", "inputs", "trees", "centers", "spreads")
+    needed = ["ancestors", "inputs", "output_unit", "trees", "centers", "spreads"]
+    return models.where(is_runnable()).select(*MODEL_KEY, *needed)
 
 
 def _kernel_inputs(

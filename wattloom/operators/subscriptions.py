@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, distinct_updates, latest_per
+from wattloom.operators.lookup import USES, Lookup
 from wattloom.operators.ordering import carry_forward, slice_groups
 from wattloom.operators.twin_state import STATE_FIELDS
 from wattloom.operators.twin_structure import ATTR_FIELDS
-from wattloom.runtime import broadcast_if_small, lookup_table, measured_checkpoint
+from wattloom.runtime import lookup_table
 
 
 def catalog_subscriptions(catalog: DataFrame) -> DataFrame:
@@ -81,25 +84,33 @@ def notified_values(initial_state: DataFrame, changes: DataFrame, order: list[st
     return watched.unionByName(left_over.join(notifications, ENTITY_KEY).where(is_sent).select(watched.columns))
 
 
-def with_entity_state(updates: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each update with its entity's state after it as ``attrs``, and the ``subscription_ids`` it fires.
+def watched_with_state(updates: DataFrame, subscriptions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each watched update with the ``subscription_ids`` it fires and its entity's state after it as ``attrs``.
 
-    Updates must be distinct, and apply in the order of their ids. The properties of each entity are numbered, so
-    that one column per number can carry them forward whatever they are called.
+    Updates must be distinct. They apply in the order of their ids, after the ``earlier`` last update of each series.
+    A watched update asks for each property of its entity in a row of its own, so a wide entity costs no other.
     """
-    series_key = [*SERIES_KEY, "entity_type"]
-    series, series_count, slot_count = measured_checkpoint(
-        join_subscriptions(updates.groupBy(series_key).count(), subscriptions, "left")
-        .groupBy(*series_key, "count")
+    series_key, order = [*SERIES_KEY, "entity_type"], ["is_new", "update_id"]
+    history = updates.withColumn("is_new", F.lit(True))
+    if earlier is not None:
+        history = history.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    series = Lookup(
+        join_subscriptions(history.groupBy(series_key).agg(F.count("*").alias(USES)), subscriptions, "left")
+        .groupBy(*series_key, USES)
         .agg(F.collect_list("subscription_id").alias("subscription_ids"))
-        .withColumn("slot", F.dense_rank().over(Window.partitionBy(ENTITY_KEY).orderBy("property_name"))),
-        F.count("*"),
-        F.max("slot"),
+        .withColumn("properties", F.collect_set("property_name").over(Window.partitionBy(ENTITY_KEY))),
+        *series_key,
     )
-    slots = {f"slot_{n}": F.when(F.col("slot") == n, F.struct(*ATTR_FIELDS)) for n in range(1, max(1, slot_count) + 1)}
-    numbered = updates.join(broadcast_if_small(series.drop("count"), series_count), series_key)
-    sizes = series.groupBy(ENTITY_KEY).agg(F.sum("count").alias("count"))
-    histories = slice_groups(numbered, ENTITY_KEY, ["update_id"], sizes=sizes)
-    return carry_forward(histories, ENTITY_KEY, ["update_id"], slots).select(
-        *updates.columns, F.array_compact(F.array(*slots)).alias("attrs"), "subscription_ids"
+    sizes = series.table.groupBy(ENTITY_KEY).agg(F.sum(USES).alias("count"))
+    sliced = slice_groups(series.attach_to(history), ENTITY_KEY, order, sizes=sizes)
+
+    fires = F.col("is_new") & (F.size("subscription_ids") > 0)
+    asked = F.explode(F.when(fires, F.col("properties")).otherwise(F.array("property_name")))
+    answer = {"attr": F.when(F.col("asked") == F.col("property_name"), F.struct(*ATTR_FIELDS))}
+    questions = replace(sliced, rows=sliced.rows.withColumn("asked", asked))
+    return (
+        carry_forward(questions, [*ENTITY_KEY, "asked"], order, answer)
+        .where(fires)
+        .groupBy("update_id", *series_key, "subscription_ids")
+        .agg(F.sort_array(F.collect_list("attr")).alias("attrs"))
     )

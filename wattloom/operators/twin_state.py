@@ -21,11 +21,13 @@ def net_changes(updates: DataFrame, order: Column) -> DataFrame:
 
     The last one gives reading and time, even an older time. The unit is the last that isn't null or empty.
     """
+    order_of_units = F.when(F.col("unit_code") != "", order)
     return updates.groupBy(SERIES_KEY).agg(
         F.max_by("reading", order).alias("new_reading"),
-        F.max_by("unit_code", F.when(F.col("unit_code") != "", order)).alias("new_unit_code"),
+        F.max_by("unit_code", order_of_units).alias("new_unit_code"),
         F.max_by("observed_at", order).alias("new_observed_at"),
         F.max(order).alias("last_applied"),
+        F.max(order_of_units).alias("last_unit_applied"),
         F.count("*").alias("applied"),
     )
 
@@ -39,6 +41,30 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def untouched_state(entities: DataFrame) -> DataFrame:
+    """The :func:`stored_state` with the counters that :func:`merge_changes` keeps."""
+    counters = {"last_update_id": None, "updates": 0, "unit_update_id": None}
+    return stored_state(entities).withColumns({name: F.lit(start).cast("long") for name, start in counters.items()})
+
+
+def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changed rows of a state after :func:`net_changes` by ``update_id``, some of which it may have overtaken."""
+
+    def newer(field: str, changed_by: str, stored_by: str) -> Column:
+        wins = F.col(changed_by) == F.greatest(changed_by, stored_by)
+        return F.when(wins, F.col(f"new_{field}")).otherwise(F.col(field))
+
+    merged = {
+        "reading": newer("reading", "last_applied", "last_update_id"),
+        "observed_at": newer("observed_at", "last_applied", "last_update_id"),
+        "unit_code": newer("unit_code", "last_unit_applied", "unit_update_id"),
+        "last_update_id": F.greatest("last_applied", "last_update_id"),
+        "unit_update_id": F.greatest("last_unit_applied", "unit_update_id"),
+        "updates": F.col("updates") + F.col("applied"),
+    }
+    return state.join(changes, SERIES_KEY).withColumns(merged).select(state.columns)
+
+
 def with_outcome(updates: DataFrame, entities: DataFrame) -> DataFrame:
     """Add the twin's verdict on each update as ``outcome``, and the type it knows the entity by as ``stored_type``."""
     known = entities.select(

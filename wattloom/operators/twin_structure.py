@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.dates import observed_date
 from wattloom.functions.entity_ids import series_entity_id, series_place_id
+from wattloom.functions.lookups import look_up
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, latest_per, with_values
 from wattloom.sources.notifications import entity_json
 from wattloom.vocabulary import DEVICE, POWER_PROPERTY, SENSOR
@@ -14,6 +15,8 @@ from wattloom.vocabulary import DEVICE, POWER_PROPERTY, SENSOR
 # From the bottom up: each link and the type of place that it must lead to.
 LINKS = {"ref_room": "Room", "ref_floor": "Floor", "ref_building": "Building"}
 ATTR_FIELDS = ["property_name", "reading", "unit_code", "observed_at"]
+# The static property that holds the category of each type of entity.
+CATEGORY_PROPERTIES = {DEVICE: "deviceCategory", SENSOR: "sensorType"}
 
 
 def declarations(catalog: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def build_entities(catalog: DataFrame, initial_values: DataFrame | None = None)
         .agg(F.min_by(F.struct("entity_type", "display_name", "link_name", "parent_id"), "series_id").alias("first"))
         .select(*ENTITY_KEY, "first.*")
     )
-    return declared.join(attrs, ENTITY_KEY, "left").select(
+    entities = declared.join(attrs, ENTITY_KEY, "left").select(
         *ENTITY_KEY,
         "entity_type",
         "display_name",
@@ -70,6 +73,23 @@ def build_entities(catalog: DataFrame, initial_values: DataFrame | None = None)
         *(F.when(F.col("link_name") == link, F.col("parent_id")).alias(link) for link in reversed(LINKS)),
         F.coalesce("attrs", F.array()).alias("attrs"),
     )
+    return categorised(entities, catalog)
+
+
+def categorised(entities: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Give each device and sensor the ``category`` of its lowest series that has one; all others get null."""
+    categories = (
+        catalog.dropna(subset="category")
+        .groupBy("site_id", series_entity_id().alias("entity_id"))
+        .agg(F.min_by("category", "series_id").alias("category"))
+    )
+    found = entities.drop("category").join(categories, ENTITY_KEY, "left")
+    return found.withColumn("category", F.when(F.col("entity_type").isin(*CATEGORY_PROPERTIES), F.col("category")))
+
+
+def category_property() -> Column:
+    """The name of the property that holds an entity's category, if it has one."""
+    return F.when(F.col("category").isNotNull(), look_up(CATEGORY_PROPERTIES, F.col("entity_type")))
 
 
 def merge_entities(stored: DataFrame, declared: DataFrame) -> DataFrame:
@@ -150,16 +170,20 @@ def power_rollup(readings: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def entity_documents(entities: DataFrame) -> DataFrame:
-    """Each entity as JSON text, with its name, links and properties, in the form that notifications use."""
+    """Each entity as JSON text, with its name, category, links and properties, in the form that notifications use."""
 
     def member(kind: str, field: str, column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.struct(F.lit(kind).alias("type"), F.col(column).alias(field)))
 
-    name_is_free = ~F.array_contains("attrs.property_name", "name")
+    def static(name: str, column: str, applies: Column | bool = True) -> Column:
+        is_free = ~F.array_contains("attrs.property_name", name)
+        return F.when(is_free & applies, member("Property", "value", column)).alias(name)
+
     identity = F.struct(
         F.col("entity_id").alias("id"),
         F.col("entity_type").alias("type"),
-        F.when(name_is_free, member("Property", "value", "display_name")).alias("name"),
+        static("name", "display_name"),
+        *(static(name, "category", category_property() == name) for name in CATEGORY_PROPERTIES.values()),
         *(member("Relationship", "object", link).alias(f"ref{place_type}") for link, place_type in LINKS.items()),
     )
     return entities.select(*ENTITY_KEY, entity_json(identity, F.col("attrs")).alias("json_text"))
@@ -171,14 +195,22 @@ def find_entities(
     entity_types: list[str] | None = None,
     entity_id: str | None = None,
     room: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
-    """Entities with their stored properties, one row each, by type, by id or by the name of the linked room."""
+    """The entities that match all that is given: type, id, name of the linked room, and category."""
+    if category is not None:
+        entities = entities.where(F.col("category") == category)
     if entity_types:
         entities = entities.where(F.col("entity_type").isin(entity_types))
     if entity_id is not None:
         entities = entities.where(F.col("entity_id") == entity_id)
     if room is not None:
         entities = entities.where(F.col("ref_room").endswith(f":Room:{room}"))
+    return entities
+
+
+def entity_properties(entities: DataFrame) -> DataFrame:
+    """One row per entity and stored property. An entity without any keeps one row."""
     return entities.select(*ENTITY_KEY, "entity_type", "display_name", F.inline_outer("attrs")).select(
         *SERIES_KEY, "entity_type", "display_name", "reading", "unit_code", "observed_at"
     )

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.dates import observed_date
-from wattloom.operators import daily, outliers
+from wattloom.operators import daily, outliers, own_columns
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.feed import SERIES_KEY, with_values
 from wattloom.operators.subscriptions import join_subscriptions, notified_values
 from wattloom.operators.twin_state import stored_state
 from wattloom.plans.output import JobOutput
 from wattloom.plans.twin import judge_series, replay_series
-from wattloom.runtime import broadcast_if_small, checkpoint, measured_checkpoint
+from wattloom.runtime import checkpoint
 from wattloom.sources import property_tables
-from wattloom.sources.batch_tables import Progress, UpsertTable
+from wattloom.sources.batch_tables import UpsertTable
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
 from wattloom.sources.series_files import EVENT_ORDER
-from wattloom.sources.tables import read_csv_table
+from wattloom.sources.tables import read_daily_csv
 from wattloom.vocabulary import MISSING, VALUE_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 def build_daily_table(
     property_rows: DataFrame, output: str, daily_means: bool = False, discover_columns: bool = False
@@ -28,20 +32,23 @@ def build_daily_table(
     """Turn the listener's tables into the ``daily`` table, with a ``quarantine`` and the ``sites_without_power``.
 
     An entity counts with its last value of the day, or with its true mean if ``daily_means`` is set. With
-    ``discover_columns`` every device name and room in the data gets a column, instead of the standard ones.
+    ``discover_columns`` every site has a column for each of its device names and rooms, instead of the standard ones.
+    That table is stored as ``daily_cells`` with their ``column_names``, and as ``daily`` too unless it is too wide.
     """
     out = JobOutput(output)
     classified = property_tables.classify_rows(daily.measured(property_rows))
     reduce_day = daily.mean_of_day if daily_means else daily.last_of_day
     totals = daily.subject_totals(reduce_day(property_tables.valid_rows(classified), "line_id"))
-    layout = daily.STANDARD_LAYOUT
-    if discover_columns:
-        totals = checkpoint(totals)
-        layout = daily.discover_layout(totals)
-    days = checkpoint(daily.widen(totals, layout))
 
     with out.side_by_side() as write:
-        write("daily", daily.days_of_powered_sites(days), **daily_figures(days))
+        if discover_columns:
+            totals = checkpoint(totals)
+            write("column_names", own_columns.column_names(totals))
+            _write_widened(out, "daily", out.write("daily_cells", own_columns.daily_cells(totals), cells=F.count("*")))
+            days = totals.withColumn("has_power", F.col("measure") == "power")
+        else:
+            days = checkpoint(daily.widen(totals))
+            write("daily", daily.days_of_powered_sites(days), **daily_figures(days))
         write("quarantine", property_tables.malformed_rows(classified), quarantined_rows=F.count("*"))
         write("sites_without_power", daily.sites_without_power(property_rows, days), sites_without_power=F.count("*"))
     out.warn_if("sites_without_power", "%d sites have no power data and get no daily rows")
@@ -84,30 +91,36 @@ def refresh_daily_table(readings: DataFrame, output: str, batch_id: int) -> JobO
 
 def clean_daily_table(site_days: DataFrame, output: str, ignore_missing: bool = False) -> JobOutput:
     """Write the days without power outliers as ``cleaned``, and the ``outlier_summary`` of every site and column."""
-    out = JobOutput(output)
     checked = outliers.check_days(site_days, ignore_missing=ignore_missing)
-    rows_checked = F.coalesce(F.sum(F.when(F.col("column_name") == "total_power", F.col("days"))), F.lit(0))
-    with out.side_by_side() as write:
-        write("cleaned", outliers.kept_days(checked), rows_kept=F.count("*"))
-        write("outlier_summary", outliers.column_summary(checked), rows=rows_checked, outliers=F.sum("outliers"))
-    rows = out.report["rows"]
-    removed = rows - out.report["rows_kept"]
-    out.report.update(rows_removed=removed, lost_pct=100 * removed / rows if rows else 0.0)
+    kept = outliers.kept_days(checked)
+    return _write_cleaned(output, "cleaned", kept, F.count("*"), outliers.column_summary(checked))
+
+
+def clean_daily_cells(daily_cells: DataFrame, output: str, ignore_missing: bool = False) -> JobOutput:
+    """Clean a daily table in long form: writes ``cleaned_cells``, ``outlier_summary`` and the wide ``cleaned``."""
+    checked = checkpoint(outliers.check_cells(daily_cells, ignore_missing=ignore_missing))
+    kept, kept_days = outliers.kept_cells(daily_cells, checked), F.count_if(F.col("column_name") == "total_power")
+    out = _write_cleaned(output, "cleaned_cells", kept, kept_days, outliers.cell_summary(checked))
+    _write_widened(out, "cleaned", out["cleaned_cells"])
     return out
 
 
 def export_daily_csv(site_days: DataFrame, output: str) -> JobOutput:
-    """Write the daily table as the CSV folder ``daily_csv``, with headers and -1 for missing values."""
-    out = JobOutput(output)
-    filled = site_days.select(*DAY_KEY, *VALUE_COLUMNS).fillna(MISSING, list(VALUE_COLUMNS))
-    filled.write.csv(out.path("daily_csv"), mode="overwrite", header=True)
-    out.tables["daily_csv"] = read_csv_table(site_days.sparkSession, out.path("daily_csv"), "site_days")
+    """Write the daily table with all its columns as the CSV folder ``daily_csv``, with headers.
+
+    Missing values are -1. In a table of discovered columns, those that a site doesn't have stay empty.
+    """
+    out, spark = JobOutput(output), site_days.sparkSession
+    is_standard = set(daily.value_columns(site_days)) == set(VALUE_COLUMNS)
+    filled = site_days.fillna(MISSING, list(VALUE_COLUMNS)) if is_standard else site_days
+    filled.write.csv(out.new_path(spark, "daily_csv"), header=True)
+    out.tables["daily_csv"] = read_daily_csv(spark, out.path("daily_csv"))
     return out
 
 
 def daily_figures(days: DataFrame) -> dict[str, Column]:
     """What is reported of a daily table: its rows, and how many of its cells hold the -1 marker."""
-    values = [name for name, kind in days.dtypes if kind == "double" and name != "total_power"]
+    values = [name for name in daily.value_columns(days) if name != "total_power"]
     return {"days": F.count("*"), "filled_cells": F.sum(daily.missing_cells(values))}
 
 
@@ -118,29 +131,34 @@ class DailyStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._progress = Progress(spark, f"{folder}/progress", "update_id")
-        self._entity_days = UpsertTable(spark, f"{folder}/entity_days", [*SERIES_KEY, "obs_date"])
-        self.days = UpsertTable(spark, f"{folder}/daily", DAY_KEY)
+        self._entity_days = UpsertTable(spark, f"{folder}/entity_days", [*SERIES_KEY, "obs_date"], F.col("obs_date"))
+        self.days = UpsertTable(spark, f"{folder}/daily", DAY_KEY, F.col("obs_date"))
 
     def merge(self, readings: DataFrame, batch_id: int) -> bool:
-        """Apply a batch, writing only the site-days that it touches. False if it was applied before."""
-        if self._progress.is_done(batch_id):
+        """Apply a batch, reading and writing only the days that it touches. False if it was applied before."""
+        if self.days.changes.is_done(batch_id):
             return False
-        arrived = daily.measured(with_values(readings)).select(*SERIES_KEY, "observed_at", "update_id", "reading")
-        if self._entity_days.exists(before=batch_id):
-            arrived = arrived.unionByName(self._stored_days_of(arrived, batch_id).drop("obs_date"))
-        entity_days = self._entity_days.upsert(daily.last_of_day(arrived, "update_id"), batch_id)
+        last_values = partial(daily.last_of_day, arrival="update_id")
+        entity_days = self._entity_days.merge(daily.measured(with_values(readings)), batch_id, last_values, by=DAY_KEY)
         self.days.upsert(daily.widen(daily.subject_totals(entity_days)).drop("has_power"), batch_id)
-        self._progress.record(readings, batch_id)
         return True
 
-    def _stored_days_of(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The stored values of the site-days in a batch. The bound on the date lets the scan skip older files."""
-        site_days = arrived.select("site_id", observed_date()).distinct()
-        touched, count, first_day = measured_checkpoint(site_days, F.count("*"), F.min(F.unix_date("obs_date")))
 
-        def of_touched_days(rows: DataFrame) -> DataFrame:
-            recent = rows.where(F.col("obs_date") >= F.date_from_unix_date(F.lit(first_day)))
-            return recent.join(broadcast_if_small(touched, count), DAY_KEY, "left_semi")
+def _write_cleaned(output: str, name: str, kept: DataFrame, kept_days: Column, summary: DataFrame) -> JobOutput:
+    out = JobOutput(output)
+    rows_checked = F.coalesce(F.sum(F.when(F.col("column_name") == "total_power", F.col("days"))), F.lit(0))
+    with out.side_by_side() as write:
+        write(name, kept, rows_kept=kept_days)
+        write("outlier_summary", summary, rows=rows_checked, outliers=F.sum("outliers"))
+    rows = out.report.get("rows", 0)
+    removed = rows - out.report.get("rows_kept", 0)
+    out.report.update(rows_removed=removed, lost_pct=100 * removed / rows if rows else 0.0)
+    return out
+
 
-        return self._entity_days.read(batch_id, only=of_touched_days)
+def _write_widened(out: JobOutput, name: str, cells: DataFrame) -> None:
+    days = own_columns.widen_cells(cells)
+    if days is None:
+        log.warning("The columns outnumber spark.sql.pivotMaxValues, so %s is stored only as cells", name)
+    else:
+        out.write(name, days, days=F.count("*"))

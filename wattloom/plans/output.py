@@ -11,24 +11,34 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wattloom.functions.projection import named
 from wattloom.runtime import concurrently
+from wattloom.sources.files import unused_path
 
 log = logging.getLogger(__name__)
 
 
 class JobOutput:
-    """Each table is a subfolder that a rerun replaces. Nothing else in the folder is touched."""
+    """Each table is a new subfolder: ``<name>``, or ``<name>.2`` and so on. So no job can destroy its input."""
 
     def __init__(self, folder: str) -> None:
         self.folder = folder.rstrip("/")
         self.tables: dict[str, DataFrame] = {}
         self.report: dict[str, object] = {}
+        self._paths: dict[str, str] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{name}"
+        return self._paths[name]
+
+    def new_path(self, spark: SparkSession, name: str) -> str:
+        """Choose where a table is to lie."""
+        usual = f"{self.folder}/{name}"
+        self._paths[name] = unused_path(spark, usual)
+        if self._paths[name] != usual:
+            log.warning("%s is kept as it is; the new version is %s", usual, self._paths[name])
+        return self._paths[name]
 
     def write(
         self,
@@ -45,11 +55,12 @@ class JobOutput:
         """
         observation = Observation()
         observed = rows.observe(observation, *named(figures)) if figures else rows
-        observed.write.options(**options or {}).parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        path = self.new_path(rows.sparkSession, name)
+        observed.write.options(**options or {}).parquet(path, partitionBy=partition_by)
         measured = observation.get if figures else {}
-        log.info("Wrote %s %s", self.path(name), measured or "")
+        log.info("Wrote %s %s", path, measured or "")
         self.report.update(measured)
-        self.tables[name] = rows.sparkSession.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+        self.tables[name] = rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
         return self.tables[name]
 
     @contextmanager

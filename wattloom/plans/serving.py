@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,11 @@ def answer_requests(
     out = JobOutput(output)
     cascades = scoring.load_cascades(registries, model_files, fallback_defaults)
     unloadable = cascades.models.where(~F.col("loadable")).select(*MODEL_KEY, "load_status")
-    scored = checkpoint(scoring.score_requests(prediction_requests, cascades, with_inputs=True).rows)
+    scores = scoring.score_requests(prediction_requests, cascades, with_inputs=True)
+    scored = checkpoint(scores.rows)
     with out.side_by_side() as write:
         write("predictions", answers.by_model(scored), **_status_counts())
-        write("fallbacks", answers.fallback_log(scored, cascades), fallbacks=F.count("*"))
+        write("fallbacks", answers.fallback_log(replace(scores, rows=scored)), fallbacks=F.count("*"))
         write("unloadable_models", unloadable, unloadable_models=F.count("*"))
         write("unproduced_outputs", answers.unproduced_outputs(scored), unproduced_outputs=F.count("*"))
     out.warn_if("unloadable_models", "%d models can't be loaded; their consumers used fallbacks")
@@ -53,8 +56,7 @@ def explain_requests(
     out = JobOutput(output)
     cascades = scoring.load_cascades(registries, model_files, fallback_defaults)
     scores = scoring.score_requests(prediction_requests, cascades, with_inputs=True)
-    strongest = explanations.top_inputs(explanations.against_training_data(scores), top)
-    explained = explanations.with_sentences(strongest, parse_registries(registries))
+    explained = explanations.top_inputs(explanations.against_training_data(scores), top, worded=True)
     out.write("explanations", explained, explained_runs=F.count_if(F.col("place") == 1))
     return out
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wattloom.functions.entity_ids import series_entity_id
 from wattloom.operators import twin_state, twin_structure
 from wattloom.operators.feed import SERIES_KEY, with_values
+from wattloom.operators.lookup import USES, Lookup
 from wattloom.operators.ordering import number_rows
 from wattloom.operators.subscriptions import catalog_subscriptions
 from wattloom.plans.output import JobOutput
-from wattloom.runtime import broadcast_if_small, measured_checkpoint
+from wattloom.runtime import broadcast_if_small, measured_checkpoint, scratch_table
 from wattloom.sources import series_files as exports
-from wattloom.sources.batch_tables import AppendTable, Progress, UpsertTable
+from wattloom.sources.batch_tables import AppendTable, UpsertTable
 
 
 def bootstrap_twin(series_catalog: DataFrame, series_files: DataFrame, output: str) -> JobOutput:
@@ -49,8 +50,15 @@ def merge_catalog(series_catalog: DataFrame, twin_entities: DataFrame, output: s
     return out
 
 
+def categorise_twin(series_catalog: DataFrame, twin_entities: DataFrame, output: str) -> JobOutput:
+    """Write the twin's ``entities`` with the catalog's category on each device and sensor."""
+    out = JobOutput(output)
+    out.write("entities", twin_structure.categorised(twin_entities, series_catalog), categorised=F.count("category"))
+    return out
+
+
 def subscribe(series_catalog: DataFrame, output: str) -> JobOutput:
-    """Write the ``subscriptions`` under which every catalogued property is notified, replacing earlier ones."""
+    """Write the ``subscriptions`` under which every catalogued property is notified."""
     out = JobOutput(output)
     out.write("subscriptions", catalog_subscriptions(series_catalog), subscriptions=F.count("*"))
     return out
@@ -107,43 +115,42 @@ def merge_updates(twin_entities: DataFrame, readings: DataFrame, output: str, ba
 
 
 class TwinStore:
-    """The twin's state under batches of live updates, which must come in the order of their ``update_id``.
+    """The twin's state under batches of live updates, which may be cut and ordered in any way.
 
-    The last arrival wins, even with an older time. Batch 0 is the twin as it was; updates start at batch 1.
+    The greatest ``update_id`` wins, even with an older time, and a redelivery is known by its id. Batch 0 is the twin
+    as it was; updates start at batch 1.
     """
 
     def __init__(self, twin_entities: DataFrame, folder: str) -> None:
         spark = twin_entities.sparkSession
-        untouched = {"last_update_id": F.lit(None).cast("long"), "updates": F.lit(0).cast("long")}
         self._entities = twin_entities
-        self._initial = twin_state.stored_state(twin_entities).withColumns(untouched)
-        self._progress = Progress(spark, f"{folder}/progress", "update_id")
-        self.state = UpsertTable(spark, f"{folder}/state", SERIES_KEY)
+        self._seen = AppendTable(spark, f"{folder}/progress", day=F.col("observed_at"))
+        self._state = UpsertTable(spark, f"{folder}/state", SERIES_KEY)
         self.rejected = AppendTable(spark, f"{folder}/rejected")
 
+    def read(self) -> DataFrame:
+        """Every stored property with its ``last_update_id`` and its number of ``updates``."""
+        return self._state.read().drop("unit_update_id")
+
     def merge(self, readings: DataFrame, batch_id: int) -> bool:
         """Apply a batch and keep the updates that the twin refuses. False if the batch was applied before."""
         if batch_id < 1:
             raise ValueError("Batches of updates are numbered from 1.")
-        if self._progress.is_done(batch_id):
+        if self._seen.is_done(batch_id):
             return False
-        if not self.state.exists(before=1):
-            self.state.upsert(self._initial, 0)
-        updates = with_values(self._progress.unseen(readings, batch_id))
-        changes, count = measured_checkpoint(
-            twin_state.net_changes(updates.distinct(), F.col("update_id")), F.count("*")
-        )
+        if not self._state.exists(before=1):
+            self._state.upsert(twin_state.untouched_state(self._entities), 0)
+        unseen = self._seen.unseen(with_values(readings), "update_id", before=batch_id)
+        updates = scratch_table(unseen.distinct(), "updates")
+        changes, count = measured_checkpoint(twin_state.net_changes(updates, F.col("update_id")), F.count("*"))
         touched = broadcast_if_small(changes.select(SERIES_KEY), count)
-        before = self.state.read(batch_id, only=lambda rows: rows.join(touched, SERIES_KEY, "left_semi"))
-        counters = {"last_update_id": F.col("last_applied"), "updates": F.col("updates") + F.col("applied")}
-        self.state.upsert(
-            twin_state.apply_changes(before, changes).withColumns(counters).select(before.columns), batch_id
-        )
+        before = self._state.read(batch_id, only=lambda rows: rows.join(touched, SERIES_KEY, "left_semi"))
+        self._state.upsert(twin_state.merge_changes(before, changes), batch_id)
 
         # The verdict is taken once per property; only the few refused ones meet the updates again.
-        refused = twin_state.rejected_updates(changes.select(SERIES_KEY), self._entities)
-        self.rejected.write(updates.join(broadcast_if_small(refused, count), SERIES_KEY).distinct(), batch_id)
-        self._progress.record(readings, batch_id)
+        refused = twin_state.rejected_updates(changes.select(*SERIES_KEY, F.col("applied").alias(USES)), self._entities)
+        self.rejected.write(Lookup(refused, *SERIES_KEY).attach_to(updates).dropna(subset="reason"), batch_id)
+        self._seen.write(updates.select("update_id", "observed_at"), batch_id)
         return True
 
 

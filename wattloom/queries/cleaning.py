@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators import outliers
-from wattloom.plans.daily import clean_daily_table
+from wattloom.plans.daily import build_daily_table, clean_daily_cells, clean_daily_table
 from wattloom.runtime import scratch_folder
 from wattloom.sources.tables import read_table
 
@@ -17,6 +17,13 @@ def remove_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_daily_table(read_table(spark, data_dir, "site_days"), scratch_folder(spark, "cleaning"))["cleaned"]
 
 
+def clean_discovered_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of each site's own daily columns, without the days on which one of its devices is an outlier."""
+    folder = scratch_folder(spark, "cleaning")
+    built = build_daily_table(read_table(spark, data_dir, "property_rows"), folder, discover_columns=True)
+    return clean_daily_cells(built["daily_cells"], folder)["cleaned_cells"]
+
+
 def outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outlying power value with the bounds it breaks."""
     return outliers.outlier_values(_checked_days(spark, data_dir))

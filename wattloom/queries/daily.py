@@ -26,9 +26,10 @@ def daily_mean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_dataset_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide daily table with a column for every device name and room that occurs in the data."""
+    """The wide daily table with a column for every device name and room in the data; its cells if that is too wide."""
     rows = read_table(spark, data_dir, "property_rows")
-    return jobs.build_daily_table(rows, scratch_folder(spark, "daily"), discover_columns=True)["daily"]
+    built = jobs.build_daily_table(rows, scratch_folder(spark, "daily"), discover_columns=True)
+    return built.tables.get("daily", built["daily_cells"])
 
 
 def files_to_daily_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

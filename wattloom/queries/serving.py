@@ -55,8 +55,7 @@ def degradation_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_fallback_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input that was replaced while serving, with its source and the value and type of the fallback."""
-    requests, cascades = _requests_and_cascades(spark, data_dir)
-    return answers.fallback_log(scoring.score_requests(requests, cascades, with_inputs=True).rows, cascades)
+    return answers.fallback_log(_scores(spark, data_dir))
 
 
 def fallback_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def upsert_twin_state(spark: SparkSession, data_dir: str) -> DataFrame:
     store = twin.TwinStore(entities, scratch_folder(spark, "twin"))
     for batch_id, batch in enumerate(arrival_batches(readings, "update_id", REPLAY_BATCHES), start=1):
         store.merge(batch, batch_id)
-    return store.state.read()
+    return store.read()
 
 
 def merge_catalog_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,27 @@ def room_entity_lookup(
 ) -> DataFrame:
     """Entities by type, id and linked room, with their stored state; by default all that is in a kitchen."""
     entities = read_table(spark, data_dir, "twin_entities")
-    return twin_structure.find_entities(entities, entity_types=list(entity_types), entity_id=entity_id, room=room)
+    found = twin_structure.find_entities(entities, entity_types=list(entity_types), entity_id=entity_id, room=room)
+    return twin_structure.entity_properties(found)
+
+
+def categorise_twin_entities(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    category: str | None = None,
+    entity_types: tuple[str, ...] = (),
+    entity_id: str | None = None,
+    room: str | None = None,
+) -> DataFrame:
+    """The twin's entities with their device category or sensor type; all, or those that match what is given."""
+    catalog, entities = read_tables(spark, data_dir, "series_catalog", "twin_entities")
+    stored = twin.categorise_twin(catalog, entities, scratch_folder(spark, "twin"))["entities"]
+    found = twin_structure.find_entities(
+        stored, category=category, entity_types=list(entity_types), entity_id=entity_id, room=room
+    )
+    holder = twin_structure.category_property().alias("category_property")
+    return found.select(*feed.ENTITY_KEY, "entity_type", "ref_room", holder, "category")
 
 
 def export_twin_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,3 +141,18 @@ ENTITY_STATE_HISTORY = f"""
 WITH {UPDATES}
 SELECT update_id, site_id, entity_id, observed_at, {_CARRIED}
 FROM updates WINDOW so_far AS (PARTITION BY site_id, entity_id ORDER BY observed_at, update_id)"""
+
+CATEGORISE_TWIN_ENTITIES = """
+WITH categories AS (
+    SELECT site_id, arg_min(category, series_id) AS category,
+        urn_prefix || if(entity_type = 'EnergyDevice', ':EnergyDevice:' || room_name || ':',
+            ':Sensor:' || room_name || '_') || short_name AS entity_id
+    FROM series_catalog WHERE category IS NOT NULL GROUP BY ALL
+)
+SELECT e.site_id, e.entity_id, e.entity_type, e.ref_room,
+    CASE WHEN c.category IS NOT NULL THEN if(e.entity_type = 'Sensor', 'sensorType', 'deviceCategory') END
+        AS category_property,
+    c.category
+FROM twin_entities e LEFT JOIN categories c
+    ON (e.site_id, e.entity_id) = (c.site_id, c.entity_id) AND e.entity_type IN ('EnergyDevice', 'Sensor')
+"""

@@ -51,6 +51,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like a :func:`checkpoint`, but as Parquet, so that later scans read only the columns they need."""
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def measured_checkpoint(rows: DataFrame, *figures: Column) -> tuple:
     """A :func:`checkpoint`, followed by the values of numeric aggregates taken in the same pass; 0 for no rows."""
     observation = Observation()

@@ -1,131 +1,171 @@
 """Parquet tables that grow by numbered batches, for incremental and streaming jobs.
 
-Every batch has a folder of its own, which counts once Spark has committed it. Writing a batch again replaces
-that folder, so a batch that is repeated after a crash neither loses nor doubles rows.
+Every batch has a folder of its own, which counts once Spark has committed it. A committed batch is never written
+again, so a batch that is repeated after a crash neither loses nor doubles rows. A table that is given the ``day`` of
+its rows keeps a subfolder for each, and a batch then reads only the days that it touches.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.sources.files import matching_paths
+from wattloom.runtime import broadcast_if_small, measured_checkpoint
+from wattloom.sources.files import matching_paths, unused_path
+
+_DAY_FOLDER = "epoch_day"
+_VERSION = "stored_by_batch"
+
+
+class Piece(NamedTuple):
+    """The folder of one batch, or of one day in it."""
+
+    batch_id: int
+    day: int | None
+    path: str
 
 
 class AppendTable:
     """A table whose content is all rows of all its batches."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, day: Column | None = None) -> None:
         self._spark = spark
         self._folder = folder
+        self._day = None if day is None else F.coalesce(F.unix_date(day.cast("date")), F.lit(0))
         self._schema: StructType | None = None
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The committed batches in order, or only those below ``before``."""
-        markers = matching_paths(self._spark, f"{self._folder}/batch_id=*/_SUCCESS")
-        batch_ids = sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [batch_id for batch_id in batch_ids if before is None or batch_id < before]
+        return sorted(self._committed(before).values())
+
+    def is_done(self, batch_id: int) -> bool:
+        """Whether the batch is committed. A new batch may not come before a committed one."""
+        done = self.batch_ids()
+        if done and batch_id < done[-1] and batch_id not in done:
+            raise ValueError(f"Batch {batch_id} comes too late: batch {done[-1]} is already done.")
+        return batch_id in done
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
-        rows.write.parquet(f"{self._folder}/batch_id={batch_id}", mode="overwrite")
+        """Store one batch. If it is stored already, the rows are only computed, which a stream's state needs."""
         self._schema = rows.schema
-
-    def read_batches(self, batch_ids: list[int]) -> DataFrame:
-        """The rows of some batches, with their ``batch_id``."""
-        if not batch_ids:
-            raise FileNotFoundError(f"No batch has been committed to {self._folder} yet.")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        folders = [f"{self._folder}/batch_id={batch_id}" for batch_id in batch_ids]
-        return reader.option("basePath", self._folder).parquet(*folders)
+        path = unused_path(self._spark, f"{self._folder}/batch_id={batch_id}")
+        if batch_id in self.batch_ids():
+            rows.write.format("noop").mode("append").save()
+        elif self._day is None:
+            rows.write.parquet(path)
+        else:
+            by_day = rows.withColumn(_DAY_FOLDER, self._day).hint("rebalance", _DAY_FOLDER)
+            by_day.write.parquet(path, partitionBy=_DAY_FOLDER)
+
+    def days_of(self, rows: DataFrame) -> list[int] | None:
+        """The days that rows would be stored under; None if the table has no days."""
+        return None if self._day is None else rows.agg(F.collect_set(self._day)).first()[0]
+
+    def pieces(self, before: int | None = None, days: Collection[int] | None = None) -> list[Piece]:
+        """The folders of the committed batches below ``before``, of all days or of the given ones."""
+        committed = self._committed(before)
+        if self._day is None:
+            return sorted(Piece(batch_id, None, path) for path, batch_id in committed.items())
+        wanted = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
+        found = matching_paths(self._spark, f"{self._folder}/batch_id=*/{_DAY_FOLDER}={wanted}")
+        split = [(*path.rsplit(f"/{_DAY_FOLDER}=", 1), path) for path in found]
+        return sorted(Piece(committed[batch], int(day), path) for batch, day, path in split if batch in committed)
+
+    def read_pieces(self, pieces: list[Piece]) -> DataFrame:
+        """The rows in some of the :meth:`pieces`."""
+        if pieces:
+            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+            return reader.parquet(*(piece.path for piece in pieces))
+        if not self._schema:
+            raise FileNotFoundError(f"No rows have been committed to {self._folder} yet.")
+        return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
-        return self.read_batches(self.batch_ids(before)).drop("batch_id")
+        return self.read_pieces(self.pieces(before))
+
+    def unseen(self, rows: DataFrame, id_column: str, before: int) -> DataFrame:
+        """The rows whose id no earlier batch holds. A copy has its original's day, so only those days are read."""
+        earlier = self.batch_ids(before) and self.pieces(before, self.days_of(rows))
+        if not earlier:
+            return rows
+        return rows.join(self.read_pieces(earlier).select(id_column), id_column, "left_anti").select(rows.columns)
+
+    def _committed(self, before: int | None) -> dict[str, int]:
+        markers = matching_paths(self._spark, f"{self._folder}/batch_id=*/_SUCCESS")
+        batches = [re.fullmatch(r"(.*=(\d+)(?:\.\d+)?)/_SUCCESS", marker) for marker in markers]
+        return {batch[1]: int(batch[2]) for batch in batches if before is None or int(batch[2]) < before}
 
 
 class UpsertTable:
     """A table with one row per key, in which a batch replaces only the keys that it holds.
 
-    A batch costs as much as the rows it changes. Readers take each key from its latest batch; to keep that
-    cheap, every ``snapshot_every`` batches the whole table is stored once, and older batches are not read again.
+    Readers take each key from its latest batch. To keep that cheap, a day (or a table without days) that has been
+    changed ``snapshot_every`` times is stored whole once, and its older batches are not read again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str], snapshot_every: int = 32) -> None:
-        self._changes = AppendTable(spark, f"{folder}/changes")
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots")
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: list[str], day: Column | None = None, snapshot_every: int = 32
+    ) -> None:
+        self.changes = AppendTable(spark, f"{folder}/changes", day)
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", day)
         self._keys = keys
         self._snapshot_every = snapshot_every
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch, or any below ``before``, has been stored."""
-        return bool(self._changes.batch_ids(before))
+        return bool(self.changes.batch_ids(before))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new versions of some keys, and return them as stored."""
-        self._changes.write(rows, batch_id)
-        stored = self._changes.read_batches([batch_id])
-        if len(self._live_batches(batch_id)[1]) >= self._snapshot_every:
-            self._snapshots.write(self._latest(self._versions(batch_id).unionByName(stored)), batch_id)
-        return stored.drop("batch_id")
+        version = F.lit(batch_id).cast("long")
+        self.changes.write(rows.withColumn(_VERSION, version), batch_id)
+        written = [piece for piece in self.changes.pieces() if piece.batch_id == batch_id]
+        live = self._live_pieces(batch_id + 1, {piece.day for piece in written})
+        pieces_of_day = Counter(piece.day for piece in live)
+        if crowded := [piece for piece in live if pieces_of_day[piece.day] > self._snapshot_every]:
+            self._snapshots.write(self._latest(crowded).withColumn(_VERSION, version), batch_id)
+        return self.changes.read_pieces(written).drop(_VERSION)
+
+    def merge(
+        self, rows: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame], by: list[str] | None = None
+    ) -> DataFrame:
+        """Upsert what ``reduce`` makes of the rows and of the stored ones that share their keys, or the part ``by``.
+
+        ``reduce`` gives one row per key, and must take its own results again.
+        """
+        rows = reduce(rows)
+        if self.exists(before=batch_id):
+            keys = by or self._keys
+            rows, count = measured_checkpoint(rows, F.count("*"))
+            touched = broadcast_if_small(rows.select(keys), count)
+            if pieces := self._live_pieces(batch_id, self.changes.days_of(rows)):
+                stored = self._latest(pieces, only=lambda versions: versions.join(touched, keys, "left_semi"))
+                rows = reduce(rows.unionByName(stored))
+        return self.upsert(rows, batch_id)
 
     def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch.
 
         ``only`` picks rows by their keys. It is applied to the scan, before any rows are shuffled.
         """
-        versions = self._versions(before)
-        return self._latest(only(versions).select(versions.columns) if only else versions)
-
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches after it."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > covered]
-
-    def _versions(self, before: int | None) -> DataFrame:
-        snapshot, since = self._live_batches(before)
-        if not snapshot:
-            return self._changes.read_batches(since)
-        versions = self._snapshots.read_batches(snapshot)
-        return versions.unionByName(self._changes.read_batches(since)) if since else versions
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        columns = [name for name in versions.columns if name != "batch_id"]
-        values = [F.max_by(name, "batch_id").alias(name) for name in columns if name not in self._keys]
-        return versions.groupBy(self._keys).agg(*values).select(columns)
-
-
-class Progress:
-    """Records which batches of a feed are done, and the greatest arrival id that they held."""
-
-    def __init__(self, spark: SparkSession, folder: str, id_column: str) -> None:
-        self._table = AppendTable(spark, folder)
-        self._id_column = id_column
-
-    def is_done(self, batch_id: int) -> bool:
-        """Whether the batch was recorded. A new batch may not come before a recorded one."""
-        done = self._table.batch_ids()
-        if done and batch_id < done[-1] and batch_id not in done:
-            raise ValueError(f"Batch {batch_id} comes too late: batch {done[-1]} is already done.")
-        return batch_id in done
-
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch without redeliveries: ids grow with first arrival, so any id reached before is one."""
-        previous = self._previous(batch_id)
-        reached = previous.first()[0] if previous else None
-        return batch if reached is None else batch.where(F.col(self._id_column) > reached)
-
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Mark a batch as done. Call this after everything else of the batch is stored."""
-        ids, previous = batch.select(self._id_column), self._previous(batch_id)
-        reached = (ids.union(previous) if previous else ids).agg(F.max(self._id_column).alias(self._id_column))
-        self._table.write(reached, batch_id)
-
-    def _previous(self, batch_id: int) -> DataFrame | None:
-        last = self._table.batch_ids(before=batch_id)[-1:]
-        return self._table.read_batches(last).select(self._id_column) if last else None
+        return self._latest(self._live_pieces(before), only)
+
+    def _live_pieces(self, before: int | None, days: Collection[int] | None = None) -> list[Piece]:
+        """Each day's newest snapshot, if it has one, and its changes since."""
+        newest = {piece.day: piece for piece in self._snapshots.pieces(before, days)}
+        covered = {day: piece.batch_id for day, piece in newest.items()}
+        since = [piece for piece in self.changes.pieces(before, days) if piece.batch_id > covered.get(piece.day, -1)]
+        return [*newest.values(), *since]
+
+    def _latest(self, pieces: list[Piece], only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        versions = self.changes.read_pieces(pieces)
+        columns = [name for name in versions.columns if name != _VERSION]
+        values = [F.max_by(name, _VERSION).alias(name) for name in columns if name not in self._keys]
+        return (only(versions) if only else versions).groupBy(self._keys).agg(*values).select(columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def unused_path(spark: SparkSession, location: str) -> str:
+    """The location if nothing lies there, else the first of ``<location>.2``, ``<location>.3`` and so on."""
+    file_system, path = _locate(spark, location)
+    suffixes = chain([""], (f".{version}" for version in count(2)))
+    return location + next(suffix for suffix in suffixes if not file_system.exists(path.suffix(suffix)))
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, path = _locate(spark, location)

@@ -7,21 +7,33 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import parse_json_object
+from wattloom.kernels.documents import body_members
 
 # Members of an entity that are never properties, whatever they hold.
 RESERVED_MEMBERS = ["id", "type", "@context", "refRoom", "refFloor", "refBuilding"]
 ANONYMOUS = "unknown"
 
 _MEMBERS_TYPE = "map<string, struct<type string, value variant, observedAt string, unitCode string>>"
+_REREAD_TYPE = (
+    "array<array<struct<name string, type string, number double, text string, observedAt string, unitCode string>>>"
+)
 
 
 def parse_bodies(notifications: DataFrame) -> DataFrame:
-    """Add ``readable`` and the body's ``entities``. A body that is cut off has none, not even its first."""
-    parsed = with_columns_once(notifications, body=parse_json_object(F.col("json_text")))
-    return parsed.select(
+    """Add ``readable`` and the body's ``entities``. A body that is cut off has none, not even its first.
+
+    Spark's parser refuses some whole objects: those with huge strings and, in most sessions, with a repeated key.
+    Only the texts that it refuses, and that end like an object, are sent to Python for a second reading.
+    """
+    text = F.col("json_text")
+    parsed = with_columns_once(notifications, body=parse_json_object(text))
+    doubtful = F.when(F.col("body").isNull() & F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+    reread = F.arrow_udf(body_members, _REREAD_TYPE).asNondeterministic()
+    entities = F.try_variant_get("body", "$.data", "array<variant>")
+    return parsed.withColumn("reread", reread(F.make_valid_utf8(doubtful))).select(
         *notifications.columns,
-        F.col("body").isNotNull().alias("readable"),
-        F.try_variant_get("body", "$.data", "array<variant>").alias("entities"),
+        (F.col("body").isNotNull() | F.col("reread").isNotNull()).alias("readable"),
+        F.coalesce(entities, F.transform("reread", _as_entity)).alias("entities"),
     )
 
 
@@ -82,7 +94,7 @@ def property_inventory(properties: DataFrame) -> DataFrame:
 
 
 def entity_json(identity: Column, attrs: Column) -> Column:
-    """JSON text of an entity: the fields of the struct ``identity``, then one property per ``attrs`` entry."""
+    """JSON text of an entity: the fields of the struct ``identity``, then each ``attrs`` entry with a reading."""
 
     def member(attr: Column) -> Column:
         observed = F.concat(F.replace(attr["observed_at"].cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
@@ -94,17 +106,27 @@ def entity_json(identity: Column, attrs: Column) -> Column:
         )
         return F.struct(attr["property_name"], content)
 
-    nameable = F.filter(attrs, lambda attr: ~attr["property_name"].isin(RESERVED_MEMBERS))
+    sent = F.filter(attrs, lambda attr: attr["reading"].isNotNull() & ~attr["property_name"].isin(RESERVED_MEMBERS))
     head, properties = (
         F.to_json(value, {"ignoreNullFields": "true"})
-        for value in (identity, F.map_from_entries(F.transform(nameable, member)))
+        for value in (identity, F.map_from_entries(F.transform(sent, member)))
     )
     # The two objects become one by dropping the braces between them.
     joined = F.concat(F.regexp_replace(head, r"\}\z", ","), F.substr(properties, F.lit(2)))
-    return F.when(F.size(nameable) > 0, joined).otherwise(head)
+    return F.when(F.size(sent) > 0, joined).otherwise(head)
 
 
 def notification_json(subscription_id: Column, entity: Column) -> Column:
     """The body that tells one subscription about one entity, given as JSON text."""
     opening = F.concat(F.lit('{"type":"Notification","subscriptionId":"'), subscription_id.cast("string"))
     return F.concat(opening, F.lit('","data":['), entity, F.lit("]}"))
+
+
+def _as_entity(members: Column) -> Column:
+    def entry(member: Column) -> Column:
+        value = F.coalesce(member["number"].cast("variant"), member["text"].cast("variant"))
+        labels = (member[name].alias(name) for name in ("type", "observedAt", "unitCode"))
+        wrapped = F.to_variant_object(F.struct(value.alias("value"), *labels))
+        return F.struct(member["name"], F.when(member["type"].isNull(), value).otherwise(wrapped))
+
+    return F.to_variant_object(F.map_from_entries(F.transform(members, entry)))

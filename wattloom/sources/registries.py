@@ -100,15 +100,19 @@ def read_registry_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def folds_input_names(spark: SparkSession) -> bool:
+    """Whether input names are lower-cased before they are bound."""
+    return spark.conf.get(LOWER_CASE_INPUTS_SETTING, "false") == "true"
+
+
 def parse_registries(registries: DataFrame) -> DataFrame:
     """One row per document with what it declares, all of it null if the document isn't ``readable``.
 
     Beside the arrays ``models``, ``applications`` and ``repeated_ids`` come two maps: ``edges`` from a model
     id to its dependencies, and ``producers`` from an output name to the last model that declares it.
     """
-    settings = registries.sparkSession.conf
-    prefix = settings.get(MODEL_ID_PREFIX_SETTING, DEFAULT_MODEL_ID_PREFIX)
-    input_name = "lower(input.name)" if settings.get(LOWER_CASE_INPUTS_SETTING, "false") == "true" else "input.name"
+    prefix = registries.sparkSession.conf.get(MODEL_ID_PREFIX_SETTING, DEFAULT_MODEL_ID_PREFIX)
+    input_name = "lower(input.name)" if folds_input_names(registries.sparkSession) else "input.name"
 
     def names_a_model(item: Column) -> Column:
         return (item["kind"] == "model") & item["input_source"].startswith(prefix)

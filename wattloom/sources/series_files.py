@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.entity_ids import series_entity_id
-from wattloom.functions.projection import with_columns_once
+from wattloom.functions.projection import let, with_columns_once
 from wattloom.functions.text import parse_number, parse_time, split_cells
-from wattloom.runtime import task_count
+from wattloom.runtime import task_count, use_all_cores
 from wattloom.sources.files import ONLY_SITE, read_text_files
 from wattloom.vocabulary import DEVICE
 
@@ -33,6 +33,7 @@ EVENT_COLUMNS = [
 
 _SERIES_COLUMNS = ["series_id", "site_id", "entity_id", "entity_type", "property_name", "unit_code"]
 _BLOCK_LINES = 1_000
+_LONG_FILE_BYTES = 50_000
 
 
 def read_export_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
@@ -120,15 +121,26 @@ def load_report(catalog: DataFrame, files: DataFrame, lines: DataFrame) -> DataF
 
 def initial_values(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """Per series: the first good value in file order, under ``time`` and the catalog's column; else 0."""
-    lines = _data_lines(catalog, files, F.lit("time"), _catalogued_column())
-    typed = with_columns_once(
-        lines, reading=parse_number(F.get("value_cells", 0)), observed_at=parse_time(F.trim("time_cell"))
+
+    def typed(cells: Column) -> Column:
+        reading, time = (F.get(cells, F.col(position)) for position in ("value_pos", "time_pos"))
+        return F.struct(parse_number(reading).alias("reading"), parse_time(F.trim(time)).alias("observed_at"))
+
+    def if_good(value: Column) -> Column:
+        return F.when(value["reading"].isNotNull() & value["observed_at"].isNotNull(), value)
+
+    # Lines after the first good one are passed over unparsed.
+    first = F.aggregate(
+        F.slice("lines", 2, F.size("lines")),
+        F.lit(None).cast("struct<reading double, observed_at timestamp_ntz>"),
+        lambda found, line: F.coalesce(found, let(let(split_cells(line), typed), if_good)),
     )
-    firsts = (
-        typed.dropna(subset=["reading", "observed_at"])
-        .groupBy("series_id")
-        .agg(*(F.min_by(name, "line_no").alias(name) for name in ("reading", "observed_at")))
+    located = with_columns_once(
+        _with_header(files.join(catalog, FILE_KEY)),
+        value_pos=_position(F.col("value_column")),
+        time_pos=_position(F.lit("time")),
     )
+    firsts = with_columns_once(located, first=first).select("series_id", "first.*")
     return catalog.join(firsts, "series_id", "left").select(
         "series_id",
         "site_id",
@@ -150,6 +162,10 @@ def _undoubled(name: Column) -> Column:
     return F.replace(name, F.lit('""'), F.lit('"'))
 
 
+def _position(header_name: Column) -> Column:
+    return F.array_position("header", header_name).cast("int") - 1
+
+
 def _time_column() -> Column:
     return F.get(F.array_intersect(F.lit(TIME_HEADERS), "header"), 0)
 
@@ -168,13 +184,10 @@ def _data_lines(
 ) -> DataFrame:
     """The non-empty lines of each series with the cells under the given headers.
 
-    ``time_cell`` is null only if the header lacks the time column. Files are dealt out in blocks of lines,
-    so that one huge export is parsed by many tasks.
+    ``time_cell`` is null only if the header lacks the time column. Long files are dealt out in blocks of lines,
+    so that one huge export is parsed by many tasks. The others are parsed where they meet their series.
     """
 
-    def position(name: Column) -> Column:
-        return F.array_position("header", name).cast("int") - 1
-
     def cell(index: Column) -> Column:
         return F.coalesce(F.get("cells", index), F.lit(""))
 
@@ -183,12 +196,18 @@ def _data_lines(
         first_line_numbers,
         lambda start: F.struct(start.alias("first_line_no"), F.slice("lines", start, _BLOCK_LINES).alias("block")),
     )
-    blocks = (
-        _with_header(files.join(catalog.withColumn("entity_id", series_entity_id()), FILE_KEY))
-        .withColumns({"time_pos": position(time_column), "value_pos": F.transform(value_columns, position)})
-        .select(*_SERIES_COLUMNS, *keep, "time_pos", "value_pos", F.inline(line_blocks))
-        .repartition(task_count(files.sparkSession), "series_id", "first_line_no")
-    )
+
+    def blocks_of(some_files: DataFrame) -> DataFrame:
+        positions = {"time_pos": _position(time_column), "value_pos": F.transform(value_columns, _position)}
+        return (
+            _with_header(some_files.join(catalog.withColumn("entity_id", series_entity_id()), FILE_KEY))
+            .withColumns(positions)
+            .select(*_SERIES_COLUMNS, *keep, *positions, F.inline(line_blocks))
+        )
+
+    is_long = F.octet_length("csv_text") > _LONG_FILE_BYTES
+    dealt = blocks_of(files.where(is_long)).repartition(task_count(files.sparkSession), "series_id", "first_line_no")
+    blocks = blocks_of(use_all_cores(files, "file_id").where(~is_long)).union(dealt)
     lines = blocks.select("*", F.posexplode("block").alias("offset", "line_text")).where(F.col("line_text") != "")
     return with_columns_once(lines, cells=split_cells(F.col("line_text"))).select(
         *_SERIES_COLUMNS,

@@ -26,7 +26,8 @@ SCHEMAS = {
     "twin_entities": (
         "site_id bigint, entity_id string, entity_type string, display_name string, notes string,"
         " ref_building string, ref_floor string, ref_room string,"
-        " attrs array<struct<property_name string, reading double, unit_code string, observed_at timestamp_ntz>>"
+        " attrs array<struct<property_name string, reading double, unit_code string, observed_at timestamp_ntz>>,"
+        " category string"
     ),
     "twin_subscriptions": "subscription_id bigint, site_id bigint, entity_type string, watched array<string>",
     "readings": (
@@ -51,6 +52,11 @@ SCHEMAS = {
     "fallback_defaults": "feature_name string, domain_default double, sensor_default double",
 }
 
+# The columns of a daily table that are no measurements.
+_DAILY_TYPES = {"site_id": "bigint", "obs_date": "date", "day_name": "string"} | dict.fromkeys(
+    ("day_of_week", "is_weekend", "month", "day_of_month"), "int"
+)
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a table lies in a folder of tables. It may be one file or a folder of files."""
@@ -67,6 +73,13 @@ def read_csv_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.csv(location, schema=SCHEMAS[name], header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 
 
+def read_daily_csv(spark: SparkSession, location: str) -> DataFrame:
+    """A daily table from CSV, with whatever device, room and calendar columns its header names."""
+    header = spark.read.csv(location, header=True, escape='"').columns
+    schema = ", ".join(f"`{name}` {_DAILY_TYPES.get(name, 'double')}" for name in header)
+    return spark.read.csv(location, schema=schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
 def read_json_table(spark: SparkSession, location: str, name: str, *, streaming: bool = False) -> DataFrame:
     """A table from JSON lines, in which absent columns are null. Malformed lines fail the read."""
     reader = spark.readStream if streaming else spark.read

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.dates import instant_as_date, wall_time_as_instant
 from wattloom.functions.entity_ids import id_parts
 from wattloom.operators import daily, outliers
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, latest_per, with_values
-from wattloom.operators.subscriptions import with_entity_state
+from wattloom.operators.lookup import Lookup
+from wattloom.operators.subscriptions import watched_with_state
 from wattloom.operators.twin_state import STATE_FIELDS
-from wattloom.runtime import checkpoint, lookup_table
+from wattloom.runtime import checkpoint
 from wattloom.sources import series_files as exports
 from wattloom.sources.batch_tables import AppendTable, UpsertTable
 from wattloom.sources.notifications import entity_json, notification_json
-from wattloom.streaming.job import StreamJob, append, checkpointed, in_arrival_order, maintain
+from wattloom.streaming.job import StreamJob, append, checkpointed, each_row_once, maintain
 from wattloom.vocabulary import POWER_PROPERTY
 
 # The exports hold means of 684-minute buckets, counted from 04:00 wall time on 1 January 1970.
 BUCKET_WIDTH = "684 minutes"
 BUCKET_OFFSET = "4 hours"
 
+_DAY_COLUMNS = [*SERIES_KEY, "obs_date", "reading", "observed_at"]
+
 
 def export_events(series_files: DataFrame, series_catalog: DataFrame, output: str) -> StreamJob:
     """Append the typed ``events`` of every arriving CSV export, each file exactly once."""
@@ -36,52 +40,67 @@ def latest_state(readings: DataFrame, output: str) -> StreamJob:
 
 def daily_last(readings: DataFrame, output: str) -> StreamJob:
     """Keep the last reading of every entity, property and day in ``days``, however late a row comes."""
-    key = [*SERIES_KEY, "obs_date"]
-    days = daily.last_of_day(with_values(readings), "update_id")
-    return maintain(days.select(*key, "reading", "observed_at"), key, output, "days")
+    days = UpsertTable(readings.sparkSession, f"{output}/days", [*SERIES_KEY, "obs_date"], day=F.col("obs_date"))
+    writer = checkpointed(with_values(readings), output).foreachBatch(partial(days.merge, reduce=_last_of_day))
+    return StreamJob(writer, lambda: days.read().select(_DAY_COLUMNS))
 
 
 def closed_days(readings: DataFrame, output: str, grace: str = "1 day") -> StreamJob:
     """Append each entity's last reading of a day to ``days`` once, when the feed is ``grace`` past that day's end.
 
-    The day is then dropped from the state, which so stays bounded; rows that come later still are ignored.
+    Only the ``open_days`` are carried from batch to batch. Rows of days that are closed are kept in ``late_rows``.
     """
-    timed = with_values(readings).withColumn("event_time", wall_time_as_instant(F.col("observed_at")))
-    day = F.window("event_time", "1 day")
-    days = latest_per(timed.withWatermark("event_time", grace), [*SERIES_KEY, day], TIME_ORDER, "reading")
-    obs_date = instant_as_date(F.col("window.start")).alias("obs_date")
-    return append(days.select(*SERIES_KEY, obs_date, "reading", "observed_at"), output, "days")
+    spark = readings.sparkSession
+    closed, still_open, late = (AppendTable(spark, f"{output}/{name}") for name in ("days", "open_days", "late_rows"))
+
+    def closed_by(days: DataFrame) -> Column:
+        first_open = days.agg((F.max("observed_at") - F.expr(f"INTERVAL {grace}")).cast("date")).first()[0]
+        return F.col("observed_at").cast("date") < first_open if first_open else F.lit(False)
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        counted, is_late = batch, F.lit(False)
+        if previous := still_open.pieces(before=batch_id)[-1:]:
+            carried = still_open.read_pieces(previous)
+            is_late = closed_by(carried)
+            counted = batch.where(~is_late).unionByName(carried, allowMissingColumns=True)
+        late.write(batch.where(is_late), batch_id)
+        days = checkpoint(_last_of_day(counted))
+        is_closed = closed_by(days)
+        closed.write(days.where(is_closed).select(_DAY_COLUMNS), batch_id)
+        still_open.write(days.where(~is_closed), batch_id)
+
+    return StreamJob(checkpointed(with_values(readings), output).foreachBatch(close), closed.read)
 
 
 def bucket_means(readings: DataFrame, output: str) -> StreamJob:
     """Keep the mean of every series per fixed-width time bucket in ``means``, counting each update once."""
-    updates = with_values(readings).select("update_id", *SERIES_KEY, "observed_at", "reading")
-    means = (
-        updates.dropDuplicates(["update_id"])
-        .groupBy(*SERIES_KEY, F.window("observed_at", BUCKET_WIDTH, startTime=BUCKET_OFFSET))
-        .agg(F.count("*").alias("updates"), F.avg("reading").alias("mean_value"))
-        .select(*SERIES_KEY, F.col("window.start").alias("bucket_start"), "updates", "mean_value")
-    )
-    return maintain(means, [*SERIES_KEY, "bucket_start"], output, "means")
+    key = [*SERIES_KEY, "bucket_start"]
+    means = UpsertTable(readings.sparkSession, f"{output}/means", key, day=F.col("bucket_start"))
+
+    def pooled(parts: DataFrame) -> DataFrame:
+        mean = F.sum(F.col("mean_value") * F.col("updates")) / F.sum("updates")
+        return parts.groupBy(key).agg(F.sum("updates").alias("updates"), mean.alias("mean_value"))
+
+    def add(updates: DataFrame, batch_id: int) -> None:
+        bucketed = updates.withColumn("bucket", F.window("observed_at", BUCKET_WIDTH, startTime=BUCKET_OFFSET))
+        singles = {"bucket_start": F.col("bucket.start"), "updates": F.lit(1), "mean_value": F.col("reading")}
+        means.merge(bucketed.withColumns(singles), batch_id, pooled)
+
+    return StreamJob(each_row_once(with_values(readings), "update_id", "observed_at", output, add), means.read)
 
 
 def outlier_alerts(readings: DataFrame, site_days: DataFrame, output: str) -> StreamJob:
     """Append to ``alerts``, once per update, each power reading outside the bounds of its device's daily history."""
-    bounds = lookup_table(outliers.device_bounds(site_days))
-    alerts = AppendTable(readings.sparkSession, f"{output}/alerts")
+    bounds = checkpoint(outliers.device_bounds(site_days))
+    alerts = AppendTable(readings.sparkSession, f"{output}/alerts", day=F.col("observed_at"))
     columns = ["update_id", *ENTITY_KEY, "observed_at", "reading", "bounds.lower_bound", "bounds.upper_bound"]
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        raised = (
-            batch.withColumn("device_name", id_parts(F.col("entity_id"))["id_name"])
-            .join(bounds, ["site_id", "device_name"])
-            .where(outliers.is_outside(F.col("reading"), F.col("bounds")))
-            .select(columns)
-            .distinct()
-        )
-        if alerts.batch_ids(before=batch_id):
-            raised = raised.join(alerts.read(before=batch_id), "update_id", "left_anti")
-        alerts.write(raised, batch_id)
+        named = batch.withColumn("device_name", id_parts(F.col("entity_id"))["id_name"])
+        bounded = Lookup.for_rows(named, bounds, "site_id", "device_name").attach_to(named)
+        outside = bounded.where(outliers.is_outside(F.col("reading"), F.col("bounds")))
+        raised = checkpoint(outside.select(columns).distinct())
+        alerts.write(alerts.unseen(raised, "update_id", before=batch_id), batch_id)
 
     power = with_values(readings).where(F.col("property_name") == POWER_PROPERTY)
     return StreamJob(checkpointed(power, output).foreachBatch(raise_alerts), alerts.read)
@@ -90,23 +109,27 @@ def outlier_alerts(readings: DataFrame, site_days: DataFrame, output: str) -> St
 def change_notifications(readings: DataFrame, twin_subscriptions: DataFrame, output: str) -> StreamJob:
     """Append one of the ``messages`` per subscription and watched update, with the entity's whole state.
 
-    A message holds that state both as a notification body and typed. Batches must follow ``update_id``.
-    The state between them is a table rather than a state store, so that one busy entity can be split over tasks.
+    A message holds that state both as a notification body and typed. A batch applies in the order of ``update_id``,
+    after all earlier batches, so an update that was overtaken still counts when it comes. The state between batches
+    is a table rather than a state store, so that one busy entity can be split over tasks.
     """
     spark = readings.sparkSession
     state = UpsertTable(spark, f"{output}/state", SERIES_KEY)
     messages = AppendTable(spark, f"{output}/messages")
 
     def notify(updates: DataFrame, batch_id: int) -> None:
-        history = updates.withColumn("is_new", F.lit(True))
+        earlier = None
         if state.exists(before=batch_id):
             entities = updates.select(ENTITY_KEY).distinct()
-            earlier = state.read(batch_id, only=lambda rows: rows.join(entities, ENTITY_KEY, "left_semi"))
-            history = history.unionByName(checkpoint(earlier), allowMissingColumns=True)
-        messages.write(_messages(with_entity_state(history, twin_subscriptions).where("is_new")), batch_id)
+            earlier = checkpoint(state.read(batch_id, only=lambda rows: rows.join(entities, ENTITY_KEY, "left_semi")))
+        messages.write(_messages(watched_with_state(updates, twin_subscriptions, earlier)), batch_id)
         state.upsert(latest_per(updates, SERIES_KEY, ["update_id"], "entity_type", *STATE_FIELDS), batch_id)
 
-    return StreamJob(in_arrival_order(with_values(readings), "update_id", output, notify), messages.read)
+    return StreamJob(each_row_once(with_values(readings), "update_id", "observed_at", output, notify), messages.read)
+
+
+def _last_of_day(rows: DataFrame) -> DataFrame:
+    return daily.last_of_day(rows, "update_id")
 
 
 def _messages(changes: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.operators.ordering import arrival_batches
 from wattloom.runtime import scratch_folder, task_count
-from wattloom.sources.batch_tables import Progress, UpsertTable
+from wattloom.sources.batch_tables import AppendTable, UpsertTable
 from wattloom.sources.files import make_folder, matching_paths
 from wattloom.sources.tables import SCHEMAS
 
@@ -52,23 +53,23 @@ def append(rows: DataFrame, output: str, name: str, *partition_by: str) -> Strea
     return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
-def in_arrival_order(
-    stream: DataFrame, id_column: str, output: str, process: Callable[[DataFrame, int], None]
+def each_row_once(
+    stream: DataFrame, id_column: str, time_column: str, output: str, process: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands ``process`` the new rows of each batch, each once. Batches must follow ``id_column``.
+    """A writer that hands ``process`` the rows of each batch whose id it has not seen, in whatever order they come.
 
     The rows are staged as a table first. Unlike a micro-batch, that can be scanned often and column by column,
     and it belongs to the job's own session, whose Python workers and generated code outlast a restart.
     """
     spark = stream.sparkSession
-    progress = Progress(spark, f"{output}/progress", id_column)
-    staging = f"{output}/current_batch"
+    seen = AppendTable(spark, f"{output}/progress", day=F.col(time_column))
+    staging = scratch_folder(spark, "batch")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        progress.unseen(batch, batch_id).distinct().write.parquet(staging, mode="overwrite")
+        seen.unseen(batch, id_column, before=batch_id).distinct().write.parquet(staging, mode="overwrite")
         rows = spark.read.schema(batch.schema).parquet(staging)
         process(rows, batch_id)
-        progress.record(rows, batch_id)
+        seen.write(rows.select(id_column, time_column), batch_id)
 
     return checkpointed(stream, output).foreachBatch(run)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import parse_time
 from wattloom.operators.feed import SERIES_KEY
-from wattloom.sources.batch_tables import AppendTable
+from wattloom.sources.batch_tables import AppendTable, UpsertTable
 from wattloom.sources.notifications import body_entities, body_properties, is_timed, parse_bodies
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
 from wattloom.streaming.job import StreamJob, checkpointed, maintain
@@ -45,15 +47,20 @@ def export_properties(notifications: DataFrame, output: str) -> StreamJob:
 def distinct_readings(notifications: DataFrame, output: str) -> StreamJob:
     """Keep each observation once in ``readings``, with its last value and the number of copies seen."""
     key = [*SERIES_KEY, "observed_at"]
-    numeric = body_properties(parse_bodies(notifications)).dropna(subset="reading")
-    arrival = F.struct("notification_id", "entity_pos")
-    observations = (
-        with_columns_once(numeric, observed_at=parse_time(F.col("observed_text")))
-        .dropna(subset="observed_at")
-        .groupBy(key)
-        .agg(*(F.max_by(name, arrival).alias(name) for name in ("reading", "unit_code")), F.count("*").alias("copies"))
-    )
-    return maintain(observations, key, output, "readings")
+    readings = UpsertTable(notifications.sparkSession, f"{output}/readings", key, day=F.col("observed_at"))
+    occurrences = with_columns_once(
+        body_properties(parse_bodies(notifications)).dropna(subset="reading"),
+        observed_at=parse_time(F.col("observed_text")),
+        arrival=F.struct("notification_id", "entity_pos"),
+        copies=F.lit(1),
+    ).dropna(subset="observed_at")
+
+    def once(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct("arrival", "reading", "unit_code")).alias("last")
+        return rows.groupBy(key).agg(last, F.sum("copies").alias("copies")).select(*key, "last.*", "copies")
+
+    writer = checkpointed(occurrences, output).foreachBatch(partial(readings.merge, reduce=once))
+    return StreamJob(writer, lambda: readings.read().drop("arrival"))
 
 
 def counters(notifications: DataFrame, output: str) -> StreamJob:

@@ -9,7 +9,7 @@ from wattloom.operators import answers, scoring
 from wattloom.operators.scoring import BY_ARRIVAL, HISTORY_KEY, Cascades
 from wattloom.runtime import checkpoint
 from wattloom.sources.batch_tables import AppendTable, UpsertTable
-from wattloom.streaming.job import StreamJob, in_arrival_order
+from wattloom.streaming.job import StreamJob, each_row_once
 from wattloom.vocabulary import REQUEST_FEATURES
 
 _MEMORY_KEY = [*HISTORY_KEY, "is_prediction", "name"]
@@ -22,8 +22,9 @@ def serve_requests(
     fallback_defaults: DataFrame,
     output: str,
 ) -> StreamJob:
-    """Append the ``answers`` to requests that arrive in the order of their ids, each request once.
+    """Append the ``answers`` to requests as they arrive, each request once.
 
+    A batch is served in the order of its ids. A request that comes after a later one sees all that came before it.
     Sensor values and predictions are kept in the table ``last_known``, so they outlast batches and restarts.
     """
     spark = prediction_requests.sparkSession
@@ -43,7 +44,7 @@ def serve_requests(
         answered.write(answers.by_output(scored), batch_id)
         last_known.upsert(_latest_values(requests, scored), batch_id)
 
-    return StreamJob(in_arrival_order(prediction_requests, "request_id", output, serve), answered.read)
+    return StreamJob(each_row_once(prediction_requests, "request_id", "requested_at", output, serve), answered.read)
 
 
 def _latest_values(requests: DataFrame, scored: DataFrame) -> DataFrame:
