@@ -5,6 +5,7 @@ Everything here is built from Spark's own functions, and a text is judged within
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from wattloom.operators.lookup import USES, Lookup
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW_WORDS = 5
 
+_START_BITS = 31
 _SYMBOL = "[#*$%&|<>]"
 # Spaces and letters that aren't capitals are the bulk of a text. The other classes are counted in what remains.
 _BULK = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
@@ -178,26 +180,42 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts have no window twice, which a hash set shows. In the others, sorting brings equal ones together."""
+    """Most texts have no window's hash twice. In the others, the windows that share a hash are compared as text."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
+    # Inside a lambda, slice() would copy the whole array for every window.
+    def window(items: Column, start: Column) -> list[Column]:
+        return [items[start], *(items[start + step] for step in range(1, WINDOW_WORDS))]
+
+    def window_hashes(word_hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+        return F.transform(starts, lambda start: F.xxhash64(*window(word_hashes, start)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt(key: Column) -> Column:
+        start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(words, start)).alias("text"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         up_to_next = F.transform(starts, lambda start, n: F.least(F.get(starts, n + 1) - start, F.lit(WINDOW_WORDS)))
         return array_sum(up_to_next)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        covered = let(let(F.sort_array(placed), repeated_starts), words_covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered)
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
+        suspects = _with_twin(keys, lambda key: F.shiftright(key, _START_BITS))
+        repeated = _with_twin(F.transform(suspects, spelt), lambda entry: entry["text"])
+        covered = let(F.sort_array(repeated["start"]), words_covered)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered)
+
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(hashes, count)), F.lit(0).cast("long"))
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key, by which they must sort, with another."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, index - 1))) | (key(entry) == key(F.get(ordered, index + 1)))
 
-    # Inside a lambda, slice() would copy all the words for every window.
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", words[start], *(words[start + step] for step in range(1, WINDOW_WORDS)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_at)
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, count)), F.lit(0).cast("long"))
+    return let(F.sort_array(entries), beside_an_equal)
