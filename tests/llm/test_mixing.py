@@ -51,8 +51,8 @@ def test_the_sequence_follows_the_schedules_at_every_moment(frame, shuffled_look
     schedules = {"fading": [4.0, 0.0], "late": [0.0, 0.0, 0.0, 6.0], None: [1.0], "pausing": [2.0, 0.0, 0.0, 2.0]}
     chance = random.Random(11)
     rows = [(n, chance.choice([*schedules, "fading"]), chance.randint(1, 20)) for n in range(2000)]
-    mixed = mix_sources(frame(DOCUMENTS, rows), frame(SCHEDULES, list(schedules.items())), F.col("tokens"), max_epochs=3)
-    uses = records(mixed)
+    curriculum = frame(SCHEDULES, list(schedules.items()))
+    uses = records(mix_sources(frame(DOCUMENTS, rows), curriculum, F.col("tokens"), max_epochs=3))
     assert [use["position"] for use in uses] == sorted(use["position"] for use in uses)
     assert sum(use["size"] for use in uses) == pytest.approx(sum(tokens for *_, tokens in rows), abs=40)
 
@@ -69,7 +69,8 @@ def test_odd_rows_and_schedules(frame):
     rows = [(n % 3 or None, "a", text, "mine", "old") for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)] * 2)]
     rows += [(20, source, "some words", "mine", "old") for source in ("unscheduled", "negative", "blank")]
     documents = frame("doc_id long, source string, text string, weights string, position string", rows)
-    schedules = frame(SCHEDULES, [("a", [1.0, None]), ("a", [0.0]), ("negative", [-1.0]), ("blank", None), ("x", [9.0])])
+    weights = [("a", [1.0, None]), ("a", [0.0]), ("negative", [-1.0]), ("blank", None), ("absent", [9.0])]
+    schedules = frame(SCHEDULES, weights)
     mixed = mix_sources(documents, schedules, F.size(words_of("text")), budget=5, max_epochs=2, keep_unused=True)
     expected = [
         (*row[:4], epoch)
