@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order: filter, deduplicate, mix and encode.
+"""From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All but the last
 return the columns of the documents.
@@ -61,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is stored as Parquet in the shared folder and read again.
 
     Columns beyond those of the documents pass through unchanged, whatever their names, until the last stage.
-    A stage that keeps nothing hands on an empty table.
+    A stage that keeps nothing hands on an empty table. The training order is that of the mixing stage's files,
+    taken by name; Spark may read them in another, so the encoded rows don't keep it.
     """
     folder = scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
