@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, records, stored_records
 from tests.llm.corpora import FUNCTION_WORDS, ODD_TEXTS, junk, prose, runs_python
-from wattloom.llm import queries
+from wattloom.llm import quality_rules, queries
 from wattloom.llm.quality_rules import MEASURES, jensen_shannon_distance, judge_quality, language_references
 
 DOCUMENTS = "text string, lang string"
@@ -77,6 +77,18 @@ def test_divergence_and_its_guards_with_a_third_of_the_rows_junk(frame, shuffled
     assert_same_rows(judged.select("name", "kept"), [(name, kept) for name, *_, kept in cases])
 
 
+@pytest.mark.parametrize("buckets", [2, 2**13])
+def test_common_words_and_their_shares_are_exact_however_words_collide(frame, monkeypatch, buckets):
+    monkeypatch.setattr(quality_rules, "_WORD_BUCKETS", buckets)
+    texts = [prose(n) + " most" * (n <= 10) + " half half" * (n < 10) + " burst" * 999 * (n == 0) for n in range(20)]
+    (reference,) = records(language_references(frame(DOCUMENTS, [(text, "en") for text in texts])))
+    spread = Counter(word for text in texts for word in set(text.split()) if word.isalpha())
+    common = sorted((word for word in spread if spread[word] > 10), key=lambda word: (-spread[word], word))
+    words = " ".join(texts).split()
+    assert "most" in common and reference["common_words"] == common
+    assert reference["word_shares"][:-1] == pytest.approx([words.count(word) / len(words) for word in common])
+
+
 def test_distance_at_known_points(frame):
     cases = [([1, 3], [2, 6], 0.0), ([5, 0], [0, 1], 1.0), ([1, 1, 0], [0, 1, 1], 0.5**0.5)]
     cases += [([0, 0], [1, 1], None), ([1, 1], None, None)]

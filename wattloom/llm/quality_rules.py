@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from wattloom.functions.projection import let, with_columns_once
 from wattloom.llm.columns import WHITE_SPACE, array_sum, or_empty, restored, set_aside, words_of
 from wattloom.operators.lookup import USES, Lookup
+from wattloom.runtime import checkpoint
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW_WORDS = 5
 
 _START_BITS = 31
+_WORD_BUCKETS = 2**13
+_TOTALS_BUCKET = -1
 _SYMBOL = "[#*$%&|<>]"
 # Spaces and letters that aren't capitals are the bulk of a text. The other classes are counted in what remains.
 _BULK = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
@@ -104,7 +107,7 @@ def language_references(documents: DataFrame, rules: QualityRules = DEFAULT_RULE
     """
     texts = documents.select("lang", "text").where(F.length("text") >= rules.min_chars_to_compare)
     classes = _class_references(texts).where(F.col(USES) >= rules.min_reference_texts)
-    return classes.join(_word_references(texts, rules.common_words), "lang", "left")
+    return classes.join(_word_references(texts, rules), "lang", "left")
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -128,23 +131,23 @@ def _class_references(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang").agg(F.count("*").alias(USES), F.array(*medians).alias("class_shares"))
 
 
-def _word_references(texts: DataFrame, limit: int) -> DataFrame:
-    """One pass counts the texts and occurrences of every word. An empty word in each text carries the totals."""
+def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Count the texts and occurrences of words that can be common. An empty word in each text carries the totals."""
     split = with_columns_once(texts, words=words_of("text"))
-    split = with_columns_once(split, distinct=F.array_distinct("words"))
-    entries = split.select(
-        "lang",
-        F.size("words").alias("word_count"),
-        F.size("distinct").alias("distinct_count"),
-        F.concat(F.array(F.lit("")), "distinct", "words").alias("entries"),
-    ).select("lang", "word_count", "distinct_count", F.posexplode_outer("entries").alias("place", "word"))
-    is_first = F.col("place") <= F.col("distinct_count")
-    occurrences = F.when(F.col("place") == 0, F.col("word_count")).otherwise((~is_first).cast("int"))
+    lists = F.posexplode(F.array(_once_each(F.col("words")), "words")).alias("list_no", "listed")
+    entries = (
+        split.select("lang", F.size("words").alias("word_count"), lists)
+        .select("lang", "word_count", "list_no", F.explode_outer("listed").alias("word"))
+        .join(F.broadcast(_busy_buckets(texts, rules)), _bucket_of(F.col("word")) == F.col("bucket"), "left_semi")
+    )
+    is_first = F.col("list_no") == 0
+    occurrences = F.when(F.col("word") == "", F.col("word_count")).otherwise(F.col("list_no"))
     counts = entries.groupBy("lang", "word").agg(F.count_if(is_first).alias("texts"), F.sum(occurrences).alias("n"))
 
     spread = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z"), F.col("texts")).otherwise(0)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("texts"), "word"))
-    leading = counts.withColumn("texts", spread).withColumn("rank", rank).where(F.col("rank") <= limit + 1)
+    ranked = counts.withColumn("texts", spread).withColumn("rank", rank)
+    leading = ranked.where(F.col("rank") <= rules.common_words + 1)
     top = leading.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "texts", "n"))).alias("top"))
     totals = F.col("top")[0]
     common = F.filter("top", lambda entry: (entry["rank"] > 1) & (2 * entry["texts"] > totals["texts"]))
@@ -153,6 +156,27 @@ def _word_references(texts: DataFrame, limit: int) -> DataFrame:
     return top.select("lang", common["word"].alias("common_words"), shares.alias("word_shares"))
 
 
+def _busy_buckets(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Those of a fixed number of hash buckets that can hold a word which is in over half a language's texts.
+
+    A bucket's count is never below that of any of its words, so no common word is missed, and the long tail of the
+    vocabulary need not be shuffled (Fang et al., 1998).
+    """
+    entries = texts.select("lang", F.explode_outer(_once_each(words_of("text"))).alias("word"))
+    counts = entries.groupBy("lang", _bucket_of(F.col("word")).alias("bucket")).count()
+    total = F.max(F.when(F.col("bucket") == _TOTALS_BUCKET, F.col("count"))).over(Window.partitionBy("lang"))
+    is_busy = (2 * F.col("count") > F.col("texts")) & (F.col("texts") >= rules.min_reference_texts)
+    return checkpoint(counts.withColumn("texts", total).where(is_busy).select("bucket").distinct())
+
+
+def _once_each(words: Column) -> Column:
+    return F.array_union(F.array(F.lit("")), words)
+
+
+def _bucket_of(word: Column) -> Column:
+    return F.when(word == "", _TOTALS_BUCKET).otherwise(F.hash(word).bitwiseAND(_WORD_BUCKETS - 1))
+
+
 def _characters_in(text: Column, runs: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, runs, ""))
 
