@@ -79,8 +79,10 @@ def test_the_fleet_holds_out_exactly_a_fifth(spark, rows, monkeypatch):
     days = spark.range(rows).selectExpr(
         "id div 100 AS site_id", "date_add(DATE'2025-01-01', int(id % 100)) AS obs_date"
     )
-    split = holdout.split_all_sites(days)
-    assert (split.samples, days.where(split.held_out).count()) == (rows, math.ceil(rows / 5))
+    selections = [F.lit(True), F.lit(False), F.col("site_id") > 0]
+    splits = holdout.split_all_sites(days, selections)
+    for selected, count, split in zip(selections, (rows, 0, max(rows - 100, 0)), splits, strict=True):
+        assert (split.samples, days.where(selected & split.held_out).count()) == (count, math.ceil(count / 5))
 
 
 def test_features_without_noise_equal_their_sql(spark, folder):

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattloom.functions.numeric import clip
+from wattloom.functions.projection import named
 from wattloom.kernels.site_training import ForestSettings
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.holdout import SETTINGS, center_and_spread, split_all_sites
@@ -46,6 +47,15 @@ class _Regressor(RandomForestRegressor):
         return _Forest(java_model)
 
 
+@dataclass(frozen=True)
+class Regression:
+    """What a model is to learn, and whether its inputs are standardised first."""
+
+    inputs: list[Column]
+    target: Column
+    scaled: bool
+
+
 @dataclass
 class FleetModel:
     """A model over all sites. With too few complete rows it has no forest and predicts null."""
@@ -87,42 +97,31 @@ class TrainedCascades:
 def fit_model(
     days: DataFrame, inputs: list[Column], target: Column, *, scaled: bool, settings: ForestSettings = SETTINGS
 ) -> FleetModel:
-    """Hold out a fifth of the complete days and fit scaler and forest on the others.
+    """The :func:`fit_models` of a single regression."""
+    return fit_models(days, [Regression(inputs, target, scaled)], settings)[0]
 
-    The model's ``held_out`` is null on days that lack an input or the target.
-    """
-    is_complete = _all_present([*inputs, target])
-    split = split_all_sites(days.where(is_complete), settings)
-    model = FleetModel(inputs, target, split.samples, F.when(is_complete, split.held_out))
-    if split.samples < settings.min_samples:
-        return model
-
-    training = days.where(~model.held_out)
-    centers, spreads = zip(*map(center_and_spread, inputs))
-    statistics = F.avg(target), F.array(F.min(target), F.max(target)), F.array(*centers), F.array(*spreads)
-    model.training_mean, model.target_range, *scaler = training.agg(*statistics).first()
-    if scaled:
-        model.centers, model.spreads = scaler
 
-    # MLlib draws its samples per partition and position, so both are made a function of the data. Days with like
-    # targets also take like paths through the trees, which the CPU cache rewards.
-    partitions = math.ceil(min(split.samples / _MIN_ROWS_PER_TASK, math.sqrt(split.samples) / _ROOT_ROWS_PER_TASK))
-    examples = (
-        training.select(*DAY_KEY, model.vector().alias("_inputs"), target.cast("double").alias("_target"))
-        .repartition(partitions, *DAY_KEY)
-        .sortWithinPartitions("_target", *DAY_KEY)
-    )
-    regressor = _Regressor(
-        featuresCol="_inputs",
-        labelCol="_target",
-        predictionCol="_prediction",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        featureSubsetStrategy="all",
-    )
-    model.forest = regressor.fit(examples)
-    return model
+def fit_models(days: DataFrame, regressions: list[Regression], settings: ForestSettings = SETTINGS) -> list[FleetModel]:
+    """For each regression, hold out a fifth of its complete days and fit scaler and forest on the others.
+
+    A model's ``held_out`` is null on days that lack an input or the target. The splits and statistics of all
+    models come from the same scans, and their forests are fitted at the same time.
+    """
+    complete = [_all_present([*regression.inputs, regression.target]) for regression in regressions]
+    models = [
+        FleetModel(regression.inputs, regression.target, split.samples, F.when(is_complete, split.held_out))
+        for regression, is_complete, split in zip(regressions, complete, split_all_sites(days, complete, settings))
+    ]
+    trainable = {number: model for number, model in enumerate(models) if model.samples >= settings.min_samples}
+    for number, (target, *inputs) in _training_statistics(days, trainable):
+        model = models[number]
+        model.training_mean, model.target_range = target.center, [target.low, target.high]
+        if regressions[number].scaled:
+            model.centers, model.spreads = [item.center for item in inputs], [item.spread for item in inputs]
+    fits = [partial(_fit_forest, days, model, settings) for model in trainable.values()]
+    for model, forest in zip(trainable.values(), concurrently(days.sparkSession, fits)):
+        model.forest = forest
+    return models
 
 
 def stored_form(spark: SparkSession, models: dict[int, FleetModel]) -> DataFrame:
@@ -162,14 +161,13 @@ def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettin
         source = number_of.get((spec.registry_id, item.source_model))
         return F.col(f"predicted_{source}") if source in fitted and fitted[source].forest else F.lit(0.0)
 
-    def fit(number: int) -> FleetModel:
-        spec = candidates[number]
+    def regression(spec: Row) -> Regression:
         inputs = [input_column(spec, item) for item in spec.inputs]
-        return fit_model(days, inputs, F.col(spec.target), scaled=spec.scaler_file is not None, settings=settings)
+        return Regression(inputs, F.col(spec.target), scaled=spec.scaler_file is not None)
 
     for _, level in groupby(number_of.values(), key=lambda number: candidates[number].model_level):
         numbers = list(level)
-        fitted.update(zip(numbers, concurrently(spark, [partial(fit, number) for number in numbers])))
+        fitted.update(zip(numbers, fit_models(days, [regression(candidates[number]) for number in numbers], settings)))
         days = use_all_cores(days, "obs_date")
         for number in numbers:
             days = fitted[number].predict(days, f"predicted_{number}")
@@ -187,6 +185,44 @@ def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettin
     )
 
 
+def _training_statistics(days: DataFrame, models: dict[int, FleetModel]) -> list[Row]:
+    """Each model's number, with the figures of its target and then of its inputs over its training days."""
+    if not models:
+        return []
+    examples = [
+        F.struct(F.lit(number), F.when(~model.held_out, F.array(model.target, *model.inputs)))
+        for number, model in models.items()
+    ]
+    typed = F.array(*(example.cast("struct<number int, cells array<double>>") for example in examples))
+    cells = days.select(F.inline(typed)).select("number", F.posexplode("cells").alias("place", "value"))
+    center, spread = center_and_spread(F.col("value"))
+    figures = {"center": center, "spread": spread, "low": F.min("value"), "high": F.max("value")}
+    columns = cells.groupBy("number", "place").agg(*named(figures))
+    return columns.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("place", *figures)))).collect()
+
+
+def _fit_forest(days: DataFrame, model: FleetModel, settings: ForestSettings) -> RandomForestRegressionModel:
+    # MLlib draws its samples per partition and position, so both are made a function of the data. Days with like
+    # targets also take like paths through the trees, which the CPU cache rewards.
+    partitions = math.ceil(min(model.samples / _MIN_ROWS_PER_TASK, math.sqrt(model.samples) / _ROOT_ROWS_PER_TASK))
+    examples = (
+        days.where(~model.held_out)
+        .select(*DAY_KEY, model.vector().alias("_inputs"), model.target.cast("double").alias("_target"))
+        .repartition(partitions, *DAY_KEY)
+        .sortWithinPartitions("_target", *DAY_KEY)
+    )
+    regressor = _Regressor(
+        featuresCol="_inputs",
+        labelCol="_target",
+        predictionCol="_prediction",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        seed=settings.seed,
+        featureSubsetStrategy="all",
+    )
+    return regressor.fit(examples)
+
+
 def _complete_rows(days: DataFrame, fitted: dict[int, FleetModel]) -> DataFrame:
     outcomes = [
         F.struct(F.lit(number), model.held_out, model.target, f"predicted_{number}", F.lit(model.training_mean))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,32 +41,41 @@ def split_each_site(days: DataFrame) -> DataFrame:
     return days.select(*DAY_KEY, held_out.alias("held_out"), site_rows.alias("site_rows"), test_rows.alias("test_rows"))
 
 
-def split_all_sites(days: DataFrame, settings: ForestSettings = SETTINGS) -> Split:
-    """Hold out exactly a random fifth, rounded up, of all days together, without sorting them.
+def split_all_sites(days: DataFrame, selections: list[Column], settings: ForestSettings = SETTINGS) -> list[Split]:
+    """Hold out exactly a random fifth, rounded up, of the days that each condition selects, without sorting them.
 
-    Histograms over ever more leading bits of the shuffle key close in on the last held-out day.
+    Histograms over ever more leading bits of the shuffle key close in on the last held-out day. All selections
+    share each scan.
     """
     order = F.struct(day_shuffle_key(), *DAY_KEY)
-    candidates = days.select(order.alias("day")).select("day.*")
-    samples = wanted = None
+    flags = F.posexplode(F.array(*selections)).alias("selection", "selected")
+    candidates = days.select(order.alias("day"), flags).where("selected")
+    samples, wanted = Counter(), {}
     for shift in range(64 - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        bucket = F.shiftright("shuffle_key", shift)
-        histogram = sorted(candidates.groupBy(bucket).count().collect())
-        if not histogram:
-            return Split(0, F.lit(False))
-        if samples is None:
-            samples = sum(size for _, size in histogram)
-            wanted = settings.test_rows(samples)
-        for number, size in histogram:
-            if wanted <= size:
-                break
-            wanted -= size
-        candidates = candidates.where(bucket == number)
-        if size <= _MAX_COLLECTED_KEYS:
+        bucket = F.shiftright("day.shuffle_key", shift)
+        histograms = sorted(candidates.groupBy("selection", bucket).count().collect())
+        if not samples:
+            for selection, _, size in histograms:
+                samples[selection] += size
+            wanted = {selection: settings.test_rows(count) for selection, count in samples.items()}
+        chosen, days_left = {}, 0
+        for selection, number, size in histograms:
+            if selection in chosen:
+                continue
+            if wanted[selection] > size:
+                wanted[selection] -= size
+            else:
+                chosen[selection], days_left = number, days_left + size
+        own_bucket = F.lit([chosen.get(selection, 0) for selection in range(len(selections))])[F.col("selection")]
+        candidates = candidates.where(bucket == own_bucket)
+        if days_left <= _MAX_COLLECTED_KEYS:
             break
-    last = sorted(candidates.collect())[wanted - 1]
-    bound = F.struct(*(F.lit(last[field.name]).cast(field.dataType).alias(field.name) for field in candidates.schema))
-    return Split(samples, order <= bound)
+
+    splits = [Split(0, F.lit(False))] * len(selections)
+    for selection, left in candidates.groupBy("selection").agg(F.collect_list("day")).collect():
+        last = F.struct(*map(F.lit, sorted(left)[wanted[selection] - 1])).cast(candidates.schema["day"].dataType)
+        splits[selection] = Split(samples[selection], order <= last)
+    return splits
 
 
 def center_and_spread(value: Column) -> tuple[Column, Column]:
