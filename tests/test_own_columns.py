@@ -1,4 +1,4 @@
-"""A building's own devices and rooms, from the daily table through cleaning into training."""
+"""A building's own devices and rooms, from the daily table through cleaning and training into serving."""
 
 from __future__ import annotations
 
@@ -14,11 +14,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, changed_settings, records, run_sql
-from tests.odd_tables import model_node
+from tests.odd_tables import model_node, write_file
 from wattloom.operators.own_columns import column_name
-from wattloom.plans import daily, training
+from wattloom.plans import daily, serving, training
 from wattloom.queries import cleaning, daily_sql
+from wattloom.sources.model_store import read_model_store
 from wattloom.sources.property_tables import PROPERTY_FOLDER
+from wattloom.sources.tables import read_json_table
+from wattloom.streaming.requests import serve_requests
 
 SPIKE_DAY = 17
 
@@ -47,6 +50,19 @@ def rooms(feed, tmp_path_factory):
     return training.train_room_models(feed, str(tmp_path_factory.mktemp("rooms")))
 
 
+@pytest.fixture(scope="module")
+def room_models(spark, rooms, table):
+    """The registries, saved files and defaults with which the studio's model is served."""
+    return rooms["registries"], read_model_store(spark, rooms.path("models")), table("fallback_defaults", [])
+
+
+def studio_requests(watts: dict[int, int | None]) -> str:
+    """JSON lines that ask for the studio's temperature, given the heater's power by request id."""
+    asked = {"site_id": 1, "registry_id": 1, "requested_at": "2025-05-01T09:00:00", "wanted": ["studio_temperature"]}
+    sensors = {"studio_humidity": 40.0, "büro_temperature": 20.5}
+    return "\n".join(json.dumps(asked | sensors | {"request_id": n, "heater_power": w}) for n, w in watts.items())
+
+
 def test_a_name_depends_on_its_subject_alone(spark):
     plain = {"Kettle": "kettle", "CoffeeMachine": "coffeemachine", "Server_Room": "server_room", "Büro": "büro"}
     subjects = [*plain, "KETTLE", "Kettle ", "Coffeemachine", "Server Room", "Server_room", "Total", "total", "", "_"]
@@ -101,6 +117,34 @@ def test_a_room_is_learnt_from_its_heater_without_the_spike(rooms):
     assert metrics["r2"] > 0.9 and metrics["samples"] == 38
 
 
+def test_saved_room_models_predict_and_are_measured_on_their_own_columns(rooms, room_models, tmp_path):
+    served = serving.backfill_predictions(rooms["cleaned"], *room_models, str(tmp_path))
+    assert (served.report["complete"], served.report["degraded"]) == (38, 1)
+    outcome = "obs_date", "prediction"
+    complete = served["predictions"].where("status = 'complete'")
+    assert_same_rows(complete.select(*outcome), rooms["predictions"].select(*outcome))
+
+    registries, saved, defaults = room_models
+    refreshed = training.refresh_metrics(registries, saved, rooms["cleaned"], defaults, str(tmp_path))
+    (metrics,) = records(refreshed["metrics"])
+    assert metrics["r2"] > 0.9 and metrics["samples"] == 38
+
+
+def test_requests_carry_a_heater_whose_last_value_is_remembered(spark, room_models, tmp_path):
+    inbox = tmp_path / "inbox"
+    for batch in {1: 105, 2: 145}, {3: None}:
+        write_file(inbox / f"{min(batch)}.json", studio_requests(batch))
+        arriving = read_json_table(spark, str(inbox), "prediction_requests", streaming=True)
+        stream = serve_requests(arriving, *room_models, str(tmp_path / "stream"))
+        stream.catch_up()
+    requests = read_json_table(spark, str(inbox), "prediction_requests")
+    for answers in stream.read(), serving.answer_requests(requests, *room_models, str(tmp_path))["predictions"]:
+        cool, warm, remembered = records(answers.orderBy("request_id"))
+        assert [cool["status"], warm["status"], remembered["status"]] == ["complete", "complete", "degraded"]
+        assert [cool["prediction"], warm["prediction"]] == pytest.approx([21, 29], abs=1)
+        assert remembered["prediction"] == warm["prediction"]
+
+
 def test_the_wide_table_survives_csv_and_is_cleaned_on_each_sites_own_columns(rooms, tmp_path):
     loaded = daily.export_daily_csv(rooms["cleaned"], str(tmp_path))["daily_csv"]
     assert loaded.dtypes == rooms["cleaned"].dtypes

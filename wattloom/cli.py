@@ -26,7 +26,14 @@ from wattloom.sources.model_store import read_model_store
 from wattloom.sources.property_tables import read_listener_tables, read_property_folder
 from wattloom.sources.registries import read_registry_folder
 from wattloom.sources.series_files import read_export_folder
-from wattloom.sources.tables import SCHEMAS, read_csv_table, read_daily_csv, read_json_table, table_location
+from wattloom.sources.tables import (
+    SCHEMAS,
+    found_schema,
+    read_csv_table,
+    read_daily_csv,
+    read_json_table,
+    table_location,
+)
 from wattloom.streaming import feed, listener, requests
 from wattloom.streaming.job import StreamJob, read_inbox
 
@@ -151,7 +158,10 @@ def _read(spark: SparkSession, table: str, options: dict, as_stream: bool) -> Da
     if as_stream:
         return read_inbox(spark, location, table)
     # A daily table has whatever columns its buildings have.
-    return (spark.read if table == "site_days" else spark.read.schema(INPUTS[table])).parquet(location)
+    if table == "site_days":
+        return spark.read.parquet(location)
+    schema = found_schema(spark, location, table) if table in SCHEMAS else INPUTS[table]
+    return spark.read.schema(schema).parquet(location)
 
 
 def _query_parameters(parser: argparse.ArgumentParser, query: Callable, settings: list[str]) -> dict:

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from wattloom.functions.dates import calendar_columns, weekday_cycle
 from wattloom.kernels.cascade import PLAN_COLUMNS, run_bucket, runs_type
 from wattloom.operators.buckets import BUCKET, Buckets, apply_cogrouped
-from wattloom.operators.daily import DAY_KEY
+from wattloom.operators.daily import DAY_KEY, value_columns
 from wattloom.operators.features import training_features
 from wattloom.operators.model_catalog import prepare_models
 from wattloom.operators.ordering import POSITION, SLICE, WHOLE_GROUP, SlicedRows, carry_forward, slice_groups, unsliced
@@ -37,10 +37,14 @@ DAILY_FEATURES = (*VALUE_COLUMNS, *HISTORY_FEATURES)
 
 @dataclass(frozen=True)
 class Cascades:
-    """Registries made ready to run: one row per model in ``models``, one per registry in ``graphs``."""
+    """Registries made ready to run: one row per model in ``models``, one per registry in ``graphs``.
+
+    Their sensor inputs are bound to the request columns named in ``features``.
+    """
 
     models: DataFrame
     graphs: DataFrame
+    features: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -52,11 +56,18 @@ class Scores:
     buckets: Buckets
 
 
-def load_cascades(registries: DataFrame, model_files: DataFrame, defaults: DataFrame) -> Cascades:
-    """Parse the registries, bind their inputs to what a request carries and attach their stored files."""
+def request_features(requests: DataFrame) -> tuple[str, ...]:
+    """The sensor values that these requests carry: the standard ones, and those of a building's own devices."""
+    return tuple(dict.fromkeys([*REQUEST_FEATURES, *value_columns(requests)]))
+
+
+def load_cascades(
+    registries: DataFrame, model_files: DataFrame, defaults: DataFrame, features: tuple[str, ...] = REQUEST_FEATURES
+) -> Cascades:
+    """Parse the registries, bind their inputs to the ``features`` of a request and attach their stored files."""
     parsed = checkpoint(parse_registries(registries))
-    models = checkpoint(prepare_models(parsed, model_files, defaults, REQUEST_FEATURES))
-    return Cascades(models, serving_graphs(parsed, models))
+    models = checkpoint(prepare_models(parsed, model_files, defaults, features))
+    return Cascades(models, serving_graphs(parsed, models), features)
 
 
 def score_requests(
@@ -85,7 +96,7 @@ def score_requests(
         sliced = slice_groups(requests, HISTORY_KEY, list(order), slice_rows=buckets.size)
     # A slice of a history must stay in one shard; without last-known values any request may go anywhere.
     lot = F.hash("site_id", SLICE) if order else F.hash("request_id")
-    with_graph = buckets.join(_with_features(sliced, order, memory), cascades.graphs, lot)
+    with_graph = buckets.join(_with_features(sliced, cascades.features, order, memory), cascades.graphs, lot)
     planned = plan(with_graph.withColumns(overrides or {})).withColumn("is_copy", F.lit(False))
 
     kept = ["request_id", *HISTORY_KEY, BUCKET, "outputs", *keep]
@@ -107,35 +118,38 @@ def score_days(
 ) -> DataFrame:
     """Run every model of each site's own registries on all its days: ``runs`` per registry and date.
 
-    A missing feature takes its latest value on the site's earlier days. ``keep`` are further columns, computed
-    from the day's noise-free training features and the parsed registry.
+    Models may read any value column of the table. A missing feature takes its latest value on the site's earlier days.
+    ``keep`` are further columns, computed from the day's noise-free training features and the parsed registry.
     """
     own = checkpoint(parsed.where(F.col("site_id").isNotNull()))
     buckets = Buckets(site_days.groupBy("site_id").count().join(own.select(HISTORY_KEY), "site_id"))
-    so_far = "(PARTITION BY site_id ORDER BY obs_date ROWS UNBOUNDED PRECEDING)"
-    latest = [f"last({name}, true) OVER {so_far}" for name in DAILY_FEATURES]
+    features = tuple(dict.fromkeys([*DAILY_FEATURES, *value_columns(site_days)]))
+    so_far = Window.partitionBy("site_id").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
+    latest = [F.last(name, ignorenulls=True).over(so_far) for name in features]
     # The days are already sorted by site. The hint keeps them from being broadcast for their small files.
     rows = (
         training_features(site_days, noisy=False)
-        .withColumns(_kernel_inputs(DAILY_FEATURES, latest, F.col("obs_date")))
+        .withColumns(_kernel_inputs(features, latest, F.col("obs_date")))
         .join(own.withColumn("run_models", F.col("models.model_id")).hint("merge"), "site_id")
     )
     dealt = buckets.deal(rows, F.unix_date("obs_date")).select("registry_id", BUCKET, *DAY_KEY, *keep, *PLAN_COLUMNS)
-    models = buckets.copy(_runnable(prepare_models(own, model_files, defaults, DAILY_FEATURES)))
+    models = buckets.copy(_runnable(prepare_models(own, model_files, defaults, features)))
     return _run(dealt, models, history=[], order=[], with_inputs=False).drop(BUCKET)
 
 
-def _with_features(requests: SlicedRows, order: tuple[str, ...] | None, memory: DataFrame | None) -> DataFrame:
+def _with_features(
+    requests: SlicedRows, features: tuple[str, ...], order: tuple[str, ...] | None, memory: DataFrame | None
+) -> DataFrame:
     """Add the kernel's inputs. A sensor value comes from the request, else its history, else the memory."""
-    rows, values, earlier = requests.rows, REQUEST_FEATURES, "NULL"
+    rows, values, earlier = requests.rows, features, "NULL"
     if order:
-        latest = {f"latest_{name}": F.expr(name) for name in REQUEST_FEATURES}
+        latest = {f"latest_{name}": F.col(name) for name in features}
         rows, values = carry_forward(requests, HISTORY_KEY, list(order), latest), list(latest)
     if memory is not None:
         known = lookup_table(memory, entries=F.size("known_features") + F.size("known_predictions"))
         rows, earlier = rows.join(known, HISTORY_KEY, "left"), "known_predictions"
-        values = [f"coalesce({value}, known_features['{name}'])" for value, name in zip(values, REQUEST_FEATURES)]
-    return rows.withColumns(_kernel_inputs(REQUEST_FEATURES, values, F.col("requested_at").cast("date"), earlier))
+        values = [F.coalesce(value, F.col("known_features")[name]) for value, name in zip(values, features)]
+    return rows.withColumns(_kernel_inputs(features, values, F.col("requested_at").cast("date"), earlier))
 
 
 def _runnable(models: DataFrame) -> DataFrame:
@@ -144,15 +158,15 @@ def _runnable(models: DataFrame) -> DataFrame:
 
 
 def _kernel_inputs(
-    live: Sequence[str], values: Sequence[str], date: Column, earlier: str = "NULL"
+    live: Sequence[str], values: Sequence[Column | str], date: Column, earlier: str = "NULL"
 ) -> dict[str, Column]:
-    """The kernel's columns from SQL expressions: each feature as it came and as filled, and earlier predictions."""
+    """The kernel's columns: each feature as it came and as filled, and earlier predictions."""
     of_date = calendar_columns(date) | weekday_cycle(date)
     temporal = F.array(*(of_date[name] for name in TEMPORAL_FEATURES))
-    stale = [f"{value} IS NULL" for value in live] + ["false"] * len(TEMPORAL_FEATURES)
+    stale = [f"`{name}` IS NULL" for name in live] + ["false"] * len(TEMPORAL_FEATURES)
     predictions = F.expr(f"CAST({earlier} AS map<string, double>)")
     return {
-        "features": F.concat(F.expr(f"array({', '.join(values)})"), temporal),
+        "features": F.concat(F.array(*values), temporal),
         "features_stale": F.expr(f"array({', '.join(stale)})"),
         "earlier_models": F.map_keys(predictions),
         "earlier_predictions": F.map_values(predictions),

@@ -30,7 +30,8 @@ def answer_requests(
     ``unproduced_outputs`` that were asked for.
     """
     out = JobOutput(output)
-    cascades = scoring.load_cascades(registries, model_files, fallback_defaults)
+    features = scoring.request_features(prediction_requests)
+    cascades = scoring.load_cascades(registries, model_files, fallback_defaults, features)
     unloadable = cascades.models.where(~F.col("loadable")).select(*MODEL_KEY, "load_status")
     scores = scoring.score_requests(prediction_requests, cascades, with_inputs=True)
     scored = checkpoint(scores.rows)
@@ -54,7 +55,8 @@ def explain_requests(
 ) -> JobOutput:
     """Write the ``explanations`` of all models in each request's chain: the inputs that contributed most."""
     out = JobOutput(output)
-    cascades = scoring.load_cascades(registries, model_files, fallback_defaults)
+    features = scoring.request_features(prediction_requests)
+    cascades = scoring.load_cascades(registries, model_files, fallback_defaults, features)
     scores = scoring.score_requests(prediction_requests, cascades, with_inputs=True)
     explained = explanations.top_inputs(explanations.against_training_data(scores), top, worded=True)
     out.write("explanations", explained, explained_runs=F.count_if(F.col("place") == 1))

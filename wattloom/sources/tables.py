@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.vocabulary import REQUEST_FEATURES, VALUE_COLUMNS
+from wattloom.sources.files import matching_paths, stored_bytes
+from wattloom.vocabulary import MEASURES, REQUEST_FEATURES, VALUE_COLUMNS
 
 TREES_TYPE = (
     "array<array<struct<input_pos int, threshold double, left_node int, right_node int,"
@@ -13,7 +14,7 @@ TREES_TYPE = (
 
 
 def _doubles(names: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} double" for name in names)
+    return ", ".join(f"`{name}` double" for name in names)
 
 
 SCHEMAS = {
@@ -63,6 +64,16 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def found_schema(spark: SparkSession, location: str, name: str, file_format: str = "parquet") -> str:
+    """A table's schema. That of requests also gets the further device and room columns which its files have now."""
+    if name != "prediction_requests" or not any(stored_bytes(spark, path) for path in matching_paths(spark, location)):
+        return SCHEMAS[name]
+    columns = spark.read.load(location, file_format, mergeSchema=True).columns
+    measured = [column for column in columns if column.rpartition("_")[2] in MEASURES.values()]
+    own = tuple(column for column in measured if column.lower() not in REQUEST_FEATURES)
+    return f"{SCHEMAS[name]}, {_doubles(own)}" if own else SCHEMAS[name]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder of tables."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
@@ -83,7 +94,7 @@ def read_daily_csv(spark: SparkSession, location: str) -> DataFrame:
 def read_json_table(spark: SparkSession, location: str, name: str, *, streaming: bool = False) -> DataFrame:
     """A table from JSON lines, in which absent columns are null. Malformed lines fail the read."""
     reader = spark.readStream if streaming else spark.read
-    return reader.json(location, schema=SCHEMAS[name], mode="FAILFAST")
+    return reader.json(location, schema=found_schema(spark, location, name, "json"), mode="FAILFAST")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -14,7 +14,7 @@ from wattloom.operators.ordering import arrival_batches
 from wattloom.runtime import scratch_folder, task_count
 from wattloom.sources.batch_tables import AppendTable, UpsertTable
 from wattloom.sources.files import make_folder, matching_paths
-from wattloom.sources.tables import SCHEMAS
+from wattloom.sources.tables import SCHEMAS, found_schema
 
 _MIN_ROWS_PER_FILE = 20_000
 
@@ -77,7 +77,7 @@ def each_row_once(
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of one of the input tables."""
     make_folder(spark, folder)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(found_schema(spark, folder, table))
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators import answers, scoring
-from wattloom.operators.scoring import BY_ARRIVAL, HISTORY_KEY, Cascades
+from wattloom.operators.scoring import BY_ARRIVAL, HISTORY_KEY
 from wattloom.runtime import checkpoint
 from wattloom.sources.batch_tables import AppendTable, UpsertTable
 from wattloom.streaming.job import StreamJob, each_row_once
-from wattloom.vocabulary import REQUEST_FEATURES
 
 _MEMORY_KEY = [*HISTORY_KEY, "is_prediction", "name"]
 
@@ -28,8 +29,9 @@ def serve_requests(
     Sensor values and predictions are kept in the table ``last_known``, so they outlast batches and restarts.
     """
     spark = prediction_requests.sparkSession
-    loaded = scoring.load_cascades(registries, model_files, fallback_defaults)
-    cascades = Cascades(loaded.models, checkpoint(loaded.graphs))
+    features = scoring.request_features(prediction_requests)
+    loaded = scoring.load_cascades(registries, model_files, fallback_defaults, features)
+    cascades = replace(loaded, graphs=checkpoint(loaded.graphs))
     last_known = UpsertTable(spark, f"{output}/last_known", _MEMORY_KEY)
     answered = AppendTable(spark, f"{output}/answers")
 
@@ -42,14 +44,14 @@ def serve_requests(
             )
         scored = checkpoint(scoring.score_requests(requests, cascades, order=BY_ARRIVAL, memory=memory).rows)
         answered.write(answers.by_output(scored), batch_id)
-        last_known.upsert(_latest_values(requests, scored), batch_id)
+        last_known.upsert(_latest_values(requests, features, scored), batch_id)
 
     return StreamJob(each_row_once(prediction_requests, "request_id", "requested_at", output, serve), answered.read)
 
 
-def _latest_values(requests: DataFrame, scored: DataFrame) -> DataFrame:
+def _latest_values(requests: DataFrame, features: tuple[str, ...], scored: DataFrame) -> DataFrame:
     request = [*HISTORY_KEY, "request_id"]
-    sensors = requests.unpivot(request, list(REQUEST_FEATURES), "name", "value").dropna(subset="value")
+    sensors = requests.unpivot(request, list(features), "name", "value").dropna(subset="value")
     runs = scored.select(*request, F.explode("runs").alias("name", "run"))
     return (
         sensors.withColumn("is_prediction", F.lit(False))
