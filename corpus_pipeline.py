@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import queries
 from wattloom.llm.columns import restored, set_aside, words_of
+from wattloom.llm.mixing import with_sequence_numbers
 from wattloom.llm.quality_rules import judge_quality
 from wattloom.llm.simhash import drop_near_duplicates
 from wattloom.llm.tables import read_documents
@@ -44,8 +45,11 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's token ids, with digests of them and of their decoded text. A null text has none."""
-    return queries.tokenized(docs)
+    """Give every row's token ids, with digests of them and of their decoded text. A null text has none.
+
+    ``sequence_no`` is the row's place in the training order, or null unless ``docs`` is read from Parquet.
+    """
+    return queries.tokenized(with_sequence_numbers(docs), keep=("sequence_no",))
 
 
 STAGES = [
@@ -61,8 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is stored as Parquet in the shared folder and read again.
 
     Columns beyond those of the documents pass through unchanged, whatever their names, until the last stage.
-    A stage that keeps nothing hands on an empty table. The training order is that of the mixing stage's files,
-    taken by name; Spark may read them in another, so the encoded rows don't keep it.
+    A stage that keeps nothing hands on an empty table. Train on the result in the order of its ``sequence_no``.
     """
     folder = scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,10 @@ def test_every_stage_takes_effect(spark, corpus_dir, texts):
     library = Tokenizer.from_file(tokenizer_file())
     assert all(row["token_ids"] == library.encode(texts[row["doc_id"]]).ids for row in rows)
 
+    assert sorted(row["sequence_no"] for row in rows) == list(range(len(rows)))
+    fading, rising = (fmean(row["sequence_no"] for row in rows if row["doc_id"] % 3 == source) for source in (0, 1))
+    assert fading < len(rows) / 2 < rising
+
 
 @pytest.mark.parametrize(
     ("name", "expected"),

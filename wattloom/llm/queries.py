@@ -60,15 +60,16 @@ def curriculum_mix(documents: DataFrame, size: Column, *, keep_unused: bool = Fa
     )
 
 
-def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's ``token_ids``, after their number and digests of them and of the text that they decode to."""
+def tokenized(documents: DataFrame, tokenizer_dir: str | None = None, *, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each document's number of tokens, digests of them and of their decoded text, ``token_ids`` and ``keep``."""
     codec = with_lexicon(BytePairCodec.from_file(tokenizer_file(tokenizer_dir)), documents)
-    return documents.select("doc_id", codec.round_trip("text").alias("trip")).select(
+    return documents.select("doc_id", *keep, codec.round_trip("text").alias("trip")).select(
         "doc_id",
         F.size("trip.ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("trip.ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("trip.decoded", 256).alias("decoded_sha256"),
         F.col("trip.ids").alias("token_ids"),
+        *keep,
     )
 
 
