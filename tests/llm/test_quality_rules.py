@@ -50,6 +50,16 @@ def test_odd_repeated_and_long_texts_with_clashing_columns(frame):
     judged = judge_quality(frame(f"{DOCUMENTS}, words int, kept int", rows))
     expected = [(text, 1, *plain_measures(text), True) for text in texts]
     assert_same_rows(judged.select("text", "words", *MEASURES, "base_failed", F.isnotnull("kept")), expected)
+    assert not runs_python(judged)
+
+
+def test_judging_by_id_gives_the_same_results_without_the_texts(frame):
+    rows = [(prose(n), lang) for n in range(12) for lang in ("en", None)] + [(prose(1), "xx"), (junk(1), "en")]
+    rows += [(text, "en") for text in ODD_TEXTS]
+    documents = frame(f"doc_id long, {DOCUMENTS}, chars int", [(n or None, *row, 7) for n, row in enumerate(rows)])
+    by_id = quality_rules.judge_by_id(documents)
+    assert_same_rows(by_id, judge_quality(documents).select(by_id.columns))
+    assert quality_rules.judge_by_id(documents.limit(0)).isEmpty()
 
 
 def test_divergence_and_its_guards_with_a_third_of_the_rows_junk(frame, shuffled_lookups):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\x20\x09-\x0D"
 _ASIDE = "_input_"
 
 
@@ -16,7 +15,11 @@ def or_empty(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.array_remove(F.split(or_empty(text), f"[{WHITE_SPACE}]+"), "")
+    text = or_empty(text)
+    # Splitting at one plain character needs no regular expression, and most texts have only spaces and line feeds.
+    has_others = text.contains("\t") | text.contains("\r") | text.contains("\f") | text.contains("\v")
+    spaced = F.when(has_others, F.regexp_replace(text, r"\s", " ")).otherwise(F.replace(text, F.lit("\n"), F.lit(" ")))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def array_sum(numbers: Column, kind: str = "long") -> Column:

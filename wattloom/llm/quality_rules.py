@@ -5,29 +5,38 @@ Everything here is built from Spark's own functions, and a text is judged within
 
 from __future__ import annotations
 
+import re
+import string
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.projection import let, with_columns_once
-from wattloom.llm.columns import WHITE_SPACE, array_sum, or_empty, restored, set_aside, words_of
+from wattloom.functions.projection import let, named, with_columns_once
+from wattloom.llm.columns import array_sum, or_empty, restored, set_aside, words_of
 from wattloom.operators.lookup import USES, Lookup
 from wattloom.runtime import checkpoint
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW_WORDS = 5
 
+_RESULTS = (*MEASURES, "base_failed", "kept", "char_distance", "word_distance")
 _START_BITS = 31
 _WORD_BUCKETS = 2**13
 _TOTALS_BUCKET = -1
-_SYMBOL = "[#*$%&|<>]"
-# Spaces and letters that aren't capitals are the bulk of a text. The other classes are counted in what remains.
-_BULK = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-# Capitals, digits, other white space, and the punctuation of plain prose. Whatever is left is one more class.
-_MINOR_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"[\s\p{Z}]+", r"[.,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，]+")
-_CLASS_COUNT = len(_MINOR_CLASSES) + 2
+_SYMBOLS = "#*$%&|<>"
+# Character classes, as Unicode categories and further members: the bulk of prose, capitals, digits, other white
+# space, and plain punctuation. A character belongs to the first that fits, and whatever is left is one more class.
+_CLASSES = (
+    (("Ll", "Lo", "Lm", "M"), " "),
+    (("Lu", "Lt"), ""),
+    (("N",), ""),
+    (("Z",), "\t\n\v\f\r"),
+    (("Pd", "Pi", "Pf"), ".,;:'\"()、。，"),
+)
+_CLASS_COUNT = len(_CLASSES) + 1
 
 
 @dataclass(frozen=True)
@@ -72,31 +81,21 @@ def judge_quality(
     """
     references = language_references(documents, rules) if references is None else references
     rows = Lookup(references, "lang").attach_to(set_aside(documents, lang=F.col("lang"), text=or_empty("text")))
-    text, words, minor = F.col("text"), F.col("words"), F.col("minor")
-    rows = with_columns_once(rows, words=words_of(text), minor=F.regexp_replace(text, _BULK, ""), chars=F.length(text))
-    char_distance = jensen_shannon_distance(_class_counts(F.col("chars"), minor), F.col("class_shares"))
-    word_distance = jensen_shannon_distance(_word_counts(words, F.col("common_words")), F.col("word_shares"))
-    measured = with_columns_once(
-        rows,
-        n_words=F.size(words).cast("long"),
-        word_chars=F.length(F.concat_ws("", words)).cast("long"),
-        n_symbols=_characters_in(minor, f"{_SYMBOL}+").cast("long"),
-        n_dup_lines=_duplicate_lines(text).cast("long"),
-        n_repeat_words=_repeated_words(words),
-        char_distance=F.when(F.col("chars") >= rules.min_chars_to_compare, char_distance),
-        word_distance=F.when(F.size(words) >= rules.min_words_to_compare, word_distance),
-    )
+    return restored(_with_verdict(_measured(rows, rules), rules), documents, *_RESULTS)
 
-    def diverges(distance: str, limit: float, reference: str) -> Column:
-        noise = F.try_divide(rules.noise_allowance * F.size(reference), F.col("n_words"))
-        return F.coalesce(F.col(distance) > F.sqrt(limit**2 + noise), F.lit(False))
 
-    n_words = F.col("n_words")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_characters = diverges("char_distance", rules.max_char_distance, "class_shares")
-    odd_words = diverges("word_distance", rules.max_word_distance, "word_shares")
-    judged = measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)})
-    return restored(judged, documents, *MEASURES, "base_failed", "kept", "char_distance", "word_distance")
+def judge_by_id(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """``doc_id`` and what :func:`judge_quality` adds, for every row of ``doc_id, text, lang``; others are ignored.
+
+    Without the texts the measures are small enough to store. The class references are then taken from them, which
+    saves a pass over the corpus.
+    """
+    rows = documents.select("doc_id", "lang", or_empty("text").alias("text"))
+    words = Lookup(_word_references(_long_enough(rows, rules), rules), "lang")
+    needed = ["doc_id", "lang", *MEASURES, "chars", "class_counts", "word_distance", "word_bins"]
+    measured = checkpoint(_measured(words.attach_to(rows), rules).select(needed))
+    classes = Lookup(_class_references(measured.where(F.col("chars") >= rules.min_chars_to_compare), rules), "lang")
+    return _with_verdict(classes.attach_to(measured), rules).select("doc_id", *_RESULTS)
 
 
 def language_references(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
@@ -105,9 +104,9 @@ def language_references(documents: DataFrame, rules: QualityRules = DEFAULT_RULE
     Class shares are medians and common words must be in most texts, so junk or copies can't become the reference
     while they are a minority. Texts of unknown (null) language get class shares only.
     """
-    texts = documents.select("lang", "text").where(F.length("text") >= rules.min_chars_to_compare)
-    classes = _class_references(texts).where(F.col(USES) >= rules.min_reference_texts)
-    return classes.join(_word_references(texts, rules), "lang", "left")
+    texts = _long_enough(documents, rules)
+    classes = _class_references(_with_class_counts(texts), rules)
+    return classes.join(_word_references(texts, rules).drop(USES), "lang", "left")
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -123,18 +122,59 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(array_sum(terms, "double")) / 2)
 
 
-def _class_references(texts: DataFrame) -> DataFrame:
+def _measured(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add all that takes the ``text`` itself, given its language's ``common_words`` and ``word_shares``."""
+    text, words = F.col("text"), F.col("words")
+    # Kept apart from the expressions with lambdas, these two run as generated code.
+    rows = with_columns_once(_with_class_counts(rows), words=words_of(text))
+    rows = with_columns_once(rows, word_chars=F.length(F.concat_ws("", words)).cast("long"))
+    word_distance = jensen_shannon_distance(_word_counts(words, F.col("common_words")), F.col("word_shares"))
+    return with_columns_once(
+        rows,
+        n_words=F.size(words).cast("long"),
+        n_symbols=F.length(F.regexp_replace("unclassed", f"[^{_SYMBOLS}]+", "")).cast("long"),
+        n_dup_lines=_duplicate_lines(text).cast("long"),
+        n_repeat_words=_repeated_words(words),
+        word_distance=F.when(F.size(words) >= rules.min_words_to_compare, word_distance),
+        word_bins=F.size("word_shares"),
+    )
+
+
+def _with_verdict(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Decide on measured rows, given their language's ``class_shares``."""
+    apart = jensen_shannon_distance(F.col("class_counts"), F.col("class_shares"))
+    rows = with_columns_once(measured, char_distance=F.when(F.col("chars") >= rules.min_chars_to_compare, apart))
+    n_words = F.col("n_words")
+
+    def diverges(distance: str, limit: float, bins: Column) -> Column:
+        noise = F.try_divide(rules.noise_allowance * bins, n_words)
+        return F.coalesce(F.col(distance) > F.sqrt(limit**2 + noise), F.lit(False))
+
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    odd_characters = diverges("char_distance", rules.max_char_distance, F.lit(_CLASS_COUNT))
+    odd_words = diverges("word_distance", rules.max_word_distance, F.col("word_bins"))
+    return rows.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)})
+
+
+def _long_enough(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """``lang, text`` of the documents that references are made of. Counting stops at the length that they need."""
+    needed = rules.min_chars_to_compare
+    return documents.select("lang", "text").where(F.length(F.substring("text", 1, needed)) >= needed)
+
+
+def _class_references(counted: DataFrame, rules: QualityRules) -> DataFrame:
     """Shares are rounded to thousandths, so an exact median needs about a thousand counters at most."""
-    counted = with_columns_once(texts, minor=F.regexp_replace("text", _BULK, ""), chars=F.length("text"))
-    counted = with_columns_once(counted, counts=_class_counts(F.col("chars"), F.col("minor")))
-    medians = [F.median(F.rint(1000.0 * F.col("counts")[n] / F.col("chars"))) / 1000 for n in range(_CLASS_COUNT)]
-    return counted.groupBy("lang").agg(F.count("*").alias(USES), F.array(*medians).alias("class_shares"))
+    counts = F.col("class_counts")
+    medians = [F.median(F.rint(1000.0 * counts[n] / F.col("chars"))) / 1000 for n in range(_CLASS_COUNT)]
+    languages = counted.groupBy("lang").agg(F.count("*").alias(USES), F.array(*medians).alias("class_shares"))
+    return languages.where(F.col(USES) >= rules.min_reference_texts)
 
 
 def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Count the texts and occurrences of words that can be common. An empty word in each text carries the totals."""
+    texts = texts.where(F.col("lang").isNotNull())
     split = with_columns_once(texts, words=words_of("text"))
-    lists = F.posexplode(F.array(_once_each(F.col("words")), "words")).alias("list_no", "listed")
+    lists = F.posexplode(F.array(F.array_union(F.lit([""]), "words"), "words")).alias("list_no", "listed")
     entries = (
         split.select("lang", F.size("words").alias("word_count"), lists)
         .select("lang", "word_count", "list_no", F.explode_outer("listed").alias("word"))
@@ -153,7 +193,8 @@ def _word_references(texts: DataFrame, rules: QualityRules) -> DataFrame:
     common = F.filter("top", lambda entry: (entry["rank"] > 1) & (2 * entry["texts"] > totals["texts"]))
     histogram = F.array_append(common["n"], totals["n"] - array_sum(common["n"]))
     shares = F.transform(histogram, lambda n: F.try_divide(n, totals["n"]))
-    return top.select("lang", common["word"].alias("common_words"), shares.alias("word_shares"))
+    columns = {USES: totals["texts"], "common_words": common["word"], "word_shares": shares}
+    return top.select("lang", *named(columns)).where(F.col(USES) >= rules.min_reference_texts)
 
 
 def _busy_buckets(texts: DataFrame, rules: QualityRules) -> DataFrame:
@@ -162,29 +203,48 @@ def _busy_buckets(texts: DataFrame, rules: QualityRules) -> DataFrame:
     A bucket's count is never below that of any of its words, so no common word is missed, and the long tail of the
     vocabulary need not be shuffled (Fang et al., 1998).
     """
-    entries = texts.select("lang", F.explode_outer(_once_each(words_of("text"))).alias("word"))
+    # Grouping by two numbers takes half the time of grouping by a text and a number.
+    numbered = texts.withColumn("lang", F.xxhash64("lang"))
+    lists = numbered.select("lang", F.explode_outer(F.array(F.lit([""]), words_of("text"))).alias("listed"))
+    entries = lists.select("lang", F.explode_outer("listed").alias("word"))
     counts = entries.groupBy("lang", _bucket_of(F.col("word")).alias("bucket")).count()
     total = F.max(F.when(F.col("bucket") == _TOTALS_BUCKET, F.col("count"))).over(Window.partitionBy("lang"))
     is_busy = (2 * F.col("count") > F.col("texts")) & (F.col("texts") >= rules.min_reference_texts)
     return checkpoint(counts.withColumn("texts", total).where(is_busy).select("bucket").distinct())
 
 
-def _once_each(words: Column) -> Column:
-    return F.array_union(F.array(F.lit("")), words)
-
-
 def _bucket_of(word: Column) -> Column:
     return F.when(word == "", _TOTALS_BUCKET).otherwise(F.hash(word).bitwiseAND(_WORD_BUCKETS - 1))
 
 
-def _characters_in(text: Column, runs: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, runs, ""))
+def _with_class_counts(rows: DataFrame) -> DataFrame:
+    """Add a ``text``'s number of ``chars``, their ``class_counts``, and the ``unclassed`` characters themselves.
 
-
-def _class_counts(chars: Column, minor: Column) -> Column:
-    """How many of a text's characters are of the bulk, of each minor class, and anything else."""
-    known = F.array(chars - F.length(minor), *(_characters_in(minor, runs) for runs in _MINOR_CLASSES))
-    return let(known, lambda counts: F.array_append(counts, chars - array_sum(counts, "int")))
+    The classes are removed one after another, so only the first pattern reads the whole text. Java tests a list of
+    Latin-1 characters much faster than a category, so those members of every class go first.
+    """
+    latin = {chr(code): unicodedata.category(chr(code)) for code in range(256)}
+    listed = [
+        re.escape("".join(char for char, kind in latin.items() if kind.startswith(kinds) or char in further))
+        for kinds, further in _CLASSES
+    ]
+    general = ["".join(rf"\p{{{kind}}}" for kind in kinds) + re.escape(further) for kinds, further in _CLASSES]
+
+    def remove(rest: Column, classes: list[str], lengths: list[Column]) -> Column:
+        lengths = [*lengths, F.length(rest)]
+        if not classes:
+            return F.struct(F.array(*lengths).alias("lengths"), rest.alias("rest"))
+        return let(F.regexp_replace(rest, f"[{classes[0]}]+", ""), lambda left: remove(left, classes[1:], lengths))
+
+    lengths = F.col("removal.lengths")
+    removed = [lengths[step] - lengths[step + 1] for step in range(2 * len(_CLASSES))]
+    counts = [first + second for first, second in zip(removed, removed[len(_CLASSES) :])]
+    return with_columns_once(rows, removal=remove(F.col("text"), listed + general, [])).select(
+        *rows.columns,
+        lengths[0].alias("chars"),
+        F.array(*counts, lengths[len(removed)]).alias("class_counts"),
+        F.col("removal.rest").alias("unclassed"),
+    )
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -199,7 +259,7 @@ def _word_counts(words: Column, common: Column) -> Column:
 
 
 def _duplicate_lines(text: Column) -> Column:
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+    worded = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(string.whitespace)) != "")
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
@@ -214,9 +274,13 @@ def _repeated_words(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
         return F.transform(starts, lambda start: F.xxhash64(*window(word_hashes, start)))
 
+    def hash_of(key: Column) -> Column:
+        return F.shiftright(key, _START_BITS)
+
+    # With the hash first, suspects that are sorted by it are in order already.
     def spelt(key: Column) -> Column:
         start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(words, start)).alias("text"), start.alias("start"))
+        return F.struct(hash_of(key), F.concat_ws(" ", *window(words, start)).alias("text"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         up_to_next = F.transform(starts, lambda start, n: F.least(F.get(starts, n + 1) - start, F.lit(WINDOW_WORDS)))
@@ -224,7 +288,7 @@ def _repeated_words(words: Column) -> Column:
 
     def count(hashes: Column) -> Column:
         keys = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
-        suspects = _with_twin(keys, lambda key: F.shiftright(key, _START_BITS))
+        suspects = _with_twin(keys, hash_of)
         repeated = _with_twin(F.transform(suspects, spelt), lambda entry: entry["text"])
         covered = let(F.sort_array(repeated["start"]), words_covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered)

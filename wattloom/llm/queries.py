@@ -146,5 +146,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, its distances from its language, and whether the quality rules keep it."""
-    documents = read_documents(spark, data_dir).select("doc_id", "text", "lang")
-    return quality_rules.judge_quality(documents).drop("text", "lang")
+    return quality_rules.judge_by_id(read_documents(spark, data_dir))
