@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, changed_settings, stored_records
 from tests.odd_tables import KETTLE, MODEL, model_node, write_file
 from wattloom.operators.daily import last_of_day
+from wattloom.plans.ingest import validate_property_tables
 from wattloom.sources import registries, series_files
 from wattloom.sources.batch_tables import AppendTable, UpsertTable
-from wattloom.sources.property_tables import classify_rows, read_property_folder, valid_rows
+from wattloom.sources.property_tables import classify_rows, malformed_rows, read_property_folder, valid_rows
 
 
 def test_exports_in_site_folders_give_the_same_lines_as_the_table(spark, odd, odd_dir, tmp_path):
@@ -100,3 +101,15 @@ def test_only_ids_that_were_stored_are_seen_and_batches_keep_their_order(spark,
     assert_same_rows(seen.unseen(spark.range(7), "id", before=3), [(0,), (1,), (5,), (6,)])
     with pytest.raises(ValueError, match="too late"):
         seen.is_done(1)
+
+
+def test_validation_scans_the_texts_once_and_stores_the_valid_rows_apart(spark, odd, tmp_path):
+    rows, scanned = odd("property_rows"), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: scanned.add(1) is None, "boolean").asNondeterministic()
+    out = validate_property_tables(rows.where(counted()), str(tmp_path))
+    assert scanned.value == rows.count()
+
+    valid = valid_rows(classify_rows(rows))
+    assert out.report["valid_rows"] == valid.count()
+    assert_same_rows(spark.read.parquet(f"{out.path('rows')}/row_class=valid_row").select(valid.columns), valid)
+    assert_same_rows(out["quarantine"], malformed_rows(classify_rows(rows)))

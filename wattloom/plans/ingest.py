@@ -41,11 +41,16 @@ def quarantine_export_lines(series_catalog: DataFrame, series_files: DataFrame,
 
 
 def validate_property_tables(property_rows: DataFrame, output: str) -> JobOutput:
-    """Split the listener's tables into ``valid_rows`` and ``quarantine``, and report each table's ``health``."""
+    """Split the listener's tables into ``valid_rows`` and ``quarantine``, and report each table's ``health``.
+
+    The texts are parsed once, into ``rows`` with a folder for each class. The valid ones are ``row_class=valid_row``.
+    """
     out = JobOutput(output)
-    classified = property_tables.classify_rows(property_rows)
+    typed = property_tables.without_valid_texts(property_tables.classify_rows(property_rows))
+    valid_count = F.count_if(F.col("row_class") == "valid_row")
+    classified = out.write("rows", typed, partition_by="row_class", valid_rows=valid_count)
+    out.tables["valid_rows"] = property_tables.valid_rows(classified)
     with out.side_by_side() as write:
-        write("valid_rows", property_tables.valid_rows(classified), valid_rows=F.count("*"))
         write("quarantine", property_tables.malformed_rows(classified), quarantined_rows=F.count("*"))
         write("health", property_tables.table_health(classified), refused_tables=F.count_if(~F.col("strict_ok")))
     return out

@@ -83,6 +83,12 @@ def classify_rows(property_rows: DataFrame) -> DataFrame:
     )
 
 
+def without_valid_texts(classified: DataFrame) -> DataFrame:
+    """All classified rows, with their texts left only where the typed time and value can't stand for them."""
+    is_faulty = F.col("row_class") != "valid_row"
+    return classified.withColumns({name: F.when(is_faulty, F.col(name)) for name in ("value_text", "observed_text")})
+
+
 def valid_rows(classified: DataFrame) -> DataFrame:
     """The classified rows that have a time and a value, without their texts."""
     return classified.where(F.col("row_class") == "valid_row").select(
