@@ -130,6 +130,17 @@ def test_saved_room_models_predict_and_are_measured_on_their_own_columns(rooms,
     assert metrics["r2"] > 0.9 and metrics["samples"] == 38
 
 
+def test_the_live_feed_reaches_a_model_of_discovered_columns(feed, rooms, room_models, tmp_path):
+    served = serving.predict_from_readings(feed, *room_models, str(tmp_path), discover_columns=True)
+    assert (served.report["complete"], served.report["degraded"]) == (39, 1)
+    trained = rooms["predictions"].select("obs_date", "prediction")
+    assert_same_rows(served["predictions"].join(trained, "obs_date", "left_semi").select(trained.columns), trained)
+
+    climate = feed.where("property_name != 'activePower'")
+    without_power = serving.predict_from_readings(climate, *room_models, str(tmp_path), discover_columns=True)
+    assert (without_power.report["complete"], without_power.report["degraded"]) == (0, 40)
+
+
 def test_requests_carry_a_heater_whose_last_value_is_remembered(spark, room_models, tmp_path):
     inbox = tmp_path / "inbox"
     for batch in {1: 105, 2: 145}, {3: None}:

@@ -13,6 +13,7 @@ from wattloom.functions.lookups import look_up
 from wattloom.functions.projection import named, with_columns_once
 from wattloom.operators.daily import DAY_KEY, STANDARD_LAYOUT
 from wattloom.operators.features import with_calendar
+from wattloom.runtime import lookup_table
 from wattloom.vocabulary import CLIMATE_MEASURES, MEASURES, MISSING, VALUE_COLUMNS
 
 CELLS_SCHEMA = "site_id bigint, obs_date date, column_name string, cell_value double"
@@ -44,8 +45,8 @@ def column_names(totals: DataFrame) -> DataFrame:
     return totals.select("measure", "subject").distinct().withColumn("column_name", _subject_column())
 
 
-def daily_cells(totals: DataFrame) -> DataFrame:
-    """Every cell of every site that has power data, with -1 for missing values.
+def daily_cells(totals: DataFrame, *, all_sites: bool = False) -> DataFrame:
+    """Every cell of every site that has power data, or of ``all_sites``, with -1 for missing values.
 
     A site has a column for each of its subjects, an average for each climate measure that it reports, and
     ``total_power``, which is 0 on days without power data.
@@ -57,6 +58,8 @@ def daily_cells(totals: DataFrame) -> DataFrame:
     )
     known = summaries.drop("measure").union(totals.select(*DAY_KEY, _subject_column(), mean))
     layouts = known.groupBy("site_id").agg(F.collect_set("column_name").alias("names"))
+    if all_sites:
+        layouts = layouts.withColumn("names", F.array_union("names", F.lit(["total_power"])))
     name = F.col("column_name")
     value = F.coalesce(F.col(OWN_COLUMNS)[name], F.when(name == "total_power", 0.0).otherwise(MISSING))
     return (
@@ -91,6 +94,16 @@ def widen_cells(cells: DataFrame) -> DataFrame | None:
     )
 
 
+def widen_for_models(cells: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The wide table of the standard columns and of those that the sites' own registries name as inputs."""
+    inputs = F.concat(F.lit(list(VALUE_COLUMNS)), F.flatten("models.inputs")["input_name"])
+    needed = parsed.where(F.col("site_id").isNotNull()).select(F.explode(inputs).alias("column_name")).distinct()
+    days = widen_cells(cells.join(lookup_table(needed), "column_name", "left_semi"))
+    if days is None:
+        raise ValueError("The models read more columns than spark.sql.pivotMaxValues allows.")
+    return days
+
+
 def feature_table(cells: DataFrame) -> DataFrame:
     """One row per site and day for training: the calendar, and a map of all ``own_columns`` with null for -1."""
     return with_calendar(_by_day(cells.replace(MISSING, None, "cell_value"))).drop("day_name")

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators import answers, daily, evaluation, explanations, scoring
+from wattloom.operators import answers, daily, evaluation, explanations, own_columns, scoring
 from wattloom.operators.feed import with_values
 from wattloom.plans.daily import daily_figures
 from wattloom.plans.output import JobOutput
@@ -76,16 +76,26 @@ def backfill_predictions(
 
 
 def predict_from_readings(
-    readings: DataFrame, registries: DataFrame, model_files: DataFrame, fallback_defaults: DataFrame, output: str
+    readings: DataFrame,
+    registries: DataFrame,
+    model_files: DataFrame,
+    fallback_defaults: DataFrame,
+    output: str,
+    discover_columns: bool = False,
 ) -> JobOutput:
-    """Reduce the live feed to the ``daily`` table and write the ``predictions`` of every output for its days."""
-    out = JobOutput(output)
-    entity_days = daily.last_of_day(daily.measured(with_values(readings)), "update_id")
-    wide = daily.widen(daily.subject_totals(entity_days)).drop("has_power")
-    days = out.write("daily", wide, **daily_figures(wide))
-    predictions = evaluation.daily_output_predictions(
-        days, parse_registries(registries), model_files, fallback_defaults
-    )
+    """Reduce the live feed to the ``daily`` table and write the ``predictions`` of every output for its days.
+
+    With ``discover_columns`` a model may read any device or room of its site, and the table is ``daily_cells``.
+    """
+    out, parsed = JobOutput(output), parse_registries(registries)
+    totals = daily.subject_totals(daily.last_of_day(daily.measured(with_values(readings)), "update_id"))
+    if discover_columns:
+        parsed, cells = checkpoint(parsed), own_columns.daily_cells(checkpoint(totals), all_sites=True)
+        days = own_columns.widen_for_models(out.write("daily_cells", cells, cells=F.count("*")), parsed)
+    else:
+        wide = daily.widen(totals).drop("has_power")
+        days = out.write("daily", wide, **daily_figures(wide))
+    predictions = evaluation.daily_output_predictions(days, parsed, model_files, fallback_defaults)
     out.write("predictions", predictions, **_status_counts())
     return out
 
