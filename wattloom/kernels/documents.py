@@ -26,6 +26,18 @@ def body_members(texts: pa.Array) -> pa.Array:
     return pa.array([text and _entities(text) for text in texts.to_pylist()], pa.list_(pa.list_(member)))
 
 
+def without_repeated_keys(texts: pa.Array) -> pa.Array:
+    """Each JSON text with only the last of an object's members of one name; null for what isn't JSON."""
+
+    def rewritten(text: str) -> str | None:
+        try:
+            return json.dumps(json.loads(text, parse_constant=_refuse))
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array([text and rewritten(text) for text in texts.to_pylist()], pa.string())
+
+
 def _entities(text: str) -> list | None:
     try:
         body = json.loads(text, parse_int=float, parse_constant=_refuse)

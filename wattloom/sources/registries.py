@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import parse_json_object
+from wattloom.kernels.documents import without_repeated_keys
 from wattloom.runtime import use_all_cores
 from wattloom.sources.files import read_text_files
 
@@ -122,8 +123,7 @@ def parse_registries(registries: DataFrame) -> DataFrame:
         dependencies = F.array_union(model["explicit"], implicit)
         return model.withField("implicit", implicit).withField("dependencies", dependencies)
 
-    nodes = F.try_variant_get(parse_json_object(F.col("json_text")), '$["@graph"]', _GRAPH_TYPE)
-    documents = with_columns_once(use_all_cores(registries, "registry_id"), nodes=nodes)
+    documents = _with_nodes(use_all_cores(registries, "registry_id"))
     keyed = with_columns_once(documents, node_keys=F.expr("transform(nodes, node -> struct(node.id, node.type))"))
     declared = with_columns_once(
         with_columns_once(keyed, current=F.expr(_CURRENT_NODES)),
@@ -193,3 +193,19 @@ def dependency_table(parsed: DataFrame) -> DataFrame:
 def application_table(parsed: DataFrame) -> DataFrame:
     """One row per application, with the distinct outputs it requires."""
     return parsed.select("registry_id", F.inline("applications"))
+
+
+def _with_nodes(registries: DataFrame) -> DataFrame:
+    """Add the ``nodes`` of each document's graph. Of an object's members with one name the last counts.
+
+    Where the session's parser refuses repeated keys, the texts that it refuses are rewritten in Python and read again.
+    """
+    text = F.col("json_text")
+    document = parse_json_object(text)
+    if registries.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
+        registries = with_columns_once(registries, document=document)
+        refused = F.when(F.col("document").isNull(), F.make_valid_utf8(text))
+        rewritten = F.arrow_udf(without_repeated_keys, "string").asNondeterministic()
+        registries = registries.withColumn("rewritten", rewritten(refused))
+        document = F.coalesce("document", parse_json_object(F.col("rewritten")))
+    return with_columns_once(registries, nodes=F.try_variant_get(document, '$["@graph"]', _GRAPH_TYPE))
