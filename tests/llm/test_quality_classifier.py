@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import re
+import string
 import zlib
 
 import numpy as np
@@ -26,6 +29,12 @@ def scores(frame, model, texts: list[str | None]) -> list[float]:
     return [score for _, score in sorted(rows.select("place", model.score("text")).collect())]
 
 
+def varied(text: str) -> str:
+    """The text with made-up letters inside its longer words, so that hardly any of them comes twice."""
+    chance = random.Random(text)
+    return re.sub(r"(?<=\w\w)\w{3,}", lambda _: "".join(chance.choices(string.ascii_lowercase, k=5)), text)
+
+
 def test_held_out_accuracy(spark, sample_dir):
     quality = {row["doc_id"]: row["quality"] for row in stored_records(sample_dir, "labels")}
     rows = records(queries.quality_scores(spark, sample_dir))
@@ -60,6 +69,24 @@ def test_odd_rows_and_a_small_sample(frame, shuffled_lookups):
     assert all(0 <= score <= 1 for score in found)
 
 
+def test_a_huge_text_is_judged_by_what_all_of_it_says(spark, frame, sample_dir):
+    quality = {row["doc_id"]: row["quality"] for row in stored_records(sample_dir, "labels")}
+    documents = stored_records(sample_dir, "documents")
+
+    def joined(label: int, length: int) -> str:
+        text = "\n".join(row["text"] for row in documents if quality.get(row["doc_id"]) == label)
+        return (text * (length // len(text) + 1))[:length]
+
+    # Every third line gets words that are made up for the test, which widens the vocabulary.
+    lines = joined(1, 6_000_000).split("\n")
+    clean = "\n".join(line if n % 3 else varied(f"{n} {line}") for n, line in enumerate(lines))
+    spoilt = joined(0, len(clean))
+    tenth = len(clean) // 10
+    texts = [clean, spoilt[:tenth] + clean[tenth:], spoilt, clean[:tenth] + spoilt[tenth:]]
+    found = scores(frame, queries.quality_model(spark, sample_dir), texts)
+    assert min(found[:2]) > 0.7 and max(found[2:]) < queries.MIN_QUALITY_SCORE
+
+
 def test_nothing_or_one_class_to_learn_from(frame):
     untrained = fit_quality_model(frame(DOCUMENTS, []), frame(LABELS, []))
     assert scores(frame, untrained, [None, prose(0)]) == [0.5, 0.5] and scores(frame, untrained, []) == []
@@ -77,6 +104,19 @@ def test_indicators_are_sets_that_stay_within_their_text():
         assert features[owners == place].tolist() == indicators(pa.array([text]))[1].tolist()
 
 
+def test_blocks_lose_no_ngram_and_blank_ones_do_not_count(frame):
+    words = prose(3, 50).split()
+    blocks, features = indicators(pa.array([(" " * 20_000).join(words)]))
+    assert len(set(blocks)) >= len(words) and set(features) == set(indicators(pa.array([" ".join(words)]))[1])
+
+    documents = frame(DOCUMENTS, [(n, prose(n, 9000) if n % 3 else junk(n, 9000), 0) for n in range(60)])
+    labels = frame(LABELS, [(n, int(n % 3 > 0)) for n in range(60)])
+    model = fit_quality_model(documents, labels)
+    assert np.array_equal(model.ratios, fit_quality_model(documents.repartition(7), labels).ratios)
+    plain, padded, spoilt = scores(frame, model, [prose(70), prose(70) + " " * 100_000, junk(70)])
+    assert padded == pytest.approx(plain) and plain > 0.5 > spoilt
+
+
 def test_descent_finds_the_widest_margin():
     examples = [(np.array([0]), np.array([value])) for value in (-5.0, -2.0, 2.0, 3.0)]
     weights, bias = fit_hinge(examples, np.array([False, False, True, True]), 1, cost=100, seed=0)

@@ -14,6 +14,8 @@ FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
 TOKEN_ORDERS = (1, 2)
 SHAPE_ORDERS = (2, 4)
+# A block sets a few hundredths of the features. Millions of bytes at once would set most, whatever they say.
+BLOCK_BYTES = 2**14
 
 _SPACE, _WORD, _MARK = range(3)
 _KIND_OF_BYTE = np.array(
@@ -33,10 +35,13 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's index and one of its features, in order.
+    """The distinct pairs of a block's index and one of its features, in order.
 
     Tokens are runs of letters and digits, and runs of marks; case is kept. The features are short n-grams of the
     tokens and longer ones of their shapes, which carry over to words that no labelled text has.
+
+    Each text is one block, or as many equal ones as keep them within ``BLOCK_BYTES``. An n-gram belongs to the block
+    in which it begins, so none is lost between two blocks.
     """
     data, text_bounds = flat_bytes(texts)
     kinds = _KIND_OF_BYTE[data]
@@ -50,16 +55,45 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     distinct = cut_bytes(data, bounds).take(visible).dictionary_encode()
     hashes = np.fromiter(map(xxh64_intdigest, distinct.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     tokens = hashes[distinct.indices.to_numpy()]
-    numbers = np.arange(len(texts), dtype=np.min_scalar_type((len(texts) + 1) << FEATURE_BITS))
-    owners = np.repeat(numbers, np.diff(np.searchsorted(firsts, text_bounds)))
+    block_owners, block_starts = _blocks(text_bounds)
+    numbers = np.arange(len(block_owners), dtype=np.min_scalar_type((len(block_owners) + 1) << FEATURE_BITS))
+    sizes = np.diff(np.searchsorted(firsts, block_starts), append=len(firsts))
+    blocks, owners = np.repeat(numbers, sizes), np.repeat(block_owners.astype(numbers.dtype), sizes)
     shapes = _shapes(data, firsts, ends, tokens, owners)
 
     streams = [(tokens, order) for order in TOKEN_ORDERS] + [(shapes, order) for order in SHAPE_ORDERS]
-    pairs = np.sort(np.concatenate([_owned_ngrams(owners, symbols, order) for symbols, order in streams]))
+    pairs = np.sort(np.concatenate([_owned_ngrams(owners, blocks, symbols, order) for symbols, order in streams]))
     pairs = np.append(pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]).astype(np.int64)
     return pairs >> FEATURE_BITS, pairs & (FEATURES - 1)
 
 
+def mean_over_blocks(
+    texts: pa.Array, blocks: np.ndarray, features: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From a value for each of the texts' indicators: a text's index, a feature and its mean value, in order.
+
+    The mean is over all the text's blocks that have any n-gram, with 0 for those that lack the feature.
+    """
+    block_owners, _ = _blocks(flat_bytes(texts)[1])
+    filled = np.bincount(block_owners[np.flatnonzero(np.bincount(blocks))])
+    pairs = block_owners[blocks] << FEATURE_BITS | features
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    pairs = pairs[firsts]
+    owners = pairs >> FEATURE_BITS
+    return owners, pairs & (FEATURES - 1), np.add.reduceat(values[order], firsts) / filled[owners]
+
+
+def _blocks(text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each block's text, and the block's first byte."""
+    lengths = np.diff(text_bounds)
+    counts = np.maximum(-(-lengths // BLOCK_BYTES), 1)
+    owners = np.repeat(np.arange(len(lengths)), counts)
+    places = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
+    return owners, text_bounds[owners] + places * lengths[owners] // counts[owners]
+
+
 def _shapes(
     data: np.ndarray, firsts: np.ndarray, ends: np.ndarray, tokens: np.ndarray, owners: np.ndarray
 ) -> np.ndarray:
@@ -71,12 +105,12 @@ def _shapes(
     return shapes
 
 
-def _owned_ngrams(owners: np.ndarray, symbols: np.ndarray, order: int) -> np.ndarray:
-    """Each n-gram that lies within one text, as the text's index above the bits of the feature."""
+def _owned_ngrams(owners: np.ndarray, blocks: np.ndarray, symbols: np.ndarray, order: int) -> np.ndarray:
+    """Each n-gram that lies within one text, as its block's index above the bits of the feature."""
     count = max(len(symbols) - order + 1, 0)
     hashes = np.zeros(count, np.uint64)
     for place in range(order):
         hashes += symbols[place : place + count]
         hashes *= _MIXER
-    pairs = owners[:count] << FEATURE_BITS | (hashes >> 64 - FEATURE_BITS).astype(owners.dtype)
+    pairs = blocks[:count] << FEATURE_BITS | (hashes >> 64 - FEATURE_BITS).astype(blocks.dtype)
     return pairs[owners[:count] == owners[order - 1 :]]

@@ -7,23 +7,29 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import lists_by_owner, slices
 from wattloom.llm.columns import or_empty
-from wattloom.llm.ngrams import FEATURES, indicators
+from wattloom.llm.ngrams import BLOCK_BYTES, FEATURES, indicators, mean_over_blocks
 from wattloom.llm.svm import calibrate, fit_hinge, sigmoid
 from wattloom.operators.lookup import USES, Lookup
 
 SAMPLE_ROWS = 20_000
 SAMPLE_INDICATORS = 8_000_000
 _CALIBRATION_ONE_IN = 10
+# Multiples of a power of two add up exactly, so the counts don't depend on how the texts are partitioned.
+_SHARE_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A text's n-gram indicators are scaled by ``ratios`` and to unit length; ``weights`` and ``bias`` give logits."""
+    """A block's n-gram indicators are scaled by ``ratios`` and to unit length; ``weights`` and ``bias`` give logits.
+
+    A text's logit is the mean over its blocks, which are equally long and cover all of it.
+    """
 
     ratios: np.ndarray
     weights: np.ndarray
@@ -39,15 +45,13 @@ class QualityModel:
         @F.arrow_udf("double")
         def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in slices(batches):
-                yield pa.array(sigmoid(self.logits(*indicators(texts), len(texts))))
+                yield pa.array(sigmoid(self.logits(*_vectors(texts, self.ratios), len(texts))))
 
         return quality_score.asNondeterministic()(or_empty(text).cast("binary"))
 
-    def logits(self, owners: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
-        """The linear model's value for each of ``count`` texts, given their indicators."""
-        values = self.ratios[features]
-        lengths = np.sqrt(np.bincount(owners, values * values, count))
-        return np.bincount(owners, values * self.weights[features], count) / np.where(lengths, lengths, 1) + self.bias
+    def logits(self, owners: np.ndarray, features: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+        """The linear model's value for each of ``count`` texts, given the entries of their vectors."""
+        return np.bincount(owners, values * self.weights[features], count) + self.bias
 
 
 def fit_quality_model(
@@ -63,7 +67,8 @@ def fit_quality_model(
 
     The log-count ratios are counted across the cluster over all labelled documents but a tenth, which is set aside
     to calibrate the scores. The hinge-loss fit and the calibration use a seeded sample of at most ``sample_rows``
-    documents, or as many as are expected to hold ``sample_indicators`` n-grams if those are fewer.
+    documents, or as many as are expected to hold ``sample_indicators`` n-grams if those are fewer. A long text
+    is learnt from as it is scored, as the mean of its blocks, and weighs no more than a short one.
 
     Labels other than 0 and 1 and null ids are ignored, and of an id's several labels the lowest counts. Repeated
     documents count each time in the ratios and once in the sample. With one class only, every text is scored towards
@@ -76,48 +81,70 @@ def fit_quality_model(
     calibrates = F.pmod(draw, _CALIBRATION_ONE_IN) == 0
     labelled = known.attach_to(texts).where(F.col("good").isNotNull())
 
-    counts, class_sizes = _class_counts(labelled.where(~calibrates))
+    counts, class_sizes, entries = _class_counts(labelled.where(~calibrates))
     ratios = _log_count_ratios(counts, class_sizes)
 
-    affordable = sample_indicators * max(int(class_sizes.sum()), 1) // max(int(counts.sum()), 1)
+    affordable = sample_indicators * max(int(class_sizes.sum()), 1) // max(entries, 1)
     chosen = labelled.select("doc_id", "good").distinct().orderBy(draw, "doc_id").limit(min(sample_rows, affordable))
     sampled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good").agg(F.min("text").alias("text"))
-    sample = sampled.select("doc_id", "good", calibrates.alias("calibrates"), _features("text").alias("features"))
+    sample = sampled.select("doc_id", "good", calibrates.alias("calibrates"), _vector("text", ratios).alias("vector"))
     return _fit_sample(sample.toArrow().sort_by("doc_id"), ratios, cost, seed)
 
 
-def _features(text: str) -> Column:
-    @F.arrow_udf("array<int>")
-    def ngram_indicators(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (lists_by_owner(*indicators(texts), len(texts)) for texts in slices(batches))
+def _vectors(texts: pa.Array, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean of each text's blocks as unit vectors, in entries of the text's index, a feature and its value."""
+    blocks, features = indicators(texts)
+    values = ratios[features]
+    lengths = np.sqrt(np.bincount(blocks, values * values))
+    return mean_over_blocks(texts, blocks, features, values / np.where(lengths, lengths, 1)[blocks])
+
+
+def _vector(text: str, ratios: np.ndarray) -> Column:
+    """A text of one block comes without values: they follow from the ratios, and would double the sample's size."""
 
-    return ngram_indicators(text)
+    @F.arrow_udf("struct<features: array<int>, values: array<float>>")
+    def ngram_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices(batches):
+            owners, features, values = _vectors(texts, ratios)
+            needed = (pc.binary_length(texts).to_numpy() > BLOCK_BYTES)[owners]
+            offsets = np.searchsorted(owners[needed], np.arange(len(texts) + 1)).astype(np.int32)
+            listed = pa.ListArray.from_arrays(offsets, values[needed].astype(np.float32))
+            fields = [lists_by_owner(owners, features, len(texts)), listed]
+            yield pa.StructArray.from_arrays(fields, ["features", "values"])
 
+    return ngram_vector(text)
 
-def _class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For the bad and the good texts, how many have each feature and, counted as one more, how many there are."""
+
+def _class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """For the bad and the good texts, how many have each feature and how many there are; and their vectors' entries.
+
+    A text counts for a feature by the share of its blocks that have it. The totals travel as two more features.
+    """
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, FEATURES + 1), np.int64)
+        counts = np.zeros((2, FEATURES + 2))
         for batch in batches:
             good = batch["good"].to_numpy(zero_copy_only=False)
             for own_counts, members in zip(counts, (~good, good)):
-                own_counts[FEATURES] += members.sum()
                 for texts in slices([batch["text"].filter(members)]):
-                    own_counts[:FEATURES] += np.bincount(indicators(texts)[1], minlength=FEATURES)
+                    blocks, features = indicators(texts)
+                    _, features, shares = mean_over_blocks(texts, blocks, features, np.ones(len(features)))
+                    shares = np.rint(shares / _SHARE_STEP) * _SHARE_STEP
+                    own_counts[:FEATURES] += np.bincount(features, shares, FEATURES)
+                    own_counts[FEATURES:] += len(texts), len(features)
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"feature": seen, "bad": counts[0, seen], "good": counts[1, seen]})
 
     totals = (
         labelled.select("text", "good")
-        .mapInArrow(count_in_task, "feature long, bad long, good long")
+        .mapInArrow(count_in_task, "feature long, bad double, good double")
         .groupBy("feature")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
         .toArrow()
     )
-    counts = np.zeros((2, FEATURES + 1), np.int64)
+    counts = np.zeros((2, FEATURES + 2))
     counts[:, totals["feature"].to_numpy()] = totals["bad"].to_numpy(), totals["good"].to_numpy()
-    return counts[:, :FEATURES], counts[:, FEATURES]
+    return counts[:, :FEATURES], counts[:, FEATURES], int(counts[:, FEATURES + 1].sum())
 
 
 def _log_count_ratios(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
@@ -128,17 +155,18 @@ def _log_count_ratios(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray
 
 
 def _fit_sample(sample: pa.Table, ratios: np.ndarray, cost: float, seed: int) -> QualityModel:
-    def example(features: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-        indices = features.values.to_numpy()
+    def example(vector: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        indices = vector["features"].values.to_numpy()
+        if len(vector["values"]):
+            return indices, vector["values"].values.to_numpy()
         values = ratios[indices]
         return indices, values / (np.linalg.norm(values) or 1)
 
     set_aside = sample["calibrates"].to_numpy()
     fitting, unseen = sample.filter(~set_aside), sample.filter(set_aside)
-    weights, bias = fit_hinge(list(map(example, fitting["features"])), fitting["good"].to_numpy(), FEATURES, cost, seed)
+    weights, bias = fit_hinge(list(map(example, fitting["vector"])), fitting["good"].to_numpy(), FEATURES, cost, seed)
     model = QualityModel(ratios, weights.astype(np.float32), bias)
 
-    features = unseen["features"].combine_chunks()
-    margins = model.logits(features.value_parent_indices().to_numpy(), features.flatten().to_numpy(), len(features))
+    margins = np.array([weights[indices] @ values + bias for indices, values in map(example, unseen["vector"])])
     slope, intercept = calibrate(margins, unseen["good"].to_numpy())
     return replace(model, weights=model.weights * slope, bias=bias * slope + intercept)
