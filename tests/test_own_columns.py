@@ -18,6 +18,7 @@ from tests.odd_tables import model_node, write_file
 from wattloom.operators.own_columns import column_name
 from wattloom.plans import daily, serving, training
 from wattloom.queries import cleaning, daily_sql
+from wattloom.queries.daily import daily_dataset_discovered_columns
 from wattloom.sources.model_store import read_model_store
 from wattloom.sources.property_tables import PROPERTY_FOLDER
 from wattloom.sources.tables import read_json_table
@@ -106,6 +107,21 @@ def test_a_table_too_wide_for_columns_is_still_stored_as_cells(spark, odd, tmp_p
     assert "daily" not in out.tables and out["daily_cells"].select("column_name").distinct().count() > 3
 
 
+def test_discovered_days_have_one_form_at_any_width(spark, odd, odd_dir, tmp_path):
+    usual = daily_dataset_discovered_columns(spark, odd_dir)
+    with changed_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
+        crowded = daily_dataset_discovered_columns(spark, odd_dir)
+    assert crowded.schema == usual.schema
+
+    def by_day(rows: list[dict]) -> dict:
+        return {(row["site_id"], row["obs_date"]): {k: v for k, v in row.items() if v is not None} for row in rows}
+
+    wide = by_day(records(daily.build_daily_table(odd("property_rows"), str(tmp_path), discover_columns=True)["daily"]))
+    for days in (usual, crowded):
+        found = by_day([dict(row.pop("own_columns")) | row for row in records(days)])
+        assert days.count() == len(wide) > 0 and found == {key: pytest.approx(row) for key, row in wide.items()}
+
+
 def test_a_room_is_learnt_from_its_heater_without_the_spike(rooms):
     rows = records(rooms["predictions"])
     assert {(row["site_id"], row["target"], *row["input_names"]) for row in rows} == {

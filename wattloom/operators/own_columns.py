@@ -70,6 +70,16 @@ def daily_cells(totals: DataFrame, *, all_sites: bool = False) -> DataFrame:
     )
 
 
+def days_with_own_columns(cells: DataFrame) -> DataFrame:
+    """One row per site and day, alike for any number of names: a map of all ``own_columns``, calendar and total."""
+    return _by_day(cells).select(
+        *DAY_KEY,
+        OWN_COLUMNS,
+        *named(calendar_columns(F.col("obs_date"))),
+        F.col(OWN_COLUMNS)["total_power"].alias("total_power"),
+    )
+
+
 def widen_cells(cells: DataFrame) -> DataFrame | None:
     """One row per site and day, with the calendar. A column is null for the sites that don't have it.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.operators import daily
+from wattloom.operators import daily, own_columns
 from wattloom.operators.ordering import arrival_batches
 from wattloom.plans import daily as jobs
 from wattloom.queries import REPLAY_BATCHES
@@ -26,10 +26,10 @@ def daily_mean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_dataset_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide daily table with a column for every device name and room in the data; its cells if that is too wide."""
+    """One row per site and day, with the calendar and a map of the columns for that site's device names and rooms."""
     rows = read_table(spark, data_dir, "property_rows")
     built = jobs.build_daily_table(rows, scratch_folder(spark, "daily"), discover_columns=True)
-    return built.tables.get("daily", built["daily_cells"])
+    return own_columns.days_with_own_columns(built["daily_cells"])
 
 
 def files_to_daily_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
