@@ -39,3 +39,28 @@ def lists_by_owner(owners: np.ndarray, values: np.ndarray, count: int) -> pa.Lis
     """One list of 32-bit integers for each of ``count`` owners, from values that are sorted by owner."""
     offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values.astype(np.int32))
+
+
+def padded_matrix(lists: pa.Array | pa.ChunkedArray, width: int, kind: type) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, filled up with zeros. None of them may be null."""
+    matrix = np.zeros((len(lists), width), kind)
+    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = pc.list_flatten(lists).to_numpy()
+    return matrix
+
+
+def row_bytes(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix."""
+    data = np.ascontiguousarray(matrix).view(np.uint8)
+    return cut_bytes(data.ravel(), np.arange(len(data) + 1) * data.shape[1]).cast(pa.binary())
+
+
+def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The rows of a task in tables of the given length, and a shorter last one."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        whole = len(table) - len(table) % rows
+        yield from (table.slice(start, rows) for start in range(0, whole, rows))
+        waiting = table.slice(whole).to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)

@@ -38,7 +38,12 @@ def aside_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(_ASIDE)]
 
 
+def aside_name(original: DataFrame, name: str) -> str:
+    """The name that :func:`set_aside` gives to one column of ``original``."""
+    return f"{_ASIDE}{[column.lower() for column in original.columns].index(name)}"
+
+
 def restored(rows: DataFrame, original: DataFrame, *results: str) -> DataFrame:
-    """The columns of ``original`` that were set aside, followed by ``results``, which replace those of their names."""
-    kept = [(place, name) for place, name in enumerate(original.columns) if name.lower() not in results]
-    return rows.select(*(F.col(f"{_ASIDE}{place}").alias(name) for place, name in kept), *results)
+    """The columns of ``original`` that are still aside, followed by ``results``, which replace those of their names."""
+    names = {f"{_ASIDE}{place}": name for place, name in enumerate(original.columns) if name.lower() not in results}
+    return rows.select(*(F.col(aside).alias(name) for aside, name in names.items() if aside in rows.columns), *results)

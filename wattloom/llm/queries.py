@@ -5,6 +5,7 @@ Reports are functions of ``(spark, data_dir)``. The steps that they share with t
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +14,20 @@ from pyspark.sql import functions as F
 from wattloom.llm import mixing, neighbours, quality_classifier, quality_rules, sharding, simhash, url_filter
 from wattloom.llm.bpe import BytePairCodec, with_lexicon
 from wattloom.llm.columns import or_empty, words_of
+from wattloom.llm.hard_negatives import mine_hard_negatives
+from wattloom.llm.secret_ledger import SecretLedger
+from wattloom.llm.secret_rules import BASE_RULES
 from wattloom.llm.tables import read_documents, read_table
 from wattloom.llm.url_filter import ALLOW, BLOCK, UrlRule
-from wattloom.operators.lookup import Lookup
-from wattloom.runtime import checkpoint
+from wattloom.llm.vector_codes import compress_vectors
+from wattloom.operators.lookup import USES, Lookup
+from wattloom.runtime import checkpoint, scratch_folder
 
 MIN_QUALITY_SCORE = 0.3
 SHARDS = 8
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+ANCHOR_EVERY = 100
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -147,3 +153,42 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, its distances from its language, and whether the quality rules keep it."""
     return quality_rules.judge_by_id(read_documents(spark, data_dir))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code and error, the error of all rows with its label, and a digest of the codebooks."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    coded = checkpoint(compressed.rows)
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias(USES))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    code, codebooks = F.lower(F.hex("code")).alias("code"), F.lit(digest).alias("codebooks_sha256")
+    return Lookup(labels, "label").attach_to(coded).select("vec_id", code, "error", "label_error", codebooks)
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every embedding whose id is divisible by a hundred."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of those that the base rules find.
+
+    Given the folder of an earlier run's ``ledger``, only new texts and changed rules are scanned.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
+
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    scanned = SecretLedger(spark, ledger or scratch_folder(spark, "ledger")).scan(documents)
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
