@@ -18,13 +18,13 @@ from wattloom.queries import serving as serving_queries
 from wattloom.queries import twin as twin_queries
 
 
-def test_ingest_splits_by_property_reports_and_keeps_its_earlier_output(odd, odd_dir, tmp_path):
+def test_ingest_splits_by_property_reports_and_replaces_its_earlier_output(odd, odd_dir, tmp_path):
     ingest.ingest_exports(
         odd("series_catalog").withColumn("property_name", F.lit("old")), odd("series_files"), str(tmp_path)
     )
     out = ingest.ingest_exports(odd("series_catalog"), odd("series_files"), str(tmp_path))
-    assert [path.name.split("=")[1] for path in (tmp_path / "events").glob("*=*")] == ["old"]
-    folders = {path.name.split("=")[1] for path in (tmp_path / "events.2").glob("*=*")}
+    assert [path.name.split("=")[1] for path in tmp_path.glob("_replaced/events/*/*=*")] == ["old"]
+    folders = {path.name.split("=")[1] for path in (tmp_path / "events").glob("*=*")}
     assert folders == {"activePower", "apparentPower", "dailyEnergyConsumed", "temperature"}
     assert out.report == {
         "events": len(run_sql(odd_dir, ingest_sql.INGEST_SERIES_FILES)),

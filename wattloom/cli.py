@@ -62,6 +62,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "fit-scalers": training.fit_site_scalers,
     "train-shared": training.train_shared_registries,
     "clean-and-train": training.clean_and_train,
+    "retrain": training.retrain_from_readings,
     "train-sites": training.train_site_registries,
     "train-rooms": training.train_room_models,
     "exports-to-models": training.exports_to_trained_models,
@@ -137,7 +138,7 @@ def main(argv: list[str] | None = None) -> None:
         query = named_queries()[options["name"]]
         result = query(spark, options["tables"], **_query_parameters(parser, query, options["set"]))
         if options["output"]:
-            JobOutput(options["output"]).write(options["name"], result)
+            JobOutput(options["output"], result).write(options["name"], result)
         else:
             result.show(truncate=False)
 

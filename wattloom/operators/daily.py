@@ -12,7 +12,7 @@ from wattloom.functions.entity_ids import id_parts
 from wattloom.functions.lookups import look_up
 from wattloom.functions.numeric import sample_std
 from wattloom.functions.projection import named, with_columns_once
-from wattloom.operators.feed import SERIES_KEY, latest_per
+from wattloom.operators.feed import SERIES_KEY, latest_per, with_values
 from wattloom.vocabulary import CLIMATE_MEASURES, DEVICE_NAMES, MEASURES, MISSING, ROOM_NAMES, VALUE_COLUMNS
 
 DAY_KEY = ["site_id", "obs_date"]
@@ -52,6 +52,11 @@ def subject_totals(entity_days: DataFrame) -> DataFrame:
     )
 
 
+def feed_totals(readings: DataFrame) -> DataFrame:
+    """The :func:`subject_totals` of the live feed, from each entity's last reading of the day."""
+    return subject_totals(last_of_day(measured(with_values(readings)), "update_id"))
+
+
 def subject_means(totals: DataFrame) -> DataFrame:
     """Each subject's mean beside the site's, in which entities, not subjects, weigh the same."""
     site_measure = [*DAY_KEY, "measure"]

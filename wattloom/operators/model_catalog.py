@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.lookups import position_in
+from wattloom.functions.projection import named
 from wattloom.operators.lineage import traced_models
 from wattloom.sources.registries import MODEL_KEY, folds_input_names
 from wattloom.vocabulary import TEMPORAL_FEATURES
@@ -17,13 +18,14 @@ def attach_files(models: DataFrame, model_files: DataFrame) -> DataFrame:
     Files are found by name. Those saved by this library also say which model they were trained for, and then
     serve no other model that happens to name the same file.
     """
-    owner = MODEL_KEY if "model_id" in model_files.columns else ["registry_id"]
-    forests = model_files.select(
-        *owner, F.col("file_name").alias("forest_file"), F.lit(True).alias("has_forest"), "input_count", "trees"
-    )
-    scalers = model_files.select(
-        *owner, F.col("file_name").alias("scaler_file"), F.lit(True).alias("has_scaler"), "centers", "spreads"
-    )
+    trained_for = F.col("model_id") if "model_id" in model_files.columns else F.lit(None).cast("string")
+
+    def with_file(rows: DataFrame, kind: str, *content: str) -> DataFrame:
+        labels = {"file_registry": F.col("registry_id"), "file_name": F.col("file_name"), "trained_for": trained_for}
+        files = model_files.select(*named(labels), F.lit(True).alias(f"has_{kind}"), *content)
+        is_named = (F.col("file_registry") == F.col("registry_id")) & (F.col("file_name") == F.col(f"{kind}_file"))
+        may_serve = F.col("trained_for").isNull() | (F.col("trained_for") == F.col("model_id"))
+        return rows.join(files, is_named & may_serve, "left").drop(*labels)
 
     def one_per_input(count: Column) -> Column:
         return count.eqNullSafe(F.array_size("inputs"))
@@ -36,7 +38,7 @@ def attach_files(models: DataFrame, model_files: DataFrame) -> DataFrame:
         .when(one_per_input(F.array_size("centers")) & one_per_input(F.array_size("spreads")), "loaded")
         .otherwise("scaler_unusable")
     )
-    stored = models.join(forests, [*owner, "forest_file"], "left").join(scalers, [*owner, "scaler_file"], "left")
+    stored = with_file(with_file(models, "forest", "input_count", "trees"), "scaler", "centers", "spreads")
     return stored.withColumns({"load_status": status, "loadable": status == "loaded"}).select(
         *models.columns,
         "load_status",

@@ -35,7 +35,7 @@ def build_daily_table(
     ``discover_columns`` every site has a column for each of its device names and rooms, instead of the standard ones.
     That table is stored as ``daily_cells`` with their ``column_names``, and as ``daily`` too unless it is too wide.
     """
-    out = JobOutput(output)
+    out = JobOutput(output, property_rows)
     classified = property_tables.classify_rows(daily.measured(property_rows))
     reduce_day = daily.mean_of_day if daily_means else daily.last_of_day
     totals = daily.subject_totals(reduce_day(property_tables.valid_rows(classified), "line_id"))
@@ -67,7 +67,8 @@ def exports_to_daily_table(
     as_stored = judged.withColumn("entity_type", F.col("stored_type"))
     watched = join_subscriptions(as_stored, twin_subscriptions, "left_semi")
     series = judged.join(watched.selectExpr("series_id", "true AS is_watched"), "series_id", "left")
-    out = replay_series(series.fillna({"is_watched": False}), series_files, twin_entities, output, "is_watched")
+    out = JobOutput(output, series_catalog, series_files, twin_entities, twin_subscriptions)
+    replay_series(out, series.fillna({"is_watched": False}), series_files, twin_entities, "is_watched")
 
     accepted = out["events"].where(F.col("outcome") == "accepted")
     notified = notified_values(stored_state(twin_entities), accepted, EVENT_ORDER)
@@ -84,7 +85,7 @@ def exports_to_daily_table(
 
 def refresh_daily_table(readings: DataFrame, output: str, batch_id: int) -> JobOutput:
     """Merge one numbered batch of readings into a stored daily table, revising the days that it touches."""
-    out = JobOutput(output)
+    out = JobOutput(output, readings)
     out.report["applied"] = DailyStore(readings.sparkSession, out.folder).merge(readings, batch_id)
     return out
 
@@ -93,14 +94,15 @@ def clean_daily_table(site_days: DataFrame, output: str, ignore_missing: bool =
     """Write the days without power outliers as ``cleaned``, and the ``outlier_summary`` of every site and column."""
     checked = outliers.check_days(site_days, ignore_missing=ignore_missing)
     kept = outliers.kept_days(checked)
-    return _write_cleaned(output, "cleaned", kept, F.count("*"), outliers.column_summary(checked))
+    return _write_cleaned(JobOutput(output, site_days), "cleaned", kept, F.count("*"), outliers.column_summary(checked))
 
 
 def clean_daily_cells(daily_cells: DataFrame, output: str, ignore_missing: bool = False) -> JobOutput:
     """Clean a daily table in long form: writes ``cleaned_cells``, ``outlier_summary`` and the wide ``cleaned``."""
     checked = checkpoint(outliers.check_cells(daily_cells, ignore_missing=ignore_missing))
     kept, kept_days = outliers.kept_cells(daily_cells, checked), F.count_if(F.col("column_name") == "total_power")
-    out = _write_cleaned(output, "cleaned_cells", kept, kept_days, outliers.cell_summary(checked))
+    out = JobOutput(output, daily_cells)
+    _write_cleaned(out, "cleaned_cells", kept, kept_days, outliers.cell_summary(checked))
     _write_widened(out, "cleaned", out["cleaned_cells"])
     return out
 
@@ -110,10 +112,11 @@ def export_daily_csv(site_days: DataFrame, output: str) -> JobOutput:
 
     Missing values are -1. In a table of discovered columns, those that a site doesn't have stay empty.
     """
-    out, spark = JobOutput(output), site_days.sparkSession
+    out, spark = JobOutput(output, site_days), site_days.sparkSession
     is_standard = set(daily.value_columns(site_days)) == set(VALUE_COLUMNS)
     filled = site_days.fillna(MISSING, list(VALUE_COLUMNS)) if is_standard else site_days
-    filled.write.csv(out.new_path(spark, "daily_csv"), header=True)
+    with out.place("daily_csv").replacing() as staged:
+        filled.write.csv(staged, header=True)
     out.tables["daily_csv"] = read_daily_csv(spark, out.path("daily_csv"))
     return out
 
@@ -144,8 +147,7 @@ class DailyStore:
         return True
 
 
-def _write_cleaned(output: str, name: str, kept: DataFrame, kept_days: Column, summary: DataFrame) -> JobOutput:
-    out = JobOutput(output)
+def _write_cleaned(out: JobOutput, name: str, kept: DataFrame, kept_days: Column, summary: DataFrame) -> JobOutput:
     rows_checked = F.coalesce(F.sum(F.when(F.col("column_name") == "total_power", F.col("days"))), F.lit(0))
     with out.side_by_side() as write:
         write(name, kept, rows_kept=kept_days)

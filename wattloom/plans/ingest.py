@@ -16,7 +16,7 @@ from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_fold
 
 def ingest_exports(series_catalog: DataFrame, series_files: DataFrame, output: str) -> JobOutput:
     """Load all catalogued CSV exports into ``events``, split by property, and list the ``missing_files``."""
-    out = JobOutput(output)
+    out = JobOutput(output, series_catalog, series_files)
     missing = series_catalog.join(series_files, exports.FILE_KEY, "left_anti").select("series_id", *exports.FILE_KEY)
     with out.side_by_side() as write:
         write(
@@ -34,7 +34,7 @@ def ingest_exports(series_catalog: DataFrame, series_files: DataFrame, output: s
 
 def quarantine_export_lines(series_catalog: DataFrame, series_files: DataFrame, output: str) -> JobOutput:
     """Keep every line that loading the exports skips in ``quarantine``, with the reason."""
-    out = JobOutput(output)
+    out = JobOutput(output, series_catalog, series_files)
     skipped = exports.skipped_lines(exports.parse_lines(series_catalog, series_files))
     out.write("quarantine", skipped, skipped_lines=F.count("*"))
     return out
@@ -45,7 +45,7 @@ def validate_property_tables(property_rows: DataFrame, output: str) -> JobOutput
 
     The texts are parsed once, into ``rows`` with a folder for each class. The valid ones are ``row_class=valid_row``.
     """
-    out = JobOutput(output)
+    out = JobOutput(output, property_rows)
     typed = property_tables.without_valid_texts(property_tables.classify_rows(property_rows))
     valid_count = F.count_if(F.col("row_class") == "valid_row")
     classified = out.write("rows", typed, partition_by="row_class", valid_rows=valid_count)
@@ -58,14 +58,14 @@ def validate_property_tables(property_rows: DataFrame, output: str) -> JobOutput
 
 def sequence_readings(readings: DataFrame, output: str) -> JobOutput:
     """Write all updates as ``events`` numbered in time order; the files, taken by name, are in that order too."""
-    out = JobOutput(output)
+    out = JobOutput(output, readings)
     out.write("events", feed.replay_sequence(readings), events=F.count("*"))
     return out
 
 
 def load_registries(registries: DataFrame, output: str) -> JobOutput:
     """Flatten registry documents into five tables, and put the unreadable ones in ``quarantine``."""
-    out = JobOutput(output)
+    out = JobOutput(output, registries)
     parsed = checkpoint(documents.parse_registries(registries))
     unreadable = registries.join(parsed.where(~F.col("readable")), "registry_id", "left_semi")
     with out.side_by_side() as write:

@@ -12,33 +12,47 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from wattloom.functions.projection import named
 from wattloom.runtime import concurrently
 from wattloom.sources.files import unused_path
+from wattloom.sources.table_place import TablePlace
 
 log = logging.getLogger(__name__)
 
 
 class JobOutput:
-    """Each table is a new subfolder: ``<name>``, or ``<name>.2`` and so on. So no job can destroy its input."""
+    """Each table is the subfolder of its name. A rerun replaces it, unless one of the job's ``inputs`` lies there."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, *inputs: DataFrame | None) -> None:
         self.folder = folder.rstrip("/")
         self.tables: dict[str, DataFrame] = {}
         self.report: dict[str, object] = {}
-        self._paths: dict[str, str] = {}
+        self._inputs = [table for table in inputs if table is not None]
+        self._spark = self._inputs[0].sparkSession if self._inputs else SparkSession.active()
+        self._places: dict[str, TablePlace] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return self._paths[name]
+        return self._places[name].path
 
-    def new_path(self, spark: SparkSession, name: str) -> str:
-        """Choose where a table is to lie."""
-        usual = f"{self.folder}/{name}"
-        self._paths[name] = unused_path(spark, usual)
-        if self._paths[name] != usual:
-            log.warning("%s is kept as it is; the new version is %s", usual, self._paths[name])
-        return self._paths[name]
+    def place(self, name: str) -> TablePlace:
+        """The place of a table that is to be written. One that holds an input of the job is refused."""
+        if name not in self._places:
+            place = TablePlace(self._spark, self.folder, name)
+            if place.is_taken() and any(place.holds_any(table.inputFiles()) for table in self._inputs):
+                raise ValueError(f"{place.path} holds an input of this job; give another output folder.")
+            self._places[name] = place
+        return self._places[name]
+
+    def claim(self, *names: str) -> None:
+        """Check the places of several tables at once, so that a job of many stages is refused before its first."""
+        for name in names:
+            self.place(name)
+
+    def keep_versions(self, name: str) -> None:
+        """Have a table written beside its earlier versions, as ``<name>.2``, ``<name>.3`` and so on."""
+        version = unused_path(self._spark, f"{self.folder}/{name}").rpartition("/")[2]
+        self._places[name] = TablePlace(self._spark, self.folder, version)
 
     def write(
         self,
@@ -53,14 +67,14 @@ class JobOutput:
 
         ``figures`` are aggregates for the report. They are taken while the rows are written, at no further pass.
         """
-        observation = Observation()
+        observation, place = Observation(), self.place(name)
         observed = rows.observe(observation, *named(figures)) if figures else rows
-        path = self.new_path(rows.sparkSession, name)
-        observed.write.options(**options or {}).parquet(path, partitionBy=partition_by)
+        with place.replacing() as staged:
+            observed.write.options(**options or {}).parquet(staged, partitionBy=partition_by)
         measured = observation.get if figures else {}
-        log.info("Wrote %s %s", path, measured or "")
+        log.info("Wrote %s %s", place.path, measured or "")
         self.report.update(measured)
-        self.tables[name] = rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+        self.tables[name] = rows.sparkSession.read.schema(rows.schema).parquet(place.path).select(rows.columns)
         return self.tables[name]
 
     @contextmanager
@@ -68,7 +82,14 @@ class JobOutput:
         """Gives a function like :meth:`write`. Its tables are all written at once, at the end of the block."""
         writes = []
         yield lambda *arguments, **figures: writes.append(partial(self.write, *arguments, **figures))
-        concurrently(SparkSession.active(), writes)
+        concurrently(self._spark, writes)
+
+    def include(self, stage: JobOutput) -> JobOutput:
+        """Take over the tables and the report of a job that ran as one stage of this one."""
+        self.tables |= stage.tables
+        self.report |= stage.report
+        self._places |= stage._places
+        return self
 
     def warn_if(self, figure: str, message: str) -> None:
         """Log a warning if a reported count isn't 0. The message has one ``%d`` for it."""

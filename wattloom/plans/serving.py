@@ -29,7 +29,7 @@ def answer_requests(
     Writes the ``predictions``, each of the ``fallbacks`` used, the ``unloadable_models`` and the
     ``unproduced_outputs`` that were asked for.
     """
-    out = JobOutput(output)
+    out = JobOutput(output, prediction_requests, registries, model_files, fallback_defaults)
     features = scoring.request_features(prediction_requests)
     cascades = scoring.load_cascades(registries, model_files, fallback_defaults, features)
     unloadable = cascades.models.where(~F.col("loadable")).select(*MODEL_KEY, "load_status")
@@ -54,7 +54,7 @@ def explain_requests(
     top: int = TOP_INPUTS,
 ) -> JobOutput:
     """Write the ``explanations`` of all models in each request's chain: the inputs that contributed most."""
-    out = JobOutput(output)
+    out = JobOutput(output, prediction_requests, registries, model_files, fallback_defaults)
     features = scoring.request_features(prediction_requests)
     cascades = scoring.load_cascades(registries, model_files, fallback_defaults, features)
     scores = scoring.score_requests(prediction_requests, cascades, with_inputs=True)
@@ -67,7 +67,7 @@ def backfill_predictions(
     site_days: DataFrame, registries: DataFrame, model_files: DataFrame, fallback_defaults: DataFrame, output: str
 ) -> JobOutput:
     """Write the ``predictions`` of every site's own models for all its days."""
-    out = JobOutput(output)
+    out = JobOutput(output, site_days, registries, model_files, fallback_defaults)
     predictions = evaluation.daily_model_predictions(
         site_days, parse_registries(registries), model_files, fallback_defaults
     )
@@ -87,7 +87,7 @@ def predict_from_readings(
 
     With ``discover_columns`` a model may read any device or room of its site, and the table is ``daily_cells``.
     """
-    out, parsed = JobOutput(output), parse_registries(registries)
+    out, parsed = JobOutput(output, readings, registries, model_files, fallback_defaults), parse_registries(registries)
     totals = daily.subject_totals(daily.last_of_day(daily.measured(with_values(readings)), "update_id"))
     if discover_columns:
         parsed, cells = checkpoint(parsed), own_columns.daily_cells(checkpoint(totals), all_sites=True)

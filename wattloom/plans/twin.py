@@ -19,7 +19,7 @@ from wattloom.sources.batch_tables import AppendTable, UpsertTable
 
 def bootstrap_twin(series_catalog: DataFrame, series_files: DataFrame, output: str) -> JobOutput:
     """Create every site's ``entities`` from its catalog, starting at the files' first values, and verify them."""
-    out = JobOutput(output)
+    out = JobOutput(output, series_catalog, series_files)
     initial = out.write(
         "initial_values",
         exports.initial_values(series_catalog, series_files),
@@ -35,7 +35,7 @@ def bootstrap_twin(series_catalog: DataFrame, series_files: DataFrame, output: s
 
 def verify_links(series_catalog: DataFrame, twin_entities: DataFrame, output: str) -> JobOutput:
     """Check all ``links`` that the catalog expects, and say in ``sites`` whose links are all valid."""
-    out = JobOutput(output)
+    out = JobOutput(output, series_catalog, twin_entities)
     links = _write_links(out, series_catalog, twin_entities)
     out.write("sites", twin_structure.link_summary(links), sites_with_broken_links=F.count_if(~F.col("all_valid")))
     return out
@@ -43,7 +43,7 @@ def verify_links(series_catalog: DataFrame, twin_entities: DataFrame, output: st
 
 def merge_catalog(series_catalog: DataFrame, twin_entities: DataFrame, output: str) -> JobOutput:
     """Write the twin's ``entities`` with those added that only the catalog has."""
-    out = JobOutput(output)
+    out = JobOutput(output, series_catalog, twin_entities)
     merged = twin_structure.merge_entities(twin_entities, twin_structure.build_entities(series_catalog))
     outcomes = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ("created", "kept", "uncatalogued")}
     out.write("entities", merged, **outcomes)
@@ -52,14 +52,14 @@ def merge_catalog(series_catalog: DataFrame, twin_entities: DataFrame, output: s
 
 def categorise_twin(series_catalog: DataFrame, twin_entities: DataFrame, output: str) -> JobOutput:
     """Write the twin's ``entities`` with the catalog's category on each device and sensor."""
-    out = JobOutput(output)
+    out = JobOutput(output, series_catalog, twin_entities)
     out.write("entities", twin_structure.categorised(twin_entities, series_catalog), categorised=F.count("category"))
     return out
 
 
 def subscribe(series_catalog: DataFrame, output: str) -> JobOutput:
     """Write the ``subscriptions`` under which every catalogued property is notified."""
-    out = JobOutput(output)
+    out = JobOutput(output, series_catalog)
     out.write("subscriptions", catalog_subscriptions(series_catalog), subscriptions=F.count("*"))
     return out
 
@@ -71,7 +71,8 @@ def replay_exports(
 
     Writes the resulting ``state``, and the ``events`` in one folder per outcome: accepted, or why not.
     """
-    return replay_series(judge_series(series_catalog, twin_entities), series_files, twin_entities, output, limit=limit)
+    out = JobOutput(output, series_catalog, series_files, twin_entities)
+    return replay_series(out, judge_series(series_catalog, twin_entities), series_files, twin_entities, limit=limit)
 
 
 def judge_series(series_catalog: DataFrame, twin_entities: DataFrame) -> DataFrame:
@@ -80,15 +81,14 @@ def judge_series(series_catalog: DataFrame, twin_entities: DataFrame) -> DataFra
 
 
 def replay_series(
+    out: JobOutput,
     series: DataFrame,
     series_files: DataFrame,
     twin_entities: DataFrame,
-    output: str,
     *keep: str,
     limit: int | None = None,
 ) -> JobOutput:
     """:func:`replay_exports` for series that are already judged. The events also get their ``keep`` columns."""
-    out = JobOutput(output)
     events = exports.events(exports.parse_lines(series, series_files, "outcome", *keep))
     if limit is not None:
         events = number_rows(events, exports.EVENT_ORDER, "seq_no").where(F.col("seq_no") <= limit).drop("seq_no")
@@ -109,7 +109,7 @@ def replay_series(
 
 def merge_updates(twin_entities: DataFrame, readings: DataFrame, output: str, batch_id: int) -> JobOutput:
     """Merge one numbered batch of live updates into the twin's stored state; the last arrival wins."""
-    out = JobOutput(output)
+    out = JobOutput(output, twin_entities, readings)
     out.report["applied"] = TwinStore(twin_entities, out.folder).merge(readings, batch_id)
     return out
 

@@ -15,7 +15,7 @@ _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -25,6 +25,28 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder lies there."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, encoded like the input files that Spark reports."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Nothing may lie at the target yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(f"{target} exists already. Is another job writing there?")
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _locate(spark, folder)
