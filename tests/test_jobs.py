@@ -162,7 +162,7 @@ def test_the_daily_build_reports_what_it_left_out(odd, odd_dir, tmp_path):
 
 def test_discovered_columns_hold_every_subject(odd, odd_dir, tmp_path):
     out = daily.build_daily_table(odd("property_rows"), str(tmp_path), discover_columns=True)
-    days = {day["obs_date"]: day for day in records(out["daily"])}
+    days = {day["obs_date"]: dict(day["own_columns"]) for day in records(out["daily"])}
     names = {(row["measure"], row["subject"]): row["column_name"] for row in records(out["column_names"])}
     assert names["power", "Kettle"] == "kettle_power" != names["power", "Kettle "]
     for row in records(run_sql(odd_dir, f"FROM ({daily_sql.DAILY_DEVICE_ROOM_VALUES}) WHERE site_id = 1")):

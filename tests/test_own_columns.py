@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, changed_settings, records, run_sql
 from tests.odd_tables import model_node, write_file
-from wattloom.operators.own_columns import column_name
+from wattloom.operators.own_columns import column_name, widen_sites
 from wattloom.plans import daily, serving, training
 from wattloom.queries import cleaning, daily_sql
-from wattloom.queries.daily import daily_dataset_discovered_columns
+from wattloom.queries.training import serve_discovered_room_models, train_discovered_room_models
+from wattloom.queries.training_sql import SERVED_ROOM_INPUTS
 from wattloom.sources.model_store import read_model_store
 from wattloom.sources.property_tables import PROPERTY_FOLDER
 from wattloom.sources.tables import read_json_table
@@ -101,25 +102,54 @@ def test_cleaning_equals_a_loop_over_each_site(spark, sample_dir):
     assert_same_rows(cleaning.clean_discovered_daily(spark, sample_dir), expected)
 
 
-def test_a_table_too_wide_for_columns_is_still_stored_as_cells(spark, odd, tmp_path):
+def test_the_same_tables_are_written_for_twenty_names_and_for_twenty_thousand(spark, tmp_path):
+    def tables_for(names: int) -> dict:
+        rows = spark.range(40_000).selectExpr(
+            "id AS line_id",
+            "id div 20 AS site_id",
+            "'activePower' AS property_name",
+            f"concat('urn:b:EnergyDevice:Hall:Lamp', id div 2 % {names}) AS entity_id",
+            "string(id % 7) AS value_text",
+            "concat('2025-03-0', 1 + id % 2, 'T00:00:00') AS observed_text",
+            "'WTT' AS unit_code",
+        )
+        output = tmp_path / str(names)
+        built = daily.build_daily_table(rows, str(output), discover_columns=True)
+        cleaned = daily.clean_daily_table(built["daily"], str(output))["cleaned"]
+        assert built["column_names"].count() == names and built.report["cells"] == 4000 * 11
+        assert_same_rows(cleaned, built["daily"])
+        return {table.name: spark.read.parquet(str(table)).dtypes for table in output.glob("[!_]*")}
+
     with changed_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
-        out = daily.build_daily_table(odd("property_rows"), str(tmp_path), discover_columns=True)
-    assert "daily" not in out.tables and out["daily_cells"].select("column_name").distinct().count() > 3
+        few, many = tables_for(20), tables_for(20_000)
+    assert few == many and ("day_name", "string") in many["cleaned"]
 
 
-def test_discovered_days_have_one_form_at_any_width(spark, odd, odd_dir, tmp_path):
-    usual = daily_dataset_discovered_columns(spark, odd_dir)
-    with changed_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
-        crowded = daily_dataset_discovered_columns(spark, odd_dir)
-    assert crowded.schema == usual.schema
+def test_a_site_is_widened_to_its_own_columns_only(rooms, tmp_path):
+    wide = daily.widen_site(rooms["daily"], str(tmp_path), site_id=1)["site_daily"]
+    assert wide.columns[2:5] == ["heater_power", "studio_temperature", "avg_temperature"]
+    sparse = records(rooms["daily"].where("site_id = 1").orderBy("obs_date"))
+    assert records(wide.orderBy("obs_date")) == [dict(row.pop("own_columns")) | row for row in sparse]
+
+
+def test_room_models_keep_their_error_bounds_and_are_served_on_every_day(spark, sample_dir):
+    def relative_error(rows) -> float:
+        return (rows["prediction"] - rows["actual"]).abs().mean() / (rows["mean"] - rows["actual"]).abs().mean()
 
-    def by_day(rows: list[dict]) -> dict:
-        return {(row["site_id"], row["obs_date"]): {k: v for k, v in row.items() if v is not None} for row in rows}
+    learnt = train_discovered_room_models(spark, sample_dir).toArrow().to_pandas()
+    training_targets = learnt["actual"].mask(learnt["held_out"])
+    learnt["mean"] = training_targets.groupby([learnt["site_id"], learnt["target"]]).transform("mean")
+    assert (~learnt["held_out"]).sum() >= 100
+    assert relative_error(learnt[~learnt["held_out"]]) <= 0.6 and relative_error(learnt[learnt["held_out"]]) <= 1.05
 
-    wide = by_day(records(daily.build_daily_table(odd("property_rows"), str(tmp_path), discover_columns=True)["daily"]))
-    for days in (usual, crowded):
-        found = by_day([dict(row.pop("own_columns")) | row for row in records(days)])
-        assert days.count() == len(wide) > 0 and found == {key: pytest.approx(row) for key, row in wide.items()}
+    served = serve_discovered_room_models(spark, sample_dir)
+    expected = run_sql(sample_dir, SERVED_ROOM_INPUTS)
+    assert "last-known" in expected["fallback_type"].to_pylist()
+    assert_same_rows(served.drop("prediction"), expected)
+    target = column_name(F.lit("temperature"), F.col("room"))
+    estimates = dict(served.select(F.struct("site_id", target, "obs_date"), "prediction").distinct().collect())
+    repeated = [estimates[key] for key in zip(learnt["site_id"], learnt["target"], learnt["obs_date"])]
+    assert len(estimates) > len(learnt) and repeated == pytest.approx(learnt["prediction"].tolist())
 
 
 def test_a_room_is_learnt_from_its_heater_without_the_spike(rooms):
@@ -172,12 +202,14 @@ def test_requests_carry_a_heater_whose_last_value_is_remembered(spark, room_mode
         assert remembered["prediction"] == warm["prediction"]
 
 
-def test_the_wide_table_survives_csv_and_is_cleaned_on_each_sites_own_columns(rooms, tmp_path):
-    loaded = daily.export_daily_csv(rooms["cleaned"], str(tmp_path))["daily_csv"]
-    assert loaded.dtypes == rooms["cleaned"].dtypes
+def test_both_forms_survive_csv_and_the_wide_one_is_cleaned_on_each_sites_own_columns(rooms, tmp_path):
+    assert_same_rows(daily.export_daily_csv(rooms["cleaned"], str(tmp_path))["daily_csv"], rooms["cleaned"])
+    wide = widen_sites(rooms["cleaned"], [1, 2])
+    loaded = daily.export_daily_csv(wide, str(tmp_path))["daily_csv"]
+    assert loaded.dtypes == wide.dtypes
     is_spike = F.expr("site_id = 1 AND obs_date = DATE'2025-03-03'")
     spiked = loaded.withColumn("heater_power", F.when(is_spike, 9000.0).otherwise(F.col("heater_power")))
-    assert_same_rows(daily.clean_daily_table(spiked, str(tmp_path))["cleaned"], rooms["cleaned"].where(~is_spike))
+    assert_same_rows(daily.clean_daily_table(spiked, str(tmp_path))["cleaned"], wide.where(~is_spike))
 
 
 def test_one_named_shared_registry_trains_on_a_discovered_column(rooms, table, tmp_path):

@@ -18,7 +18,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import queries
-from wattloom.operators.own_columns import CELLS_SCHEMA
 from wattloom.plans import daily, ingest, serving, training, twin
 from wattloom.plans.output import JobOutput
 from wattloom.session import build_session
@@ -37,7 +36,7 @@ from wattloom.sources.tables import (
 from wattloom.streaming import feed, listener, requests
 from wattloom.streaming.job import StreamJob, read_inbox
 
-INPUTS = SCHEMAS | {"daily_cells": CELLS_SCHEMA}
+INPUTS = SCHEMAS
 
 BATCH_JOBS: dict[str, Callable] = {
     "ingest-exports": ingest.ingest_exports,
@@ -56,7 +55,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "exports-to-daily": daily.exports_to_daily_table,
     "refresh-daily": daily.refresh_daily_table,
     "clean-daily": daily.clean_daily_table,
-    "clean-cells": daily.clean_daily_cells,
+    "widen-site": daily.widen_site,
     "export-daily-csv": daily.export_daily_csv,
     "build-features": training.build_feature_table,
     "fit-scalers": training.fit_site_scalers,

@@ -59,26 +59,38 @@ def unproduced_outputs(scored: DataFrame) -> DataFrame:
     )
 
 
+def inputs_of_runs(scored: DataFrame) -> DataFrame:
+    """One row per run and input, with ``input_pos``, ``input_value`` and a ``fallback_type`` if it was replaced."""
+    runs = scored.select("*", F.explode("runs").alias("model_id", "run")).drop("runs")
+    origin = F.col("origin")
+    return runs.select("*", F.posexplode("run.input_origins").alias("input_pos", "origin")).withColumns(
+        {
+            "input_value": F.col("run.input_values")[F.col("input_pos")],
+            "fallback_type": F.when(origin != LIVE, _fallback_type(origin == LAST_KNOWN)),
+        }
+    )
+
+
 def fallback_log(scores: Scores) -> DataFrame:
     """Every replaced input with its declared source and the value and type of the replacement.
 
     Rows meet the declarations bucket by bucket, so a busy registry is no hot key.
     """
-    replaced = _used_inputs(scores.rows).where(F.col("origin") != LIVE)
+    replaced = inputs_of_runs(scores.rows).where(F.col("origin") != LIVE)
     return replaced.join(scores.buckets.copy(_declared_inputs(scores.models)), [BUCKET, *INPUT_KEY]).select(
         "request_id",
         *INPUT_KEY,
         "input_name",
         "input_source",
         F.col("input_value").alias("fallback_value"),
-        _fallback_type(F.col("origin") == LAST_KNOWN),
+        "fallback_type",
     )
 
 
 def fallback_totals(scored: DataFrame, cascades: Cascades) -> DataFrame:
     """Per site, model and input that was ever replaced: the model's runs, and the replacements by type."""
     totals = (
-        _used_inputs(scored)
+        inputs_of_runs(scored)
         .groupBy("site_id", *INPUT_KEY)
         .agg(
             F.count("*").alias("runs"),
@@ -173,11 +185,5 @@ def _fallback_type(is_last_known: Column) -> Column:
     return F.when(is_last_known, "last-known").otherwise("default").alias("fallback_type")
 
 
-def _used_inputs(scored: DataFrame) -> DataFrame:
-    runs = scored.select("request_id", *HISTORY_KEY, BUCKET, F.explode("runs").alias("model_id", "run"))
-    inputs = runs.select("*", F.posexplode("run.input_origins").alias("input_pos", "origin"))
-    return inputs.withColumn("input_value", F.col("run.input_values")[F.col("input_pos")]).drop("run")
-
-
 def _declared_inputs(models: DataFrame) -> DataFrame:
     return models.select(*MODEL_KEY, F.inline("inputs")).select(*INPUT_KEY, "input_name", "input_source")

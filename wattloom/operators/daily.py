@@ -13,7 +13,15 @@ from wattloom.functions.lookups import look_up
 from wattloom.functions.numeric import sample_std
 from wattloom.functions.projection import named, with_columns_once
 from wattloom.operators.feed import SERIES_KEY, latest_per, with_values
-from wattloom.vocabulary import CLIMATE_MEASURES, DEVICE_NAMES, MEASURES, MISSING, ROOM_NAMES, VALUE_COLUMNS
+from wattloom.vocabulary import (
+    CLIMATE_MEASURES,
+    DEVICE_NAMES,
+    MEASURES,
+    MISSING,
+    OWN_COLUMNS,
+    ROOM_NAMES,
+    VALUE_COLUMNS,
+)
 
 DAY_KEY = ["site_id", "obs_date"]
 
@@ -117,9 +125,16 @@ def value_columns(days: DataFrame) -> list[str]:
 
 
 def missing_as_null(days: DataFrame) -> DataFrame:
-    """Turn the -1 markers of the value columns into true nulls. Standard columns that are absent become null too."""
-    absent = {name: F.lit(None).cast("double") for name in VALUE_COLUMNS if name not in days.columns}
-    return days.replace(MISSING, None, value_columns(days)).withColumns(absent)
+    """Turn the -1 markers of the value columns, and of a map of own columns, into true nulls.
+
+    Standard columns that are absent are taken from that map, or else become null too.
+    """
+    present, own = days.replace(MISSING, None, value_columns(days)), F.lit(None).cast("map<string, double>")
+    if OWN_COLUMNS in days.columns:
+        own = F.col(OWN_COLUMNS)
+        unmarked = F.transform_values(own, lambda _, value: F.when(value != MISSING, value))
+        present = present.withColumn(OWN_COLUMNS, unmarked)
+    return present.withColumns({name: own[name] for name in VALUE_COLUMNS if name not in days.columns})
 
 
 def missing_cells(columns: list[str] | tuple[str, ...] = VALUE_COLUMNS) -> Column:

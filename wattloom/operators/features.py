@@ -12,7 +12,7 @@ from wattloom.functions.dates import calendar_columns, weekday_cycle
 from wattloom.functions.display import ANOMALY_THRESHOLD
 from wattloom.functions.numeric import clip, gaussian_noise, sample_std, snap_to_zero
 from wattloom.operators.daily import DAY_KEY, missing_as_null, value_columns
-from wattloom.vocabulary import TRAINING_FEATURES
+from wattloom.vocabulary import OWN_COLUMNS, TRAINING_FEATURES
 
 # Standard deviations of the noise on the targets that stand in for sensors the buildings lack.
 NOISE_STD = {"synthetic_co2": 50.0, "synthetic_lighting": 0.1, "synthetic_hvac_setpoint": 0.5}
@@ -88,7 +88,8 @@ def with_synthetic_targets(days: DataFrame, *, noisy: bool) -> DataFrame:
 
 def training_features(site_days: DataFrame, *, noisy: bool = True) -> DataFrame:
     """The table that all training reads, from a daily table with -1 markers. Its own further columns are kept."""
-    own = [name for name in value_columns(site_days) if name not in TRAINING_FEATURES]
+    further = {*value_columns(site_days), OWN_COLUMNS} - set(TRAINING_FEATURES)
+    own = [name for name in site_days.columns if name in further]
     days = with_anomaly_label(with_history(missing_as_null(site_days)))
     return with_synthetic_targets(with_calendar(days), noisy=noisy).select(*DAY_KEY, *TRAINING_FEATURES, *own)
 

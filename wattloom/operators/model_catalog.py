@@ -47,17 +47,24 @@ def attach_files(models: DataFrame, model_files: DataFrame) -> DataFrame:
     )
 
 
-def bind_inputs(models: DataFrame, defaults: DataFrame, sensor_features: tuple[str, ...]) -> DataFrame:
+def bind_inputs(
+    models: DataFrame, defaults: DataFrame, sensor_features: tuple[str, ...], *, any_sensor: bool = False
+) -> DataFrame:
     """One row per model and input: whether anything can supply it (``bound``), and its ``default_value``.
 
     Inputs bind by exact name. ``feature_pos`` is the input's place among the sensor features followed by the
-    temporal ones; ``source_model`` is the dependency that feeds it.
+    temporal ones and, with ``any_sensor``, by its registry's ``sensor_names``. ``source_model`` is the dependency
+    that feeds it.
     """
     kind, name, source = F.col("kind"), F.col("input_name"), F.col("input_source")
     is_declared_output = F.array_contains(F.col("outputs_of")[source], F.col("attribute"))
     is_fed = F.array_contains("dependencies", source) & is_declared_output
+    sensor_pos = position_in(sensor_features, name)
+    if any_sensor:
+        fixed = len(sensor_features) + len(TEMPORAL_FEATURES)
+        sensor_pos = F.coalesce(sensor_pos, fixed + F.array_position("sensor_names", name).cast("int") - 1)
     bindings = {
-        "feature_pos": F.when(kind == "sensor", position_in(sensor_features, name)).when(
+        "feature_pos": F.when(kind == "sensor", sensor_pos).when(
             kind == "temporal", len(sensor_features) + position_in(TEMPORAL_FEATURES, name)
         ),
         "source_model": F.when((kind == "model") & is_fed, source),
@@ -86,18 +93,17 @@ def default_value() -> Column:
     return F.coalesce("domain_default", "sensor_default", F.lit(0.0))
 
 
-def prepare_models(
-    parsed: DataFrame, model_files: DataFrame, defaults: DataFrame, sensor_features: tuple[str, ...]
+def bound_models(
+    parsed: DataFrame, defaults: DataFrame, sensor_features: tuple[str, ...], *, any_sensor: bool = False
 ) -> DataFrame:
-    """One row per model with all that running it takes.
+    """One row per model with its :func:`bind_inputs` as a list: all that running it takes, but for its files.
 
-    Those that load and are on no cycle can run in ascending order of ``ancestors``.
+    Those that are on no cycle can run in ascending order of ``ancestors``.
     """
     model = [*MODEL_KEY, "site_id", "on_cycle", "ancestors", "dependencies", "forest_file", "scaler_file"]
     binding = F.struct("input_pos", "input_name", "input_source", "feature_pos", "source_model", "default_value")
-    bound = (
-        bind_inputs(traced_models(parsed), defaults, sensor_features)
+    return (
+        bind_inputs(traced_models(parsed), defaults, sensor_features, any_sensor=any_sensor)
         .groupBy(*model, F.get("outputs", 0)["unit"].alias("output_unit"))
         .agg(F.sort_array(F.collect_list(binding)).alias("inputs"))
     )
-    return attach_files(bound, model_files)

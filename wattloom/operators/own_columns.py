@@ -1,23 +1,20 @@
 """Daily tables in which every site has columns of its own: one for each of its device names and rooms.
 
-Such a table is kept as cells ``site_id, obs_date, column_name, cell_value``, so its width is never a limit.
+Such a table is sparse. A row has site, date, calendar, ``total_power`` and the map ``own_columns`` with that site's
+columns only. So its form is the same for any fleet, and its size follows the cells, not the number of names in use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.dates import calendar_columns
 from wattloom.functions.lookups import look_up
 from wattloom.functions.projection import named, with_columns_once
-from wattloom.operators.daily import DAY_KEY, STANDARD_LAYOUT
+from wattloom.operators.daily import DAY_KEY, STANDARD_LAYOUT, missing_as_null
 from wattloom.operators.features import with_calendar
-from wattloom.runtime import lookup_table
-from wattloom.vocabulary import CLIMATE_MEASURES, MEASURES, MISSING, VALUE_COLUMNS
-
-CELLS_SCHEMA = "site_id bigint, obs_date date, column_name string, cell_value double"
-OWN_COLUMNS = "own_columns"
+from wattloom.vocabulary import CLIMATE_MEASURES, MEASURES, MISSING, OWN_COLUMNS, VALUE_COLUMNS
 
 _RESERVED = [*VALUE_COLUMNS, *(f"predicted_{measure}" for measure in CLIMATE_MEASURES)]
 _DIGEST_CHARS = 10
@@ -45,8 +42,8 @@ def column_names(totals: DataFrame) -> DataFrame:
     return totals.select("measure", "subject").distinct().withColumn("column_name", _subject_column())
 
 
-def daily_cells(totals: DataFrame, *, all_sites: bool = False) -> DataFrame:
-    """Every cell of every site that has power data, or of ``all_sites``, with -1 for missing values.
+def discovered_days(totals: DataFrame, *, all_sites: bool = False) -> DataFrame:
+    """The sparse table of every site that has power data, or of ``all_sites``, with -1 for missing values.
 
     A site has a column for each of its subjects, an average for each climate measure that it reports, and
     ``total_power``, which is 0 on days without power data.
@@ -60,73 +57,77 @@ def daily_cells(totals: DataFrame, *, all_sites: bool = False) -> DataFrame:
     layouts = known.groupBy("site_id").agg(F.collect_set("column_name").alias("names"))
     if all_sites:
         layouts = layouts.withColumn("names", F.array_union("names", F.lit(["total_power"])))
-    name = F.col("column_name")
-    value = F.coalesce(F.col(OWN_COLUMNS)[name], F.when(name == "total_power", 0.0).otherwise(MISSING))
-    return (
-        _by_day(known)
-        .join(layouts.where(F.array_contains("names", "total_power")), "site_id")
-        .withColumn("column_name", F.explode("names"))
-        .select(*DAY_KEY, "column_name", value.alias("cell_value"))
-    )
 
+    def blank(name: Column) -> Column:
+        value = F.when(name == "total_power", 0.0).otherwise(MISSING)
+        return F.struct(name.alias("column_name"), value.alias("cell_value"))
 
-def days_with_own_columns(cells: DataFrame) -> DataFrame:
-    """One row per site and day, alike for any number of names: a map of all ``own_columns``, calendar and total."""
-    return _by_day(cells).select(
-        *DAY_KEY,
-        OWN_COLUMNS,
-        *named(calendar_columns(F.col("obs_date"))),
-        F.col(OWN_COLUMNS)["total_power"].alias("total_power"),
-    )
+    days = _cells_by_day(known).join(layouts.where(F.array_contains("names", "total_power")), "site_id")
+    blanks = F.transform(F.array_except("names", "cells.column_name"), blank)
+    return _sparse(days.withColumn("cells", F.concat("cells", blanks)))
 
 
-def widen_cells(cells: DataFrame) -> DataFrame | None:
-    """One row per site and day, with the calendar. A column is null for the sites that don't have it.
+def is_sparse(days: DataFrame) -> bool:
+    """Whether a daily table has a map of its sites' own columns."""
+    return OWN_COLUMNS in days.columns
 
-    There is no such table, and the result is None, beyond ``spark.sql.pivotMaxValues`` names.
-    """
-    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = [name for (name,) in cells.select("column_name").distinct().take(limit + 1)]
-    if len(found) > limit:
-        return None
+
+def cells_of(days: DataFrame) -> DataFrame:
+    """A sparse table in long form: ``site_id, obs_date, column_name, cell_value``."""
+    return days.select(*DAY_KEY, F.explode(OWN_COLUMNS).alias("column_name", "cell_value"))
+
+
+def days_of(cells: DataFrame) -> DataFrame:
+    """The inverse of :func:`cells_of`."""
+    return _sparse(_cells_by_day(cells))
+
+
+def latest_values(days: DataFrame) -> DataFrame:
+    """Per site and day, the map ``latest_values``: each own column's value then, or its last one before."""
+    so_far = Window.partitionBy("site_id", "column_name").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.nullif(F.col("cell_value"), F.lit(MISSING)), ignorenulls=True).over(so_far)
+    filled = cells_of(days.repartition("site_id")).withColumn("cell_value", latest)
+    return days_of(filled).select(*DAY_KEY, F.col(OWN_COLUMNS).alias("latest_values"))
+
+
+def widen_sites(days: DataFrame, site_ids: list[int]) -> DataFrame:
+    """The chosen sites of a sparse table with plain columns. A column is null for a site that doesn't have it."""
+    chosen = days.where(F.col("site_id").isin(site_ids))
+    found = {name for (name,) in cells_of(chosen).select("column_name").distinct().collect()}
 
     def place(name: str) -> tuple:
         stem, _, measure = name.rpartition("_")
         return [measure != known for known in MEASURES.values()], stem == "avg", name
 
-    names = sorted(set(found) - {"total_power"}, key=place)
-    values = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col(OWN_COLUMNS)[name])
-    return with_columns_once(_by_day(cells), cells=values).select(
-        *DAY_KEY,
-        *(F.col("cells")[position].alias(name) for position, name in enumerate(names)),
-        *named(calendar_columns(F.col("obs_date"))),
-        F.col(OWN_COLUMNS)["total_power"].alias("total_power"),
-    )
+    names = sorted(found - {"total_power"}, key=place)
+    calendar = named(calendar_columns(F.col("obs_date")))
+    return _with_plain_columns(chosen, names).select(*DAY_KEY, *names, *calendar, "total_power")
 
 
-def widen_for_models(cells: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The wide table of the standard columns and of those that the sites' own registries name as inputs."""
-    inputs = F.concat(F.lit(list(VALUE_COLUMNS)), F.flatten("models.inputs")["input_name"])
-    needed = parsed.where(F.col("site_id").isNotNull()).select(F.explode(inputs).alias("column_name")).distinct()
-    days = widen_cells(cells.join(lookup_table(needed), "column_name", "left_semi"))
-    if days is None:
-        raise ValueError("The models read more columns than spark.sql.pivotMaxValues allows.")
-    return days
+def with_declared_columns(features: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Give a sparse feature table the own columns that a few shared registries name, as plain ones."""
+    if not is_sparse(features):
+        return features
+    mentioned = F.concat(F.flatten("models.inputs")["input_name"], F.flatten("models.outputs")["name"])
+    declared = parsed.select(F.explode(mentioned).alias("column_name"))
+    found = {name for (name,) in declared.intersect(cells_of(features).select("column_name").distinct()).collect()}
+    return _with_plain_columns(features, sorted(found - set(features.columns)))
 
 
-def feature_table(cells: DataFrame) -> DataFrame:
-    """One row per site and day for training: the calendar, and a map of all ``own_columns`` with null for -1."""
-    return with_calendar(_by_day(cells.replace(MISSING, None, "cell_value"))).drop("day_name")
+def feature_table(days: DataFrame) -> DataFrame:
+    """A sparse table for training on own columns alone: the calendar, and their map with null for -1."""
+    return with_calendar(missing_as_null(days).select(*DAY_KEY, OWN_COLUMNS)).drop("day_name")
 
 
-def room_model_registries(cells: DataFrame, min_values: int) -> DataFrame:
+def room_model_registries(days: DataFrame, min_values: int) -> DataFrame:
     """A registry for each site that declares one model of every room's temperature. Its id is the site's.
 
     Only columns with ``min_values`` or more are used. The inputs are the site's devices, and the room's humidity
     and occupancy.
     """
     steady = (
-        cells.where(F.col("cell_value") != MISSING)
+        cells_of(days)
+        .where(F.col("cell_value") != MISSING)
         .groupBy("site_id", "column_name")
         .count()
         .where((F.col("count") >= min_values) & ~F.col("column_name").isin("total_power", "avg_temperature"))
@@ -160,6 +161,20 @@ def _subject_column() -> Column:
     return column_name(F.col("measure"), F.col("subject"))
 
 
-def _by_day(cells: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("column_name", "cell_value")))
-    return cells.groupBy(DAY_KEY).agg(F.map_from_entries(entries).alias(OWN_COLUMNS))
+def _cells_by_day(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(DAY_KEY).agg(F.collect_list(F.struct("column_name", "cell_value")).alias("cells"))
+
+
+def _sparse(days: DataFrame) -> DataFrame:
+    return days.withColumn(OWN_COLUMNS, F.map_from_entries(F.sort_array("cells"))).select(
+        *DAY_KEY,
+        OWN_COLUMNS,
+        *named(calendar_columns(F.col("obs_date"))),
+        F.col(OWN_COLUMNS)["total_power"].alias("total_power"),
+    )
+
+
+def _with_plain_columns(days: DataFrame, names: list[str]) -> DataFrame:
+    values = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col(OWN_COLUMNS)[name])
+    plain = {name: F.col("cells")[position] for position, name in enumerate(names)}
+    return with_columns_once(days, cells=values).select(*days.columns, *named(plain))

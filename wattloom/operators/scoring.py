@@ -20,12 +20,13 @@ from wattloom.kernels.cascade import PLAN_COLUMNS, run_bucket, runs_type
 from wattloom.operators.buckets import BUCKET, Buckets, apply_cogrouped
 from wattloom.operators.daily import DAY_KEY, value_columns
 from wattloom.operators.features import training_features
-from wattloom.operators.model_catalog import prepare_models
+from wattloom.operators.model_catalog import attach_files, bound_models
 from wattloom.operators.ordering import POSITION, SLICE, WHOLE_GROUP, SlicedRows, carry_forward, slice_groups, unsliced
+from wattloom.operators.own_columns import is_sparse, latest_values
 from wattloom.operators.planning import is_runnable, plan, reached_models, serving_graphs
 from wattloom.runtime import checkpoint, lookup_table, max_group_rows, measured_checkpoint
-from wattloom.sources.registries import MODEL_KEY, parse_registries
-from wattloom.vocabulary import HISTORY_FEATURES, REQUEST_FEATURES, TEMPORAL_FEATURES, VALUE_COLUMNS
+from wattloom.sources.registries import MODEL_KEY, parse_registries, sensor_names
+from wattloom.vocabulary import HISTORY_FEATURES, OWN_COLUMNS, REQUEST_FEATURES, TEMPORAL_FEATURES, VALUE_COLUMNS
 
 # Requests of one site to one registry form a history, along which last-known values are passed on.
 HISTORY_KEY = ["site_id", "registry_id"]
@@ -66,7 +67,7 @@ def load_cascades(
 ) -> Cascades:
     """Parse the registries, bind their inputs to the ``features`` of a request and attach their stored files."""
     parsed = checkpoint(parse_registries(registries))
-    models = checkpoint(prepare_models(parsed, model_files, defaults, features))
+    models = checkpoint(attach_files(bound_models(parsed, defaults, features), model_files))
     return Cascades(models, serving_graphs(parsed, models), features)
 
 
@@ -114,11 +115,17 @@ def score_requests(
 
 
 def score_days(
-    site_days: DataFrame, parsed: DataFrame, model_files: DataFrame, defaults: DataFrame, *keep: Column
+    site_days: DataFrame,
+    parsed: DataFrame,
+    model_files: DataFrame,
+    defaults: DataFrame,
+    *keep: Column,
+    with_inputs: bool = False,
 ) -> DataFrame:
     """Run every model of each site's own registries on all its days: ``runs`` per registry and date.
 
-    Models may read any value column of the table. A missing feature takes its latest value on the site's earlier days.
+    Models may read any value column of the table, or any own column of a sparse one; a row then carries only those
+    that its registry names. A missing feature takes its latest value on the site's earlier days.
     ``keep`` are further columns, computed from the day's noise-free training features and the parsed registry.
     """
     own = checkpoint(parsed.where(F.col("site_id").isNotNull()))
@@ -132,9 +139,19 @@ def score_days(
         .withColumns(_kernel_inputs(features, latest, F.col("obs_date")))
         .join(own.withColumn("run_models", F.col("models.model_id")).hint("merge"), "site_id")
     )
+    if is_sparse(site_days):
+        rows = _with_own_features(rows.join(latest_values(site_days), DAY_KEY))
     dealt = buckets.deal(rows, F.unix_date("obs_date")).select("registry_id", BUCKET, *DAY_KEY, *keep, *PLAN_COLUMNS)
-    models = buckets.copy(_runnable(prepare_models(own, model_files, defaults, features)))
-    return _run(dealt, models, history=[], order=[], with_inputs=False).drop(BUCKET)
+    models = attach_files(bound_models(own, defaults, features, any_sensor=is_sparse(site_days)), model_files)
+    return _run(dealt, buckets.copy(_runnable(models)), history=[], order=[], with_inputs=with_inputs).drop(BUCKET)
+
+
+def _with_own_features(days: DataFrame) -> DataFrame:
+    """Append to the kernel's inputs the site's value for each sensor name of the day's registry."""
+    values = F.transform(sensor_names(), lambda name: F.col("latest_values")[name])
+    stale = F.transform(sensor_names(), lambda name: F.col(OWN_COLUMNS)[name].isNull())
+    appended = {"features": values, "features_stale": stale}
+    return days.withColumns({name: F.concat(name, own) for name, own in appended.items()})
 
 
 def _with_features(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +20,7 @@ from wattloom.sources.batch_tables import UpsertTable
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
 from wattloom.sources.series_files import EVENT_ORDER
 from wattloom.sources.tables import read_daily_csv
-from wattloom.vocabulary import MISSING, VALUE_COLUMNS
-
-log = logging.getLogger(__name__)
+from wattloom.vocabulary import MISSING, OWN_COLUMNS, VALUE_COLUMNS
 
 
 def build_daily_table(
@@ -33,7 +30,7 @@ def build_daily_table(
 
     An entity counts with its last value of the day, or with its true mean if ``daily_means`` is set. With
     ``discover_columns`` every site has a column for each of its device names and rooms, instead of the standard ones.
-    That table is stored as ``daily_cells`` with their ``column_names``, and as ``daily`` too unless it is too wide.
+    The table is then sparse, with a map of each site's columns, and ``column_names`` says what they stand for.
     """
     out = JobOutput(output, property_rows)
     classified = property_tables.classify_rows(daily.measured(property_rows))
@@ -43,8 +40,7 @@ def build_daily_table(
     with out.side_by_side() as write:
         if discover_columns:
             totals = checkpoint(totals)
-            write("column_names", own_columns.column_names(totals))
-            _write_widened(out, "daily", out.write("daily_cells", own_columns.daily_cells(totals), cells=F.count("*")))
+            write_discovered_days(out, totals)
             days = totals.withColumn("has_power", F.col("measure") == "power")
         else:
             days = checkpoint(daily.widen(totals))
@@ -91,36 +87,60 @@ def refresh_daily_table(readings: DataFrame, output: str, batch_id: int) -> JobO
 
 
 def clean_daily_table(site_days: DataFrame, output: str, ignore_missing: bool = False) -> JobOutput:
-    """Write the days without power outliers as ``cleaned``, and the ``outlier_summary`` of every site and column."""
-    checked = outliers.check_days(site_days, ignore_missing=ignore_missing)
-    kept = outliers.kept_days(checked)
-    return _write_cleaned(JobOutput(output, site_days), "cleaned", kept, F.count("*"), outliers.column_summary(checked))
-
-
-def clean_daily_cells(daily_cells: DataFrame, output: str, ignore_missing: bool = False) -> JobOutput:
-    """Clean a daily table in long form: writes ``cleaned_cells``, ``outlier_summary`` and the wide ``cleaned``."""
-    checked = checkpoint(outliers.check_cells(daily_cells, ignore_missing=ignore_missing))
-    kept, kept_days = outliers.kept_cells(daily_cells, checked), F.count_if(F.col("column_name") == "total_power")
-    out = JobOutput(output, daily_cells)
-    _write_cleaned(out, "cleaned_cells", kept, kept_days, outliers.cell_summary(checked))
-    _write_widened(out, "cleaned", out["cleaned_cells"])
+    """Write the days without power outliers as ``cleaned``, and the ``outlier_summary`` of every site and column.
+
+    The table keeps its form: plain, with any device and room columns, or sparse.
+    """
+    out = JobOutput(output, site_days)
+    if own_columns.is_sparse(site_days):
+        cells = own_columns.cells_of(site_days)
+        checked = checkpoint(outliers.check_cells(cells, ignore_missing=ignore_missing))
+        kept, summary = own_columns.days_of(outliers.kept_cells(cells, checked)), outliers.cell_summary(checked)
+    else:
+        checked = outliers.check_days(site_days, ignore_missing=ignore_missing)
+        kept, summary = outliers.kept_days(checked), outliers.column_summary(checked)
+    rows_checked = F.coalesce(F.sum(F.when(F.col("column_name") == "total_power", F.col("days"))), F.lit(0))
+    with out.side_by_side() as write:
+        write("cleaned", kept, rows_kept=F.count("*"))
+        write("outlier_summary", summary, rows=rows_checked, outliers=F.sum("outliers"))
+    rows = out.report.get("rows", 0)
+    removed = rows - out.report.get("rows_kept", 0)
+    out.report.update(rows_removed=removed, lost_pct=100 * removed / rows if rows else 0.0)
+    return out
+
+
+def widen_site(site_days: DataFrame, output: str, site_id: int) -> JobOutput:
+    """Write one site of a sparse daily table as ``site_daily``, with a plain column for each device and room."""
+    out = JobOutput(output, site_days)
+    out.write("site_daily", own_columns.widen_sites(site_days, [site_id]), days=F.count("*"))
     return out
 
 
 def export_daily_csv(site_days: DataFrame, output: str) -> JobOutput:
     """Write the daily table with all its columns as the CSV folder ``daily_csv``, with headers.
 
-    Missing values are -1. In a table of discovered columns, those that a site doesn't have stay empty.
+    Missing values are -1. Columns that a site doesn't have stay empty, and the map of a sparse table is JSON text.
     """
-    out, spark = JobOutput(output, site_days), site_days.sparkSession
-    is_standard = set(daily.value_columns(site_days)) == set(VALUE_COLUMNS)
-    filled = site_days.fillna(MISSING, list(VALUE_COLUMNS)) if is_standard else site_days
+    out = JobOutput(output, site_days)
+    if own_columns.is_sparse(site_days):
+        site_days = site_days.withColumn(OWN_COLUMNS, F.to_json(OWN_COLUMNS))
+    elif set(daily.value_columns(site_days)) == set(VALUE_COLUMNS):
+        site_days = site_days.fillna(MISSING, list(VALUE_COLUMNS))
     with out.place("daily_csv").replacing() as staged:
-        filled.write.csv(staged, header=True)
-    out.tables["daily_csv"] = read_daily_csv(spark, out.path("daily_csv"))
+        site_days.write.csv(staged, header=True, escape='"')
+    out.tables["daily_csv"] = read_daily_csv(site_days.sparkSession, out.path("daily_csv"))
     return out
 
 
+def write_discovered_days(out: JobOutput, totals: DataFrame, *, all_sites: bool = False) -> DataFrame:
+    """Write the sparse ``daily`` table of stored subject totals with its ``column_names``, and return it."""
+    days = own_columns.discovered_days(totals, all_sites=all_sites)
+    with out.side_by_side() as write:
+        write("daily", days, days=F.count("*"), cells=F.sum(F.size(OWN_COLUMNS)))
+        write("column_names", own_columns.column_names(totals))
+    return out["daily"]
+
+
 def daily_figures(days: DataFrame) -> dict[str, Column]:
     """What is reported of a daily table: its rows, and how many of its cells hold the -1 marker."""
     values = [name for name in daily.value_columns(days) if name != "total_power"]
@@ -145,22 +165,3 @@ class DailyStore:
         entity_days = self._entity_days.merge(daily.measured(with_values(readings)), batch_id, last_values, by=DAY_KEY)
         self.days.upsert(daily.widen(daily.subject_totals(entity_days)).drop("has_power"), batch_id)
         return True
-
-
-def _write_cleaned(out: JobOutput, name: str, kept: DataFrame, kept_days: Column, summary: DataFrame) -> JobOutput:
-    rows_checked = F.coalesce(F.sum(F.when(F.col("column_name") == "total_power", F.col("days"))), F.lit(0))
-    with out.side_by_side() as write:
-        write(name, kept, rows_kept=kept_days)
-        write("outlier_summary", summary, rows=rows_checked, outliers=F.sum("outliers"))
-    rows = out.report.get("rows", 0)
-    removed = rows - out.report.get("rows_kept", 0)
-    out.report.update(rows_removed=removed, lost_pct=100 * removed / rows if rows else 0.0)
-    return out
-
-
-def _write_widened(out: JobOutput, name: str, cells: DataFrame) -> None:
-    days = own_columns.widen_cells(cells)
-    if days is None:
-        log.warning("The columns outnumber spark.sql.pivotMaxValues, so %s is stored only as cells", name)
-    else:
-        out.write(name, days, days=F.count("*"))

@@ -7,9 +7,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators import answers, daily, evaluation, explanations, own_columns, scoring
-from wattloom.operators.feed import with_values
-from wattloom.plans.daily import daily_figures
+from wattloom.operators import answers, daily, evaluation, explanations, scoring
+from wattloom.plans.daily import daily_figures, write_discovered_days
 from wattloom.plans.output import JobOutput
 from wattloom.runtime import checkpoint
 from wattloom.sources.registries import MODEL_KEY, parse_registries
@@ -64,14 +63,26 @@ def explain_requests(
 
 
 def backfill_predictions(
-    site_days: DataFrame, registries: DataFrame, model_files: DataFrame, fallback_defaults: DataFrame, output: str
+    site_days: DataFrame,
+    registries: DataFrame,
+    model_files: DataFrame,
+    fallback_defaults: DataFrame,
+    output: str,
+    keep_inputs: bool = False,
 ) -> JobOutput:
-    """Write the ``predictions`` of every site's own models for all its days."""
+    """Write the ``predictions`` of every site's own models for all its days.
+
+    The daily table may be plain or sparse, and a model may read any of its columns. ``keep_inputs`` also writes the
+    ``inputs`` of every run and, among them, the ``fallbacks``.
+    """
     out = JobOutput(output, site_days, registries, model_files, fallback_defaults)
-    predictions = evaluation.daily_model_predictions(
-        site_days, parse_registries(registries), model_files, fallback_defaults
-    )
-    out.write("predictions", predictions, **_status_counts())
+    parsed = parse_registries(registries)
+    scored = evaluation.scored_days(site_days, parsed, model_files, fallback_defaults, with_inputs=keep_inputs)
+    if keep_inputs:
+        scored = checkpoint(scored)
+        inputs = out.write("inputs", evaluation.daily_model_inputs(scored, parsed))
+        out.write("fallbacks", inputs.dropna(subset="fallback_type"), fallbacks=F.count("*"))
+    out.write("predictions", evaluation.daily_model_predictions(scored), **_status_counts())
     return out
 
 
@@ -85,13 +96,12 @@ def predict_from_readings(
 ) -> JobOutput:
     """Reduce the live feed to the ``daily`` table and write the ``predictions`` of every output for its days.
 
-    With ``discover_columns`` a model may read any device or room of its site, and the table is ``daily_cells``.
+    With ``discover_columns`` a model may read any device or room of its site, and the table is sparse.
     """
     out, parsed = JobOutput(output, readings, registries, model_files, fallback_defaults), parse_registries(registries)
-    totals = daily.subject_totals(daily.last_of_day(daily.measured(with_values(readings)), "update_id"))
+    totals = daily.feed_totals(readings)
     if discover_columns:
-        parsed, cells = checkpoint(parsed), own_columns.daily_cells(checkpoint(totals), all_sites=True)
-        days = own_columns.widen_for_models(out.write("daily_cells", cells, cells=F.count("*")), parsed)
+        days = write_discovered_days(out, checkpoint(totals), all_sites=True)
     else:
         wide = daily.widen(totals).drop("has_power")
         days = out.write("daily", wide, **daily_figures(wide))

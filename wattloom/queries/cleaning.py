@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattloom.operators import outliers
-from wattloom.plans.daily import build_daily_table, clean_daily_cells, clean_daily_table
+from wattloom.operators import outliers, own_columns
+from wattloom.plans.daily import build_daily_table, clean_daily_table
 from wattloom.runtime import scratch_folder
 from wattloom.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def clean_discovered_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of each site's own daily columns, without the days on which one of its devices is an outlier."""
     folder = scratch_folder(spark, "cleaning")
     built = build_daily_table(read_table(spark, data_dir, "property_rows"), folder, discover_columns=True)
-    return clean_daily_cells(built["daily_cells"], folder)["cleaned_cells"]
+    return own_columns.cells_of(clean_daily_table(built["daily"], folder)["cleaned"])
 
 
 def outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,11 +142,17 @@ def parse_registries(registries: DataFrame) -> DataFrame:
     )
 
 
+def sensor_names() -> Column:
+    """The distinct names that the models of a parsed registry read from sensors."""
+    sensors = F.filter(F.flatten("models.inputs"), lambda item: item["kind"] == "sensor")
+    return F.array_distinct(sensors["input_name"]).alias("sensor_names")
+
+
 def declared_models(parsed: DataFrame) -> DataFrame:
-    """One row per model. Each keeps its registry's ``edges`` and a map ``outputs_of`` every model id."""
+    """One row per model. Each keeps its registry's ``edges``, :func:`sensor_names` and a map ``outputs_of`` by id."""
     outputs_of = F.map_from_arrays("models.model_id", F.expr("transform(models, model -> model.outputs.name)"))
-    graphs = parsed.select("registry_id", "site_id", "edges", outputs_of.alias("outputs_of"), "models")
-    return graphs.select("registry_id", "site_id", "edges", "outputs_of", F.inline("models"))
+    graphs = parsed.select("registry_id", "site_id", "edges", sensor_names(), outputs_of.alias("outputs_of"), "models")
+    return graphs.select("*", F.inline("models")).drop("models")
 
 
 def model_table(parsed: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.sources.files import matching_paths, stored_bytes
-from wattloom.vocabulary import MEASURES, REQUEST_FEATURES, VALUE_COLUMNS
+from wattloom.vocabulary import MEASURES, OWN_COLUMNS, REQUEST_FEATURES, VALUE_COLUMNS
 
 TREES_TYPE = (
     "array<array<struct<input_pos int, threshold double, left_node int, right_node int,"
@@ -54,7 +55,7 @@ SCHEMAS = {
 }
 
 # The columns of a daily table that are no measurements.
-_DAILY_TYPES = {"site_id": "bigint", "obs_date": "date", "day_name": "string"} | dict.fromkeys(
+_DAILY_TYPES = {"site_id": "bigint", "obs_date": "date", "day_name": "string", OWN_COLUMNS: "string"} | dict.fromkeys(
     ("day_of_week", "is_weekend", "month", "day_of_month"), "int"
 )
 
@@ -88,7 +89,9 @@ def read_daily_csv(spark: SparkSession, location: str) -> DataFrame:
     """A daily table from CSV, with whatever device, room and calendar columns its header names."""
     header = spark.read.csv(location, header=True, escape='"').columns
     schema = ", ".join(f"`{name}` {_DAILY_TYPES.get(name, 'double')}" for name in header)
-    return spark.read.csv(location, schema=schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    days = spark.read.csv(location, schema=schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    own_columns = F.from_json(OWN_COLUMNS, "map<string, double>", {"mode": "FAILFAST"})
+    return days.withColumn(OWN_COLUMNS, own_columns) if OWN_COLUMNS in header else days
 
 
 def read_json_table(spark: SparkSession, location: str, name: str, *, streaming: bool = False) -> DataFrame:

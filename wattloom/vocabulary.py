@@ -6,6 +6,9 @@ SENSOR = "Sensor"
 # What the daily table holds where there is no data.
 MISSING = -1.0
 
+# In a daily table of discovered columns, the map that holds all of one site's values by column name.
+OWN_COLUMNS = "own_columns"
+
 # Measured properties and the columns that hold them in an entity's state.
 STATE_COLUMNS = {
     "activePower": "active_power",
