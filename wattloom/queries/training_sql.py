@@ -12,6 +12,7 @@ cells AS (
     FROM (SELECT DISTINCT site_id, obs_date FROM means)
     JOIN (SELECT DISTINCT site_id, measure, subject FROM means) USING (site_id)
     LEFT JOIN means USING (site_id, obs_date, measure, subject)
+    WHERE site_id IN (SELECT site_id FROM means WHERE measure = 'power')
 ),
 powers AS (
     SELECT site_id, obs_date, subject, cell FROM cells WHERE measure = 'power'
