@@ -132,7 +132,7 @@ def test_the_twin_ignores_repeated_batches_and_redelivered_updates(odd, odd_dir,
     assert [report["applied"] for report in reports] == [True, False, True]
 
     # A crash between storing the state and recording the batch makes the batch run again.
-    (tmp_path / "progress" / "batch_id=2" / "_SUCCESS").unlink()
+    max(tmp_path.glob("seen_ids/markers/*.json")).unlink()
     store = twin.TwinStore(odd("twin_entities"), str(tmp_path))
     assert store.merge(odd("readings"), 2)
     assert_same_rows(store.read(), run_sql(odd_dir, twin_sql.UPSERT_TWIN_STATE))

@@ -1,10 +1,9 @@
-"""Folders of raw files, and tables that grow by batches."""
+"""Folders of raw files."""
 
 from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, changed_settings, stored_records
@@ -12,7 +11,6 @@ from tests.odd_tables import KETTLE, MODEL, model_node, write_file
 from wattloom.operators.daily import last_of_day
 from wattloom.plans.ingest import validate_property_tables
 from wattloom.sources import registries, series_files
-from wattloom.sources.batch_tables import AppendTable, UpsertTable
 from wattloom.sources.property_tables import classify_rows, malformed_rows, read_property_folder, valid_rows
 
 
@@ -56,53 +54,6 @@ def test_the_later_line_of_a_property_file_wins_even_if_the_file_is_split(spark,
         assert_same_rows(last, [(3, "activePower", 1.0)])
 
 
-def test_a_repeated_batch_is_stored_once_and_an_unfinished_one_is_invisible(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
-    for batch_id, ids in (0, (0, 2)), (1, (2, 3)), (1, (2, 9)), (2, (3, 4)):
-        table.write(spark.range(*ids), batch_id)
-    (tmp_path / "batch_id=2" / "_SUCCESS").unlink()
-    assert_same_rows(AppendTable(spark, str(tmp_path)).read(), [(0,), (1,), (2,)])
-    table.write(spark.range(3, 5), 2)
-    assert_same_rows(table.read(), [(n,) for n in range(5)])
-
-
-def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["id"], snapshot_every=2)
-    for batch_id in 0, 1, 2, 2, 3:
-        table.upsert(
-            spark.range(batch_id, 5, numPartitions=1).selectExpr("id", f"nullif({batch_id}, 1) AS value"), batch_id
-        )
-    assert (tmp_path / "snapshots" / "batch_id=2").exists()
-    assert_same_rows(table.read(), [(0, 0), (1, None), (2, 2), (3, 3), (4, 3)])
-    assert_same_rows(table.read(before=3, only=lambda rows: rows.where("id > 2")), [(3, 2), (4, 2)])
-
-
-def test_a_batch_reads_and_compacts_only_its_own_days(spark, tmp_path):
-    def add(table: UpsertTable, days: int, batch_id: int) -> None:
-        rows = spark.range(days, numPartitions=1).selectExpr("date_from_unix_date(int(id)) AS day", "1 AS n")
-        table.merge(rows, batch_id, lambda parts: parts.groupBy("day").agg(F.sum("n").alias("n")))
-
-    counts = UpsertTable(spark, str(tmp_path), ["day"], F.col("day"), snapshot_every=2)
-    add(counts, 2, 0)
-    (other_day,) = tmp_path.glob("changes/*/epoch_day=1/*.parquet")
-    content = other_day.read_bytes()
-    other_day.write_bytes(b"Spoilt on purpose: reading this would fail.")
-    for batch_id in 1, 2, 3:
-        add(counts, 1, batch_id)
-    other_day.write_bytes(content)
-    assert [folder.name for folder in tmp_path.glob("snapshots/*/epoch_day=*")] == ["epoch_day=0"]
-    assert_same_rows(counts.read().select(F.unix_date("day"), "n"), [(0, 4), (1, 1)])
-
-
-def test_only_ids_that_were_stored_are_seen_and_batches_keep_their_order(spark, tmp_path):
-    seen = AppendTable(spark, str(tmp_path))
-    seen.write(spark.range(2, 5), 0)
-    seen.write(spark.range(0), 2)
-    assert_same_rows(seen.unseen(spark.range(7), "id", before=3), [(0,), (1,), (5,), (6,)])
-    with pytest.raises(ValueError, match="too late"):
-        seen.is_done(1)
-
-
 def test_validation_scans_the_texts_once_and_stores_the_valid_rows_apart(spark, odd, tmp_path):
     rows, scanned = odd("property_rows"), spark.sparkContext.accumulator(0)
     counted = F.udf(lambda: scanned.add(1) is None, "boolean").asNondeterministic()

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import BruteForce
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, records, run_sql
 from tests.odd_tables import KETTLE
 from wattloom.operators.ordering import arrival_batches
 from wattloom.queries import ingest_sql, streams_sql
 from wattloom.sources.notifications import body_properties, parse_bodies
 from wattloom.streaming import feed, listener, requests
-from wattloom.streaming.job import StreamJob, checkpointed, read_archive, read_inbox
+from wattloom.streaming.job import read_archive, read_inbox
+from wattloom.streaming.progress import ProgressLog
 
 
 @pytest.fixture
@@ -41,6 +42,13 @@ def deliver(spark, odd, tmp_path):
     return run
 
 
+@pytest.fixture
+def logged(spark, tmp_path):
+    """Some columns of the progress log of the job that was delivered to, batch by batch."""
+    log = ProgressLog(spark, str(tmp_path / "output"))
+    return lambda *columns: log.read().orderBy("batch_no").select(*columns).collect()
+
+
 def forget_last_commit(output: Path) -> None:
     """Leave the checkpoint as a crash would between writing a batch and recording it."""
     commits = output / "checkpoint" / "commits"
@@ -59,10 +67,11 @@ def forget_last_commit(output: Path) -> None:
     ],
     ids=["latest_state", "daily_last", "bucket_means", "outlier_alerts"],
 )
-def test_readings_may_come_out_of_order_and_again_after_a_crash(deliver, odd, odd_dir, make_job, static, sql):
-    _, newest = arrival_batches(odd("readings"), "update_id", 2)
-    stored = deliver(make_job, ["readings", *static], [newest, odd("readings")], crash=True)
+def test_readings_may_come_out_of_order_and_again_after_a_crash(deliver, logged, odd, odd_dir, make_job, static, sql):
+    batches = [arrival_batches(odd("readings"), "update_id", 2)[1], odd("readings")]
+    stored = deliver(make_job, ["readings", *static], batches, crash=True)
     assert_same_rows(stored, run_sql(odd_dir, sql))
+    assert logged("received", "accepted") == [batch.agg(F.count("*"), F.count("reading")).first() for batch in batches]
 
 
 @pytest.mark.parametrize(
@@ -73,9 +82,10 @@ def test_readings_may_come_out_of_order_and_again_after_a_crash(deliver, odd, od
     ],
     ids=["distinct_readings", "counters"],
 )
-def test_a_crash_counts_no_notification_twice(deliver, odd, odd_dir, make_job, sql):
+def test_a_crash_counts_no_notification_twice(deliver, logged, odd, odd_dir, make_job, sql):
     batches = reversed(arrival_batches(odd("notifications"), "notification_id", 2))
     assert_same_rows(deliver(make_job, ["notifications"], batches, crash=True), run_sql(odd_dir, sql))
+    assert logged("batch_no", "accepted", "failed", "received_so_far") == [(1, 0, 8, 8), (2, 8, 0, 16)]
 
 
 def test_the_listener_keeps_a_folder_per_property_and_a_quarantine(spark, deliver, odd, odd_dir, tmp_path):
@@ -88,10 +98,11 @@ def test_the_listener_keeps_a_folder_per_property_and_a_quarantine(spark, delive
     assert_same_rows(quarantine.select("notification_id"), [(number,) for number in range(8, 16)])
 
 
-def test_a_crash_loads_no_export_twice(deliver, odd, odd_dir):
+def test_a_crash_loads_no_export_twice(deliver, logged, odd, odd_dir):
     batches = reversed(arrival_batches(odd("series_files"), "file_id", 2))
     stored = deliver(feed.export_events, ["series_files", "series_catalog"], batches, crash=True)
     assert_same_rows(stored, run_sql(odd_dir, ingest_sql.INGEST_SERIES_FILES))
+    assert sum(accepted for (accepted,) in logged("accepted")) == stored.count()
 
 
 def test_the_listener_can_read_what_subscribers_are_sent_exactly_once(deliver, odd, odd_dir):
@@ -120,10 +131,11 @@ def test_no_request_is_answered_twice_or_passed_over(deliver, odd, odd_dir):
 
 @pytest.mark.parametrize("files", [1, 7])
 def test_an_archive_is_streamed_whole_in_several_batches(spark, odd, tmp_path, files):
-    archive, sizes = str(tmp_path / "archive"), []
+    archive = str(tmp_path / "archive")
     odd("readings").repartition(files).write.parquet(archive)
-    writer = checkpointed(read_archive(spark, archive, "readings", batches=3), str(tmp_path / "output"))
-    StreamJob(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())), read=None).catch_up()
+    job = feed.latest_state(read_archive(spark, archive, "readings", batches=3), str(tmp_path / "output"))
+    job.catch_up()
+    sizes = [entry["received"] for entry in records(job.progress.read())]
     assert len(sizes) >= 3 and sum(sizes) == odd("readings").count()
 
 

@@ -78,6 +78,7 @@ BATCH_JOBS: dict[str, Callable] = {
 STREAMING_JOBS: dict[str, Callable] = {
     "stream-exports": feed.export_events,
     "stream-latest-state": feed.latest_state,
+    "stream-twin": feed.twin_updates,
     "stream-daily-last": feed.daily_last,
     "stream-closed-days": feed.closed_days,
     "stream-bucket-means": feed.bucket_means,

@@ -42,9 +42,13 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def untouched_state(entities: DataFrame) -> DataFrame:
-    """The :func:`stored_state` with the counters that :func:`merge_changes` keeps."""
+    """The :func:`stored_state` with the counters that :func:`merge_changes` keeps.
+
+    An entity without properties has one row with a null name, so that the state knows every entity.
+    """
     counters = {"last_update_id": None, "updates": 0, "unit_update_id": None}
-    return stored_state(entities).withColumns({name: F.lit(start).cast("long") for name, start in counters.items()})
+    state = entities.select(*ENTITY_KEY, F.inline_outer("attrs"))
+    return state.withColumns({name: F.lit(start).cast("long") for name, start in counters.items()})
 
 
 def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
@@ -70,18 +74,13 @@ def with_outcome(updates: DataFrame, entities: DataFrame) -> DataFrame:
     known = entities.select(
         *ENTITY_KEY, F.col("entity_type").alias("stored_type"), F.col("attrs.property_name").alias("properties")
     )
-    outcome = (
-        F.when(F.col("properties").isNull(), "unknown_entity")
-        .when(F.array_contains("properties", F.col("property_name")), "accepted")
-        .otherwise("unknown_property")
-    )
-    return updates.join(known, ENTITY_KEY, "left").select(*updates.columns, "stored_type", outcome.alias("outcome"))
+    return updates.join(known, ENTITY_KEY, "left").select(*updates.columns, "stored_type", _outcome())
 
 
-def rejected_updates(updates: DataFrame, entities: DataFrame) -> DataFrame:
-    """The updates that the twin refuses, each with its ``reason``."""
-    refused = with_outcome(updates, entities).where(F.col("outcome") != "accepted")
-    return refused.select(*updates.columns, F.col("outcome").alias("reason"))
+def with_outcome_in(state: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of each update, as the rows of its entity in an :func:`untouched_state` tell it."""
+    known = state.groupBy(ENTITY_KEY).agg(F.collect_list("property_name").alias("properties"))
+    return updates.join(known, ENTITY_KEY, "left").select(*updates.columns, _outcome())
 
 
 def success_rates(readings: DataFrame, entities: DataFrame) -> DataFrame:
@@ -98,3 +97,12 @@ def success_rates(readings: DataFrame, entities: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("sent"), *by_outcome)
         .withColumn("success_pct", 100 * F.col("accepted") / F.col("sent"))
     )
+
+
+def _outcome() -> Column:
+    return (
+        F.when(F.col("properties").isNull(), "unknown_entity")
+        .when(F.array_contains("properties", F.col("property_name")), "accepted")
+        .otherwise("unknown_property")
+        .alias("outcome")
+    )

@@ -16,7 +16,7 @@ from wattloom.plans.output import JobOutput
 from wattloom.plans.twin import judge_series, replay_series
 from wattloom.runtime import checkpoint
 from wattloom.sources import property_tables
-from wattloom.sources.batch_tables import UpsertTable
+from wattloom.sources.batch_tables import UpsertTable, by_day
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
 from wattloom.sources.series_files import EVENT_ORDER
 from wattloom.sources.tables import read_daily_csv
@@ -154,12 +154,12 @@ class DailyStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._entity_days = UpsertTable(spark, f"{folder}/entity_days", [*SERIES_KEY, "obs_date"], F.col("obs_date"))
-        self.days = UpsertTable(spark, f"{folder}/daily", DAY_KEY, F.col("obs_date"))
+        self._entity_days = UpsertTable(spark, f"{folder}/entity_days", [*SERIES_KEY, "obs_date"], by_day("obs_date"))
+        self.days = UpsertTable(spark, f"{folder}/daily", DAY_KEY, by_day("obs_date"))
 
     def merge(self, readings: DataFrame, batch_id: int) -> bool:
         """Apply a batch, reading and writing only the days that it touches. False if it was applied before."""
-        if self.days.changes.is_done(batch_id):
+        if self.days.is_done(batch_id):
             return False
         last_values = partial(daily.last_of_day, arrival="update_id")
         entity_days = self._entity_days.merge(daily.measured(with_values(readings)), batch_id, last_values, by=DAY_KEY)

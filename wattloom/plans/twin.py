@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.entity_ids import series_entity_id
 from wattloom.operators import twin_state, twin_structure
-from wattloom.operators.feed import SERIES_KEY, with_values
+from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, with_values
 from wattloom.operators.lookup import USES, Lookup
 from wattloom.operators.ordering import number_rows
 from wattloom.operators.subscriptions import catalog_subscriptions
 from wattloom.plans.output import JobOutput
-from wattloom.runtime import broadcast_if_small, measured_checkpoint, scratch_table
+from wattloom.runtime import checkpoint, concurrently, scratch_table
 from wattloom.sources import series_files as exports
-from wattloom.sources.batch_tables import AppendTable, UpsertTable
+from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_site
+from wattloom.sources.seen_ids import SeenIds
 
 
 def bootstrap_twin(series_catalog: DataFrame, series_files: DataFrame, output: str) -> JobOutput:
@@ -118,19 +121,24 @@ class TwinStore:
     """The twin's state under batches of live updates, which may be cut and ordered in any way.
 
     The greatest ``update_id`` wins, even with an older time, and a redelivery is known by its id. Batch 0 is the twin
-    as it was; updates start at batch 1.
+    as it was; updates start at batch 1. From then on a batch reads only the buckets of its own sites.
     """
 
     def __init__(self, twin_entities: DataFrame, folder: str) -> None:
         spark = twin_entities.sparkSession
         self._entities = twin_entities
-        self._seen = AppendTable(spark, f"{folder}/progress", day=F.col("observed_at"))
-        self._state = UpsertTable(spark, f"{folder}/state", SERIES_KEY)
+        self._seen = SeenIds(spark, f"{folder}/seen_ids", "update_id", "observed_at")
+        self._state = UpsertTable(spark, f"{folder}/state", SERIES_KEY, by_site(spark))
         self.rejected = AppendTable(spark, f"{folder}/rejected")
 
     def read(self) -> DataFrame:
         """Every stored property with its ``last_update_id`` and its number of ``updates``."""
-        return self._state.read().drop("unit_update_id")
+        return self._state.read().dropna(subset="property_name").drop("unit_update_id")
+
+    def with_outcome(self, series: DataFrame, batch_id: int) -> DataFrame:
+        """Add the ``outcome`` that updates of the given series have in a batch."""
+        series, stored = self._state.look_up(series, batch_id, by=ENTITY_KEY)
+        return twin_state.with_outcome_in(stored, series)
 
     def merge(self, readings: DataFrame, batch_id: int) -> bool:
         """Apply a batch and keep the updates that the twin refuses. False if the batch was applied before."""
@@ -140,17 +148,19 @@ class TwinStore:
             return False
         if not self._state.exists(before=1):
             self._state.upsert(twin_state.untouched_state(self._entities), 0)
-        unseen = self._seen.unseen(with_values(readings), "update_id", before=batch_id)
-        updates = scratch_table(unseen.distinct(), "updates")
-        changes, count = measured_checkpoint(twin_state.net_changes(updates, F.col("update_id")), F.count("*"))
-        touched = broadcast_if_small(changes.select(SERIES_KEY), count)
-        before = self._state.read(batch_id, only=lambda rows: rows.join(touched, SERIES_KEY, "left_semi"))
-        self._state.upsert(twin_state.merge_changes(before, changes), batch_id)
-
-        # The verdict is taken once per property; only the few refused ones meet the updates again.
-        refused = twin_state.rejected_updates(changes.select(*SERIES_KEY, F.col("applied").alias(USES)), self._entities)
-        self.rejected.write(Lookup(refused, *SERIES_KEY).attach_to(updates).dropna(subset="reason"), batch_id)
-        self._seen.write(updates.select("update_id", "observed_at"), batch_id)
+        updates = scratch_table(self._seen.unseen(with_values(readings), before=batch_id).distinct(), "updates")
+        changes, stored = self._state.look_up(twin_state.net_changes(updates, F.col("update_id")), batch_id, ENTITY_KEY)
+        stored = checkpoint(stored)
+
+        def keep_rejected() -> None:
+            # The verdict is taken once per property; only the few refused ones meet the updates again.
+            judged = twin_state.with_outcome_in(stored, changes.select(*SERIES_KEY, F.col("applied").alias(USES)))
+            refused = Lookup(judged.where("outcome != 'accepted'").withColumnRenamed("outcome", "reason"), *SERIES_KEY)
+            self.rejected.write(refused.attach_to(updates).dropna(subset="reason"), batch_id)
+
+        apply = partial(self._state.upsert, twin_state.merge_changes(stored, changes), batch_id)
+        concurrently(readings.sparkSession, [apply, keep_rejected])
+        self._seen.record(updates, batch_id)
         return True
 
 

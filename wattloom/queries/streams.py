@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.dates import observed_date
 from wattloom.queries import REPLAY_BATCHES
-from wattloom.runtime import scratch_folder
+from wattloom.runtime import concurrently, scratch_folder
 from wattloom.sources.tables import read_table, read_tables, table_location
 from wattloom.streaming import feed, listener, requests
 from wattloom.streaming.job import StreamJob, read_archive, read_inbox, replay_archive
 
-_ARRIVAL_COLUMNS = {"readings": "update_id", "prediction_requests": "request_id"}
+_ARRIVAL_COLUMNS = {"readings": "update_id", "notifications": "notification_id", "prediction_requests": "request_id"}
 
 
 def export_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def stream_daily_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily last readings, each emitted once after a day's grace. The newest days are still open."""
-    return _run_in_order(spark, data_dir, feed.closed_days, "readings")
+    """Daily last readings, each emitted once a day after its site has left it. The newest days are still open."""
+    return _replayed(spark, data_dir, feed.closed_days, "readings").read()
 
 
 def stream_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """What subscribers were sent: one row per message and property of the changed entity."""
-    messages = _run_in_order(spark, data_dir, feed.change_notifications, "readings", "twin_subscriptions")
+    messages = _replayed(spark, data_dir, feed.change_notifications, "readings", "twin_subscriptions").read()
     changed = (F.col("property_name") == F.col("changed_property")).alias("changed")
     return messages.select("*", F.inline("attrs")).select(
         "subscription_id", "update_id", "property_name", "entity_id", "reading", "observed_at", changed
@@ -77,7 +78,19 @@ def stream_change_notifications(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to requests served in order of arrival, with last-known values carried between batches."""
     static = ("registries", "model_files", "fallback_defaults")
-    return _run_in_order(spark, data_dir, requests.serve_requests, "prediction_requests", *static)
+    return _replayed(spark, data_dir, requests.serve_requests, "prediction_requests", *static).read()
+
+
+def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each batch of the closed days, the twin and the listener: its accepted, late, failed and skipped rows."""
+    streams = {
+        "closed_days": (feed.closed_days, "readings"),
+        "twin": (feed.twin_updates, "readings", "twin_entities"),
+        "listener": (listener.export_properties, "notifications"),
+    }
+    jobs = concurrently(spark, [partial(_replayed, spark, data_dir, *stream) for stream in streams.values()])
+    logs = [job.progress.read().select(F.lit(name).alias("stream_name"), "*") for name, job in zip(streams, jobs)]
+    return reduce(DataFrame.union, logs).where(F.col("received") > 0)
 
 
 def _run(spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], table: str, *static: str) -> DataFrame:
@@ -87,11 +100,11 @@ def _run(spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob],
     return job.read()
 
 
-def _run_in_order(
+def _replayed(
     spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], table: str, *static: str
-) -> DataFrame:
+) -> StreamJob:
     folder = scratch_folder(spark, "stream")
     inbox = f"{folder}/inbox"
     job = make_job(read_inbox(spark, inbox, table), *read_tables(spark, data_dir, *static), f"{folder}/output")
     replay_archive(read_table(spark, data_dir, table), _ARRIVAL_COLUMNS[table], inbox, job, REPLAY_BATCHES)
-    return job.read()
+    return job

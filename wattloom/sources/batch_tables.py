@@ -1,15 +1,15 @@
 """Parquet tables that grow by numbered batches, for incremental and streaming jobs.
 
-Every batch has a folder of its own, which counts once Spark has committed it. A committed batch is never written
-again, so a batch that is repeated after a crash neither loses nor doubles rows. A table that is given the ``day`` of
-its rows keeps a subfolder for each, and a batch then reads only the days that it touches.
+Every batch has a folder of its own, which is never written again once it is complete. So a batch that is repeated
+after a crash neither loses nor doubles rows. What a batch lists and reads depends on the keys that it touches, not
+on the age of the table.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Callable, Collection
+import json
+import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,155 +17,172 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.runtime import broadcast_if_small, measured_checkpoint
-from wattloom.sources.files import matching_paths, unused_path
+from wattloom.sources.files import exists, matching_paths, move
+from wattloom.sources.journal import Journal
 
-_DAY_FOLDER = "epoch_day"
+STATE_BUCKETS_SETTING = "spark.wattloom.stateBuckets"
+DEFAULT_STATE_BUCKETS = 8
+
+_PART = "part"
 _VERSION = "stored_by_batch"
 
 
-class Piece(NamedTuple):
-    """The folder of one batch, or of one day in it."""
+class Layout(NamedTuple):
+    """How a table's rows are dealt to subfolders: a ``name`` for the rule, and each row's numbered ``part``."""
+
+    name: str
+    part: Column
+
 
-    batch_id: int
-    day: int | None
-    path: str
+def by_day(time_column: str) -> Layout:
+    """A part for each day, for tables that grow with time."""
+    return Layout("by day", F.zeroifnull(F.unix_date(F.col(time_column).cast("date"))))
+
+
+def by_site(spark: SparkSession) -> Layout:
+    """As many buckets of sites as ``spark.wattloom.stateBuckets`` says, for tables that grow with the fleet."""
+    buckets = int(spark.conf.get(STATE_BUCKETS_SETTING, str(DEFAULT_STATE_BUCKETS)))
+    return Layout(f"in {buckets} buckets of sites", F.pmod(F.xxhash64(F.col("site_id").cast("long")), buckets))
 
 
 class AppendTable:
     """A table whose content is all rows of all its batches."""
 
-    def __init__(self, spark: SparkSession, folder: str, day: Column | None = None) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._day = None if day is None else F.coalesce(F.unix_date(day.cast("date")), F.lit(0))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
         self._schema: StructType | None = None
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The committed batches in order, or only those below ``before``."""
-        return sorted(self._committed(before).values())
-
-    def is_done(self, batch_id: int) -> bool:
-        """Whether the batch is committed. A new batch may not come before a committed one."""
-        done = self.batch_ids()
-        if done and batch_id < done[-1] and batch_id not in done:
-            raise ValueError(f"Batch {batch_id} comes too late: batch {done[-1]} is already done.")
-        return batch_id in done
-
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch. If it is stored already, the rows are only computed, which a stream's state needs."""
+        """Store one batch, unless it is stored already."""
         self._schema = rows.schema
-        path = unused_path(self._spark, f"{self._folder}/batch_id={batch_id}")
-        if batch_id in self.batch_ids():
-            rows.write.format("noop").mode("append").save()
-        elif self._day is None:
-            rows.write.parquet(path)
-        else:
-            by_day = rows.withColumn(_DAY_FOLDER, self._day).hint("rebalance", _DAY_FOLDER)
-            by_day.write.parquet(path, partitionBy=_DAY_FOLDER)
-
-    def days_of(self, rows: DataFrame) -> list[int] | None:
-        """The days that rows would be stored under; None if the table has no days."""
-        return None if self._day is None else rows.agg(F.collect_set(self._day)).first()[0]
-
-    def pieces(self, before: int | None = None, days: Collection[int] | None = None) -> list[Piece]:
-        """The folders of the committed batches below ``before``, of all days or of the given ones."""
-        committed = self._committed(before)
-        if self._day is None:
-            return sorted(Piece(batch_id, None, path) for path, batch_id in committed.items())
-        wanted = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
-        found = matching_paths(self._spark, f"{self._folder}/batch_id=*/{_DAY_FOLDER}={wanted}")
-        split = [(*path.rsplit(f"/{_DAY_FOLDER}=", 1), path) for path in found]
-        return sorted(Piece(committed[batch], int(day), path) for batch, day, path in split if batch in committed)
-
-    def read_pieces(self, pieces: list[Piece]) -> DataFrame:
-        """The rows in some of the :meth:`pieces`."""
-        if pieces:
-            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-            return reader.parquet(*(piece.path for piece in pieces))
-        if not self._schema:
-            raise FileNotFoundError(f"No rows have been committed to {self._folder} yet.")
-        return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        return self.read_pieces(self.pieces(before))
+        _write_once(rows, self._folder, batch_id)
 
-    def unseen(self, rows: DataFrame, id_column: str, before: int) -> DataFrame:
-        """The rows whose id no earlier batch holds. A copy has its original's day, so only those days are read."""
-        earlier = self.batch_ids(before) and self.pieces(before, self.days_of(rows))
-        if not earlier:
-            return rows
-        return rows.join(self.read_pieces(earlier).select(id_column), id_column, "left_anti").select(rows.columns)
-
-    def _committed(self, before: int | None) -> dict[str, int]:
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
         markers = matching_paths(self._spark, f"{self._folder}/batch_id=*/_SUCCESS")
-        batches = [re.fullmatch(r"(.*=(\d+)(?:\.\d+)?)/_SUCCESS", marker) for marker in markers]
-        return {batch[1]: int(batch[2]) for batch in batches if before is None or int(batch[2]) < before}
+        if not markers and not self._schema:
+            raise FileNotFoundError(f"No rows have been committed to {self._folder} yet.")
+        return _read(self._spark, [marker.removesuffix("/_SUCCESS") for marker in markers], self._schema)
 
 
 class UpsertTable:
-    """A table with one row per key, in which a batch replaces only the keys that it holds.
+    """A table with one row per key, in which a batch stores only the keys that it changes. The first key is a number.
 
-    Readers take each key from its latest batch. To keep that cheap, a day (or a table without days) that has been
-    changed ``snapshot_every`` times is stored whole once, and its older batches are not read again.
+    Readers take each key's values from its latest batch, or aggregate them with ``combine``. A part that has been
+    changed ``snapshot_every`` times is stored whole once, and its older folders are not read again. After each batch
+    a progress marker names the folders that count. Given a ``schema``, the table is empty before its first batch.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: list[str], day: Column | None = None, snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: list[str],
+        layout: Layout,
+        *,
+        schema: str | None = None,
+        combine: Callable[[str], Column] = lambda name: F.max_by(name, _VERSION),
+        snapshot_every: int = 16,
     ) -> None:
-        self.changes = AppendTable(spark, f"{folder}/changes", day)
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", day)
-        self._keys = keys
-        self._snapshot_every = snapshot_every
+        self._spark, self._folder, self._keys, self._layout = spark, folder, keys, layout
+        self._combine, self._snapshot_every = combine, snapshot_every
+        self._first_schema = schema and StructType.fromDDL(f"{schema}, {_VERSION} bigint")
+        self._markers = Journal(spark, f"{folder}/markers")
+        if (marker := self._markers.last()) and marker["layout"] != layout.name:
+            raise ValueError(f"{folder} is laid out {marker['layout']}, and can't be continued {layout.name}.")
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch, or any below ``before``, has been stored."""
-        return bool(self.changes.batch_ids(before))
+        return self._markers.last(before) is not None
+
+    def is_done(self, batch_id: int) -> bool:
+        """Whether the batch is stored. A new batch may not come before a stored one."""
+        return self._markers.has(batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch."""
+        live, schema = self._live(before)
+        return self._combined(self._scan([piece for pieces in live.values() for piece in pieces], schema))
+
+    def look_up(self, rows: DataFrame, before: int, by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        """A checkpoint of ``rows``, and the rows stored before a batch that share their keys, or the leading ``by``.
+
+        Only the parts that the rows fall in are opened, and the range of their first key is pushed into the scan.
+        """
+        first = self._keys[0]
+        rows, count, parts, low, high = measured_checkpoint(
+            rows, F.count("*"), F.to_json(F.collect_set(self._layout.part.cast("string"))), F.min(first), F.max(first)
+        )
+        live, schema = self._live(before)
+        versions = self._scan([piece for part in json.loads(parts or "[]") for piece in live.get(part, [])], schema)
+        wanted = broadcast_if_small(rows.select(by or self._keys), count)
+        matching = versions.where(F.col(first).between(low, high)).join(wanted, wanted.columns, "left_semi")
+        return rows, self._combined(matching.select(versions.columns))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new versions of some keys, and return them as stored."""
-        version = F.lit(batch_id).cast("long")
-        self.changes.write(rows.withColumn(_VERSION, version), batch_id)
-        written = [piece for piece in self.changes.pieces() if piece.batch_id == batch_id]
-        live = self._live_pieces(batch_id + 1, {piece.day for piece in written})
-        pieces_of_day = Counter(piece.day for piece in live)
-        if crowded := [piece for piece in live if pieces_of_day[piece.day] > self._snapshot_every]:
-            self._snapshots.write(self._latest(crowded).withColumn(_VERSION, version), batch_id)
-        return self.changes.read_pieces(written).drop(_VERSION)
+        versioned = rows.withColumn(_VERSION, F.lit(batch_id).cast("long"))
+        is_new, schema = not self.is_done(batch_id), versioned.schema
+        written = self._write("changes", versioned, batch_id)
+        if is_new:
+            live = self._live()[0] if self.exists() else {}
+            changed = {part: [*live.get(part, []), piece] for part, piece in written.items()}
+            crowded = [piece for pieces in changed.values() if len(pieces) > self._snapshot_every for piece in pieces]
+            if crowded:
+                whole = self._combined(self._scan(crowded, schema)).withColumn(_VERSION, F.lit(batch_id).cast("long"))
+                changed |= {part: [piece] for part, piece in self._write("snapshots", whole, batch_id).items()}
+            self._markers.append(batch_id, layout=self._layout.name, schema=schema.jsonValue(), live=live | changed)
+        return self._scan(list(written.values()), schema).drop(_VERSION)
 
     def merge(
         self, rows: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame], by: list[str] | None = None
     ) -> DataFrame:
-        """Upsert what ``reduce`` makes of the rows and of the stored ones that share their keys, or the part ``by``.
+        """Upsert what ``reduce`` makes of the rows and of the stored ones that share their keys, or the leading ``by``.
 
         ``reduce`` gives one row per key, and must take its own results again.
         """
         rows = reduce(rows)
         if self.exists(before=batch_id):
-            keys = by or self._keys
-            rows, count = measured_checkpoint(rows, F.count("*"))
-            touched = broadcast_if_small(rows.select(keys), count)
-            if pieces := self._live_pieces(batch_id, self.changes.days_of(rows)):
-                stored = self._latest(pieces, only=lambda versions: versions.join(touched, keys, "left_semi"))
-                rows = reduce(rows.unionByName(stored))
+            rows, stored = self.look_up(rows, batch_id, by)
+            rows = reduce(rows.unionByName(stored))
         return self.upsert(rows, batch_id)
 
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch.
+    def _live(self, before: int | None = None) -> tuple[dict[str, list[str]], StructType]:
+        """The folders that make up each part, and their schema."""
+        if marker := self._markers.last(before):
+            return marker["live"], StructType.fromJson(marker["schema"])
+        if not self._first_schema:
+            raise FileNotFoundError(f"No rows have been committed to {self._folder} yet.")
+        return {}, self._first_schema
 
-        ``only`` picks rows by their keys. It is applied to the scan, before any rows are shuffled.
-        """
-        return self._latest(self._live_pieces(before), only)
+    def _write(self, kind: str, rows: DataFrame, batch_id: int) -> dict[str, str]:
+        dealt = rows.withColumn(_PART, self._layout.part).hint("rebalance", _PART)
+        path = _write_once(dealt.sortWithinPartitions(_PART, self._keys[0]), f"{self._folder}/{kind}", batch_id, _PART)
+        parts = [folder.rpartition("=")[2] for folder in matching_paths(self._spark, f"{path}/{_PART}=*")]
+        return {part: f"{kind}/batch_id={batch_id}/{_PART}={part}" for part in parts}
 
-    def _live_pieces(self, before: int | None, days: Collection[int] | None = None) -> list[Piece]:
-        """Each day's newest snapshot, if it has one, and its changes since."""
-        newest = {piece.day: piece for piece in self._snapshots.pieces(before, days)}
-        covered = {day: piece.batch_id for day, piece in newest.items()}
-        since = [piece for piece in self.changes.pieces(before, days) if piece.batch_id > covered.get(piece.day, -1)]
-        return [*newest.values(), *since]
+    def _scan(self, pieces: list[str], schema: StructType) -> DataFrame:
+        return _read(self._spark, [f"{self._folder}/{piece}" for piece in pieces], schema)
 
-    def _latest(self, pieces: list[Piece], only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        versions = self.changes.read_pieces(pieces)
+    def _combined(self, versions: DataFrame) -> DataFrame:
         columns = [name for name in versions.columns if name != _VERSION]
-        values = [F.max_by(name, _VERSION).alias(name) for name in columns if name not in self._keys]
-        return (only(versions) if only else versions).groupBy(self._keys).agg(*values).select(columns)
+        values = [self._combine(name).alias(name) for name in columns if name not in self._keys]
+        return versions.groupBy(self._keys).agg(*values).select(columns)
+
+
+def _write_once(rows: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> str:
+    """Write the folder of a batch. If it is complete, the rows are only computed, which a stream's state needs."""
+    spark, path = rows.sparkSession, f"{folder}/batch_id={batch_id}"
+    if exists(spark, f"{path}/_SUCCESS"):
+        rows.write.format("noop").mode("append").save()
+        return path
+    if exists(spark, path):
+        move(spark, path, f"{folder}/_unfinished/{batch_id}-{uuid.uuid4().hex}")
+    rows.write.parquet(path, partitionBy=partition_by)
+    return path
+
+
+def _read(spark: SparkSession, folders: list[str], schema: StructType | None) -> DataFrame:
+    if folders:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

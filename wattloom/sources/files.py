@@ -75,6 +75,13 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def site_and_path(spark: SparkSession, folder: str, path: Column) -> tuple[Column, Column]:
     """Split the full path of a file under ``folder``. A numeric top-level folder names its site, else it has none."""
     file_system, root = _locate(spark, folder)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.entity_ids import id_parts
@@ -13,69 +14,73 @@ from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, latest_p
 from wattloom.operators.lookup import Lookup
 from wattloom.operators.subscriptions import watched_with_state
 from wattloom.operators.twin_state import STATE_FIELDS
-from wattloom.runtime import checkpoint
+from wattloom.plans.twin import TwinStore
+from wattloom.runtime import checkpoint, concurrently
 from wattloom.sources import series_files as exports
-from wattloom.sources.batch_tables import AppendTable, UpsertTable
+from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_day, by_site
 from wattloom.sources.notifications import entity_json, notification_json
-from wattloom.streaming.job import StreamJob, append, checkpointed, each_row_once, maintain
+from wattloom.streaming.closing import DAY_COLUMNS, ClosingDays
+from wattloom.streaming.job import Step, StreamJob, append, each_row_once, in_batches, maintain
+from wattloom.streaming.progress import ACCEPTED, FAILED, SKIPPED, Counts, observed, reading_outcome, tally
 from wattloom.vocabulary import POWER_PROPERTY
 
 # The exports hold means of 684-minute buckets, counted from 04:00 wall time on 1 January 1970.
 BUCKET_WIDTH = "684 minutes"
 BUCKET_OFFSET = "4 hours"
 
-_DAY_COLUMNS = [*SERIES_KEY, "obs_date", "reading", "observed_at"]
-
 
 def export_events(series_files: DataFrame, series_catalog: DataFrame, output: str) -> StreamJob:
-    """Append the typed ``events`` of every arriving CSV export, each file exactly once."""
-    return append(exports.events(exports.parse_lines(series_catalog, series_files)), output, "events")
+    """Append the typed ``events`` of every arriving CSV export, each file exactly once.
+
+    The progress log counts lines: one with an empty value is skipped, and any other that gives no event has failed.
+    """
+    reason = F.col("reason")
+    outcome = F.when(reason.isNull(), ACCEPTED).when(reason == "empty_value", SKIPPED).otherwise(FAILED)
+    lines = observed(exports.parse_lines(series_catalog, series_files), outcome)
+    return append(exports.events(lines), output, "events")
 
 
 def latest_state(readings: DataFrame, output: str) -> StreamJob:
     """Keep the newest value of every entity and property in ``state``. A late row never replaces a newer one."""
-    latest = latest_per(with_values(readings), SERIES_KEY, TIME_ORDER, "reading", "unit_code")
+    updates = with_values(observed(readings, reading_outcome()))
+    latest = latest_per(updates, SERIES_KEY, TIME_ORDER, "reading", "unit_code")
     return maintain(latest.select(*SERIES_KEY, *STATE_FIELDS, "update_id"), SERIES_KEY, output, "state")
 
 
-def daily_last(readings: DataFrame, output: str) -> StreamJob:
-    """Keep the last reading of every entity, property and day in ``days``, however late a row comes."""
-    days = UpsertTable(readings.sparkSession, f"{output}/days", [*SERIES_KEY, "obs_date"], day=F.col("obs_date"))
-    writer = checkpointed(with_values(readings), output).foreachBatch(partial(days.merge, reduce=_last_of_day))
-    return StreamJob(writer, lambda: days.read().select(_DAY_COLUMNS))
+def twin_updates(readings: DataFrame, twin_entities: DataFrame, output: str) -> StreamJob:
+    """Merge the feed into the twin's ``state``, where the last arrival wins. What it refuses goes to ``rejected``."""
+    store = TwinStore(twin_entities, output)
 
+    def merge(batch: DataFrame, batch_id: int) -> Counts:
+        store.merge(batch, batch_id + 1)
+        series = batch.groupBy(*SERIES_KEY, F.when(F.isnotnull("reading"), True).alias("reading")).count()
+        outcome = reading_outcome(F.when(F.col("outcome") == ACCEPTED, ACCEPTED).otherwise(FAILED))
+        return tally(store.with_outcome(series, batch_id + 1), outcome, weight=F.col("count"))
 
-def closed_days(readings: DataFrame, output: str, grace: str = "1 day") -> StreamJob:
-    """Append each entity's last reading of a day to ``days`` once, when the feed is ``grace`` past that day's end.
+    return in_batches(readings, output, merge, store.read)
 
-    Only the ``open_days`` are carried from batch to batch. Rows of days that are closed are kept in ``late_rows``.
-    """
-    spark = readings.sparkSession
-    closed, still_open, late = (AppendTable(spark, f"{output}/{name}") for name in ("days", "open_days", "late_rows"))
 
-    def closed_by(days: DataFrame) -> Column:
-        first_open = days.agg((F.max("observed_at") - F.expr(f"INTERVAL {grace}")).cast("date")).first()[0]
-        return F.col("observed_at").cast("date") < first_open if first_open else F.lit(False)
+def daily_last(readings: DataFrame, output: str) -> StreamJob:
+    """Keep the last reading of every entity, property and day in ``days``, however late a row comes."""
+    days = UpsertTable(readings.sparkSession, f"{output}/days", [*SERIES_KEY, "obs_date"], by_day("obs_date"))
+    revise = partial(days.merge, reduce=partial(daily.last_of_day, arrival="update_id"))
+    return _on_values(readings, output, revise, lambda: days.read().select(DAY_COLUMNS))
+
 
-    def close(batch: DataFrame, batch_id: int) -> None:
-        counted, is_late = batch, F.lit(False)
-        if previous := still_open.pieces(before=batch_id)[-1:]:
-            carried = still_open.read_pieces(previous)
-            is_late = closed_by(carried)
-            counted = batch.where(~is_late).unionByName(carried, allowMissingColumns=True)
-        late.write(batch.where(is_late), batch_id)
-        days = checkpoint(_last_of_day(counted))
-        is_closed = closed_by(days)
-        closed.write(days.where(is_closed).select(_DAY_COLUMNS), batch_id)
-        still_open.write(days.where(~is_closed), batch_id)
+def closed_days(readings: DataFrame, output: str, grace: str = "1 day", max_jump_days: int = 1) -> StreamJob:
+    """Append each entity's last reading of a day to ``days`` once, when its site is ``grace`` past that day's end.
 
-    return StreamJob(checkpointed(with_values(readings), output).foreachBatch(close), closed.read)
+    Every site has its own time in ``clocks``. A date over ``max_jump_days`` ahead of it stays open and closes nothing
+    until most of the site confirms it. Rows of days that are closed are kept in ``late_rows``.
+    """
+    days = ClosingDays(readings.sparkSession, output, grace, max_jump_days)
+    return in_batches(readings, output, days.add, days.closed.read)
 
 
 def bucket_means(readings: DataFrame, output: str) -> StreamJob:
     """Keep the mean of every series per fixed-width time bucket in ``means``, counting each update once."""
-    key = [*SERIES_KEY, "bucket_start"]
-    means = UpsertTable(readings.sparkSession, f"{output}/means", key, day=F.col("bucket_start"))
+    spark, key = readings.sparkSession, [*SERIES_KEY, "bucket_start"]
+    means = UpsertTable(spark, f"{output}/means", key, by_day("bucket_start"))
 
     def pooled(parts: DataFrame) -> DataFrame:
         mean = F.sum(F.col("mean_value") * F.col("updates")) / F.sum("updates")
@@ -86,24 +91,24 @@ def bucket_means(readings: DataFrame, output: str) -> StreamJob:
         singles = {"bucket_start": F.col("bucket.start"), "updates": F.lit(1), "mean_value": F.col("reading")}
         means.merge(bucketed.withColumns(singles), batch_id, pooled)
 
-    return StreamJob(each_row_once(with_values(readings), "update_id", "observed_at", output, add), means.read)
+    return _on_values(readings, output, each_row_once(spark, "update_id", "observed_at", output, add), means.read)
 
 
 def outlier_alerts(readings: DataFrame, site_days: DataFrame, output: str) -> StreamJob:
     """Append to ``alerts``, once per update, each power reading outside the bounds of its device's daily history."""
     bounds = checkpoint(outliers.device_bounds(site_days))
-    alerts = AppendTable(readings.sparkSession, f"{output}/alerts", day=F.col("observed_at"))
+    alerts = AppendTable(readings.sparkSession, f"{output}/alerts")
+    raise_once = each_row_once(readings.sparkSession, "update_id", "observed_at", output, alerts.write)
     columns = ["update_id", *ENTITY_KEY, "observed_at", "reading", "bounds.lower_bound", "bounds.upper_bound"]
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        named = batch.withColumn("device_name", id_parts(F.col("entity_id"))["id_name"])
+        power = batch.where(F.col("property_name") == POWER_PROPERTY)
+        named = power.withColumn("device_name", id_parts(F.col("entity_id"))["id_name"])
         bounded = Lookup.for_rows(named, bounds, "site_id", "device_name").attach_to(named)
         outside = bounded.where(outliers.is_outside(F.col("reading"), F.col("bounds")))
-        raised = checkpoint(outside.select(columns).distinct())
-        alerts.write(alerts.unseen(raised, "update_id", before=batch_id), batch_id)
+        raise_once(outside.select(columns), batch_id)
 
-    power = with_values(readings).where(F.col("property_name") == POWER_PROPERTY)
-    return StreamJob(checkpointed(power, output).foreachBatch(raise_alerts), alerts.read)
+    return _on_values(readings, output, raise_alerts, alerts.read)
 
 
 def change_notifications(readings: DataFrame, twin_subscriptions: DataFrame, output: str) -> StreamJob:
@@ -114,22 +119,29 @@ def change_notifications(readings: DataFrame, twin_subscriptions: DataFrame, out
     is a table rather than a state store, so that one busy entity can be split over tasks.
     """
     spark = readings.sparkSession
-    state = UpsertTable(spark, f"{output}/state", SERIES_KEY)
+    state = UpsertTable(spark, f"{output}/state", SERIES_KEY, by_site(spark))
     messages = AppendTable(spark, f"{output}/messages")
 
     def notify(updates: DataFrame, batch_id: int) -> None:
         earlier = None
         if state.exists(before=batch_id):
-            entities = updates.select(ENTITY_KEY).distinct()
-            earlier = checkpoint(state.read(batch_id, only=lambda rows: rows.join(entities, ENTITY_KEY, "left_semi")))
-        messages.write(_messages(watched_with_state(updates, twin_subscriptions, earlier)), batch_id)
-        state.upsert(latest_per(updates, SERIES_KEY, ["update_id"], "entity_type", *STATE_FIELDS), batch_id)
+            _, stored = state.look_up(updates.select(ENTITY_KEY).distinct(), batch_id, by=ENTITY_KEY)
+            earlier = checkpoint(stored)
+        sent = _messages(watched_with_state(updates, twin_subscriptions, earlier))
+        latest = latest_per(updates, SERIES_KEY, ["update_id"], "entity_type", *STATE_FIELDS)
+        concurrently(spark, [partial(messages.write, sent, batch_id), partial(state.upsert, latest, batch_id)])
+
+    return _on_values(readings, output, each_row_once(spark, "update_id", "observed_at", output, notify), messages.read)
+
 
-    return StreamJob(each_row_once(with_values(readings), "update_id", "observed_at", output, notify), messages.read)
+def _on_values(readings: DataFrame, output: str, step: Step, read: Callable[[], DataFrame]) -> StreamJob:
+    """A job that skips the rows without a reading and accepts all others."""
 
+    def process(batch: DataFrame, batch_id: int) -> Counts:
+        work = [partial(step, with_values(batch), batch_id), partial(tally, batch, reading_outcome())]
+        return concurrently(batch.sparkSession, work)[-1]
 
-def _last_of_day(rows: DataFrame) -> DataFrame:
-    return daily.last_of_day(rows, "update_id")
+    return in_batches(readings, output, process, read)
 
 
 def _messages(changes: DataFrame) -> DataFrame:

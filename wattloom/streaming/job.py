@@ -2,76 +2,104 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattloom.operators.ordering import arrival_batches
-from wattloom.runtime import scratch_folder, task_count
-from wattloom.sources.batch_tables import AppendTable, UpsertTable
+from wattloom.runtime import concurrently, scratch_folder, task_count
+from wattloom.sources.batch_tables import UpsertTable, by_site
 from wattloom.sources.files import make_folder, matching_paths
+from wattloom.sources.seen_ids import SeenIds
 from wattloom.sources.tables import SCHEMAS, found_schema
+from wattloom.streaming.progress import Counts, ProgressLog, ProgressRecorder
+
+log = logging.getLogger(__name__)
+
+# What is done with the rows of one numbered batch.
+Step = Callable[[DataFrame, int], object]
 
 _MIN_ROWS_PER_FILE = 20_000
+_LISTENER_SECONDS = 60
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A query that is ready to start, and a way to ``read`` what it has stored. Every start resumes the last."""
+    """A query that is ready to start, a way to ``read`` what it has stored, and its log of ``progress``.
+
+    Every start resumes the last. If the stream ``is_observed``, a listener writes the log; otherwise its batches do.
+    """
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    progress: ProgressLog
+    is_observed: bool = False
 
     def start(self, every: str) -> StreamingQuery:
         """Keep running, with a batch at every interval such as ``"1 minute"``."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(ProgressRecorder(self.progress), processingTime=every)
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        recorder = ProgressRecorder(self.progress)
+        self._start(recorder, availableNow=True).awaitTermination()
+        if self.is_observed and not recorder.finished.wait(_LISTENER_SECONDS):
+            log.warning("Spark has not reported the end of the stream, so its last progress may be unlogged")
 
+    def _start(self, recorder: ProgressRecorder, **trigger: object) -> StreamingQuery:
+        if self.is_observed:
+            self.progress.spark.streams.addListener(recorder)
+        return self.writer.queryName(recorder.query_name).trigger(**trigger).start()
 
-def checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:
-    """A writer that keeps its offsets and state in the job's output folder."""
-    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+
+def in_batches(
+    stream: DataFrame, output: str, process: Callable[[DataFrame, int], Counts], read: Callable[[], DataFrame]
+) -> StreamJob:
+    """Hand every batch to ``process``, and log the counts that it returns before the batch is committed."""
+    progress = ProgressLog(stream.sparkSession, output)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        progress.record(batch_id, process(batch, batch_id))
+
+    return StreamJob(_checkpointed(stream, output).foreachBatch(run), read, progress)
 
 
 def maintain(aggregates: DataFrame, keys: list[str], output: str, name: str) -> StreamJob:
-    """Upsert the changed rows of a streaming aggregation into the table ``name`` after each batch."""
-    table = UpsertTable(aggregates.sparkSession, f"{output}/{name}", keys)
-    return StreamJob(checkpointed(aggregates, output).outputMode("update").foreachBatch(table.upsert), table.read)
+    """Upsert the changed aggregates of an observed stream into the table ``name`` after each batch."""
+    spark = aggregates.sparkSession
+    table = UpsertTable(spark, f"{output}/{name}", keys, by_site(spark))
+    writer = _checkpointed(aggregates, output).outputMode("update").foreachBatch(table.upsert)
+    return StreamJob(writer, table.read, ProgressLog(spark, output), is_observed=True)
 
 
-def append(rows: DataFrame, output: str, name: str, *partition_by: str) -> StreamJob:
-    """Append a stream to the table ``name``. The file sink's log makes every row appear exactly once."""
-    folder = f"{output}/{name}"
-    writer = checkpointed(rows, output).format("parquet").option("path", folder).partitionBy(*partition_by)
-    return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(folder))
+def append(rows: DataFrame, output: str, name: str) -> StreamJob:
+    """Append an observed stream to the table ``name``. The file sink's log makes every row appear exactly once."""
+    spark, folder = rows.sparkSession, f"{output}/{name}"
+    writer = _checkpointed(rows, output).format("parquet").option("path", folder)
+    read = partial(spark.read.schema(rows.schema).parquet, folder)
+    return StreamJob(writer, read, ProgressLog(spark, output), is_observed=True)
 
 
-def each_row_once(
-    stream: DataFrame, id_column: str, time_column: str, output: str, process: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that hands ``process`` the rows of each batch whose id it has not seen, in whatever order they come.
+def each_row_once(spark: SparkSession, id_column: str, time_column: str, output: str, process: Step) -> Step:
+    """A step that hands ``process`` the rows of each batch whose id it has not seen, in whatever order they come.
 
     The rows are staged as a table first. Unlike a micro-batch, that can be scanned often and column by column,
     and it belongs to the job's own session, whose Python workers and generated code outlast a restart.
     """
-    spark = stream.sparkSession
-    seen = AppendTable(spark, f"{output}/progress", day=F.col(time_column))
+    seen = SeenIds(spark, f"{output}/seen_ids", id_column, time_column)
     staging = scratch_folder(spark, "batch")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        seen.unseen(batch, id_column, before=batch_id).distinct().write.parquet(staging, mode="overwrite")
+        seen.unseen(batch, before=batch_id).distinct().write.parquet(staging, mode="overwrite")
         rows = spark.read.schema(batch.schema).parquet(staging)
-        process(rows, batch_id)
-        seen.write(rows.select(id_column, time_column), batch_id)
+        concurrently(spark, [partial(step, rows, batch_id) for step in (process, seen.record)])
 
-    return checkpointed(stream, output).foreachBatch(run)
+    return run
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -101,3 +129,7 @@ def replay_archive(archive: DataFrame, arrival: str, inbox: str, job: StreamJob,
     for batch in arrival_batches(archive, arrival, batches):
         batch.write.parquet(inbox, mode="append")
         job.catch_up()
+
+
+def _checkpointed(stream: DataFrame, output: str) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")

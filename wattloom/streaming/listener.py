@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import parse_time
 from wattloom.operators.feed import SERIES_KEY
-from wattloom.sources.batch_tables import AppendTable, UpsertTable
+from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_day
 from wattloom.sources.notifications import body_entities, body_properties, is_timed, parse_bodies
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
-from wattloom.streaming.job import StreamJob, checkpointed, maintain
+from wattloom.streaming.job import StreamJob, in_batches, maintain
+from wattloom.streaming.progress import ACCEPTED, FAILED, Counts, counted_checkpoint, observed
 from wattloom.vocabulary import DEVICE, SENSOR
 
 
@@ -26,48 +25,50 @@ def export_properties(notifications: DataFrame, output: str) -> StreamJob:
     def timed_properties(bodies: DataFrame) -> DataFrame:
         return body_properties(bodies).where(is_timed()).drop("entity_type")
 
-    def export(batch: DataFrame, batch_id: int) -> None:
-        bodies = parse_bodies(batch).persist()
-        try:
-            # A repeated batch replaces its own partitions and leaves those of other batches alone.
-            rows = with_property_folder(timed_properties(bodies)).withColumn("batch_id", F.lit(batch_id))
-            writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(folder, mode="overwrite", partitionBy=[PROPERTY_FOLDER, "batch_id"])
-            quarantine.write(bodies.where(~F.col("readable")).select(batch.columns), batch_id)
-        finally:
-            bodies.unpersist()
+    def export(batch: DataFrame, batch_id: int) -> Counts:
+        bodies, counts = counted_checkpoint(parse_bodies(batch), _body_outcome())
+        # A repeated batch replaces its own partitions and leaves those of other batches alone.
+        rows = with_property_folder(timed_properties(bodies)).withColumn("batch_id", F.lit(batch_id))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, mode="overwrite", partitionBy=[PROPERTY_FOLDER, "batch_id"])
+        quarantine.write(bodies.where(~F.col("readable")).select(batch.columns), batch_id)
+        return counts
 
     def read() -> DataFrame:
         schema = timed_properties(parse_bodies(notifications)).schema
         return spark.read.schema(schema).parquet(folder).select(schema.names)
 
-    return StreamJob(checkpointed(notifications, output).foreachBatch(export), read)
+    return in_batches(notifications, output, export, read)
 
 
 def distinct_readings(notifications: DataFrame, output: str) -> StreamJob:
     """Keep each observation once in ``readings``, with its last value and the number of copies seen."""
     key = [*SERIES_KEY, "observed_at"]
-    readings = UpsertTable(notifications.sparkSession, f"{output}/readings", key, day=F.col("observed_at"))
-    occurrences = with_columns_once(
-        body_properties(parse_bodies(notifications)).dropna(subset="reading"),
-        observed_at=parse_time(F.col("observed_text")),
-        arrival=F.struct("notification_id", "entity_pos"),
-        copies=F.lit(1),
-    ).dropna(subset="observed_at")
+    readings = UpsertTable(notifications.sparkSession, f"{output}/readings", key, by_day("observed_at"))
 
     def once(rows: DataFrame) -> DataFrame:
         last = F.max(F.struct("arrival", "reading", "unit_code")).alias("last")
         return rows.groupBy(key).agg(last, F.sum("copies").alias("copies")).select(*key, "last.*", "copies")
 
-    writer = checkpointed(occurrences, output).foreachBatch(partial(readings.merge, reduce=once))
-    return StreamJob(writer, lambda: readings.read().drop("arrival"))
+    def add(batch: DataFrame, batch_id: int) -> Counts:
+        bodies, counts = counted_checkpoint(parse_bodies(batch).drop("json_text"), _body_outcome())
+        occurrences = with_columns_once(
+            body_properties(bodies).dropna(subset="reading"),
+            observed_at=parse_time(F.col("observed_text")),
+            arrival=F.struct("notification_id", "entity_pos"),
+            copies=F.lit(1),
+        )
+        readings.merge(occurrences.dropna(subset="observed_at"), batch_id, once)
+        return counts
+
+    return in_batches(notifications, output, add, lambda: readings.read().drop("arrival"))
 
 
 def counters(notifications: DataFrame, output: str) -> StreamJob:
     """Publish each site's running ``counters``. An error is an unreadable body or an entity without properties."""
     is_error = ~F.col("readable") | (F.size("properties") == 0)
     counts = (
-        body_entities(parse_bodies(notifications))
+        body_entities(observed(parse_bodies(notifications), _body_outcome()))
         .groupBy("site_id")
         .agg(
             F.count_if(F.coalesce("entity_pos", F.lit(0)) == 0).alias("total_notifications"),
@@ -77,3 +78,7 @@ def counters(notifications: DataFrame, output: str) -> StreamJob:
         )
     )
     return maintain(counts, ["site_id"], output, "counters")
+
+
+def _body_outcome() -> Column:
+    return F.when(F.col("readable"), ACCEPTED).otherwise(FAILED)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wattloom.operators import answers, scoring
 from wattloom.operators.scoring import BY_ARRIVAL, HISTORY_KEY
 from wattloom.runtime import checkpoint
-from wattloom.sources.batch_tables import AppendTable, UpsertTable
-from wattloom.streaming.job import StreamJob, each_row_once
+from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_site
+from wattloom.streaming.job import StreamJob, each_row_once, in_batches
+from wattloom.streaming.progress import ACCEPTED, SKIPPED, Counts, tally
 
 _MEMORY_KEY = [*HISTORY_KEY, "is_prediction", "name"]
 
@@ -27,26 +28,31 @@ def serve_requests(
 
     A batch is served in the order of its ids. A request that comes after a later one sees all that came before it.
     Sensor values and predictions are kept in the table ``last_known``, so they outlast batches and restarts.
+    The progress log counts a request that wants nothing as skipped.
     """
     spark = prediction_requests.sparkSession
     features = scoring.request_features(prediction_requests)
     loaded = scoring.load_cascades(registries, model_files, fallback_defaults, features)
     cascades = replace(loaded, graphs=checkpoint(loaded.graphs))
-    last_known = UpsertTable(spark, f"{output}/last_known", _MEMORY_KEY)
+    last_known = UpsertTable(spark, f"{output}/last_known", _MEMORY_KEY, by_site(spark))
     answered = AppendTable(spark, f"{output}/answers")
 
     def serve(requests: DataFrame, batch_id: int) -> None:
         memory = None
         if last_known.exists(before=batch_id):
-            histories = requests.select(HISTORY_KEY).distinct()
-            memory = _as_maps(
-                last_known.read(batch_id, only=lambda rows: rows.join(histories, HISTORY_KEY, "left_semi"))
-            )
+            _, known = last_known.look_up(requests.select(HISTORY_KEY).distinct(), batch_id, by=HISTORY_KEY)
+            memory = _as_maps(known)
         scored = checkpoint(scoring.score_requests(requests, cascades, order=BY_ARRIVAL, memory=memory).rows)
         answered.write(answers.by_output(scored), batch_id)
         last_known.upsert(_latest_values(requests, features, scored), batch_id)
 
-    return StreamJob(each_row_once(prediction_requests, "request_id", "requested_at", output, serve), answered.read)
+    serve_once = each_row_once(spark, "request_id", "requested_at", output, serve)
+
+    def process(batch: DataFrame, batch_id: int) -> Counts:
+        serve_once(batch, batch_id)
+        return tally(batch, F.when(F.array_size("wanted") > 0, ACCEPTED).otherwise(SKIPPED))
+
+    return in_batches(prediction_requests, output, process, answered.read)
 
 
 def _latest_values(requests: DataFrame, features: tuple[str, ...], scored: DataFrame) -> DataFrame:
