@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, changed_settings, stored_records
 from tests.odd_tables import KETTLE, MODEL, model_node, write_file
 from wattloom.operators.daily import last_of_day
 from wattloom.plans.ingest import validate_property_tables
-from wattloom.sources import registries, series_files
+from wattloom.sources import csv_pieces, registries, series_files
 from wattloom.sources.property_tables import classify_rows, malformed_rows, read_property_folder, valid_rows
 
 
@@ -22,6 +22,26 @@ def test_exports_in_site_folders_give_the_same_lines_as_the_table(spark, odd, od
     assert_same_rows(from_folder, series_files.parse_lines(odd("series_catalog"), odd("series_files")))
 
 
+def test_files_read_by_byte_range_give_what_whole_files_give(spark, odd, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(series_files, "WHOLE_FILE_BYTES", 150)
+    monkeypatch.setattr(csv_pieces, "PIECE_LINES", 3)
+    for file in stored_records(odd_dir, "series_files"):
+        write_file(tmp_path / str(file["site_id"]) / file["file_path"], "\N{BYTE ORDER MARK}" + file["csv_text"])
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        pieces = series_files.read_export_folder(spark, str(tmp_path))
+    ranges, longest = pieces.agg(F.count_distinct(csv_pieces.RANGE_START), F.max(F.length("csv_text"))).first()
+    assert ranges > 5 and longest < 200
+
+    def views(files) -> list:
+        catalog = odd("series_catalog")
+        lines, headers = series_files.parse_lines(catalog, files), series_files.describe_files(files, catalog)
+        report = series_files.load_report(catalog, files, lines)
+        return [lines, headers.drop("file_id"), report, series_files.initial_values(catalog, files)]
+
+    for found, expected in zip(views(pieces), views(odd("series_files"))):
+        assert_same_rows(found, expected)
+
+
 def test_registry_files_belong_to_the_site_of_their_folder(spark, odd_dir, tmp_path):
     text = stored_records(odd_dir, "registries")[0]["json_text"]
     write_file(tmp_path / "fleet.jsonld", text)

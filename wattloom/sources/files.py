@@ -89,6 +89,18 @@ def site_and_path(spark: SparkSession, folder: str, path: Column) -> tuple[Colum
     return F.regexp_extract(relative, r"\A(\d+)/", 1).try_cast("long"), F.regexp_replace(relative, r"\A\d+/", "")
 
 
+def scanned_path() -> Column:
+    """The full path of the file that a row was read from. Spark gives it encoded as a URI."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def file_columns(spark: SparkSession, folder: str, path: Column) -> list[Column]:
+    """``file_id, site_id, file_path``. The id is a hash of the other two, so it survives moving the whole folder."""
+    site_id, file_path = site_and_path(spark, folder, path)
+    file_id = F.shiftrightunsigned(F.xxhash64(site_id, file_path), 1)
+    return [file_id.alias("file_id"), site_id.alias("site_id"), file_path.alias("file_path")]
+
+
 def read_whole_files(spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False) -> DataFrame:
     """Every non-empty file under ``folder`` whose name matches, with its ``path``, ``length`` and ``content``."""
     reader = spark.readStream if streaming else spark.read
@@ -100,16 +112,11 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str, *, streamin
     )
 
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False) -> DataFrame:
-    """Every non-empty UTF-8 file under ``folder`` whose name matches, as ``file_id, site_id, file_path, text``.
-
-    ``file_id`` is a hash of the :func:`site_and_path`, so it survives moving the whole folder.
-    """
+def read_text_files(
+    spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False, max_bytes: int | None = None
+) -> DataFrame:
+    """The :func:`file_columns` and ``text`` of the non-empty UTF-8 files under ``folder`` that match, up to a size."""
     files = read_whole_files(spark, folder, pattern, streaming=streaming)
-    site_id, file_path = site_and_path(spark, folder, F.col("path"))
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64(site_id, file_path), 1).alias("file_id"),
-        site_id.alias("site_id"),
-        file_path.alias("file_path"),
-        F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("text"),
-    )
+    text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("text")
+    chosen = files if max_bytes is None else files.where(F.col("length") <= max_bytes)
+    return chosen.select(*file_columns(spark, folder, F.col("path")), text)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import folder_name, parse_number, parse_time
-from wattloom.sources.files import ONLY_SITE, site_and_path
+from wattloom.sources.files import ONLY_SITE, scanned_path, site_and_path
 
 # A header line that was appended among the data shows itself by this text in its time cell.
 HEADER_TIME_TEXT = "observedAt"
@@ -30,8 +30,7 @@ def read_property_folder(spark: SparkSession, folder: str) -> DataFrame:
         recursiveFileLookup=True,
         pathGlobFilter="*_data.csv",
     )
-    full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    site_id, file_path = site_and_path(spark, folder, full_path)
+    site_id, file_path = site_and_path(spark, folder, scanned_path())
     split_start_kib = F.shiftright(F.col("_metadata.file_block_start"), 10)
     return lines.select(
         (F.shiftleft(split_start_kib, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS).alias("line_id"),

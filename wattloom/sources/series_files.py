@@ -9,7 +9,8 @@ from wattloom.functions.entity_ids import series_entity_id
 from wattloom.functions.projection import let, with_columns_once
 from wattloom.functions.text import parse_number, parse_time, split_cells
 from wattloom.runtime import task_count, use_all_cores
-from wattloom.sources.files import ONLY_SITE, read_text_files
+from wattloom.sources.csv_pieces import RANGE_START, SKIPPED_LINES, read_csv_pieces
+from wattloom.sources.files import ONLY_SITE, read_text_files, read_whole_files
 from wattloom.vocabulary import DEVICE
 
 # Header names in order of preference. Names with the suffix are value columns of last resort.
@@ -31,14 +32,25 @@ EVENT_COLUMNS = [
     "observed_at",
 ]
 
+WHOLE_FILE_BYTES = 8 * 2**20
+
 _SERIES_COLUMNS = ["series_id", "site_id", "entity_id", "entity_type", "property_name", "unit_code"]
 _BLOCK_LINES = 1_000
 _LONG_FILE_BYTES = 50_000
 
 
 def read_export_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
-    """CSV exports, in one folder per site id or all of one building, as the ``series_files`` table."""
-    files = read_text_files(spark, folder, "*.csv", streaming=streaming)
+    """CSV exports, in one folder per site id or all of one building, as the ``series_files`` table.
+
+    A batch job reads files of over 8 MB by byte range. They then come as many rows, each a piece with the header,
+    which all functions of this module take like the whole file.
+    """
+    if streaming or read_whole_files(spark, folder, "*.csv").where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+        files = read_text_files(spark, folder, "*.csv", streaming=streaming)
+    else:
+        whole = read_text_files(spark, folder, "*.csv", max_bytes=WHOLE_FILE_BYTES)
+        as_pieces = whole.withColumns({RANGE_START: F.lit(0), SKIPPED_LINES: F.lit(0)})
+        files = as_pieces.unionByName(read_csv_pieces(spark, folder, WHOLE_FILE_BYTES))
     return files.withColumnRenamed("text", "csv_text").fillna({"site_id": ONLY_SITE})
 
 
@@ -51,6 +63,8 @@ def describe_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
         _value_columns().alias("value_columns"),
         F.size(F.filter("lines", lambda line, index: (index > 0) & (line != ""))).cast("long").alias("data_lines"),
     )
+    if _has_pieces(files):
+        headers = headers.groupBy(headers.columns[:-1]).agg(F.sum("data_lines").alias("data_lines"))
     named_files = catalog.select(*FILE_KEY, F.lit(True).alias("catalogued")).distinct()
     return headers.join(named_files, FILE_KEY, "left").drop(*FILE_KEY).fillna({"catalogued": False})
 
@@ -112,7 +126,7 @@ def load_report(catalog: DataFrame, files: DataFrame, lines: DataFrame) -> DataF
         .otherwise("loaded")
     )
     return (
-        catalog.join(files.select("file_id", *FILE_KEY), FILE_KEY, "left")
+        catalog.join(files.select("file_id", *FILE_KEY).distinct(), FILE_KEY, "left")
         .join(counts, "series_id", "left")
         .select("series_id", "site_id", "property_name", status.alias("status"), *counts.columns[1:])
         .fillna(0, ["data_lines", "events", "distinct_times"])
@@ -136,12 +150,14 @@ def initial_values(catalog: DataFrame, files: DataFrame) -> DataFrame:
         lambda found, line: F.coalesce(found, let(let(split_cells(line), typed), if_good)),
     )
     located = with_columns_once(
-        _with_header(files.join(catalog, FILE_KEY)),
+        _with_header(_with_series(files, catalog)),
         value_pos=_position(F.col("value_column")),
         time_pos=_position(F.lit("time")),
     )
-    firsts = with_columns_once(located, first=first).select("series_id", "first.*")
-    return catalog.join(firsts, "series_id", "left").select(
+    firsts = with_columns_once(located, first=first).where(F.col("first").isNotNull())
+    if _has_pieces(files):
+        firsts = firsts.groupBy("series_id").agg(F.min_by("first", SKIPPED_LINES).alias("first"))
+    return catalog.join(firsts.select("series_id", "first.*"), "series_id", "left").select(
         "series_id",
         "site_id",
         series_entity_id().alias("entity_id"),
@@ -153,6 +169,18 @@ def initial_values(catalog: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _has_pieces(files: DataFrame) -> bool:
+    return RANGE_START in files.columns
+
+
+def _with_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Join files to their series. Pieces are joined range by range, so that a huge file is no hot key."""
+    if not _has_pieces(files):
+        return files.join(catalog, FILE_KEY).withColumn(SKIPPED_LINES, F.lit(0))
+    ranges = files.select(*FILE_KEY, RANGE_START).distinct()
+    return files.join(ranges.join(catalog, FILE_KEY), ranges.columns)
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     split = with_columns_once(files, lines=F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n"))
     return with_columns_once(split, header=F.transform(split_cells(F.col("lines")[0]), _undoubled))
@@ -197,22 +225,23 @@ def _data_lines(
         lambda start: F.struct(start.alias("first_line_no"), F.slice("lines", start, _BLOCK_LINES).alias("block")),
     )
 
-    def blocks_of(some_files: DataFrame) -> DataFrame:
+    def blocks_of(scan: DataFrame, chosen: Column) -> DataFrame:
         positions = {"time_pos": _position(time_column), "value_pos": F.transform(value_columns, _position)}
         return (
-            _with_header(some_files.join(catalog.withColumn("entity_id", series_entity_id()), FILE_KEY))
+            _with_header(_with_series(scan, catalog.withColumn("entity_id", series_entity_id())).where(chosen))
             .withColumns(positions)
-            .select(*_SERIES_COLUMNS, *keep, *positions, F.inline(line_blocks))
+            .select(*_SERIES_COLUMNS, *keep, *positions, SKIPPED_LINES, F.inline(line_blocks))
         )
 
     is_long = F.octet_length("csv_text") > _LONG_FILE_BYTES
-    dealt = blocks_of(files.where(is_long)).repartition(task_count(files.sparkSession), "series_id", "first_line_no")
-    blocks = blocks_of(use_all_cores(files, "file_id").where(~is_long)).union(dealt)
+    line_no = F.col(SKIPPED_LINES) + F.col("first_line_no")
+    dealt = blocks_of(files, is_long).repartition(task_count(files.sparkSession), "series_id", line_no)
+    blocks = blocks_of(files if _has_pieces(files) else use_all_cores(files, "file_id"), ~is_long).union(dealt)
     lines = blocks.select("*", F.posexplode("block").alias("offset", "line_text")).where(F.col("line_text") != "")
     return with_columns_once(lines, cells=split_cells(F.col("line_text"))).select(
         *_SERIES_COLUMNS,
         *keep,
-        (F.col("first_line_no") + F.col("offset")).alias("line_no"),
+        (line_no + F.col("offset")).alias("line_no"),
         "line_text",
         F.when(F.col("time_pos") >= 0, cell(F.col("time_pos"))).alias("time_cell"),
         F.transform("value_pos", cell).alias("value_cells"),
