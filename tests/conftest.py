@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests import odd_tables
 from wattloom.runtime import MAX_GROUP_ROWS_SETTING
@@ -73,7 +74,12 @@ def odd(spark, odd_dir):
 @pytest.fixture(scope="session")
 def table(spark):
     """Makes an input table from tuples, or from dictionaries whose absent columns are null."""
-    return lambda name, rows: spark.createDataFrame(odd_tables.arrow_table(name, rows), SCHEMAS[name])
+
+    def make(name: str, rows: list):
+        given, schema = odd_tables.arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name])
+        return spark.createDataFrame(given, schema[: given.num_columns]).to(schema)
+
+    return make
 
 
 @pytest.fixture(scope="module")

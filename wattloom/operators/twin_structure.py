@@ -9,7 +9,8 @@ from wattloom.functions.dates import observed_date
 from wattloom.functions.entity_ids import series_entity_id, series_place_id
 from wattloom.functions.lookups import look_up
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, TIME_ORDER, latest_per, with_values
-from wattloom.sources.notifications import entity_json
+from wattloom.operators.places import described, first_of_each_name, static_entry
+from wattloom.sources.notifications import RESERVED_MEMBERS, entity_json, with_members
 from wattloom.vocabulary import DEVICE, POWER_PROPERTY, SENSOR
 
 # From the bottom up: each link and the type of place that it must lead to.
@@ -73,7 +74,7 @@ def build_entities(catalog: DataFrame, initial_values: DataFrame | None = None)
         *(F.when(F.col("link_name") == link, F.col("parent_id")).alias(link) for link in reversed(LINKS)),
         F.coalesce("attrs", F.array()).alias("attrs"),
     )
-    return categorised(entities, catalog)
+    return described(categorised(entities, catalog))
 
 
 def categorised(entities: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -170,23 +171,27 @@ def power_rollup(readings: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def entity_documents(entities: DataFrame) -> DataFrame:
-    """Each entity as JSON text, with its name, category, links and properties, in the form that notifications use."""
-
-    def member(kind: str, field: str, column: str) -> Column:
-        return F.when(F.col(column).isNotNull(), F.struct(F.lit(kind).alias("type"), F.col(column).alias(field)))
-
-    def static(name: str, column: str, applies: Column | bool = True) -> Column:
-        is_free = ~F.array_contains("attrs.property_name", name)
-        return F.when(is_free & applies, member("Property", "value", column)).alias(name)
-
-    identity = F.struct(
-        F.col("entity_id").alias("id"),
-        F.col("entity_type").alias("type"),
-        static("name", "display_name"),
-        *(static(name, "category", category_property() == name) for name in CATEGORY_PROPERTIES.values()),
-        *(member("Relationship", "object", link).alias(f"ref{place_type}") for link, place_type in LINKS.items()),
-    )
-    return entities.select(*ENTITY_KEY, entity_json(identity, F.col("attrs")).alias("json_text"))
+    """Each entity as JSON text, with its links, state and static properties, in the form that notifications use."""
+
+    def link_member(link: str) -> Column:
+        content = F.struct(F.lit("Relationship").alias("type"), F.col(link).alias("object"))
+        return F.when(F.col(link).isNotNull(), content).alias(f"ref{LINKS[link]}")
+
+    def is_free(entry: Column) -> Column:
+        name = entry["property_name"]
+        return ~F.array_contains("attrs.property_name", name) & ~name.isin(RESERVED_MEMBERS)
+
+    def static_member(entry: Column) -> Column:
+        number, whole = entry["value_number"], entry["value_number"].try_cast("long")
+        forms = entry["value_string"], F.when(whole == number, whole), number
+        value = F.coalesce(*(form.cast("variant") for form in forms))
+        return F.struct(entry["property_name"], F.struct(F.lit("Property").alias("type"), value.alias("value")))
+
+    identity = F.struct(F.col("entity_id").alias("id"), F.col("entity_type").alias("type"), *map(link_member, LINKS))
+    labels = static_entry(F.lit("name"), F.col("display_name")), static_entry(category_property(), F.col("category"))
+    statics = F.filter(first_of_each_name(F.col("static_properties"), F.array(*labels)), is_free)
+    document = with_members(entity_json(identity, F.col("attrs")), F.transform(statics, static_member))
+    return described(entities).select(*ENTITY_KEY, document.alias("json_text"))
 
 
 def find_entities(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.entity_ids import series_entity_id
-from wattloom.operators import twin_state, twin_structure
+from wattloom.operators import places, twin_state, twin_structure
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, with_values
 from wattloom.operators.lookup import USES, Lookup
 from wattloom.operators.ordering import number_rows
@@ -60,6 +60,18 @@ def categorise_twin(series_catalog: DataFrame, twin_entities: DataFrame, output:
     return out
 
 
+def describe_places(twin_entities: DataFrame, output: str, place_properties: DataFrame | None = None) -> JobOutput:
+    """Write the twin's ``entities`` with the static properties of its places, and all of them as JSON ``documents``.
+
+    ``place_properties`` gives places further ones, such as a building's address.
+    """
+    out = JobOutput(output, twin_entities, place_properties)
+    described = places.described(twin_entities, place_properties)
+    stored = out.write("entities", described, static_properties=F.sum(F.array_size("static_properties")))
+    out.write("documents", twin_structure.entity_documents(stored), documents=F.count("*"))
+    return out
+
+
 def subscribe(series_catalog: DataFrame, output: str) -> JobOutput:
     """Write the ``subscriptions`` under which every catalogued property is notified."""
     out = JobOutput(output, series_catalog)

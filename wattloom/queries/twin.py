@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.operators import feed, subscriptions, twin_state, twin_structure
+from wattloom.operators import feed, places, subscriptions, twin_state, twin_structure
 from wattloom.operators.ordering import arrival_batches
 from wattloom.plans import twin
 from wattloom.queries import REPLAY_BATCHES
@@ -92,6 +92,13 @@ def categorise_twin_entities(
     return found.select(*feed.ENTITY_KEY, "entity_type", "ref_room", holder, "category")
 
 
+def describe_twin_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, description and level of every building, floor and room, as its exported document gives them."""
+    described = twin.describe_places(read_table(spark, data_dir, "twin_entities"), scratch_folder(spark, "twin"))
+    found = places.static_properties_in(described["documents"]).where(F.col("entity_type").isin(places.PLACE_TYPES))
+    return found.withColumn("value_number", F.col("value_number").try_cast("int"))
+
+
 def export_twin_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored entity as a JSON document, ready for a context broker."""
     return twin_structure.entity_documents(read_table(spark, data_dir, "twin_entities"))

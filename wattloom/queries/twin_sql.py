@@ -156,3 +156,17 @@ SELECT e.site_id, e.entity_id, e.entity_type, e.ref_room,
 FROM twin_entities e LEFT JOIN categories c
     ON (e.site_id, e.entity_id) = (c.site_id, c.entity_id) AND e.entity_type IN ('EnergyDevice', 'Sensor')
 """
+
+DESCRIBE_TWIN_PLACES = """
+WITH places AS (
+    SELECT *, regexp_extract(entity_id, '[0-9]*$') AS digits
+    FROM twin_entities WHERE entity_type IN ('Building', 'Floor', 'Room')
+)
+SELECT site_id, entity_id, 'name' AS property_name, entity_type, display_name AS value_string, NULL::INT AS value_number
+FROM places WHERE display_name IS NOT NULL
+UNION ALL
+SELECT site_id, entity_id, 'description', entity_type, notes, NULL
+FROM places WHERE entity_type <> 'Floor' AND notes IS NOT NULL
+UNION ALL
+SELECT site_id, entity_id, 'level', entity_type, NULL, digits::INT
+FROM places WHERE entity_type = 'Floor' AND length(digits) BETWEEN 1 AND 9"""

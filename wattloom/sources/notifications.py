@@ -13,6 +13,7 @@ from wattloom.kernels.documents import body_members
 RESERVED_MEMBERS = ["id", "type", "@context", "refRoom", "refFloor", "refBuilding"]
 ANONYMOUS = "unknown"
 
+_WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _MEMBERS_TYPE = "map<string, struct<type string, value variant, observedAt string, unitCode string>>"
 _REREAD_TYPE = (
     "array<array<struct<name string, type string, number double, text string, observedAt string, unitCode string>>>"
@@ -107,13 +108,15 @@ def entity_json(identity: Column, attrs: Column) -> Column:
         return F.struct(attr["property_name"], content)
 
     sent = F.filter(attrs, lambda attr: attr["reading"].isNotNull() & ~attr["property_name"].isin(RESERVED_MEMBERS))
-    head, properties = (
-        F.to_json(value, {"ignoreNullFields": "true"})
-        for value in (identity, F.map_from_entries(F.transform(sent, member)))
-    )
+    return with_members(F.to_json(identity, _WITHOUT_NULLS), F.transform(sent, member))
+
+
+def with_members(json_object: Column, entries: Column) -> Column:
+    """The text of a JSON object with some members, followed by those in an array of pairs of name and content."""
+    further = F.to_json(F.map_from_entries(entries), _WITHOUT_NULLS)
     # The two objects become one by dropping the braces between them.
-    joined = F.concat(F.regexp_replace(head, r"\}\z", ","), F.substr(properties, F.lit(2)))
-    return F.when(F.size(sent) > 0, joined).otherwise(head)
+    joined = F.concat(F.regexp_replace(json_object, r"\}\z", ","), F.substr(further, F.lit(2)))
+    return F.regexp_replace(joined, r",\}\z", "}")
 
 
 def notification_json(subscription_id: Column, entity: Column) -> Column:

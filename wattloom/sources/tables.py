@@ -12,6 +12,8 @@ TREES_TYPE = (
     "array<array<struct<input_pos int, threshold double, left_node int, right_node int,"
     " leaf_value double, samples int>>>"
 )
+_STATIC_FIELDS = "property_name string, value_string string, value_number double"
+STATIC_PROPERTIES_TYPE = f"array<struct<{_STATIC_FIELDS}>>"
 
 
 def _doubles(names: tuple[str, ...]) -> str:
@@ -29,7 +31,7 @@ SCHEMAS = {
         "site_id bigint, entity_id string, entity_type string, display_name string, notes string,"
         " ref_building string, ref_floor string, ref_room string,"
         " attrs array<struct<property_name string, reading double, unit_code string, observed_at timestamp_ntz>>,"
-        " category string"
+        f" category string, static_properties {STATIC_PROPERTIES_TYPE}"
     ),
     "twin_subscriptions": "subscription_id bigint, site_id bigint, entity_type string, watched array<string>",
     "readings": (
@@ -54,6 +56,12 @@ SCHEMAS = {
     "fallback_defaults": "feature_name string, domain_default double, sensor_default double",
 }
 
+# Inputs that a job can do without.
+OPTIONAL_SCHEMAS = {
+    "place_properties": f"site_id bigint, entity_id string, {_STATIC_FIELDS}",
+    "formula_registry": SCHEMAS["registries"],
+}
+
 # The columns of a daily table that are no measurements.
 _DAILY_TYPES = {"site_id": "bigint", "obs_date": "date", "day_name": "string", OWN_COLUMNS: "string"} | dict.fromkeys(
     ("day_of_week", "is_weekend", "month", "day_of_month"), "int"
@@ -82,7 +90,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A flat table from CSV with a header line. Other headers or malformed lines fail the read."""
-    return spark.read.csv(location, schema=SCHEMAS[name], header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    schema = (SCHEMAS | OPTIONAL_SCHEMAS)[name]
+    return spark.read.csv(location, schema=schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 
 
 def read_daily_csv(spark: SparkSession, location: str) -> DataFrame:
