@@ -29,3 +29,13 @@ def test_a_strict_session_reads_odd_registries_alike(spark, odd):
     expected = parse_registries(odd("registries")).toArrow()
     with changed_settings(spark, {LENIENT_KEYS: "false"}):
         assert_same_rows(parse_registries(odd("registries")), expected)
+
+
+@pytest.mark.parametrize("lenient", ["true", "false"])
+def test_a_description_too_long_for_the_parser_costs_no_model(spark, table, lenient):
+    node = model_node("Damp", ["kitchen_humidity"], ["predicted_humidity"])
+    text = json.dumps({"@graph": [node | {"description": {"value": 'A "long" story \\ goes on. ' * 800_000}}]})
+    registries = table("registries", [(1, None, "whole", text), (2, None, "cut off", text[:-9])])
+    with changed_settings(spark, {LENIENT_KEYS: lenient}):
+        parsed = parse_registries(registries).select("registry_id", "models.model_name")
+        assert_same_rows(parsed, [(1, ["Damp «model»"]), (2, None)])

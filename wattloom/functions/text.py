@@ -12,6 +12,9 @@ _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 # A cell and its comma. The group is what stands between the quotes, or else the whole cell.
 _CELL = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 _END_OF_DOCUMENT = "wattloom:end-of-document"
+# A JSON string with its quotes, or all that stands between two strings.
+_JSON_TOKEN = r'(?s)("(?:[^"\\]++|\\.)*+"?|[^"]++)'
+_MAX_JSON_STRING = 20_000_000
 
 
 def parse_time(text: Column) -> Column:
@@ -45,6 +48,16 @@ def parse_json_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*+\{"), let(F.try_parse_json(wrapped), first_if_whole))
 
 
+def without_overlong_strings(text: Column) -> Column:
+    """A JSON text in which every string that is too long for Spark's parser is empty."""
+
+    def shortened(token: Column) -> Column:
+        return F.when(token.startswith('"') & (F.length(token) > _MAX_JSON_STRING), '""').otherwise(token)
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(_JSON_TOKEN)), shortened)
+    return F.when(F.octet_length(text) > _MAX_JSON_STRING, F.array_join(tokens, "")).otherwise(text)
+
+
 def folder_name(name: Column) -> Column:
     """A name that is safe as a folder. Plain names stay as they are; others get a digest to keep them apart."""
     legible = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), 1, 32)

@@ -6,14 +6,18 @@ array expressions on that row, so any number of registries is handled without a
 
 from __future__ import annotations
 
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.projection import with_columns_once
-from wattloom.functions.text import parse_json_object
+from wattloom.functions.text import parse_json_object, without_overlong_strings
 from wattloom.kernels.documents import without_repeated_keys
 from wattloom.runtime import use_all_cores
 from wattloom.sources.files import read_text_files
+from wattloom.sources.tables import SCHEMAS
 
 MODEL_KEY = ["registry_id", "model_id"]
 
@@ -31,6 +35,7 @@ _GRAPH_TYPE = """array<struct<
     modelType struct<value string>,
     modelPath struct<value string>,
     scalerPath struct<value string>,
+    formula struct<value string>,
     dependsOn struct<object variant>,
     inputs struct<value array<struct<name string, source string, attribute string, fromModel variant>>>,
     outputs struct<value array<struct<name string, unit string>>>,
@@ -67,6 +72,7 @@ _MODELS = """
         )) AS explicit,
         substring_index(entry.node.modelPath.value, '/', -1) AS forest_file,
         substring_index(entry.node.scalerPath.value, '/', -1) AS scaler_file,
+        entry.node.formula.value AS formula,
         entry.node.metrics.value.r2_score AS r2,
         entry.node.metrics.value.mae AS mae,
         entry.node.metrics.value.trainingSamples AS samples
@@ -101,6 +107,13 @@ def read_registry_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def comfort_formulas(spark: SparkSession) -> DataFrame:
+    """The registry that comes with the library: CO2, lighting, comfort, setpoint and air quality as formulas."""
+    text = resources.files(__package__).joinpath("comfort_formulas.jsonld").read_text(encoding="utf-8")
+    row = {"registry_id": 0, "site_id": None, "registry_name": "comfort_formulas", "json_text": text}
+    return spark.createDataFrame(pa.Table.from_pylist([row]), SCHEMAS["registries"])
+
+
 def folds_input_names(spark: SparkSession) -> bool:
     """Whether input names are lower-cased before they are bound."""
     return spark.conf.get(LOWER_CASE_INPUTS_SETTING, "false") == "true"
@@ -205,8 +218,10 @@ def _with_nodes(registries: DataFrame) -> DataFrame:
     """Add the ``nodes`` of each document's graph. Of an object's members with one name the last counts.
 
     Where the session's parser refuses repeated keys, the texts that it refuses are rewritten in Python and read again.
+    A string of over twenty million characters, such as an embedded manual, is read as empty.
     """
-    text = F.col("json_text")
+    registries = with_columns_once(registries, parsable=without_overlong_strings(F.col("json_text")))
+    text = F.col("parsable")
     document = parse_json_object(text)
     if registries.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
         registries = with_columns_once(registries, document=document)
