@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql, stored_records
-from tests.odd_tables import write_file
+from tests.odd_tables import model_node, write_file
 from wattloom import cli
 from wattloom.queries import cleaning_sql, daily_sql, ingest_sql
 
@@ -82,3 +82,18 @@ def test_models_trained_from_a_registry_file_backfill_its_site(run, odd_dir, tmp
     assert run("train-sites", *source) == {"trained_models": 4, "skipped_models": 1, "zeroed_inputs": 2}
     report = run("backfill", *source, "--saved-models", tmp_path / "train-sites" / "models")
     assert report["complete"] + report["degraded"] == 4 * report["unavailable"] > 0
+
+
+def test_formulas_are_served_from_a_registry_file(spark, run, tmp_path):
+    node = model_node("Flat", ["kettle_power"], ["predicted_energy"]) | {"formula": {"value": "0 * kettle_power + 7"}}
+    write_file(tmp_path / "flat.jsonld", json.dumps({"@graph": [node]}))
+    run("answer-formulas", "--registry-file", tmp_path / "flat.jsonld")
+    predictions = spark.read.parquet(str(tmp_path / "answer-formulas" / "predictions"))
+    assert_same_rows(predictions.select("prediction").distinct(), [(7.0,)])
+
+
+def test_an_optional_input_is_read_only_if_it_is_named(run, tmp_path):
+    lines = "site_id,entity_id,property_name,value_string,value_number\n1,urn:b1:Building:Hall,storeys,,2\n"
+    write_file(tmp_path / "places.csv", lines)
+    assert run("describe-places")["static_properties"] == 1
+    assert run("describe-places", "--places-csv", tmp_path / "places.csv")["static_properties"] == 2

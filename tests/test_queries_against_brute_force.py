@@ -11,6 +11,8 @@ from tests.comparing import assert_same_rows, records, run_sql
 from wattloom.queries import registry, serving, streams, training
 from wattloom.queries.daily_sql import REFRESH_DAILY_DATASET
 from wattloom.queries.features_sql import NOISE_FREE_FEATURES
+from wattloom.queries.serving_sql import REQUEST_FEATURES_FROM_FEED
+from wattloom.vocabulary import REQUEST_FEATURES
 
 QUERIES = {
     name: query
@@ -51,3 +53,16 @@ def test_predictions_from_the_live_feed(spark, data_dir):
         run_sql(data_dir, f"WITH site_days AS ({REFRESH_DAILY_DATASET}) {NOISE_FREE_FEATURES} ORDER BY obs_date")
     )
     assert_same_rows(serving.readings_to_predictions(spark, data_dir), list(slow.daily_outputs()))
+
+
+def test_requests_are_answered_from_the_feed_as_of_their_moment(spark, odd_dir):
+    slow = BruteForce(odd_dir)
+    features = {row["request_id"]: row for row in records(run_sql(odd_dir, REQUEST_FEATURES_FROM_FEED))}
+    slow.requests = [request | features[request["request_id"]] for request in slow.requests]
+    expected = []
+    for answer in slow.answers:
+        row, missing = answer.row, sum(answer.row[name] is None for name in REQUEST_FEATURES)
+        for name in answer.wanted & set(answer.registry.producers):
+            status, prediction, _ = answer.outcome(answer.registry.producers[name])
+            expected.append((row["request_id"], name, row["feature_date"], missing, prediction, status))
+    assert_same_rows(serving.answer_requests_from_feed(spark, odd_dir), expected)

@@ -25,7 +25,15 @@ def test_query_equals_its_sql(results, data_dir, name):
 
 @pytest.mark.usefixtures("tiny_groups")
 @pytest.mark.parametrize(
-    "name", ["entity_state_history", "fill_missing_inputs", "files_to_daily_dataset", "stream_change_notifications"]
+    "name",
+    [
+        "entity_state_history",
+        "fill_missing_inputs",
+        "files_to_daily_dataset",
+        "stream_change_notifications",
+        "request_features_from_feed",
+        "score_formula_models",
+    ],
 )
 def test_cutting_hot_keys_changes_nothing(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), run_sql(odd_dir, SQL[name]))

@@ -1,7 +1,7 @@
 """Run a job: ``python -m wattloom JOB --tables FOLDER --output FOLDER``.
 
 A job's options follow from its signature. Each input table is read from ``--tables``, from a Parquet location
-of its own, or from raw files.
+of its own, or from raw files. An optional one is read only if it is named.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from wattloom.sources.property_tables import read_listener_tables, read_property
 from wattloom.sources.registries import read_registry_folder
 from wattloom.sources.series_files import read_export_folder
 from wattloom.sources.tables import (
+    OPTIONAL_SCHEMAS,
     SCHEMAS,
     found_schema,
     read_csv_table,
@@ -36,7 +37,7 @@ from wattloom.sources.tables import (
 from wattloom.streaming import feed, listener, requests
 from wattloom.streaming.job import StreamJob, read_inbox
 
-INPUTS = SCHEMAS
+INPUTS = SCHEMAS | OPTIONAL_SCHEMAS
 
 BATCH_JOBS: dict[str, Callable] = {
     "ingest-exports": ingest.ingest_exports,
@@ -47,6 +48,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "bootstrap-twin": twin.bootstrap_twin,
     "merge-catalog": twin.merge_catalog,
     "categorise-twin": twin.categorise_twin,
+    "describe-places": twin.describe_places,
     "verify-links": twin.verify_links,
     "subscribe": twin.subscribe,
     "replay-exports": twin.replay_exports,
@@ -69,7 +71,10 @@ BATCH_JOBS: dict[str, Callable] = {
     "train-occupancy-energy": training.train_occupancy_energy_chain,
     "refresh-metrics": training.refresh_metrics,
     "answer-requests": serving.answer_requests,
+    "answer-from-feed": serving.answer_from_feed,
+    "answer-formulas": serving.answer_with_formulas,
     "explain-requests": serving.explain_requests,
+    "explain-formulas": serving.explain_formulas,
     "backfill": serving.backfill_predictions,
     "predict-from-readings": serving.predict_from_readings,
 }
@@ -100,6 +105,8 @@ RAW_FORMS: dict[str, dict[str, Callable]] = {
     "twin_subscriptions": {"subscriptions_json": partial(read_json_table, name="twin_subscriptions")},
     "prediction_requests": {"requests_json": partial(read_json_table, name="prediction_requests")},
     "registries": {"registry_files": read_registry_folder},
+    "formula_registry": {"registry_file": read_registry_folder},
+    "place_properties": {"places_csv": partial(read_csv_table, name="place_properties")},
     "model_files": {"saved_models": read_model_store},
 }
 
@@ -119,7 +126,7 @@ def main(argv: list[str] | None = None) -> None:
     """Run one job or query. A batch job prints its report as a line of JSON."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
-    for table in set(options) & set(INPUTS):
+    for table in set(options) & set(SCHEMAS):
         if not any(options[source] for source in ("tables", table, *RAW_FORMS.get(table, ()))):
             parser.error(f"give --tables or {_flag(table)}")
 
@@ -151,10 +158,12 @@ def _call(spark: SparkSession, job: Callable, options: dict, *, streaming: bool)
     return job(*arguments)
 
 
-def _read(spark: SparkSession, table: str, options: dict, as_stream: bool) -> DataFrame:
+def _read(spark: SparkSession, table: str, options: dict, as_stream: bool) -> DataFrame | None:
     for form, reader in RAW_FORMS.get(table, {}).items():
         if options[form]:
             return reader(spark, options[form], streaming=True) if as_stream else reader(spark, options[form])
+    if table in OPTIONAL_SCHEMAS and not options[table]:
+        return None
     location = options[table] or table_location(options["tables"], table)
     if as_stream:
         return read_inbox(spark, location, table)

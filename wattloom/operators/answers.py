@@ -12,6 +12,7 @@ from wattloom.operators.model_catalog import default_value, defaults_as_bound
 from wattloom.operators.ordering import carry_forward, slice_groups
 from wattloom.operators.planning import reached_models
 from wattloom.operators.scoring import BY_TIME, HISTORY_KEY, Cascades, Scores, score_requests
+from wattloom.runtime import lookup_table
 from wattloom.sources.registries import MODEL_KEY
 from wattloom.vocabulary import REQUEST_FEATURES
 
@@ -34,12 +35,12 @@ def by_model(scored: DataFrame) -> DataFrame:
     return scored.withColumn("model_id", F.explode(reached_models())).select("request_id", "model_id", *run_outcome())
 
 
-def by_output(scored: DataFrame) -> DataFrame:
+def by_output(scored: DataFrame, *keep: str) -> DataFrame:
     """One row per request and wanted output that has a producer, with the fallbacks of the whole request."""
     outputs = scored.select("*", _fallbacks_among(F.map_keys("runs")).alias("request_fallbacks"), F.inline("outputs"))
     status, prediction, _ = run_outcome()
     return outputs.where(F.col("model_id").isNotNull()).select(
-        "request_id", "output_name", prediction, status, "request_fallbacks"
+        "request_id", "output_name", *keep, prediction, status, "request_fallbacks"
     )
 
 
@@ -74,10 +75,15 @@ def inputs_of_runs(scored: DataFrame) -> DataFrame:
 def fallback_log(scores: Scores) -> DataFrame:
     """Every replaced input with its declared source and the value and type of the replacement.
 
-    Rows meet the declarations bucket by bucket, so a busy registry is no hot key.
+    Rows of forests meet the declarations bucket by bucket, so a busy registry is no hot key.
     """
     replaced = inputs_of_runs(scores.rows).where(F.col("origin") != LIVE)
-    return replaced.join(scores.buckets.copy(_declared_inputs(scores.models)), [BUCKET, *INPUT_KEY]).select(
+    declared = _declared_inputs(scores.models)
+    if scores.buckets:
+        described = replaced.join(scores.buckets.copy(declared), [BUCKET, *INPUT_KEY])
+    else:
+        described = replaced.join(lookup_table(declared), INPUT_KEY)
+    return described.select(
         "request_id",
         *INPUT_KEY,
         "input_name",

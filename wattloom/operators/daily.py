@@ -48,14 +48,14 @@ def mean_of_day(rows: DataFrame, arrival: str) -> DataFrame:
     return per_time.groupBy(*SERIES_KEY, observed_date()).agg(F.avg("reading").alias("reading"))
 
 
-def subject_totals(entity_days: DataFrame) -> DataFrame:
+def subject_totals(entity_days: DataFrame, day_key: list[str] = DAY_KEY) -> DataFrame:
     """Number and sum of the entities' daily values per site, day, measure and subject."""
     parts = id_parts(F.col("entity_id"))
     measure = look_up(MEASURES, F.col("property_name"))
     subject = F.when(measure == "power", parts["id_name"]).otherwise(parts["id_room"])
     return (
         measured(entity_days)
-        .groupBy(*DAY_KEY, measure.alias("measure"), subject.alias("subject"))
+        .groupBy(*day_key, measure.alias("measure"), subject.alias("subject"))
         .agg(F.count("*").alias("entities"), F.sum("reading").alias("total"))
     )
 
@@ -73,7 +73,7 @@ def subject_means(totals: DataFrame) -> DataFrame:
     return totals.join(site_means, site_measure).select(*site_measure, "subject", "entities", mean, "site_mean")
 
 
-def widen(totals: DataFrame) -> DataFrame:
+def widen(totals: DataFrame, day_key: list[str] = DAY_KEY) -> DataFrame:
     """One row per site and day from its :func:`subject_totals`, with -1 for missing values.
 
     ``total_power`` adds the means of all device names, also of those without a column. The extra column
@@ -101,9 +101,9 @@ def widen(totals: DataFrame) -> DataFrame:
     cells = F.transform(F.lit(keys).cast("array<string>"), lambda wanted: F.col("means")[wanted])
     calendar = calendar_columns(F.col("obs_date"))
     return (
-        with_columns_once(totals.groupBy(DAY_KEY).agg(*named(figures)), cells=cells)
+        with_columns_once(totals.groupBy(day_key).agg(*named(figures)), cells=cells)
         .withColumns(calendar | {"total_power": F.coalesce("power", F.lit(0.0)), "has_power": F.isnotnull("power")})
-        .selectExpr(*DAY_KEY, *projection, *calendar, "total_power", "has_power")
+        .selectExpr(*day_key, *projection, *calendar, "total_power", "has_power")
     )
 
 

@@ -22,7 +22,7 @@ def against_training_data(scores: Scores) -> DataFrame:
 
     The scores must have been taken ``with_inputs``.
     """
-    return _attribute(_runs(scores), scores.buckets.copy(scores.models), [])
+    return _attribute(runs_of(scores), scores.buckets.copy(scores.models), [])
 
 
 def against_average_input(scores: Scores, min_inputs: int = 1) -> DataFrame:
@@ -30,17 +30,28 @@ def against_average_input(scores: Scores, min_inputs: int = 1) -> DataFrame:
 
     That is the input's mean over all runs of the model. Only models with ``min_inputs`` or more are explained.
     """
-    runs = checkpoint(_runs(scores).where(F.size("input_values") >= min_inputs))
+    runs = checkpoint(runs_of(scores).where(F.size("input_values") >= min_inputs))
+    return _attribute(runs, scores.buckets.copy(scores.models.join(average_inputs(runs), MODEL_KEY)), ["background"])
+
+
+def runs_of(scores: Scores) -> DataFrame:
+    """One row per request and model that ran, with its ``prediction`` and ``input_values``."""
+    runs = scores.rows.select("*", F.explode("runs").alias("model_id", "run"))
+    bucket = [BUCKET] if scores.buckets else []
+    return runs.select("request_id", *bucket, *MODEL_KEY, "run.prediction", "run.input_values")
+
+
+def average_inputs(runs: DataFrame) -> DataFrame:
+    """Each model's ``background``: the mean of every input over its runs."""
     # The mean of equal values must be that very value, or it could land on the other side of a split.
     mean = F.greatest(F.least(F.avg("value"), F.max("value")), F.min("value"))
-    backgrounds = (
+    return (
         runs.select(*MODEL_KEY, F.posexplode("input_values").alias("input_pos", "value"))
         .groupBy(INPUT_KEY)
         .agg(mean.alias("mean"))
         .groupBy(MODEL_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("input_pos", "mean")))["mean"].alias("background"))
     )
-    return _attribute(runs, scores.buckets.copy(scores.models.join(backgrounds, MODEL_KEY)), ["background"])
 
 
 def by_input(attributed: DataFrame) -> DataFrame:
@@ -48,14 +59,20 @@ def by_input(attributed: DataFrame) -> DataFrame:
     return _pick_input(attributed.select("*", F.explode(_positions()).alias("input_pos")))
 
 
+def ranked_inputs(attributed: DataFrame, limit: int | None = None) -> DataFrame:
+    """The rows :func:`by_input` with their ``place`` by size of contribution, from 1 up to any ``limit``."""
+    order = _strongest(F.size("contributions") if limit is None else limit)
+    ranked = attributed.select("*", F.posexplode(order).alias("place", "input_pos"))
+    return _pick_input(ranked.withColumn("place", F.col("place") + 1))
+
+
 def top_inputs(attributed: DataFrame, limit: int, *, worded: bool = False) -> DataFrame:
     """The inputs that moved each prediction most, and in which direction; if ``worded``, also as a ``sentence``."""
     sentence = contribution_text(*map(F.col, ("output_unit", "input_name", "input_value", "contribution")))
-    ranked = attributed.select("*", F.posexplode(_strongest(limit)).alias("rank", "input_pos"))
-    return _pick_input(ranked).select(
+    return ranked_inputs(attributed, limit).select(
         "request_id",
         *MODEL_KEY,
-        (F.col("rank") + 1).alias("place"),
+        "place",
         "input_name",
         "input_value",
         "contribution",
@@ -77,11 +94,6 @@ def input_importance(attributed: DataFrame) -> DataFrame:
     )
 
 
-def _runs(scores: Scores) -> DataFrame:
-    runs = scores.rows.select("request_id", BUCKET, "registry_id", F.explode("runs").alias("model_id", "run"))
-    return runs.select("request_id", BUCKET, *MODEL_KEY, "run.prediction", "run.input_values")
-
-
 def _attribute(runs: DataFrame, models: DataFrame, extra: list[str]) -> DataFrame:
     carried = ["input_names", "output_unit", *extra]
     forests = models.withColumn("input_names", F.col("inputs.input_name")).select(
@@ -106,7 +118,7 @@ def _pick_input(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(array)[F.col("input_pos")] for name, array in arrays.items()})
 
 
-def _strongest(limit: int) -> Column:
+def _strongest(limit: Column | int) -> Column:
     """Positions of the largest contributions by size. Sizes that barely differ tie, and the earlier input wins."""
 
     def size(position: Column) -> Column:

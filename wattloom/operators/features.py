@@ -5,6 +5,8 @@ Lags and rolling windows count a site's rows, not calendar days: dates without a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from wattloom.functions.numeric import clip, gaussian_noise, sample_std, snap_to
 from wattloom.operators.daily import DAY_KEY, missing_as_null, value_columns
 from wattloom.vocabulary import OWN_COLUMNS, TRAINING_FEATURES
 
+# How many rows the history features of a day look at, its own included.
+HISTORY_ROWS = 8
+
 # Standard deviations of the noise on the targets that stand in for sensors the buildings lack.
 NOISE_STD = {"synthetic_co2": 50.0, "synthetic_lighting": 0.1, "synthetic_hvac_setpoint": 0.5}
 SYNTHETIC_TARGETS = (
@@ -31,28 +36,27 @@ def with_calendar(days: DataFrame) -> DataFrame:
     return days.withColumns(calendar_columns(date) | weekday_cycle(date))
 
 
-def with_history(days: DataFrame) -> DataFrame:
-    """Add lagged values and rolling means of power, temperature and occupancy."""
+def with_history(days: DataFrame, history_key: Sequence[str] = ("site_id",)) -> DataFrame:
+    """Add lagged values and rolling means of power, temperature and occupancy, along the days of each key."""
+    history = Window.partitionBy(*history_key).orderBy("obs_date")
     return days.withColumns(
         {
-            "power_lag1": F.lag("total_power", 1).over(_site_history()),
-            "power_lag7": F.lag("total_power", 7).over(_site_history()),
-            "power_rolling_3d": _rolling_mean("total_power", 3),
-            "power_rolling_7d": _rolling_mean("total_power", 7),
-            "temp_lag1": F.lag("kitchen_temperature", 1).over(_site_history()),
-            "temp_rolling_3d": _rolling_mean("kitchen_temperature", 3),
-            "occ_lag1": F.lag("avg_occupancy", 1).over(_site_history()),
+            "power_lag1": F.lag("total_power", 1).over(history),
+            "power_lag7": F.lag("total_power", 7).over(history),
+            "power_rolling_3d": _rolling_mean("total_power", 3, history),
+            "power_rolling_7d": _rolling_mean("total_power", 7, history),
+            "temp_lag1": F.lag("kitchen_temperature", 1).over(history),
+            "temp_rolling_3d": _rolling_mean("kitchen_temperature", 3, history),
+            "occ_lag1": F.lag("avg_occupancy", 1).over(history),
         }
     )
 
 
 def with_anomaly_label(days: DataFrame) -> DataFrame:
     """Add how far total power lies from the site's last seven rows, and the 0 or 1 label that follows."""
-    power = F.col("total_power")
-    week = {
-        "week_mean": _rolling_mean("total_power", 7),
-        "week_std": F.when(_is_full("total_power", 7), sample_std(power, _last_rows(7))),
-    }
+    power, history = F.col("total_power"), Window.partitionBy("site_id").orderBy("obs_date")
+    mean = _rolling_mean("total_power", 7, history)
+    week = {"week_mean": mean, "week_std": F.when(mean.isNotNull(), sample_std(power, history.rowsBetween(-6, 0)))}
     score = snap_to_zero(clip(F.abs(power - F.col("week_mean")) / (F.col("week_std") + 1), 0, 1))
     label = F.when(score > ANOMALY_THRESHOLD, 1.0).otherwise(0.0)
     return days.withColumns(week).withColumns({"score": score, "synthetic_anomaly": label})
@@ -99,17 +103,6 @@ def feature_names(features: DataFrame) -> list[str]:
     return [name for name, kind in features.dtypes if kind in ("double", "int")]
 
 
-def _site_history() -> WindowSpec:
-    return Window.partitionBy("site_id").orderBy("obs_date")
-
-
-def _last_rows(count: int) -> WindowSpec:
-    return _site_history().rowsBetween(1 - count, 0)
-
-
-def _is_full(column: str, count: int) -> Column:
-    return F.count(column).over(_last_rows(count)) == count
-
-
-def _rolling_mean(column: str, count: int) -> Column:
-    return F.when(_is_full(column, count), F.avg(column).over(_last_rows(count)))
+def _rolling_mean(column: str, count: int, history: WindowSpec) -> Column:
+    last_rows = history.rowsBetween(1 - count, 0)
+    return F.when(F.count(column).over(last_rows) == count, F.avg(column).over(last_rows))

@@ -50,11 +50,11 @@ class Cascades:
 
 @dataclass(frozen=True)
 class Scores:
-    """Scored ``rows``, each with a map of its ``runs`` by model id, the runnable ``models`` and their ``buckets``."""
+    """Scored ``rows``, each with its ``runs`` by model id, the ``models`` and, for forests, their ``buckets``."""
 
     rows: DataFrame
     models: DataFrame
-    buckets: Buckets
+    buckets: Buckets | None = None
 
 
 def request_features(requests: DataFrame) -> tuple[str, ...]:

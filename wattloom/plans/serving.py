@@ -1,4 +1,4 @@
-"""Jobs that run stored models: on requests, on the daily history and on the live feed."""
+"""Jobs that run stored forests and formulas: on requests, on the daily history and on the live feed."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.operators import answers, daily, evaluation, explanations, scoring
+from wattloom.operators import answers, daily, evaluation, explanations, formula_scoring, scoring
+from wattloom.operators.coalitions import attribute_formulas
+from wattloom.operators.feed_features import with_features_from_feed
 from wattloom.plans.daily import daily_figures, write_discovered_days
 from wattloom.plans.output import JobOutput
-from wattloom.runtime import checkpoint
-from wattloom.sources.registries import MODEL_KEY, parse_registries
+from wattloom.runtime import checkpoint, concurrently
+from wattloom.sources.registries import MODEL_KEY, comfort_formulas, parse_registries
 
 TOP_INPUTS = 3
 
@@ -31,16 +33,57 @@ def answer_requests(
     out = JobOutput(output, prediction_requests, registries, model_files, fallback_defaults)
     features = scoring.request_features(prediction_requests)
     cascades = scoring.load_cascades(registries, model_files, fallback_defaults, features)
-    unloadable = cascades.models.where(~F.col("loadable")).select(*MODEL_KEY, "load_status")
-    scores = scoring.score_requests(prediction_requests, cascades, with_inputs=True)
-    scored = checkpoint(scores.rows)
-    with out.side_by_side() as write:
-        write("predictions", answers.by_model(scored), **_status_counts())
-        write("fallbacks", answers.fallback_log(replace(scores, rows=scored)), fallbacks=F.count("*"))
-        write("unloadable_models", unloadable, unloadable_models=F.count("*"))
-        write("unproduced_outputs", answers.unproduced_outputs(scored), unproduced_outputs=F.count("*"))
-    out.warn_if("unloadable_models", "%d models can't be loaded; their consumers used fallbacks")
-    out.warn_if("unproduced_outputs", "%d wanted outputs have no model")
+    return _write_answers(out, scoring.score_requests(prediction_requests, cascades, with_inputs=True), cascades.models)
+
+
+def answer_from_feed(
+    prediction_requests: DataFrame,
+    readings: DataFrame,
+    registries: DataFrame,
+    model_files: DataFrame,
+    fallback_defaults: DataFrame,
+    output: str,
+) -> JobOutput:
+    """Answer requests that carry no sensor values, from what their site had measured up to that moment.
+
+    Writes each request's ``features``, and the ``answers`` to its wanted outputs with the date of those features.
+    """
+    out = JobOutput(output, prediction_requests, readings, registries, model_files, fallback_defaults)
+    preparations = [
+        lambda: out.write("features", with_features_from_feed(prediction_requests, readings), requests=F.count("*")),
+        lambda: scoring.load_cascades(registries, model_files, fallback_defaults),
+    ]
+    featured, cascades = concurrently(readings.sparkSession, preparations)
+    provenance = ("feature_date", "missing_features")
+    scored = scoring.score_requests(featured, cascades, keep=provenance).rows
+    out.write("answers", answers.by_output(scored, *provenance), **_status_counts())
+    return out
+
+
+def answer_with_formulas(
+    prediction_requests: DataFrame, fallback_defaults: DataFrame, output: str, formula_registry: DataFrame | None = None
+) -> JobOutput:
+    """Answer every request from one registry of formulas, by default the library's own for comfort and air quality.
+
+    Writes the ``predictions``, each of the ``fallbacks`` used, the ``unloadable_models`` and the
+    ``unproduced_outputs`` that were asked for.
+    """
+    out = JobOutput(output, prediction_requests, fallback_defaults, formula_registry)
+    cascade = _formulas(prediction_requests, fallback_defaults, formula_registry)
+    return _write_answers(out, formula_scoring.score_requests(prediction_requests, cascade), cascade.models)
+
+
+def explain_formulas(
+    prediction_requests: DataFrame, fallback_defaults: DataFrame, output: str, formula_registry: DataFrame | None = None
+) -> JobOutput:
+    """Write the ``explanations`` of all formulas in each request's chain: every input, ranked by its contribution."""
+    out = JobOutput(output, prediction_requests, fallback_defaults, formula_registry)
+    cascade = _formulas(prediction_requests, fallback_defaults, formula_registry)
+    attributed = attribute_formulas(formula_scoring.score_requests(prediction_requests, cascade), cascade)
+    explained = explanations.ranked_inputs(attributed).select(
+        "request_id", "model_id", "input_pos", "input_name", "input_value", "background", "contribution", "place"
+    )
+    out.write("explanations", explained, explained_runs=F.count_if(F.col("place") == 1))
     return out
 
 
@@ -110,5 +153,23 @@ def predict_from_readings(
     return out
 
 
+def _formulas(requests: DataFrame, defaults: DataFrame, registry: DataFrame | None) -> formula_scoring.FormulaCascade:
+    registry = comfort_formulas(requests.sparkSession) if registry is None else registry
+    return formula_scoring.load_formulas(registry, defaults, scoring.request_features(requests))
+
+
+def _write_answers(out: JobOutput, scores: scoring.Scores, models: DataFrame) -> JobOutput:
+    unloadable = models.where(~F.col("loadable")).select(*MODEL_KEY, "load_status")
+    scored = checkpoint(scores.rows)
+    with out.side_by_side() as write:
+        write("predictions", answers.by_model(scored), **_status_counts())
+        write("fallbacks", answers.fallback_log(replace(scores, rows=scored)), fallbacks=F.count("*"))
+        write("unloadable_models", unloadable, unloadable_models=F.count("*"))
+        write("unproduced_outputs", answers.unproduced_outputs(scored), unproduced_outputs=F.count("*"))
+    out.warn_if("unloadable_models", "%d models can't be loaded; their consumers used fallbacks")
+    out.warn_if("unproduced_outputs", "%d wanted outputs have no model")
+    return out
+
+
 def _status_counts() -> dict[str, Column]:
     return {status: F.count_if(F.col("status") == status) for status in ("complete", "degraded", "unavailable")}

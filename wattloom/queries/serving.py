@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators import answers, explanations, planning, scoring
+from wattloom.operators.feed_features import with_features_from_feed
 from wattloom.operators.lineage import traced_models
 from wattloom.operators.model_catalog import attach_files
 from wattloom.plans import serving
 from wattloom.runtime import scratch_folder
 from wattloom.sources.registries import parse_registries
 from wattloom.sources.tables import read_table, read_tables
+from wattloom.vocabulary import REQUEST_FEATURES
 
 DRILL_LOST_OUTPUT = "predicted_occupancy"
 DRILL_OUTPUTS = ["predicted_energy", "hvac_setpoint", "predicted_comfort_index"]
@@ -38,6 +40,30 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_requests(*inputs, scratch_folder(spark, "answers"))["predictions"]
 
 
+def request_features_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each request's site had measured up to its moment, for training and audits that may not see ahead."""
+    featured = with_features_from_feed(*read_tables(spark, data_dir, "prediction_requests", "readings"))
+    return featured.select("request_id", "feature_date", *REQUEST_FEATURES)
+
+
+def answer_requests_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to each wanted output from the live feed as of the request, ignoring its own sensor values."""
+    inputs = read_tables(spark, data_dir, "prediction_requests", "readings", *_MODEL_TABLES)
+    return serving.answer_from_feed(*inputs, scratch_folder(spark, "answers"))["answers"].drop("request_fallbacks")
+
+
+def score_formula_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, prediction and fallbacks of every formula for comfort and air quality that each request reaches."""
+    inputs = read_tables(spark, data_dir, "prediction_requests", "fallback_defaults")
+    return serving.answer_with_formulas(*inputs, scratch_folder(spark, "answers"))["predictions"]
+
+
+def explain_formula_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input's Shapley value in every run of those formulas, relative to the average input, and its rank."""
+    inputs = read_tables(spark, data_dir, "prediction_requests", "fallback_defaults")
+    return serving.explain_formulas(*inputs, scratch_folder(spark, "explanations"))["explanations"]
+
+
 def format_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each wanted output, with a display text in its unit."""
     return answers.displayed(scoring.score_requests(*_requests_and_cascades(spark, data_dir)).rows)
