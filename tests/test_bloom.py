@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from wattloom.operators import bloom
+from tests.comparing import assert_same_rows
+from wattloom.operators import bloom, lookup
 from wattloom.operators.bloom import BloomFilter
+from wattloom.operators.lookup import Lookup
 
 
 @pytest.mark.parametrize(("max_pages", "most_false"), [(bloom.MAX_PAGES, 0.02), (1, 1.0)], ids=["roomy", "full"])
@@ -21,3 +23,13 @@ def test_every_key_passes_and_the_two_sides_make_the_whole(spark, monkeypatch, m
 def test_an_empty_filter_lets_nothing_pass(spark):
     nothing = BloomFilter(spark.range(0), 0)
     assert nothing.possible(spark.range(9)).isEmpty() and nothing.absent(spark.range(9)).count() == 9
+
+
+def test_only_possible_matches_reach_the_shuffle_of_a_large_lookup(spark, monkeypatch):
+    shuffled, attach = [], Lookup.attach_to
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(Lookup, "attach_to", lambda self, rows: shuffled.append(rows.count()) or attach(self, rows))
+    marks = Lookup(spark.range(0, 5000, 50).selectExpr("id", "1 AS uses", "-id AS mark"), "id")
+    marked = marks.attach_to_few(spark.range(5000).selectExpr("int(id) AS id"))
+    assert_same_rows(marked, [(n, None if n % 50 else -n) for n in range(5000)])
+    assert 100 <= shuffled[0] < 150

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from wattloom.operators.bloom import BloomFilter
 from wattloom.runtime import measured_checkpoint
 
 USES = "uses"
@@ -50,6 +51,17 @@ class Lookup:
         joined = self._join(salted, unsalted, "_found", "salt")
         return joined.withColumn("_found", F.coalesce("_hot", "_found")).select(*rows.columns, "_found.*")
 
+    def attach_to_few(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`attach_to`, for wide rows of which most find nothing. Only possible matches are ever shuffled.
+
+        Where the table is too large to broadcast, the other rows take a second scan, unless a filter rules them out.
+        """
+        if self.size_in_bytes <= MAX_BROADCAST_BYTES:
+            return self.attach_to(rows)
+        keys = self.table.select(*(F.col(key).cast(rows.schema[key].dataType) for key in self.keys))
+        members = BloomFilter(keys, keys.count())
+        return self.attach_to(members.possible(rows)).unionByName(members.absent(rows), allowMissingColumns=True)
+
     def _join(self, rows: DataFrame, entries: DataFrame, found: str, *further_keys: str) -> DataFrame:
         keys = [*self.keys, *further_keys]
         values = F.struct([name for name in entries.columns if name not in (*keys, USES)])
