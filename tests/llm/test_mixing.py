@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, changed_settings, records, stored_records
+from tests.comparing import assert_same_rows, records, stored_records
 from tests.llm.corpora import ODD_TEXTS, prose
 from wattloom.llm import queries
 from wattloom.llm.columns import words_of
@@ -91,11 +91,8 @@ def test_nothing_to_mix(frame, rows):
     assert queries.curriculum_mix(frame(DOCUMENTS, rows), F.col("tokens")).collect() == []
 
 
-def test_a_stored_order_is_recovered_however_its_files_are_split(spark, tmp_path, shuffled_lookups):
-    rows = spark.range(5000).selectExpr("id", "sha2(string(id), 256) AS file", "1 AS _metadata", "2 AS sequence_no")
-    small_files = {"maxRecordsPerFile": 700, "parquet.block.size": 8192}
-    rows.repartitionByRange(3, "id").sortWithinPartitions("id").write.options(**small_files).parquet(f"{tmp_path}/mix")
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        numbered = with_sequence_numbers(spark.read.parquet(f"{tmp_path}/mix"))
-        assert_same_rows(numbered, rows.withColumn("sequence_no", F.col("id")))
-    assert with_sequence_numbers(rows).first()["sequence_no"] is None
+def test_the_order_follows_the_positions_however_the_rows_lie(spark, shuffled_lookups):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "id div 2 / 2500 AS position", "1 AS uses", "2 AS sequence_no")
+    numbered = with_sequence_numbers(rows.repartition(7, F.hash("doc_id")))
+    assert_same_rows(numbered, rows.withColumn("sequence_no", F.col("doc_id")))
+    assert with_sequence_numbers(rows.drop("position")).first()["sequence_no"] is None

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.comparing import records
+from tests.comparing import assert_same_rows, records
 from tests.llm.corpora import ODD_TEXTS, junk, prose
 from wattloom.llm.queries import tokenizer_file
-from wattloom.llm.tables import SCHEMAS
+from wattloom.llm.tables import SCHEMAS, read_table
 
 CLEAN, JUNK, ADVERTS, COPIES = range(120), range(200, 230), range(300, 340), range(400, 410)
 STAGES = dict(corpus_pipeline.STAGES)
@@ -39,18 +39,28 @@ def corpus_dir(frame, texts, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, corpus_dir, texts):
-    rows = records(corpus_pipeline.run(spark, corpus_dir))
-    uses = Counter(row["doc_id"] for row in rows)
+@pytest.fixture(scope="module")
+def encoded(spark, corpus_dir) -> list[dict]:
+    return records(corpus_pipeline.run(spark, corpus_dir))
+
+
+def test_chained_stages_give_the_order_of_a_stored_run(spark, corpus_dir, encoded):
+    clean = read_table(spark, corpus_dir, "documents").where(F.col("doc_id").isin(*CLEAN))
+    chained = corpus_pipeline.encode(spark, corpus_pipeline.mix_by_curriculum(spark, clean, corpus_dir), corpus_dir)
+    assert_same_rows(chained.select("doc_id", "sequence_no"), [(row["doc_id"], row["sequence_no"]) for row in encoded])
+
+
+def test_every_stage_takes_effect(encoded, texts):
+    uses = Counter(row["doc_id"] for row in encoded)
     assert set(uses) <= set(CLEAN)
     # The heaviest source is read twice over, the middle one more than once and the lightest in part.
     assert [{uses[n] for n in CLEAN[source::3]} for source in range(3)] == [{2}, {0, 1}, {1, 2}]
     library = Tokenizer.from_file(tokenizer_file())
-    assert all(row["token_ids"] == library.encode(texts[row["doc_id"]]).ids for row in rows)
+    assert all(row["token_ids"] == library.encode(texts[row["doc_id"]]).ids for row in encoded)
 
-    assert sorted(row["sequence_no"] for row in rows) == list(range(len(rows)))
-    fading, rising = (fmean(row["sequence_no"] for row in rows if row["doc_id"] % 3 == source) for source in (0, 1))
-    assert fading < len(rows) / 2 < rising
+    assert sorted(row["sequence_no"] for row in encoded) == list(range(len(encoded)))
+    fading, rising = (fmean(row["sequence_no"] for row in encoded if row["doc_id"] % 3 == rest) for rest in (0, 1))
+    assert fading < len(encoded) / 2 < rising
 
 
 @pytest.mark.parametrize(
@@ -73,7 +83,7 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, frame, corpus_dir, nam
     uses = Counter(row["doc_id"] for row in kept)
     assert {doc_id: uses[doc_id] for doc_id in expected} == expected
     if name != "bpe_encoding":
-        assert result.dtypes == documents.dtypes
+        assert result.dtypes == documents.dtypes + [(corpus_pipeline.POSITION, "double")] * (name == "mix_sources")
         assert {row[column] for row in kept for column in clashing} == {"mine"}
 
 

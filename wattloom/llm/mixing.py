@@ -4,19 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.projection import let, with_columns_once
 from wattloom.llm.columns import array_sum, restored, set_aside
-from wattloom.llm.prefix_scan import prefix_scan, shuffled_scan
+from wattloom.llm.prefix_scan import fraction_bucket, prefix_scan, shuffled_scan
 from wattloom.operators.lookup import USES, Lookup
 from wattloom.operators.ordering import number_rows
 from wattloom.runtime import measured_checkpoint
 
-_FILES_PER_BUCKET = 1024
-
 
 def mix_sources(
     documents: DataFrame,
@@ -69,22 +66,18 @@ def schedules_in_turn(documents: DataFrame, cycle: list[list[float]]) -> DataFra
     return number_rows(sources, ["unnamed", "source"], "number").select("source", dealt.alias("weights"))
 
 
-def with_sequence_numbers(stored: DataFrame) -> DataFrame:
-    """Add ``sequence_no``, from 0, to a training sequence that is read from Parquet, replacing a column of that name.
+def with_sequence_numbers(uses: DataFrame, position: str = "position") -> DataFrame:
+    """Add ``sequence_no``, gapless from 0 by ``position`` and then ``doc_id``, replacing a column of that name.
 
-    Spark writes sorted rows into numbered files but reads them in any order, so a row's place is recovered from its
-    file and its index there. Rows that don't come from Parquet have no place and get null.
+    The order follows from the rows alone, however they are stored or partitioned. Repeated rows get consecutive
+    numbers, and null positions come first. Rows without such a column have no order, and get null.
     """
-    try:
-        origin = stored.metadataColumn("_metadata")
-        rows = set_aside(stored, file=origin["file_name"], row=origin["row_index"])
-    except AnalysisException:
-        return stored.withColumn("sequence_no", F.lit(None).cast("long"))
-    part = F.zeroifnull(F.regexp_extract("file", r"\Apart-(\d+)", 1).try_cast("long"))
-    files = rows.groupBy("file").agg((F.max("row") + 1).alias(USES))
-    starts = prefix_scan(files, [], F.floor(part / _FILES_PER_BUCKET), [part, "file"], {"start": F.col(USES)})
-    placed = Lookup(starts.rows, "file").attach_to(rows)
-    return restored(placed.withColumn("sequence_no", F.col("start") + F.col("row")), stored, "sequence_no")
+    if position not in uses.columns:
+        return uses.withColumn("sequence_no", F.lit(None).cast("long"))
+    rows = set_aside(uses, position=F.col(position), doc_id=F.col("doc_id"))
+    bucket = fraction_bucket(uses.sparkSession, F.col("position"))
+    numbered = prefix_scan(rows, [], bucket, ["position", "doc_id"], {"sequence_no": F.lit(1)})
+    return restored(numbered.rows, uses, "sequence_no")
 
 
 def _with_integrals(sources: DataFrame, schedules: DataFrame) -> DataFrame:
