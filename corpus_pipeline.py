@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All but the last
-return the columns of the documents.
+return the columns of the documents. The mix puts one more beside them, because files keep no order.
 """
 
 from __future__ import annotations
@@ -17,9 +17,14 @@ from wattloom.llm.simhash import drop_near_duplicates
 from wattloom.llm.tables import read_documents
 from wattloom.runtime import scratch_folder
 
+POSITION = "training_position"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is null, too short, repetitive or unlike its language. Repeated rows are judged alike."""
+    """Drop what is null, too short, repetitive or unlike its language.
+
+    Repeated rows are judged alike, and a text is measured whole however long it is.
+    """
     judged = judge_quality(set_aside(docs, text=F.col("text"), lang=F.col("lang")))
     return restored(judged.where("kept"), docs)
 
@@ -28,28 +33,35 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the texts that score too low; null counts as empty, and repeated rows score alike.
 
     The model learns from the corpus's labelled documents as they were before any stage, because the rules
-    have removed most of the poor examples from ``docs``.
+    have removed most of the poor examples from ``docs``. A very long text scores as the mean of all its blocks.
     """
     return docs.where(queries.quality_model(spark, sf_dir).score("text") >= queries.MIN_QUALITY_SCORE)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once. Null and empty texts are one group."""
+    """Keep the smallest id of each group of near duplicates, once.
+
+    Null and empty texts are one group, and every shingle of a very long text counts.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the mix takes it, in training order. Null is a source; texts without words go."""
+    """Give each row as often as the mix takes it, sorted by a ``training_position`` from 0 to 1.
+
+    Null is a source, texts without words go, repeated rows are documents of their own, and no text is ever cut.
+    """
     rows = set_aside(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=F.size(words_of("text")))
-    return restored(queries.curriculum_mix(rows, F.col("size")), docs)
+    return restored(queries.curriculum_mix(rows, F.col("size")).withColumnRenamed("position", POSITION), docs, POSITION)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's token ids, with digests of them and of their decoded text. A null text has none.
+    """Give every row's token ids, with digests of them and of their decoded text.
 
-    ``sequence_no`` is the row's place in the training order, or null unless ``docs`` is read from Parquet.
+    A null text has none, a very long one is encoded whole, and a repeated row is encoded each time. ``sequence_no``
+    numbers the rows by their ``training_position``; it is null for documents that were never mixed.
     """
-    return queries.tokenized(with_sequence_numbers(docs), keep=("sequence_no",))
+    return queries.tokenized(with_sequence_numbers(docs, POSITION), keep=("sequence_no",))
 
 
 STAGES = [
@@ -64,7 +76,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is stored as Parquet in the shared folder and read again.
 
-    Columns beyond those of the documents pass through unchanged, whatever their names, until the last stage.
+    Further columns pass through unchanged until the last stage, whatever their names, but for ``training_position``.
     A stage that keeps nothing hands on an empty table. Train on the result in the order of its ``sequence_no``.
     """
     folder = scratch_folder(spark, "corpus")
