@@ -38,8 +38,8 @@ class UrlRule:
 class TreeSettings:
     """How templates are formed and rejected.
 
-    A segment is variable if fewer than ``min_pages`` pages of its host have it at that depth. A branch is merged
-    with its siblings unless its share of unwanted pages is ``distinct_at`` standard errors from theirs. A template's
+    A segment is variable if fewer than ``min_pages`` pages of its host have it at that depth. Siblings are merged
+    in groups, unless their shares of unwanted pages lie ``distinct_at`` standard errors apart. A template's
     purity is its share of unwanted pages after adding ``prior_labels`` imagined labels of ``prior_purity``, and it is
     rejected from ``block_purity``.
     """
@@ -61,7 +61,7 @@ def judge_urls(
 
     ``unwanted`` is a page's label: true, false, or null where there is none. The longest fitting rule decides, the
     earlier of equally long ones. Without a rule the page is blocked if its template is rejected. In a template,
-    ``*`` stands for what varies and ``~`` for merged branches.
+    ``*`` stands for what varies and ``~90`` for merged branches of whose labelled pages 90% are unwanted.
 
     A null URL, or one without ``://``, has an empty host and path and is judged with its like. Repeated rows count
     each time, a template without labels has the prior purity, and an empty table gives an empty one.
@@ -130,16 +130,33 @@ def _generalise_segments(paths: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _merge_similar_branches(tree: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Give one name to the labelled branches that a two-proportion test can't tell from the rest of their family."""
-    branches = checkpoint(tree.groupBy("host_key", "parent", "node").agg(*_label_sums()).where("labelled > 0"))
-    families = Lookup(branches.groupBy("host_key", "parent").agg(*_label_sums("family_")), "host_key", "parent")
-
-    own, others = F.col("labelled"), F.col("family_labelled") - F.col("labelled")
-    pooled = F.col("family_unwanted") / F.col("family_labelled")
-    gap = F.col("unwanted") / own - F.try_divide(F.col("family_unwanted") - F.col("unwanted"), others)
-    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / own + F.try_divide(F.lit(1), others)))
-    similar = families.attach_to(branches).where(F.abs(gap) <= settings.distinct_at * standard_error)
-    merged = Lookup(similar.select("host_key", "node", USES, F.lit(MERGED).alias("merged")), "host_key", "node")
+    """Give one name to each group of labelled siblings that a two-proportion test can't tell apart.
+
+    Siblings are taken in the order of their share of unwanted pages, those of one whole percent together, so a family
+    of any size is a list of at most 101 entries. Each joins the group before it, or else opens the next.
+    """
+    family, percent = ["host_key", "parent"], F.expr("100 * unwanted div labelled")
+    branches = checkpoint(tree.groupBy(*family, "node").agg(*_label_sums()).where("labelled > 0"))
+    entries = branches.groupBy(*family, percent.alias("lowest")).agg(*_label_sums())
+    counts = [USES, "labelled", "unwanted"]
+
+    def join_or_open(groups: Column, entry: Column) -> Column:
+        last = F.try_element_at(groups, F.lit(-1))
+        both = F.struct(last["lowest"].alias("lowest"), *((last[name] + entry[name]).alias(name) for name in counts))
+        pooled, lower, higher = (side["unwanted"] / side["labelled"] for side in (both, last, entry))
+        standard_error = F.sqrt(pooled * (1 - pooled) * (1 / last["labelled"] + 1 / entry["labelled"]))
+        is_alike = higher - lower <= settings.distinct_at * standard_error
+        joined = F.array_append(F.slice(groups, 1, F.size(groups) - 1), both)
+        return F.when(is_alike, joined).otherwise(F.array_append(groups, entry))
+
+    no_groups = F.array().cast(f"array<struct<lowest long, {USES} long, labelled long, unwanted long>>")
+    groups = F.aggregate(F.sort_array(F.collect_list(F.struct("lowest", *counts))), no_groups, join_or_open)
+    families = Lookup(entries.groupBy(family).agg(F.sum(USES).alias(USES), groups.alias("groups")), *family)
+
+    own = F.element_at(F.filter("groups", lambda group: group["lowest"] <= percent), -1)
+    name = F.format_string(f"{MERGED}%d", F.expr("100 * own.unwanted div own.labelled")).alias("merged")
+    similar = families.attach_to(branches).withColumn("own", own).where(F.col("own")[USES] > 1)
+    merged = Lookup(similar.select("host_key", "node", USES, name), "host_key", "node")
     return merged.attach_to(tree).withColumn("segment", F.coalesce("merged", "segment"))
 
 
