@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,28 @@ def test_held_out_labels_have_no_effect(spark, small_dir, tmp_path):
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), queries.quality_scores(spark, small_dir))
 
 
+def test_ratios_and_scores_equal_a_loop_over_the_texts(frame):
+    def ngrams(text: str) -> list[int]:
+        return indicators(pa.array([text]))[1].tolist()
+
+    rows = [(n, prose(n, 60) if n % 3 else junk(n, 60), int(n % 3 > 0)) for n in range(150)]
+    documents = frame(DOCUMENTS, rows)
+    model = fit_quality_model(documents, documents.selectExpr("doc_id", "good AS label"))
+    counted = records(documents.where("pmod(xxhash64(0, doc_id), 10) > 0"))
+    classes = [[row["text"] for row in counted if row["good"] == label] for label in (0, 1)]
+    bad, good = (Counter(feature for text in texts for feature in ngrams(text)) for texts in classes)
+    bad_weight, good_weight = (min(map(len, classes)) / len(texts) for texts in classes)
+    ratios = [math.log((good[n] * good_weight + 1) / (bad[n] * bad_weight + 1)) for n in range(FEATURES)]
+    assert np.allclose(model.ratios, ratios, atol=1e-6)
+
+    def plain_score(text: str) -> float:
+        length = math.hypot(*(ratios[n] for n in ngrams(text)))
+        return 1 / (1 + math.exp(-model.bias - sum(ratios[n] / length * model.weights[n] for n in ngrams(text))))
+
+    unseen = [make(n) for n in range(700, 708) for make in (prose, junk)]
+    assert scores(frame, model, unseen) == pytest.approx(list(map(plain_score, unseen)), abs=1e-5)
+
+
 def test_odd_rows_and_a_small_sample(frame, shuffled_lookups):
     rows = [(n, prose(n) if n % 3 else junk(n), 0) for n in range(600)]
     rows += [rows[1], (None, prose(1), 0), *((1000 + n, text, 0) for n, text in enumerate(ODD_TEXTS))]

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,44 @@ def plain_measures(text: str | None) -> tuple:
     return *counts, len(words) < 10 or 100 * repeated > 20 * len(words)
 
 
+def plain_classes(text: str) -> np.ndarray:
+    def class_of(char: str) -> int:
+        kind = unicodedata.category(char)
+        fits = [kind in ("Ll", "Lo", "Lm") or kind[0] == "M" or char == " ", kind in ("Lu", "Lt"), kind[0] == "N"]
+        fits += [kind[0] == "Z" or char in "\t\n\v\f\r", kind in ("Pd", "Pi", "Pf") or char in ".,;:'\"()、。，"]
+        return [*fits, True].index(True)
+
+    return np.bincount(list(map(class_of, text)), minlength=6)
+
+
+def plain_distance(first, second) -> float:
+    shares = [np.array(counts) / np.sum(counts) for counts in (first, second)]
+    bits = [own * np.log2(2 * own / both) for side in shares for own, both in zip(side, sum(shares)) if own]
+    return np.sqrt(sum(bits) / 2)
+
+
+def test_distances_and_verdicts_equal_a_loop_over_the_texts(frame):
+    texts = [prose(n, 90 + 9 * n) + " 42\tÉ\u2003—日本 $" * (n % 5) for n in range(30)] + list(map(junk, range(8)))
+    class_shares = np.median([np.rint(1000 * plain_classes(text) / len(text)) for text in texts], axis=0)
+    spread = Counter(word for text in texts for word in set(text.split(" ")) if word.isalpha())
+    common = [word for word in spread if 2 * spread[word] > len(texts)]
+
+    def word_counts(text: str) -> list[int]:
+        counts = Counter(word if word in common else None for word in re.findall(r"[^\x20\x09-\x0D]+", text))
+        return [counts[word] for word in [*common, None]]
+
+    expected = []
+    for text in texts:
+        words, *_, base_failed = plain_measures(text)
+        by_chars = plain_distance(plain_classes(text), class_shares)
+        by_words = plain_distance(word_counts(text), word_counts(" ".join(texts))) if words >= 100 else None
+        limits = [(by_chars, 6), (by_words or 0, len(common) + 1)]
+        is_usual = all(distance**2 <= 0.25**2 + 0.25 * bins / words for distance, bins in limits)
+        expected.append((text, by_chars, by_words, is_usual and not base_failed))
+    judged = judge_quality(frame(DOCUMENTS, [(text, "en") for text in texts]))
+    assert_same_rows(judged.select("text", "char_distance", "word_distance", "kept"), expected)
+
+
 def test_query_measures_exactly_and_separates_the_labelled_classes(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     result = verdicts.toArrow()

@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows, records, stored_records
 from tests.llm.corpora import ODD_TEXTS, prose, runs_python
 from wattloom.llm import queries
 from wattloom.llm.sharding import assign_shards, write_shards
+from wattloom.llm.tables import SCHEMAS
 
 DOCUMENTS = "doc_id long, source string"
 SOURCES = ["hot"] * 701 + ["b"] * 300 + ["c"] * 300 + [None] * 99 + ["rare"] * 3
@@ -33,6 +34,11 @@ def test_query(spark, small_dir):
     assert not runs_python(shards)
 
 
+def test_a_null_text_has_size_one_and_checksum_zero(spark, frame, tmp_path):
+    frame(SCHEMAS["documents"], [(1, None, None, None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(queries.stratified_shards(spark, str(tmp_path)).select("size", "text_crc32"), [(1, 0)])
+
+
 def test_order_is_the_interleaving_and_every_shard_matches_the_mixture(frame, shuffled_lookups):
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id"), 1)
     rows = records(assign_shards(frame(DOCUMENTS, list(enumerate(SOURCES))).withColumn("draw", draw), 7, seed=5))

@@ -42,7 +42,8 @@ def expected_report(rows: list[tuple]) -> list[tuple]:
     for label, error in zip(labels, errors):
         by_label[label] += error
     digest = hashlib.sha256(",".join(map(str, codebooks)).encode()).hexdigest()
-    return [(n, code.hex(), error, by_label[label], digest) for n, code, error, label in zip(ids, codes, errors, labels)]
+    coded = zip(ids, codes, errors, labels)
+    return [(vec_id, code.hex(), error, by_label[label], digest) for vec_id, code, error, label in coded]
 
 
 def test_query_equals_plain_lloyd(spark, sample_dir):

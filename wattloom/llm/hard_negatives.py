@@ -61,7 +61,8 @@ def mine_hard_negatives(
         on_grid("embedding", scale).alias("point"),
         is_anchor.alias("is_anchor"),
     )
-    row_count, anchor_count, width, largest = usable.agg(F.count("*"), F.count_if("is_anchor"), *extent("point")).first()
+    sizes = usable.agg(F.count("*"), F.count_if("is_anchor"), *extent("point"))
+    row_count, anchor_count, width, largest = sizes.first()
     width, largest = width or 1, largest or 0
     require_exact(width, largest)
     coder = Coder(random_rotation(width, seed), np.int32 if width * largest**2 < 2**31 else np.int64)

@@ -118,7 +118,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in eight shards of equal row counts and mixture, with its size and checksum."""
+    """Every document's place in eight shards of equal row counts and mixture, with its size and checksum.
+
+    The size is that of the text in UTF-8 plus 1. A null text is empty, so it has the size 1 and the checksum 0.
+    """
     content = or_empty("text").cast("binary")
     manifest = read_table(spark, data_dir, "documents").select(
         "doc_id", "source", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
