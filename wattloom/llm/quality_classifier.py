@@ -79,7 +79,7 @@ def fit_quality_model(
     texts = documents.select("doc_id", or_empty("text").cast("binary").alias("text"))
     draw = F.xxhash64(F.lit(seed), "doc_id")
     calibrates = F.pmod(draw, _CALIBRATION_ONE_IN) == 0
-    labelled = known.attach_to(texts).where(F.col("good").isNotNull())
+    labelled = known.attach_to_few(texts).where(F.col("good").isNotNull())
 
     counts, class_sizes, entries = _class_counts(labelled.where(~calibrates))
     ratios = _log_count_ratios(counts, class_sizes)

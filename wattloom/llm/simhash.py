@@ -80,7 +80,7 @@ def drop_near_duplicates(
         .agg(F.count("*").alias(USES), F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"))
     )
     exceptions = Lookup(ids.where(~F.col("stays") | (F.col(USES) > 1)), "doc_id")
-    marked = exceptions.attach_to(set_aside(documents, doc_id=F.col("doc_id"), digest=F.sha2("text", 256)))
+    marked = exceptions.attach_to_few(set_aside(documents, doc_id=F.col("doc_id"), digest=F.sha2("text", 256)))
     kept = marked.where(F.col("stays").isNull()).select(aside_columns(marked))
     if not exceptions.table.where("stays").isEmpty():
         row = F.struct(aside_columns(marked))
