@@ -73,6 +73,14 @@ def test_long_words_are_merged_exactly(codec, library):
     assert own_ids(codec, texts) == [library_ids(library, text) for text in texts]
 
 
+def test_text_without_spaces_is_merged_exactly(codec, library):
+    chance = random.Random(7)
+    ideographs = "".join(chr(chance.randrange(0x4E00, 0x5400)) if n % 40 else "。" for n in range(30_000))
+    texts = [ideographs, "".join(filter(str.isalpha, prose(8, 40_000))), "aab" * 9000 + "a" * 100_001]
+    texts += ["".join(chance.choices(letters, k=200)) for letters in ("elo", "0123", " \n", "-_.") for _ in range(200)]
+    assert own_ids(codec, texts) == [library_ids(library, text) for text in texts]
+
+
 def test_special_tokens_can_be_ordinary_text():
     plain = Tokenizer.from_file(queries.tokenizer_file())
     plain.encode_special_tokens = True

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,16 +18,22 @@ from wattloom.llm.arrays import cut_bytes, flat_bytes
 SHORT_WORD_BYTES = 48
 _ID_BITS = 32
 _NO_RANK = np.iinfo(np.uint32).max
+_GAP, _SWALLOWED = -1, -2
+_PAIRS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens`` holds the bytes of each id. ``pairs`` and ``merged`` hold each rule's two ids and result, by rank."""
+    """``tokens`` holds the bytes of each id. ``pairs``, ``merged`` and ``bands`` describe the rules, by rank.
+
+    No rule uses what another of its band makes, so all pairs of a band are known before any of them is merged.
+    """
 
     tokens: pa.Array
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
+    bands: np.ndarray
     special_ids: dict[str, int]
 
     @classmethod
@@ -47,17 +52,17 @@ class Vocabulary:
             byte_ids=np.array([ids[character] for character in alphabet], np.int64),
             pairs=pd.Index([ids[left] << _ID_BITS | ids[right] for left, right in rules], np.int64),
             merged=np.array([ids[left + right] for left, right in rules], np.int64),
+            bands=_bands(rules),
             special_ids=special_ids,
         )
 
     def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Merge each word's best-ranked, leftmost pair until none is left. Gives a word's index beside each id."""
         data, bounds = flat_bytes(words)
-        symbols = self.byte_ids[data]
-        pieces = list(self._merge_short_words(symbols, bounds))
-        for word in np.flatnonzero(np.diff(bounds) > SHORT_WORD_BYTES):
-            ids = self._merge_long_word(symbols[bounds[word] : bounds[word + 1]].tolist())
-            pieces.append((np.full(len(ids), word), ids))
+        pieces = list(self._merge_short_words(data, bounds))
+        if len(long := np.flatnonzero(np.diff(bounds) > SHORT_WORD_BYTES)):
+            among_long, ids = self._merge_long_words(words.take(long))
+            pieces.append((long[among_long], ids))
         owners, ids = map(np.concatenate, zip(*pieces))
         return owners, ids
 
@@ -69,14 +74,14 @@ class Vocabulary:
         texts = cut_bytes(data, token_bounds[np.append(0, np.cumsum(id_lists.value_lengths().fill_null(0)))])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _merge_short_words(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _merge_short_words(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Words of one length are the rows of a matrix. After one merge each, they join the next shorter words."""
         lengths = np.diff(bounds)
         owners, rows = np.empty(0, np.int64), np.empty((0, SHORT_WORD_BYTES), np.int64)
         for length in range(SHORT_WORD_BYTES, 0, -1):
             joining = np.flatnonzero(lengths == length)
             owners = np.concatenate([owners, joining])
-            rows = np.concatenate([rows, symbols[bounds[joining, None] + np.arange(length)]])
+            rows = np.concatenate([rows, self.byte_ids[data[bounds[joining, None] + np.arange(length)]]])
             if length == 1:
                 break
             keys = rows[:, :-1] << _ID_BITS | rows[:, 1:]
@@ -90,29 +95,54 @@ class Vocabulary:
             rows[np.arange(len(rows)), places] = self.merged[best[~done]]
         yield owners, rows.ravel()
 
-    def _merge_long_word(self, symbols: list[int | None]) -> list[int]:
-        """A heap of pairs over a linked list of symbols. An entry is stale once either of its symbols has changed."""
-        end = len(symbols)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        heap: list[tuple[int, int, int, int]] = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < end:
-                key = symbols[left] << _ID_BITS | symbols[after[left]]
-                if key in self.pairs:
-                    heapq.heappush(heap, (self.pairs.get_loc(key), left, symbols[left], symbols[after[left]]))
-
-        for position in range(end):
-            offer(position)
-        while heap:
-            rank, left, first, second = heapq.heappop(heap)
-            right = after[left]
-            if symbols[left] == first and symbols[right] == second:
-                symbols[left], symbols[right] = int(self.merged[rank]), None
+    def _merge_long_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All words are one linked list of symbols with gaps between them, and a whole band of rules fires at once."""
+        data, bounds = flat_bytes(words)
+        symbols = np.insert(self.byte_ids.astype(np.int32)[data], bounds, _GAP)
+        before, after = (np.arange(len(symbols), dtype=np.int32) + step for step in (-1, 1))
+        ranks, bands = np.full(len(symbols), -1, np.int32), np.zeros(len(symbols), self.bands.dtype)
+
+        def look_up_pairs(places: np.ndarray) -> None:
+            found = self.pairs.get_indexer(symbols[places].astype(np.int64) << _ID_BITS | symbols[after[places]])
+            ranks[places], bands[places] = found, np.where(found < 0, 0, self.bands[found])
+
+        for start in range(0, len(symbols) - 1, _PAIRS_AT_ONCE):
+            look_up_pairs(np.arange(start, min(start + _PAIRS_AT_ONCE, len(symbols) - 1)))
+        for band in range(1, int(self.bands.max(initial=0)) + 1):
+            due = np.flatnonzero(bands == band).astype(np.int32)
+            while len(due):
+                left = due[_unopposed(ranks[due], after[due[:-1]] == due[1:])]
+                right = after[left]
+                symbols[left], symbols[right], bands[right] = self.merged[ranks[left]], _SWALLOWED, 0
                 after[left], before[after[right]] = after[right], left
-                offer(before[left])
-                offer(left)
-        return [symbol for symbol in symbols if symbol is not None]
+                look_up_pairs(left)
+                look_up_pairs(before[left])
+                due = due[bands[due] == band]
+        symbols = symbols[symbols != _SWALLOWED]
+        return np.cumsum(symbols == _GAP)[symbols != _GAP] - 1, symbols[symbols != _GAP]
+
+
+def _unopposed(ranks: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """Which pairs are sure to be merged: no better-ranked one overlaps them, and of equal ones every other goes."""
+    places = np.arange(len(ranks), dtype=np.int32)
+    continues_run = np.append(False, overlaps_next & (ranks[:-1] == ranks[1:]))
+    run_start = np.maximum.accumulate(np.where(continues_run, 0, places))
+    waits_for_left = np.append(False, overlaps_next & (ranks[:-1] < ranks[1:]))[run_start]
+    waits_for_right = np.append(overlaps_next & (ranks[:-1] > ranks[1:]), False)
+    return ((places - run_start) & 1 == 0) & ~waits_for_left & ~waits_for_right
+
+
+def _bands(rules: list[list[str]]) -> np.ndarray:
+    """Number stretches of the rules from 1, so that each rule uses only what earlier stretches have made."""
+    made_by = {left + right: rank for rank, (left, right) in enumerate(rules)}
+    opens_band, band_start = np.zeros(len(rules), bool), -1
+    for rank, rule in enumerate(rules):
+        newest_part = max(made_by.get(part, -1) for part in rule)
+        if newest_part > rank:
+            raise ValueError("The merge rules must be in the order in which they were learnt.")
+        if newest_part >= band_start:
+            opens_band[rank], band_start = True, rank
+    return np.cumsum(opens_band).astype(np.min_scalar_type(opens_band.sum()))
 
 
 def _byte_alphabet() -> list[str]:
