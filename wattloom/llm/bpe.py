@@ -118,14 +118,16 @@ def with_lexicon(codec: BytePairCodec, documents: DataFrame, max_words: int = LE
     """
     spark = documents.sparkSession
 
-    @F.arrow_udf("array<int>")
-    def merged(words: pa.Array) -> pa.Array:
-        return codec.word_ids(words)
-
-    frequent = _most_frequent(codec.word_counts(documents), max_words)
-    entries = frequent.select("word", merged("word").alias("ids")).toArrow().to_pydict()
+    def compile_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = {}
+        for words in (batch["word"] for batch in batches):
+            entries.update(zip(words.to_pylist(), codec.word_ids(words).to_pylist()))
+        yield pa.record_batch({"transducer": [compile_transducer(entries)]})
+
+    frequent = _most_frequent(codec.word_counts(documents), max_words).repartition(1)
+    compiled = frequent.mapInArrow(compile_in_task, "transducer binary").first()
     path = scratch_folder(spark, "lexicon")
-    write_bytes(spark, path, compile_transducer(dict(zip(entries["word"], entries["ids"]))))
+    write_bytes(spark, path, compiled.transducer if compiled else compile_transducer({}))
     spark.sparkContext.addFile(path)
     return replace(codec, lexicon_file=path.rpartition("/")[2])
 
