@@ -19,15 +19,18 @@ from wattloom.llm.arrays import cut_bytes, flat_bytes
 
 _MARK, _LETTER, _DIGIT, _SPACE = range(4)
 _CONTRACTION = "'(?:s|t|re|ve|m|ll|d)"
+_CHARACTERS_AT_ONCE = 2**14
 
 
 def character_classes() -> np.ndarray:
     """The class of every code point. Unicode versions disagree, so the tokenizers library's own tables decide."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
     classes = np.full(sys.maxunicode + 1, _MARK, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}"), (_DIGIT, r"\p{N}"), (_SPACE, r"\s")):
-        members = normalizers.Replace(Regex(f"[^{pattern}]+"), "").normalize_str(everything)
-        classes[_code_points(members)] = kind
+        keep_members = normalizers.Replace(Regex(f"[^{pattern}]+"), "")
+        # The library takes a hundred bytes for each character that it is given.
+        for codes in np.arange(sys.maxunicode + 1, dtype="<u4").reshape(-1, _CHARACTERS_AT_ONCE):
+            characters = codes.tobytes().decode("utf-32-le", errors="ignore")
+            classes[_code_points(keep_members.normalize_str(characters))] = kind
     return classes
 
 
