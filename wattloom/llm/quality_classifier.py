@@ -88,7 +88,15 @@ def fit_quality_model(
     chosen = labelled.select("doc_id", "good").distinct().orderBy(draw, "doc_id").limit(min(sample_rows, affordable))
     sampled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good").agg(F.min("text").alias("text"))
     sample = sampled.select("doc_id", "good", calibrates.alias("calibrates"), _vector("text", ratios).alias("vector"))
-    return _fit_sample(sample.toArrow().sort_by("doc_id"), ratios, cost, seed)
+
+    def fit_in_task(examples: pa.Table) -> pa.Table:
+        model = _fit_sample(examples.sort_by("doc_id"), ratios, cost, seed)
+        return pa.table({"weights": [model.weights.astype(np.float32).tobytes()], "bias": [float(model.bias)]})
+
+    fitted = sample.groupBy().applyInArrow(fit_in_task, "weights binary, bias double").first()
+    if fitted is None:
+        return QualityModel(ratios, np.zeros(FEATURES, np.float32), 0.0)
+    return QualityModel(ratios, np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 
 def _vectors(texts: pa.Array, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
