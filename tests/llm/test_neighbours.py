@@ -36,7 +36,8 @@ def test_query_recall_against_brute_force(spark, sample_dir):
 
 
 def test_recall_over_many_blocks_with_uneven_lengths_and_a_hot_vector(frame, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 37 * 700)
+    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 37 * 150)
+    monkeypatch.setattr(neighbours, "BLOCK_WORDS", 700)
     chance = np.random.default_rng(9)
     matrix = (chance.normal(size=(3000, 37)) + 0.5) * chance.lognormal(0, 0.5, (3000, 1))
     matrix[::3] = matrix[0]
@@ -60,13 +61,20 @@ def test_estimates_are_unbiased_and_keep_their_bounds(frame):
 
 def test_odd_vectors_ties_and_repeats(frame):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (-2, [2.0, 5.0]), (3, [-1.0, 0.0])]
-    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [*usable, (None, [9.0, 9.0]), *enumerate(broken, 10)]
     table = frame(f"{VECTORS}, score int, bits int", [(*row, 0, 0) for row in rows])
     found = search(build_index(table), table.where("vec_id = 0 OR vec_id >= 10"), 20)
     assert_same_rows(found, [(0, 1, -2, 2.0), (0, 2, 1, 2.0), (0, 3, 3, -1.0)])
 
 
+def test_every_query_is_answered_whatever_its_length(frame):
+    table = frame(VECTORS, [(0, [1.0, 1.0]), (1, [2.0, 0.0]), (2, [0.0, 3.0]), (20, [1.0, 0.0, 5.0]), (40, [4.0])])
+    asking = table.where("vec_id >= 20").union(frame(VECTORS, [(60, [0.0, 0.0, 1.0, 9.0])]))
+    expected = [(20, 1, 40, 4.0), (20, 2, 1, 2.0), (40, 1, 1, 8.0), (40, 2, 0, 4.0), (60, 1, 20, 5.0), (60, 2, 0, 0.0)]
+    assert_same_rows(search(build_index(table), asking, 2), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(frame, rows):
     table = frame(VECTORS, rows)

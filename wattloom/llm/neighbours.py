@@ -1,28 +1,40 @@
 """Nearest neighbours by inner product, from randomly rotated one-bit codes (RaBitQ; Gao and Long, 2024).
 
 A vector's offset from the centre of all vectors is rotated at random and reduced to its signs. With one scalar the
-signs give an unbiased estimate of any inner product, and a second bounds that estimate's error. Only the vectors
-whose bound reaches the best exact scores found are scored exactly.
+signs give an unbiased estimate of any inner product, and a second bounds that estimate's error. Queries meet only
+those codes. The vectors themselves are moved once, to score the candidates that the error bounds leave.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import cut_bytes, flat_bytes
+from wattloom.llm.arrays import padded_matrix, row_bytes
+from wattloom.llm.sign_codes import BitPlanes, code_words, packed, random_rotation
+from wattloom.llm.tiles import apply_to_tiles
+from wattloom.llm.vectors import is_finite
 from wattloom.runtime import checkpoint, measured_checkpoint, task_count
 
-# A block of vectors or of queries holds about so many components, whatever the size of the table.
-BLOCK_COMPONENTS = 2**20
-_ESTIMATES_AT_ONCE = 2**21
-_PROBES_PER_NEIGHBOUR = 4
-_FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# What one task holds at a time, whatever the size of the table: the words of a block of codes, the queries that
+# meet it, and the components of a block of vectors.
+BLOCK_WORDS = 2**19
+BLOCK_QUERIES = 2**10
+BLOCK_COMPONENTS = 2**22
+_MIN_BLOCKS = 8
+_GROUPS_PER_NEIGHBOUR = 64
+_CODE_FIELDS = ["bits", "scale", "error"]
+_CANDIDATES = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "block": pa.int32(), "places": pa.list_(pa.int32())}
+)
 
 
 @dataclass(frozen=True)
@@ -37,44 +49,58 @@ class Quantiser:
 
         @F.arrow_udf("bits binary, scale double, error double")
         def one_bit_code(vectors: pa.Array) -> pa.Array:
-            rotated = (self._matrix(vectors) - self.centre) @ self.rotation
+            rotated = (self.matrix(vectors) - self.centre) @ self.rotation
             squared_lengths, spans = (rotated * rotated).sum(axis=1), np.abs(rotated).sum(axis=1)
             scales = squared_lengths / np.where(spans, spans, 1)
             width = len(self.centre)
             errors = np.sqrt(np.maximum(scales * scales * width - squared_lengths, 0) / max(width - 1, 1))
-            bits = np.packbits(rotated > 0, axis=1)
-            codes = cut_bytes(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]).cast(pa.binary())
-            return pa.StructArray.from_arrays([codes, scales, errors], ["bits", "scale", "error"])
+            return pa.StructArray.from_arrays([row_bytes(packed(rotated > 0)), scales, errors], _CODE_FIELDS)
 
         return one_bit_code(embedding)
 
-    def search_tile(self, block: pa.Table, queries: pa.Table, k: int, deviations: float) -> pa.Table:
-        """The best ``k`` vectors of one block for each query of another."""
-        if not len(block) or not len(queries):
-            return _FOUND_SCHEMA.empty_table()
-        block = block.sort_by("vec_id")
-        ids, vectors = block["vec_id"].to_numpy(), self._matrix(block["embedding"].combine_chunks())
-        bits = flat_bytes(block["bits"].combine_chunks())[0].reshape(len(block), -1)
-        signs = np.unpackbits(bits, axis=1, count=len(self.centre)).T * 2.0 - 1
-        scaled_signs, margins = signs * block["scale"].to_numpy(), deviations * block["error"].to_numpy()
-        query_ids, targets = queries["vec_id"].to_numpy(), self._matrix(queries["embedding"].combine_chunks())
-
-        found = []
-        for chunk in np.array_split(np.arange(len(queries)), math.ceil(len(queries) * len(block) / _ESTIMATES_AT_ONCE)):
-            estimated = targets[chunk] @ self.rotation @ scaled_signs + (targets[chunk] @ self.centre)[:, None]
-            for query_id, target, estimates in zip(query_ids[chunk], targets[chunk], estimated):
-                estimates[ids == query_id] = -np.inf
-                nearest, scores = _rerank(vectors, target, estimates, margins * np.linalg.norm(target), k)
-                found.append((np.full(len(nearest), query_id), ids[nearest], scores))
-        return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND_SCHEMA)
-
-    def _matrix(self, vectors: pa.ListArray) -> np.ndarray:
-        return vectors.flatten().to_numpy().reshape(len(vectors), len(self.centre))
+    def candidates(self, codes: pa.Table, queries: pa.Table, k: int, deviations: float) -> pa.Table:
+        """Per query and block of vectors, the ``places`` of those whose upper bound reaches the k-th lower bound.
+
+        The centre adds the same to all of a query's scores, so the estimates leave it out.
+        """
+        codes = codes.sort_by([("block", "ascending"), ("place", "ascending")])
+        words, scales, errors = code_words(codes["bits"]), codes["scale"].to_numpy(), codes["error"].to_numpy()
+        blocks, places = codes["block"].to_numpy(), codes["place"].to_numpy()
+        asking, asked_blocks, lists = [], [], []
+        for number, target in enumerate(self.matrix(queries["embedding"]) @ self.rotation):
+            estimates = BitPlanes.of(target).products(words) * scales
+            margins = errors * (deviations * np.linalg.norm(target))
+            chosen = np.flatnonzero(estimates + margins >= _reached_by(estimates - margins, k))
+            firsts = np.flatnonzero(np.diff(blocks[chosen], prepend=-1))
+            asking += [number] * len(firsts)
+            asked_blocks += blocks[chosen[firsts]].tolist()
+            lists += np.split(places[chosen], firsts[1:])
+        asked = queries.take(asking)
+        return pa.table([asked["vec_id"], asked["embedding"], asked_blocks, lists], schema=_CANDIDATES)
+
+    def rerank(self, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+        """The best ``k`` of each list of candidates, from rows in which a block's vectors come before its queries."""
+        for (_, are_queries), runs in groupby(_runs(batches), key=lambda run: run[0]):
+            if not are_queries:
+                block = pa.Table.from_batches([rows for _, rows in runs]).sort_by("vec_id")
+                ids, vectors = block["vec_id"].to_numpy(), self.matrix(block["embedding"])
+                continue
+            for _, rows in runs:
+                asked = zip(rows["vec_id"].to_numpy(), self.matrix(rows["embedding"]), rows["places"])
+                found = [_best(ids, vectors, *query, places.values.to_numpy(), k) for *query, places in asked]
+                yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Vectors as the rows of a matrix, filled up with zeros."""
+        return padded_matrix(vectors, len(self.centre), np.float64)
 
 
 @dataclass(frozen=True)
 class BitIndex:
-    """The stored ``rows`` (``vec_id, embedding, bits, scale, error``), their number and their quantiser."""
+    """The stored ``rows``, their number and their quantiser.
+
+    A row has ``vec_id, embedding, bits, scale, error``, and its ``place`` by id within a ``block`` of vectors.
+    """
 
     rows: DataFrame
     row_count: int
@@ -84,58 +110,59 @@ class BitIndex:
 def build_index(vectors: DataFrame, seed: int = 0) -> BitIndex:
     """Encode every usable row of ``vec_id, embedding``; other columns are ignored. Nothing is sampled.
 
-    A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite component or has
-    another length than most. Of rows that share an id, the one with the smallest vector counts.
+    A row takes no part if its id is null, or its vector is null, zero, or holds a null or non-finite component.
+    Shorter vectors are filled up with zeros. Of rows that share an id, the one with the smallest vector counts.
     """
-    usable = checkpoint(_usable(vectors))
-    lengths = usable.groupBy(F.size("embedding").alias("width")).count()
-    width, row_count = lengths.orderBy(F.desc("count"), F.desc("width")).first() or (0, 0)
-    usable = usable.where(F.size("embedding") == width)
-    means = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col").alias("mean")).toArrow()
+    usable = _usable(vectors)
+    components = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col"), F.count("*"))
+    _, sums, counts = components.toArrow().sort_by("pos").to_pydict().values()
+    row_count = max(counts, default=0)
     # Rounding hides the order in which the tasks' sums were added, so that reruns give the same codes.
-    centre = np.array([float(f"{mean:.6g}") for mean in means.sort_by("pos")["mean"].to_pylist()])
-    rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, width)))
-    quantiser = Quantiser(centre, rotation)
-    coded = usable.withColumn("code", quantiser.encode("embedding")).select("vec_id", "embedding", "code.*")
-    return BitIndex(checkpoint(coded), row_count, quantiser)
+    centre = np.array([float(f"{total / row_count:.6g}") for total in sums] or [0.0])
+    quantiser = Quantiser(centre, random_rotation(len(centre), seed))
+
+    blocks = max(_MIN_BLOCKS, math.ceil(row_count * len(centre) / BLOCK_COMPONENTS))
+    by_id = Window.partitionBy("block").orderBy("vec_id", "embedding")
+    placed = (
+        usable.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
+        .withColumn("is_repeat", F.lag("vec_id").over(by_id).eqNullSafe(F.col("vec_id")))
+        .where("NOT is_repeat")
+        .withColumns({"place": F.row_number().over(by_id) - 1, "code": quantiser.encode("embedding")})
+    )
+    return BitIndex(checkpoint(placed.select("vec_id", "embedding", "code.*", "block", "place")), row_count, quantiser)
 
 
-def search(index: BitIndex, queries: DataFrame, k: int, deviations: float = 2.5) -> DataFrame:
+def search(index: BitIndex, queries: DataFrame, k: int, deviations: float = 1.5) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest vectors found for each query ``vec_id, embedding``.
 
     ``score`` is the exact inner product in double precision, and ties go to the smaller id. A query never finds
-    its own id, and finds all others if they are fewer than ``k``. A neighbour is missed only if its estimate is
-    over ``deviations`` standard errors too low. Queries are screened like the rows of :func:`build_index`; without
-    any, or with an empty index, the result is empty.
+    its own id, and finds all others if they are fewer than ``k``. A neighbour is missed only if some estimate is off
+    by over ``deviations`` standard errors. Queries are screened like the rows of :func:`build_index`, and may have
+    any length; without any, or with an empty index, the result is empty.
 
-    Every block of queries meets every block of the index in a task of bounded size. The index's blocks follow from
-    its rows alone, so the result doesn't depend on the cluster.
+    Every block of queries meets every block of codes in a task of bounded size. The blocks of codes follow from the
+    index alone, so the result doesn't depend on the cluster.
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")
     spark, quantiser = queries.sparkSession, index.quantiser
     width = len(quantiser.centre)
-    queries, query_count = measured_checkpoint(_usable(queries).where(F.size("embedding") == width), F.count("*"))
-    row_blocks = max(1, math.ceil(index.row_count * width / BLOCK_COMPONENTS))
-    query_blocks = math.ceil(
-        max(query_count * width / BLOCK_COMPONENTS, 2 * spark.sparkContext.defaultParallelism / row_blocks)
-    )
+    distinct = _usable(queries).groupBy("vec_id").agg(F.slice(F.min("embedding"), 1, width).alias("embedding"))
+    queries, query_count = measured_checkpoint(distinct, F.count("*"))
+    code_blocks = max(1, math.ceil(index.row_count * math.ceil(width / 64) / BLOCK_WORDS))
+    query_blocks = math.ceil(max(query_count / BLOCK_QUERIES, spark.sparkContext.defaultParallelism / code_blocks))
 
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        return (
-            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-            .repartition(task_count(spark), "row_block", "query_block")
-            .groupBy("row_block", "query_block")
-        )
+    # Of a vector's copies only the first can be anyone's neighbours. One more is needed, as one may be the query.
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), *_CODE_FIELDS).orderBy("vec_id"))
+    codes = index.rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("embedding", "copy_no")
+    choose = partial(quantiser.candidates, k=k + 1, deviations=deviations)
+    candidates = apply_to_tiles(codes, code_blocks, queries, query_blocks, choose, _CANDIDATES)
 
     found = (
-        tiled(index.rows, "row_block", row_blocks, "query_block", query_blocks)
-        .cogroup(tiled(queries, "query_block", query_blocks, "row_block", row_blocks))
-        .applyInArrow(
-            lambda block, asking: quantiser.search_tile(block, asking, k, deviations),
-            "query_id long, vec_id long, score double",
-        )
+        candidates.unionByName(index.rows.select("vec_id", "embedding", "block"), allowMissingColumns=True)
+        .repartition(task_count(spark), "block")
+        .sortWithinPartitions("block", F.col("places").isNotNull())
+        .mapInArrow(partial(quantiser.rerank, k=k), "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -143,24 +170,34 @@ def search(index: BitIndex, queries: DataFrame, k: int, deviations: float = 2.5)
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     not_zero = F.exists("embedding", lambda component: component != 0)
-    usable = typed.where(F.col("vec_id").isNotNull() & finite & not_zero)
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-
-def _rerank(
-    vectors: np.ndarray, target: np.ndarray, estimates: np.ndarray, margins: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Score the most promising vectors exactly, then all whose upper bound reaches the k-th of those scores."""
-    chosen = estimates > -np.inf
-    probe_count = _PROBES_PER_NEIGHBOUR * k
-    if len(vectors) > probe_count:
-        probes = np.argpartition(estimates, -probe_count)[-probe_count:]
-        chosen = estimates + margins >= np.partition(vectors[probes] @ target, -k)[-k]
-        chosen[probes] = True
-    candidates = np.flatnonzero(chosen)
+    return typed.where(F.col("vec_id").isNotNull() & is_finite("embedding") & not_zero)
+
+
+def _reached_by(values: np.ndarray, k: int) -> float:
+    """A value that ``k`` of them reach, as high as is cheap to find: the k-th among the maxima of many groups."""
+    groups = _GROUPS_PER_NEIGHBOUR * k
+    whole = len(values) - len(values) % groups
+    maxima = np.append(values[:whole].reshape(-1, groups).max(axis=0, initial=-np.inf), values[whole:])
+    return np.partition(maxima, -k)[-k]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """The stretches of rows that agree in their block and in being queries, each with those two."""
+    for batch in batches:
+        keys = 2 * batch["block"].to_numpy().astype(np.int64) + np.asarray(batch["places"].is_valid())
+        for start, end in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(batch)]):
+            yield divmod(keys[start], 2), batch[start:end]
+
+
+def _best(
+    ids: np.ndarray, vectors: np.ndarray, query_id: int, target: np.ndarray, places: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    places = places[ids[places] != query_id]
     # Summed row by row, as a matrix product may round equal vectors differently.
-    scores = (vectors[candidates] * target).sum(axis=1)
+    scores = np.einsum("ij,j->i", vectors.take(places, axis=0), target)
+    if len(places) > k:
+        leading = scores >= np.partition(scores, -k)[-k]
+        places, scores = places[leading], scores[leading]
     best = np.argsort(-scores, kind="stable")[:k]
-    return candidates[best], scores[best]
+    return np.full(len(best), query_id), ids[places[best]], scores[best]
