@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, records
 from tests.llm.corpora import ODD_TEXTS, prose, runs_python
+from wattloom.llm import chat
 from wattloom.llm.chat import ChatTemplate, format_conversations
 from wattloom.llm.chat_audit import read_back
 from wattloom.llm.tables import SCHEMAS
@@ -88,6 +89,21 @@ def test_long_conversations_are_cut_into_parts(frame, tiny_groups):
     assert_same_rows(read_back(formatted).drop("formatted_chars", "status"), expected)
 
 
+def test_few_but_huge_turns_are_cut_by_their_bytes(frame, monkeypatch):
+    monkeypatch.setattr(chat, "PART_BYTES", 1000)
+    talk = [(ROLES[initial], str(turn % 10) * 300) for turn, initial in enumerate("ua" * 8)]
+    formatted = format_conversations(frame(TURNS, [(1, turn, *said) for turn, said in enumerate(talk * 4)]))
+    parts = records(formatted)
+    assert max(len(part["segments"]) for part in parts) <= 3 * 4
+    assert {(part["parts"], part["status"]) for part in parts} == {(len(parts), "complete")}
+    assert_same_rows(read_back(formatted).drop("formatted_chars", "status"), [plain_digests(1, talk * 4)])
+
+
+def test_ordinary_conversations_are_shuffled_once(frame, capsys):
+    read_back(format_conversations(frame(TURNS, [(1, 0, "user", "Hi"), (2, 0, "user", "Ho")]))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_template_declares_its_own_roles(frame):
     loop = {"idle": {"tool": "called"}, "called": {"user": "idle"}}
     template = ChatTemplate(transitions=loop, final_states=("idle",), trained_roles=("tool",), train_closing=True)

@@ -9,13 +9,15 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.columns import or_empty
-from wattloom.operators.ordering import SLICE, WHOLE_GROUP, slice_groups
+from wattloom.operators.ordering import POSITION, SLICE, WHOLE_GROUP, slice_groups
+from wattloom.runtime import max_group_rows
 
 COMPLETE, UNFINISHED, OUT_OF_ORDER = "complete", "unfinished", "out_of_order"
+PART_BYTES = 8 * 2**20
 
 # An optional system turn, then user and assistant in turns.
 ALTERNATING_ROLES = {
@@ -96,10 +98,10 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Format rows ``conv_id, turn, role, text`` as ``conv_id, part, text, segments, status, valid_turns``.
+    """Format rows ``conv_id, turn, role, text`` as ``conv_id, part, parts, text, segments, status, valid_turns``.
 
-    ``text`` is the ``segments`` in a row. A conversation has one ``part``, number 0, unless it has more turns than
-    ``spark.wattloom.maxGroupRows``; then it is cut between turns, and the state machine is run across the parts.
+    ``text`` is the ``segments`` in a row. A conversation has one ``part``, number 0, unless it has over 8 MB or more
+    turns than ``spark.wattloom.maxGroupRows``; then it is cut between turns, and the machine runs across its ``parts``.
     ``status`` is ``complete``, ``unfinished`` if the machine stops short of a final state, or ``out_of_order``
     if it refuses a turn. ``valid_turns`` counts the turns before that. All turns are formatted whatever the status.
 
@@ -116,21 +118,25 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMP
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    sliced = slice_groups(rows, ["conversation"], order)
-    parts = sliced.rows.groupBy("conv_id", SLICE).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+    bulk = F.ceil(F.sum(F.octet_length("text")) / PART_BYTES * max_group_rows(turns.sparkSession))
+    sizes = rows.groupBy("conversation").agg(F.greatest(F.count("*"), bulk).alias("count"))
+    sliced = slice_groups(rows, ["conversation"], order, sizes=sizes)
+    rows = _cut_by_bytes(sliced.rows) if sliced.any_cut else sliced.rows
+    parts = rows.groupBy("conv_id", SLICE).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
     whole = _run(template, _outcome(F.lit(next(iter(template.transitions)))), F.col("turns.role"))
     if sliced.any_cut:
         stitched = _run_across_parts(template, parts.where(F.col(SLICE) != WHOLE_GROUP))
         parts = parts.withColumn("conversation", F.struct("conv_id")).join(stitched, ["conversation", SLICE], "left")
-        parts = parts.withColumns({"part": F.zeroifnull("part"), "outcome": F.coalesce("outcome", whole)})
+        parts = parts.fillna({"part": 0, "parts": 1}).withColumn("outcome", F.coalesce("outcome", whole))
     else:
-        parts = parts.withColumns({"part": F.lit(0), "outcome": whole})
+        parts = parts.withColumns({"part": F.lit(0), "parts": F.lit(1), "outcome": whole})
 
     state = F.col("outcome.state")
     status = F.when(state.isNull(), OUT_OF_ORDER).when(state.isin(*template.final_states), COMPLETE)
     return parts.withColumn("segments", F.flatten(F.transform("turns", template.segments))).select(
         "conv_id",
         "part",
+        "parts",
         F.concat_ws("", "segments.text").alias("text"),
         "segments",
         status.otherwise(UNFINISHED).alias("status"),
@@ -138,6 +144,15 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMP
     )
 
 
+def _cut_by_bytes(turns: DataFrame) -> DataFrame:
+    """Cut the slices of long conversations further, so that none has over ``PART_BYTES`` beyond its first turn."""
+    own_slice = ["conversation", SLICE]
+    filled = F.floor(F.sum(F.octet_length("text")).over(Window.partitionBy(own_slice).orderBy(POSITION)) / PART_BYTES)
+    cut = turns.where(F.col(SLICE) != WHOLE_GROUP).withColumn("filled", filled)
+    renumbered = cut.withColumn(SLICE, F.min(POSITION).over(Window.partitionBy(*own_slice, "filled")))
+    return turns.where(F.col(SLICE) == WHOLE_GROUP).union(renumbered.drop("filled"))
+
+
 def _outcome(state: Column, valid_turns: Column | int = 0) -> Column:
     """Where the machine stands, null once it has refused a turn, and how many turns it has taken."""
     return F.struct(state, F.lit(valid_turns)).cast("struct<state string, valid_turns long>")
@@ -169,6 +184,6 @@ def _run_across_parts(template: ChatTemplate, parts: DataFrame) -> DataFrame:
     return (
         parts.groupBy(F.struct("conv_id").alias("conversation"))
         .agg(tables.alias("tables"))
-        .withColumn("outcome", F.aggregate("tables", _outcome(states[0]), chain))
-        .select("conversation", "outcome", F.posexplode(f"tables.{SLICE}").alias("part", SLICE))
+        .withColumns({"outcome": F.aggregate("tables", _outcome(states[0]), chain), "parts": F.size("tables")})
+        .select("conversation", "outcome", "parts", F.posexplode(f"tables.{SLICE}").alias("part", SLICE))
     )

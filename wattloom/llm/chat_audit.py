@@ -14,11 +14,12 @@ def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
 
     ``turns_sha256`` covers role, line break, text and line break of every turn parsed from the text.
     ``loss_sha256`` covers the unescaped segments under the mask. A digest can't be taken in pieces, so here,
-    unlike in the formatter, the parts of a conversation must fit in one row.
+    unlike in the formatter, the parts of a conversation must fit in one row. Only those that were cut are moved for it.
     """
     masked = F.filter("segments", lambda segment: segment["loss"])["text"]
     part = F.struct("part", "text", F.concat_ws("", masked).alias("masked"), "status")
-    whole = formatted.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    regrouped = formatted.where("parts > 1").groupBy("conv_id").agg(F.sort_array(F.collect_list(part)))
+    whole = formatted.where("parts = 1").select("conv_id", F.array(part).alias("parts")).union(regrouped)
     text = F.concat_ws("", "parts.text")
     parsed = with_columns_once(
         whole, turns=template.parse(text), trained=template.unescaped(F.concat_ws("", "parts.masked"))
