@@ -73,8 +73,10 @@ BATCH_JOBS: dict[str, Callable] = {
     "answer-requests": serving.answer_requests,
     "answer-from-feed": serving.answer_from_feed,
     "answer-formulas": serving.answer_with_formulas,
+    "answer-mixed": serving.answer_with_mixed_models,
     "explain-requests": serving.explain_requests,
     "explain-formulas": serving.explain_formulas,
+    "explain-mixed": serving.explain_mixed_models,
     "backfill": serving.backfill_predictions,
     "predict-from-readings": serving.predict_from_readings,
 }

@@ -1,12 +1,14 @@
 """Serving a cascade of models that are formulas. It needs no training, no files and no Python in any task.
 
 The registry is compiled into the plan: each level is a projection, and between levels a window passes on the
-last-known predictions. All those windows share one shuffle by site.
+last-known predictions. All those windows share one shuffle by site. Stored forests can be compiled in beside the
+formulas, and either kind may feed the other.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -14,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattloom.functions.dates import calendar_columns, weekday_cycle
+from wattloom.functions.forests import Forest
 from wattloom.functions.formulas import Formula
 from wattloom.kernels.cascade import DEFAULT, LAST_KNOWN, LIVE, runs_type
-from wattloom.operators.model_catalog import bound_models
+from wattloom.operators.model_catalog import attach_files, bound_models
 from wattloom.operators.ordering import carry_forward, slice_groups
 from wattloom.operators.planning import plan
 from wattloom.operators.scoring import BY_TIME, Scores
@@ -26,6 +29,9 @@ from wattloom.vocabulary import REQUEST_FEATURES, TEMPORAL_FEATURES
 
 log = logging.getLogger(__name__)
 
+# Compiled forests travel with the plan. This is some thirty forests of a hundred full trees of depth five.
+MAX_COMPILED_NODES = 200_000
+
 
 @dataclass(frozen=True)
 class FormulaModel:
@@ -36,7 +42,7 @@ class FormulaModel:
     level: int
     dependencies: list[str]
     inputs: list[Row]
-    formula: Formula
+    formula: Formula | Forest
 
 
 @dataclass(frozen=True)
@@ -51,34 +57,54 @@ class FormulaCascade:
 
 
 def load_formulas(
-    registry: DataFrame, defaults: DataFrame, features: tuple[str, ...] = REQUEST_FEATURES
+    registry: DataFrame,
+    defaults: DataFrame,
+    features: tuple[str, ...] = REQUEST_FEATURES,
+    *,
+    model_files: DataFrame | None = None,
+    substitutes: Mapping[str, Formula] | None = None,
 ) -> FormulaCascade:
-    """Compile the one document in a table of registries. A model without a sound ``formula`` is unavailable."""
+    """Compile the one document in a table of registries.
+
+    A model runs its own ``formula``, else the one of the ``substitutes`` for its only output if it declares all inputs
+    of that, else its forest among the ``model_files``. It is unavailable if it has none, or if that one is unsound.
+    """
     parsed = checkpoint(parse_registries(registry))
-    documents = parsed.select("registry_id", "producers", "models").take(2)
-    if len(documents) != 1 or documents[0].models is None:
-        raise ValueError("Formulas are served from exactly one readable registry.")
-    texts = {model.model_id: model.formula for model in documents[0].models if model.formula is not None}
-    bound = checkpoint(bound_models(parsed, defaults, features))
-
-    sound, runnable = [], {}
-    for model in sorted(bound.where(F.col("model_id").isin(*texts)).collect(), key=lambda model: model.ancestors):
-        formula = Formula(texts[model.model_id], tuple(item.input_name for item in model.inputs))
-        if flaw := formula.flaw(registry.sparkSession):
-            log.warning("The formula of %s is unusable: %s", model.model_id, flaw)
-            continue
-        sound.append(model.model_id)
+    document = _only_document(parsed)
+    texts = _formula_texts(document, substitutes or {})
+    model_id, bound = F.col("model_id"), bound_models(parsed, defaults, features)
+    if model_files is None:
+        bound, scorers = checkpoint(bound.withColumn("load_status", F.lit("formula_missing"))), {}
+    else:
+        stored = checkpoint(attach_files(bound, model_files))
+        bound, scorers = stored.drop("trees", "centers", "spreads"), _forests(stored.where(~model_id.isin(*texts)))
+
+    runnable = {}
+    for model in sorted(bound.where(model_id.isin(*texts, *scorers)).collect(), key=lambda model: model.ancestors):
+        if model.model_id in texts:
+            formula = Formula(texts[model.model_id], _input_names(model))
+            if flaw := formula.flaw(registry.sparkSession):
+                log.warning("The formula of %s is unusable: %s", model.model_id, flaw)
+                continue
+            scorers[model.model_id] = formula
         if not model.on_cycle:
             level = max((runnable[source].level + 1 for source in model.dependencies if source in runnable), default=0)
             runnable[model.model_id] = FormulaModel(
-                model.model_id, len(runnable), level, model.dependencies, model.inputs, formula
+                model.model_id, len(runnable), level, model.dependencies, model.inputs, scorers[model.model_id]
             )
 
-    model_id = F.col("model_id")
-    status = F.when(model_id.isin(sound), "loaded").when(model_id.isin(*texts), "formula_unusable")
-    models = bound.withColumns({"load_status": status.otherwise("formula_missing"), "loadable": model_id.isin(sound)})
+    is_sound = model_id.isin(*scorers)
+    status = F.when(is_sound, "loaded").when(model_id.isin(*texts), "formula_unusable").otherwise(F.col("load_status"))
+    models = bound.withColumns({"load_status": status, "loadable": is_sound})
     by_level = dict(sorted(runnable.items(), key=lambda entry: entry[1].level))
-    return FormulaCascade(documents[0].registry_id, documents[0].producers, by_level, models, features)
+    return FormulaCascade(document.registry_id, document.producers, by_level, models, features)
+
+
+def formulas_by_output(registry: DataFrame) -> dict[str, Formula]:
+    """The formula that answers for each output of the one document in a table of registries."""
+    document = _only_document(parse_registries(registry))
+    formulas = {m.model_id: Formula(m.formula, _input_names(m)) for m in document.models if m.formula is not None}
+    return {output: formulas[producer] for output, producer in document.producers.items() if producer in formulas}
 
 
 def score_requests(requests: DataFrame, cascade: FormulaCascade) -> Scores:
@@ -106,6 +132,39 @@ def score_requests(requests: DataFrame, cascade: FormulaCascade) -> Scores:
     return Scores(rows.select("request_id", "site_id", registry_id, "outputs", finished), cascade.models)
 
 
+def _only_document(parsed: DataFrame) -> Row:
+    documents = parsed.select("registry_id", "producers", "models").take(2)
+    if len(documents) != 1 or documents[0].models is None:
+        raise ValueError("Formulas are served from exactly one readable registry.")
+    return documents[0]
+
+
+def _input_names(model: Row) -> tuple[str, ...]:
+    return tuple(item.input_name for item in model.inputs)
+
+
+def _formula_texts(document: Row, substitutes: Mapping[str, Formula]) -> dict[str, str]:
+    """By model id. All outputs of a model share one value, so a model with several takes no substitute."""
+    offered = {producer: substitutes.get(output) for output, producer in document.producers.items()}
+    texts = {}
+    for model in document.models:
+        substitute = offered.get(model.model_id)
+        if model.formula is not None:
+            texts[model.model_id] = model.formula
+        elif substitute and len(model.outputs) == 1 and set(substitute.input_names) <= set(_input_names(model)):
+            texts[model.model_id] = substitute.text
+    return texts
+
+
+def _forests(stored: DataFrame) -> dict[str, Forest]:
+    """The loadable ones by model id. Their nodes are counted before any is fetched."""
+    loadable = stored.where("loadable").select("model_id", "trees", "centers", "spreads")
+    nodes = loadable.agg(F.sum(F.size(F.flatten("trees")))).first()[0] or 0
+    if nodes > MAX_COMPILED_NODES:
+        raise ValueError(f"Forests of {nodes} nodes are too large to compile. Serve them without formulas.")
+    return {model_id: Forest(*content) for model_id, *content in loadable.collect()}
+
+
 def _graph_columns(cascade: FormulaCascade) -> dict[str, Column]:
     """What planning needs to know of the registry, as constants."""
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ from wattloom.runtime import checkpoint, concurrently
 from wattloom.sources.registries import MODEL_KEY, comfort_formulas, parse_registries
 
 TOP_INPUTS = 3
+# The library's formulas for these outputs only pass a sensor's value on, so they never take the place of a forest.
+MEASURED_OUTPUTS = ("predicted_occupancy", "predicted_temperature", "predicted_humidity")
+
+# Some requests' scores, and the cascades that gave them.
+_Served = tuple[scoring.Scores, scoring.Cascades | formula_scoring.FormulaCascade]
 
 
 def answer_requests(
@@ -33,7 +40,7 @@ def answer_requests(
     out = JobOutput(output, prediction_requests, registries, model_files, fallback_defaults)
     features = scoring.request_features(prediction_requests)
     cascades = scoring.load_cascades(registries, model_files, fallback_defaults, features)
-    return _write_answers(out, scoring.score_requests(prediction_requests, cascades, with_inputs=True), cascades.models)
+    return _write_answers(out, (scoring.score_requests(prediction_requests, cascades, with_inputs=True), cascades))
 
 
 def answer_from_feed(
@@ -69,8 +76,7 @@ def answer_with_formulas(
     ``unproduced_outputs`` that were asked for.
     """
     out = JobOutput(output, prediction_requests, fallback_defaults, formula_registry)
-    cascade = _formulas(prediction_requests, fallback_defaults, formula_registry)
-    return _write_answers(out, formula_scoring.score_requests(prediction_requests, cascade), cascade.models)
+    return _write_answers(out, _serve_formulas(prediction_requests, fallback_defaults, formula_registry))
 
 
 def explain_formulas(
@@ -78,13 +84,38 @@ def explain_formulas(
 ) -> JobOutput:
     """Write the ``explanations`` of all formulas in each request's chain: every input, ranked by its contribution."""
     out = JobOutput(output, prediction_requests, fallback_defaults, formula_registry)
-    cascade = _formulas(prediction_requests, fallback_defaults, formula_registry)
-    attributed = attribute_formulas(formula_scoring.score_requests(prediction_requests, cascade), cascade)
-    explained = explanations.ranked_inputs(attributed).select(
-        "request_id", "model_id", "input_pos", "input_name", "input_value", "background", "contribution", "place"
-    )
-    out.write("explanations", explained, explained_runs=F.count_if(F.col("place") == 1))
-    return out
+    return _write_explanations(out, _serve_formulas(prediction_requests, fallback_defaults, formula_registry))
+
+
+def answer_with_mixed_models(
+    prediction_requests: DataFrame,
+    registries: DataFrame,
+    model_files: DataFrame,
+    fallback_defaults: DataFrame,
+    output: str,
+    formula_registry: DataFrame | None = None,
+) -> JobOutput:
+    """Answer every request, running the shared registries as one cascade of forests and formulas each.
+
+    A shared model runs a formula if it states one, or if the ``formula_registry`` has one for its output whose inputs
+    it declares. By default those are the library's for CO2, lighting, comfort, setpoint and air quality, which a forest
+    can only imitate. A site's own registries run their forests. Writes the same tables as plain serving does.
+    """
+    inputs = prediction_requests, registries, model_files, fallback_defaults, formula_registry
+    return _write_answers(JobOutput(output, *inputs), *_serve_mixed(*inputs))
+
+
+def explain_mixed_models(
+    prediction_requests: DataFrame,
+    registries: DataFrame,
+    model_files: DataFrame,
+    fallback_defaults: DataFrame,
+    output: str,
+    formula_registry: DataFrame | None = None,
+) -> JobOutput:
+    """Write the ``explanations`` of mixed cascades: forests and formulas alike, relative to their average input."""
+    inputs = prediction_requests, registries, model_files, fallback_defaults, formula_registry
+    return _write_explanations(JobOutput(output, *inputs), *_serve_mixed(*inputs))
 
 
 def explain_requests(
@@ -153,23 +184,70 @@ def predict_from_readings(
     return out
 
 
-def _formulas(requests: DataFrame, defaults: DataFrame, registry: DataFrame | None) -> formula_scoring.FormulaCascade:
+def _serve_formulas(requests: DataFrame, defaults: DataFrame, registry: DataFrame | None) -> _Served:
     registry = comfort_formulas(requests.sparkSession) if registry is None else registry
-    return formula_scoring.load_formulas(registry, defaults, scoring.request_features(requests))
+    cascade = formula_scoring.load_formulas(registry, defaults, scoring.request_features(requests))
+    return formula_scoring.score_requests(requests, cascade), cascade
+
+
+def _serve_mixed(
+    requests: DataFrame, registries: DataFrame, files: DataFrame, defaults: DataFrame, formulas: DataFrame | None
+) -> list[_Served]:
+    """Each shared registry gets a plan of its own. The sites' registries grow with the fleet, so they stay data."""
+    spark, features, registry_id = requests.sparkSession, scoring.request_features(requests), F.col("registry_id")
+    substitutes = formula_scoring.formulas_by_output(comfort_formulas(spark) if formulas is None else formulas)
+    if formulas is None:
+        substitutes = {output: formula for output, formula in substitutes.items() if output not in MEASURED_OUTPUTS}
+    shared = parse_registries(registries.where(F.isnull("site_id"))).select("registry_id", "readable").collect()
+    shared_ids = [registry.registry_id for registry in shared if registry.readable]
+
+    def compiled(chosen: Column) -> _Served:
+        cascade = formula_scoring.load_formulas(
+            registries.where(chosen), defaults, features, model_files=files.where(chosen), substitutes=substitutes
+        )
+        return formula_scoring.score_requests(requests.where(chosen), cascade), cascade
+
+    def as_data(chosen: Column) -> _Served:
+        cascades = scoring.load_cascades(registries.where(chosen), files, defaults, features)
+        return scoring.score_requests(requests.where(chosen), cascades, with_inputs=True), cascades
+
+    work = [partial(compiled, registry_id == shared_id) for shared_id in shared_ids]
+    return concurrently(spark, [partial(as_data, ~registry_id.isin(shared_ids)), *work])
+
+
+def _write_explanations(out: JobOutput, *served: _Served) -> JobOutput:
+    def explain(scores: scoring.Scores, cascade: scoring.Cascades | formula_scoring.FormulaCascade) -> DataFrame:
+        is_compiled = isinstance(cascade, formula_scoring.FormulaCascade)
+        attributed = attribute_formulas(scores, cascade) if is_compiled else explanations.against_average_input(scores)
+        return explanations.ranked_inputs(attributed).select(
+            "request_id", "model_id", "input_pos", "input_name", "input_value", "background", "contribution", "place"
+        )
+
+    parts = concurrently(served[0][0].rows.sparkSession, [partial(explain, *part) for part in served])
+    out.write("explanations", _union(parts), explained_runs=F.count_if(F.col("place") == 1))
+    return out
 
 
-def _write_answers(out: JobOutput, scores: scoring.Scores, models: DataFrame) -> JobOutput:
-    unloadable = models.where(~F.col("loadable")).select(*MODEL_KEY, "load_status")
-    scored = checkpoint(scores.rows)
+def _write_answers(out: JobOutput, *served: _Served) -> JobOutput:
+    def store(scores: scoring.Scores) -> scoring.Scores:
+        return replace(scores, rows=checkpoint(scores.rows))
+
+    parts = concurrently(served[0][0].rows.sparkSession, [partial(store, scores) for scores, _ in served])
+    unloadable = (cascade.models.where(~F.col("loadable")).select(*MODEL_KEY, "load_status") for _, cascade in served)
+    unproduced = (answers.unproduced_outputs(scores.rows) for scores in parts)
     with out.side_by_side() as write:
-        write("predictions", answers.by_model(scored), **_status_counts())
-        write("fallbacks", answers.fallback_log(replace(scores, rows=scored)), fallbacks=F.count("*"))
-        write("unloadable_models", unloadable, unloadable_models=F.count("*"))
-        write("unproduced_outputs", answers.unproduced_outputs(scored), unproduced_outputs=F.count("*"))
+        write("predictions", _union(answers.by_model(scores.rows) for scores in parts), **_status_counts())
+        write("fallbacks", _union(map(answers.fallback_log, parts)), fallbacks=F.count("*"))
+        write("unloadable_models", _union(unloadable), unloadable_models=F.count("*"))
+        write("unproduced_outputs", _union(unproduced), unproduced_outputs=F.count("*"))
     out.warn_if("unloadable_models", "%d models can't be loaded; their consumers used fallbacks")
     out.warn_if("unproduced_outputs", "%d wanted outputs have no model")
     return out
 
 
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second), tables)
+
+
 def _status_counts() -> dict[str, Column]:
     return {status: F.count_if(F.col("status") == status) for status in ("complete", "degraded", "unavailable")}

@@ -64,6 +64,18 @@ def explain_formula_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.explain_formulas(*inputs, scratch_folder(spark, "explanations"))["explanations"]
 
 
+def score_mixed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model that each request reaches, with exact formulas in place of the shared forests that imitate them."""
+    inputs = read_tables(spark, data_dir, "prediction_requests", *_MODEL_TABLES)
+    return serving.answer_with_mixed_models(*inputs, scratch_folder(spark, "answers"))["predictions"]
+
+
+def explain_mixed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input's Shapley value and rank in every run of those cascades, on one scale for forests and formulas."""
+    inputs = read_tables(spark, data_dir, "prediction_requests", *_MODEL_TABLES)
+    return serving.explain_mixed_models(*inputs, scratch_folder(spark, "explanations"))["explanations"]
+
+
 def format_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each wanted output, with a display text in its unit."""
     return answers.displayed(scoring.score_requests(*_requests_and_cascades(spark, data_dir)).rows)
