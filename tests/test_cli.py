@@ -64,7 +64,7 @@ def test_csv_files_are_picked_up_as_they_arrive(spark, run, odd_dir, tmp_path):
         for file in arrived:
             write_file(tmp_path / "exports" / str(file["site_id"]) / file["file_path"], file["csv_text"])
         run("stream-exports", "--exports", tmp_path / "exports")
-    events = spark.read.parquet(str(tmp_path / "stream-exports" / "events"))
+    events = spark.read.parquet(str(tmp_path / "stream-exports" / "events")).drop("batch_id")
     assert_same_rows(events, run_sql(odd_dir, ingest_sql.INGEST_SERIES_FILES))
 
 

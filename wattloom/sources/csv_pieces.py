@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.runtime import scratch_table
-from wattloom.sources.files import file_columns, scanned_path
+from wattloom.sources.files import as_pattern, file_columns, scanned_path
 
 RANGE_START = "range_start"
 SKIPPED_LINES = "skipped_lines"
 PIECE_LINES = 1_000
 
 
-def read_csv_pieces(spark: SparkSession, folder: str, over_bytes: int) -> DataFrame:
+def read_csv_pieces(spark: SparkSession, folder: str, over_bytes: int, paths: list[str] | None = None) -> DataFrame:
     """The CSV files under ``folder`` beyond a size, as ``file_id, site_id, file_path`` and pieces of their ``text``.
 
     A piece is a small file of its own: the header, and a stretch of the lines after it. ``skipped_lines`` lie between
-    the two, and ``range_start`` names the byte range that the piece was read in.
+    the two, and ``range_start`` names the byte range that the piece was read in. Given some full ``paths``, only those
+    files are read, and the folder isn't listed.
 
     Spark cuts a file into ranges at line ends. Each is numbered by the task that reads it, and a prefix sum over one
     row per range tells where it starts in the file. The header reaches the later ranges by the same join.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    source = folder if paths is None else list(map(as_pattern, paths))
+    lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     numbered = lines.where(F.col("_metadata.file_size") > over_bytes).select(
         scanned_path().alias("path"),
         F.col("_metadata.file_block_start").alias(RANGE_START),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from itertools import chain, count
 
@@ -112,11 +113,17 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str, *, streamin
     )
 
 
-def read_text_files(
-    spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False, max_bytes: int | None = None
-) -> DataFrame:
-    """The :func:`file_columns` and ``text`` of the non-empty UTF-8 files under ``folder`` that match, up to a size."""
-    files = read_whole_files(spark, folder, pattern, streaming=streaming)
+def read_text_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The :func:`texts_of` all non-empty UTF-8 files under ``folder`` whose name matches."""
+    return texts_of(read_whole_files(spark, folder, pattern), folder)
+
+
+def texts_of(files: DataFrame, folder: str) -> DataFrame:
+    """The :func:`file_columns` and ``text`` of some whole files from under ``folder``."""
     text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("text")
-    chosen = files if max_bytes is None else files.where(F.col("length") <= max_bytes)
-    return chosen.select(*file_columns(spark, folder, F.col("path")), text)
+    return files.select(*file_columns(files.sparkSession, folder, F.col("path")), text)
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

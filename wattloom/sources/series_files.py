@@ -10,7 +10,7 @@ from wattloom.functions.projection import let, with_columns_once
 from wattloom.functions.text import parse_number, parse_time, split_cells
 from wattloom.runtime import task_count, use_all_cores
 from wattloom.sources.csv_pieces import RANGE_START, SKIPPED_LINES, read_csv_pieces
-from wattloom.sources.files import ONLY_SITE, read_text_files, read_whole_files
+from wattloom.sources.files import ONLY_SITE, file_columns, read_whole_files, texts_of
 from wattloom.vocabulary import DEVICE
 
 # Header names in order of preference. Names with the suffix are value columns of last resort.
@@ -35,6 +35,7 @@ EVENT_COLUMNS = [
 WHOLE_FILE_BYTES = 8 * 2**20
 
 _SERIES_COLUMNS = ["series_id", "site_id", "entity_id", "entity_type", "property_name", "unit_code"]
+_UNREAD = "unread"
 _BLOCK_LINES = 1_000
 _LONG_FILE_BYTES = 50_000
 
@@ -42,16 +43,25 @@ _LONG_FILE_BYTES = 50_000
 def read_export_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """CSV exports, in one folder per site id or all of one building, as the ``series_files`` table.
 
-    A batch job reads files of over 8 MB by byte range. They then come as many rows, each a piece with the header,
-    which all functions of this module take like the whole file.
+    Files of over 8 MB are read by byte range. They then come as many rows, each a piece with the header, which all
+    functions of this module take like the whole file. A stream only names such files, for :func:`with_large_files`.
     """
-    if streaming or read_whole_files(spark, folder, "*.csv").where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
-        files = read_text_files(spark, folder, "*.csv", streaming=streaming)
-    else:
-        whole = read_text_files(spark, folder, "*.csv", max_bytes=WHOLE_FILE_BYTES)
-        as_pieces = whole.withColumns({RANGE_START: F.lit(0), SKIPPED_LINES: F.lit(0)})
-        files = as_pieces.unionByName(read_csv_pieces(spark, folder, WHOLE_FILE_BYTES))
-    return files.withColumnRenamed("text", "csv_text").fillna({"site_id": ONLY_SITE})
+    files, is_large = read_whole_files(spark, folder, "*.csv", streaming=streaming), F.col("length") > WHOLE_FILE_BYTES
+    whole, large = _as_exports(texts_of(files.where(~is_large), folder)), files.where(is_large)
+    if streaming:
+        unread = F.struct(F.lit(folder).alias("folder"), "path").alias(_UNREAD)
+        named = _as_exports(large.select(*file_columns(spark, folder, F.col("path")), unread))
+        return whole.unionByName(named, allowMissingColumns=True)
+    return whole if large.isEmpty() else _with_pieces(whole, folder)
+
+
+def with_large_files(batch: DataFrame) -> DataFrame:
+    """A batch of a stream of exports, with the pieces of those files that the stream has only named."""
+    if _UNREAD not in batch.columns:
+        return batch
+    unread = batch.where(F.isnotnull(_UNREAD)).select(f"{_UNREAD}.*").collect()
+    whole = batch.where(F.isnull(_UNREAD)).drop(_UNREAD)
+    return _with_pieces(whole, unread[0].folder, [file.path for file in unread]) if unread else whole
 
 
 def describe_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -169,6 +179,15 @@ def initial_values(catalog: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _as_exports(files: DataFrame) -> DataFrame:
+    return files.withColumnRenamed("text", "csv_text").fillna({"site_id": ONLY_SITE})
+
+
+def _with_pieces(whole: DataFrame, folder: str, paths: list[str] | None = None) -> DataFrame:
+    pieces = _as_exports(read_csv_pieces(whole.sparkSession, folder, WHOLE_FILE_BYTES, paths))
+    return whole.withColumns({RANGE_START: F.lit(0), SKIPPED_LINES: F.lit(0)}).unionByName(pieces)
+
+
 def _has_pieces(files: DataFrame) -> bool:
     return RANGE_START in files.columns
 

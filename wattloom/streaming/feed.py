@@ -20,8 +20,8 @@ from wattloom.sources import series_files as exports
 from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_day, by_site
 from wattloom.sources.notifications import entity_json, notification_json
 from wattloom.streaming.closing import DAY_COLUMNS, ClosingDays
-from wattloom.streaming.job import Step, StreamJob, append, each_row_once, in_batches, maintain
-from wattloom.streaming.progress import ACCEPTED, FAILED, SKIPPED, Counts, observed, reading_outcome, tally
+from wattloom.streaming.job import Step, StreamJob, each_row_once, in_batches, maintain
+from wattloom.streaming.progress import ACCEPTED, FAILED, SKIPPED, Counts, counting, observed, reading_outcome, tally
 from wattloom.vocabulary import POWER_PROPERTY
 
 # The exports hold means of 684-minute buckets, counted from 04:00 wall time on 1 January 1970.
@@ -33,11 +33,17 @@ def export_events(series_files: DataFrame, series_catalog: DataFrame, output: st
     """Append the typed ``events`` of every arriving CSV export, each file exactly once.
 
     The progress log counts lines: one with an empty value is skipped, and any other that gives no event has failed.
+    A large file in a folder of exports is read by byte range, so no task holds it whole.
     """
+    events = AppendTable(series_files.sparkSession, f"{output}/events")
     reason = F.col("reason")
     outcome = F.when(reason.isNull(), ACCEPTED).when(reason == "empty_value", SKIPPED).otherwise(FAILED)
-    lines = observed(exports.parse_lines(series_catalog, series_files), outcome)
-    return append(exports.events(lines), output, "events")
+
+    def load(batch: DataFrame, batch_id: int) -> Counts:
+        lines = exports.parse_lines(series_catalog, exports.with_large_files(batch))
+        return counting(lines, outcome, lambda counted: events.write(exports.events(counted), batch_id))
+
+    return in_batches(series_files, output, load, events.read)
 
 
 def latest_state(readings: DataFrame, output: str) -> StreamJob:

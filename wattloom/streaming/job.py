@@ -77,14 +77,6 @@ def maintain(aggregates: DataFrame, keys: list[str], output: str, name: str) ->
     return StreamJob(writer, table.read, ProgressLog(spark, output), is_observed=True)
 
 
-def append(rows: DataFrame, output: str, name: str) -> StreamJob:
-    """Append an observed stream to the table ``name``. The file sink's log makes every row appear exactly once."""
-    spark, folder = rows.sparkSession, f"{output}/{name}"
-    writer = _checkpointed(rows, output).format("parquet").option("path", folder)
-    read = partial(spark.read.schema(rows.schema).parquet, folder)
-    return StreamJob(writer, read, ProgressLog(spark, output), is_observed=True)
-
-
 def each_row_once(spark: SparkSession, id_column: str, time_column: str, output: str, process: Step) -> Step:
     """A step that hands ``process`` the rows of each batch whose id it has not seen, in whatever order they come.
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
@@ -59,6 +59,13 @@ def counted_checkpoint(rows: DataFrame, outcome: Column) -> tuple[DataFrame, Cou
     return stored, dict(zip(OUTCOMES, counts))
 
 
+def counting(rows: DataFrame, outcome: Column, action: Callable[[DataFrame], object]) -> Counts:
+    """Hand the rows to an ``action`` that runs them once, and give their :func:`tally` from that pass."""
+    observation = Observation()
+    action(rows.observe(observation, *_counts(outcome)))
+    return dict.fromkeys(OUTCOMES, 0) | observation.get
+
+
 def observed(stream: DataFrame, outcome: Column) -> DataFrame:
     """A stream whose outcomes Spark counts on the way, for a :class:`ProgressRecorder`."""
     return stream.observe(_OBSERVATION, *_counts(outcome))
