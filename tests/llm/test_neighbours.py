@@ -5,9 +5,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, records, stored_records
 from wattloom.llm import neighbours, queries
+from wattloom.llm.gap_lists import from_gaps, to_gaps
 from wattloom.llm.neighbours import build_index, search
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -79,3 +82,23 @@ def test_every_query_is_answered_whatever_its_length(frame):
 def test_nothing_to_find(frame, rows):
     table = frame(VECTORS, rows)
     assert search(build_index(table), table, 5).collect() == []
+
+
+@given(st.lists(st.sampled_from([1, 2, 254, 255, 256, 257, 510, 511, 70_000])))
+def test_places_survive_as_gaps(steps):
+    places = np.cumsum(steps, dtype=np.int32) - 1
+    assert from_gaps(to_gaps(places)).tolist() == places.tolist()
+
+
+def test_a_dense_list_takes_a_byte_a_place():
+    assert len(to_gaps(np.arange(0, 14_000, 14))) == 1000
+
+
+def test_single_precision_is_stored_as_it_is_and_scored_in_double(frame):
+    matrix = np.random.default_rng(11).normal(size=(200, 9)).astype(np.float32)
+    wide = frame(VECTORS, list(enumerate(matrix.tolist())))
+    narrow = wide.withColumn("embedding", wide["embedding"].cast("array<float>"))
+    index, expected = build_index(narrow), search(build_index(wide), wide, 3).toArrow()
+    assert dict(index.rows.dtypes)["embedding"] == "array<float>"
+    for asking in narrow, wide:
+        assert_same_rows(search(index, asking, 3), expected)

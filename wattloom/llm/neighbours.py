@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from wattloom.llm.arrays import padded_matrix, row_bytes
+from wattloom.llm.gap_lists import from_gaps, to_gaps
 from wattloom.llm.sign_codes import BitPlanes, code_words, packed, random_rotation
 from wattloom.llm.tiles import apply_to_tiles
 from wattloom.llm.vectors import is_finite
@@ -32,9 +34,6 @@ BLOCK_COMPONENTS = 2**22
 _MIN_BLOCKS = 8
 _GROUPS_PER_NEIGHBOUR = 64
 _CODE_FIELDS = ["bits", "scale", "error"]
-_CANDIDATES = pa.schema(
-    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "block": pa.int32(), "places": pa.list_(pa.int32())}
-)
 
 
 @dataclass(frozen=True)
@@ -61,22 +60,22 @@ class Quantiser:
     def candidates(self, codes: pa.Table, queries: pa.Table, k: int, deviations: float) -> pa.Table:
         """Per query and block of vectors, the ``places`` of those whose upper bound reaches the k-th lower bound.
 
-        The centre adds the same to all of a query's scores, so the estimates leave it out.
+        The centre adds the same to all of a query's scores and its length multiplies them, so the estimates leave
+        out both. The places are written as gaps.
         """
         codes = codes.sort_by([("block", "ascending"), ("place", "ascending")])
         words, scales, errors = code_words(codes["bits"]), codes["scale"].to_numpy(), codes["error"].to_numpy()
         blocks, places = codes["block"].to_numpy(), codes["place"].to_numpy()
-        asking, asked_blocks, lists = [], [], []
+        margins, asking, asked_blocks, lists = deviations * errors, [], [], []
         for number, target in enumerate(self.matrix(queries["embedding"]) @ self.rotation):
-            estimates = BitPlanes.of(target).products(words) * scales
-            margins = errors * (deviations * np.linalg.norm(target))
+            estimates = BitPlanes.of(target / (np.linalg.norm(target) or 1)).products(words) * scales
             chosen = np.flatnonzero(estimates + margins >= _reached_by(estimates - margins, k))
             firsts = np.flatnonzero(np.diff(blocks[chosen], prepend=-1))
             asking += [number] * len(firsts)
             asked_blocks += blocks[chosen[firsts]].tolist()
-            lists += np.split(places[chosen], firsts[1:])
-        asked = queries.take(asking)
-        return pa.table([asked["vec_id"], asked["embedding"], asked_blocks, lists], schema=_CANDIDATES)
+            lists += map(to_gaps, np.split(places[chosen], firsts[1:]))
+        ids, targets = queries["vec_id"].take(asking), queries["embedding"].take(asking)
+        return pa.table([ids, targets, asked_blocks, lists], schema=_candidate_schema(targets.type))
 
     def rerank(self, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
         """The best ``k`` of each list of candidates, from rows in which a block's vectors come before its queries."""
@@ -87,7 +86,7 @@ class Quantiser:
                 continue
             for _, rows in runs:
                 asked = zip(rows["vec_id"].to_numpy(), self.matrix(rows["embedding"]), rows["places"])
-                found = [_best(ids, vectors, *query, places.values.to_numpy(), k) for *query, places in asked]
+                found = [_best(ids, vectors, *query, from_gaps(places.as_py()), k) for *query, places in asked]
                 yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -156,7 +155,8 @@ def search(index: BitIndex, queries: DataFrame, k: int, deviations: float = 1.5)
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), *_CODE_FIELDS).orderBy("vec_id"))
     codes = index.rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("embedding", "copy_no")
     choose = partial(quantiser.candidates, k=k + 1, deviations=deviations)
-    candidates = apply_to_tiles(codes, code_blocks, queries, query_blocks, choose, _CANDIDATES)
+    schema = _candidate_schema(to_arrow_type(queries.schema["embedding"].dataType))
+    candidates = apply_to_tiles(codes, code_blocks, queries, query_blocks, choose, schema)
 
     found = (
         candidates.unionByName(index.rows.select("vec_id", "embedding", "block"), allowMissingColumns=True)
@@ -168,8 +168,15 @@ def search(index: BitIndex, queries: DataFrame, k: int, deviations: float = 1.5)
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _candidate_schema(vector_type: pa.DataType) -> pa.Schema:
+    return pa.schema({"vec_id": pa.int64(), "embedding": vector_type, "block": pa.int32(), "places": pa.binary()})
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """The rows that take part. Vectors of single precision stay so until a task calculates with them."""
+    ((_, given),) = vectors.select("embedding").dtypes
+    stored = given if given == "array<float>" else "array<double>"
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(stored))
     not_zero = F.exists("embedding", lambda component: component != 0)
     return typed.where(F.col("vec_id").isNotNull() & is_finite("embedding") & not_zero)
 

@@ -22,6 +22,7 @@ from wattloom.llm.url_filter import ALLOW, BLOCK, UrlRule
 from wattloom.llm.vector_codes import compress_vectors
 from wattloom.operators.lookup import USES, Lookup
 from wattloom.runtime import checkpoint, scratch_folder
+from wattloom.sources.tables import table_location
 
 MIN_QUALITY_SCORE = 0.3
 SHARDS = 8
@@ -98,8 +99,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty nearest of all embeddings to each one whose id is divisible by twenty."""
-    vectors = read_table(spark, data_dir, "embeddings")
+    """The twenty nearest of all embeddings to each one whose id is divisible by twenty.
+
+    The vectors are read in the precision that they are stored in, which halves their shuffles if that is single.
+    """
+    vectors = spark.read.parquet(table_location(data_dir, "embeddings"))
     asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
     return neighbours.search(neighbours.build_index(vectors), asking, NEIGHBOURS)
 
