@@ -27,7 +27,9 @@ def empty_dir(tmp_path_factory) -> str:
         training.train_discovered_room_models,
         streams.stream_bucket_means,
         serving.explain_predictions,
+        serving.score_mixed_models,
         streams.export_notifications,
+        streams.stream_series_files,
     ],
 )
 def test_no_rows(spark, empty_dir, query):
