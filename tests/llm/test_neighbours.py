@@ -102,3 +102,9 @@ def test_single_precision_is_stored_as_it_is_and_scored_in_double(frame):
     assert dict(index.rows.dtypes)["embedding"] == "array<float>"
     for asking in narrow, wide:
         assert_same_rows(search(index, asking, 3), expected)
+
+
+def test_indexing_moves_the_vectors_once(frame, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "checkpoint", lambda rows: rows)
+    build_index(frame(VECTORS, [(0, [1.0]), (1, [2.0])])).rows.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1

@@ -126,9 +126,11 @@ def build_index(vectors: DataFrame, seed: int = 0) -> BitIndex:
         usable.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
         .withColumn("is_repeat", F.lag("vec_id").over(by_id).eqNullSafe(F.col("vec_id")))
         .where("NOT is_repeat")
-        .withColumns({"place": F.row_number().over(by_id) - 1, "code": quantiser.encode("embedding")})
+        .withColumn("place", F.row_number().over(by_id) - 1)
     )
-    return BitIndex(checkpoint(placed.select("vec_id", "embedding", "code.*", "block", "place")), row_count, quantiser)
+    # Encoding comes last. Between the two windows it would hide their partitioning, and the vectors would move twice.
+    coded = placed.withColumn("code", quantiser.encode("embedding"))
+    return BitIndex(checkpoint(coded.select("vec_id", "embedding", "code.*", "block", "place")), row_count, quantiser)
 
 
 def search(index: BitIndex, queries: DataFrame, k: int, deviations: float = 1.5) -> DataFrame:
