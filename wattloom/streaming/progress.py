@@ -74,7 +74,7 @@ def observed(stream: DataFrame, outcome: Column) -> DataFrame:
 class ProgressRecorder(StreamingQueryListener):
     """Logs the :func:`observed` counts of one run of the query called ``query_name``, and then withdraws.
 
-    It serves the streams that Spark aggregates or writes by itself, whose raw batches no job sees. Spark reports a
+    It serves the streams that Spark aggregates by itself, whose raw batches no job sees. Spark reports a
     batch just after committing it, so a crash in that moment costs the entry, though never any data.
     """
 
