@@ -4,14 +4,18 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, records, stored_records
 from wattloom.llm import neighbours, queries
+from wattloom.llm.arrays import row_bytes
+from wattloom.llm.code_scan import CodeScan
 from wattloom.llm.gap_lists import from_gaps, to_gaps
 from wattloom.llm.neighbours import build_index, search
+from wattloom.llm.sign_codes import packed
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -84,14 +88,35 @@ def test_nothing_to_find(frame, rows):
     assert search(build_index(table), table, 5).collect() == []
 
 
-@given(st.lists(st.sampled_from([1, 2, 254, 255, 256, 257, 510, 511, 70_000])))
-def test_places_survive_as_gaps(steps):
-    places = np.cumsum(steps, dtype=np.int32) - 1
-    assert from_gaps(to_gaps(places)).tolist() == places.tolist()
+@pytest.mark.parametrize("width", [1, 37, 64, 512, 1000])
+def test_the_tables_give_the_products_of_the_unpacked_signs(width):
+    chance = np.random.default_rng(12)
+    signs, targets = chance.choice([-1.0, 1.0], (2100, width)), chance.normal(size=(70, width)) * 1e30
+    targets[0], targets[1] = signs[0], 0
+    scan = CodeScan(pa.chunked_array([row_bytes(packed(signs > 0))]))
+    found = np.array([products * scan.step for products in scan.products(targets)])
+    errors = found - np.array([signs @ target / (np.linalg.norm(target) or 1) for target in targets])
+    assert np.abs(errors).max() <= scan.rounding < 0.05 and errors.std() < scan.rounding / 3
+
+
+@pytest.mark.parametrize("size", [1.0, 2.0**120, 2.0**-100])
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(frame, size):
+    rows = [(n, [size, size * (n % 7) * 2.0**-30, -size]) for n in range(1, 400)]
+    index = build_index(frame("vec_id long, embedding array<float>", rows))
+    found = search(index, frame(VECTORS, [(0, [1e9, 1e9, 1e9])]), 3)
+    assert_same_rows(found.select("rank", "vec_id"), [(1, 6), (2, 13), (3, 20)])
+
+
+@given(st.lists(st.lists(st.sampled_from([1, 2, 254, 255, 256, 257, 510, 511, 70_000])), min_size=1))
+def test_places_survive_as_gaps(steps_of_lists):
+    lists = [np.cumsum(steps, dtype=np.int32) - 1 for steps in steps_of_lists]
+    written = to_gaps(np.concatenate(lists), np.cumsum([0, *map(len, lists)]))
+    assert [from_gaps(gaps).tolist() for gaps in written] == [places.tolist() for places in lists]
 
 
 def test_a_dense_list_takes_a_byte_a_place():
-    assert len(to_gaps(np.arange(0, 14_000, 14))) == 1000
+    (gaps,) = to_gaps(np.arange(0, 14_000, 14), np.array([0, 1000]))
+    assert len(gaps) == 1000
 
 
 def test_single_precision_is_stored_as_it_is_and_scored_in_double(frame):

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 # A byte of this value skips as many places. Any smaller one skips its value and then takes a place.
 _SKIP = 255
 
 
-def to_gaps(places: np.ndarray) -> bytes:
-    """The bytes for distinct ascending places, counted from 0."""
-    skips, rests = np.divmod(np.diff(places, prepend=-1) - 1, _SKIP)
-    gaps = np.full(len(places) + skips.sum(), _SKIP, np.uint8)
-    gaps[np.cumsum(skips + 1) - 1] = rests
-    return gaps.tobytes()
+def to_gaps(places: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The bytes for each list between two ``bounds``. Its places are distinct, ascending and counted from 0."""
+    steps, firsts = np.diff(places, prepend=0) - 1, bounds[bounds < len(places)]
+    steps[firsts] = places[firsts]
+    skips = steps // _SKIP
+    offsets = np.append(0, np.cumsum(skips + 1))
+    gaps = np.full(offsets[-1], _SKIP, np.uint8)
+    gaps[offsets[1:] - 1] = steps - skips * _SKIP
+    return [gaps[start:end].tobytes() for start, end in pairwise(offsets[bounds].tolist())]
 
 
 def from_gaps(content: bytes) -> np.ndarray:
-    """The places that :func:`to_gaps` was given."""
+    """The places of one of the lists that :func:`to_gaps` was given."""
     gaps = np.frombuffer(content, np.uint8)
     is_taken = gaps < _SKIP
-    return np.cumsum(gaps + is_taken, dtype=np.intp)[is_taken] - 1
+    return (gaps + is_taken).cumsum(dtype=np.intp)[is_taken] - 1

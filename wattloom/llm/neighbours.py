@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from wattloom.llm.arrays import padded_matrix, row_bytes
+from wattloom.llm.code_scan import CodeScan
 from wattloom.llm.gap_lists import from_gaps, to_gaps
-from wattloom.llm.sign_codes import BitPlanes, code_words, packed, random_rotation
+from wattloom.llm.sign_codes import packed, random_rotation
 from wattloom.llm.tiles import apply_to_tiles
 from wattloom.llm.vectors import is_finite
 from wattloom.runtime import checkpoint, measured_checkpoint, task_count
@@ -64,16 +65,18 @@ class Quantiser:
         out both. The places are written as gaps.
         """
         codes = codes.sort_by([("block", "ascending"), ("place", "ascending")])
-        words, scales, errors = code_words(codes["bits"]), codes["scale"].to_numpy(), codes["error"].to_numpy()
-        blocks, places = codes["block"].to_numpy(), codes["place"].to_numpy()
-        margins, asking, asked_blocks, lists = deviations * errors, [], [], []
-        for number, target in enumerate(self.matrix(queries["embedding"]) @ self.rotation):
-            estimates = BitPlanes.of(target / (np.linalg.norm(target) or 1)).products(words) * scales
+        scan, blocks, places = CodeScan(codes["bits"]), codes["block"].to_numpy(), codes["place"].to_numpy()
+        scales, errors = codes["scale"].to_numpy(), codes["error"].to_numpy()
+        # Only their ratios matter, and those fit in single precision whatever the lengths of the vectors.
+        steps, margins = np.float32([scales * scan.step, deviations * errors + scales * scan.rounding] / _peak(scales))
+        asking, asked_blocks, lists = [], [], []
+        for number, products in enumerate(scan.products(self.matrix(queries["embedding"]) @ self.rotation)):
+            estimates = products * steps
             chosen = np.flatnonzero(estimates + margins >= _reached_by(estimates - margins, k))
-            firsts = np.flatnonzero(np.diff(blocks[chosen], prepend=-1))
-            asking += [number] * len(firsts)
-            asked_blocks += blocks[chosen[firsts]].tolist()
-            lists += map(to_gaps, np.split(places[chosen], firsts[1:]))
+            bounds = np.flatnonzero(np.diff(blocks[chosen], prepend=-1, append=-1) != 0)
+            asking += [number] * (len(bounds) - 1)
+            asked_blocks += blocks[chosen[bounds[:-1]]].tolist()
+            lists += to_gaps(places[chosen], bounds)
         ids, targets = queries["vec_id"].take(asking), queries["embedding"].take(asking)
         return pa.table([ids, targets, asked_blocks, lists], schema=_candidate_schema(targets.type))
 
@@ -81,13 +84,10 @@ class Quantiser:
         """The best ``k`` of each list of candidates, from rows in which a block's vectors come before its queries."""
         for (_, are_queries), runs in groupby(_runs(batches), key=lambda run: run[0]):
             if not are_queries:
-                block = pa.Table.from_batches([rows for _, rows in runs]).sort_by("vec_id")
-                ids, vectors = block["vec_id"].to_numpy(), self.matrix(block["embedding"])
+                block = _VectorBlock(pa.Table.from_batches([rows for _, rows in runs]), len(self.centre))
                 continue
             for _, rows in runs:
-                asked = zip(rows["vec_id"].to_numpy(), self.matrix(rows["embedding"]), rows["places"])
-                found = [_best(ids, vectors, *query, from_gaps(places.as_py()), k) for *query, places in asked]
-                yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+                yield block.best(rows["vec_id"].to_numpy(), self.matrix(rows["embedding"]), rows["places"], k)
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Vectors as the rows of a matrix, filled up with zeros."""
@@ -199,14 +199,37 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool],
             yield divmod(keys[start], 2), batch[start:end]
 
 
-def _best(
-    ids: np.ndarray, vectors: np.ndarray, query_id: int, target: np.ndarray, places: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    places = places[ids[places] != query_id]
-    # Summed row by row, as a matrix product may round equal vectors differently.
-    scores = np.einsum("ij,j->i", vectors.take(places, axis=0), target)
-    if len(places) > k:
-        leading = scores >= np.partition(scores, -k)[-k]
-        places, scores = places[leading], scores[leading]
-    best = np.argsort(-scores, kind="stable")[:k]
-    return np.full(len(best), query_id), ids[places[best]], scores[best]
+def _peak(values: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The greatest size among some values, as a divisor for them: 1 if they are all zero."""
+    peak = np.maximum(values.max(axis, keepdims=True), -values.min(axis, keepdims=True))
+    return np.where(peak, peak, 1)
+
+
+class _VectorBlock:
+    """One block of vectors inside a task, by place and in the precision that they are stored in."""
+
+    def __init__(self, rows: pa.Table, width: int) -> None:
+        ids, precision = rows["vec_id"].to_numpy(), np.finfo(rows["embedding"].type.value_type.to_pandas_dtype())
+        by_place = ids.argsort()
+        self._ids, self._vectors = ids[by_place], padded_matrix(rows["embedding"], width, precision.dtype)[by_place]
+        # The most that rounding can move two rough scores apart, given a probe whose sizes add up to 1 or less.
+        self._doubt = 2 * (width + 2) * (precision.eps * _peak(self._vectors).item() + precision.tiny)
+
+    def best(self, query_ids: np.ndarray, targets: np.ndarray, lists: pa.Array, k: int) -> pa.RecordBatch:
+        """Each query's first ``k`` of its list. Rough scores rule out those that are behind beyond all rounding."""
+        probes = (targets / _peak(targets, axis=1) / (2 * targets.shape[1])).astype(self._vectors.dtype)
+        found, scored = [], []
+        for query_id, target, probe, gaps in zip(query_ids, targets, probes, lists.to_pylist()):
+            places = from_gaps(gaps)
+            if len(places) > k + 1:
+                rough = self._vectors.take(places, axis=0) @ probe
+                places = places[rough >= np.partition(rough, -k - 1)[-k - 1] - self._doubt]
+            places = places[self._ids[places] != query_id]
+            # Summed row by row, as a matrix product may round equal vectors differently.
+            scores = (self._vectors.take(places, axis=0) * target).sum(axis=1)
+            first = (-scores).argsort(kind="stable")[:k]
+            found.append(places[first])
+            scored.append(scores[first])
+        asking = np.repeat(query_ids, list(map(len, found)))
+        columns = [asking, self._ids[np.concatenate(found)], np.concatenate(scored)]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
