@@ -48,6 +48,23 @@ def test_a_repeated_batch_is_stored_once_and_an_unfinished_one_is_invisible(spar
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("id"), table.read())
 
 
+def test_a_batch_that_stopped_between_its_folders_is_completed_without_touching_them(spark, tmp_path, monkeypatch):
+    def move_one(*arguments) -> None:
+        real_move(*arguments)
+        raise InterruptedError
+
+    real_move, rows = batch_tables.move, spark.range(6).selectExpr("id", "concat('kind: ', id % 3) AS kind")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(batch_tables, "move", move_one)
+        batch_tables.append_by_folder(rows, str(tmp_path), "kind", 0)
+    published = set(tmp_path.glob("kind=*/batch_id=0/*.parquet"))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+    for batch_id in 0, 0, 1:
+        batch_tables.append_by_folder(rows, str(tmp_path), "kind", batch_id)
+    assert published < set(tmp_path.glob("kind=*/batch_id=0/*.parquet"))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("batch_id"), rows.union(rows))
+
+
 def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["site_id"], by_site(spark), snapshot_every=2)
     for batch_id in 0, 1, 2, 2, 3:
@@ -112,6 +129,22 @@ def test_a_late_batch_lists_and_reads_no_more_than_an_early_one(spark, tmp_path,
     assert spark.read.parquet(str(tmp_path / "snapshots" / "batch_id=8")).count() == 3
 
 
+def test_a_marker_does_not_grow_with_the_days_that_are_stored(spark, tmp_path):
+    def rows(days: list[int], value: int):
+        numbered = spark.range(1).select(F.explode(F.lit(days).cast("array<int>")).alias("n"))
+        return numbered.withColumns({"value": F.lit(value), "day": F.date_from_unix_date("n")})
+
+    batches = [list(range(-20, 100)), [99], [-1], [], [99, 100]]
+    for batch_id, days in enumerate(batches):
+        table = UpsertTable(spark, str(tmp_path), ["n"], by_day("day"))
+        table.upsert(rows(days, batch_id), batch_id)
+    markers = Journal(spark, str(tmp_path / "markers"))
+    assert [len(markers.last(before)["live"]) for before in range(1, 6)] == [120, 4, 20, 0, 5]
+    latest = {day: batch_id for batch_id, days in enumerate(batches) for day in days}
+    assert_same_rows(table.read().drop("day"), list(latest.items()))
+    assert_same_rows(table.look_up(rows([-1, 40, 99, 999], 0), before=4)[1].drop("day"), [(-1, 2), (40, 0), (99, 1)])
+
+
 def test_the_newest_of_five_hundred_markers_is_found_by_a_few_probes(spark, tmp_path, touched):
     for number in range(500):
         (tmp_path / f"{number:010d}.json").write_text(f'{{"batch_id": {2 * number}}}')

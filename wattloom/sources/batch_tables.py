@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom.runtime import broadcast_if_small, measured_checkpoint
-from wattloom.sources.files import exists, matching_paths, move
+from wattloom.sources.files import as_pattern, exists, matching_paths, move
 from wattloom.sources.journal import Journal
 
 STATE_BUCKETS_SETTING = "spark.wattloom.stateBuckets"
@@ -25,6 +25,7 @@ DEFAULT_STATE_BUCKETS = 8
 
 _PART = "part"
 _VERSION = "stored_by_batch"
+_PARTS_PER_PAGE = 32
 
 
 class Layout(NamedTuple):
@@ -70,7 +71,8 @@ class UpsertTable:
 
     Readers take each key's values from its latest batch, or aggregate them with ``combine``. A part that has been
     changed ``snapshot_every`` times is stored whole once, and its older folders are not read again. After each batch
-    a progress marker names the folders that count. Given a ``schema``, the table is empty before its first batch.
+    a progress marker names the folders that count, for the pages of neighbouring parts that the batch changed. For the
+    other pages it points to an earlier marker. Given a ``schema``, the table is empty before its first batch.
     """
 
     def __init__(
@@ -113,8 +115,9 @@ class UpsertTable:
         rows, count, parts, low, high = measured_checkpoint(
             rows, F.count("*"), F.to_json(F.collect_set(self._layout.part.cast("string"))), F.min(first), F.max(first)
         )
-        live, schema = self._live(before)
-        versions = self._scan([piece for part in json.loads(parts or "[]") for piece in live.get(part, [])], schema)
+        parts = json.loads(parts or "[]")
+        live, schema = self._live(before, parts)
+        versions = self._scan([piece for part in parts for piece in live.get(part, [])], schema)
         wanted = broadcast_if_small(rows.select(by or self._keys), count)
         matching = versions.where(F.col(first).between(low, high)).join(wanted, wanted.columns, "left_semi")
         return rows, self._combined(matching.select(versions.columns))
@@ -125,13 +128,15 @@ class UpsertTable:
         is_new, schema = not self.is_done(batch_id), versioned.schema
         written = self._write("changes", versioned, batch_id)
         if is_new:
-            live = self._live()[0] if self.exists() else {}
+            marker = self._markers.last()
+            live, pages = (self._live(parts=written)[0], marker["pages"]) if marker else ({}, {})
             changed = {part: [*live.get(part, []), piece] for part, piece in written.items()}
             crowded = [piece for pieces in changed.values() if len(pieces) > self._snapshot_every for piece in pieces]
             if crowded:
                 whole = self._combined(self._scan(crowded, schema)).withColumn(_VERSION, F.lit(batch_id).cast("long"))
                 changed |= {part: [piece] for part, piece in self._write("snapshots", whole, batch_id).items()}
-            self._markers.append(batch_id, layout=self._layout.name, schema=schema.jsonValue(), live=live | changed)
+            folders = {"live": live | changed, "pages": pages | dict.fromkeys(map(_page_of, changed), batch_id)}
+            self._markers.append(batch_id, layout=self._layout.name, schema=schema.jsonValue(), **folders)
         return self._scan(list(written.values()), schema).drop(_VERSION)
 
     def merge(
@@ -147,10 +152,16 @@ class UpsertTable:
             rows = reduce(rows.unionByName(stored))
         return self.upsert(rows, batch_id)
 
-    def _live(self, before: int | None = None) -> tuple[dict[str, list[str]], StructType]:
-        """The folders that make up each part, and their schema."""
+    def _live(
+        self, before: int | None = None, parts: Iterable[str] | None = None
+    ) -> tuple[dict[str, list[str]], StructType]:
+        """The folders that make up each part, or each that shares a page with one of ``parts``, and their schema."""
         if marker := self._markers.last(before):
-            return marker["live"], StructType.fromJson(marker["schema"])
+            live, pages = {}, marker["pages"]
+            for page in sorted(pages if parts is None else pages.keys() & map(_page_of, parts), key=pages.get):
+                named = self._markers.last(before=pages[page] + 1)["live"]
+                live |= {part: pieces for part, pieces in named.items() if _page_of(part) == page}
+            return live, StructType.fromJson(marker["schema"])
         if not self._first_schema:
             raise FileNotFoundError(f"No rows have been committed to {self._folder} yet.")
         return {}, self._first_schema
@@ -170,6 +181,20 @@ class UpsertTable:
         return versions.groupBy(self._keys).agg(*values).select(columns)
 
 
+def append_by_folder(rows: DataFrame, folder: str, column: str, batch_id: int) -> None:
+    """Add a batch to a table that has a folder per value of a column, as ``<column>=<value>/batch_id=<id>``.
+
+    The batch is written aside, and its folders are then moved in one by one. A repeat moves only those that are left.
+    """
+    spark, staged = rows.sparkSession, _write_once(rows, f"{folder}/_staging", batch_id, column)
+    for path in matching_paths(spark, f"{as_pattern(staged)}/{column}=*"):
+        move(spark, path, f"{folder}/{path.rpartition('/')[2]}/batch_id={batch_id}")
+
+
+def _page_of(part: str) -> str:
+    return str(int(part) // _PARTS_PER_PAGE)
+
+
 def _write_once(rows: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> str:
     """Write the folder of a batch. If it is complete, the rows are only computed, which a stream's state needs."""
     spark, path = rows.sparkSession, f"{folder}/batch_id={batch_id}"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.projection import with_columns_once
 from wattloom.functions.text import parse_time
 from wattloom.operators.feed import SERIES_KEY
-from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_day
+from wattloom.sources.batch_tables import AppendTable, UpsertTable, append_by_folder, by_day
 from wattloom.sources.notifications import body_entities, body_properties, is_timed, parse_bodies
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
 from wattloom.streaming.job import StreamJob, in_batches, maintain
@@ -27,10 +27,7 @@ def export_properties(notifications: DataFrame, output: str) -> StreamJob:
 
     def export(batch: DataFrame, batch_id: int) -> Counts:
         bodies, counts = counted_checkpoint(parse_bodies(batch), _body_outcome())
-        # A repeated batch replaces its own partitions and leaves those of other batches alone.
-        rows = with_property_folder(timed_properties(bodies)).withColumn("batch_id", F.lit(batch_id))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder, mode="overwrite", partitionBy=[PROPERTY_FOLDER, "batch_id"])
+        append_by_folder(with_property_folder(timed_properties(bodies)), folder, PROPERTY_FOLDER, batch_id)
         quarantine.write(bodies.where(~F.col("readable")).select(batch.columns), batch_id)
         return counts
 
