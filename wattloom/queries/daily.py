@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.operators import daily
 from wattloom.operators.ordering import arrival_batches
 from wattloom.plans import daily as jobs
+from wattloom.plans.versions import compare_versions
 from wattloom.queries import REPLAY_BATCHES
 from wattloom.runtime import scratch_folder, use_all_cores
 from wattloom.sources.notifications import body_properties, is_timed, parse_bodies
@@ -25,6 +27,15 @@ def daily_mean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.days_of_powered_sites(daily.widen(daily.subject_totals(means)))
 
 
+def daily_rebuild_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days and columns that change when a stored daily table of last values is rebuilt from true means."""
+    rows, folder = read_table(spark, data_dir, "property_rows"), scratch_folder(spark, "daily")
+    for daily_means in False, True:
+        jobs.build_daily_table(rows, folder, daily_means)
+    changes = compare_versions(folder, "daily")["daily_changes"]
+    return changes.select(*daily.DAY_KEY, F.explode("changed_columns").alias("column_name"))
+
+
 def daily_dataset_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per site and day, with the calendar and a map of the columns for that site's device names and rooms."""
     rows = read_table(spark, data_dir, "property_rows")

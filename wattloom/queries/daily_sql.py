@@ -1,5 +1,6 @@
 """The results of :mod:`wattloom.queries.daily` in DuckDB's SQL."""
 
+from wattloom.operators.changes import TOLERANCE
 from wattloom.queries.common_sql import (
     EXPORT_EVENTS,
     ID_NAME,
@@ -33,6 +34,13 @@ entity_days AS (
 ),
 {WIDE_DAYS_OF_POWERED_SITES}"""
 
+_AS_CELLS = f"UNPIVOT (cell FOR column_name IN ({', '.join(VALUE_COLUMNS)}))"
+
+DAILY_REBUILD_CHANGES = f"""
+WITH lasts AS (FROM ({BUILD_DAILY_DATASET}) {_AS_CELLS}), means AS (FROM ({DAILY_MEAN_DATASET}) {_AS_CELLS})
+SELECT site_id, obs_date, column_name FROM lasts JOIN means USING (site_id, obs_date, column_name)
+WHERE abs(means.cell - lasts.cell) >= {TOLERANCE} * greatest(1, least(abs(means.cell), abs(lasts.cell)))"""
+
 # A value is emitted if a watched event of its entity falls between its own step and the step that overwrites it.
 FILES_TO_DAILY_DATASET = f"""
 WITH {EXPORT_EVENTS}, {STORED_STATE},

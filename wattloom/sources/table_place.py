@@ -10,7 +10,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
-from wattloom.sources.files import exists, full_uri, move
+from wattloom.sources.files import as_pattern, exists, full_uri, matching_paths, move
 
 
 class TablePlace:
@@ -42,9 +42,29 @@ class TablePlace:
         """Gives the folder to write the new version to. If the block fails, the old version stays in place."""
         staged = f"{self._staging}-{uuid.uuid4().hex}"
         yield staged
+        self._move_in(staged)
+
+    def versions(self) -> list[str]:
+        """The replaced versions that are still kept, oldest first. Each is named by the UTC time when it gave way."""
+        self._settle()
+        kept = matching_paths(self._spark, f"{as_pattern(self._archive)}/[0-9]*Z")
+        return sorted(path.rpartition("/")[2] for path in kept)
+
+    def version_path(self, version: str | None = None) -> str:
+        """Where one of the :meth:`versions` lies; by default the newest."""
+        versions = self.versions()
+        if not versions or version not in (None, *versions):
+            raise FileNotFoundError(f"{self.path} has no such earlier version; it has {', '.join(versions) or 'none'}.")
+        return f"{self._archive}/{version or versions[-1]}"
+
+    def restore(self, version: str | None = None) -> None:
+        """Let one of the :meth:`versions` replace the table, just as a new one would."""
+        self._move_in(self.version_path(version))
+
+    def _move_in(self, folder: str) -> None:
         if self.is_taken():
             move(self._spark, self.path, self._outgoing)
-        move(self._spark, staged, self.path)
+        move(self._spark, folder, self.path)
         self._settle()
         self._spark.catalog.refreshByPath(self.path)
 
