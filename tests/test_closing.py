@@ -8,9 +8,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.comparing import assert_same_rows, stored_records
-from wattloom.queries import streams
-from wattloom.streaming.closing import ClosingDays
+from tests.comparing import assert_same_rows, run_sql, stored_records
+from wattloom.plans.daily import reconcile_days
+from wattloom.queries import streams, streams_sql
+from wattloom.streaming.closing import DAY_COLUMNS, ClosingDays
 
 DAY = timedelta(days=1)
 WRONG = datetime(2052, 3, 1, 12)
@@ -80,6 +81,37 @@ def test_the_closed_days_equal_a_plain_loop(spark, small_dir):
     assert_same_rows(streams.stream_closed_days(spark, small_dir), expected)
 
 
+def test_every_day_is_reconciled_with_what_came_too_late(spark, table, tmp_path):
+    punctual = [*((day, "a", march(day)) for day in (1, 2, 3, 4, 5)), (6, "a", WRONG), (7, "b", march(5))]
+    late = [(1, "a", march(1)), (8, "a", march(2)), (9, "a", march(3) - DAY / 4), (10, "b", march(1))]
+    days = ClosingDays(spark, str(tmp_path))
+    for batch_id, batch in enumerate([punctual, late]):
+        rows = [(number, 1, name, "Sensor", "p", float(number), None, time) for number, name, time in batch]
+        days.add(table("readings", rows), batch_id)
+    out = reconcile_days(str(tmp_path), str(tmp_path))
+    expected = [
+        ("a", march(1), 1.0, "closed", 1.0),
+        ("a", march(2), 8.0, "revised", 2.0),
+        ("a", march(3), 3.0, "closed", 3.0),
+        ("a", march(4), 4.0, "open", None),
+        ("a", march(5), 5.0, "open", None),
+        ("a", WRONG, 6.0, "held_back", None),
+        ("b", march(1), 10.0, "missed", None),
+        ("b", march(5), 7.0, "open", None),
+    ]
+    columns = "entity_id", "observed_at", "reading", "status", "emitted_reading"
+    assert_same_rows(out["reconciled_days"].select(*columns), expected)
+    assert out.report == {f"{status}_days": count for status, count in Counter(row[3] for row in expected).items()}
+
+
+def test_the_reconciled_days_are_those_of_a_stream_that_never_closes(spark, small_dir):
+    days = streams.reconcile_closed_days(spark, small_dir)
+    assert_same_rows(days.select(DAY_COLUMNS), run_sql(small_dir, streams_sql.STREAM_DAILY_LAST))
+    emitted, _ = plain_closing(thirds(stored_records(small_dir, "readings"), "update_id"))
+    found = days.where("status IN ('closed', 'revised')").select(*DAY_COLUMNS[:4], "emitted_reading")
+    assert_same_rows(found, [row[:5] for row in emitted])
+
+
 def test_the_progress_log_counts_every_row_of_three_streams(spark, odd_dir):
     def twin_outcome(row: dict) -> str:
         is_known = (row["site_id"], row["entity_id"], row["property_name"]) in known

@@ -21,11 +21,13 @@ def empty_dir(tmp_path_factory) -> str:
     [
         ingest.replay_order,
         daily.refresh_daily_dataset,
+        daily.daily_rebuild_changes,
         cleaning.remove_outlier_days,
         training.training_sample_counts,
         training.train_model_cascade,
         training.train_discovered_room_models,
         streams.stream_bucket_means,
+        streams.reconcile_closed_days,
         serving.explain_predictions,
         serving.score_mixed_models,
         streams.export_notifications,

@@ -20,6 +20,7 @@ from wattloom.sources.batch_tables import UpsertTable, by_day
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
 from wattloom.sources.series_files import EVENT_ORDER
 from wattloom.sources.tables import read_daily_csv
+from wattloom.streaming.closing import DAY_STATUSES, ClosingDays
 from wattloom.vocabulary import MISSING, OWN_COLUMNS, VALUE_COLUMNS
 
 
@@ -86,6 +87,20 @@ def refresh_daily_table(readings: DataFrame, output: str, batch_id: int) -> JobO
     return out
 
 
+def reconcile_days(closed_days: str, output: str) -> JobOutput:
+    """Hold the days that a stream has closed against its late rows, and add those that are still open.
+
+    ``closed_days`` is the output folder of that stream, which may be running. ``reconciled_days`` has the true last
+    reading of every series and day, in a folder for each status, so that a reader can fetch only the corrections.
+    """
+    days = ClosingDays(SparkSession.active(), closed_days).reconciled()
+    out = JobOutput(output, days)
+    figures = {f"{status}_days": F.count_if(F.col("status") == status) for status in DAY_STATUSES}
+    out.write("reconciled_days", days, partition_by="status", **figures)
+    out.warn_if("held_back_days", "%d daily values bear a date that their site hasn't reached")
+    return out
+
+
 def clean_daily_table(site_days: DataFrame, output: str, ignore_missing: bool = False) -> JobOutput:
     """Write the days without power outliers as ``cleaned``, and the ``outlier_summary`` of every site and column.
 

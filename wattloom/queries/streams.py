@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.dates import observed_date
+from wattloom.plans.daily import reconcile_days
 from wattloom.queries import REPLAY_BATCHES
 from wattloom.runtime import concurrently, scratch_folder
 from wattloom.sources.tables import read_table, read_tables, table_location
@@ -56,6 +57,13 @@ def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, feed.closed_days, "readings").read()
 
 
+def reconcile_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All daily last readings after the closing stream: emitted rightly, revised or missed by late rows, or waiting."""
+    folder = scratch_folder(spark, "stream")
+    _replayed(spark, data_dir, feed.closed_days, "readings", output=folder)
+    return reconcile_days(folder, folder)["reconciled_days"]
+
+
 def stream_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed reduced to the fixed-width bucket means that the CSV exports hold."""
     return _run(spark, data_dir, feed.bucket_means, "readings")
@@ -101,10 +109,9 @@ def _run(spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob],
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], table: str, *static: str
+    spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], table: str, *static: str, output: str = ""
 ) -> StreamJob:
-    folder = scratch_folder(spark, "stream")
-    inbox = f"{folder}/inbox"
-    job = make_job(read_inbox(spark, inbox, table), *read_tables(spark, data_dir, *static), f"{folder}/output")
+    inbox, output = scratch_folder(spark, "inbox"), output or scratch_folder(spark, "stream")
+    job = make_job(read_inbox(spark, inbox, table), *read_tables(spark, data_dir, *static), output)
     replay_archive(read_table(spark, data_dir, table), _ARRIVAL_COLUMNS[table], inbox, job, REPLAY_BATCHES)
     return job

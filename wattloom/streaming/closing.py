@@ -7,14 +7,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.dates import observed_date
 from wattloom.operators.daily import DAY_KEY, last_of_day
-from wattloom.operators.feed import SERIES_KEY
+from wattloom.operators.feed import SERIES_KEY, TIME_ORDER
 from wattloom.operators.lookup import USES, Lookup
 from wattloom.runtime import checkpoint
 from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_day, by_site
 from wattloom.streaming.progress import ACCEPTED, LATE, Counts, counted_checkpoint, reading_outcome
 
 DAY_COLUMNS = [*SERIES_KEY, "obs_date", "reading", "observed_at"]
+DAY_STATUSES = CLOSED, REVISED, MISSED, OPEN, HELD_BACK = "closed", "revised", "missed", "open", "held_back"
 
 _CLOCKS_SCHEMA = (
     "site_id bigint, clock timestamp_ntz, open_dates array<struct<obs_date date, series bigint, latest timestamp_ntz>>"
@@ -30,7 +32,7 @@ class ClosingDays:
     closes nothing and isn't lost, and a site that comes back after an outage goes on closing a day later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace: str, max_jump_days: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str, grace: str = "1 day", max_jump_days: int = 1) -> None:
         self.closed, self.late_rows = AppendTable(spark, f"{folder}/days"), AppendTable(spark, f"{folder}/late_rows")
         self.clocks = UpsertTable(spark, f"{folder}/clocks", ["site_id"], by_site(spark), schema=_CLOCKS_SCHEMA)
         self._open = UpsertTable(spark, f"{folder}/open_days", [*SERIES_KEY, "obs_date"], by_day("obs_date"))
@@ -55,6 +57,31 @@ class ClosingDays:
         self.clocks.upsert(advanced.withColumn("open_dates", still_open), batch_id)
         return counts
 
+    def reconciled(self) -> DataFrame:
+        """Every series' last reading of every day among all rows so far, with the day's ``status``.
+
+        A ``closed`` day was emitted with that reading. A late row has ``revised`` one whose ``emitted_reading`` is no
+        longer its last, and one that has only late rows was ``missed``. The others are still ``open``, or are
+        ``held_back`` as long as their site isn't trusted to have reached them. It needs none of the stream's settings.
+        """
+        dates = self.clocks.read().select("site_id", "clock", F.inline("open_dates"))
+        waiting = F.when(F.col("obs_date") <= F.col("clock").cast("date"), OPEN).otherwise(HELD_BACK)
+        value, key = F.struct(*TIME_ORDER, "reading"), [*SERIES_KEY, "obs_date"]
+        punctual = self._open.read().select(*key, value.alias("punctual"))
+        late = self.late_rows.read().select(*SERIES_KEY, observed_date(), value.alias("late"))
+        both = punctual.unionByName(late, allowMissingColumns=True).groupBy(key)
+        days = checkpoint(both.agg(F.max("punctual").alias("punctual"), F.max("late").alias("late")))
+
+        open_dates = Lookup.for_rows(days, dates.select(*DAY_KEY, waiting.alias("waiting")), *DAY_KEY)
+        last = F.greatest("punctual", "late")
+        emitted = F.when(F.isnull("punctual"), MISSED).when(last > F.col("punctual"), REVISED).otherwise(CLOSED)
+        return open_dates.attach_to(days).select(
+            *key,
+            *(last[name].alias(name) for name in ("reading", "observed_at")),
+            F.coalesce("waiting", emitted).alias("status"),
+            F.when(F.isnull("waiting"), F.col("punctual.reading")).alias("emitted_reading"),
+        )
+
     def _is_closed(self, date: Column) -> Column:
         return (date < self._first_open).eqNullSafe(True)
 
