@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import queries
-from wattloom.plans import daily, ingest, serving, training, twin
+from wattloom.plans import daily, ingest, serving, training, twin, versions
 from wattloom.plans.output import JobOutput
 from wattloom.session import build_session
 from wattloom.sources.model_store import read_model_store
@@ -56,6 +56,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "build-daily": daily.build_daily_table,
     "exports-to-daily": daily.exports_to_daily_table,
     "refresh-daily": daily.refresh_daily_table,
+    "reconcile-days": daily.reconcile_days,
     "clean-daily": daily.clean_daily_table,
     "widen-site": daily.widen_site,
     "export-daily-csv": daily.export_daily_csv,
@@ -79,6 +80,9 @@ BATCH_JOBS: dict[str, Callable] = {
     "explain-mixed": serving.explain_mixed_models,
     "backfill": serving.backfill_predictions,
     "predict-from-readings": serving.predict_from_readings,
+    "list-versions": versions.list_versions,
+    "compare-versions": versions.compare_versions,
+    "restore-version": versions.restore_version,
 }
 
 # The first input of each of these is the stream.
