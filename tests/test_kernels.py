@@ -11,6 +11,7 @@ import pytest
 
 from tests.brute_force import forest_output, shapley
 from tests.odd_tables import NODE, random_tree
+from wattloom.kernels import growing
 from wattloom.kernels.documents import with_metrics
 from wattloom.kernels.forests import Forests
 from wattloom.kernels.growing import grow_trees
@@ -103,3 +104,11 @@ def test_metrics_go_to_the_last_node_of_a_model_and_nothing_else_changes():
     patched = with_metrics(json.dumps(document), '{"m": {"mae": 0.5}}')
     document["@graph"][1] = model | {"metrics": {"value": {"mae": 0.5, "by": "Zoë"}, "type": "Property"}}
     assert patched == json.dumps(document)
+
+
+def test_a_level_sorts_all_inputs_at_once(monkeypatch):
+    sorts, real = [], growing._sorted_by
+    monkeypatch.setattr(growing, "_sorted_by", lambda *arguments: sorts.append(arguments) or real(*arguments))
+    rng = np.random.default_rng(0)
+    grow_trees(rng.normal(size=(40, 9)), rng.normal(size=40), 5, 3, rng)
+    assert len(sorts) == 4
