@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -19,6 +20,10 @@ DEFAULT_MAX_GROUP_ROWS = 50_000
 MAX_BROADCAST_ROWS = 200_000
 _CONCURRENT_JOBS = 8
 
+# Spark cuts a scan by stored bytes, and an event takes only a few, so one task could get tens of millions. But it
+# also counts 4 MB for each file that it opens, so by default a task gets no more than 32 files of this length.
+SHORT_FILES = {"maxRecordsPerFile": 50_000}
+
 Result = TypeVar("Result")
 
 
@@ -70,6 +75,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks that each gets at most ``per_task`` of a measured amount, and the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(amount / per_task / cores))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to handle."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.runtime import broadcast_if_small, measured_checkpoint
+from wattloom.runtime import SHORT_FILES, broadcast_if_small, measured_checkpoint
 from wattloom.sources.files import as_pattern, exists, matching_paths, move
 from wattloom.sources.journal import Journal
 
@@ -203,7 +203,7 @@ def _write_once(rows: DataFrame, folder: str, batch_id: int, partition_by: str |
         return path
     if exists(spark, path):
         move(spark, path, f"{folder}/_unfinished/{batch_id}-{uuid.uuid4().hex}")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**SHORT_FILES).parquet(path, partitionBy=partition_by, compression="zstd")
     return path
 
 
