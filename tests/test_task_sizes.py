@@ -32,3 +32,18 @@ def test_streamed_events_lie_in_short_files(spark, odd, odd_dir, tmp_path, file_
     job.catch_up()
     assert max(file_lengths("events")) == FILE_ROWS
     assert_same_rows(job.read(), run_sql(odd_dir, ingest_sql.INGEST_SERIES_FILES))
+
+
+def test_replayed_events_lie_in_short_files(odd, odd_dir, tmp_path, file_lengths):
+    out = twin.replay_exports(odd("series_catalog"), odd("series_files"), odd("twin_entities"), str(tmp_path))
+    assert max(file_lengths("events")) == FILE_ROWS
+    assert_same_rows(out["state"], run_sql(odd_dir, twin_sql.REPLAY_FILES_INTO_TWIN))
+
+
+def test_more_text_is_parsed_by_more_tasks(spark, odd, odd_dir, monkeypatch):
+    files, tasks = odd("series_files"), 3 * spark.sparkContext.defaultParallelism
+    (text_bytes,) = files.selectExpr("sum(octet_length(csv_text))").first()
+    monkeypatch.setattr(series_files, "_TEXT_BYTES_PER_TASK", text_bytes // tasks)
+    events = series_files.events(series_files.parse_lines(odd("series_catalog"), files))
+    assert events.rdd.getNumPartitions() >= tasks
+    assert_same_rows(events, run_sql(odd_dir, ingest_sql.INGEST_SERIES_FILES))

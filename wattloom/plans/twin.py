@@ -14,7 +14,7 @@ from wattloom.operators.lookup import USES, Lookup
 from wattloom.operators.ordering import number_rows
 from wattloom.operators.subscriptions import catalog_subscriptions
 from wattloom.plans.output import JobOutput
-from wattloom.runtime import checkpoint, concurrently, scratch_table
+from wattloom.runtime import SHORT_FILES, checkpoint, concurrently, scratch_table
 from wattloom.sources import series_files as exports
 from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_site
 from wattloom.sources.seen_ids import SeenIds
@@ -112,6 +112,7 @@ def replay_series(
         "events",
         events,
         partition_by="outcome",
+        options=SHORT_FILES,
         sent=F.count("*"),
         accepted=F.count_if(is_accepted),
         success_pct=F.avg(is_accepted.cast("int")) * 100,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.entity_ids import series_entity_id
 from wattloom.functions.projection import let, with_columns_once
 from wattloom.functions.text import parse_number, parse_time, split_cells
-from wattloom.runtime import task_count, use_all_cores
+from wattloom.runtime import task_count, tasks_for, use_all_cores
 from wattloom.sources.csv_pieces import RANGE_START, SKIPPED_LINES, read_csv_pieces
 from wattloom.sources.files import ONLY_SITE, file_columns, read_whole_files, texts_of
 from wattloom.vocabulary import DEVICE
@@ -38,6 +38,7 @@ _SERIES_COLUMNS = ["series_id", "site_id", "entity_id", "entity_type", "property
 _UNREAD = "unread"
 _BLOCK_LINES = 1_000
 _LONG_FILE_BYTES = 50_000
+_TEXT_BYTES_PER_TASK = 16 * 2**20
 
 
 def read_export_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
@@ -192,6 +193,19 @@ def _has_pieces(files: DataFrame) -> bool:
     return RANGE_START in files.columns
 
 
+def _parsing_tasks(files: DataFrame) -> int:
+    """How many tasks the text calls for. Exports compress so well that their stored size says little about that."""
+    (text_bytes,) = files.agg(F.sum(F.octet_length("csv_text"))).first()
+    return tasks_for(files.sparkSession, text_bytes or 0, _TEXT_BYTES_PER_TASK)
+
+
+def _spread(files: DataFrame, tasks: int) -> DataFrame:
+    """Deal the files to so many tasks, by the key on which they meet their series, so that one shuffle does both."""
+    if tasks > files.sparkSession.sparkContext.defaultParallelism:
+        return files.repartition(tasks, *FILE_KEY, *([RANGE_START] if _has_pieces(files) else []))
+    return files if _has_pieces(files) else use_all_cores(files, "file_id")
+
+
 def _with_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Join files to their series. Pieces are joined range by range, so that a huge file is no hot key."""
     if not _has_pieces(files):
@@ -254,8 +268,9 @@ def _data_lines(
 
     is_long = F.octet_length("csv_text") > _LONG_FILE_BYTES
     line_no = F.col(SKIPPED_LINES) + F.col("first_line_no")
-    dealt = blocks_of(files, is_long).repartition(task_count(files.sparkSession), "series_id", line_no)
-    blocks = blocks_of(files if _has_pieces(files) else use_all_cores(files, "file_id"), ~is_long).union(dealt)
+    tasks = _parsing_tasks(files)
+    dealt = blocks_of(files, is_long).repartition(max(tasks, task_count(files.sparkSession)), "series_id", line_no)
+    blocks = blocks_of(_spread(files, tasks), ~is_long).union(dealt)
     lines = blocks.select("*", F.posexplode("block").alias("offset", "line_text")).where(F.col("line_text") != "")
     return with_columns_once(lines, cells=split_cells(F.col("line_text"))).select(
         *_SERIES_COLUMNS,
