@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.runtime import broadcast_if_small, checkpoint, max_group_rows, measured_checkpoint, task_count
+from wattloom.runtime import broadcast_if_small, checkpoint, max_group_rows, measured_checkpoint, task_count, tasks_for
 
 SLICE = "slice_no"
 POSITION = "sorted_position"
 WHOLE_GROUP = -1
+SORTED_ROWS_PER_TASK = 500_000
 
 # monotonically_increasing_id() holds the partition above these bits and the row's position in it below.
 _POSITION_BITS = 33
@@ -49,6 +50,16 @@ def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     )
 
 
+def distinct_in_order(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Each row once, sorted into even ranges by the same shuffle that brings its copies together.
+
+    Rows that share the leading columns then lie side by side, so that aggregates by those shrink before their
+    shuffle, and what is written or shuffled again compresses well.
+    """
+    tasks = tasks_for(rows.sparkSession, rows.count(), SORTED_ROWS_PER_TASK)
+    return rows.repartitionByRange(tasks, *order).distinct().sortWithinPartitions(*order)
+
+
 def slice_groups(
     rows: DataFrame, keys: list[str], order: list[str], *, slice_rows: int = 0, sizes: DataFrame | None = None
 ) -> SlicedRows:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.feed import ENTITY_KEY, SERIES_KEY, distinct_updates, latest_per
 from wattloom.operators.lookup import USES, Lookup
-from wattloom.operators.ordering import carry_forward, slice_groups
+from wattloom.operators.ordering import SLICE, SORTED_ROWS_PER_TASK, carry_forward, slice_groups
 from wattloom.operators.twin_state import STATE_FIELDS
 from wattloom.operators.twin_structure import ATTR_FIELDS
-from wattloom.runtime import lookup_table
+from wattloom.runtime import lookup_table, max_group_rows, tasks_for
 
 
 def catalog_subscriptions(catalog: DataFrame) -> DataFrame:
@@ -89,6 +89,7 @@ def watched_with_state(updates: DataFrame, subscriptions: DataFrame, earlier: Da
 
     Updates must be distinct. They apply in the order of their ids, after the ``earlier`` last update of each series.
     A watched update asks for each property of its entity in a row of its own, so a wide entity costs no other.
+    Those rows are made, answered and gathered in the task of their entity, unless an entity has too many for one task.
     """
     series_key, order = [*SERIES_KEY, "entity_type"], ["is_new", "update_id"]
     history = updates.withColumn("is_new", F.lit(True))
@@ -101,9 +102,16 @@ def watched_with_state(updates: DataFrame, subscriptions: DataFrame, earlier: Da
         .withColumn("properties", F.collect_set("property_name").over(Window.partitionBy(ENTITY_KEY))),
         *series_key,
     )
-    sizes = series.table.groupBy(ENTITY_KEY).agg(F.sum(USES).alias("count"))
+    sizes = series.table.groupBy(ENTITY_KEY).agg(F.sum(USES).alias("count"), F.count("*").alias("width"))
     sliced = slice_groups(series.attach_to(history), ENTITY_KEY, order, sizes=sizes)
 
+    spark, length, width = updates.sparkSession, F.col("count"), F.col("width")
+    total, most = sizes.agg(F.sum(length * width), F.max(F.least(length, F.lit(max_group_rows(spark))) * width)).first()
+    if total and most <= SORTED_ROWS_PER_TASK:
+        # A constant slice is folded out of the later keys, which would then no longer match this one.
+        together = [*ENTITY_KEY, SLICE] if sliced.any_cut else ENTITY_KEY
+        sliced = replace(sliced, rows=sliced.rows.repartition(tasks_for(spark, total, SORTED_ROWS_PER_TASK), *together))
+
     fires = F.col("is_new") & (F.size("subscription_ids") > 0)
     asked = F.explode(F.when(fires, F.col("properties")).otherwise(F.array("property_name")))
     answer = {"attr": F.when(F.col("asked") == F.col("property_name"), F.struct(*ATTR_FIELDS))}
@@ -111,6 +119,7 @@ def watched_with_state(updates: DataFrame, subscriptions: DataFrame, earlier: Da
     return (
         carry_forward(questions, [*ENTITY_KEY, "asked"], order, answer)
         .where(fires)
-        .groupBy("update_id", *series_key, "subscription_ids")
+        .groupBy(*ENTITY_KEY, SLICE, "update_id", "property_name", "entity_type", "subscription_ids")
         .agg(F.sort_array(F.collect_list("attr")).alias("attrs"))
+        .select("update_id", *series_key, "subscription_ids", "attrs")
     )

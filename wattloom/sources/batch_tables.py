@@ -122,6 +122,17 @@ class UpsertTable:
         matching = versions.where(F.col(first).between(low, high)).join(wanted, wanted.columns, "left_semi")
         return rows, self._combined(matching.select(versions.columns))
 
+    def versions_near(self, rows: DataFrame, before: int) -> DataFrame:
+        """What each batch before this one stored in the parts of ``rows``, within the range of their first key.
+
+        That holds all that :meth:`look_up` would find, and takes neither a checkpoint nor a shuffle of the rows.
+        """
+        first = self._keys[0]
+        parts, low, high = rows.agg(F.collect_set(self._layout.part.cast("string")), F.min(first), F.max(first)).first()
+        live, schema = self._live(before, parts)
+        versions = self._scan([piece for part in parts for piece in live.get(part, [])], schema)
+        return versions.where(F.col(first).between(low, high)).drop(_VERSION)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new versions of some keys, and return them as stored."""
         versioned = rows.withColumn(_VERSION, F.lit(batch_id).cast("long"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom import runtime
 from wattloom.functions.projection import named
 from wattloom.sources.batch_tables import Layout, UpsertTable, by_day
 
@@ -28,10 +29,17 @@ class SeenIds:
         return self._words.is_done(batch_id)
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
-        """The rows whose id no earlier batch has recorded."""
+        """The rows whose id no earlier batch has recorded. They are shuffled only if many of their words are known."""
         if not self._words.exists(before):
             return rows
-        _, words = self._words.look_up(rows.select(named(self._word)).distinct(), before)
+        wanted = rows.select(named(self._word))
+        nearby = self._words.versions_near(wanted, before)
+        if not (count := nearby.count()):
+            return rows
+        if count <= runtime.MAX_BROADCAST_ROWS:
+            words = F.broadcast(nearby.groupBy(*self._word).agg(F.bit_or("seen_bits").alias("seen_bits")))
+        else:
+            words = runtime.lookup_table(self._words.look_up(wanted.distinct(), before)[1])
         is_new = F.zeroifnull(F.col("seen_bits").bitwiseAND(self._bit)) == 0
         return rows.withColumns(self._word).join(words, list(self._word), "left").where(is_new).select(rows.columns)
 

@@ -137,7 +137,8 @@ def change_notifications(readings: DataFrame, twin_subscriptions: DataFrame, out
         latest = latest_per(updates, SERIES_KEY, ["update_id"], "entity_type", *STATE_FIELDS)
         concurrently(spark, [partial(messages.write, sent, batch_id), partial(state.upsert, latest, batch_id)])
 
-    return _on_values(readings, output, each_row_once(spark, "update_id", "observed_at", output, notify), messages.read)
+    notify_once = each_row_once(spark, "update_id", "observed_at", output, notify, sort_by=SERIES_KEY)
+    return _on_values(readings, output, notify_once, messages.read)
 
 
 def _on_values(readings: DataFrame, output: str, step: Step, read: Callable[[], DataFrame]) -> StreamJob:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wattloom.operators.ordering import arrival_batches
-from wattloom.runtime import concurrently, scratch_folder, task_count
+from wattloom.operators.ordering import arrival_batches, distinct_in_order
+from wattloom.runtime import SHORT_FILES, concurrently, scratch_folder, task_count
 from wattloom.sources.batch_tables import UpsertTable, by_site
 from wattloom.sources.files import make_folder, matching_paths
 from wattloom.sources.seen_ids import SeenIds
@@ -77,17 +77,22 @@ def maintain(aggregates: DataFrame, keys: list[str], output: str, name: str) ->
     return StreamJob(writer, table.read, ProgressLog(spark, output), is_observed=True)
 
 
-def each_row_once(spark: SparkSession, id_column: str, time_column: str, output: str, process: Step) -> Step:
+def each_row_once(
+    spark: SparkSession, id_column: str, time_column: str, output: str, process: Step, sort_by: Sequence[str] = ()
+) -> Step:
     """A step that hands ``process`` the rows of each batch whose id it has not seen, in whatever order they come.
 
     The rows are staged as a table first. Unlike a micro-batch, that can be scanned often and column by column,
     and it belongs to the job's own session, whose Python workers and generated code outlast a restart.
+    ``sort_by`` names the keys by which ``process`` groups the rows, so that they are staged side by side.
     """
     seen = SeenIds(spark, f"{output}/seen_ids", id_column, time_column)
     staging = scratch_folder(spark, "batch")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        seen.unseen(batch, before=batch_id).distinct().write.parquet(staging, mode="overwrite")
+        unseen = seen.unseen(batch, before=batch_id)
+        once = distinct_in_order(unseen, [*sort_by, id_column]) if sort_by else unseen.distinct()
+        once.write.options(**SHORT_FILES).parquet(staging, mode="overwrite")
         rows = spark.read.schema(batch.schema).parquet(staging)
         concurrently(spark, [partial(step, rows, batch_id) for step in (process, seen.record)])
 
@@ -119,7 +124,7 @@ def read_archive(spark: SparkSession, location: str, table: str, batches: int) -
 def replay_archive(archive: DataFrame, arrival: str, inbox: str, job: StreamJob, batches: int) -> None:
     """Deliver an archived table to a job's inbox in order of arrival, letting the job catch up after each part."""
     for batch in arrival_batches(archive, arrival, batches):
-        batch.write.parquet(inbox, mode="append")
+        batch.write.options(**SHORT_FILES).parquet(inbox, mode="append", compression="zstd")
         job.catch_up()
 
 
