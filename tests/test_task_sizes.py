@@ -47,3 +47,12 @@ def test_more_text_is_parsed_by_more_tasks(spark, odd, odd_dir, monkeypatch):
     events = series_files.events(series_files.parse_lines(odd("series_catalog"), files))
     assert events.rdd.getNumPartitions() >= tasks
     assert_same_rows(events, run_sql(odd_dir, ingest_sql.INGEST_SERIES_FILES))
+
+
+def test_notified_properties_lie_in_short_files(odd, odd_dir, tmp_path, file_lengths, monkeypatch):
+    monkeypatch.setitem(runtime.SHORT_FILES, "maxRecordsPerFile", 2)
+    short_exports = odd("series_files").where("length(csv_text) < 10000")
+    inputs = odd("series_catalog"), short_exports, odd("twin_entities"), odd("twin_subscriptions")
+    out = daily.exports_to_daily_table(*inputs, str(tmp_path))
+    assert max(file_lengths("properties")) == 2
+    assert_same_rows(out["daily"], run_sql(odd_dir, daily_sql.FILES_TO_DAILY_DATASET))

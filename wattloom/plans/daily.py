@@ -14,7 +14,7 @@ from wattloom.operators.subscriptions import join_subscriptions, notified_values
 from wattloom.operators.twin_state import stored_state
 from wattloom.plans.output import JobOutput
 from wattloom.plans.twin import judge_series, replay_series
-from wattloom.runtime import checkpoint
+from wattloom.runtime import SHORT_FILES, checkpoint
 from wattloom.sources import property_tables
 from wattloom.sources.batch_tables import UpsertTable, by_day
 from wattloom.sources.property_tables import PROPERTY_FOLDER, with_property_folder
@@ -73,6 +73,7 @@ def exports_to_daily_table(
         "properties",
         with_property_folder(notified.dropna(subset=["reading", "observed_at"])),
         partition_by=PROPERTY_FOLDER,
+        options=SHORT_FILES,
         property_rows=F.count("*"),
     )
     days = daily.widen(daily.subject_totals(daily.last_of_day(daily.measured(properties), "position")))
