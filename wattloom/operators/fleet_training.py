@@ -1,4 +1,4 @@
-"""Training models on the days of all sites together. Each forest is fitted by MLlib across the cluster."""
+"""Training models on the days of all sites together. Each forest is fitted across the cluster."""
 
 from __future__ import annotations
 
@@ -18,19 +18,25 @@ from pyspark.sql.types import StructType
 
 from wattloom.functions.numeric import clip
 from wattloom.functions.projection import named
+from wattloom.kernels.histograms import BinnedForest
 from wattloom.kernels.site_training import ForestSettings
+from wattloom.operators import large_forests
 from wattloom.operators.daily import DAY_KEY
 from wattloom.operators.holdout import SETTINGS, center_and_spread, split_all_sites
 from wattloom.runtime import checkpoint, concurrently, scratch_folder, scratch_table, use_all_cores
 from wattloom.sources.model_store import read_mllib_forests
 from wattloom.sources.registries import MODEL_KEY
+from wattloom.sources.tables import TREES_TYPE
+
+# MLlib walks every row down every tree by itself. Beyond so many rows, whole blocks of them are counted at once.
+MAX_MLLIB_ROWS = 100_000
 
 _MIN_ROWS_PER_TASK = 10_000
 # Tasks grow in number and in size alike: a million rows get 40 of them, and ten billion 4,000.
 _ROOT_ROWS_PER_TASK = 25
 _FITTED_SCHEMA = (
     "forest_no int, samples bigint, training_mean double, target_range array<double>,"
-    " centers array<double>, spreads array<double>"
+    f" centers array<double>, spreads array<double>, binned_trees {TREES_TYPE}"
 )
 
 
@@ -68,20 +74,27 @@ class FleetModel:
     target_range: list[float] | None = None
     centers: list[float] | None = None
     spreads: list[float] | None = None
-    forest: RandomForestRegressionModel | None = None
+    forest: RandomForestRegressionModel | BinnedForest | None = None
 
-    def vector(self) -> Column:
+    def scaled_inputs(self) -> list[Column]:
         """The inputs as the forest takes them."""
         values = self.inputs
         if self.centers:
             values = [(value - center) / spread for value, center, spread in zip(values, self.centers, self.spreads)]
-        return array_to_vector(F.array(*(F.coalesce(value, F.lit(0.0)) for value in values)))
+        return [F.coalesce(value, F.lit(0.0)) for value in values]
+
+    def vector(self) -> Column:
+        """The :meth:`scaled_inputs` as MLlib takes them."""
+        return array_to_vector(F.array(*self.scaled_inputs()))
 
     def predict(self, days: DataFrame, name: str) -> DataFrame:
         """Add the prediction as a column, null where an input is."""
         if self.forest is None:
             return days.withColumn(name, F.lit(None).cast("double"))
-        predicted = self.forest.transform(days.withColumn("_inputs", self.vector()))
+        if isinstance(self.forest, BinnedForest):
+            predicted = days.withColumn("_prediction", large_forests.prediction(self.forest, self.scaled_inputs()))
+        else:
+            predicted = self.forest.transform(days.withColumn("_inputs", self.vector()))
         known = F.when(_all_present(self.inputs), clip(F.col("_prediction"), *self.target_range))
         return predicted.withColumn(name, known).drop("_inputs", "_prediction")
 
@@ -127,9 +140,11 @@ def fit_models(days: DataFrame, regressions: list[Regression], settings: ForestS
 def stored_form(spark: SparkSession, models: dict[int, FleetModel]) -> DataFrame:
     """One row per numbered model: ``forest_no``, sample count, training mean, scaler and ``trees``."""
     folder = scratch_folder(spark, "mllib")
-    forests = {number: model.forest for number, model in models.items() if model.forest}
+    forests = {number: model.forest for number, model in models.items() if isinstance(model.forest, _Forest)}
     concurrently(spark, [partial(forest.save, f"{folder}/{number}") for number, forest in forests.items()])
     rows = [{"forest_no": number, **vars(model)} for number, model in models.items()]
+    for row in rows:
+        row["binned_trees"] = row["forest"].stored().to_pylist() if isinstance(row["forest"], BinnedForest) else None
     fitted = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(_FITTED_SCHEMA))))
 
     # MLlib finds a leaf's mean by subtracting sums, which can leave it a hair outside the targets' range.
@@ -138,8 +153,8 @@ def stored_form(spark: SparkSession, models: dict[int, FleetModel]) -> DataFrame
         return node.withField("leaf_value", clip(node["leaf_value"], low, high))
 
     stored = fitted.join(read_mllib_forests(spark, folder, list(forests)), "forest_no", "left")
-    trees = F.transform("trees", lambda tree: F.transform(tree, within_range))
-    return stored.withColumn("trees", trees).drop("target_range")
+    trees = F.transform(F.coalesce("trees", "binned_trees"), lambda tree: F.transform(tree, within_range))
+    return stored.withColumn("trees", trees).drop("target_range", "binned_trees")
 
 
 def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettings = SETTINGS) -> TrainedCascades:
@@ -201,7 +216,11 @@ def _training_statistics(days: DataFrame, models: dict[int, FleetModel]) -> list
     return columns.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("place", *figures)))).collect()
 
 
-def _fit_forest(days: DataFrame, model: FleetModel, settings: ForestSettings) -> RandomForestRegressionModel:
+def _fit_forest(days: DataFrame, model: FleetModel, settings: ForestSettings) -> _Forest | BinnedForest:
+    if model.samples > MAX_MLLIB_ROWS:
+        rows, row_count = days.where(~model.held_out), model.samples - settings.test_rows(model.samples)
+        return large_forests.fit_forest(rows, model.scaled_inputs(), model.target, row_count, settings)
+
     # MLlib draws its samples per partition and position, so both are made a function of the data. Days with like
     # targets also take like paths through the trees, which the CPU cache rewards.
     partitions = math.ceil(min(model.samples / _MIN_ROWS_PER_TASK, math.sqrt(model.samples) / _ROOT_ROWS_PER_TASK))
