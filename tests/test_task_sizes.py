@@ -56,3 +56,10 @@ def test_notified_properties_lie_in_short_files(odd, odd_dir, tmp_path, file_len
     out = daily.exports_to_daily_table(*inputs, str(tmp_path))
     assert max(file_lengths("properties")) == 2
     assert_same_rows(out["daily"], run_sql(odd_dir, daily_sql.FILES_TO_DAILY_DATASET))
+
+
+def test_a_new_fleet_keeps_its_telemetry_in_short_files(odd, table, tmp_path, file_lengths):
+    inputs = odd("series_catalog"), odd("series_files"), table("registries", [])
+    report = training.exports_to_trained_models(*inputs, str(tmp_path)).report
+    for name, count in ("events", report["sent"]), ("properties", report["property_rows"]):
+        assert (max(file_lengths(name)), sum(file_lengths(name))) == (FILE_ROWS, count)
