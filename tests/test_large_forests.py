@@ -69,3 +69,12 @@ def test_a_constant_target_grows_single_leaves(spark):
     days = wavy_days(spark, 200)
     forest = large_forests.fit_forest(days, [days.a], days.a * 0 + 0.1, 200, ForestSettings(trees=3, max_depth=2))
     assert len(forest.stored().flatten()) == 3 and forest.predict(np.array([[-1.0, 1.0]])) == pytest.approx(0.1)
+
+
+def test_a_cascade_trains_the_announced_models_and_beats_the_mean(odd_dir, trained):
+    registry_ids = {row["registry_id"] for row in records(trained["registries"])}
+    announced = [row for row in BruteForce(odd_dir).training_sample_counts() if row[0] in registry_ids]
+    assert_same_rows(trained["metrics"].select("registry_id", "model_id", "target", "status", "samples"), announced)
+    (row,) = records(trained["metrics"].where(f"registry_id = 1 AND model_id = '{MODEL}Presence'"))
+    assert row["test_rows"] == math.ceil(row["samples"] / 5)
+    assert row["mae"] < 0.5 * row["baseline_mae"] and row["r2"] > 0.7
