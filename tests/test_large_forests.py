@@ -78,3 +78,16 @@ def test_a_cascade_trains_the_announced_models_and_beats_the_mean(odd_dir, train
     (row,) = records(trained["metrics"].where(f"registry_id = 1 AND model_id = '{MODEL}Presence'"))
     assert row["test_rows"] == math.ceil(row["samples"] / 5)
     assert row["mae"] < 0.5 * row["baseline_mae"] and row["r2"] > 0.7
+
+
+def test_saved_forests_give_the_predictions_that_were_measured(spark, odd_dir, trained):
+    saved = BruteForce(odd_dir, records(read_model_store(spark, trained.path("models"))))
+    presence, load = (saved.registries[1].models[MODEL + name] for name in ("Presence", "Load"))
+    replayed = {}
+    for day in saved.days:
+        sensors = [day[name] for name in ("kettle_power", "lab_occupancy", "occ_lag1", "is_weekend")]
+        if None not in sensors:
+            replayed[day["total_power"]] = load.predict([sensors[0], presence.predict(sensors[1:])])
+    measured = records(trained["predictions"].where(f"registry_id = 1 AND model_id = '{load.id}'"))
+    assert measured
+    assert [row["prediction"] for row in measured] == pytest.approx([replayed[row["actual"]] for row in measured])
