@@ -91,3 +91,14 @@ def test_saved_forests_give_the_predictions_that_were_measured(spark, odd_dir, t
     measured = records(trained["predictions"].where(f"registry_id = 1 AND model_id = '{load.id}'"))
     assert measured
     assert [row["prediction"] for row in measured] == pytest.approx([replayed[row["actual"]] for row in measured])
+
+
+def test_a_rerun_on_another_cluster_grows_the_very_same_trees(spark):
+    def trees(partitions: int) -> list:
+        days = wavy_days(spark, fleet_training.MAX_MLLIB_ROWS + 1).repartition(partitions)
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            settings = ForestSettings(trees=3, max_depth=2)
+            model = fleet_training.fit_model(days, [days.a, days.b], days.y, scaled=False, settings=settings)
+        return model.forest.stored().to_pylist()
+
+    assert trees(2) == trees(7)
