@@ -55,3 +55,10 @@ def test_a_batch_is_not_shuffled_to_meet_the_ids_in_its_range(spark, tmp_path, m
     unseen = seen.unseen(rows(first, 100, 5), before=1)
     assert shuffles_of(unseen, "payload") == 0
     assert_same_rows(unseen, rows(50, 100, 5))
+
+
+def test_closing_days_keeps_no_copy_of_the_batch(spark, table, tmp_path, monkeypatch):
+    kept, real = [], runtime.checkpoint
+    monkeypatch.setattr(runtime, "checkpoint", lambda rows: kept.append(real(rows)) or kept[-1])
+    counts = ClosingDays(spark, str(tmp_path)).add(table("readings", interleaved_readings(90)), 0)
+    assert counts["accepted"] == 90 and max(rows.count() for rows in kept) <= 3

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wattloom.functions.dates import observed_date
 from wattloom.operators.daily import DAY_KEY, last_of_day
 from wattloom.operators.feed import SERIES_KEY, TIME_ORDER
-from wattloom.operators.lookup import USES, Lookup
-from wattloom.runtime import checkpoint
+from wattloom.operators.lookup import Lookup
+from wattloom.runtime import checkpoint, lookup_table
 from wattloom.sources.batch_tables import AppendTable, UpsertTable, by_day, by_site
-from wattloom.streaming.progress import ACCEPTED, LATE, Counts, counted_checkpoint, reading_outcome
+from wattloom.streaming.progress import ACCEPTED, LATE, Counts, reading_outcome, tally
 
 DAY_COLUMNS = [*SERIES_KEY, "obs_date", "reading", "observed_at"]
 DAY_STATUSES = CLOSED, REVISED, MISSED, OPEN, HELD_BACK = "closed", "revised", "missed", "open", "held_back"
@@ -41,15 +41,15 @@ class ClosingDays:
 
     def add(self, readings: DataFrame, batch_id: int) -> Counts:
         """Take in a batch. It reads the clocks of its own sites, and only the days that it touches or closes."""
-        sites, stored = self.clocks.look_up(readings.groupBy("site_id").agg(F.count("*").alias(USES)), batch_id)
-        clocks = Lookup(stored.join(sites, "site_id"), "site_id")
+        clocks = checkpoint(self.clocks.look_up(readings.select("site_id").distinct(), batch_id)[1])
+        judged = readings.join(lookup_table(clocks.select("site_id", "clock")), "site_id", "left")
         outcome = reading_outcome(F.when(self._is_closed(F.col("observed_at").cast("date")), LATE).otherwise(ACCEPTED))
-        judged, counts = counted_checkpoint(clocks.attach_to(readings).drop("open_dates"), outcome)
+        counts = tally(judged, outcome)
         self.late_rows.write(judged.where(outcome == LATE).select(readings.columns), batch_id)
 
         last_values = partial(last_of_day, arrival="update_id")
         touched = self._open.merge(judged.where(outcome == ACCEPTED), batch_id, last_values, by=DAY_KEY)
-        advanced = checkpoint(_calendars(clocks.table, touched).withColumn("clock", self._trusted_time()))
+        advanced = checkpoint(_calendars(clocks, touched).withColumn("clock", self._trusted_time()))
         dates = advanced.select("site_id", "clock", F.inline("open_dates"))
         _, closing = self._open.look_up(dates.where(self._is_closed(F.col("obs_date"))), batch_id + 1, by=DAY_KEY)
         self.closed.write(closing.select(DAY_COLUMNS), batch_id)
