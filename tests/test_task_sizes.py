@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from wattloom import runtime
+from wattloom.kernels.documents import DOCUMENTS_AT_ONCE, patch_registries, with_metrics
 from wattloom.plans import daily, ingest, training, twin
 from wattloom.queries import daily_sql, ingest_sql, twin_sql
 from wattloom.sources import series_files
@@ -63,3 +64,13 @@ def test_a_new_fleet_keeps_its_telemetry_in_short_files(odd, table, tmp_path, fi
     report = training.exports_to_trained_models(*inputs, str(tmp_path)).report
     for name, count in ("events", report["sent"]), ("properties", report["property_rows"]):
         assert (max(file_lengths(name)), sum(file_lengths(name))) == (FILE_ROWS, count)
+
+
+def test_a_long_batch_of_registries_is_patched_a_few_at_a_time():
+    text = json.dumps({"@graph": [{"type": "MLModel", "id": "m"}]})
+    metrics = [json.dumps({"m": {"mae": n}}) for n in range(1_000)]
+    batch = pa.record_batch({"json_text": [text] * 1_000, "registry_id": range(1_000), "metrics_json": metrics})
+    patched = list(patch_registries(iter([batch])))
+    assert max(map(len, patched)) == DOCUMENTS_AT_ONCE
+    expected = [(with_metrics(text, own), n) for n, own in enumerate(metrics)]
+    assert_same_rows(pa.Table.from_batches(patched), expected)
