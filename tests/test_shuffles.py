@@ -62,3 +62,16 @@ def test_closing_days_keeps_no_copy_of_the_batch(spark, table, tmp_path, monkeyp
     monkeypatch.setattr(runtime, "checkpoint", lambda rows: kept.append(real(rows)) or kept[-1])
     counts = ClosingDays(spark, str(tmp_path)).add(table("readings", interleaved_readings(90)), 0)
     assert counts["accepted"] == 90 and max(rows.count() for rows in kept) <= 3
+
+
+def test_only_days_that_were_stored_before_are_reduced_again(spark, tmp_path):
+    def totals(parts):
+        reduced.append(parts.count())
+        return parts.groupBy("site_id", "day").agg(F.sum("n").alias("n"))
+
+    reduced, counts = [], UpsertTable(spark, str(tmp_path), ["site_id", "day"], by_day("day"))
+    for batch_id, days in enumerate([(0, 3), (2, 8)]):
+        rows = spark.range(*days).selectExpr("id site_id", "date_from_unix_date(int(id)) day", "1 n")
+        counts.merge(rows, batch_id, totals)
+    assert reduced == [3, 6, 2]
+    assert_same_rows(counts.read_merged().drop("day"), [(site, 2 if site == 2 else 1) for site in range(8)])

@@ -106,21 +106,20 @@ class UpsertTable:
         live, schema = self._live(before)
         return self._combined(self._scan([piece for pieces in live.values() for piece in pieces], schema))
 
+    def read_merged(self) -> DataFrame:
+        """:meth:`read` for a table that only :meth:`merge` has filled. A part in one folder then needs no shuffle."""
+        live, schema = self._live(None)
+        settled = [pieces[0] for pieces in live.values() if len(pieces) == 1]
+        revised = [piece for pieces in live.values() if len(pieces) > 1 for piece in pieces]
+        return self._scan(settled, schema).drop(_VERSION).union(self._combined(self._scan(revised, schema)))
+
     def look_up(self, rows: DataFrame, before: int, by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
         """A checkpoint of ``rows``, and the rows stored before a batch that share their keys, or the leading ``by``.
 
         Only the parts that the rows fall in are opened, and the range of their first key is pushed into the scan.
         """
-        first = self._keys[0]
-        rows, count, parts, low, high = measured_checkpoint(
-            rows, F.count("*"), F.to_json(F.collect_set(self._layout.part.cast("string"))), F.min(first), F.max(first)
-        )
-        parts = json.loads(parts or "[]")
-        live, schema = self._live(before, parts)
-        versions = self._scan([piece for part in parts for piece in live.get(part, [])], schema)
-        wanted = broadcast_if_small(rows.select(by or self._keys), count)
-        matching = versions.where(F.col(first).between(low, high)).join(wanted, wanted.columns, "left_semi")
-        return rows, self._combined(matching.select(versions.columns))
+        rows, _, stored = self._look_up(rows, before, by)
+        return rows, stored
 
     def versions_near(self, rows: DataFrame, before: int) -> DataFrame:
         """What each batch before this one stored in the parts of ``rows``, within the range of their first key.
@@ -155,14 +154,28 @@ class UpsertTable:
     ) -> DataFrame:
         """Upsert what ``reduce`` makes of the rows and of the stored ones that share their keys, or the leading ``by``.
 
-        ``reduce`` gives one row per key, and must take its own results again.
+        ``reduce`` gives one row per key, and must take its own results again. Rows of new parts are reduced only once.
         """
         rows = reduce(rows)
         if self.exists(before=batch_id):
-            rows, stored = self.look_up(rows, batch_id, by)
-            rows = reduce(rows.unionByName(stored))
+            rows, has_stored_part, stored = self._look_up(rows, batch_id, by)
+            rows = reduce(rows.where(has_stored_part).unionByName(stored)).unionByName(rows.where(~has_stored_part))
         return self.upsert(rows, batch_id)
 
+    def _look_up(self, rows: DataFrame, before: int, by: list[str] | None) -> tuple[DataFrame, Column, DataFrame]:
+        """:meth:`look_up`, with the condition that a row's part holds anything. No other row is looked for."""
+        first, own_part = self._keys[0], self._layout.part
+        rows, count, parts, low, high = measured_checkpoint(
+            rows, F.count("*"), F.to_json(F.collect_set(own_part.cast("string"))), F.min(first), F.max(first)
+        )
+        parts = json.loads(parts or "[]")
+        live, schema = self._live(before, parts)
+        versions = self._scan([piece for part in parts for piece in live.get(part, [])], schema)
+        has_stored_part = own_part.isin([int(part) for part in parts if part in live])
+        wanted = broadcast_if_small(rows.where(has_stored_part).select(by or self._keys), count)
+        matching = versions.where(F.col(first).between(low, high)).join(wanted, wanted.columns, "left_semi")
+        return rows, has_stored_part, self._combined(matching.select(versions.columns))
+
     def _live(
         self, before: int | None = None, parts: Iterable[str] | None = None
     ) -> tuple[dict[str, list[str]], StructType]:

@@ -97,7 +97,8 @@ def bucket_means(readings: DataFrame, output: str) -> StreamJob:
         singles = {"bucket_start": F.col("bucket.start"), "updates": F.lit(1), "mean_value": F.col("reading")}
         means.merge(bucketed.withColumns(singles), batch_id, pooled)
 
-    return _on_values(readings, output, each_row_once(spark, "update_id", "observed_at", output, add), means.read)
+    add_once = each_row_once(spark, "update_id", "observed_at", output, add, sort_by=SERIES_KEY)
+    return _on_values(readings, output, add_once, means.read_merged)
 
 
 def outlier_alerts(readings: DataFrame, site_days: DataFrame, output: str) -> StreamJob:
