@@ -102,3 +102,13 @@ def test_a_rerun_on_another_cluster_grows_the_very_same_trees(spark):
         return model.forest.stored().to_pylist()
 
     assert trees(2) == trees(7)
+
+
+def test_explanations_add_up_to_the_predictions(spark, odd, trained):
+    files = read_model_store(spark, trained.path("models"))
+    cascades = scoring.load_cascades(trained["registries"], files, odd("fallback_defaults"))
+    scored = scoring.score_requests(odd("prediction_requests").where("registry_id = 1"), cascades, with_inputs=True)
+    explained = explanations.by_input(explanations.against_training_data(scored))
+    runs = explained.groupBy("request_id", "model_id", "prediction", "base_value").sum("contribution").collect()
+    assert runs
+    assert [run.base_value + run[-1] for run in runs] == pytest.approx([run.prediction for run in runs])
