@@ -75,3 +75,8 @@ def test_only_days_that_were_stored_before_are_reduced_again(spark, tmp_path):
         counts.merge(rows, batch_id, totals)
     assert reduced == [3, 6, 2]
     assert_same_rows(counts.read_merged().drop("day"), [(site, 2 if site == 2 else 1) for site in range(8)])
+
+
+def test_forests_are_shuffled_once_to_meet_their_models(odd, shuffles_of):
+    models = bound_models(parse_registries(odd("registries")), odd("fallback_defaults"), ("fridge_power",))
+    assert shuffles_of(attach_files(models, odd("model_files")), "trees") == 1

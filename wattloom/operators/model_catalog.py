@@ -38,7 +38,8 @@ def attach_files(models: DataFrame, model_files: DataFrame) -> DataFrame:
         .when(one_per_input(F.array_size("centers")) & one_per_input(F.array_size("spreads")), "loaded")
         .otherwise("scaler_unusable")
     )
-    stored = with_file(with_file(models, "forest", "input_count", "trees"), "scaler", "centers", "spreads")
+    # The forests come last, so that they don't travel through the scalers' join as well.
+    stored = with_file(with_file(models, "scaler", "centers", "spreads"), "forest", "input_count", "trees")
     return stored.withColumns({"load_status": status, "loadable": status == "loaded"}).select(
         *models.columns,
         "load_status",
