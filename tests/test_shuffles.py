@@ -77,6 +77,14 @@ def test_only_days_that_were_stored_before_are_reduced_again(spark, tmp_path):
     assert_same_rows(counts.read_merged().drop("day"), [(site, 2 if site == 2 else 1) for site in range(8)])
 
 
+def test_the_twin_meets_the_updates_of_a_series_side_by_side(spark, odd, table, tmp_path, monkeypatch):
+    staged, real = [], twin_state.net_changes
+    monkeypatch.setattr(twin_state, "net_changes", lambda rows, order: staged.append(rows) or real(rows, order))
+    TwinStore(odd("twin_entities"), str(tmp_path)).merge(table("readings", interleaved_readings(90) * 2), 1)
+    stored = staged[0].orderBy("_metadata.file_name", "_metadata.row_index").select(*SERIES_KEY, "update_id").collect()
+    assert len(stored) == 90 and stored == sorted(stored)
+
+
 def test_forests_are_shuffled_once_to_meet_their_models(odd, shuffles_of):
     models = bound_models(parse_registries(odd("registries")), odd("fallback_defaults"), ("fridge_power",))
     assert shuffles_of(attach_files(models, odd("model_files")), "trees") == 1
