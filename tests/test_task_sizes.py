@@ -74,3 +74,8 @@ def test_a_long_batch_of_registries_is_patched_a_few_at_a_time():
     assert max(map(len, patched)) == DOCUMENTS_AT_ONCE
     expected = [(with_metrics(text, own), n) for n, own in enumerate(metrics)]
     assert_same_rows(pa.Table.from_batches(patched), expected)
+
+
+def test_loaded_events_lie_in_short_files(odd, tmp_path, file_lengths):
+    report = ingest.ingest_exports(odd("series_catalog"), odd("series_files"), str(tmp_path)).report
+    assert (max(file_lengths("events")), sum(file_lengths("events"))) == (FILE_ROWS, report["events"])
