@@ -44,7 +44,7 @@ class ClosingDays:
         clocks = checkpoint(self.clocks.look_up(readings.select("site_id").distinct(), batch_id)[1])
         judged = readings.join(lookup_table(clocks.select("site_id", "clock")), "site_id", "left")
         outcome = reading_outcome(F.when(self._is_closed(F.col("observed_at").cast("date")), LATE).otherwise(ACCEPTED))
-        counts = tally(judged, outcome)
+        counts = {name: count or 0 for name, count in tally(judged, outcome).items()}
         self.late_rows.write(judged.where(outcome == LATE).select(readings.columns), batch_id)
 
         last_values = partial(last_of_day, arrival="update_id")
