@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,6 +51,18 @@ def test_more_text_is_parsed_by_more_tasks(spark, odd, odd_dir, monkeypatch):
     assert_same_rows(events, run_sql(odd_dir, ingest_sql.INGEST_SERIES_FILES))
 
 
+def test_more_text_is_searched_for_first_values_by_more_tasks(spark, odd, monkeypatch, capsys):
+    files, tasks = odd("series_files"), 3 * spark.sparkContext.defaultParallelism
+    expected = series_files.initial_values(odd("series_catalog"), files).toArrow()
+    (text_bytes,) = files.selectExpr("sum(octet_length(csv_text))").first()
+    monkeypatch.setattr(series_files, "_TEXT_BYTES_PER_TASK", text_bytes // tasks)
+    values = series_files.initial_values(odd("series_catalog"), files)
+    values.explain()
+    fixed_counts = re.findall(r"file_path#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert max(map(int, fixed_counts), default=0) >= tasks
+    assert_same_rows(values, expected)
+
+
 def test_notified_properties_lie_in_short_files(odd, odd_dir, tmp_path, file_lengths, monkeypatch):
     monkeypatch.setitem(runtime.SHORT_FILES, "maxRecordsPerFile", 2)
     short_exports = odd("series_files").where("length(csv_text) < 10000")

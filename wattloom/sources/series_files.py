@@ -161,7 +161,7 @@ def initial_values(catalog: DataFrame, files: DataFrame) -> DataFrame:
         lambda found, line: F.coalesce(found, let(let(split_cells(line), typed), if_good)),
     )
     located = with_columns_once(
-        _with_header(_with_series(files, catalog)),
+        _with_header(_with_series(_spread(files, _parsing_tasks(files)), catalog)),
         value_pos=_position(F.col("value_column")),
         time_pos=_position(F.lit("time")),
     )
