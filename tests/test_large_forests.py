@@ -112,3 +112,33 @@ def test_explanations_add_up_to_the_predictions(spark, odd, trained):
     runs = explained.groupBy("request_id", "model_id", "prediction", "base_value").sum("contribution").collect()
     assert runs
     assert [run.base_value + run[-1] for run in runs] == pytest.approx([run.prediction for run in runs])
+
+
+def test_the_forests_of_a_level_share_their_passes_and_grow_as_they_would_alone(spark, monkeypatch):
+    days, settings = wavy_days(spark, 3 * BLOCK_ROWS), ForestSettings(trees=3, max_depth=2)
+    days = days.selectExpr("*", "if(b > 0 AND site_id > 300, c, NULL) AS patchy")
+    inputs = [days.a, days.b], [days.patchy], [days.c, days.b, days.a]
+    regressions = [fleet_training.Regression(own, days.y, scaled=False) for own in inputs]
+    passes, real = [], large_forests._splits
+    monkeypatch.setattr(fleet_training, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(large_forests, "_splits", lambda *arguments: passes.append(arguments) or real(*arguments))
+    together = fleet_training.fit_models(days, regressions, settings)
+    assert len(passes) == settings.max_depth
+    for model in together:
+        own_days = days.where(~model.held_out)
+        alone = large_forests.fit_forest(own_days, model.inputs, days.y, own_days.count(), settings)
+        assert model.forest.stored() == alone.stored()
+
+
+@pytest.mark.parametrize("bin_count", [3, BINS])
+def test_histograms_equal_a_plain_count_whether_or_not_rows_repeat(bin_count):
+    rng, lengths = np.random.default_rng(0), {0: BLOCK_ROWS, BLOCK_ROWS: 1_001}
+    targets = rng.random(sum(lengths.values()))
+    bins = rng.integers(bin_count, size=(5, len(targets)), dtype=np.uint8)
+    forest = BinnedForest.empty(bin_edges(bins), 2, 2)
+    forest.split_input[:, 0], forest.split_bin[:, 0] = [0, 1], 1
+    for tree, sums in enumerate(histograms(forest, 1, bins, targets, [42])):
+        draws = np.concatenate([bootstrap_draws([42, start, tree], length) for start, length in lengths.items()])
+        for amounts, found in zip((draws, draws * targets), sums):
+            sides = amounts * (bins[tree] <= 1), amounts * (bins[tree] > 1)
+            assert found == pytest.approx(np.array([[np.bincount(own, side, BINS) for own in bins] for side in sides]))

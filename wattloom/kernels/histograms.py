@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ _ROUNDING = 1e-9
 _DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.r_[1, 1:12].cumprod()), (np.arange(2**16) + 0.5) / 2**16)
 _DRAWS = _DRAWS.astype(np.uint8)
 
+_Blocks = Iterator[tuple[slice, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class BinnedForest:
@@ -97,31 +100,44 @@ def binned(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(own_edges, column) for own_edges, column in zip(edges, inputs)], np.uint8)
 
 
+def distinct_cells(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The combinations of bins that occur, with one row per input, and the number of each example's own."""
+    input_count, count = bins.shape
+    keys = pa.Array.from_buffers(pa.binary(input_count), count, [None, pa.py_buffer(bins.T.tobytes())])
+    encoded = keys.dictionary_encode()
+    cell_of_row, row_of_cell = encoded.indices.to_numpy().astype(np.intp), np.empty(len(encoded.dictionary), np.intp)
+    row_of_cell[cell_of_row] = np.arange(count)
+    return bins.take(row_of_cell, axis=1), cell_of_row
+
+
 def bootstrap_draws(seed: list[int], count: int) -> np.ndarray:
     """How often a tree draws each of so many rows. The same seed gives the same draws, so none need be stored."""
-    return _DRAWS.take(np.random.default_rng(seed).integers(2**16, size=count, dtype=np.uint16)).astype(float)
+    words = np.random.PCG64(seed).random_raw((count + 3) // 4).astype("<u8", copy=False)
+    return _DRAWS.take(words.view("<u2")[:count]).astype(float)
 
 
 def histograms(forest: BinnedForest, depth: int, bins: np.ndarray, targets: np.ndarray, seed: list[int]) -> np.ndarray:
     """Per tree, the number of drawn rows and the sum of their targets, by node of one depth, input and bin."""
     tree_count, node_count, input_count = len(forest.mean), 2**depth, len(bins)
-    # Inputs are counted two at a time, which halves the passes over the rows.
-    bins = np.pad(bins, [(0, input_count % 2), (0, 0)])
-    sums = np.zeros((tree_count, 2, node_count, len(bins), BINS))
-    for start in range(0, len(targets), BLOCK_ROWS):
-        block, own_targets = bins[:, start : start + BLOCK_ROWS], targets[start : start + BLOCK_ROWS]
-        pairs = block[::2].astype(np.intp) * BINS + block[1::2]
-        for tree in range(tree_count):
-            draws = bootstrap_draws([*seed, start, tree], len(own_targets))
-            amounts, first_cell = (draws, draws * own_targets), forest.nodes_at(tree, depth, block).astype(np.intp)
-            first_cell *= BINS**2
-            for number, pair in enumerate(pairs):
-                cell = first_cell + pair
-                for total, amount in zip(sums[tree], amounts):
-                    joint = np.bincount(cell, amount, node_count * BINS**2).reshape(node_count, BINS, BINS)
-                    total[:, 2 * number] += np.einsum("nab->na", joint)
-                    total[:, 2 * number + 1] += np.einsum("nab->nb", joint)
-    return sums[:, :, :, :input_count]
+    # Rows with the same bins take the same path, so they are added up first, unless most of them are unique.
+    cells, cell_of_row = distinct_cells(bins)
+    if 2 * cells.shape[1] > len(targets):
+        cells, cell_of_row = bins, None
+    # Inputs are counted two at a time, which halves the passes over the cells.
+    padded = np.pad(cells, [(0, input_count % 2), (0, 0)]).astype(np.min_scalar_type(node_count * BINS**2))
+    pairs = padded[::2] * BINS + padded[1::2]
+    sums = np.empty((tree_count, node_count, len(padded), BINS), complex)
+    joint = np.empty((len(pairs), node_count, BINS, BINS), complex)
+    for tree in range(tree_count):
+        joint.fill(0)
+        nodes = forest.nodes_at(tree, depth, cells)
+        drawn = _drawn_amounts(targets, seed, tree)
+        for block, amounts in drawn if cell_of_row is None else _by_cell(drawn, cell_of_row, len(nodes)):
+            first_place = nodes[block].astype(pairs.dtype) * BINS**2
+            for total, pair in zip(joint, pairs):
+                np.add.at(total.reshape(-1), (first_place + pair[block]).astype(np.intp), amounts)
+        sums[tree, :, ::2], sums[tree, :, 1::2] = (joint.sum(axis).swapaxes(0, 1) for axis in (3, 2))
+    return np.stack([sums.real, sums.imag], axis=1)[:, :, :, :input_count]
 
 
 def best_splits(sums: np.ndarray) -> dict[str, np.ndarray]:
@@ -145,3 +161,20 @@ def best_splits(sums: np.ndarray) -> dict[str, np.ndarray]:
         "right_samples": right_samples[node, cut],
         "right_mean": right_mean[node, cut],
     }
+
+
+def _drawn_amounts(targets: np.ndarray, seed: list[int], tree: int) -> _Blocks:
+    """Block by block, each row's draws and their sum of targets as one complex number, so that one pass adds both."""
+    room = np.empty(BLOCK_ROWS, complex)
+    for start in range(0, len(targets), BLOCK_ROWS):
+        block, amounts = slice(start, start + BLOCK_ROWS), room[: len(targets) - start]
+        amounts.real = draws = bootstrap_draws([*seed, start, tree], len(amounts))
+        np.multiply(draws, targets[block], out=amounts.imag)
+        yield block, amounts
+
+
+def _by_cell(drawn: _Blocks, cell_of_row: np.ndarray, cell_count: int) -> _Blocks:
+    totals = np.zeros(cell_count, complex)
+    for block, amounts in drawn:
+        np.add.at(totals, cell_of_row[block], amounts)
+    yield slice(None), totals

@@ -122,8 +122,8 @@ def fit_models(days: DataFrame, regressions: list[Regression], settings: ForestS
     """
     complete = [_all_present([*regression.inputs, regression.target]) for regression in regressions]
     models = [
-        FleetModel(regression.inputs, regression.target, split.samples, F.when(is_complete, split.held_out))
-        for regression, is_complete, split in zip(regressions, complete, split_all_sites(days, complete, settings))
+        FleetModel(regression.inputs, regression.target, split.samples, split.held_out)
+        for regression, split in zip(regressions, split_all_sites(days, complete, settings))
     ]
     trainable = {number: model for number, model in enumerate(models) if model.samples >= settings.min_samples}
     for number, (target, *inputs) in _training_statistics(days, trainable):
@@ -131,9 +131,7 @@ def fit_models(days: DataFrame, regressions: list[Regression], settings: ForestS
         model.training_mean, model.target_range = target.center, [target.low, target.high]
         if regressions[number].scaled:
             model.centers, model.spreads = [item.center for item in inputs], [item.spread for item in inputs]
-    fits = [partial(_fit_forest, days, model, settings) for model in trainable.values()]
-    for model, forest in zip(trainable.values(), concurrently(days.sparkSession, fits)):
-        model.forest = forest
+    _fit_forests(days, list(trainable.values()), settings)
     return models
 
 
@@ -204,23 +202,33 @@ def _training_statistics(days: DataFrame, models: dict[int, FleetModel]) -> list
     """Each model's number, with the figures of its target and then of its inputs over its training days."""
     if not models:
         return []
-    examples = [
-        F.struct(F.lit(number), F.when(~model.held_out, F.array(model.target, *model.inputs)))
-        for number, model in models.items()
-    ]
-    typed = F.array(*(example.cast("struct<number int, cells array<double>>") for example in examples))
-    cells = days.select(F.inline(typed)).select("number", F.posexplode("cells").alias("place", "value"))
+    examples = [F.when(~model.held_out, F.array(model.target, *model.inputs)) for model in models.values()]
+    listed = days.select(F.array(*examples).cast("array<array<double>>").alias("examples"))
+    numbers = F.get(F.lit(list(models)), "pos").alias("number")
+    cells = listed.select(F.posexplode("examples")).select(numbers, F.posexplode("col").alias("place", "value"))
     center, spread = center_and_spread(F.col("value"))
     figures = {"center": center, "spread": spread, "low": F.min("value"), "high": F.max("value")}
     columns = cells.groupBy("number", "place").agg(*named(figures))
     return columns.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("place", *figures)))).collect()
 
 
-def _fit_forest(days: DataFrame, model: FleetModel, settings: ForestSettings) -> _Forest | BinnedForest:
-    if model.samples > MAX_MLLIB_ROWS:
-        rows, row_count = days.where(~model.held_out), model.samples - settings.test_rows(model.samples)
-        return large_forests.fit_forest(rows, model.scaled_inputs(), model.target, row_count, settings)
+def _fit_forests(days: DataFrame, models: list[FleetModel], settings: ForestSettings) -> None:
+    """Give each model its forest. The large ones grow in the same jobs, and the others beside them."""
+    large = [model for model in models if model.samples > MAX_MLLIB_ROWS]
+    small = [model for model in models if model.samples <= MAX_MLLIB_ROWS]
+
+    def examples(model: FleetModel) -> large_forests.Examples:
+        count = model.samples - settings.test_rows(model.samples)
+        return large_forests.Examples(model.scaled_inputs(), model.target, ~model.held_out, count)
+
+    fit_large = partial(large_forests.fit_forests, days, [examples(model) for model in large], settings)
+    fit_small = [partial(_fit_by_mllib, days, model, settings) for model in small]
+    large_ones, *small_ones = concurrently(days.sparkSession, [fit_large, *fit_small])
+    for model, forest in zip(large + small, large_ones + small_ones):
+        model.forest = forest
+
 
+def _fit_by_mllib(days: DataFrame, model: FleetModel, settings: ForestSettings) -> _Forest:
     # MLlib draws its samples per partition and position, so both are made a function of the data. Days with like
     # targets also take like paths through the trees, which the CPU cache rewards.
     partitions = math.ceil(min(model.samples / _MIN_ROWS_PER_TASK, math.sqrt(model.samples) / _ROOT_ROWS_PER_TASK))

@@ -21,7 +21,7 @@ _MAX_COLLECTED_KEYS = 10_000
 
 @dataclass(frozen=True)
 class Split:
-    """How many rows a table has, and the condition that is true for its held-out ones."""
+    """How many rows are selected, and a condition that is true for the held-out ones and null for unselected rows."""
 
     samples: int
     held_out: Column
@@ -71,10 +71,11 @@ def split_all_sites(days: DataFrame, selections: list[Column], settings: ForestS
         if days_left <= _MAX_COLLECTED_KEYS:
             break
 
-    splits = [Split(0, F.lit(False))] * len(selections)
+    splits = [Split(0, F.lit(None).cast("boolean"))] * len(selections)
     for selection, left in candidates.groupBy("selection").agg(F.collect_list("day")).collect():
         last = F.struct(*map(F.lit, sorted(left)[wanted[selection] - 1])).cast(candidates.schema["day"].dataType)
-        splits[selection] = Split(samples[selection], order <= last)
+        # Outside the branch, the order of a day is worked out once for all selections.
+        splits[selection] = Split(samples[selection], order <= F.when(selections[selection], last))
     return splits
 
 

@@ -1,69 +1,73 @@
-"""Fitting a random forest on millions of days, with one pass over them for each level of all its trees.
+"""Fitting random forests on millions of days, with one pass over them for each level of all their trees.
 
-The days are dealt into parts and binned once. For each level, every part sums its rows into histograms, and those
-are shuffled by tree to choose the splits. Parts and draws are a function of the data, never of the cluster.
+The days are binned and dealt into parts once. For each level, every part sums its rows into histograms, and those
+are shuffled by tree to choose the splits. Parts and draws are a function of a forest's own data, never of the cluster
+or of the forests that it shares the passes with.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+import operator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.numeric import shuffle_key
-from wattloom.kernels.histograms import BINS, BLOCK_ROWS, BinnedForest, best_splits, bin_edges, binned, histograms
-from wattloom.kernels.lists import ArrowColumn, to_numpy
+from wattloom.kernels.forest_parts import (
+    Layout,
+    chosen_splits,
+    dealt_pieces,
+    example_matrix,
+    histograms_by_tree,
+    packed_part,
+)
+from wattloom.kernels.histograms import BLOCK_ROWS, BinnedForest, bin_edges
+from wattloom.kernels.lists import to_numpy
 from wattloom.kernels.site_training import ForestSettings
 from wattloom.operators.daily import DAY_KEY
-from wattloom.runtime import checkpoint
+from wattloom.runtime import checkpoint, tasks_for
 
 _EDGE_ROWS = 30_000
 _MAX_BLOCKS_PER_PART = 32
+_FORESTS_AT_ONCE = 8
+_SUMS_SCHEMA = "forest long, part long, tree long, sums binary"
 _SPLITS_SCHEMA = (
-    "tree long, node long, input long, bin long, samples double, mean double,"
+    "forest long, tree long, node long, input long, bin long, samples double, mean double,"
     " left_samples double, left_mean double, right_samples double, right_mean double"
 )
 
 
+@dataclass(frozen=True)
+class Examples:
+    """What one forest learns from: the ``count`` days on which ``chosen`` is true."""
+
+    inputs: list[Column]
+    target: Column
+    chosen: Column
+    count: int
+
+
 def fit_forest(
     days: DataFrame, inputs: list[Column], target: Column, row_count: int, settings: ForestSettings
 ) -> BinnedForest:
-    """Least-squares trees on bootstrap samples of all ``row_count`` days.
+    """The :func:`fit_forests` of a single forest on all ``row_count`` days."""
+    return fit_forests(days, [Examples(inputs, target, F.lit(True), row_count)], settings)[0]
+
+
+def fit_forests(days: DataFrame, examples: list[Examples], settings: ForestSettings) -> list[BinnedForest]:
+    """For each set of examples, least-squares trees on bootstrap samples of all of them. Forests share their jobs.
 
     Every split tries 32 bins of every input. As in MLlib, a sample of the days says where the bins begin.
     """
-    names = [f"input_{position}" for position in range(len(inputs))]
-    values = [value.cast("double") for value in (*inputs, target)]
-    examples = days.select(*DAY_KEY, *values).toDF(*DAY_KEY, *names, "target")
-    is_sampled = shuffle_key("bins", *DAY_KEY) % math.ceil(row_count / _EDGE_ROWS) == 0
-    sample = _matrix(examples.where(is_sampled).drop(*DAY_KEY).toArrow().columns)
-    edges, center = bin_edges(sample[:-1]), np.median(sample[-1])
-
-    def packed(rows: pa.Table) -> pa.Table:
-        in_order = rows.sort_by([(name, "ascending") for name in rows.column_names])
-        cells = _matrix(in_order.select([*names, "target"]).columns)
-        if not np.isfinite(cells).all():
-            raise ValueError("A forest can't learn from values that are NaN or infinite.")
-        bins, targets = binned(cells[:-1], edges).tobytes(), (cells[-1] - center).tobytes()
-        return pa.table({"part": rows["part"][:1], "bins": [bins], "targets": [targets]})
-
-    # Every part sends histograms of its own, so parts grow in number and in size alike, up to a bound.
-    blocks = row_count / BLOCK_ROWS
-    part_count = math.ceil(max(min(blocks, 1.5 * math.sqrt(blocks)), blocks / _MAX_BLOCKS_PER_PART))
-    dealt = examples.withColumn("part", F.pmod(shuffle_key("part", *DAY_KEY), part_count).cast("int"))
-    grouped = dealt.repartitionById(part_count, "part").groupBy("part")
-    parts = checkpoint(grouped.applyInArrow(packed, "part int, bins binary, targets binary"))
-
-    forest = BinnedForest.empty(edges, settings.trees, settings.max_depth)
-    for depth in range(settings.max_depth):
-        summed = partial(_histograms_by_tree, forest=forest, depth=depth, seed=settings.seed)
-        forest.add_level(depth, _splits(parts.mapInArrow(summed, "tree long, part long, sums binary"), depth), center)
-    return forest
+    groups = [examples[start : start + _FORESTS_AT_ONCE] for start in range(0, len(examples), _FORESTS_AT_ONCE)]
+    return [forest for group in groups for forest in _fit_together(days, group, settings)]
 
 
 def prediction(forest: BinnedForest, inputs: list[Column]) -> Column:
@@ -71,32 +75,57 @@ def prediction(forest: BinnedForest, inputs: list[Column]) -> Column:
 
     @F.arrow_udf("double")
     def predicted(*columns: pa.Array) -> pa.Array:
-        return pa.array(forest.predict(_matrix(columns)))
+        return pa.array(forest.predict(np.array([to_numpy(column) for column in columns])))
 
     return predicted(*(value.cast("double") for value in inputs))
 
 
-def _matrix(columns: Iterable[ArrowColumn]) -> np.ndarray:
-    return np.array([to_numpy(column) for column in columns])
+def _fit_together(days: DataFrame, examples: list[Examples], settings: ForestSettings) -> list[BinnedForest]:
+    cells = [F.when(own.chosen, F.array(*(x.cast("double") for x in (*own.inputs, own.target)))) for own in examples]
+    rows = days.select(*DAY_KEY, *(own.alias(f"example_{number}") for number, own in enumerate(cells)))
+    layouts = _layouts(rows, examples)
+    tasks = tasks_for(days.sparkSession, sum(own.count for own in examples), _MAX_BLOCKS_PER_PART * BLOCK_ROWS)
+    parts = checkpoint(_parts(rows, layouts, tasks))
 
-
-def _histograms_by_tree(
-    batches: Iterator[pa.RecordBatch], forest: BinnedForest, depth: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in batch.to_pylist():
-            targets = np.frombuffer(part["targets"])
-            bins = np.frombuffer(part["bins"], np.uint8).reshape(-1, len(targets))
-            sums = [tree.tobytes() for tree in histograms(forest, depth, bins, targets, [seed, part["part"]])]
-            yield pa.record_batch({"tree": range(len(sums)), "part": [part["part"]] * len(sums), "sums": sums})
-
-
-def _splits(sums: DataFrame, depth: int) -> pa.Table:
-    """One row per tree and node. The parts are added in their order, so that rounding is the same on every run."""
-
-    def chosen(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer()) for part in parts.sort_by("part")["sums"])
-        splits = best_splits(total.reshape(2, 2**depth, -1, BINS))
-        return pa.table({"tree": pa.repeat(parts["tree"][0], 2**depth), **splits})
-
-    return sums.groupBy("tree").applyInArrow(chosen, _SPLITS_SCHEMA).toArrow()
+    forests = [BinnedForest.empty(layout.edges, settings.trees, settings.max_depth) for layout in layouts]
+    for depth in range(settings.max_depth):
+        splits = _splits(parts, forests, depth, settings.seed)
+        for number, (forest, layout) in enumerate(zip(forests, layouts)):
+            forest.add_level(depth, splits.filter(pc.field("forest") == number), layout.center)
+    return forests
+
+
+def _layouts(rows: DataFrame, examples: list[Examples]) -> list[Layout]:
+    is_sampled = [F.col("lot") % math.ceil(own.count / _EDGE_ROWS) == 0 for own in examples]
+    sampled = F.array(*(F.when(condition, F.col(f"example_{number}")) for number, condition in enumerate(is_sampled)))
+    drawn = rows.withColumn("lot", shuffle_key("bins", *DAY_KEY)).where(reduce(operator.or_, is_sampled))
+    samples = drawn.select(F.posexplode(sampled).alias("forest", "cells")).where(F.isnotnull("cells")).toArrow()
+
+    def layout(number: int, own: Examples) -> Layout:
+        sample = example_matrix(samples.filter(pc.field("forest") == number)["cells"], len(own.inputs))
+        # Every part sends histograms of its own, so parts grow in number and in size alike, up to a bound.
+        blocks = own.count / BLOCK_ROWS
+        part_count = math.ceil(max(min(blocks, 1.5 * math.sqrt(blocks)), blocks / _MAX_BLOCKS_PER_PART))
+        return Layout(part_count, bin_edges(sample[:-1]), np.median(sample[-1]))
+
+    return [layout(number, own) for number, own in enumerate(examples)]
+
+
+def _parts(rows: DataFrame, layouts: list[Layout], tasks: int) -> DataFrame:
+    """One row per forest and part. They go to the tasks in turn, so each task gets its share of every forest."""
+    keys = ", ".join(f"{name} array<{kind}>" for name, kind in rows.select(DAY_KEY).dtypes)
+    pieces = rows.withColumn("lot", shuffle_key("part", *DAY_KEY)).mapInArrow(
+        partial(dealt_pieces, layouts=layouts, key=DAY_KEY),
+        f"forest long, part long, {keys}, bins array<tinyint>, targets array<double>",
+    )
+    *first_parts, part_count = accumulate((layout.part_count for layout in layouts), initial=0)
+    numbered = pieces.withColumn("number", (F.lit(first_parts)[F.col("forest").cast("int")] + pieces.part).cast("int"))
+    grouped = numbered.repartitionById(min(tasks, part_count), "number").groupBy("number")
+    schema = "forest long, part long, bins binary, targets binary"
+    return grouped.applyInArrow(lambda own: packed_part(own, DAY_KEY), schema)
+
+
+def _splits(parts: DataFrame, forests: list[BinnedForest], depth: int, seed: int) -> pa.Table:
+    """One row per forest, tree and node of one depth."""
+    sums = parts.mapInArrow(partial(histograms_by_tree, forests=forests, depth=depth, seed=seed), _SUMS_SCHEMA)
+    return sums.groupBy("forest", "tree").applyInArrow(lambda own: chosen_splits(own, depth), _SPLITS_SCHEMA).toArrow()
