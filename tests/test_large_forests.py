@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.brute_force import BruteForce
+from tests.brute_force import BruteForce, forest_output
 from tests.comparing import assert_same_rows, changed_settings, records
 from tests.odd_tables import MODEL
 from wattloom.kernels.histograms import BINS, BLOCK_ROWS, BinnedForest, bin_edges, bootstrap_draws, histograms
@@ -142,3 +142,18 @@ def test_histograms_equal_a_plain_count_whether_or_not_rows_repeat(bin_count):
         for amounts, found in zip((draws, draws * targets), sums):
             sides = amounts * (bins[tree] <= 1), amounts * (bins[tree] > 1)
             assert found == pytest.approx(np.array([[np.bincount(own, side, BINS) for own in bins] for side in sides]))
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 7])
+def test_leaves_are_found_without_walking_the_trees(monkeypatch, depth):
+    rng = np.random.default_rng(depth)
+    inputs = rng.normal(size=(3, 500)).round(1)
+    forest = BinnedForest.empty(bin_edges(inputs), 100, depth)
+    forest.mean[:], forest.samples[:, 0] = rng.normal(size=forest.mean.shape), 1
+    for place in range(2**depth - 1):
+        trees = np.flatnonzero((forest.samples[:, place] > 0) & (rng.random(100) < 0.9))
+        forest.split_input[trees, place], forest.split_bin[trees, place] = rng.integers([3, 20], size=(len(trees), 2)).T
+        forest.samples[trees, 2 * place + 1 : 2 * place + 3] = 1
+    monkeypatch.delattr(BinnedForest, "nodes_at")
+    stored = forest.stored().to_pylist()
+    assert forest.predict(inputs) == pytest.approx([forest_output(stored, row) for row in inputs.T.tolist()])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,41 @@ _ROUNDING = 1e-9
 # How often a bootstrap draws a row, for each 16-bit random number: the quantiles of a Poisson law with mean 1.
 _DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.r_[1, 1:12].cumprod()), (np.arange(2**16) + 0.5) / 2**16)
 _DRAWS = _DRAWS.astype(np.uint8)
+_WORD_BITS = 32
+# A float32 holds 2**k as k + 127, above its 23 bits of fraction.
+_EXPONENT_BIAS, _FRACTION_BITS = 127, 23
 
 _Blocks = Iterator[tuple[slice, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class Leaves:
+    """A forest as tables in which a row finds its leaves in all trees at once, without walking down any of them.
+
+    Leaves are the bits of words. By word, input, bin and tree, ``admitted`` has those whose path allows the bin, and a
+    row reaches the one leaf that all its bins allow (Lucchese et al., "QuickScorer", 2015). ``values`` has its mean by
+    word, tree and the exponent of its bit.
+    """
+
+    edges: np.ndarray
+    admitted: np.ndarray
+    values: np.ndarray
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The mean of the leaves that each example reaches. ``inputs`` has one row per input."""
+        cells, cell_of_row = distinct_cells(binned(inputs, self.edges))
+        _, tree_count, width = self.values.shape
+        total, first_value = np.zeros(cells.shape[1]), np.arange(tree_count) * width
+        step = max(1, BLOCK_ROWS // tree_count)
+        for start in range(0, len(total), step):
+            block = slice(start, start + step)
+            for admitted, values in zip(self.admitted, self.values):
+                reached = reduce(operator.iand, (own.take(bins, 0) for own, bins in zip(admitted, cells[:, block])))
+                exponent = reached.astype(np.float32).view(np.int32) >> _FRACTION_BITS
+                total[block] += values.take(exponent + first_value).sum(axis=1)
+        return (total / tree_count)[cell_of_row]
+
+
 @dataclass(frozen=True)
 class BinnedForest:
     """Trees as heaps, one per row, where place p has the children 2p + 1 and 2p + 2. Unused places have no samples.
@@ -68,12 +101,23 @@ class BinnedForest:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The mean of the leaves that each example reaches. ``inputs`` has one row per input."""
-        bins, depth = binned(inputs, self.edges), self.mean.shape[1].bit_length() - 1
-        leaves = self.mean[:, :1]
-        for level in range(1, depth + 1):
-            places = slice(2**level - 1, 2 ** (level + 1) - 1)
-            leaves = np.where(self.samples[:, places] > 0, self.mean[:, places], leaves.repeat(2, axis=1))
-        return sum(values.take(self.nodes_at(tree, depth, bins)) for tree, values in enumerate(leaves)) / len(leaves)
+        return self.leaves().predict(inputs)
+
+    def leaves(self) -> Leaves:
+        """The tables to predict from. A leaf above the last level stands in for its leftmost place there."""
+        input_no, bin_no = np.arange(len(self.edges))[:, None, None, None], np.arange(BINS)[:, None, None]
+        admitted, means = np.ones((len(self.edges), BINS, len(self.mean), 1), bool), self.mean[:, :1]
+        for level in range(self.mean.shape[1].bit_length() - 1):
+            places, children = (slice(2**depth - 1, 2 ** (depth + 1) - 1) for depth in (level, level + 1))
+            split_input, goes_right = self.split_input[:, places], bin_no > self.split_bin[:, places]
+            is_other = split_input != input_no
+            sides = admitted & (is_other | ~goes_right), admitted & (is_other | goes_right) & (split_input >= 0)
+            admitted = np.stack(sides, axis=-1).reshape(*admitted.shape[:-1], -1)
+            means = np.where(self.samples[:, children] > 0, self.mean[:, children], means.repeat(2, axis=1))
+        bits = np.arange(min(_WORD_BITS, means.shape[1]), dtype=np.uint32)
+        admitted, means = (np.array(np.split(table, means.shape[1] // len(bits), -1)) for table in (admitted, means))
+        values = np.pad(means, [(0, 0), (0, 0), (_EXPONENT_BIAS, 0)])
+        return Leaves(self.edges, np.bitwise_or.reduce(admitted << bits, axis=-1), values)
 
     def stored(self) -> pa.ListArray:
         """The trees in their stored form, with thresholds in place of bins."""

@@ -89,14 +89,7 @@ class FleetModel:
 
     def predict(self, days: DataFrame, name: str) -> DataFrame:
         """Add the prediction as a column, null where an input is."""
-        if self.forest is None:
-            return days.withColumn(name, F.lit(None).cast("double"))
-        if isinstance(self.forest, BinnedForest):
-            predicted = days.withColumn("_prediction", large_forests.prediction(self.forest, self.scaled_inputs()))
-        else:
-            predicted = self.forest.transform(days.withColumn("_inputs", self.vector()))
-        known = F.when(_all_present(self.inputs), clip(F.col("_prediction"), *self.target_range))
-        return predicted.withColumn(name, known).drop("_inputs", "_prediction")
+        return with_predictions(days, {name: self})
 
 
 @dataclass(frozen=True)
@@ -135,6 +128,22 @@ def fit_models(days: DataFrame, regressions: list[Regression], settings: ForestS
     return models
 
 
+def with_predictions(days: DataFrame, models: dict[str, FleetModel]) -> DataFrame:
+    """Add each model's prediction under its name, null where an input is. The days go to Python at most once."""
+    raw, known = {}, {}
+    for name, model in models.items():
+        if isinstance(model.forest, BinnedForest):
+            raw[f"_{name}"] = large_forests.prediction(model.forest, model.scaled_inputs())
+        elif model.forest:
+            predicted = model.forest.transform(days.withColumn("_inputs", model.vector()))
+            days = predicted.withColumnRenamed("_prediction", f"_{name}").drop("_inputs")
+        else:
+            known[name] = F.lit(None).cast("double")
+            continue
+        known[name] = F.when(_all_present(model.inputs), clip(F.col(f"_{name}"), *model.target_range))
+    return days.withColumns(raw).withColumns(known).drop(*(f"_{name}" for name in models))
+
+
 def stored_form(spark: SparkSession, models: dict[int, FleetModel]) -> DataFrame:
     """One row per numbered model: ``forest_no``, sample count, training mean, scaler and ``trees``."""
     folder = scratch_folder(spark, "mllib")

@@ -72,10 +72,11 @@ def fit_forests(days: DataFrame, examples: list[Examples], settings: ForestSetti
 
 def prediction(forest: BinnedForest, inputs: list[Column]) -> Column:
     """What the forest makes of the inputs."""
+    leaves = forest.leaves()
 
     @F.arrow_udf("double")
     def predicted(*columns: pa.Array) -> pa.Array:
-        return pa.array(forest.predict(np.array([to_numpy(column) for column in columns])))
+        return pa.array(leaves.predict(np.array([to_numpy(column) for column in columns])))
 
     return predicted(*(value.cast("double") for value in inputs))
 
