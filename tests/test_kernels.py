@@ -15,7 +15,7 @@ from wattloom.kernels import growing
 from wattloom.kernels.documents import with_metrics
 from wattloom.kernels.forests import Forests
 from wattloom.kernels.growing import grow_trees
-from wattloom.kernels.shapley import leaf_paths, shapley_values
+from wattloom.kernels.shapley import LeafPaths, leaf_paths, shapley_values
 
 
 def random_forest(seed: int, input_count: int, depth: int) -> list:
@@ -61,6 +61,34 @@ def test_shapley_values_equal_the_sum_over_all_subsets(input_count, depth, row_c
         assert by_background[index] == pytest.approx(shapley(input_count, mixed), abs=1e-9)
 
 
+@pytest.mark.parametrize("background", [None, np.full(3, 0.45)])
+def test_a_row_meets_the_paths_that_trees_share_once(monkeypatch, background):
+    def refitted(tree: list, number: int) -> list:
+        nodes = [dict(node) for node in tree]
+
+        def fill(node: dict, place: int) -> int:
+            if node["input_pos"] is None:
+                node.update(samples=1 + number * place % 7, leaf_value=node["leaf_value"] * number)
+            else:
+                node["samples"] = sum(fill(nodes[node[side]], node[side]) for side in ("left_node", "right_node"))
+            return node["samples"]
+
+        fill(nodes[0], 0)
+        return nodes
+
+    shapes, rows = random_forest(2, 3, 5), random_rows(70, 3)
+    trees = [refitted(shapes[number % len(shapes)], number) for number in range(100)]
+    paths, shared, *of_trees = leaf_paths(load(trees, shapes, *([tree] for tree in trees)))
+    bases, by_tree = zip(*(shapley_values(own, rows, background) for own in of_trees))
+
+    met, real = [], LeafPaths.followed_by
+    monkeypatch.setattr(LeafPaths, "followed_by", lambda own, values: met.append(len(own.value)) or real(own, values))
+    base, contributions = shapley_values(paths, rows, background)
+    assert met[-1] <= len(shared.value)
+    assert base == pytest.approx(np.mean(bases)) and contributions == pytest.approx(np.mean(by_tree, axis=0), abs=1e-9)
+    assert shapley_values(paths, rows[:2], background)[1].tolist() == contributions[:2].tolist()
+
+
 def test_every_split_is_the_best_for_the_rows_that_reach_it():
     inputs = random_rows(40, 3)
     targets = inputs[:, 0] ** 2 - inputs[:, 2] + np.random.default_rng(1).normal(0, 0.1, 40)

@@ -24,6 +24,8 @@ ATTRIBUTION_FIELDS = "base_value double, contributions array<double>"
 
 # Three points are exact for paths over up to six inputs, which covers trees of the usual depth.
 _THREE_POINT_RULE = np.polynomial.legendre.leggauss(3)
+# Among fewer leaves, looking for equal paths costs more than it saves.
+_MIN_LEAVES_TO_MERGE = 256
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,19 @@ class LeafPaths:
         values = scaled.take(self.input_pos, axis=-1)
         return (values > self.above) & (values <= self.up_to)
 
+    def take(self, leaves: np.ndarray) -> LeafPaths:
+        """The paths of the given leaves, in that order."""
+        return LeafPaths(*(field.take(leaves, axis=-1) for field in vars(self).values()))
+
+    def grouped(self) -> tuple[LeafPaths, np.ndarray]:
+        """The leaves with equal paths side by side, and where each such group starts."""
+        if len(self.value) < _MIN_LEAVES_TO_MERGE or not len(self.input_pos):
+            return self, np.arange(len(self.value))
+        limits = np.concatenate([self.input_pos, self.above, self.up_to])
+        order = np.lexsort(limits)
+        differs = (limits[:, order[1:]] != limits[:, order[:-1]]).any(axis=0)
+        return self.take(order), np.flatnonzero(np.r_[True, differs])
+
 
 def leaf_paths(forests: Forests) -> list[LeafPaths]:
     """Walk all trees level by level, narrowing each input's interval and sample share along the way."""
@@ -74,27 +89,39 @@ def leaf_paths(forests: Forests) -> list[LeafPaths]:
 def shapley_values(
     paths: LeafPaths, scaled: np.ndarray, background: np.ndarray | None = None
 ) -> tuple[float, np.ndarray]:
-    """The worth of the empty set and, for each row of inputs, every input's contribution."""
+    """The worth of the empty set and, for each row of inputs, every input's contribution.
+
+    Trees that were grown on many rows have most of their paths in common. A row meets each distinct path once.
+    """
+    paths, starts = paths.grouped()
+    distinct = paths.take(starts)
     absent = paths.sample_share if background is None else paths.followed_by(background) * 1.0
-    (depth, leaves), width = absent.shape, scaled.shape[1]
+    depth, slots, width = len(absent), distinct.input_pos.size, scaled.shape[1]
+
+    def by_path(present: np.ndarray) -> np.ndarray:
+        if slots == absent.size:
+            return _slot_values(present, absent, paths.value)
+        if present.shape[-1] > 1:
+            present = present.repeat(np.diff(starts, append=len(paths.value)), axis=-1)
+        return np.add.reduceat(_slot_values(present, absent, paths.value), starts, axis=-1)
 
     # With more rows than ways to follow a path, working out each way once is cheaper.
     table = None
     if len(scaled) > 2**depth:
         bits = (1 << np.arange(depth))[:, None].astype(np.min_scalar_type(2**depth))
-        table = _slot_values((np.arange(2**depth)[:, None, None] & bits) > 0, absent, paths.value)
-        cell_in_pattern = np.arange(absent.size).reshape(depth, leaves)
+        table = by_path((np.arange(2**depth)[:, None, None] & bits) > 0)
+        cell_in_pattern = np.arange(slots).reshape(distinct.input_pos.shape)
 
     contributions = np.empty(scaled.shape)
-    step = min(len(scaled), max(1, CHUNK_CELLS // max(1, absent.size)))
-    target = (np.arange(step)[:, None] * width + paths.input_pos.ravel()).ravel()
+    step = min(len(scaled), max(1, CHUNK_CELLS // max(1, absent.size if table is None else slots)))
+    target = (np.arange(step)[:, None] * width + distinct.input_pos.ravel()).ravel()
     for start in range(0, len(scaled), step):
-        present = paths.followed_by(scaled[start : start + step])
+        present = distinct.followed_by(scaled[start : start + step])
         if table is None:
-            by_slot = _slot_values(present, absent, paths.value)
+            by_slot = by_path(present)
         else:
             pattern = (present * bits).sum(axis=1, keepdims=True, dtype=bits.dtype).astype(np.intp)
-            by_slot = table.take(pattern * absent.size + cell_in_pattern)
+            by_slot = table.take(pattern * slots + cell_in_pattern)
         totals = np.bincount(target[: by_slot.size], by_slot.ravel(), len(present) * width)
         contributions[start : start + step] = totals.reshape(-1, width)
     return float((paths.value * absent.prod(axis=0)).sum()), contributions
