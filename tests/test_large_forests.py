@@ -12,9 +12,10 @@ from tests.comparing import assert_same_rows, changed_settings, records
 from tests.odd_tables import MODEL
 from wattloom.kernels.histograms import BINS, BLOCK_ROWS, BinnedForest, bin_edges, bootstrap_draws, histograms
 from wattloom.kernels.site_training import ForestSettings
-from wattloom.operators import explanations, fleet_training, large_forests, scoring
+from wattloom.operators import explanations, fleet_training, large_forests, scoring, training_plan
 from wattloom.plans import training
 from wattloom.sources.model_store import read_model_store
+from wattloom.sources.registries import parse_registries
 
 
 def wavy_days(spark, count: int):
@@ -157,3 +158,13 @@ def test_leaves_are_found_without_walking_the_trees(monkeypatch, depth):
     monkeypatch.delattr(BinnedForest, "nodes_at")
     stored = forest.stored().to_pylist()
     assert forest.predict(inputs) == pytest.approx([forest_output(stored, row) for row in inputs.T.tolist()])
+
+
+def test_readers_of_predictions_do_not_draw_the_held_out_days_again(odd, trained, monkeypatch, capsys):
+    monkeypatch.setattr(fleet_training, "MAX_MLLIB_ROWS", 0)
+    presence = f"registry_id = 1 AND model_id = '{MODEL}Presence'"
+    specs = training_plan.training_specs(parse_registries(odd("registries"))).where(presence)
+    predictions = fleet_training.train_cascades(specs, trained["features"]).predictions
+    predictions.explain()
+    assert "xxhash64" not in capsys.readouterr().out
+    assert_same_rows(predictions, trained["predictions"].where(presence))

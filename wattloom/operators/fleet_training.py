@@ -174,8 +174,12 @@ def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettin
     candidates = sorted(specs.where(F.col("status").isNull()).collect(), key=lambda spec: spec.model_level)
     number_of = {(spec.registry_id, spec.model_id): number for number, spec in enumerate(candidates)}
     fitted: dict[int, FleetModel] = {}
-    inputs_read = {item.input_name for spec in candidates for item in spec.inputs if item.feature_pos is not None}
-    days = features.select(*DAY_KEY, *sorted(inputs_read | {spec.target for spec in candidates}))
+
+    def columns_read(by: list[Row]) -> set[str]:
+        return {item.input_name for spec in by for item in spec.inputs if item.feature_pos is not None}
+
+    targets = {spec.target for spec in candidates}
+    days = features.select(*DAY_KEY, *sorted(columns_read(candidates) | targets))
 
     def input_column(spec: Row, item: Row) -> Column:
         if item.feature_pos is not None:
@@ -190,10 +194,10 @@ def train_cascades(specs: DataFrame, features: DataFrame, settings: ForestSettin
     for _, level in groupby(number_of.values(), key=lambda number: candidates[number].model_level):
         numbers = list(level)
         fitted.update(zip(numbers, fit_models(days, [regression(candidates[number]) for number in numbers], settings)))
-        days = use_all_cores(days, "obs_date")
-        for number in numbers:
-            days = fitted[number].predict(days, f"predicted_{number}")
-        days = scratch_table(days, "level")
+        days = with_predictions(use_all_cores(days, "obs_date"), {f"predicted_{n}": fitted[n] for n in numbers})
+        days = days.withColumns({f"held_out_{number}": fitted[number].held_out for number in numbers})
+        spent = columns_read(candidates) - columns_read(candidates[len(fitted) :]) - targets
+        days = scratch_table(days.drop(*spent), "level")
 
     keys = [dict(zip([*MODEL_KEY, "forest_no"], (*key, number))) for key, number in number_of.items()]
     key_schema = pa.schema({"registry_id": pa.int64(), "model_id": pa.string(), "forest_no": pa.int32()})
@@ -260,14 +264,24 @@ def _fit_by_mllib(days: DataFrame, model: FleetModel, settings: ForestSettings)
 
 
 def _complete_rows(days: DataFrame, fitted: dict[int, FleetModel]) -> DataFrame:
-    outcomes = [
-        F.struct(F.lit(number), model.held_out, model.target, f"predicted_{number}", F.lit(model.training_mean))
-        for number, model in fitted.items()
-        if model.forest
-    ]
-    outcome_type = "struct<forest_no int, held_out boolean, actual double, prediction double, training_mean double>"
-    per_model = F.array(*(outcome.cast(outcome_type) for outcome in outcomes)).cast(f"array<{outcome_type}>")
-    return days.select(*DAY_KEY, F.inline(per_model)).where(F.col("held_out").isNotNull())
+    """One row per model with a forest and each of its complete days.
+
+    They are picked from plain arrays. The code for a struct per model soon gets too long for the JVM to compile.
+    """
+    models = {number: model for number, model in fitted.items() if model.forest}
+    flags = F.array(*(f"held_out_{number}" for number in models)).cast("array<boolean>")
+    of_day = {
+        "actual": F.array(*(model.target for model in models.values())).cast("array<double>"),
+        "prediction": F.array(*(f"predicted_{number}" for number in models)).cast("array<double>"),
+    }
+    of_model = {
+        "forest_no": F.lit(list(models)).cast("array<int>"),
+        "training_mean": F.lit([model.training_mean for model in models.values()]).cast("array<double>"),
+    }
+    listed = days.select(*DAY_KEY, *named(of_day), flags.alias("flags"))
+    rows = listed.select("*", F.posexplode("flags").alias("place", "held_out")).where(F.isnotnull("held_out"))
+    picked = {name: F.get(of_model.get(name, name), "place") for name in of_day | of_model}
+    return rows.select(*DAY_KEY, "held_out", *named(picked))
 
 
 def _all_present(values: list[Column]) -> Column:
